@@ -13,8 +13,10 @@ from shoplens.functions.expressions import literal, named, quoted, ratio
 
 def with_feature_vector(rows: DataFrame, predictors: Sequence[str]) -> DataFrame:
     """Add the ``features`` vector that Spark ML reads; a missing value is 0."""
-    values = ", ".join(f"coalesce(double({quoted(name)}), 0)" for name in predictors)
-    return rows.withColumn("features", array_to_vector(F.expr(f"array({values})")))
+    # Some names come from product labels, so they are kept out of SQL text.
+    values = F.array(*map(quoted, predictors)).cast("array<double>")
+    filled = F.transform(values, lambda value: F.coalesce(value, F.lit(0.0)))
+    return rows.withColumn("features", array_to_vector(filled))
 
 
 def forecast_errors(rows: DataFrame, **actual_of: str) -> DataFrame:

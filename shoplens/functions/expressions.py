@@ -6,6 +6,7 @@ The helpers take and return SQL text, and ``named`` turns the text into columns.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from datetime import date
 
@@ -30,7 +31,8 @@ def quoted(name: str) -> str:
 def literal(value: str | date | float) -> str:
     """A constant as SQL text. Fractions such as 0.25 become exact decimals."""
     if isinstance(value, str):
-        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        # An escaped brace also keeps Spark from expanding ${...} as a variable.
+        return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     return repr(value)
