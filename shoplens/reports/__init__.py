@@ -2,48 +2,3 @@
 
 A report only chooses the inputs and presents money as doubles; the logic is in the operators.
 """
-
-from __future__ import annotations
-
-import inspect
-from collections.abc import Callable
-
-from pyspark.sql import DataFrame, SparkSession
-
-from shoplens.reports import (
-    customers,
-    distributions,
-    features,
-    fulfilment,
-    overview,
-    products,
-    promotions,
-    quality,
-    records,
-    trends,
-)
-
-Report = Callable[[SparkSession, str], DataFrame]
-
-AREAS = (
-    records,
-    quality,
-    distributions,
-    trends,
-    customers,
-    products,
-    promotions,
-    fulfilment,
-    overview,
-    features,
-)
-
-
-def available_reports() -> dict[str, Report]:
-    """Every report by name."""
-    return {
-        name: report
-        for area in AREAS
-        for name, report in inspect.getmembers(area, inspect.isfunction)
-        if report.__module__ == area.__name__ and not name.startswith("_")
-    }
