@@ -7,7 +7,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial
+from functools import reduce
 
 from pyspark.sql import DataFrame
 
@@ -48,46 +48,13 @@ def daily_volume(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return days.select("*", *named(aov=_ratio_or_zero("revenue", "n_orders")))
 
 
-def daily_base(lines: DataFrame, keys: Sequence[str] = (), through: date | None = None) -> DataFrame:
+def daily_base(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The gap-free series of the base and demand measures; none is ever null.
 
     Cost and profit are included if the lines have them. ``new_customer_ratio`` is the fraction of
-    lines bought on their buyer's first day. ``through`` prolongs the series with empty days.
+    lines bought on their buyer's first day.
     """
-    money = money_totals(lines)
-    first_day = f"min(order_date) {over([*keys, 'customer_id'])}"
-    visits = (
-        lines.groupBy(*keys, "order_date", "customer_id")
-        .agg(
-            *named(
-                **money,
-                quantity="sum(quantity)",
-                prices="sum(unit_price)",
-                discount="sum(discount_amount)",
-                orders="count(DISTINCT order_id)",
-                lines="count(*)",
-                discount_lines="count(discount_amount)",
-                promo_lines="count(promo_id)",
-            )
-        )
-        .selectExpr("*", f"customer_id IS NOT NULL AND order_date = {first_day} AS is_new")
-    )
-    days = visits.groupBy(*keys, *named(**{DATE: "order_date"})).agg(
-        *named(
-            **money,
-            items_sold="sum(quantity)",
-            n_orders="sum(orders)",
-            n_customers="count(customer_id)",
-            avg_discount=_ratio_or_zero("sum(discount)", "sum(discount_lines)"),
-            total_discount=total("discount"),
-            promo_rate=ratio("sum(promo_lines)", "sum(lines)"),
-            aov=ratio("sum(revenue)", "sum(orders)"),
-            items_per_order=ratio("sum(quantity)", "sum(orders)"),
-            avg_price_sold=ratio("sum(prices)", "sum(lines)"),
-            new_customer_ratio=ratio("sum(IF(is_new, lines, 0))", "sum(lines)"),
-        )
-    )
-    return fill_gaps(days, Timeline(DATE, keys), through=through)
+    return fill_gaps(_daily_measures(lines, keys), Timeline(DATE, keys))
 
 
 def date_features(days: DataFrame) -> DataFrame:
@@ -185,30 +152,29 @@ def external_signal_features(days: DataFrame, data: Dataset) -> DataFrame:
 
 
 def daily_mix(lines: DataFrame) -> DataFrame:
-    """Revenue per day and pair of product labels, the labels spelled as feature names."""
-    names = {
-        label: f"concat('{prefix}', replace(lower({label}), ' ', '_'))"
-        for label, prefix in MIX_PREFIXES.items()
-    }
-    return (
-        lines.groupBy(*named(**{DATE: "order_date"}), *MIX_PREFIXES)
-        .agg(*named(revenue="sum(revenue)"))
-        .select(DATE, "revenue", *named(**names))
-    )
+    """Revenue per day, category and segment."""
+    days = lines.groupBy(*named(**{DATE: "order_date"}), *MIX_PREFIXES)
+    return days.agg(*named(revenue="sum(revenue)"))
 
 
-def mix_share_features(mix: DataFrame, days: DataFrame) -> DataFrame:
+def mix_share_features(mix: DataFrame, through: date | None = None) -> DataFrame:
     """Each label's mean share of revenue over the past week, as ``feature`` and ``value``.
 
-    ``mix`` is a ``daily_mix``, and the result covers the first through the last of ``days``. An
-    unsold label has a share of 0, while a day without revenue has no shares and is skipped.
+    The result covers every day of a ``daily_mix``, and goes on ``through`` a later day if asked.
+    Labels that differ only in case or in spaces against underscores are pooled. An unsold label has
+    a share of 0, while a day without revenue has no shares and is skipped.
     """
+    names = {
+        label: f"concat('{prefix}', replace(lower({label}), ' ', '_'))"
+        for label, prefix in MIX_PREFIXES.items()
+    }
     sold = (
-        by_dimension(mix, list(MIX_PREFIXES))
+        by_dimension(mix.select(DATE, "revenue", *named(**names)), list(names))
         .groupBy(DATE, "dimension", *named(feature="label"))
         .agg(*named(revenue="sum(revenue)"))
     )
-    span = days.selectExpr(f"min({DATE}) AS first", f"max({DATE}) AS last")
+    last_day = literal(through) if through else f"max({DATE})"
+    span = mix.selectExpr(f"min({DATE}) AS first", f"{last_day} AS last")
     calendar = with_totals(sold.select("dimension", "feature").distinct(), span).selectExpr(
         "dimension", "feature", f"explode(sequence(first, last)) AS {DATE}"
     )
@@ -221,24 +187,28 @@ def mix_share_features(mix: DataFrame, days: DataFrame) -> DataFrame:
 
 
 def feature_table(data: Dataset, train_end: date = TRAIN_END, prolong: bool = False) -> DataFrame:
-    """Every daily feature of delivered sales through ``train_end``, one column each.
+    """Every daily feature of delivered sales through ``train_end``, as a checkpointed wide table.
 
-    There is one column per category and segment, which are looked up while the plan is built. With
-    ``prolong`` the table reaches ``train_end`` even if sales stop earlier.
+    It has a column for each category and segment that sold. With ``prolong`` it reaches
+    ``train_end`` even if sales stop earlier.
     """
-    lines = delivered_lines(data, train_end, with_products=True)
-    inputs = {
-        "base": presented(daily_base(lines, through=train_end if prolong else None)),
-        "mix": daily_mix(lines),
+    through = train_end if prolong else None
+    measures, mix = _base_and_mix(delivered_lines(data, train_end, with_products=True))
+    base = materialize(fill_gaps(presented(measures), SHOP, through=through))
+    builders = {
+        "sales": lambda: sales_lag_features(date_features(base.drop(*DEMAND_MEASURES))),
+        "rolling": lambda: sales_rolling_features(base).drop(*measures.columns[1:]),
+        "shares": lambda: mix_share_features(mix, through),
+        "demand": lambda: demand_features(base, data.customers).drop(*measures.columns[1:]),
+        "signals": lambda: external_signal_features(base.select(DATE), data),
     }
-    passes = {name: partial(materialize, rows) for name, rows in inputs.items()}
-    base, mix = run_together(lines.sparkSession, passes).values()
-
-    sales = sales_rolling_features(sales_lag_features(date_features(base.drop(*DEMAND_MEASURES))))
-    shares = mix_share_features(mix, base).groupBy(DATE).pivot("feature").max("value")
-    demand = demand_features(base, data.customers).drop(*BASE_MEASURES, *DEMAND_MEASURES)
-    signals = external_signal_features(base.select(DATE), data)
-    return sales.join(shares, DATE, "left").join(demand, DATE).join(signals, DATE)
+    # The families are independent, and five narrow plans are optimized far faster than one wide.
+    families = run_together(
+        base.sparkSession,
+        {name: lambda build=build: materialize(build()) for name, build in builders.items()},
+    )
+    families["shares"] = families["shares"].groupBy(DATE).pivot("feature").max("value")
+    return materialize(reduce(lambda wide, more: wide.join(more, DATE, "left"), families.values()))
 
 
 def drop_warmup(table: DataFrame, warmup_days: int = WARMUP_DAYS) -> DataFrame:
@@ -254,5 +224,54 @@ def predictor_columns(table: DataFrame) -> list[str]:
     return [name for name in table.columns if name not in unusable and not name.startswith(same_day)]
 
 
+def _daily_measures(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
+    money = money_totals(lines)
+    first_day = f"min(order_date) {over([*keys, 'customer_id'])}"
+    visits = (
+        lines.groupBy(*keys, "order_date", "customer_id")
+        .agg(
+            *named(
+                **money,
+                quantity="sum(quantity)",
+                prices="sum(unit_price)",
+                discount="sum(discount_amount)",
+                orders="count(DISTINCT order_id)",
+                lines="count(*)",
+                discount_lines="count(discount_amount)",
+                promo_lines="count(promo_id)",
+            )
+        )
+        .selectExpr("*", f"customer_id IS NOT NULL AND order_date = {first_day} AS is_new")
+    )
+    return visits.groupBy(*keys, *named(**{DATE: "order_date"})).agg(
+        *named(
+            **money,
+            items_sold="sum(quantity)",
+            n_orders="sum(orders)",
+            n_customers="count(customer_id)",
+            avg_discount=_ratio_or_zero("sum(discount)", "sum(discount_lines)"),
+            total_discount=total("discount"),
+            promo_rate=ratio("sum(promo_lines)", "sum(lines)"),
+            aov=ratio("sum(revenue)", "sum(orders)"),
+            items_per_order=ratio("sum(quantity)", "sum(orders)"),
+            avg_price_sold=ratio("sum(prices)", "sum(lines)"),
+            new_customer_ratio=ratio("sum(IF(is_new, lines, 0))", "sum(lines)"),
+        )
+    )
+
+
+def _base_and_mix(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The daily measures of the whole shop and the revenue per pair of labels, from one pass.
+
+    Each line is counted twice: once with its order and buyer, and once with its labels instead.
+    """
+    roles = """stack(2, true, order_id, customer_id, NULL, NULL, false, NULL, NULL, category, segment)
+               AS (whole_shop, order_id, customer_id, category, segment)"""
+    keys = ["whole_shop", *MIX_PREFIXES]
+    others = [name for name in lines.columns if name not in ("order_id", "customer_id", *keys)]
+    days = materialize(_daily_measures(lines.selectExpr(*others, roles), keys))
+    return days.where("whole_shop").drop(*keys), days.where("NOT whole_shop")
+
+
 def _ratio_or_zero(numerator: str, denominator: str) -> str:
     return f"coalesce({ratio(numerator, denominator)}, 0)"

@@ -64,11 +64,12 @@ def rolling_features(
     The statistics are ``ma``, ``std`` (the sample deviation, which needs two rows), ``min`` and
     ``max``.
     """
+    # Spark merges consecutive windows only over plain columns, so only decimals are cast.
+    types = dict(series.dtypes)
+    inputs = {name: f"double({name})" if "decimal" in types[name] else name for name in measures}
     rolled = {
-        f"{name}_{statistic}_{w}": (
-            f"{ROLLING_STATISTICS[statistic]}(double({name})) {timeline.rows(-w, -1)}"
-        )
-        for name in measures
+        f"{name}_{statistic}_{w}": f"{ROLLING_STATISTICS[statistic]}({value}) {timeline.rows(-w, -1)}"
+        for name, value in inputs.items()
         for w in windows
         for statistic in statistics
     }
@@ -109,7 +110,7 @@ def ewm_features(
         means[f"{measure}_ewm_{span}"] = f"exp(-{rate}D * {place}) * ({running} + {inherited})"
     history = {
         "_age": f"row_number() {timeline.ordered} - 1",
-        "_previous": timeline.lag(f"double({measure})", 1),
+        "_previous": f"double({timeline.lag(measure, 1)})",
     }
     for step in (history, blocks, sums, means):
         series = series.select("*", *named(**step))

@@ -56,7 +56,7 @@ def initiative_facts(data: Dataset) -> DataFrame:
     """One row with every count and sum that the initiatives are sized on."""
     orders = paid_orders(data.shop_orders, data.payments, keep_unpaid=True)
     return side_by_side(
-        orders.agg(*named(n_orders="count(*)", revenue=total("total_amount"))),
+        data.shop_orders.agg(*named(n_orders="count(*)")),
         data.products.agg(*named(n_products="count(*)")),
         data.web_traffic.agg(*named(bounce_rate="avg(bounce_rate)")),
         data.order_items.agg(
@@ -159,7 +159,7 @@ def _target_groups(data: Dataset, orders: DataFrame) -> DataFrame:
     values = stack_by("measure", {"spend": spend, "units": units, "amount": amount})
     distribution = value_distribution(values, "value", ["measure"], stake="sum(stake)")
     placed = with_totals(distribution.rows, quantiles_of(distribution, **PERCENTILES), ["measure"])
-    sums = {}
+    sums = {"revenue": total("IF(measure = 'amount', stake, NULL)")}
     for group, rule in TARGET_GROUPS.items():
         sums[group] = total(f"IF({rule}, weight, NULL)")
         sums[f"{group}_stake"] = total(f"IF({rule}, stake, NULL)")

@@ -19,33 +19,40 @@ from shoplens.functions.expressions import (
 from shoplens.functions.frames import by_dimension
 from shoplens.functions.joins import lookup
 from shoplens.functions.windows import over, share_pct
-from shoplens.operators.sales import sales_lines
+from shoplens.operators.sales import GROSS_REVENUE, NET_REVENUE, sales_lines
 
 # Profit change in percent above which a discount gets each verdict; below them it is a "loss".
 VERDICT_FLOORS = (("good", 0), ("risky", -20))
 
 
-def promo_usage(lines: DataFrame, revenue: str = "revenue") -> DataFrame:
-    """Costed lines with and without a promotion; an order can be in both groups.
-
-    ``revenue`` is the expression for a line's revenue, and is gross by default.
-    """
-    groups = lines.groupBy(*named(has_promo="promo_id IS NOT NULL")).agg(
+def promo_usage(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Costed lines with and without a promotion, per group; an order can be on both sides."""
+    groups = lines.groupBy(*by, *named(has_promo="promo_id IS NOT NULL")).agg(
         *named(
             n_lines="count(*)",
             n_orders="count(DISTINCT order_id)",
             second_promo_lines="count(promo_id_2)",
             units="sum(quantity)",
             avg_quantity=mean("quantity"),
-            revenue=f"sum({revenue})",
-            avg_revenue=mean(revenue),
+            revenue="sum(revenue)",
+            avg_revenue=mean("revenue"),
             total_discount=total("discount_amount"),
             avg_discount=mean("discount_amount"),
-            profit=total(f"{revenue} - cogs"),
+            profit=total("revenue - cogs"),
         )
     )
-    line_share = named(line_pct=share_pct("n_lines"))
-    return groups.select(*groups.columns[:2], *line_share, *groups.columns[2:])
+    leading = [*by, "has_promo", "n_lines"]
+    line_share = named(line_pct=share_pct("n_lines", by))
+    return groups.select(*leading, *line_share, *groups.columns[len(leading) :])
+
+
+def promo_usage_by_scope(items: DataFrame, delivered: DataFrame, products: DataFrame) -> DataFrame:
+    """Promotion use in one pass for two scopes: ``all`` lines net, and ``delivered`` lines gross."""
+    marks = delivered.selectExpr("order_id", "'delivered' AS narrow_scope")
+    lines = lookup(sales_lines(items, products=products), marks, "order_id", keys_from=items)
+    scoped = lines.drop("revenue").selectExpr("*", "stack(2, 'all', narrow_scope) AS scope")
+    revenue = f"IF(scope = 'all', {NET_REVENUE}, {GROSS_REVENUE}) AS revenue"
+    return promo_usage(scoped.where("scope IS NOT NULL").selectExpr("*", revenue), ["scope"])
 
 
 def promotion_performance(lines: DataFrame, promotions: DataFrame, k: int = 10) -> DataFrame:

@@ -54,16 +54,16 @@ def sales_lines(
     with ``order_date``, ``customer_id`` and the columns in ``carry``. Orders are joined last, so
     that totals per order can reuse the partitioning.
     """
-    lines = spread(items, "order_id").selectExpr("*", f"{GROSS_REVENUE} AS revenue")
+    lines, amounts = spread(items, "order_id"), {"revenue": GROSS_REVENUE}
     if products is not None:
         catalogue = products.selectExpr("product_id", "category", "segment", "cogs AS unit_cost")
-        lines = lookup(lines, catalogue, "product_id", keys_from=items).selectExpr(
-            "*", "quantity * unit_cost AS cogs", "quantity * (unit_price - unit_cost) AS profit"
-        )
+        lines = lookup(lines, catalogue, "product_id", keys_from=items)
+        amounts |= {"cogs": "quantity * unit_cost", "profit": "quantity * (unit_price - unit_cost)"}
     if orders is not None:
         headers = orders.selectExpr("order_id", "order_date", "customer_id", *carry)
         lines = lookup(lines, headers, "order_id", "inner", keys_from=items)
-    return lines
+    # The amounts are twice as wide as their factors, so they are derived after the shuffles.
+    return lines.select("*", *named(**amounts))
 
 
 def delivered_lines(

@@ -228,7 +228,7 @@ def _feature_split(
 
     A history no longer than the warm-up is used whole, since nothing would be left of it.
     """
-    table = materialize(feature_table(load_dataset(spark, raw_dir), history_end, prolong=True))
+    table = feature_table(load_dataset(spark, raw_dir), history_end, prolong=True)
     past = dated_through(table, DATE, train_end)
     warmed_up = drop_warmup(past)
     return past if warmed_up.isEmpty() else warmed_up, table.where(f"{DATE} > {literal(train_end)}")

@@ -20,7 +20,6 @@ from shoplens.session import run_together
 from shoplens.sources.dataset import load_dataset
 from shoplens.sources.files import store_table, store_tables, table_path, write_csv
 from shoplens.sources.filesystem import child
-from shoplens.sources.scratch import materialize
 
 # The column that dates a table's rows; the other tables go by the date of their order.
 OWN_DATES = {
@@ -65,7 +64,7 @@ def export_feature_table(
     feature before that are reported in ``feature_nulls.parquet``.
     """
     folder = output_folder(spark, raw_dir, output_dir, "features")
-    table = materialize(feature_table(load_dataset(spark, raw_dir), train_end))
+    table = feature_table(load_dataset(spark, raw_dir), train_end)
     kept = drop_warmup(table, warmup_days)
     in_date_order = kept.coalesce(1).sortWithinPartitions(DATE)
     writes = {

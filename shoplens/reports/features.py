@@ -37,8 +37,7 @@ def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def mix_share_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each category's and segment's share of revenue over the past week, for every day."""
     lines = delivered_lines(load_dataset(spark, data_dir), with_products=True)
-    mix = materialize(daily.daily_mix(lines))
-    return daily.mix_share_features(mix, days=mix)
+    return daily.mix_share_features(materialize(daily.daily_mix(lines)))
 
 
 def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +55,7 @@ def external_signal_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feature_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The thirty features most correlated with daily revenue, after the warm-up year."""
-    table = materialize(daily.feature_table(load_dataset(spark, data_dir)))
+    table = daily.feature_table(load_dataset(spark, data_dir))
     return target_correlations(daily.drop_warmup(table), "revenue")
 
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.functions.frames import presented, stack_by
+from shoplens.functions.frames import presented
 from shoplens.operators import promotions, sales
 from shoplens.sources.dataset import Dataset, load_dataset
 
@@ -10,12 +10,8 @@ from shoplens.sources.dataset import Dataset, load_dataset
 def promo_usage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines with and without a promotion: gross for delivered training sales, net for all lines."""
     data = load_dataset(spark, data_dir)
-    all_lines = sales.sales_lines(data.order_items, products=data.products)
-    scopes = {
-        "delivered": promotions.promo_usage(sales.delivered_lines(data, with_products=True)),
-        "all": promotions.promo_usage(all_lines, revenue=sales.NET_REVENUE),
-    }
-    return presented(stack_by("scope", scopes))
+    delivered = sales.delivered_orders(data.shop_orders)
+    return presented(promotions.promo_usage_by_scope(data.order_items, delivered, data.products))
 
 
 def promotion_performance(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -76,13 +76,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
     """Read Parquet from any producer; with a schema, demand its columns and cast to its types."""
-    changed = filesystem.modified_at(spark, path)
-    if changed is None:
+    version = filesystem.version_of(spark, path)
+    if version is None:
         raise MissingTableError(f"Missing table {path}")
-    if changed:
-        stored = _footer_schema(spark, path, changed)
-    else:
-        stored = spark.read.parquet(path).schema
+    # Some object stores know neither time nor length of a folder, which rules out the cache.
+    stored = _footer_schema(spark, path, version) if any(version) else spark.read.parquet(path).schema
     rows = spark.read.schema(stored).parquet(path)
     if schema is None or stored == schema:
         return rows
@@ -134,7 +132,7 @@ def _read_as(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 @lru_cache(maxsize=256)
-def _footer_schema(spark: SparkSession, path: str, modified_at: int) -> StructType:
+def _footer_schema(spark: SparkSession, path: str, version: tuple[int, int]) -> StructType:
     # Reading a footer costs a Spark job, so it is done once per version of the table.
     return spark.read.parquet(path).schema
 

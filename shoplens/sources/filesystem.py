@@ -19,12 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def modified_at(spark: SparkSession, path: str) -> int | None:
-    """Milliseconds since the epoch of the last change, or None if the path is missing."""
+def version_of(spark: SparkSession, path: str) -> tuple[int, int] | None:
+    """The time of the last change and the length of a file or folder; None if it is missing."""
     system, location = _resolve(spark, path)
     if not system.exists(location):
         return None
-    return system.getFileStatus(location).getModificationTime()
+    status = system.getFileStatus(location)
+    return status.getModificationTime(), status.getLen()
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
