@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from shoplens.features import history
 from shoplens.features.dates import calendar_features, event_features, fourier_features
 from shoplens.functions.calendar import as_of_join, fill_gaps
-from shoplens.functions.expressions import named, ratio, total
+from shoplens.functions.expressions import literal, named, ratio, total
 from shoplens.functions.frames import by_dimension, presented
 from shoplens.functions.joins import with_totals
 from shoplens.functions.windows import Timeline, over

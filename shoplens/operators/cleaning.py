@@ -13,6 +13,7 @@ from shoplens.functions.joins import with_match_flag
 from shoplens.functions.sizing import spread
 from shoplens.operators.sales import daily_sales, sales_margins
 from shoplens.sources.dataset import Dataset
+from shoplens.sources.schemas import CLEANED_SCHEMAS
 
 DISPATCHED_STATUSES = ("shipped", "delivered", "returned")
 CATEGORY_DEFAULTS = {"applicable_category": "All Categories"}
@@ -146,7 +147,7 @@ def combine_cart_fragments(fragments: DataFrame) -> DataFrame:
 
 def without_cart_positions(fragments: DataFrame) -> DataFrame:
     """Merged cart fragments as plain order lines."""
-    return fragments.drop(*(f"{name}_at" for name in CART_ATTRIBUTES))
+    return fragments.select(*CLEANED_SCHEMAS["order_items"].names)
 
 
 def fill_categories(rows: DataFrame, defaults: Mapping[str, str] = CATEGORY_DEFAULTS) -> DataFrame:

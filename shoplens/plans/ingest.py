@@ -11,6 +11,14 @@ from shoplens.operators.profiling import control_totals
 from shoplens.plans.outputs import output_folder
 from shoplens.session import run_together
 from shoplens.sources.dataset import export_csv, load_dataset
+from shoplens.sources.files import store_tables
+from shoplens.sources.flat_export import load_flat_export
+
+
+def import_flat_export(spark: SparkSession, export_dir: str, raw_dir: str) -> DataFrame:
+    """Turn the shop system's flat CSV export into a raw layer, and total every stored column."""
+    folder = output_folder(spark, export_dir, raw_dir, "raw")
+    return control_totals(store_tables(spark, load_flat_export(spark, export_dir), folder))
 
 
 def csv_control_totals(spark: SparkSession, csv_dir: str, layer: str = "raw") -> DataFrame:

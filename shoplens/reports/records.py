@@ -20,11 +20,8 @@ def repair_signup_dates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_cart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Order lines merged to one per order and product."""
-    return presented(
-        cleaning.merge_cart_lines(load_dataset(spark, data_dir).order_items),
-        *("order_id", "product_id", "quantity", "unit_price", "discount_amount"),
-        *("promo_id", "promo_id_2"),
-    )
+    merged = cleaning.merge_cart_lines(load_dataset(spark, data_dir).order_items)
+    return presented(merged.drop("source_rows"))
 
 
 def inventory_health(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,20 +59,22 @@ def load_dataset(
     spark: SparkSession,
     folder: str,
     layer: str = "raw",
-    file_format: str = "parquet",
+    file_format: str | None = None,
     strict: bool = True,
 ) -> Dataset:
     """Open a folder of ``<table>.parquet`` or ``<table>.csv`` under the layer's declared schemas.
 
-    A missing table or column raises an error that names it when the table is first used. With
-    ``strict=False`` the tables keep whatever columns they have.
+    The format is that of the orders table unless it is given. A missing table or column raises an
+    error that names it when the table is first used. With ``strict=False`` the tables keep
+    whatever columns they have.
     """
     if layer not in LAYER_SCHEMAS:
         raise ValueError(f"Unknown layer {layer!r}; choose from {', '.join(LAYER_SCHEMAS)}")
-    if file_format not in READERS:
-        raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(READERS)}")
     if not filesystem.exists(spark, folder):
         raise MissingTableError(f"The folder of the {layer} layer does not exist: {folder}")
+    file_format = file_format or _format_of(spark, folder)
+    if file_format not in READERS:
+        raise ValueError(f"Unknown format {file_format!r}; choose from {', '.join(READERS)}")
     schemas = dict(LAYER_SCHEMAS[layer])
     if filesystem.exists(spark, table_path(folder, "daily_sales", file_format)):
         schemas.setdefault("daily_sales", REPORTED_SALES_SCHEMA)
@@ -91,3 +93,10 @@ def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str
         for name, rows in tables.items()
     }
     run_together(spark, writes)
+
+
+def _format_of(spark: SparkSession, folder: str) -> str:
+    for file_format in READERS:
+        if filesystem.exists(spark, table_path(folder, "shop_orders", file_format)):
+            return file_format
+    return "parquet"

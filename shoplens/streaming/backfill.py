@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shoplens.functions.expressions import literal
 from shoplens.functions.frames import presented
 from shoplens.functions.sizing import estimated_bytes
+from shoplens.operators.cleaning import without_cart_positions
 from shoplens.plans.outputs import output_folder
 from shoplens.sources.dataset import load_dataset
 from shoplens.sources.files import store_table, table_path
@@ -79,11 +80,7 @@ def stream_cart_merge(spark: SparkSession, raw_dir: str) -> DataFrame:
     items = replay_table(spark, raw_dir, "order_items")
     width = ids_per_partition(load_dataset(spark, raw_dir).order_items)
     live_tables.maintain_merged_carts(items, table_dir, width).awaitTermination()
-    return presented(
-        MergeTable(spark, table_dir).read(),
-        *("order_id", "product_id", "source_rows", "quantity", "unit_price", "discount_amount"),
-        *("promo_id", "promo_id_2"),
-    )
+    return presented(without_cart_positions(MergeTable(spark, table_dir).read()))
 
 
 def stream_ghost_shipments(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
 
 from shoplens.sources.schemas import RAW_SCHEMAS
 
@@ -48,3 +49,19 @@ def _in_order(table: pa.Table) -> pa.Table:
             exact[name] = table[name]
     keys = pa.table({**exact, **rounded, "_row": np.arange(table.num_rows)})
     return table.take(keys.sort_by([(name, "ascending") for name in keys.column_names])["_row"])
+
+
+def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
+    """The chosen columns, or all, as tuples sorted by them."""
+    chosen = frame.select(*columns) if columns else frame
+    return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is None, v) for v in row])
+
+
+def column_of(frame: DataFrame, column: str, by: str) -> list:
+    """One column's values in the order of another."""
+    return [value for _, value in rows_of(frame, by, column)]
+
+
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()

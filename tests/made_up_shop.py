@@ -64,6 +64,30 @@ def write_shop(folder: Path, tables: Mapping[str, Records], files: int = 1) -> s
     return str(folder)
 
 
+# One instance of every flaw that cleaning deals with, and no other.
+FLAWED_SHOP = {
+    "products": records("product_id cogs", (1, 8)),
+    "customers": records("customer_id signup_date", (1, "2020-06-01")),
+    "promotions": records("promo_id", ("P1",)),
+    "shop_orders": records(
+        "order_id order_date customer_id order_status",
+        (1, "2020-01-05", 1, "cancelled"),
+        (2, "2020-03-31", 1, "returned"),
+    ),
+    "order_items": records(
+        "order_id line_no product_id quantity unit_price",
+        (1, 1, 1, 1, 10),
+        (1, 2, 1, 1, 12),
+        (2, 1, 1, 1, 5),
+    ),
+    "payments": records("order_id payment_value", (1, 22)),
+    "inventory": records(
+        "snapshot_date product_id stock_on_hand fill_rate stockout_flag overstock_flag",
+        ("2020-01-31", 1, 40, 1.0, 1, 1),
+    ),
+}
+
+
 def unruly_shop(seed: int = 7, n_orders: int = 2500) -> dict[str, Records]:
     """A shop that keeps its keys and nothing else.
 
