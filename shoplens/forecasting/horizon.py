@@ -149,7 +149,7 @@ class Outlook:
         level = f"IF(age = 0 OR count(known) {year} = 365, avg(known) {year}, NULL)"
         shape = clipped("IF(level > 0, known / level, NULL)", 0, MAX_SHAPE)
         shaped = known.selectExpr("*", f"{level} AS level").selectExpr("*", f"{shape} AS label")
-        days = _with_earlier_years(_with_future_level(shaped, train_end))
+        days = _with_earlier_years(_with_future_level(_within_experience(shaped), train_end))
         return cls(materialize(days.coalesce(1).sortWithinPartitions(DATE)), train_end)
 
     def forecast(self, model: ShapeModel) -> DataFrame:
@@ -163,6 +163,15 @@ class Outlook:
         return predicted.selectExpr(DATE, f"{shape} * future_level AS forecast")
 
 
+def _within_experience(days: DataFrame) -> DataFrame:
+    """Limit the promotion signals to what training has seen, beyond which a fit says nothing."""
+    limited = {
+        name: f"least({name}, max(IF(label IS NULL, NULL, {name})) {SHOP.whole})"
+        for name in PROMOTION_SIGNALS
+    }
+    return days.select(*(name for name in days.columns if name not in limited), *named(**limited))
+
+
 def _with_future_level(days: DataFrame, train_end: date) -> DataFrame:
     yearly = f"{ratio('level', SHOP.lag('level', 365))} - 1"
     typical = f"{GROWTH_DAMPING} * coalesce(percentile(growth, 0.5) {SHOP.whole}, 0)"

@@ -6,18 +6,16 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from shoplens.functions.calendar import fill_gaps
 from shoplens.functions.expressions import literal, named, ratio
-from shoplens.functions.windows import Timeline, month_number, over
+from shoplens.functions.joins import with_totals
+from shoplens.functions.windows import month_number
 from shoplens.operators.sales import dated_through
 
-# A month counts half as much towards a series' level for each this many months of age.
-LEVEL_HALF_LIFE = 12
+MONTHS = range(1, 13)
 
 # A series' own seasonal pattern is mixed with this many years' worth of the pattern of all series.
-POOLED_YEARS = 12
+POOLED_YEARS = 6
 
 
 def seasonal_forecast(
@@ -25,45 +23,39 @@ def seasonal_forecast(
 ) -> DataFrame:
     """``forecast_revenue`` per series for the ``horizon`` months after ``train_end``.
 
-    The forecast is a recency-weighted level times a factor for the calendar month. Short and sparse
-    series say little about their own seasons, so they borrow the pattern that all series share.
+    The revenue of a series' last twelve months is dealt out by each calendar month's usual share of
+    the year. Short and sparse series say little about their own seasons, so they lean on the
+    pattern that all series share.
     """
-    timeline = Timeline("month_start", keys)
-    past = dated_through(months, "month_start", train_end)
-    past = past.selectExpr(*keys, "month_start", "greatest(double(revenue), 0) AS revenue")
-    age = f"{month_number(literal(train_end))} - {month_number('month_start')}"
-    history = fill_gaps(past, timeline, "month", through=train_end).selectExpr(
-        "*",
-        "month(month_start) AS calendar_month",
-        f"pow(0.5, ({age}) / {LEVEL_HALF_LIFE}) AS recency",
-        f"avg(revenue) {timeline.whole} AS usual",
+    age = f"({month_number(literal(train_end))} - {month_number('month_start')}) div 12"
+    earned = "greatest(revenue, 0)"
+    by_month = {f"m{m}": f"sum(IF(month(month_start) = {m}, {earned}, 0))" for m in MONTHS}
+    years = (
+        dated_through(months, "month_start", train_end)
+        .groupBy(*keys, *named(age=age))
+        .agg(*named(whole=f"sum({earned})", **by_month))
     )
-    pooled = history.groupBy("calendar_month").agg(*named(pooled=ratio("sum(revenue)", "sum(usual)")))
-    own = history.groupBy(*keys, "calendar_month").agg(
+    shares = ", ".join(f"coalesce(avg({ratio(name, 'whole')}), 1 / 12)" for name in by_month)
+    pooled = (
+        years.groupBy("age")
+        .agg(*named(**{name: f"sum({name})" for name in ("whole", *by_month)}))
+        .agg(*named(pooled=f"array({shares})"))
+    )
+    series = years.groupBy(*keys).agg(
         *named(
-            years="count(*)",
-            factors=f"sum({ratio('revenue', 'usual')})",
-            recent_revenue="sum(recency * revenue)",
-            recent_months="sum(recency)",
+            own=f"array({shares})",
+            evidence="count_if(whole > 0)",
+            last_year="sum(IF(age = 0, whole, 0))",
         )
     )
-    factor = (
-        f"(coalesce(factors, 0) + {POOLED_YEARS} * coalesce(pooled, 1))"
-        f" / (coalesce(years, 0) + {POOLED_YEARS})"
-    )
-    level = ratio(f"sum(recent_revenue) {over(keys)}", f"sum(recent_months * factor) {over(keys)}")
-    seasons = (
-        past.select(*keys)
-        .distinct()
-        .selectExpr(*keys, "explode(sequence(1, 12)) AS calendar_month")
-        .join(own, [*keys, "calendar_month"], "left")
-        .join(F.broadcast(pooled), "calendar_month", "left")
-        .selectExpr("*", f"{factor} AS factor")
-        .selectExpr(*keys, "calendar_month", f"round(coalesce({level} * factor, 0), 4) AS forecast_revenue")
-    )
-    ahead = f"add_months(trunc({literal(train_end)}, 'month'), step)"
+    slot = "[month(month_start) - 1]"
+    share = f"(evidence * own{slot} + {POOLED_YEARS} * pooled{slot}) / (evidence + {POOLED_YEARS})"
     return (
-        seasons.selectExpr("*", f"explode(sequence(1, {horizon})) AS step")
-        .where(f"month({ahead}) = calendar_month")
-        .selectExpr(*keys, f"{ahead} AS month_start", "forecast_revenue")
+        with_totals(series, pooled)
+        .selectExpr("*", f"explode(sequence(1, {horizon})) AS step")
+        .selectExpr(
+            *keys,
+            f"add_months(trunc({literal(train_end)}, 'month'), step) AS month_start",
+            f"round(double(last_year) * {share}, 4) AS forecast_revenue",
+        )
     )

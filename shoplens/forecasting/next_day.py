@@ -9,53 +9,60 @@ from dataclasses import dataclass
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.features.daily import DATE
+from shoplens.features.daily import DATE, SHOP
 from shoplens.forecasting.fitting import with_feature_vector
-from shoplens.functions.expressions import named, quoted
+from shoplens.functions.expressions import clipped, named, quoted
 from shoplens.functions.frames import constant_rows, stack
-from shoplens.sources import filesystem
+from shoplens.sources.filesystem import child, read_text, write_text
 
 # The ridge penalty relative to the spread of revenue. The features are many and closely related,
 # so it has to be strong.
 PENALTY = 0.5
 
+# Training revenue is limited to this quantile, so that one freak order cannot bend the fit, and
+# predictions to this multiple of the limit, so that it cannot echo through the lags either.
+FREAK_QUANTILE = 0.998
+HEADROOM = 3
+
 
 @dataclass(frozen=True)
 class NextDayModel:
-    """A fitted ridge regression, with the feature columns it reads."""
+    """A fitted ridge regression, the feature columns it reads, and its highest prediction."""
 
     regression: LinearRegressionModel
     predictors: Sequence[str]
+    ceiling: float
 
     @classmethod
     def fit(cls, training: DataFrame, predictors: Sequence[str]) -> NextDayModel:
         """Fit on rows of the feature table. Without rows, the model predicts 0."""
-        days, deviation = training.selectExpr("count(*)", "stddev_pop(revenue)").first()
-        if not days:
-            training = stack([training, training.selectExpr("double(count(*)) AS revenue")])
+        tamed = f"least(revenue, percentile(revenue, {FREAK_QUANTILE}) {SHOP.whole}) AS label"
         # A fixed row order makes the sums, and so the model, the same on every run.
-        ordered = training.coalesce(1).sortWithinPartitions(DATE)
-        estimator = LinearRegression(
-            labelCol="revenue", regParam=PENALTY * float(f"{deviation or 1:.6g}"), solver="normal"
-        )
-        return cls(estimator.fit(with_feature_vector(ordered, predictors)), list(predictors))
+        days = training.selectExpr("*", tamed).sortWithinPartitions(DATE)
+        limit, deviation = days.selectExpr("max(label)", "float(stddev_pop(label))").first()
+        if limit is None:
+            days, limit = stack([days, days.selectExpr("double(count(*)) AS label")]), 0.0
+        estimator = LinearRegression(regParam=PENALTY * (deviation or 1), solver="normal")
+        regression = estimator.fit(with_feature_vector(days, predictors))
+        return cls(regression, list(predictors), HEADROOM * max(limit, 0.0))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NextDayModel:
         """Read a model stored by ``save``."""
-        predictors = json.loads(filesystem.read_text(spark, filesystem.child(path, "predictors.json")))
-        return cls(LinearRegressionModel.load(filesystem.child(path, "regression")), predictors)
+        inputs = json.loads(read_text(spark, child(path, "predictors.json")))
+        return cls(LinearRegressionModel.load(child(path, "regression")), **inputs)
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model and its predictors, in place of an earlier one."""
-        self.regression.write().overwrite().save(filesystem.child(path, "regression"))
-        filesystem.write_text(spark, filesystem.child(path, "predictors.json"), json.dumps(self.predictors))
+        self.regression.write().overwrite().save(child(path, "regression"))
+        inputs = {"predictors": self.predictors, "ceiling": self.ceiling}
+        write_text(spark, child(path, "predictors.json"), json.dumps(inputs))
 
     def predict(self, table: DataFrame) -> DataFrame:
         """Add the non-negative ``predicted_revenue`` to rows of the feature table."""
         scored = self.regression.transform(with_feature_vector(table, self.predictors))
-        predicted = scored.selectExpr("*", "greatest(prediction, 0) AS predicted_revenue")
-        return predicted.drop("features", "prediction")
+        predicted = named(predicted_revenue=clipped("prediction", 0, self.ceiling))
+        return scored.select("*", *predicted).drop("features", "prediction")
 
     def contributions(self, table: DataFrame) -> DataFrame:
         """Per feature, its coefficient and by how much it typically moves a prediction."""

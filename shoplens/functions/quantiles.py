@@ -7,10 +7,11 @@ counts and daily series, which the calendar bounds, but not amounts per order or
 from __future__ import annotations
 
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame
 
-from shoplens.functions.expressions import named, total
+from shoplens.functions.expressions import named
 from shoplens.functions.ranking import SortedRows, sort_rows
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
@@ -40,16 +41,16 @@ def quantiles_of(distribution: SortedRows, **fractions: float) -> DataFrame:
     """
 
     def interpolated(fraction: float) -> str:
-        position = f"{fraction} * (seen_end - 1)"
-        lower = f"min(IF(seen > floor({position}), value, NULL))"
-        upper = f"min(IF(seen > ceil({position}), value, NULL))"
-        return f"{lower} + ({upper} - {lower}) * (({fraction} * (sum(weight) - 1)) % 1)"
+        lower, upper = (f"min(IF({test}, value, NULL))" for test in _neighbours(fraction))
+        return f"{lower} + ({upper} - {lower}) * (({fraction} * (max(seen_end) - 1)) % 1)"
 
+    needed = " OR ".join(test for each in fractions.values() for test in _neighbours(each))
     quantiles = {name: interpolated(fraction) for name, fraction in fractions.items()}
     return (
         distribution.running_totals(seen="weight")
+        .where(needed)
         .groupBy(*distribution.by)
-        .agg(*named(n=total("weight"), **quantiles))
+        .agg(*named(n="coalesce(max(seen_end), 0)", **quantiles))
     )
 
 
@@ -58,3 +59,10 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group, the count ``n`` of non-null values and one exact quantile per keyword."""
     return quantiles_of(value_distribution(rows, value, by), **fractions)
+
+
+def _neighbours(fraction: float) -> list[str]:
+    """Whether a value fills the place at or below a quantile's position, and the one at or above."""
+    parts, whole = Fraction(str(fraction)).as_integer_ratio()
+    places = (f"({parts} * (seen_end - 1) + {slack}) div {whole}" for slack in (0, whole - 1))
+    return [f"(seen - weight <= {place} AND {place} < seen)" for place in places]

@@ -4,12 +4,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-# Spark reads a file of up to this size in one or two tasks, however many cores are idle.
-SMALL_TABLE_BYTES = 8 * 1024 * 1024
-
-# Below this much stored data, one more task costs more than it saves.
-MIN_TASK_BYTES = 256 * 1024
-
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: the file size for a scan, and a generous one after joins."""
@@ -20,13 +14,3 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
-
-
-def spread(table: DataFrame, key: str) -> DataFrame:
-    """Share out a table that is too small to give each core a file split.
-
-    It pays off ahead of costly per-row work. Larger tables are returned as they are.
-    """
-    size = estimated_bytes(table)
-    tasks = min(table.sparkSession.sparkContext.defaultParallelism, size // MIN_TASK_BYTES)
-    return table.repartition(tasks, key) if tasks > 2 and size <= SMALL_TABLE_BYTES else table

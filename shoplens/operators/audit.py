@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from shoplens.functions.expressions import literal, named, percent, ratio, total
 from shoplens.functions.frames import constant_rows, stack, stack_by
 from shoplens.functions.joins import lookup, with_match_flag, with_totals
-from shoplens.functions.sizing import spread
 from shoplens.operators.cleaning import CART_KEY, flag_order_anomalies, with_first_order
 from shoplens.operators.sales import DELIVERY_DAYS
 from shoplens.operators.statistics import histogram
@@ -102,7 +101,7 @@ def business_rule_audit(data: Dataset) -> DataFrame:
     flagged = flag_order_anomalies(data, statuses=("shipped", "delivered"))
     signups = data.customers.select("customer_id", "signup_date")
     orders = lookup(flagged, signups, "customer_id", keys_from=data.shop_orders)
-    carts = check_unique_keys(spread(data.order_items, "order_id"), CART_KEY)
+    carts = check_unique_keys(data.order_items, CART_KEY)
     findings = [
         check_rules(
             orders,

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from shoplens.functions.expressions import flag, mean, named, percent, ratio, total
 from shoplens.functions.frames import stack_by
 from shoplens.functions.joins import lookup
-from shoplens.functions.sizing import spread
 from shoplens.operators.sales import (
     DELIVERY_DAYS,
     GROSS_REVENUE,
@@ -70,8 +69,7 @@ def transaction_master(data: Dataset) -> DataFrame:
     All that describes an order is joined at order grain first. The lines are then shuffled at
     most twice, by product and by order.
     """
-    items = data.order_items
-    lines = spread(items, "order_id")
+    lines = items = data.order_items
     for prefix, key in (("promo1", "promo_id"), ("promo2", "promo_id_2")):
         campaigns = data.promotions.selectExpr(
             f"promo_id AS {key}",
@@ -109,8 +107,7 @@ def returns_enriched(data: Dataset) -> DataFrame:
     """Every return with its order, that order's buyer and delivery place, and its product."""
     returns = data.order_returns
     rows = lookup(returns, _catalogue(data), "product_id")
-    orders = _with_customer(_with_place(data.shop_orders, data), data.shop_orders, data)
-    return lookup(rows, orders, "order_id", keys_from=returns).selectExpr(
+    return lookup(rows, _orders_with_buyer(data), "order_id", keys_from=returns).selectExpr(
         *returns.columns,
         *("order_date", "customer_id", "order_status", "device_type", "order_source"),
         *("gender", "age_group", "region", "city"),
@@ -122,8 +119,9 @@ def returns_enriched(data: Dataset) -> DataFrame:
 def reviews_enriched(data: Dataset) -> DataFrame:
     """Every review with its order, delivery place, product and author, who may not be the buyer."""
     reviews = data.reviews
-    rows = _with_customer(lookup(reviews, _catalogue(data), "product_id"), reviews, data)
-    orders = _with_place(data.shop_orders.drop("customer_id"), data)
+    rows = lookup(reviews, _catalogue(data), "product_id")
+    rows = lookup(rows, _people(data), "customer_id", keys_from=reviews)
+    orders = lookup(data.shop_orders.drop("customer_id"), data.postal_areas, "zip")
     return lookup(rows, orders, "order_id", keys_from=reviews).selectExpr(
         *reviews.columns,
         *("order_date", "device_type", "order_source", "gender", "age_group", "region", "city"),
@@ -288,23 +286,19 @@ def _catalogue(data: Dataset) -> DataFrame:
     return data.products.withColumnRenamed("price", "list_price")
 
 
-def _with_place(orders: DataFrame, data: Dataset) -> DataFrame:
-    return lookup(orders, data.postal_areas, "zip", keys_from=data.shop_orders)
+def _people(data: Dataset) -> DataFrame:
+    return data.customers.drop("zip").withColumnRenamed("signup_date", "customer_signup_date")
 
 
-def _with_customer(rows: DataFrame, table: DataFrame, data: Dataset) -> DataFrame:
-    customers = data.customers.selectExpr(
-        *("customer_id", "signup_date AS customer_signup_date"),
-        *("gender", "age_group", "acquisition_channel"),
-    )
-    return lookup(rows, customers, "customer_id", keys_from=table)
+def _orders_with_buyer(data: Dataset) -> DataFrame:
+    placed = lookup(data.shop_orders, data.postal_areas, "zip")
+    return lookup(placed, _people(data), "customer_id", keys_from=data.shop_orders)
 
 
 def _order_details(data: Dataset) -> DataFrame:
     # Joining by order comes last, which leaves the result partitioned for the join to the lines.
-    orders = spread(data.shop_orders, "order_id")
     return (
-        _with_customer(_with_place(orders, data), data.shop_orders, data)
+        _orders_with_buyer(data)
         .withColumnRenamed("payment_method", "order_payment_method")
         .join(data.payments.drop("payment_method"), "order_id", "left")
         .join(distinct_shipments(data.shipments), "order_id", "left")

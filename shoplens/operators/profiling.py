@@ -17,7 +17,6 @@ from pyspark.sql.types import (
 
 from shoplens.functions.expressions import flag, graded, named, percent, quoted, total
 from shoplens.functions.frames import constant_rows, stack, stack_by
-from shoplens.functions.sizing import spread
 
 # Distinct values above which a text column counts as high or medium cardinality.
 CARDINALITY_FLOORS = (("HIGH", 50), ("MEDIUM", 10))
@@ -34,7 +33,7 @@ def table_size(rows: DataFrame) -> DataFrame:
     """One row on a table's size and gaps. ``duplicate_rows`` counts copies of an earlier row."""
     columns = [quoted(name) for name in rows.columns]
     nulls = [total(f"IF({name} IS NULL, _copies, 0)") for name in columns]
-    distinct = spread(rows, columns[0]).groupBy(*columns).agg(*named(_copies="count(*)"))
+    distinct = rows.groupBy(*columns).agg(*named(_copies="count(*)"))
     return distinct.agg(
         *named(
             row_count=total("_copies"),
@@ -98,11 +97,8 @@ def _column_facts(tables: Mapping[str, DataFrame]) -> DataFrame:
     catalogue, cells = [], []
     for table, rows in tables.items():
         values = ", ".join(_as_text(field) for field in rows.schema)
-        cells.append(
-            spread(rows, quoted(rows.columns[0]))
-            .selectExpr(f"posexplode(array({values})) AS (position, value)")
-            .selectExpr(f"position + {len(catalogue)} AS column_id", "value")
-        )
+        numbered = rows.selectExpr(f"posexplode(array({values})) AS (position, value)")
+        cells.append(numbered.selectExpr(f"position + {len(catalogue)} AS column_id", "value"))
         for field in rows.schema:
             data_type = field.dataType.simpleString()
             catalogue.append((len(catalogue), table, field.name, data_type, _kind(field)))

@@ -19,7 +19,6 @@ from pyspark.sql import DataFrame
 from shoplens.functions.calendar import fill_gaps
 from shoplens.functions.expressions import flag, literal, named, percent, ratio, total
 from shoplens.functions.joins import lookup
-from shoplens.functions.sizing import spread
 from shoplens.functions.windows import Timeline
 from shoplens.periods import TRAIN_END, VALIDATION_START
 from shoplens.sources.dataset import Dataset
@@ -54,7 +53,7 @@ def sales_lines(
     with ``order_date``, ``customer_id`` and the columns in ``carry``. Orders are joined last, so
     that totals per order can reuse the partitioning.
     """
-    lines, amounts = spread(items, "order_id"), {"revenue": GROSS_REVENUE}
+    lines, amounts = items, {"revenue": GROSS_REVENUE}
     if products is not None:
         catalogue = products.selectExpr("product_id", "category", "segment", "cogs AS unit_cost")
         lines = lookup(lines, catalogue, "product_id", keys_from=items)

@@ -6,7 +6,6 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.functions.sizing import spread
 from shoplens.operators.profiling import control_totals
 from shoplens.plans.outputs import output_folder
 from shoplens.session import run_together
@@ -33,6 +32,5 @@ def csv_control_totals(spark: SparkSession, csv_dir: str, layer: str = "raw") ->
 def load_csv_dataset(spark: SparkSession, raw_dir: str, csv_dir: str | None = None) -> DataFrame:
     """Export the raw tables as CSV, load them back, and return the loaded control totals."""
     csv_dir = output_folder(spark, raw_dir, csv_dir, "csv")
-    raw = load_dataset(spark, raw_dir)
-    export_csv(spark, {name: spread(rows, rows.columns[0]) for name, rows in raw.items()}, csv_dir)
+    export_csv(spark, load_dataset(spark, raw_dir), csv_dir)
     return csv_control_totals(spark, csv_dir)
