@@ -187,7 +187,7 @@ def mix_share_features(mix: DataFrame, through: date | None = None) -> DataFrame
 
 
 def feature_table(data: Dataset, train_end: date = TRAIN_END, prolong: bool = False) -> DataFrame:
-    """Every daily feature of delivered sales through ``train_end``, as a checkpointed wide table.
+    """Every daily feature of delivered sales through ``train_end``, as one stored wide table.
 
     It has a column for each category and segment that sold. With ``prolong`` it reaches
     ``train_end`` even if sales stop earlier.

@@ -7,7 +7,7 @@ counts and daily series, which the calendar bounds, but not amounts per order or
 from __future__ import annotations
 
 from collections.abc import Sequence
-from fractions import Fraction
+from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
@@ -40,15 +40,19 @@ def quantiles_of(distribution: SortedRows, **fractions: float) -> DataFrame:
     decimal or integer values the interpolation stays in decimals.
     """
 
-    def interpolated(fraction: float) -> str:
-        lower, upper = (f"min(IF({test}, value, NULL))" for test in _neighbours(fraction))
-        return f"{lower} + ({upper} - {lower}) * (({fraction} * (max(seen_end) - 1)) % 1)"
-
-    needed = " OR ".join(test for each in fractions.values() for test in _neighbours(each))
-    quantiles = {name: interpolated(fraction) for name, fraction in fractions.items()}
+    needed, quantiles = [], {}
+    for name, fraction in fractions.items():
+        parts, whole = Decimal(str(fraction)).as_integer_ratio()
+        at_lower, at_upper = (
+            _fills(f"({parts} * (seen_end - 1) + {slack}) div {whole}") for slack in (0, whole - 1)
+        )
+        lower, upper = (f"min(IF({test}, value, NULL))" for test in (at_lower, at_upper))
+        between = f"int({parts} * (max(seen_end) - 1) % {whole}) * {1 / Decimal(whole):f}"
+        quantiles[name] = f"{lower} + ({upper} - {lower}) * ({between})"
+        needed += [at_lower, at_upper]
     return (
         distribution.running_totals(seen="weight")
-        .where(needed)
+        .where(" OR ".join(needed))
         .groupBy(*distribution.by)
         .agg(*named(n="coalesce(max(seen_end), 0)", **quantiles))
     )
@@ -61,8 +65,6 @@ def exact_quantiles(
     return quantiles_of(value_distribution(rows, value, by), **fractions)
 
 
-def _neighbours(fraction: float) -> list[str]:
-    """Whether a value fills the place at or below a quantile's position, and the one at or above."""
-    parts, whole = Fraction(str(fraction)).as_integer_ratio()
-    places = (f"({parts} * (seen_end - 1) + {slack}) div {whole}" for slack in (0, whole - 1))
-    return [f"(seen - weight <= {place} AND {place} < seen)" for place in places]
+def _fills(place: str) -> str:
+    """Whether a value's run of copies covers a place in the sorted order, counted from 0."""
+    return f"(seen - weight <= {place} AND {place} < seen)"

@@ -22,7 +22,7 @@ SLICE = "_slice"
 
 @dataclass(frozen=True)
 class SortedRows:
-    """Checkpointed rows, cut into consecutive slices of a sort order within groups."""
+    """Stored rows, cut into consecutive slices of a sort order within groups."""
 
     slices: DataFrame
     order_by: Sequence[Column | str]
@@ -60,7 +60,8 @@ class SortedRows:
             name: F.expr(sums[name]).over(within_slice) + F.expr(f"_before_{name}")
             for name in amounts
         }
-        return with_totals(self.slices, offsets, place).withColumns(running).drop(SLICE, *earlier)
+        shifted = with_totals(self.slices, materialize(offsets), place)
+        return shifted.withColumns(running).drop(SLICE, *earlier)
 
 
 def sort_rows(
@@ -69,7 +70,7 @@ def sort_rows(
     """Slice rows along ``order_by``, which must be unique within each group of ``by``.
 
     Ending the order on a unique column also lets a slice boundary fall inside a long run of equal
-    values. The checkpoint pins the boundaries, which Spark would otherwise draw anew per pass.
+    values. Storing the slices pins the boundaries, which Spark would otherwise draw anew per pass.
     """
     sliced = rows.repartitionByRange(*by, *order_by).withColumn(SLICE, F.spark_partition_id())
     return SortedRows(materialize(sliced), order_by, by)

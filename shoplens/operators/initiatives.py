@@ -15,6 +15,7 @@ from shoplens.functions.windows import over
 from shoplens.operators.fulfilment import SIZE_RELATED
 from shoplens.operators.sales import DELIVERY_DAYS, delivered_orders, paid_orders
 from shoplens.sources.dataset import Dataset
+from shoplens.sources.scratch import materialize
 
 
 class Initiative(NamedTuple):
@@ -158,7 +159,8 @@ def _target_groups(data: Dataset, orders: DataFrame) -> DataFrame:
     amount = orders.selectExpr("total_amount AS value", "total_amount AS stake")
     values = stack_by("measure", {"spend": spend, "units": units, "amount": amount})
     distribution = value_distribution(values, "value", ["measure"], stake="sum(stake)")
-    placed = with_totals(distribution.rows, quantiles_of(distribution, **PERCENTILES), ["measure"])
+    cuts = materialize(quantiles_of(distribution, **PERCENTILES))
+    placed = with_totals(distribution.rows, cuts, ["measure"])
     sums = {"revenue": total("IF(measure = 'amount', stake, NULL)")}
     for group, rule in TARGET_GROUPS.items():
         sums[group] = total(f"IF({rule}, weight, NULL)")

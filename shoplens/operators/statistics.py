@@ -30,6 +30,7 @@ from shoplens.functions.quantiles import (
     value_distribution,
 )
 from shoplens.functions.windows import over
+from shoplens.sources.scratch import materialize
 
 # Skewness above which a distribution gets each label, and below which a transform is good enough.
 SKEW_FLOORS = (("Right-skewed", 1), ("Moderate", 0.5))
@@ -160,7 +161,7 @@ def box_stats(rows: DataFrame, column: str, by: Sequence[str] = (), k: float = 1
     The whiskers end at the last values within ``k`` interquartile ranges of the box.
     """
     distribution = value_distribution(rows, column, by)
-    fences = _with_fences(quantiles_of(distribution, **QUARTILES), k)
+    fences = materialize(_with_fences(quantiles_of(distribution, **QUARTILES), k))
     within = "IF(value BETWEEN lower_bound AND upper_bound, value, NULL)"
     return (
         with_totals(distribution.rows, fences, by)

@@ -2,10 +2,7 @@
 
 from __future__ import annotations
 
-import atexit
-import shutil
 import tempfile
-import threading
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,38 +10,35 @@ from shoplens.sources.filesystem import NewFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_setup_lock = threading.Lock()
-
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named in ``spark.checkpoint.dir``, made ready for checkpoints.
+    """The folder named in ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it gets a temporary folder.
+    Only a single-machine session may leave the setting out, and then uses the temporary folder.
     """
     context = spark.sparkContext
-    with _setup_lock:
-        configured = spark.conf.get(CHECKPOINT_SETTING, None)
-        if context.getCheckpointDir() is None:
-            context.setCheckpointDir(configured or _temporary_folder(context.master))
-        return configured or context.getCheckpointDir()
+    configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
+    if configured:
+        return configured
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
+    return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder on shared storage that lasts until the application ends."""
-    folder = NewFolder(spark, shared_folder(spark), purpose)
+    folder = NewFolder(spark, shared_folder(spark), f"shoplens-{purpose}")
     folder.discard_on_exit()
     return folder.path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute rows once into a reliable checkpoint, for plans that read them several times."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
+    """Compute rows once into a scratch table, which cuts their lineage.
 
-def _temporary_folder(master: str) -> str:
-    if not master.startswith("local"):
-        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    folder = tempfile.mkdtemp(prefix="shoplens-")
-    atexit.register(shutil.rmtree, folder, ignore_errors=True)
-    return folder
+    Unlike a checkpoint, a table lets each later pass read only the columns it needs, and tells the
+    optimizer its true size, so that it is broadcast exactly when it is small.
+    """
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    rows.write.mode("append").parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)

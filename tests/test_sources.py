@@ -113,17 +113,15 @@ def test_created_file_is_never_replaced(spark, tmp_path):
     assert filesystem.read_text(spark, str(tmp_path / "note")) == "first"
 
 
-def test_scratch_and_checkpoints_go_to_the_shared_folder(spark):
+def test_intermediate_results_go_to_the_shared_folder(spark):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    assert Path(scratch.scratch_folder(spark, "trial")).parent == shared
-    before = set(shared.glob("*/rdd-*"))
     kept = scratch.materialize(spark.range(5))
-    assert set(shared.glob("*/rdd-*")) - before
     assert kept.count() == 5
+    assert all(file.startswith(shared.as_uri()) for file in kept.inputFiles())
 
 
 def test_cluster_without_a_shared_folder_is_refused():
-    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=None)
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch.shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
