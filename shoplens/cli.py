@@ -14,8 +14,8 @@ from shoplens.catalog import Runnable, available_jobs, available_reports
 from shoplens.plans.ingest import csv_control_totals, import_flat_export
 from shoplens.plans.layers import validate_layer
 from shoplens.session import build_session
+from shoplens.sources import filesystem
 from shoplens.sources.files import MissingTableError, store_table, write_csv
-from shoplens.sources.filesystem import require_separate
 
 CHECKS_FAILED = 1
 BAD_INPUT = 2
@@ -25,11 +25,10 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return its exit status."""
     arguments = vars(build_parser().parse_args(argv))
     command, save_to, rows = (arguments.pop(name) for name in ("command", "save_to", "rows"))
-    input_dir = next(iter(arguments.values()))
     spark = build_session()
     try:
-        if save_to:
-            require_separate(spark, input_dir, save_to)
+        if save_to and filesystem.exists(spark, save_to):
+            raise ValueError(f"{save_to} already exists")
         result = command(spark, **arguments)
     except (MissingTableError, ValueError) as error:
         print(f"shoplens: {error}", file=sys.stderr)
@@ -66,9 +65,7 @@ def _add_arguments(command: argparse.ArgumentParser, function: Runnable) -> None
         else:
             parse = date.fromisoformat if isinstance(default, date) else type(default)
             command.add_argument(option, type=parse, default=default, help="default: %(default)s")
-    command.add_argument(
-        "--save-to", type=_table_file, help="replace this .csv or .parquet table with the result"
-    )
+    command.add_argument("--save-to", type=_table_file, help="a new .csv or .parquet path")
     command.add_argument("--rows", type=int, default=50, help="rows to print if it is not saved")
     command.set_defaults(command=function)
 

@@ -7,14 +7,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
 from shoplens.features import history
 from shoplens.features.dates import calendar_features, event_features, fourier_features
 from shoplens.functions.calendar import as_of_join, fill_gaps
-from shoplens.functions.expressions import literal, named, ratio, total
+from shoplens.functions.expressions import literal, lowered, named, ratio, total
 from shoplens.functions.frames import by_dimension, presented
 from shoplens.functions.joins import with_totals
 from shoplens.functions.windows import Timeline, over
@@ -34,6 +34,7 @@ BASE_MEASURES = (
     *("avg_discount", "total_discount", "promo_rate", "aov", "items_per_order"),
 )
 DEMAND_MEASURES = ("avg_price_sold", "new_customer_ratio")
+SAME_DAY_CHANGES = ("revenue_diff_", "revenue_pct_change_")
 MIX_PREFIXES = {"category": "cat_share_", "segment": "seg_share_"}
 
 
@@ -102,9 +103,9 @@ def demand_features(base: DataFrame, customers: DataFrame, timeline: Timeline =
     )
 
 
-def traffic_features(days: DataFrame, web_traffic: DataFrame, timeline: Timeline = SHOP) -> DataFrame:
+def traffic_features(days: DataFrame, traffic: DataFrame, timeline: Timeline = SHOP) -> DataFrame:
     """Add lags and past means of web sessions, and the ratio of the week to the month."""
-    days = days.join(daily_visits(web_traffic, DATE), DATE, "left")
+    days = days.join(daily_visits(traffic, DATE), DATE, "left")
     days = days.selectExpr("*", "coalesce(visits, 0) AS web_visits")
     days = history.lag_features(days, timeline, ["web_visits"], (1, 3))
     days = history.rolling_features(days, timeline, ["web_visits"], (7, 14, 30), ["ma"])
@@ -141,8 +142,8 @@ def stock_features(days: DataFrame, inventory: DataFrame, timeline: Timeline = S
         *named(stock=total("stock_on_hand"))
     )
     stock = "coalesce(stock, 0)"
-    features = named(total_stock_lag1=timeline.lag(stock, 1), stock_ma_7=timeline.past_mean(stock, 7))
-    return as_of_join(days, counts, timeline).select("*", *features).drop("stock")
+    past = named(total_stock_lag1=timeline.lag(stock, 1), stock_ma_7=timeline.past_mean(stock, 7))
+    return as_of_join(days, counts, timeline).select("*", *past).drop("stock")
 
 
 def external_signal_features(days: DataFrame, data: Dataset) -> DataFrame:
@@ -165,7 +166,7 @@ def mix_share_features(mix: DataFrame, through: date | None = None) -> DataFrame
     a share of 0, while a day without revenue has no shares and is skipped.
     """
     names = {
-        label: f"concat('{prefix}', replace(lower({label}), ' ', '_'))"
+        label: f"concat('{prefix}', replace({lowered(label)}, ' ', '_'))"
         for label, prefix in MIX_PREFIXES.items()
     }
     sold = (
@@ -195,20 +196,18 @@ def feature_table(data: Dataset, train_end: date = TRAIN_END, prolong: bool = Fa
     through = train_end if prolong else None
     measures, mix = _base_and_mix(delivered_lines(data, train_end, with_products=True))
     base = materialize(fill_gaps(presented(measures), SHOP, through=through))
-    builders = {
-        "sales": lambda: sales_lag_features(date_features(base.drop(*DEMAND_MEASURES))),
-        "rolling": lambda: sales_rolling_features(base).drop(*measures.columns[1:]),
-        "shares": lambda: mix_share_features(mix, through),
-        "demand": lambda: demand_features(base, data.customers).drop(*measures.columns[1:]),
-        "signals": lambda: external_signal_features(base.select(DATE), data),
+    inputs = (*BASE_MEASURES, *DEMAND_MEASURES)
+    families = {
+        "sales": sales_lag_features(date_features(base.drop(*DEMAND_MEASURES))),
+        "rolling": sales_rolling_features(base).drop(*inputs),
+        "shares": mix_share_features(mix, through),
+        "demand": demand_features(base, data.customers).drop(*inputs),
+        "signals": external_signal_features(base.select(DATE), data),
     }
-    # The families are independent, and five narrow plans are optimized far faster than one wide.
-    families = run_together(
-        base.sparkSession,
-        {name: lambda build=build: materialize(build()) for name, build in builders.items()},
-    )
-    families["shares"] = families["shares"].groupBy(DATE).pivot("feature").max("value")
-    return materialize(reduce(lambda wide, more: wide.join(more, DATE, "left"), families.values()))
+    passes = {name: partial(materialize, rows) for name, rows in families.items()}
+    stored = run_together(base.sparkSession, passes)
+    stored["shares"] = stored["shares"].groupBy(DATE).pivot("feature").max("value")
+    return materialize(reduce(lambda wide, more: wide.join(more, DATE, "left"), stored.values()))
 
 
 def drop_warmup(table: DataFrame, warmup_days: int = WARMUP_DAYS) -> DataFrame:
@@ -219,9 +218,8 @@ def drop_warmup(table: DataFrame, warmup_days: int = WARMUP_DAYS) -> DataFrame:
 
 def predictor_columns(table: DataFrame) -> list[str]:
     """The numeric features that are known before the day's own sales are."""
-    unusable = {DATE, "season", *BASE_MEASURES}
-    same_day = ("revenue_diff_", "revenue_pct_change_")
-    return [name for name in table.columns if name not in unusable and not name.startswith(same_day)]
+    derived = [name for name in table.columns if name not in (DATE, "season", *BASE_MEASURES)]
+    return [name for name in derived if not name.startswith(SAME_DAY_CHANGES)]
 
 
 def _daily_measures(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -265,7 +263,8 @@ def _base_and_mix(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Each line is counted twice: once with its order and buyer, and once with its labels instead.
     """
-    roles = """stack(2, true, order_id, customer_id, NULL, NULL, false, NULL, NULL, category, segment)
+    roles = """stack(2, true, order_id, customer_id, NULL, NULL,
+                        false, NULL, NULL, category, segment)
                AS (whole_shop, order_id, customer_id, category, segment)"""
     keys = ["whole_shop", *MIX_PREFIXES]
     others = [name for name in lines.columns if name not in ("order_id", "customer_id", *keys)]

@@ -12,10 +12,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from shoplens.functions.expressions import named, ratio
-from shoplens.functions.windows import Timeline
+from shoplens.functions.windows import Timeline, over
 
 LAGS = (1, 2, 3, 7, 14, 21, 28, 30, 60, 90, 365)
 WINDOWS = (3, 7, 14, 30, 60, 90)
+SPANS = (7, 30)
 SEASONAL_LAGS = {"same_dow_last_week": 7, "same_dom_last_month": 30, "same_day_last_year": 365}
 ROLLING_STATISTICS = {"ma": "avg", "std": "stddev_samp", "min": "min", "max": "max"}
 
@@ -68,10 +69,10 @@ def rolling_features(
     types = dict(series.dtypes)
     inputs = {name: f"double({name})" if "decimal" in types[name] else name for name in measures}
     rolled = {
-        f"{name}_{statistic}_{w}": f"{ROLLING_STATISTICS[statistic]}({value}) {timeline.rows(-w, -1)}"
+        f"{name}_{kind}_{w}": f"{ROLLING_STATISTICS[kind]}({value}) {timeline.rows(-w, -1)}"
         for name, value in inputs.items()
         for w in windows
-        for statistic in statistics
+        for kind in statistics
     }
     return series.select("*", *named(**rolled))
 
@@ -83,35 +84,59 @@ def expanding_mean(series: DataFrame, timeline: Timeline, measure: str) -> DataF
 
 
 def ewm_features(
-    series: DataFrame, timeline: Timeline, measure: str, spans: Sequence[int] = (7, 30)
+    series: DataFrame, timeline: Timeline, measure: str, spans: Sequence[int] = SPANS
 ) -> DataFrame:
-    """Add ``<measure>_ewm_<span>``, the exponentially weighted mean of all earlier rows.
+    """Add ``<measure>_ewm_<span>``, the exponentially weighted mean of all earlier days."""
+    levels = weighted_levels(series, timeline, measure, spans)
+    return ewm_from_levels(levels, timeline, measure, spans)
 
-    The recursion ``y[t] = d * y[t-1] + (1 - d) * x[t-1]`` starts from the first value. It unrolls
+
+def weighted_levels(
+    series: DataFrame, timeline: Timeline, measure: str, spans: Sequence[int] = SPANS
+) -> DataFrame:
+    """Add the weighted mean through each row as ``level_<span>``, dated by ``level_date``.
+
+    The series may be sparse; days without a row count as 0.
+
+    The recursion ``y[t] = d * y[t-1] + (1 - d) * x[t]`` starts from the first value. It unrolls
     into ``d**t`` times a running sum of terms scaled by ``d**-t``, which a window computes in
-    constant time per row. To keep those powers within range, the sum restarts in blocks, and each
-    block takes over the end of the one before. Blocks further back weigh less than 1e-27.
+    constant time per row. To keep those powers within range, the sum restarts in blocks of days,
+    and each block takes over the end of the one before. Older blocks weigh less than 1e-27.
     """
     if min(spans) <= 1:
         raise ValueError("A span must be above 1")
-    blocks, sums, means = {}, {}, {}
+    blocks, levels = {}, {}
     for span in spans:
-        alpha = 2 / (span + 1)
-        rate = -math.log1p(-alpha)
-        # Lengths are spaced widely so that similar spans share one window.
+        rate = _decay_rate(span)
+        # The possible lengths are spaced widely, so that similar spans share one window.
         length = 2 * 8 ** math.floor(math.log(250 / rate, 8))
-        block, place, running = f"_block_{length}", f"(_age % {length})", f"_running_{span}"
-        in_block = Timeline(timeline.date, [*timeline.keys, block]).rows(None, 0)
-        term = f"IF(_age = 1, 1, {alpha}D) * _previous * exp({rate}D * {place})"
-        handed_on = f"last(IF({place} = {length - 1}, {running}, NULL), true)"
-        inherited = f"exp(-{rate}D * {length}) * coalesce({handed_on} {timeline.rows(None, -1)}, 0)"
+        block, place = f"_block_{length}", f"(_age % {length})"
+        term = f"IF(_age = 0, 1, 2 / {span + 1}) * double({measure}) * exp({rate}D * {place})"
+        this_block = Timeline(timeline.date, [*timeline.keys, block]).rows(None, 0)
+        last_block = over(timeline.keys, block, "RANGE BETWEEN 1 PRECEDING AND 1 PRECEDING")
+        inherited = f"exp(-{rate}D * {length}) * coalesce(sum({term}) {last_block}, 0)"
         blocks[block] = f"_age div {length}"
-        sums[running] = f"sum({term}) {in_block}"
-        means[f"{measure}_ewm_{span}"] = f"exp(-{rate}D * {place}) * ({running} + {inherited})"
-    history = {
-        "_age": f"row_number() {timeline.ordered} - 1",
-        "_previous": f"double({timeline.lag(measure, 1)})",
-    }
-    for step in (history, blocks, sums, means):
+        running = f"sum({term}) {this_block} + {inherited}"
+        levels[f"level_{span}"] = f"exp(-{rate}D * {place}) * ({running})"
+    age = {"_age": f"datediff({timeline.date}, min({timeline.date}) {timeline.whole})"}
+    for step in (age, blocks, {"level_date": timeline.date, **levels}):
         series = series.select("*", *named(**step))
-    return series.drop(*history, *blocks, *sums)
+    return series.drop(*age, *blocks)
+
+
+def ewm_from_levels(
+    series: DataFrame, timeline: Timeline, measure: str, spans: Sequence[int] = SPANS
+) -> DataFrame:
+    """Replace ``weighted_levels``, which may have been carried over empty days, by the features."""
+    idle_days = f"datediff({timeline.date}, {timeline.lag('level_date', 1)}) - 1"
+    means = {
+        f"{measure}_ewm_{span}": (
+            f"{timeline.lag(f'level_{span}', 1)} * exp(-{_decay_rate(span)}D * ({idle_days}))"
+        )
+        for span in spans
+    }
+    return series.select("*", *named(**means)).drop("level_date", *(f"level_{s}" for s in spans))
+
+
+def _decay_rate(span: int) -> float:
+    return math.log((span + 1) / (span - 1))

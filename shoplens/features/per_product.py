@@ -15,13 +15,24 @@ from shoplens.session import shuffle_partitions
 PRODUCTS = Timeline(DATE, ("product_id",))
 
 
-def product_series(lines: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Revenue, units and the last stock count before the day, from each product's first sale to
-    its last.
+def product_series_features(lines: DataFrame, inventory: DataFrame) -> DataFrame:
+    """Each product's days from first to last sale, with lags, past statistics and stock.
 
-    Only days with a sale or a count are shuffled. The far more numerous empty days are added
-    afterwards, inside the product's partition.
+    Only days with a sale or a stock count are shuffled. The far more numerous empty days are added
+    afterwards, inside the product's partition, and pass through a single window.
     """
+    events = history.weighted_levels(_product_events(lines, inventory), PRODUCTS, "revenue")
+    carried = [name for name in events.columns if name not in ("revenue", "units")]
+    days = fill_gaps(events, PRODUCTS, carry=carried)
+    days = history.lag_features(days, PRODUCTS, ["revenue"], (1, 7, 30, 365))
+    days = history.rolling_features(days, PRODUCTS, ["revenue"], (7, 30), ["ma"])
+    days = history.rolling_features(days, PRODUCTS, ["revenue"], (30,), ["std"])
+    days = history.ewm_from_levels(days, PRODUCTS, "revenue")
+    return days.select(*(name for name in days.columns if name != "stock_lag1"), "stock_lag1")
+
+
+def _product_events(lines: DataFrame, inventory: DataFrame) -> DataFrame:
+    """The days on which a product sold or its last known stock changed, while it was selling."""
     sales = lines.groupBy("product_id", *named(**{DATE: "order_date"})).agg(
         *named(revenue="double(sum(revenue))", units="sum(quantity)")
     )
@@ -46,14 +57,4 @@ def product_series(lines: DataFrame, inventory: DataFrame) -> DataFrame:
             ),
         )
     )
-    return fill_gaps(events.where("on_sale").drop("on_sale"), PRODUCTS, carry=["stock_lag1"])
-
-
-def product_series_features(lines: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Each product's daily series with lags, past means, deviation and weighted means of revenue."""
-    days = product_series(lines, inventory)
-    days = history.lag_features(days, PRODUCTS, ["revenue"], (1, 7, 30, 365))
-    days = history.rolling_features(days, PRODUCTS, ["revenue"], (7, 30), ["ma"])
-    days = history.rolling_features(days, PRODUCTS, ["revenue"], (30,), ["std"])
-    days = history.ewm_features(days, PRODUCTS, "revenue")
-    return days.select(*(name for name in days.columns if name != "stock_lag1"), "stock_lag1")
+    return events.where("on_sale").drop("on_sale")

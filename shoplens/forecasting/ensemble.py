@@ -52,7 +52,8 @@ def tune(
     """
     spark = calendar.sparkSession
     cuts = [train_end - FOLD * back for back in range(1, folds + 1)]
-    outlooks = run_together(spark, {cut: partial(Outlook.at, calendar, "revenue", cut) for cut in cuts})
+    views = {cut: partial(Outlook.at, calendar, "revenue", cut) for cut in cuts}
+    outlooks = run_together(spark, views)
     fits = {
         (index, cut): partial(outlooks[cut].forecast, model)
         for (index, model), cut in product(enumerate(candidates), cuts)

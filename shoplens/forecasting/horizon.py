@@ -32,7 +32,11 @@ from shoplens.sources.scratch import materialize
 
 TARGETS = ("revenue", "cogs")
 
-CYCLES = {"yearly": ("dayofyear", 365.25, 8), "weekly": ("weekday", 7, 3), "monthly": ("day", 30.44, 2)}
+CYCLES = {
+    "yearly": ("dayofyear", 365.25, 8),
+    "weekly": ("weekday", 7, 3),
+    "monthly": ("day", 30.44, 2),
+}
 EVENT_FLAGS = {f"is_event_{month}_{day}": (month, day) for month, day in EVENT_DAYS}
 
 # What the schedule says about a day: running promotions, and their summed shop-wide percentages.

@@ -9,6 +9,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterable
 from datetime import date
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -43,6 +44,12 @@ def one_of(value: str, choices: Iterable[str | float]) -> str:
     return f"{value} IN ({', '.join(map(literal, choices))})"
 
 
+def lowered(text: str) -> str:
+    """Lower-case text. ASCII bypasses ``lower``, whose first use loads tables for seconds."""
+    plain = f"translate({text}, '{ascii_uppercase}', '{ascii_lowercase}')"
+    return f"IF(octet_length({text}) = length({text}), {plain}, lower({text}))"
+
+
 def flag(condition: str) -> str:
     """1 where the condition is true, and 0 where it is false or null."""
     return f"IF({condition}, 1, 0)"

@@ -101,8 +101,9 @@ def with_first_order(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def repair_signup_dates(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Move signups dated after the first order back to it, keeping ``signup_date_original``."""
-    repairs = {"signup_date": F.col("true_signup_date"), "signup_date_original": F.col("signup_date")}
-    repaired = with_first_order(customers, orders).withColumns(repairs)
+    repaired = with_first_order(customers, orders).withColumns(
+        {"signup_date": F.col("true_signup_date"), "signup_date_original": F.col("signup_date")}
+    )
     return repaired.drop("first_order_date", "true_signup_date")
 
 

@@ -27,7 +27,8 @@ def returns_by_category(returns: DataFrame, items: DataFrame, products: DataFram
     """Returns and the net value of the lines they touch, per category and in ``total``.
 
     A return counts once for every line of its order and product, or once if there is none. The
-    pairs are counted by multiplying the two sides' row counts, and never listed.
+    pairs are counted by multiplying the two sides' row counts, and never listed. Returned
+    quantities are small whole numbers, so the built-in percentile holds few distinct values.
     """
     sold = (
         sales_lines(items)

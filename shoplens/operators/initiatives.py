@@ -62,7 +62,9 @@ def initiative_facts(data: Dataset) -> DataFrame:
         data.web_traffic.agg(*named(bounce_rate="avg(bounce_rate)")),
         data.order_items.agg(
             *named(
-                n_lines="count(*)", promo_lines="count(promo_id)", discounts=total("discount_amount")
+                n_lines="count(*)",
+                promo_lines="count(promo_id)",
+                discounts=total("discount_amount"),
             )
         ),
         data.order_returns.agg(

@@ -37,8 +37,8 @@ def executive_kpis(data: Dataset) -> DataFrame:
     margin = daily_sales(data).agg(
         *named(gross_margin_pct=f"avg({percent('revenue - cogs', 'revenue')})")
     )
-    delivery = data.shipments.agg(
-        *named(avg_delivery_days=mean(DELIVERY_DAYS), median_delivery_days=f"median({DELIVERY_DAYS})")
+    delivery = data.shipments.selectExpr(f"{DELIVERY_DAYS} AS days").agg(
+        *named(avg_delivery_days=mean("days"), median_delivery_days="median(days)")
     )
     returns = data.order_returns.selectExpr("count(*) AS n_returns")
     return side_by_side(orders, loyalty, margin, delivery, returns).selectExpr(
@@ -71,7 +71,9 @@ def acquisition_kpis(data: Dataset) -> DataFrame:
         data.customers.agg(
             *named(n_customers="count(*)", n_channels="count(DISTINCT acquisition_channel)")
         ),
-        data.web_traffic.agg(*named(avg_sessions="avg(sessions)", avg_bounce_rate="avg(bounce_rate)")),
+        data.web_traffic.agg(
+            *named(avg_sessions="avg(sessions)", avg_bounce_rate="avg(bounce_rate)")
+        ),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import first_match, mean, named, percent, total
-from shoplens.functions.frames import by_dimension
+from shoplens.functions.frames import by_dimension, top_groups
 from shoplens.functions.joins import lookup, with_totals
 from shoplens.functions.ranking import sort_rows
 from shoplens.functions.windows import Timeline, at_or_above_mean, over, share_pct
@@ -89,18 +89,17 @@ def category_mix(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def category_trend(lines: DataFrame, top: int = 5) -> DataFrame:
     """Monthly revenue of the ``top`` categories, smoothed over three months that have sales."""
-    ranked = (
+    months = materialize(
         lines.where("category IS NOT NULL")
         .groupBy("category", *named(month_start="trunc(order_date, 'month')"))
         .agg(*named(revenue="sum(revenue)"))
-        .selectExpr("*", f"sum(revenue) {over(['category'])} AS overall")
-        .selectExpr(
-            "category",
-            "month_start",
-            f"dense_rank() {over(order='overall DESC, category')} AS category_rank",
-            "revenue",
-        )
-        .where(f"category_rank <= {top}")
+    )
+    totals = months.groupBy("category").agg(*named(overall="sum(revenue)"))
+    leaders = top_groups(totals, "category", "overall", top).selectExpr(
+        "category", f"row_number() {over(order='overall DESC, category')} AS category_rank"
+    )
+    ranked = months.join(leaders, "category").select(
+        "category", "month_start", "category_rank", "revenue"
     )
     return moving_average(ranked, Timeline("month_start", ["category"]), "revenue", 3)
 
@@ -158,7 +157,9 @@ def size_color_gaps(inventory: DataFrame, products: DataFrame) -> DataFrame:
         lookup(inventory, variants, "product_id", "inner")
         .groupBy("size", "color")
         .agg(
-            *named(n="count(*)", sell_through="avg(sell_through_rate)", stockout=mean("stockout_flag"))
+            *named(
+                n="count(*)", sell_through="avg(sell_through_rate)", stockout="avg(stockout_flag)"
+            )
         )
     )
     palette = cells.selectExpr("collect_set(color) AS palette")
@@ -211,5 +212,5 @@ def _by_descending_revenue(revenues: DataFrame) -> DataFrame:
 
 def _within_share(limit: float) -> str:
     """Whether the cumulative share is at most ``limit`` percent, decided without dividing."""
-    held, allowed = "100 * cumulative", f"{limit} * cumulative_end"
-    return f"IF(cumulative_end > 0, {held} <= {allowed}, cumulative_end < 0 AND {held} >= {allowed})"
+    excess = f"100 * cumulative - {limit} * cumulative_end"
+    return f"IF(cumulative_end > 0, {excess} <= 0, cumulative_end < 0 AND {excess} >= 0)"

@@ -47,7 +47,7 @@ def promo_usage(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def promo_usage_by_scope(items: DataFrame, delivered: DataFrame, products: DataFrame) -> DataFrame:
-    """Promotion use in one pass for two scopes: ``all`` lines net, and ``delivered`` lines gross."""
+    """Promotion use for two scopes in one pass: ``all`` lines net, ``delivered`` lines gross."""
     marks = delivered.selectExpr("order_id", "'delivered' AS narrow_scope")
     lines = lookup(sales_lines(items, products=products), marks, "order_id", keys_from=items)
     scoped = lines.drop("revenue").selectExpr("*", "stack(2, 'all', narrow_scope) AS scope")
@@ -163,13 +163,13 @@ def discount_scenarios(
 
     A category without a measured level gets null projections and no verdict.
     """
-    volume = "(1 + order_lift_pct / 100)"
+    margin, volume = percent("profit", "revenue"), "(1 + order_lift_pct / 100)"
     return (
         response.groupBy("category")
         .agg(
             *named(
                 elasticity=f"avg(IF({_is_measured(min_lines)}, elasticity, NULL))",
-                base_margin_pct=f"max(IF(discount_level = 0, {percent('profit', 'revenue')}, NULL))",
+                base_margin_pct=f"max(IF(discount_level = 0, {margin}, NULL))",
             )
         )
         .selectExpr("*", f"explode(array({', '.join(map(str, levels))})) AS discount_pct")

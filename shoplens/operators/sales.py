@@ -177,13 +177,12 @@ def delivery_times(shipments: DataFrame) -> DataFrame:
     return shipments.selectExpr("*", f"{DELIVERY_DAYS} AS delivery_time")
 
 
-def enrich_orders(
-    orders: DataFrame, payments: DataFrame, postal_areas: DataFrame, shipments: DataFrame
-) -> DataFrame:
+def enrich_orders(data: Dataset) -> DataFrame:
     """Every order with its paid amount, calendar fields (Monday is 0), place and delivery time."""
-    parcels = delivery_times(distinct_shipments(shipments)).select("order_id", "delivery_time")
-    settled = paid_orders(orders, payments, keep_unpaid=True).join(parcels, "order_id", "left")
-    places = postal_areas.select("zip", "region", "district")
+    orders = data.shop_orders
+    parcels = delivery_times(distinct_shipments(data.shipments)).select("order_id", "delivery_time")
+    settled = paid_orders(orders, data.payments, keep_unpaid=True).join(parcels, "order_id", "left")
+    places = data.postal_areas.select("zip", "region", "district")
     return lookup(settled, places, "zip", keys_from=orders).select(
         *orders.columns,
         "total_amount",

@@ -54,7 +54,7 @@ def resample(series: DataFrame, timeline: Timeline, grains: Sequence[str]) -> Da
     )
 
 
-def year_by_month(daily: DataFrame, measure: str = "revenue", keys: Sequence[str] = ()) -> DataFrame:
+def year_by_month(daily: DataFrame, measure: str, keys: Sequence[str] = ()) -> DataFrame:
     """A daily measure summed into a row per year and a column per month."""
     months = {
         name: f"sum(IF(month(order_date) = {number}, {measure}, NULL))"

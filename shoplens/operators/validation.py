@@ -169,7 +169,8 @@ CONSISTENCY_CHECKS = (
         "IV.2",
         "Daily profit agrees with revenue and cost",
         "daily_sales",
-        lambda rows: F.abs(rows["revenue"] - rows["cogs"] - rows["gross_profit"]) > PROFIT_TOLERANCE,
+        lambda rows: F.abs(rows["revenue"] - rows["cogs"] - rows["gross_profit"])
+        > PROFIT_TOLERANCE,
     ),
     Check("IV.3", "Every line belongs to an order", _orphan_lines, lambda rows: F.lit(True)),
 )

@@ -28,11 +28,11 @@ CONTROL_VALUES = {
 def prepare_dashboard_data(
     spark: SparkSession, raw_dir: str, dashboard_dir: str | None = None
 ) -> DataFrame:
-    """Store the six shared tables, replacing an earlier refresh, and return their control totals."""
+    """Store the six shared tables in place of earlier ones, and return their control totals."""
     raw = load_dataset(spark, raw_dir)
     folder = output_folder(spark, raw_dir, dashboard_dir, "dashboard")
     derived = {
-        "orders": sales.enrich_orders(raw.shop_orders, raw.payments, raw.postal_areas, raw.shipments),
+        "orders": sales.enrich_orders(raw),
         "order_items": sales.line_economics(raw.order_items, raw.products),
         "daily_sales": flag_loss_days(sales.daily_sales(raw)),
         "shipments": sales.delivery_times(raw.shipments),
@@ -42,8 +42,8 @@ def prepare_dashboard_data(
     delivered = stored["orders"].where("is_delivered = 1")
     stored["orders_delivered"] = store_table(delivered, table_path(folder, "orders_delivered"))
     totals = {
-        name: stored[name].agg(*named(row_count="count(*)", control_total=f"double({total(value)})"))
-        for name, value in CONTROL_VALUES.items()
+        name: stored[name].agg(*named(row_count="count(*)", control_total=f"double({total(sql)})"))
+        for name, sql in CONTROL_VALUES.items()
     }
     return stack_by("table_name", totals)
 

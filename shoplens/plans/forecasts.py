@@ -182,12 +182,15 @@ def _planning_calendar(spark: SparkSession, raw_dir: str, train_end: date, last:
 
 
 def _blend(
-    calendar: DataFrame, members: Sequence[tuple[ShapeModel, float]], train_end: date, history_end: date
+    calendar: DataFrame,
+    members: Sequence[tuple[ShapeModel, float]],
+    train_end: date,
+    history_end: date,
 ) -> DataFrame:
     """Fit every weighted member for both targets and both splits, and return a row per day."""
     spark = calendar.sparkSession
     setups = list(product(TARGETS, (train_end, history_end)))
-    outlooks = run_together(spark, {setup: partial(Outlook.at, calendar, *setup) for setup in setups})
+    outlooks = run_together(spark, {key: partial(Outlook.at, calendar, *key) for key in setups})
     fits = {
         (f"{model.family}_{target}", cut): partial(outlooks[target, cut].forecast, model)
         for (model, _), (target, cut) in product(members, setups)
@@ -218,7 +221,8 @@ def _publish(forecasts: DataFrame, folder: str, revenue_columns: Sequence[str])
         *named(Date="forecast_date", Revenue="forecast_revenue", COGS="forecast_cogs")
     )
     store_table(forecast_errors(forecasts, **actuals), table_path(folder, ERRORS))
-    write_csv(future.coalesce(1).sortWithinPartitions("Date"), table_path(folder, "forecast", "csv"))
+    in_date_order = future.coalesce(1).sortWithinPartitions("Date")
+    write_csv(in_date_order, table_path(folder, "forecast", "csv"))
 
 
 def _feature_split(

@@ -1,16 +1,27 @@
-"""Choosing where a job writes."""
+"""Choosing where a job writes, so that a rerun can only ever replace a job's own output."""
 
 from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from shoplens.sources.filesystem import require_separate
+from shoplens.sources import filesystem
 from shoplens.sources.scratch import scratch_folder
 
+OWNER_MARK = "_shoplens_output"
+
 
 def output_folder(spark: SparkSession, source_dir: str, chosen: str | None, purpose: str) -> str:
-    """The caller's output folder, once it is known not to hold the input, or a scratch folder."""
+    """The caller's output folder, or a scratch folder if none is given.
+
+    A folder is accepted only if it does not hold the input, and is new, empty or marked as the
+    output of an earlier job.
+    """
     if chosen is None:
         return scratch_folder(spark, purpose)
-    require_separate(spark, source_dir, chosen)
+    filesystem.require_separate(spark, source_dir, chosen)
+    entries = filesystem.list_names(spark, chosen)
+    if not entries:
+        filesystem.write_text(spark, filesystem.child(chosen, OWNER_MARK), purpose)
+    elif OWNER_MARK not in entries:
+        raise ValueError(f"The output folder {chosen} holds other data; choose a new or empty one")
     return str(chosen)

@@ -50,8 +50,7 @@ def store_mart(data: Dataset, name: str, marts_dir: str) -> DataFrame:
 def store_marts(
     spark: SparkSession, data: Dataset, marts_dir: str, names: Sequence[str] = tuple(MARTS)
 ) -> dict[str, DataFrame]:
-    """Build several marts at the same time; nothing is written if a name is unknown."""
-    _require_known(names)
+    """Build several marts at the same time."""
     return run_together(spark, {name: partial(store_mart, data, name, marts_dir) for name in names})
 
 
@@ -68,13 +67,16 @@ def build_marts(
     names: Sequence[str] = tuple(MARTS),
     layer: str = "raw",
 ) -> DataFrame:
-    """Build all marts or the named ones from a layer, and return control totals of what is stored."""
+    """Build all marts or the named ones from a layer, and return their control totals."""
+    _require_known(names)
     data = load_dataset(spark, data_dir, layer)
     folder = output_folder(spark, data_dir, marts_dir, "marts")
     return marts.mart_summaries(store_marts(spark, data, folder, names))
 
 
-def transaction_master(spark: SparkSession, raw_dir: str, marts_dir: str | None = None) -> DataFrame:
+def transaction_master(
+    spark: SparkSession, raw_dir: str, marts_dir: str | None = None
+) -> DataFrame:
     """Build and return the mart of order lines with everything known about each."""
     return _build_one(spark, raw_dir, marts_dir, "transaction_master")
 
@@ -131,7 +133,10 @@ def refresh_warehouse(
 
 
 def _run_stages(
-    spark: SparkSession, progress_file: str, run_id: str | None, stages: Sequence[Callable[[], None]]
+    spark: SparkSession,
+    progress_file: str,
+    run_id: str | None,
+    stages: Sequence[Callable[[], None]],
 ) -> None:
     """Run stages in order, noting after each how far this run has come.
 

@@ -48,10 +48,15 @@ def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.cohort_retention(sales.paid_orders(data.shop_orders, data.payments))
 
 
+def delivered_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The retention matrix of delivered training orders, from which the curve is averaged."""
+    orders = sales.delivered_orders(load_dataset(spark, data_dir).shop_orders)
+    return customers.cohort_retention(orders)
+
+
 def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """The average retention of delivered-order cohorts over their first year."""
-    orders = sales.delivered_orders(load_dataset(spark, data_dir).shop_orders)
-    return customers.retention_curve(customers.cohort_retention(orders))
+    return customers.retention_curve(delivered_cohort_retention(spark, data_dir))
 
 
 def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.features.daily import DATE, daily_base
 from shoplens.functions.expressions import flag, named, percent
-from shoplens.functions.frames import presented, stack, stack_by
+from shoplens.functions.frames import constant_rows, presented, stack_by
 from shoplens.operators import sales, sketches, statistics
 from shoplens.operators.cleaning import fill_categories
 from shoplens.operators.products import product_margins
@@ -20,12 +20,13 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     data = load_dataset(spark, data_dir)
     count = statistics.value_counts
     order_labels = ["order_status", "payment_method", "device_type", "order_source"]
+    customers = fill_categories(data.customers, {"age_group": "Unknown"})
     counts = {
         "products": count(data.products, ["category", "segment", "size"]),
         "postal_areas": count(data.postal_areas, ["region", "city"], top={"city": TOP_CITIES}),
         "shop_orders": count(data.shop_orders, order_labels),
         "order_returns": count(data.order_returns, ["return_reason"]),
-        "customers": count(fill_categories(data.customers, {"age_group": "Unknown"}), ["age_group"]),
+        "customers": count(customers, ["age_group"]),
     }
     return stack_by("table_name", counts)
 
@@ -63,8 +64,8 @@ def order_value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     orders = materialize(
         sales.delivered_lines(data)
         .groupBy("order_id")
-        .agg(*named(revenue="sum(revenue)", log_revenue="log1p(sum(revenue))", units="sum(quantity)"))
-        .drop("order_id")
+        .agg(*named(revenue="sum(revenue)", units="sum(quantity)"))
+        .selectExpr("revenue", "log1p(revenue) AS log_revenue", "units")
     )
     amounts = materialize(sales.paid_orders(data.shop_orders, data.payments).select("total_amount"))
     histograms = {
@@ -87,12 +88,10 @@ def paid_amount_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     data = load_dataset(spark, data_dir)
     amounts = _by_period(sales.paid_orders(data.shop_orders, data.payments))
     boxes = statistics.box_stats(amounts, "total_amount", ["period"])
-    overall_if_empty = spark.range(1).select(
-        *named(period="'all'", n="0", low_outliers="0", high_outliers="0")
-    )
-    measures = {name: f"max({name})" for name in boxes.columns[1:]}
-    complete = stack([boxes, overall_if_empty]).groupBy("period").agg(*named(**measures))
-    return presented(complete.withColumnRenamed("n", "n_orders"))
+    # The overall row is there even if nothing was paid.
+    complete = boxes.join(constant_rows(spark, [("all",)], "period string"), "period", "full")
+    counted = complete.fillna(0, ["n", "low_outliers", "high_outliers"])
+    return presented(counted.withColumnRenamed("n", "n_orders"))
 
 
 def approx_paid_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,8 +105,8 @@ def approx_paid_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_outlier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten highest-revenue delivered training orders among those outside the quartile fences."""
     measures = ["revenue", "units", "total_discount", "margin_pct"]
-    orders = materialize(_training_orders(load_dataset(spark, data_dir)).select("order_id", *measures))
-    top = statistics.top_outliers(orders, "revenue", "order_id")
+    orders = _training_orders(load_dataset(spark, data_dir)).select("order_id", *measures)
+    top = statistics.top_outliers(materialize(orders), "revenue", "order_id")
     return presented(
         top.withColumnRenamed("rank", "revenue_rank"),
         *("order_id", "revenue_rank", *measures, "upper_bound", "outlier_count"),
@@ -125,9 +124,10 @@ def daily_revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_revenue_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box plots of daily delivered revenue: over all days with sales, and every day of each year."""
+    """Box plots of daily delivered revenue: of all days with sales, and of each whole year."""
     days = _by_period(sales.daily_revenue(sales.delivered_lines(load_dataset(spark, data_dir))))
-    boxes = statistics.box_stats(days.where("period <> 'all' OR revenue > 0"), "revenue", ["period"])
+    counted = days.where("period <> 'all' OR revenue > 0")
+    boxes = statistics.box_stats(counted, "revenue", ["period"])
     return presented(boxes.withColumnRenamed("n", "n_days"))
 
 

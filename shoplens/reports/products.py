@@ -62,7 +62,8 @@ def abc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products bought together in at least three delivered orders, for cross-selling."""
-    return baskets.basket_pairs(sales.delivered_lines(load_dataset(spark, data_dir), train_end=None))
+    lines = sales.delivered_lines(load_dataset(spark, data_dir), train_end=None)
+    return baskets.basket_pairs(lines)
 
 
 def size_color_gaps(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -37,9 +37,8 @@ def daily_sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders with their paid amount, calendar fields, region and delivery time."""
-    data = load_dataset(spark, data_dir)
-    orders = sales.enrich_orders(data.shop_orders, data.payments, data.postal_areas, data.shipments)
-    return presented(orders.drop("zip", "payment_method", "device_type", "order_source", "loaded_at"))
+    unreported = ("zip", "payment_method", "device_type", "order_source", "loaded_at")
+    return presented(sales.enrich_orders(load_dataset(spark, data_dir)).drop(*unreported))
 
 
 def line_economics(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,13 +1,5 @@
-WITH dated AS (
-    SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY customer_id)) AS cohort
-    FROM shop_orders
-    WHERE order_status = 'delivered' AND customer_id IS NOT NULL AND order_date <= DATE '2021-12-31'
-)
-SELECT month_offset, count(*) AS n_cohorts, avg(active / size) AS avg_retention
-FROM (SELECT cohort, date_diff('month', cohort, order_date)::INT AS month_offset,
-             count(DISTINCT customer_id) AS active
-      FROM dated
-      GROUP BY ALL)
-JOIN (SELECT cohort, count(DISTINCT customer_id) AS size FROM dated GROUP BY cohort) USING (cohort)
+-- uses: delivered_cohort_retention
+SELECT month_offset, count(*) AS n_cohorts, avg(retention_pct) / 100 AS avg_retention
+FROM delivered_cohort_retention
 WHERE month_offset <= 12
 GROUP BY month_offset

@@ -19,7 +19,7 @@ def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 def revenue_by_year_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivered training revenue with a row per year and a column per month, for a heat map."""
     lines = sales.delivered_lines(load_dataset(spark, data_dir))
-    return presented(timeseries.year_by_month(sales.daily_revenue(lines)))
+    return presented(timeseries.year_by_month(sales.daily_revenue(lines), "revenue"))
 
 
 def monthly_profit_growth(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,7 +41,8 @@ def stl_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
     cities = data.postal_areas.select("zip", "city")
     orders = lookup(sales.delivered_orders(data.shop_orders), cities, "zip")
     lines = sales.sales_lines(data.order_items, orders, data.products, carry=["city"])
-    return decomposition.stl_decomposition(decomposition.monthly_series(lines, ["category", "city"]))
+    months = decomposition.monthly_series(lines, ["category", "city"])
+    return decomposition.stl_decomposition(months)
 
 
 def seasonality_strength(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -56,9 +56,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -
         return reader.csv(path, inferSchema=True, multiLine=True)
     header = reader.csv(path).columns
     _require_columns(path, schema, header)
-    stored = StructType(
-        [schema[name] if name in schema.names else StructField(name, StringType()) for name in header]
-    )
+    declared = {field.name: field.dataType for field in schema}
+    stored = StructType([StructField(name, declared.get(name, StringType())) for name in header])
     has_text = any(isinstance(field.dataType, StringType) for field in stored)
     rows = reader.csv(path, schema=stored, multiLine=has_text, enforceSchema=False)
     return rows.selectExpr(*map(quoted, schema.names))
@@ -80,7 +79,7 @@ def read_parquet(spark: SparkSession, path: str, schema: StructType | None = Non
     if version is None:
         raise MissingTableError(f"Missing table {path}")
     # Some object stores know neither time nor length of a folder, which rules out the cache.
-    stored = _footer_schema(spark, path, version) if any(version) else spark.read.parquet(path).schema
+    stored = _cached_schema(spark, path, version) if any(version) else _stored_schema(spark, path)
     rows = spark.read.schema(stored).parquet(path)
     if schema is None or stored == schema:
         return rows
@@ -131,12 +130,18 @@ def _read_as(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))
 
 
-@lru_cache(maxsize=256)
-def _footer_schema(spark: SparkSession, path: str, version: tuple[int, int]) -> StructType:
-    # Reading a footer costs a Spark job, so it is done once per version of the table.
+def _stored_schema(spark: SparkSession, path: str) -> StructType:
+    if filesystem.exists(spark, filesystem.child(path, "_temporary")):
+        raise MissingTableError(f"Table {path} is being written, or was not written to the end")
     return spark.read.parquet(path).schema
 
 
+@lru_cache(maxsize=256)
+def _cached_schema(spark: SparkSession, path: str, version: tuple[int, int]) -> StructType:
+    """Reading a footer costs a Spark job, so it is done once per version of a table."""
+    return _stored_schema(spark, path)
+
+
 def _require_columns(path: str, schema: StructType, present: Sequence[str]) -> None:
     missing = [name for name in schema.names if name not in present]
     if missing:

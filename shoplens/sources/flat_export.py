@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructType
 
 from shoplens.functions.ranking import sort_rows
 from shoplens.sources import filesystem
 from shoplens.sources.dataset import Dataset
 from shoplens.sources.files import conform, read_csv, table_path
-from shoplens.sources.schemas import RAW_SCHEMAS, REPORTED_SALES_SCHEMA
+from shoplens.sources.schemas import RAW_SCHEMAS, REPORTED_SALES_SCHEMA, schema_of
 
 # The export's names for tables and columns, where they differ from the warehouse's.
 FILE_NAMES = {
@@ -41,11 +41,11 @@ def load_flat_export(spark: SparkSession, folder: str) -> Dataset:
 
 
 def _read(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
-    fields = [field for field in schema if field.name not in ADDED_ON_LOAD]
+    columns = [column for column in schema.names if column not in ADDED_ON_LOAD]
     renames = COLUMN_NAMES.get(name, {})
-    exported = [StructField(renames.get(field.name, field.name), field.dataType) for field in fields]
+    exported = {renames.get(column, column): schema[column].dataType for column in columns}
     path = table_path(folder, FILE_NAMES.get(name, name), "csv")
-    return read_csv(spark, path, StructType(exported)).toDF(*(field.name for field in fields))
+    return read_csv(spark, path, schema_of(**exported)).toDF(*columns)
 
 
 def _with_line_numbers(items: DataFrame) -> DataFrame:

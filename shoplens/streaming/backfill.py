@@ -86,9 +86,9 @@ def stream_cart_merge(spark: SparkSession, raw_dir: str) -> DataFrame:
 def stream_ghost_shipments(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Stream all orders and shipments into a new list of open anomalies, and return it."""
     table_dir = scratch_folder(spark, "anomalies")
-    orders, shipments = (replay_table(spark, raw_dir, name) for name in ("shop_orders", "shipments"))
+    feeds = [replay_table(spark, raw_dir, name) for name in ("shop_orders", "shipments")]
     width = ids_per_partition(load_dataset(spark, raw_dir).shop_orders)
-    live_tables.maintain_fulfilment_anomalies(orders, shipments, table_dir, width).awaitTermination()
+    live_tables.maintain_fulfilment_anomalies(*feeds, table_dir, width).awaitTermination()
     return MergeTable(spark, table_dir).read()
 
 

@@ -44,14 +44,14 @@ class CategorySales:
 
         ``sales`` is read more than once, so it should be a stored or checkpointed table.
         """
-        applied = self.table.applied_batches()
-        if batch.isoformat() in applied:
+        name, applied = batch.isoformat(), self.table.applied_batches
+        if name in applied:
             return
-        newcomers = store_table(self._unseen_buyers(sales, applied), self._buyers(batch.isoformat()))
+        newcomers = store_table(self._unseen_buyers(sales, applied), self._buyers(name))
         add_up = adding_up(*KEY, last_batch="max(last_batch)")
         changes = add_up(sales.drop("customer_id"), newcomers.selectExpr(*KEY, "1 AS n_customers"))
         dated = changes.select("*", *named(last_batch=literal(batch)))
-        self.table.merge(batch.isoformat(), dated, add_up)
+        self.table.merge(name, dated, add_up)
 
     def _unseen_buyers(self, sales: DataFrame, applied: Sequence[str]) -> DataFrame:
         buyers = sales.where("customer_id IS NOT NULL").select(*KEY, "customer_id")

@@ -21,7 +21,7 @@ MAX_PARTITIONS = 4096
 
 
 def order_ranges(ids_per_partition: int = IDS_PER_PARTITION) -> str:
-    """A partitioning by runs of order ids, so that a batch of recent orders touches few partitions."""
+    """Partitioning by runs of order ids, so that recent orders touch few partitions."""
     return f"pmod(order_id div {ids_per_partition}, {MAX_PARTITIONS})"
 
 
@@ -130,7 +130,8 @@ def maintain_fulfilment_anomalies(
         shipments.selectExpr("order_id", "ship_date", "1 AS has_parcel"),
     ]
     facts = ("order_date", "ship_date", "needs_parcel", "has_parcel")
-    matched = stack(sides).groupBy("order_id").agg(*named(**{name: f"max({name})" for name in facts}))
+    known = {name: f"max({name})" for name in facts}
+    matched = stack(sides).groupBy("order_id").agg(*named(**known))
     anomaly = """
         CASE WHEN needs_parcel IS NULL THEN 'unknown_order'
              WHEN needs_parcel = 1 AND has_parcel IS NULL THEN 'ghost_shipment'

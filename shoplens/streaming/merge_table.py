@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
+import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -44,21 +46,21 @@ class MergeTable:
         self._initial_partitioning = partitioning
         self._written: list[NewFolder] = []
 
+    @cached_property
     def applied_batches(self) -> list[str]:
-        """The batches merged so far, in order."""
-        return [name.removesuffix(".json").partition("_")[2] for name in self._commits()]
+        """The batches merged so far, in order. The list is read once and then kept by ``merge``."""
+        return self._committed_batches()
 
     def read(self) -> DataFrame:
         """The table's current rows."""
-        version = self._version(self._commits())
+        version = self._version_after(self._committed_batches())
         if version is None:
             raise MissingTableError(f"No batch has been merged into {self.path} yet")
-        return self._scan(StructType.fromJson(version.schema), version.folders, version.folders)
+        return self._scan(version, version.folders)
 
     def merge(self, batch: str, changes: DataFrame, combine: Combine) -> None:
         """Replace each partition that ``changes`` touch by ``combine(its rows, changes)``."""
-        commits = self._commits()
-        before = self._version(commits) or _Version(
+        before = self._version_after(self.applied_batches) or _Version(
             changes.schema.jsonValue(), self._initial_partitioning, {}
         )
         partition = f"string({before.partitioning}) AS {PARTITION}"
@@ -66,36 +68,39 @@ class MergeTable:
         try:
             # A stateful stream needs its batch consumed even when the batch is then skipped.
             touched = {row[0] for row in changes.selectExpr(partition).distinct().collect()}
-            if batch in self.applied_batches():
+            if batch in self.applied_batches:
                 return
-            stored = self._scan(StructType.fromJson(before.schema), before.folders, touched)
-            merged = combine(stored, changes)
+            merged = combine(self._scan(before, touched), changes)
             rewritten = self._write(merged.selectExpr("*", partition)) if touched else {}
         finally:
             changes.unpersist()
         kept = {part: folder for part, folder in before.folders.items() if part not in touched}
         after = _Version(merged.schema.jsonValue(), before.partitioning, kept | rewritten)
-        commit = child(self.path, "commits", f"{len(commits):010d}_{batch}.json")
+        commit = self._commit_file(len(self.applied_batches), batch)
         filesystem.create_text(self.spark, commit, json.dumps(vars(after)))
+        self.applied_batches.append(batch)
         self._discard_unused({*before.folders.values(), *after.folders.values()})
 
-    def _commits(self) -> list[str]:
+    def _commit_file(self, number: int, batch: str) -> str:
+        return child(self.path, "commits", f"{number:010d}_{batch}.json")
+
+    def _committed_batches(self) -> list[str]:
         names = filesystem.list_names(self.spark, child(self.path, "commits"))
-        return [name for name in names if name.endswith(".json")]
+        return [match[1] for name in names if (match := re.fullmatch(r"\d+_(.+)\.json", name))]
 
-    def _version(self, commits: list[str]) -> _Version | None:
-        if not commits:
+    def _version_after(self, batches: list[str]) -> _Version | None:
+        if not batches:
             return None
-        text = filesystem.read_text(self.spark, child(self.path, "commits", commits[-1]))
-        return _Version(**json.loads(text))
+        commit = self._commit_file(len(batches) - 1, batches[-1])
+        return _Version(**json.loads(filesystem.read_text(self.spark, commit)))
 
-    def _scan(self, schema: StructType, folders: dict[str, str], parts: Collection[str]) -> DataFrame:
+    def _scan(self, version: _Version, parts: Collection[str]) -> DataFrame:
         paths = [
             child(self.path, "data", folder, f"{PARTITION}={part}")
-            for part, folder in folders.items()
+            for part, folder in version.folders.items()
             if part in parts
         ]
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self.spark.read.schema(StructType.fromJson(version.schema)).parquet(*paths)
 
     def _write(self, rows: DataFrame) -> dict[str, str]:
         folder = NewFolder(self.spark, child(self.path, "data"), "merge")

@@ -113,7 +113,9 @@ def unruly_shop(seed: int = 7, n_orders: int = 2500) -> dict[str, Records]:
         rng.shuffle(rows)
         return rows
 
-    categories = ("Streetwear", "Office Wear", "office wear", "a.b`c", "Đồ 'bơi'", "${x}", "Unknown")
+    categories = (
+        "Streetwear", "Office Wear", "office wear", "a.b`c", "Đồ 'bơi'", "${x}", "Unknown"
+    )
     statuses = ("cancelled", "returned", "shipped", "pending", "Delivered", "cancelled ")
     prices = ("0", "10", "10", "19.99", "25.5", "80", "0.0001", "249.9", "-5")
     titles = ("", " ", "null", "N/A", 'a "b", c', "back\\", "two\r\nlines\n", " 😀 ", "#1", "\t")
@@ -174,7 +176,9 @@ def unruly_shop(seed: int = 7, n_orders: int = 2500) -> dict[str, Records]:
             "payment_method": pick("card", "cod", "wallet"),
             "device_type": pick("mobile", "desktop"),
             "order_source": pick("ads", "social", "direct"),
-            "loaded_at": datetime.combine(day(placed, rng.choice((1, 3, 120))), datetime.max.time()),
+            "loaded_at": datetime.combine(
+                day(placed, rng.choice((1, 3, 120))), datetime.max.time()
+            ),
         }
         for number in range(n_orders)
     ]
@@ -237,14 +241,19 @@ def unruly_shop(seed: int = 7, n_orders: int = 2500) -> dict[str, Records]:
     ]
     inventory = [
         {
-            "snapshot_date": day(date(2019, 1, 1), 1500).replace(day=1) - timedelta(pick(1, 1) or 3),
+            "snapshot_date": day(date(2019, 1, 1), 1500).replace(day=1)
+            - timedelta(pick(1, 1) or 3),
             "product_id": skewed(len(products)),
-            **{name: pick(0, 5, 40, -3) for name in ("stock_on_hand", "units_received", "units_sold")},
+            **{
+                name: pick(0, 5, 40, -3) for name in ("stock_on_hand", "units_received", "units_sold")
+            },
             "stockout_days": pick(0, 2, 30),
             "days_of_supply": pick(-1.0, 6.9, 7.0, 18.5, 30.0, 90.0, 227.5, 365.0, 9000.0),
             "fill_rate": pick(-0.2, 0.93, 0.966, 0.97, 1.0, 1.2),
             "sell_through_rate": pick(0.0, 0.25, 1.0),
-            **{name: pick(0, 0, 1, 1, 2) for name in ("stockout_flag", "overstock_flag", "reorder_flag")},
+            **{
+                name: pick(0, 0, 1, 1, 2) for name in ("stockout_flag", "overstock_flag", "reorder_flag")
+            },
         }
         for _ in range(n_orders // 3)
     ]

@@ -57,7 +57,9 @@ def test_abc_limits_are_inclusive_and_exact(spark, revenues, classes):
 
 
 @pytest.mark.parametrize(("min_orders", "block_size"), [(3, 4), (1, 3)])
-def test_basket_pairs_equal_brute_force_when_baskets_are_cut_up(shuffling_spark, min_orders, block_size):
+def test_basket_pairs_equal_brute_force_when_baskets_are_cut_up(
+    shuffling_spark, min_orders, block_size
+):
     rng = random.Random(5)
     carts = [rng.choices(range(40), k=size) for size in (90, 70, 30, 12, *[1, 2, 3, 5] * 8)]
     lines = [(order, product) for order, cart in enumerate(carts) for product in cart]
@@ -71,12 +73,16 @@ def test_basket_pairs_equal_brute_force_when_baskets_are_cut_up(shuffling_spark,
 
 def test_giant_basket_counts_in_full_without_being_expanded(spark):
     giant = spark.range(200_000).selectExpr("0L AS order_id", "id AS product_id")
-    ordinary = constant_rows(spark, [(1, 5), (1, 9), (2, 5), (2, 9)], "order_id long, product_id long")
+    ordinary = constant_rows(
+        spark, [(1, 5), (1, 9), (2, 5), (2, 9)], "order_id long, product_id long"
+    )
     assert rows_of(baskets.basket_pairs(giant.union(ordinary))) == [(5, 9, 3, 3, 3, 1, 1, 1, 1)]
 
 
 def test_discount_scenarios(spark):
-    levels = [("A", 0.0, 5, 100, 40, None), ("A", 10.0, 30, 90, 9, 2.0), ("B", 0.0, 5, 100, 40, None)]
+    levels = [
+        ("A", 0.0, 5, 100, 40, None), ("A", 10.0, 30, 90, 9, 2.0), ("B", 0.0, 5, 100, 40, None)
+    ]
     columns = "category string, discount_level double, n_lines int, revenue int, profit int"
     response = constant_rows(spark, levels, f"{columns}, elasticity double")
     measured, unmeasured = rows_of(promotions.discount_scenarios(response, levels=[10]))
@@ -93,16 +99,20 @@ def test_speed_band_boundaries(spark):
         shop_orders=records("order_id zip", *((order, 1) for order in range(7))),
         shipments=records("order_id ship_date delivery_date", *parcels, *parcels),
     )
-    assert column_of(fulfilment.shipping_fee_by_speed(data), "n_orders", "band_order") == [2, 1, 1, 1]
+    bands = fulfilment.shipping_fee_by_speed(data)
+    assert column_of(bands, "n_orders", by="band_order") == [2, 1, 1, 1]
 
 
 def test_copies_on_both_sides_multiply_numbers_not_rows(spark):
     def copies(rows):
         return rows.selectExpr("*", "explode(sequence(1, 100000))").drop("col")
 
-    parcel = table(spark, "shipments", "order_id ship_date delivery_date", (1, "2020-04-01", "2020-04-03"))
+    parcel = table(
+        spark, "shipments", "order_id ship_date delivery_date", (1, "2020-04-01", "2020-04-03")
+    )
     review = table(spark, "reviews", "order_id rating", (1, 4))
-    assert rows_of(fulfilment.rating_by_delivery_time(copies(parcel), copies(review))) == [(2, 10**10, 4)]
+    ratings = fulfilment.rating_by_delivery_time(copies(parcel), copies(review))
+    assert rows_of(ratings) == [(2, 10**10, 4)]
 
 
 @pytest.mark.parametrize(("values", "scores"), [([0, 5, 10], [1, 5.5, 10]), ([3, 3], [5, 5])])

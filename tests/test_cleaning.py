@@ -33,7 +33,9 @@ def test_order_flags(spark):
 
 def test_breaking_even_is_no_loss(spark):
     days = [(date(2020, 1, 1), 100, 100), (date(2020, 1, 2), 100, 101), (date(2020, 1, 3), 0, 0)]
-    flagged = cleaning.flag_loss_days(constant_rows(spark, days, "sales_date date, revenue int, cogs int"))
+    flagged = cleaning.flag_loss_days(
+        constant_rows(spark, days, "sales_date date, revenue int, cogs int")
+    )
     assert column_of(flagged, "is_loss_leader_day", by="sales_date") == [0, 1, 0]
     assert column_of(flagged, "gross_margin", by="sales_date") == [0, -0.01, None]
 
@@ -42,7 +44,9 @@ def test_health_index_follows_the_days_of_supply(spark):
     supply = (6, 7, 18.5, 30, 90, 227.5, 365, 600, None)
     counts = [(number, days, 1.0, 0, 0) for number, days in enumerate(supply)]
     columns = "product_id days_of_supply fill_rate stockout_flag overstock_flag"
-    inventory = table(spark, "inventory", columns, *counts, (98, 30, 7.0, 1, 1), (99, 30, None, 0, 0))
+    inventory = table(
+        spark, "inventory", columns, *counts, (98, 30, 7.0, 1, 1), (99, 30, None, 0, 0)
+    )
     scores = column_of(cleaning.inventory_health(inventory), "inventory_health_index", "product_id")
     assert scores == [75, 75, 87.5, 100, 100, 90, 80, 80, 80, 50, None]
 
@@ -63,7 +67,7 @@ def test_cart_attributes_come_from_the_first_line_that_has_them(spark):
     columns = "order_id product_id line_no quantity unit_price discount_amount promo_id"
     lines = [(1, 1, 3, 1, 14, None, "A"), (1, 1, 2, 2, 12, 3, "B"), (1, 1, 1, 1, 10, 0, None)]
     merged = cleaning.merge_cart_lines(table(spark, "order_items", columns, *lines))
-    assert rows_of(merged, "quantity", "unit_price", "discount_amount", "promo_id") == [(4, 10, 3, "B")]
+    assert rows_of(merged) == [(1, 1, 3, 4, 10, 3, "B", None)]
 
 
 def test_null_parent_key_hides_no_orphan(spark):
@@ -73,14 +77,18 @@ def test_null_parent_key_hides_no_orphan(spark):
 
 
 def test_unreadable_dates_are_counted(spark):
-    rows = constant_rows(spark, [("2020-02-29",), ("2021-02-29",), ("soon",), (None,)], "day string")
+    rows = constant_rows(
+        spark, [("2020-02-29",), ("2021-02-29",), ("soon",), (None,)], "day string"
+    )
     assert audit.check_rules(rows, bad=audit.not_a_date("day")).first().violations == 3
 
 
 @pytest.fixture(scope="module")
 def layers(spark):
     raw = dataset(spark, **FLAWED_SHOP)
-    return raw, Dataset({name: materialize(rows) for name, rows in cleaning.clean_tables(raw).items()})
+    return raw, Dataset(
+        {name: materialize(rows) for name, rows in cleaning.clean_tables(raw).items()}
+    )
 
 
 def test_cleaned_tables_have_their_declared_schemas(layers):
@@ -122,14 +130,18 @@ def test_each_check_finds_its_damage(spark, layers, check):
     raw, cleaned = layers
     name, column, value = DAMAGE[check.check_id]
     damaged = cleaned.replace(**{name: cleaned[name].withColumn(column, F.expr(value))})
-    assert rows_of(validation_report(spark, damaged, raw, [check]), "passed", "error") == [(False, None)]
+    report = validation_report(spark, damaged, raw, [check])
+    assert rows_of(report, "passed", "error") == [(False, None)]
 
 
 def test_check_that_cannot_run_fails_alone(spark, layers):
     raw, cleaned = layers
     broken = cleaned.replace(
         shop_orders=cleaned.shop_orders.drop("ghost_shipment"),
-        inventory=cleaned.inventory.withColumn("dual_flag_anomaly", F.expr("int(raise_error('bad'))")),
+        inventory=cleaned.inventory.withColumn(
+            "dual_flag_anomaly", F.expr("int(raise_error('bad'))")
+        ),
     )
+    affected = ("II.1a", "II.1b", "II.2c")
     failures = validation_report(spark, broken, raw).where("NOT passed")
-    assert rows_of(failures, "check_id", "value") == [("II.1a", None), ("II.1b", None), ("II.2c", None)]
+    assert dict(rows_of(failures, "check_id", "value")) == dict.fromkeys(affected)

@@ -57,7 +57,9 @@ def test_promotions_run_from_their_first_through_their_last_day(spark):
 
 def test_stock_is_carried_forward_from_before_the_series(spark):
     inventory = table(spark, "inventory", "snapshot_date stock_on_hand", ("2020-01-31", 40))
-    days = daily.stock_features(day_range(spark, date(2020, 3, 30), date(2020, 3, 31), DATE), inventory)
+    days = daily.stock_features(
+        day_range(spark, date(2020, 3, 30), date(2020, 3, 31), DATE), inventory
+    )
     assert column_of(days, "total_stock_lag1", by=DATE) == [None, 40]
 
 

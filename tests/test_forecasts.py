@@ -20,8 +20,8 @@ from tests.comparison import rows_of, run_sql
 CHANGED_FROM = date(2022, 6, 15)
 YEAR_2022 = pd.date_range("2022-01-01", "2022-12-31").date
 
-LINES = """SELECT order_date, order_status, category, region, (quantity * unit_price)::DOUBLE AS revenue,
-                  (quantity * cogs)::DOUBLE AS cogs
+LINES = """SELECT order_date, order_status, category, region,
+                  (quantity * unit_price)::DOUBLE AS revenue, (quantity * cogs)::DOUBLE AS cogs
            FROM order_items JOIN shop_orders USING (order_id)
            LEFT JOIN products USING (product_id) LEFT JOIN postal_areas USING (zip)
            WHERE order_date IS NOT NULL"""
@@ -45,7 +45,8 @@ def lines(shop_dir):
 def altered_dir(shop_dir, tmp_path_factory):
     """The same shop, made up to sell ten times as much from the middle of the validation year."""
     folder = tmp_path_factory.mktemp("altered")
-    tenfold = f"""SELECT i.* REPLACE (if(order_date >= '{CHANGED_FROM}', 10, 1) * quantity AS quantity)
+    factor = f"if(order_date >= '{CHANGED_FROM}', 10, 1)"
+    tenfold = f"""SELECT i.* REPLACE ({factor} * quantity AS quantity)
                   FROM order_items i LEFT JOIN shop_orders USING (order_id)"""
     for name in RAW_SCHEMAS:
         sql = tenfold if name == "order_items" else f"FROM {name}"
@@ -56,7 +57,9 @@ def altered_dir(shop_dir, tmp_path_factory):
 @pytest.fixture
 def both_runs(spark, shop_dir, altered_dir):
     def run(job, *outputs, by=("forecast_date",)):
-        runs = {"real": partial(job, spark, shop_dir, *outputs), "altered": partial(job, spark, altered_dir)}
+        runs = {
+            "real": partial(job, spark, shop_dir, *outputs), "altered": partial(job, spark, altered_dir)
+        }
         results = run_together(spark, runs).values()
         return [result.toPandas().set_index(list(by)).sort_index() for result in results]
 
@@ -64,7 +67,8 @@ def both_runs(spark, shop_dir, altered_dir):
 
 
 def stored_errors(folder: Path) -> dict[str, float]:
-    return pd.read_parquet(folder / "validation_errors.parquet").set_index("forecast").rmse.to_dict()
+    errors = pd.read_parquet(folder / "validation_errors.parquet")
+    return errors.set_index("forecast").rmse.to_dict()
 
 
 @pytest.mark.parametrize("job", [forecasts.revenue_forecast, forecasts.tuned_forecast_ensemble])
@@ -85,7 +89,7 @@ def test_long_forecast_beats_last_year_without_seeing_ahead(job, both_runs, line
     [file] = (tmp_path / "forecast.csv").glob("*.csv")
     written = pd.read_csv(file)
     assert list(written.columns) == ["Date", "Revenue", "COGS"]
-    assert list(written.Date) == [str(day) for day in pd.date_range("2023-01-01", "2024-07-01").date]
+    assert list(written.Date) == list(pd.date_range("2023-01-01", "2024-07-01").astype(str))
     if job is forecasts.tuned_forecast_ensemble:
         trials = pd.read_parquet(tmp_path / "tuning.parquet")
         assert set(trials.index[trials.weight > 0]) == set(trials.groupby("family").rmse.idxmin())
@@ -141,12 +145,16 @@ def test_monthly_forecasts_beat_both_baselines_without_seeing_ahead(both_runs, l
     last_year = months(1)
     baselines = (last_year, last_year.groupby(["category", "region"]).transform("mean"))
     assert list(result.actual_revenue) == pytest.approx(list(months(0)))
-    assert rmse(months(0), result.forecast_revenue) < min(rmse(months(0), each) for each in baselines)
+    assert rmse(months(0), result.forecast_revenue) < min(
+        rmse(months(0), each) for each in baselines
+    )
     assert list(result.forecast_revenue) == list(altered.forecast_revenue)
 
 
 def test_series_of_one_month_repeats_its_total_over_a_full_year(spark):
-    rows = [("new", date(2021, 12, 1), 30), ("late", date(2022, 2, 1), 9), ("owed", date(2021, 1, 1), -5)]
+    rows = [
+        ("new", date(2021, 12, 1), 30), ("late", date(2022, 2, 1), 9), ("owed", date(2021, 1, 1), -5)
+    ]
     months = constant_rows(spark, rows, "name string, month_start date, revenue int")
     forecast = seasonal_forecast(months, ["name"], date(2021, 12, 31))
     years = forecast.toPandas().groupby("name").forecast_revenue.agg(["size", "sum", "min"])

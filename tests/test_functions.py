@@ -18,6 +18,7 @@ from shoplens.functions.windows import Timeline, at_or_above_mean
 from tests.comparison import column_of, plan_of, rows_of
 
 FACT_ROWS = 120_000
+TIED_OR_SCATTERED = st.integers(-3, 3) | st.integers(-1_000_000, 1_000_000)
 
 
 @pytest.fixture(scope="module")
@@ -82,7 +83,7 @@ def test_running_totals_cross_slice_boundaries_inside_ties(shuffling_spark):
 
 
 @settings(max_examples=10, deadline=None, derandomize=True, database=None)
-@given(st.lists(st.tuples(st.booleans(), st.integers(-3, 3) | st.integers(-10**6, 10**6)), max_size=60))
+@given(st.lists(st.tuples(st.booleans(), TIED_OR_SCATTERED), max_size=60))
 def test_exact_quantiles_equal_numpy(shuffling_spark, pairs):
     fractions = {"p0": 0, "p20": 0.2, "p50": 0.5, "p99": 0.99, "p100": 1}
     rows = constant_rows(shuffling_spark, [*pairs, (True, None)], "side boolean, x bigint")
@@ -115,7 +116,9 @@ def test_gaps_are_filled_per_series(spark):
 def test_as_of_join_takes_the_latest_reading_even_if_it_is_null(spark):
     days = constant_rows(spark, [(date(2020, 1, day),) for day in (1, 3, 4, 9)], "day date")
     readings = [(date(2020, 1, 2), 10), (date(2020, 1, 4), 20), (date(2020, 1, 8), None)]
-    joined = as_of_join(days, constant_rows(spark, readings, "day date, level int"), Timeline("day"))
+    joined = as_of_join(
+        days, constant_rows(spark, readings, "day date, level int"), Timeline("day")
+    )
     assert column_of(joined, "level", by="day") == [None, 10, 20, None]
 
 

@@ -81,6 +81,12 @@ def test_unknown_mart_is_refused_before_any_write(spark, raw_dir, tmp_path):
     assert not files_in(tmp_path)
 
 
+def test_folder_with_other_data_is_refused_as_output(spark, raw_dir, tmp_path):
+    (tmp_path / "notes.txt").write_text("keep")
+    with pytest.raises(ValueError, match="holds other data"):
+        layers.clean_dataset(spark, raw_dir, str(tmp_path))
+
+
 def test_cleaning_refuses_to_write_over_the_raw_layer(spark, raw_dir):
     with pytest.raises(ValueError, match="overwrite the input"):
         layers.clean_dataset(spark, raw_dir, raw_dir)
@@ -96,7 +102,9 @@ def test_dashboard_tables_are_kept_by_name_and_replaced(spark, raw_dir, unruly_d
 
 def test_split_follows_its_dates_and_keeps_all_columns(spark, raw_dir, tmp_path):
     training.temporal_split(spark, raw_dir, str(tmp_path), date(2020, 1, 5), date(2020, 3, 31))
-    train, validation = (load_dataset(spark, str(tmp_path / part)) for part in ("train", "validation"))
+    train, validation = (
+        load_dataset(spark, str(tmp_path / part)) for part in ("train", "validation")
+    )
     assert rows_of(train.order_items) == rows_of(load_dataset(spark, raw_dir).order_items)[:2]
     assert rows_of(validation.shop_orders, "order_id") == [(2,)]
     assert train.inventory.isEmpty()
@@ -112,7 +120,7 @@ def test_validation_command_reports_through_its_exit_status(raw_dir, refreshed,
 def test_command_passes_options_and_saves_its_result(spark, raw_dir, tmp_path):
     options = ["--marts-dir", str(tmp_path / "marts"), "--names", "returns_enriched"]
     assert cli.main(["build_marts", raw_dir, *options, "--save-to", str(tmp_path / "t.csv")]) == 0
-    assert [path.name for path in (tmp_path / "marts").iterdir()] == ["returns_enriched.parquet"]
+    assert [path.name for path in tmp_path.glob("marts/*.parquet")] == ["returns_enriched.parquet"]
     [saved] = (tmp_path / "t.csv").glob("*.csv")
     assert list(pd.read_csv(saved)["mart"]) == ["returns_enriched"]
 

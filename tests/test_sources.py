@@ -46,7 +46,8 @@ def test_csv_round_trip_keeps_every_text_and_microseconds(spark, tmp_path):
 def test_csv_columns_are_matched_by_name(spark, tmp_path):
     file = tmp_path / "areas.csv"
     file.write_text("﻿district,note,region,city,zip\r\nD1,x,West,,7\r\n", encoding="utf-8")
-    assert rows_of(read_csv(spark, str(file), RAW_SCHEMAS["postal_areas"])) == [(7, None, "West", "D1")]
+    areas = read_csv(spark, str(file), RAW_SCHEMAS["postal_areas"])
+    assert rows_of(areas) == [(7, None, "West", "D1")]
 
 
 def test_csv_types_are_inferred_without_a_schema(spark, tmp_path):

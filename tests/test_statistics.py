@@ -23,7 +23,8 @@ def test_description_and_skew_equal_pandas(shuffling_spark, sample):
     _, *described = statistics.describe_numeric(rows, ["x"]).first()
     assert described == pytest.approx(list(sample.describe()))
     skew = statistics.skew_profile(rows, ["x"]).first()
-    assert (skew.skewness, skew.log_skewness) == pytest.approx((sample.skew(), np.log1p(sample).skew()))
+    assert skew.skewness == pytest.approx(sample.skew())
+    assert skew.log_skewness == pytest.approx(np.log1p(sample).skew())
     assert (skew.shape, skew.log_advised) == ("Right-skewed", True)
 
 
@@ -64,7 +65,9 @@ def test_constant_has_no_z_score(spark):
 
 
 def test_lines_are_fitted_per_group(spark):
-    rows = spark.range(20).selectExpr("id % 2 AS side", "IF(side = 0, id, 1) AS x", "3 * id + 4 AS y")
+    rows = spark.range(20).selectExpr(
+        "id % 2 AS side", "IF(side = 0, id, 1) AS x", "3 * id + 4 AS y"
+    )
     fits = rows_of(statistics.linear_fit(rows, ["x"], "y", ["side"]), "side", "slope", "intercept")
     assert fits == [pytest.approx((0, 3, 4)), (1, None, None)]
 
@@ -95,10 +98,13 @@ def test_approximations_hold_once_the_summaries_are_full(spark):
 
 
 def test_estimated_buyers_are_close_to_the_exact_counts(spark, shop_dir):
-    sql = """SELECT grain, date_trunc(grain, order_date)::DATE, count(*), count(DISTINCT customer_id)
+    sql = """SELECT grain, date_trunc(grain, order_date)::DATE,
+                    count(*), count(DISTINCT customer_id)
              FROM (SELECT *, unnest(['day', 'month', 'year']) AS grain FROM shop_orders)
              WHERE order_date IS NOT NULL AND customer_id IS NOT NULL GROUP BY ALL ORDER BY ALL"""
     exact = [tuple(row.values()) for row in run_sql(sql, shop_dir).to_pylist()]
     estimated = rows_of(approx_active_customers(spark, shop_dir))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
-    assert [row[3] for row in estimated] == pytest.approx([row[3] for row in exact], rel=0.05, abs=2)
+    assert [row[3] for row in estimated] == pytest.approx(
+        [row[3] for row in exact], rel=0.05, abs=2
+    )

@@ -44,7 +44,9 @@ def test_merge_rewrites_only_touched_partitions_and_skips_repeats(spark, tmp_pat
     counters = MergeTable(spark, str(tmp_path), "key div 10")
 
     def merge(batch, *rows):
-        counters.merge(batch, constant_rows(spark, rows, "key int, n int"), live_tables.adding_up("key"))
+        counters.merge(
+            batch, constant_rows(spark, rows, "key int, n int"), live_tables.adding_up("key")
+        )
 
     merge("a", (1, 1), (25, 1))
     [untouched] = [file for file in counters.read().inputFiles() if "part=2" in file]
@@ -52,12 +54,14 @@ def test_merge_rewrites_only_touched_partitions_and_skips_repeats(spark, tmp_pat
         merge(batch, (1, 10))
     merge("idle")
     assert rows_of(counters.read()) == [(1, 41), (25, 1)]
-    assert counters.applied_batches() == ["a", "b", "c", "d", "e", "idle"]
+    assert counters.applied_batches == ["a", "b", "c", "d", "e", "idle"]
     assert untouched in counters.read().inputFiles()
     assert len(list((tmp_path / "data").iterdir())) == 2
 
 
-def test_daily_orders_survive_a_stop_and_count_late_customers_once(spark, tmp_path, stop_at_next_commit):
+def test_daily_orders_survive_a_stop_and_count_late_customers_once(
+    spark, tmp_path, stop_at_next_commit
+):
     columns, target = "order_date customer_id order_status loaded_at", str(tmp_path / "table")
 
     def catch_up():
@@ -90,7 +94,9 @@ def test_return_sent_again_after_a_restart_counts_once(spark, tmp_path):
 
 
 def test_earlier_line_wins_even_if_it_arrives_after_a_stop(spark, tmp_path, stop_at_next_commit):
-    columns, target = "order_id product_id line_no quantity unit_price promo_id", str(tmp_path / "table")
+    columns, target = "order_id product_id line_no quantity unit_price promo_id", str(
+        tmp_path / "table"
+    )
 
     def catch_up():
         feed = read_feed(spark, str(tmp_path / "order_items"), "order_items")
@@ -113,7 +119,9 @@ def test_late_rows_close_anomalies(spark, tmp_path):
     def after_arrival(orders, parcels):
         land(tmp_path, "shop_orders", "order_id order_status order_date", *orders)
         land(tmp_path, "shipments", "order_id ship_date", *parcels)
-        feeds = [read_feed(spark, str(tmp_path / name), name) for name in ("shop_orders", "shipments")]
+        feeds = [
+            read_feed(spark, str(tmp_path / name), name) for name in ("shop_orders", "shipments")
+        ]
         live_tables.maintain_fulfilment_anomalies(*feeds, target, 1).awaitTermination()
         return rows_of(MergeTable(spark, target).read(), "order_id", "anomaly")
 
@@ -127,8 +135,12 @@ def test_late_rows_close_anomalies(spark, tmp_path):
     assert after_arrival(late_orders, [(1, None), *early_parcels]) == [(3, "shipped_before_order")]
 
 
-def test_category_sales_resume_and_count_a_returning_customer_once(spark, tmp_path, stop_at_next_commit):
-    loads = [(1, 7, "2022-03-01 00:00:00"), (2, 7, "2022-10-01 00:00:00"), (3, 8, "2022-12-31 23:00:00")]
+def test_category_sales_resume_and_count_a_returning_customer_once(
+    spark, tmp_path, stop_at_next_commit
+):
+    loads = [
+        (1, 7, "2022-03-01 00:00:00"), (2, 7, "2022-10-01 00:00:00"), (3, 8, "2022-12-31 23:00:00")
+    ]
     orders = [(order, customer, loaded, "2022-03-01") for order, customer, loaded in loads]
     shop = {
         "shop_orders": records("order_id customer_id loaded_at order_date", *orders),
@@ -141,5 +153,5 @@ def test_category_sales_resume_and_count_a_returning_customer_once(spark, tmp_pa
     for _ in range(2):
         stored = backfill.incremental_sales_upsert(spark, raw_dir, target)
         assert rows_of(stored) == [(date(2022, 3, 1), "Unknown", 60, 6, 3, 2, date(2022, 12, 1))]
-    applied = CategorySales(spark, target).table.applied_batches()
+    applied = CategorySales(spark, target).table.applied_batches
     assert applied == ["2022-09-01", "2022-10-01", "2022-12-01"]

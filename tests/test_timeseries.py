@@ -31,7 +31,8 @@ def monthly(spark, **series):
 def test_loess_equals_a_weighted_line_fit_at_every_place():
     rng = np.random.default_rng(2)
     values, weights, positions = rng.normal(size=15), rng.uniform(0.2, 1, 15), np.arange(15)
-    for place, smoothed in zip(range(-1, 16), loess(values, weights, 7, np.arange(-1, 16)), strict=True):
+    places = np.arange(-1, 16)
+    for place, smoothed in zip(places, loess(values, weights, 7, places), strict=True):
         distance = np.abs(positions - place)
         closeness = (1 - np.minimum(distance / np.sort(distance)[6], 1) ** 3) ** 3
         line = np.polyfit(positions, values, 1, w=np.sqrt(closeness * weights))
@@ -90,7 +91,9 @@ def test_shop_decomposition_and_its_strength_agree(spark, unruly_dir):
 
 def test_classical_decomposition_keeps_only_whole_positive_series(spark):
     values = 200 * np.resize(1 + PATTERN / 100, 30)
-    months = monthly(spark, good=values, gap=[*values, None, 5], zero=[*values, 0], short=values[:23])
+    months = monthly(
+        spark, good=values, gap=[*values, None, 5], zero=[*values, 0], short=values[:23]
+    )
     parts = decomposition.classical_decomposition(months).toPandas().sort_values("month_start")
     assert set(parts.series) == {"good"}
     assert list(parts.seasonal) == pytest.approx(values / 200)
