@@ -27,6 +27,7 @@ from shoplens.functions.expressions import clipped, flag, literal, named, ratio,
 from shoplens.functions.frames import stack
 from shoplens.functions.joins import with_totals
 from shoplens.functions.windows import Timeline, over
+from shoplens.operators.sales import dated_through
 from shoplens.operators.timeseries import EVENT_DAYS
 from shoplens.sources.scratch import materialize
 
@@ -51,6 +52,9 @@ PROMOTION_SIGNALS = {
 # A freak day teaches the model no more than a day at this multiple of the level.
 MAX_SHAPE = 5
 
+# A year below this fraction of the best one holds only stray orders, and teaches no shape.
+MIN_LEVEL = 0.02
+
 # The level grows by this part of the median yearly growth, and by at most this much per year.
 GROWTH_DAMPING = 0.5
 MAX_GROWTH = 0.1
@@ -104,8 +108,9 @@ def planning_calendar(
     promotions that were usual on their dates.
     """
     anchor = day_range(sales.sparkSession, first_forecast, first_forecast, DATE)
+    history = dated_through(sales.withColumnRenamed("sales_date", DATE), DATE, last_forecast)
     days = (
-        stack([sales.withColumnRenamed("sales_date", DATE), anchor])
+        stack([history, anchor])
         .groupBy(DATE)
         .agg(*named(**{name: f"double({total(name)})" for name in TARGETS}))
     )
@@ -151,7 +156,8 @@ class Outlook:
         # The stub of a year at the start of the history would mistake its season for its level.
         year = over(["age"])
         level = f"IF(age = 0 OR count(known) {year} = 365, avg(known) {year}, NULL)"
-        shape = clipped("IF(level > 0, known / level, NULL)", 0, MAX_SHAPE)
+        trading = f"level > 0 AND level >= {MIN_LEVEL} * max(level) {SHOP.whole}"
+        shape = f"IF({trading}, {clipped('known / level', 0, MAX_SHAPE)}, NULL)"
         shaped = known.selectExpr("*", f"{level} AS level").selectExpr("*", f"{shape} AS label")
         days = _with_earlier_years(_with_future_level(_within_experience(shaped), train_end))
         return cls(materialize(days.coalesce(1).sortWithinPartitions(DATE)), train_end)

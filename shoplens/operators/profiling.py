@@ -2,18 +2,12 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DateType,
-    DoubleType,
-    FloatType,
-    NumericType,
-    StringType,
-    StructField,
-)
+from pyspark.sql.types import DataType, DateType, NumericType, StringType
 
 from shoplens.functions.expressions import flag, graded, named, percent, quoted, total
 from shoplens.functions.frames import constant_rows, stack, stack_by
@@ -74,7 +68,7 @@ def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
         "null_count",
         f"{percent('null_count', 'row_count')} AS null_pct",
         "distinct_count",
-        f"IF(kind = 'text', {cardinality}, NULL) AS cardinality",
+        f"IF(data_type = 'string', {cardinality}, NULL) AS cardinality",
         "sample_value",
     )
 
@@ -85,65 +79,57 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     Text is measured by its total length, dates by their range, and numbers other than
     identifiers by their sum.
     """
-    return _column_facts(tables).drop("data_type", "kind", "sample_value")
+    amount = F.expr("IF(column_name = 'zip' OR endswith(column_name, '_id'), NULL, number_sum)")
+    return _column_facts(tables).withColumn("number_sum", amount).drop("data_type", "sample_value")
 
 
 def _column_facts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Everything known about each column, from one count of every distinct cell.
 
-    All tables share the two shuffles. Cells are counted before the first of them, so neither a
-    frequent value nor a large table lands on one task.
+    The cells of one data type share a shuffle, whichever table they are from. They are counted
+    before it, so neither a frequent value nor a large table lands on one task.
     """
-    catalogue, cells = [], []
+    catalogue, cells = [], defaultdict(list)
     for table, rows in tables.items():
-        values = ", ".join(_as_text(field) for field in rows.schema)
-        numbered = rows.selectExpr(f"posexplode(array({values})) AS (position, value)")
-        cells.append(numbered.selectExpr(f"position + {len(catalogue)} AS column_id", "value"))
+        by_type = defaultdict(list)
         for field in rows.schema:
-            data_type = field.dataType.simpleString()
-            catalogue.append((len(catalogue), table, field.name, data_type, _kind(field)))
+            by_type[field.dataType].append(field.name)
+        for data_type, names in by_type.items():
+            values = rows.selectExpr(f"posexplode(array({', '.join(map(quoted, names))}))")
+            first_id = len(catalogue)
+            cells[data_type].append(values.selectExpr(f"pos + {first_id} AS id", "col AS value"))
+            catalogue += [
+                (first_id + position, table, name, data_type.simpleString())
+                for position, name in enumerate(names)
+            ]
+    facts = stack(_facts_of(stack(frames), data_type) for data_type, frames in cells.items())
+    columns = constant_rows(
+        facts.sparkSession,
+        catalogue,
+        "id int, table_name string, column_name string, data_type string",
+    )
+    described = columns.join(facts, "id", "left").drop("id")
+    return described.fillna(0, ["row_count", "null_count", "distinct_count"])
+
 
-    def only(kind: str, value: str) -> str:
-        ids = [str(entry[0]) for entry in catalogue if entry[-1] == kind]
-        return f"IF(column_id IN ({', '.join(ids) or 'NULL'}), {value}, NULL)"
+def _facts_of(cells: DataFrame, data_type: DataType) -> DataFrame:
+    def only_for(kind: type[DataType], aggregate: str) -> str:
+        return aggregate if isinstance(data_type, kind) else "NULL"
 
-    facts = (
-        stack(cells)
-        .groupBy("column_id", "value")
+    return (
+        cells.groupBy("id", "value")
         .count()
-        .groupBy("column_id")
+        .groupBy("id")
         .agg(
             *named(
                 row_count="sum(count)",
                 null_count="sum(IF(value IS NULL, count, 0))",
                 distinct_count="count(value)",
-                sample_value="min(value)",
-                text_length=f"sum({only('text', 'length(value) * count')})",
-                number_sum=f"sum({only('amount', 'double(value) * count')})",
-                min_date=f"min({only('date', 'date(value)')})",
-                max_date=f"max({only('date', 'date(value)')})",
+                sample_value="string(min(value))",
+                text_length=f"bigint({only_for(StringType, 'sum(length(value) * count)')})",
+                number_sum=f"double({only_for(NumericType, 'sum(double(value) * count)')})",
+                min_date=f"date({only_for(DateType, 'min(value)')})",
+                max_date=f"date({only_for(DateType, 'max(value)')})",
             )
         )
     )
-    columns = constant_rows(
-        facts.sparkSession,
-        catalogue,
-        "column_id int, table_name string, column_name string, data_type string, kind string",
-    )
-    described = columns.join(facts, "column_id", "left").drop("column_id")
-    return described.fillna(0, ["row_count", "null_count", "distinct_count"])
-
-
-def _as_text(field: StructField) -> str:
-    # Adding zero folds -0.0 into 0.0, which are one value but print differently.
-    is_float = isinstance(field.dataType, DoubleType | FloatType)
-    return f"string({quoted(field.name)}{' + 0' if is_float else ''})"
-
-
-def _kind(field: StructField) -> str:
-    if isinstance(field.dataType, StringType):
-        return "text"
-    if isinstance(field.dataType, DateType):
-        return "date"
-    is_identifier = field.name == "zip" or field.name.endswith("_id")
-    return "amount" if isinstance(field.dataType, NumericType) and not is_identifier else "other"

@@ -1,6 +1,8 @@
 -- uses: shop_days
-SELECT 'transaction_master' AS mart, count(*) AS row_count, count(DISTINCT order_id) AS unique_orders,
-       count(DISTINCT product_id) AS unique_products, count(DISTINCT customer_id) AS unique_customers,
+SELECT 'transaction_master' AS mart, count(*) AS row_count,
+       count(DISTINCT order_id) AS unique_orders,
+       count(DISTINCT product_id) AS unique_products,
+       count(DISTINCT customer_id) AS unique_customers,
        min(order_date) AS min_date, max(order_date) AS max_date
 FROM costed_lines
 UNION ALL BY NAME

@@ -4,7 +4,8 @@ SELECT sales_date, revenue, cogs, gross_profit,
        quarter(sales_date)::INT AS quarter, (isodow(sales_date) % 7)::INT AS day_of_week,
        dayofyear(sales_date)::INT AS day_of_year, week(sales_date)::INT AS week_of_year,
        (isodow(sales_date) > 5)::INT AS is_weekend,
-       ordered.* EXCLUDE (order_date, late_orders), sold.*, visited.*, returned.*, shipped.*, paid.*,
+       ordered.* EXCLUDE (order_date, late_orders), sold.*, visited.*, returned.*,
+       shipped.*, paid.*,
        stock.* EXCLUDE (snapshot_date, inv_total_sold)
 FROM daily_sales_ledger
 JOIN stream_daily_orders ordered ON order_date = sales_date

@@ -12,7 +12,8 @@ FROM (SELECT *, day <= DATE '2021-12-31' AS in_train FROM dated)
 GROUP BY table_name
 UNION ALL
 SELECT 'customers', 'train', count(*), min(signup_date), max(signup_date)
-FROM customers SEMI JOIN (FROM shop_orders WHERE order_date <= DATE '2021-12-31') USING (customer_id)
+FROM customers
+SEMI JOIN (FROM shop_orders WHERE order_date <= DATE '2021-12-31') USING (customer_id)
 UNION ALL
 SELECT 'shop_orders', 'validation', count(*), min(order_date), max(order_date)
 FROM shop_orders

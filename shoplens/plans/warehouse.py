@@ -106,7 +106,10 @@ def refresh_warehouse(
     repeat skips the stages that had finished.
     """
     folder = output_folder(spark, raw_dir, warehouse_dir, "warehouse")
-    cleaned_dir, marts_dir = filesystem.child(folder, "cleaned"), filesystem.child(folder, "marts")
+    cleaned_dir, marts_dir = (
+        output_folder(spark, raw_dir, filesystem.child(folder, layer), layer)
+        for layer in ("cleaned", "marts")
+    )
     report_path = table_path(folder, VALIDATION_REPORT)
 
     def clean() -> None:

@@ -1,6 +1,7 @@
 -- uses: training_lines
 WITH leaders AS (
-    SELECT category, (row_number() OVER (ORDER BY sum(revenue) DESC, category))::INT AS category_rank
+    SELECT category,
+           (row_number() OVER (ORDER BY sum(revenue) DESC, category))::INT AS category_rank
     FROM training_lines
     WHERE category IS NOT NULL
     GROUP BY category

@@ -6,7 +6,8 @@ WITH spans (step, days) AS (
     SELECT 'order_to_return', return_date - order_date
     FROM order_returns JOIN shop_orders USING (order_id)
     UNION ALL
-    SELECT 'order_to_review', review_date - order_date FROM reviews JOIN shop_orders USING (order_id)
+    SELECT 'order_to_review', review_date - order_date
+    FROM reviews JOIN shop_orders USING (order_id)
     UNION ALL
     SELECT unnest(['order_to_ship', 'ship_to_delivery', 'order_to_return', 'order_to_review']), NULL
 )

@@ -8,8 +8,10 @@ SELECT table_name, column_name,
        count(DISTINCT cell) AS distinct_count,
        CASE WHEN data_type <> 'varchar' THEN NULL WHEN distinct_count > 50 THEN 'HIGH'
             WHEN distinct_count > 10 THEN 'MEDIUM' ELSE 'LOW' END AS cardinality,
-       min(CASE WHEN data_type LIKE 'decimal%' THEN cell::DECIMAL(18, 4)::VARCHAR
-                WHEN data_type = 'double' THEN regexp_replace(upper(cell), '^(-?\d)E', '\1.0E')
-                ELSE cell END) AS sample_value
+       first(CASE WHEN data_type LIKE 'decimal%' THEN cell::DECIMAL(18, 4)::VARCHAR
+                  WHEN data_type = 'double' THEN regexp_replace(upper(cell), '^(-?\d)E', '\1.0E')
+                  ELSE cell END
+             ORDER BY CASE WHEN data_type <> 'varchar' THEN try_cast(cell AS DOUBLE) END, cell)
+       AS sample_value
 FROM table_cells
 GROUP BY table_name, column_name, data_type

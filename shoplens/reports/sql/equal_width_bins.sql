@@ -2,7 +2,8 @@
 -- uses: order_economics, order_amounts, product_margins, training_days
 WITH observed (subject, measure, bins, x) AS (
     SELECT 'order', 'revenue', 50, revenue FROM order_economics
-    UNION ALL SELECT 'order', 'log_revenue', 50, ln(1 + revenue) FROM order_economics WHERE revenue > -1
+    UNION ALL SELECT 'order', 'log_revenue', 50, ln(1 + revenue)
+              FROM order_economics WHERE revenue > -1
     UNION ALL SELECT 'order', 'paid_amount', 50, amount::DOUBLE FROM order_amounts
     UNION ALL SELECT 'order margin', 'margin_pct', 50, margin_pct FROM order_economics
     UNION ALL SELECT 'day', 'revenue', 50, revenue::DOUBLE FROM training_days WHERE revenue > 0
@@ -15,7 +16,8 @@ WITH observed (subject, measure, bins, x) AS (
     WHERE x IS NOT NULL
     GROUP BY subject, measure, bins
 ), placed AS (
-    SELECT subject, measure, x, least(floor(round((x - low) / nullif(width, 0), 11)), used - 1) AS bin
+    SELECT subject, measure, x,
+           least(floor(round((x - low) / nullif(width, 0), 11)), used - 1) AS bin
     FROM observed JOIN ranges USING (subject, measure)
 )
 SELECT subject, measure, bin::INT AS bin, low + bin * width AS bin_low,

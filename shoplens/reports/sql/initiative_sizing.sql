@@ -42,7 +42,8 @@ WITH paid AS (
            sum(cogs)::DOUBLE
     FROM laggards LEFT JOIN products USING (product_id)
     UNION ALL
-    SELECT 'instalments', count(*) / (SELECT n_orders FROM paid), 0.1 * sum(amount)::DOUBLE FROM large
+    SELECT 'instalments', count(*) / (SELECT n_orders FROM paid), 0.1 * sum(amount)::DOUBLE
+    FROM large
     UNION ALL
     SELECT 'delivery_target', count(*) / (SELECT n_orders FROM paid), sum(amount)::DOUBLE
     FROM slow JOIN order_amounts USING (order_id)

@@ -1,7 +1,8 @@
 -- uses: training_days
 WITH sold AS (
     SELECT order_date AS day, prefix, prefix || replace(lower(label), ' ', '_') AS feature, revenue
-    FROM training_lines UNPIVOT (label FOR prefix IN (category AS cat_share_, segment AS seg_share_))
+    FROM training_lines
+    UNPIVOT (label FOR prefix IN (category AS cat_share_, segment AS seg_share_))
 ), grid AS (
     SELECT prefix, feature, unnest((SELECT list(day) FROM training_days)) AS day
     FROM sold

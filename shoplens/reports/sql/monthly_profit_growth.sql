@@ -11,4 +11,5 @@ SELECT m.*,
        100 * (m.revenue / nullif(lag(m.revenue) OVER (ORDER BY m.month_start), 0) - 1) AS mom_pct,
        100 * (m.revenue / before.revenue - 1) AS yoy_pct
 FROM months m
-LEFT JOIN months before ON before.month_start + INTERVAL 1 YEAR = m.month_start AND before.revenue > 0
+LEFT JOIN months before ON before.month_start + INTERVAL 1 YEAR = m.month_start
+         AND before.revenue > 0

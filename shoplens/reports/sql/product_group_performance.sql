@@ -8,7 +8,8 @@ WITH totals AS (
 )
 SELECT *, coalesce(revenue_pct >= avg(revenue_pct) OVER d, false) AS high_share,
        coalesce(margin_pct >= avg(margin_pct) OVER d, false) AS high_margin
-FROM (SELECT *, 100 * revenue / nullif(sum(revenue) OVER (PARTITION BY dimension), 0) AS revenue_pct,
+FROM (SELECT *,
+             100 * revenue / nullif(sum(revenue) OVER (PARTITION BY dimension), 0) AS revenue_pct,
              100 * profit / nullif(revenue, 0) AS margin_pct
       FROM totals)
 WINDOW d AS (PARTITION BY dimension)

@@ -4,7 +4,8 @@ WITH days AS (
     SELECT product_id, day, day - first_day AS age, coalesce(sum(revenue), 0)::DOUBLE AS revenue,
            coalesce(sum(quantity), 0)::BIGINT AS units
     FROM (SELECT product_id, min(order_date) AS first_day,
-                 unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE AS day
+                 unnest(generate_series(min(order_date), max(order_date), INTERVAL 1 DAY))::DATE
+                 AS day
           FROM training_lines
           GROUP BY product_id)
     LEFT JOIN (SELECT *, order_date AS day FROM training_lines) USING (product_id, day)
@@ -27,4 +28,5 @@ SELECT product_id, day AS feature_date, revenue, units,
        coalesce(stock, 0) AS stock_lag1
 FROM days ASOF LEFT JOIN counts ON product_id = counted AND day > snapshot_date
 WINDOW w AS (PARTITION BY product_id ORDER BY day),
-       past AS (PARTITION BY product_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+       past AS (PARTITION BY product_id ORDER BY day
+                ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)

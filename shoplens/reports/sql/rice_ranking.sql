@@ -5,7 +5,8 @@ WITH odds (initiative, confidence, effort) AS (
            ('drop_slow_products', 0.8, 2), ('instalments', 0.5, 2), ('delivery_target', 0.9, 8)
 ), scaled AS (
     SELECT initiative, measure,
-           coalesce(1 + 9 * (x - min(x) OVER m) / nullif(max(x) OVER m - min(x) OVER m, 0), 5) AS score
+           coalesce(1 + 9 * (x - min(x) OVER m) / nullif(max(x) OVER m - min(x) OVER m, 0), 5)
+           AS score
     FROM initiative_sizing UNPIVOT (x FOR measure IN (reach, impact))
     WINDOW m AS (PARTITION BY measure)
 ), scored AS (
@@ -16,6 +17,7 @@ WITH odds (initiative, confidence, effort) AS (
     GROUP BY initiative
 )
 SELECT scored.*, confidence::DOUBLE AS confidence, effort,
-       round_even(round(100 * reach_score * impact_score * confidence / effort, 7), 0) / 100 AS rice,
+       round_even(round(100 * reach_score * impact_score * confidence / effort, 7), 0) / 100
+       AS rice,
        (row_number() OVER (ORDER BY rice DESC, initiative))::INT AS priority
 FROM scored JOIN odds USING (initiative)

@@ -40,7 +40,7 @@ def incremental_sales_upsert(
     """
     raw = load_dataset(spark, raw_dir)
     sales = CategorySales(spark, output_folder(spark, raw_dir, table_dir, "category-sales"))
-    applied = [date.fromisoformat(batch) for batch in sales.table.applied_batches()]
+    applied = [date.fromisoformat(batch) for batch in sales.table.applied_batches]
     first_batch = (monthly_from - timedelta(days=1)).replace(day=1)
     batch = f"greatest(trunc(date(loaded_at), 'month'), {literal(first_batch)}) AS batch"
     pending = raw.shop_orders.selectExpr("*", batch).where(~F.col("batch").isin(applied))

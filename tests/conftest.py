@@ -21,7 +21,6 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": SHORT_RUN_JVM,
-            "spark.sql.codegen.cache.maxEntries": "4000",
             "spark.log.level": "ERROR",
         },
     )

@@ -245,14 +245,16 @@ def unruly_shop(seed: int = 7, n_orders: int = 2500) -> dict[str, Records]:
             - timedelta(pick(1, 1) or 3),
             "product_id": skewed(len(products)),
             **{
-                name: pick(0, 5, 40, -3) for name in ("stock_on_hand", "units_received", "units_sold")
+                name: pick(0, 5, 40, -3)
+                for name in ("stock_on_hand", "units_received", "units_sold")
             },
             "stockout_days": pick(0, 2, 30),
             "days_of_supply": pick(-1.0, 6.9, 7.0, 18.5, 30.0, 90.0, 227.5, 365.0, 9000.0),
             "fill_rate": pick(-0.2, 0.93, 0.966, 0.97, 1.0, 1.2),
             "sell_through_rate": pick(0.0, 0.25, 1.0),
             **{
-                name: pick(0, 0, 1, 1, 2) for name in ("stockout_flag", "overstock_flag", "reorder_flag")
+                name: pick(0, 0, 1, 1, 2)
+                for name in ("stockout_flag", "overstock_flag", "reorder_flag")
             },
         }
         for _ in range(n_orders // 3)

@@ -58,7 +58,8 @@ def altered_dir(shop_dir, tmp_path_factory):
 def both_runs(spark, shop_dir, altered_dir):
     def run(job, *outputs, by=("forecast_date",)):
         runs = {
-            "real": partial(job, spark, shop_dir, *outputs), "altered": partial(job, spark, altered_dir)
+            "real": partial(job, spark, shop_dir, *outputs),
+            "altered": partial(job, spark, altered_dir),
         }
         results = run_together(spark, runs).values()
         return [result.toPandas().set_index(list(by)).sort_index() for result in results]
@@ -153,7 +154,9 @@ def test_monthly_forecasts_beat_both_baselines_without_seeing_ahead(both_runs, l
 
 def test_series_of_one_month_repeats_its_total_over_a_full_year(spark):
     rows = [
-        ("new", date(2021, 12, 1), 30), ("late", date(2022, 2, 1), 9), ("owed", date(2021, 1, 1), -5)
+        ("new", date(2021, 12, 1), 30),
+        ("late", date(2022, 2, 1), 9),
+        ("owed", date(2021, 1, 1), -5),
     ]
     months = constant_rows(spark, rows, "name string, month_start date, revenue int")
     forecast = seasonal_forecast(months, ["name"], date(2021, 12, 31))
