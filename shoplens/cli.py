@@ -78,7 +78,7 @@ def _table_file(path: str) -> str:
 
 def _deliver(result: DataFrame, save_to: str | None, rows: int) -> None:
     if save_to is None:
-        result.show(rows, truncate=80)
+        result.orderBy(*result.columns[:2]).show(rows, truncate=80)
     elif save_to.endswith(".csv"):
         write_csv(result, save_to)
     else:

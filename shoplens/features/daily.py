@@ -30,8 +30,8 @@ SHOP = Timeline(DATE)
 WARMUP_DAYS = 365
 
 BASE_MEASURES = (
-    *("revenue", "cogs", "profit", "items_sold", "n_orders", "n_customers"),
-    *("avg_discount", "total_discount", "promo_rate", "aov", "items_per_order"),
+    "revenue", "cogs", "profit", "items_sold", "n_orders", "n_customers",
+    "avg_discount", "total_discount", "promo_rate", "aov", "items_per_order",
 )
 DEMAND_MEASURES = ("avg_price_sold", "new_customer_ratio")
 SAME_DAY_CHANGES = ("revenue_diff_", "revenue_pct_change_")

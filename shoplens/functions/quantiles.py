@@ -37,12 +37,13 @@ def quantiles_of(distribution: SortedRows, **fractions: float) -> DataFrame:
     """Per group, the count ``n`` and one quantile per keyword.
 
     A quantile p lies at position p * (n - 1) among the sorted values, interpolated linearly. For
-    decimal or integer values the interpolation stays in decimals.
+    decimal or integer values the interpolation stays in decimals. p may have up to four decimals.
     """
-
     needed, quantiles = [], {}
     for name, fraction in fractions.items():
         parts, whole = Decimal(str(fraction)).as_integer_ratio()
+        if not 0 <= parts <= whole or 10_000 % whole:
+            raise ValueError(f"{name} must lie between 0 and 1, with at most four decimals")
         at_lower, at_upper = (
             _fills(f"({parts} * (seen_end - 1) + {slack}) div {whole}") for slack in (0, whole - 1)
         )

@@ -42,7 +42,7 @@ def basket_pairs(lines: DataFrame, min_orders: int = 3, block_size: int = 256) -
         popularity = frequent.selectExpr(f"product_id AS product_{side}", f"count AS orders_{side}")
         pairs = lookup(pairs, popularity, f"product_{side}", "inner", keys_from=qualifying)
     return with_totals(pairs, sizes.selectExpr("count(*) AS baskets")).select(
-        *("product_a", "product_b", "pair_orders", "orders_a", "orders_b"),
+        "product_a", "product_b", "pair_orders", "orders_a", "orders_b",
         *named(
             support="pair_orders / baskets",
             confidence_a_to_b="pair_orders / orders_a",

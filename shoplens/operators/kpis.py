@@ -42,9 +42,9 @@ def executive_kpis(data: Dataset) -> DataFrame:
     )
     returns = data.order_returns.selectExpr("count(*) AS n_returns")
     return side_by_side(orders, loyalty, margin, delivery, returns).selectExpr(
-        *("revenue", "n_orders", "buyers", "aov", "gross_margin_pct"),
+        "revenue", "n_orders", "buyers", "aov", "gross_margin_pct",
         f"{percent('n_returns', 'n_orders')} AS return_rate_pct",
-        *("avg_delivery_days", "median_delivery_days", "repeat_rate_pct"),
+        "avg_delivery_days", "median_delivery_days", "repeat_rate_pct",
     )
 
 

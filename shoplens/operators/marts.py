@@ -82,14 +82,14 @@ def transaction_master(data: Dataset) -> DataFrame:
     lines = lookup(lines, _order_details(data), "order_id", keys_from=items)
     return lines.selectExpr(
         *(name for name in items.columns if name != "source_rows"),
-        *("order_date", "customer_id", "zip", "order_status", "order_payment_method"),
-        *("device_type", "order_source"),
-        *("customer_signup_date", "gender", "age_group", "acquisition_channel"),
-        *("city", "region", "district"),
-        *(*PRODUCT_LABELS, "list_price", "cogs"),
-        *("payment_value", "installments", "ship_date", "delivery_date", "shipping_fee"),
-        *("promo1_name", "promo1_type", "promo1_discount_value"),
-        *("promo2_name", "promo2_type", "promo2_discount_value"),
+        "order_date", "customer_id", "zip", "order_status", "order_payment_method",
+        "device_type", "order_source",
+        "customer_signup_date", "gender", "age_group", "acquisition_channel",
+        "city", "region", "district",
+        *PRODUCT_LABELS, "list_price", "cogs",
+        "payment_value", "installments", "ship_date", "delivery_date", "shipping_fee",
+        "promo1_name", "promo1_type", "promo1_discount_value",
+        "promo2_name", "promo2_type", "promo2_discount_value",
         f"{GROSS_REVENUE} AS line_revenue",
         "quantity * cogs AS line_cogs",
         "line_revenue - line_cogs AS gross_profit",
@@ -109,9 +109,9 @@ def returns_enriched(data: Dataset) -> DataFrame:
     rows = lookup(returns, _catalogue(data), "product_id")
     return lookup(rows, _orders_with_buyer(data), "order_id", keys_from=returns).selectExpr(
         *returns.columns,
-        *("order_date", "customer_id", "order_status", "device_type", "order_source"),
-        *("gender", "age_group", "region", "city"),
-        *(*PRODUCT_LABELS, "list_price", "cogs"),
+        "order_date", "customer_id", "order_status", "device_type", "order_source",
+        "gender", "age_group", "region", "city",
+        *PRODUCT_LABELS, "list_price", "cogs",
         "datediff(return_date, order_date) AS days_to_return",
     )
 
@@ -124,7 +124,7 @@ def reviews_enriched(data: Dataset) -> DataFrame:
     orders = lookup(data.shop_orders.drop("customer_id"), data.postal_areas, "zip")
     return lookup(rows, orders, "order_id", keys_from=reviews).selectExpr(
         *reviews.columns,
-        *("order_date", "device_type", "order_source", "gender", "age_group", "region", "city"),
+        "order_date", "device_type", "order_source", "gender", "age_group", "region", "city",
         *PRODUCT_LABELS,
         "datediff(review_date, order_date) AS days_to_review",
     )
@@ -252,7 +252,7 @@ def daily_summary(data: Dataset) -> DataFrame:
         prior_month_snapshot_join(days, stock)
         .fillna(0, ZERO_WHEN_ABSENT)
         .selectExpr(
-            *("sales_date", "revenue", "cogs", "revenue - cogs AS gross_profit"),
+            "sales_date", "revenue", "cogs", "revenue - cogs AS gross_profit",
             "year(sales_date) AS year",
             "month(sales_date) AS month",
             "quarter(sales_date) AS quarter",

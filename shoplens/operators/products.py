@@ -128,7 +128,7 @@ def abc_classes(items: DataFrame, products: DataFrame) -> DataFrame:
     )
     rules = [(label, _within_share(limit)) for label, limit in ABC_LIMITS]
     return _by_descending_revenue(revenues).select(
-        *("product_id", "category", "segment", "revenue"),
+        "product_id", "category", "segment", "revenue",
         *named(
             revenue_rank="rank",
             rank_pct=percent("rank", "rank_end"),

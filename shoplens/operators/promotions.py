@@ -60,17 +60,13 @@ def promotion_performance(lines: DataFrame, promotions: DataFrame, k: int = 10)
 
     Lines are summed per promotion code first, so the join sees one row for each.
     """
-    per_code = (
-        lines.where("promo_id IS NOT NULL")
-        .groupBy("promo_id")
-        .agg(
-            *named(
-                units="sum(quantity)",
-                revenue="sum(revenue)",
-                discount=total("discount_amount"),
-                discounted_lines="count(discount_amount)",
-                profit=total("profit"),
-            )
+    per_code = lines.groupBy("promo_id").agg(
+        *named(
+            units="sum(quantity)",
+            revenue="sum(revenue)",
+            discount=total("discount_amount"),
+            discounted_lines="count(discount_amount)",
+            profit=total("profit"),
         )
     )
     groups = (
@@ -139,7 +135,7 @@ def discount_response(
         cells.select("*", *named(**baselines))
         .where("base_demand IS NOT NULL")
         .select(
-            *("category", "discount_level", "n_lines", "revenue", "profit"),
+            "category", "discount_level", "n_lines", "revenue", "profit",
             *named(
                 order_lift_pct=percent_change("demand", "base_demand"),
                 elasticity=ratio("order_lift_pct", "discount_level"),
@@ -174,7 +170,7 @@ def discount_scenarios(
         )
         .selectExpr("*", f"explode(array({', '.join(map(str, levels))})) AS discount_pct")
         .select(
-            *("category", "discount_pct", "elasticity", "base_margin_pct"),
+            "category", "discount_pct", "elasticity", "base_margin_pct",
             *named(
                 order_lift_pct="elasticity * discount_pct",
                 revenue_change_pct=f"{volume} * (100 - discount_pct) - 100",

@@ -255,8 +255,8 @@ def monthly_order_rates(
     promotions = monthly_promo_rate(sales_lines(items, delivered_orders(orders, train_end)))
     statuses = monthly_status_rates(dated_through(orders, "order_date", train_end))
     return statuses.join(promotions, "month_start", "left").select(
-        *("month_start", "n_orders", "cancelled_pct", "returned_pct"),
-        *("promo_line_pct", "overall_lost_pct"),
+        "month_start", "n_orders", "cancelled_pct", "returned_pct",
+        "promo_line_pct", "overall_lost_pct",
     )
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import logging
+import operator
 from collections import defaultdict
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -198,7 +199,10 @@ def _run(checks: Sequence[Check], layer: Dataset, raw: Dataset) -> list[tuple]:
     subject = checks[0].subject
     try:
         rows = getattr(layer, subject) if isinstance(subject, str) else subject(layer, raw)
-        [counts] = rows.agg(*(F.count_if(check.condition(rows)) for check in checks)).collect()
+        conditions = [check.condition(rows) for check in checks]
+        # The filter changes no count, but lets Spark drop innocent rows ahead of the joins.
+        suspects = rows.where(reduce(operator.or_, conditions))
+        [counts] = suspects.agg(*map(F.count_if, conditions)).collect()
     except CHECK_ERRORS as error:
         if len(checks) > 1:
             return [row for check in checks for row in _run([check], layer, raw)]

@@ -138,7 +138,7 @@ def forecast_feature_importance(
         .selectExpr(
             "feature",
             f"row_number() {strongest_first} AS feature_rank",
-            *("coefficient", "contribution", "importance"),
+            "coefficient", "contribution", "importance",
             f"sum(importance) {strongest_first} AS cumulative_importance",
         )
         .selectExpr("*", f"cumulative_importance - importance < {keep_share} AS is_kept")

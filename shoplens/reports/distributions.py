@@ -109,7 +109,7 @@ def top_outlier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     top = statistics.top_outliers(materialize(orders), "revenue", "order_id")
     return presented(
         top.withColumnRenamed("rank", "revenue_rank"),
-        *("order_id", "revenue_rank", *measures, "upper_bound", "outlier_count"),
+        "order_id", "revenue_rank", *measures, "upper_bound", "outlier_count",
     )
 
 
@@ -118,8 +118,8 @@ def daily_revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     days = materialize(_selling_days(load_dataset(spark, data_dir)).select("order_date", "revenue"))
     return presented(
         statistics.iqr_outliers(statistics.zscore_outliers(days, "revenue"), "revenue"),
-        *("order_date", "revenue", "lower_bound", "upper_bound", "is_iqr_outlier"),
-        *("z_score", "is_z_outlier"),
+        "order_date", "revenue", "lower_bound", "upper_bound", "is_iqr_outlier",
+        "z_score", "is_z_outlier",
     )
 
 
@@ -142,8 +142,8 @@ def daily_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     data = load_dataset(spark, data_dir)
     days = daily_base(sales.delivered_lines(data, with_products=True))
     measures = days.join(daily_visits(data.web_traffic, DATE), DATE, "left").select(
-        *("revenue", "cogs", "profit", "items_sold", "n_orders"),
-        *("avg_discount", "promo_rate", "aov"),
+        "revenue", "cogs", "profit", "items_sold", "n_orders",
+        "avg_discount", "promo_rate", "aov",
         *named(
             margin_pct=f"IF(revenue > 0, {percent('profit', 'revenue')}, 0)",
             total_visits="coalesce(visits, 0)",

@@ -12,7 +12,7 @@ def product_margins(spark: SparkSession, data_dir: str) -> DataFrame:
     """The list margin of every product, per unit and in percent."""
     return presented(
         products.product_margins(load_dataset(spark, data_dir).products),
-        *("product_id", "category", "segment", "price", "cogs", "margin", "margin_pct"),
+        "product_id", "category", "segment", "price", "cogs", "margin", "margin_pct",
     )
 
 

@@ -17,7 +17,8 @@ def promo_usage(spark: SparkSession, data_dir: str) -> DataFrame:
 def promotion_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training revenue, discount and profit per promotion type and for the ten best campaigns."""
     data = load_dataset(spark, data_dir)
-    lines = sales.delivered_lines(data, with_products=True)
+    promoted = data.replace(order_items=data.order_items.where("promo_id IS NOT NULL"))
+    lines = sales.delivered_lines(promoted, with_products=True)
     return presented(promotions.promotion_performance(lines, data.promotions))
 
 

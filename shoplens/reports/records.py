@@ -46,8 +46,8 @@ def line_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     data = load_dataset(spark, data_dir)
     return presented(
         sales.line_economics(data.order_items, data.products),
-        *("order_id", "line_no", "product_id"),
-        *("item_revenue", "item_profit", "discount_rate", "is_discounted"),
+        "order_id", "line_no", "product_id",
+        "item_revenue", "item_profit", "discount_rate", "is_discounted",
     )
 
 
@@ -55,8 +55,8 @@ def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of delivered training orders with gross revenue, cost and profit."""
     return presented(
         sales.delivered_lines(load_dataset(spark, data_dir), with_products=True),
-        *("order_id", "line_no", "product_id", "order_date", "customer_id", "category", "segment"),
-        *("quantity", "revenue", "cogs", "profit"),
+        "order_id", "line_no", "product_id", "order_date", "customer_id", "category", "segment",
+        "quantity", "revenue", "cogs", "profit",
     )
 
 

@@ -14,35 +14,44 @@ Result = TypeVar("Result")
 
 MAX_CONCURRENT_ACTIONS = 8
 
-# Results never depend on these settings; they only affect speed and housekeeping.
-RECOMMENDED_SETTINGS = {
+# Results never depend on any of these settings; they only affect speed.
+STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Joins skip their sorts once every partition of one side is seen to fit in memory.
-    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Wide shuffles report averaged block sizes by default, which hides skew from the optimizer.
     "spark.shuffle.accurateBlockSkewedFactor": "5.0",
     "spark.sql.codegen.cache.maxEntries": "2000",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+SQL_DEFAULTS = {
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Joins skip their sorts once every partition of one side is seen to fit in memory.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    "spark.sql.execution.arrow.pyspark.enabled": "true",
+}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session with the recommended settings, overridden by ``settings``.
+    """Start a session with settings that suit the jobs, overridden by ``settings``.
 
-    Without ``master`` the choice is left to ``spark-submit``.
+    Without ``master`` the choice is left to ``spark-submit``, whose SQL settings also prevail.
     """
     builder = SparkSession.builder.appName("shoplens")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_SETTINGS, **(settings or {})}).getOrCreate()
+    fill_in_settings(spark, SQL_DEFAULTS)
+    return spark
+
+
+def fill_in_settings(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the defaults for settings that nobody has chosen, and return their names."""
+    unset = [key for key in defaults if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, defaults[key])
+    return unset
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

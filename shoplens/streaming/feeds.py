@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from shoplens.session import fill_in_settings
 from shoplens.sources.files import read_parquet, table_path
 from shoplens.sources.filesystem import child
 from shoplens.sources.schemas import RAW_SCHEMAS
@@ -88,11 +89,9 @@ def merge_stream(
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Fill in the state settings that the session leaves open, just while a query copies them."""
     with _settings_lock:
-        open_settings = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-        for key in open_settings:
-            spark.conf.set(key, STATE_SETTINGS[key])
+        filled_in = fill_in_settings(spark, STATE_SETTINGS)
         try:
             yield
         finally:
-            for key in open_settings:
+            for key in filled_in:
                 spark.conf.unset(key)

@@ -73,8 +73,8 @@ def maintain_daily_returns(
 
     def per_category(batch: DataFrame) -> DataFrame:
         counters = batch.selectExpr(
-            *("return_date", "product_id"),
-            *("1 AS n_returns", "return_quantity AS returned_units", "refund_amount"),
+            "return_date", "product_id",
+            "1 AS n_returns", "return_quantity AS returned_units", "refund_amount",
         )
         # Summing first leaves the join one row per product and day, whatever the skew.
         labelled = _totals(counters, "return_date", "product_id").join(

@@ -24,8 +24,8 @@ def test_order_flags(spark):
     )
     flags = ("order_id", "is_unrefunded", "missing_return_data", "ghost_shipment")
     assert rows_of(cleaning.flag_order_anomalies(data), *flags) == [
-        *((0, 1, 0, 0), (1, 0, 0, 0), (2, 0, 0, 0), (3, 0, 1, 1)),
-        *((4, 0, 0, 0), (5, 0, 0, 0), (6, 0, 0, 0)),
+        (0, 1, 0, 0), (1, 0, 0, 0), (2, 0, 0, 0), (3, 0, 1, 1),
+        (4, 0, 0, 0), (5, 0, 0, 0), (6, 0, 0, 0),
     ]
     findings = dict(rows_of(audit.business_rule_audit(data), "rule_name", "violations"))
     assert (findings["ghost_return"], findings["ghost_delivery"]) == (1, 0)

@@ -108,8 +108,8 @@ def test_gaps_are_filled_per_series(spark):
     series = constant_rows(spark, sparse, "key string, month date, sold int, stock int")
     filled = fill_gaps(series, Timeline("month", ["key"]), "month", ["stock"], date(2020, 4, 30))
     assert [(key, month.month, sold, stock) for key, month, sold, stock in rows_of(filled)] == [
-        *(("a", 1, 5, 9), ("a", 2, 0, 9), ("a", 3, 6, 8), ("a", 4, 0, 8)),
-        *(("b", 3, 7, 1), ("b", 4, 0, 1)),
+        ("a", 1, 5, 9), ("a", 2, 0, 9), ("a", 3, 6, 8), ("a", 4, 0, 8),
+        ("b", 3, 7, 1), ("b", 4, 0, 1),
     ]
 
 

@@ -25,8 +25,8 @@ from tests.made_up_shop import table
 
 # Made-up titles that trip up CSV readers.
 AWKWARD_TEXTS = (
-    *("a,b", 'say "hi"', '"', "back\\", '\\"', "one\ntwo", "one\r\ntwo", "\r", " padded "),
-    *("null", "N/A", "#1", "\t", "😀 Đẹp", None),
+    "a,b", 'say "hi"', '"', "back\\", '\\"', "one\ntwo", "one\r\ntwo", "\r", " padded ",
+    "null", "N/A", "#1", "\t", "😀 Đẹp", None,
 )
 
 
