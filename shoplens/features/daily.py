@@ -261,14 +261,18 @@ def _daily_measures(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
 def _base_and_mix(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The daily measures of the whole shop and the revenue per pair of labels, from one pass.
 
-    Each line is counted twice: once with its order and buyer, and once with its labels instead.
+    Each line is counted twice: once in full but without its labels, and once with only its labels
+    and revenue.
     """
-    roles = """stack(2, true, order_id, customer_id, NULL, NULL,
-                        false, NULL, NULL, category, segment)
-               AS (whole_shop, order_id, customer_id, category, segment)"""
+    shared = ["order_date", "revenue"]
+    masked = {
+        name: f"IF({'NOT ' if name in MIX_PREFIXES else ''}whole_shop, {name}, NULL)"
+        for name in lines.columns
+        if name not in shared
+    }
+    twice = lines.selectExpr("*", "explode(array(true, false)) AS whole_shop")
     keys = ["whole_shop", *MIX_PREFIXES]
-    others = [name for name in lines.columns if name not in ("order_id", "customer_id", *keys)]
-    days = materialize(_daily_measures(lines.selectExpr(*others, roles), keys))
+    days = materialize(_daily_measures(twice.select("whole_shop", *shared, *named(**masked)), keys))
     return days.where("whole_shop").drop(*keys), days.where("NOT whole_shop")
 
 

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.features.daily import DATE, SHOP
 from shoplens.forecasting.fitting import with_feature_vector
-from shoplens.functions.expressions import clipped, named, quoted
-from shoplens.functions.frames import constant_rows, stack
+from shoplens.functions.expressions import clipped, named
+from shoplens.functions.frames import constant_rows, long_form, stack
 from shoplens.sources.filesystem import child, read_text, write_text
 
 # The ridge penalty relative to the spread of revenue. The features are many and closely related,
@@ -72,7 +72,7 @@ class NextDayModel:
             "feature string, coefficient double",
         )
         spreads = (
-            table.unpivot([], [quoted(name) for name in self.predictors], "feature", "value")
+            long_form(table, self.predictors, "feature")
             .groupBy("feature")
             .agg(*named(deviation="stddev_pop(coalesce(value, 0))"))
         )

@@ -48,6 +48,18 @@ def by_dimension(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     return rows.unpivot(others, list(dimensions), "dimension", "label").where("label IS NOT NULL")
 
 
+def long_form(
+    rows: DataFrame, columns: Sequence[str], label: str, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Numeric columns as rows of their name, under ``label``, and their double ``value``.
+
+    ``unpivot`` compiles one projection per column, which is slow for hundreds; this needs one.
+    """
+    values = F.posexplode(F.array(*map(quoted, columns)).cast("array<double>"))
+    name = f"array({', '.join(map(literal, columns))})[pos] AS {label}"
+    return rows.select(*keep, values).selectExpr(*keep, name, "col AS value")
+
+
 def top_groups(
     groups: DataFrame, group: str, measure: str, k: int, lowest: bool = False
 ) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, NumericType, StringType
 
-from shoplens.functions.expressions import flag, graded, named, percent, quoted, total
+from shoplens.functions.expressions import flag, graded, literal, named, percent, quoted, total
 from shoplens.functions.frames import constant_rows, stack, stack_by
 
 # Distinct values above which a text column counts as high or medium cardinality.
@@ -41,13 +41,15 @@ def table_size(rows: DataFrame) -> DataFrame:
 
 def null_counts(rows: DataFrame) -> DataFrame:
     """Null count and percentage of every column, from one pass that shuffles only counters."""
-    names = rows.columns
-    positional = rows.toDF(*(f"c{position}" for position in range(len(names))))
+    positional = rows.toDF(*(f"c{position}" for position in range(len(rows.columns))))
     filled = ", ".join(f"count({name})" for name in positional.columns)
     counts = positional.selectExpr("count(*) AS row_count", f"array({filled}) AS filled")
     return counts.selectExpr("row_count", "posexplode(filled) AS (position, n)").select(
-        F.lit(names)[F.col("position")].alias("column_name"),
-        *named(null_count="row_count - n", null_pct=percent("row_count - n", "row_count")),
+        *named(
+            column_name=f"array({', '.join(map(literal, rows.columns))})[position]",
+            null_count="row_count - n",
+            null_pct=percent("row_count - n", "row_count"),
+        )
     )
 
 

@@ -16,12 +16,11 @@ from shoplens.functions.expressions import (
     literal,
     mean,
     named,
-    quoted,
     ratio,
     total,
     varies,
 )
-from shoplens.functions.frames import by_dimension, stack
+from shoplens.functions.frames import by_dimension, long_form, stack
 from shoplens.functions.joins import with_totals
 from shoplens.functions.quantiles import (
     QUARTILES,
@@ -75,12 +74,6 @@ def distinct_values(rows: DataFrame, column: str) -> DataFrame:
     return rows.select(column).distinct()
 
 
-def measure_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Numeric columns as rows of ``measure`` and non-null double ``value``."""
-    doubles = rows.select(*named(**{name: f"double({name})" for name in columns}))
-    return doubles.unpivot([], list(columns), "measure", "value").where("value IS NOT NULL")
-
-
 def describe_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column: count, mean, sample deviation, minimum, exact quartiles and maximum."""
     moments = _per_column(
@@ -92,7 +85,8 @@ def describe_numeric(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
         minimum="double(min({0}))",
         maximum="double(max({0}))",
     )
-    quartiles = exact_quantiles(measure_values(rows, columns), "value", ["measure"], **QUARTILES)
+    values = long_form(rows, columns, "measure")
+    quartiles = exact_quantiles(values, "value", ["measure"], **QUARTILES)
     return moments.join(quartiles.drop("n"), "measure", "left").select(
         "measure", "n", "mean", "stddev", "minimum", *QUARTILES, "maximum"
     )
@@ -235,15 +229,15 @@ def correlation_matrix(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 def target_correlations(rows: DataFrame, target: str, k: int = 30) -> DataFrame:
     """The ``k`` numeric columns most correlated with the target, ranked and graded."""
     features = [
-        quoted(field.name)
+        field.name
         for field in rows.schema
         if isinstance(field.dataType, NumericType) and field.name != target
     ]
     size = comparable("abs(correlation)")
     return (
-        rows.unpivot(target, features, "feature", "value")
+        long_form(rows, features, "feature", keep=[target])
         .groupBy("feature")
-        .agg(*named(correlation=correlation("double(value)", f"double({target})")))
+        .agg(*named(correlation=correlation("value", f"double({target})")))
         .where("correlation IS NOT NULL")
         .select(
             "feature",

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.features.daily import DATE, WARMUP_DAYS, drop_warmup, feature_table
-from shoplens.functions.expressions import literal, named, quoted
-from shoplens.functions.frames import stack
+from shoplens.functions.expressions import literal, named
+from shoplens.functions.frames import long_form, stack
 from shoplens.functions.joins import lookup
 from shoplens.operators import sales
 from shoplens.operators.profiling import null_counts
@@ -87,9 +87,9 @@ def forecast_feature_table(
     The wide table has a column per category and segment, whereas this form has a fixed schema.
     """
     wide = export_feature_table(spark, raw_dir, output_dir, train_end, warmup_days)
-    features = [quoted(name) for name in wide.columns if name != DATE]
+    features = [name for name in wide.columns if name != DATE]
     numeric = wide.withColumns({"_season": F.col("season"), "season": F.expr("double(NULL)")})
-    return numeric.unpivot([DATE, "_season"], features, "feature", "value").selectExpr(
+    return long_form(numeric, features, "feature", keep=[DATE, "_season"]).selectExpr(
         DATE, "feature", "value", "IF(feature = 'season', _season, NULL) AS text_value"
     )
 
