@@ -54,14 +54,16 @@ def salted_join(
 ) -> DataFrame:
     """Join with the facts of the ``hot`` keys spread out, and their dimension rows copied.
 
-    The salt is the number of the partition a fact comes from. It separates even identical rows,
-    and a task that is run again sends its rows to the same place.
+    The salt mixes the fact's first other column with the number of the partition it comes from.
+    That separates even identical rows, and unlike a random or running number it sends each row to
+    the same place when a lost task is run again.
     """
     if not hot:
         return facts.join(dimension, key, how)
     salts = shuffle_partitions(facts.sparkSession)
     is_hot = F.col(key).isin([value for value in hot if value is not None])
-    fact_salt = F.when(is_hot | F.isnull(key), F.spark_partition_id() % salts).otherwise(0)
+    scatter = F.hash(F.spark_partition_id(), *facts.drop(key).columns[:1])
+    fact_salt = F.when(is_hot | F.isnull(key), F.pmod(scatter, salts)).otherwise(0)
     last_salt = F.when(is_hot, salts - 1).otherwise(0)
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return facts.withColumn("_salt", fact_salt).join(copies, [key, "_salt"], how).drop("_salt")

@@ -43,23 +43,26 @@ def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
     return filesystem.child(folder, f"{name}.{file_format}")
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True
+) -> DataFrame:
     """Read headed CSV, in which an empty field is null.
 
     With a schema, columns are matched by name, and a missing column or a value that does not
-    parse is an error. Without one, types are inferred in an extra pass.
+    parse is an error. Without one, types are inferred in an extra pass. If no value holds
+    ``line_breaks``, say so: only then can many tasks share one large file.
     """
     if not filesystem.exists(spark, path):
         raise MissingTableError(f"Missing table {path}")
     reader = spark.read.options(**CSV_DIALECT, mode="FAILFAST")
     if schema is None:
-        return reader.csv(path, inferSchema=True, multiLine=True)
+        return reader.csv(path, inferSchema=True, multiLine=line_breaks)
     header = reader.csv(path).columns
     _require_columns(path, schema, header)
     declared = {field.name: field.dataType for field in schema}
     stored = StructType([StructField(name, declared.get(name, StringType())) for name in header])
     has_text = any(isinstance(field.dataType, StringType) for field in stored)
-    rows = reader.csv(path, schema=stored, multiLine=has_text, enforceSchema=False)
+    rows = reader.csv(path, schema=stored, multiLine=line_breaks and has_text, enforceSchema=False)
     return rows.selectExpr(*map(quoted, schema.names))
 
 

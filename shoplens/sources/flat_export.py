@@ -24,6 +24,9 @@ COLUMN_NAMES = {
 }
 ADDED_ON_LOAD = ("line_no", "loaded_at")
 
+# Only these hold text that may span lines. The others are read in parallel however large a file is.
+FREE_TEXT_TABLES = ("products", "promotions", "order_returns", "reviews")
+
 
 def load_flat_export(spark: SparkSession, folder: str) -> Dataset:
     """The export as raw tables, with the reported daily sales if it includes them.
@@ -45,7 +48,7 @@ def _read(spark: SparkSession, folder: str, name: str, schema: StructType) -> Da
     renames = COLUMN_NAMES.get(name, {})
     exported = {renames.get(column, column): schema[column].dataType for column in columns}
     path = table_path(folder, FILE_NAMES.get(name, name), "csv")
-    return read_csv(spark, path, schema_of(**exported)).toDF(*columns)
+    return read_csv(spark, path, schema_of(**exported), name in FREE_TEXT_TABLES).toDF(*columns)
 
 
 def _with_line_numbers(items: DataFrame) -> DataFrame:

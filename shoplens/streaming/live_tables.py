@@ -34,6 +34,17 @@ def adding_up(*keys: str, **others: str) -> Combine:
     return combine
 
 
+def first_sightings(stream: DataFrame) -> DataFrame:
+    """Each distinct row of a stream once, in the batch that first brings it.
+
+    ``dropDuplicates`` would shuffle every copy of a row to one task. An aggregation merges them
+    beforehand, and the batch's start time, which a replayed batch keeps, tells new rows from old.
+    """
+    stamped = stream.selectExpr("*", "current_timestamp() AS _batch")
+    seen = stamped.groupBy(*stream.columns).agg(*named(_is_new="min(_batch) = max(_batch)"))
+    return seen.where("_is_new").drop("_is_new")
+
+
 def maintain_daily_orders(
     orders: DataFrame, table_dir: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
@@ -51,14 +62,9 @@ def maintain_daily_orders(
             late_orders=flag("datediff(date(loaded_at), order_date) > 1"),
         ),
     )
-    first_sightings = (
-        dated.where("customer_id IS NOT NULL")
-        .select("order_date", "customer_id")
-        .dropDuplicates()
-        .selectExpr("order_date", "1 AS unique_customers")
-    )
+    newcomers = first_sightings(dated.select("order_date", "customer_id").dropna())
     return merge_stream(
-        stack([counters, first_sightings]),
+        stack([counters, newcomers.selectExpr("order_date", "1 AS unique_customers")]),
         MergeTable(orders.sparkSession, table_dir, "year(order_date)"),
         lambda batch: _totals(batch, "order_date"),
         adding_up("order_date"),
@@ -69,7 +75,7 @@ def maintain_daily_orders(
 def maintain_daily_returns(
     returns: DataFrame, products: DataFrame, table_dir: str, trigger: Trigger = CATCH_UP
 ) -> StreamingQuery:
-    """Keep returns, units and refunds per date and category, counting each return id once."""
+    """Keep returns, units and refunds per date and category, counting a resent return once."""
 
     def per_category(batch: DataFrame) -> DataFrame:
         counters = batch.selectExpr(
@@ -84,7 +90,7 @@ def maintain_daily_returns(
         return _totals(known, "return_date", "category")
 
     return merge_stream(
-        returns.where("return_date IS NOT NULL").dropDuplicates(["return_id"]),
+        first_sightings(returns.where("return_date IS NOT NULL").drop("order_id", "return_reason")),
         MergeTable(returns.sparkSession, table_dir, "year(return_date)"),
         per_category,
         adding_up("return_date", "category"),

@@ -59,6 +59,12 @@ def test_salted_lookup_splits_the_hot_keys(wide_spark):
     assert largest_partition(lookup(facts, dimension, "key")) < FACT_ROWS / 10
 
 
+def test_identical_rows_are_split_too(wide_spark):
+    facts, dimension = skewed_tables(wide_spark)
+    joined = lookup(facts.select("key"), dimension, "key").where("key = 7")
+    assert joined.select(F.spark_partition_id()).distinct().count() > 8
+
+
 def test_small_dimension_is_broadcast_unsalted(spark):
     plan = plan_of(lookup(*skewed_tables(spark), "key"))
     assert "BroadcastHashJoin" in plan and "_salt" not in plan

@@ -9,7 +9,7 @@ from shoplens.functions.frames import constant_rows
 from shoplens.sources import filesystem
 from shoplens.streaming import backfill, live_tables
 from shoplens.streaming.category_sales import CategorySales
-from shoplens.streaming.feeds import STATE_SETTINGS, read_feed
+from shoplens.streaming.feeds import CATCH_UP, STATE_SETTINGS, read_feed
 from shoplens.streaming.merge_table import MergeTable
 from tests.comparison import rows_of
 from tests.made_up_shop import arrow_table, records, table, write_shop
@@ -81,6 +81,16 @@ def test_daily_orders_survive_a_stop_and_count_late_customers_once(
     assert not any(spark.conf.get(setting, None) for setting in STATE_SETTINGS)
 
 
+def test_copies_in_a_stream_are_merged_before_the_shuffle(spark, tmp_path, capsys):
+    land(tmp_path, "shipments", "order_id", *[(1,)] * 500)
+    distinct = live_tables.first_sightings(read_feed(spark, f"{tmp_path}/shipments", "shipments"))
+    query = distinct.writeStream.format("noop").outputMode("update").trigger(**CATCH_UP).start()
+    query.awaitTermination()
+    query.explain()
+    assert "partial_min" in capsys.readouterr().out.partition("Exchange")[2]
+    assert query.lastProgress.sink.numOutputRows == 1
+
+
 def test_return_sent_again_after_a_restart_counts_once(spark, tmp_path):
     columns, target = "return_id product_id return_date refund_amount", str(tmp_path / "table")
     products = table(spark, "products", "product_id category", (1, "Knitwear"))
