@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 import sys
 from collections.abc import Sequence
 from datetime import date
@@ -25,6 +26,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     """Run one command, and return its exit status."""
     arguments = vars(build_parser().parse_args(argv))
     command, save_to, rows = (arguments.pop(name) for name in ("command", "save_to", "rows"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("shoplens").setLevel(logging.INFO)
     spark = build_session()
     try:
         if save_to and filesystem.exists(spark, save_to):

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from shoplens.features.daily import DATE
 from shoplens.forecasting.horizon import (
+    TARGETS,
     Outlook,
     ShapeModel,
     autoregressive_model,
@@ -21,6 +22,7 @@ from shoplens.forecasting.horizon import (
 from shoplens.functions.expressions import literal, named
 from shoplens.functions.frames import stack
 from shoplens.session import run_together
+from shoplens.sources.scratch import materialize
 
 FOLD = timedelta(days=365)
 
@@ -62,12 +64,12 @@ def tune(
         rows.where(f"{DATE} <= {literal(cut + FOLD)}").selectExpr("*", f"{index} AS candidate")
         for (index, cut), rows in run_together(spark, fits).items()
     )
+    # Single precision drops the last digits, which depend on the order of summation.
     scores = (
         forecasts.join(calendar.select(DATE, "revenue"), DATE)
         .groupBy("candidate")
         .agg(*named(rmse="float(sqrt(avg(pow(forecast - revenue, 2))))"))
     )
-    # Single precision drops the last digits, which depend on the order of summation.
     errors = dict.fromkeys(range(len(candidates)), 0.0) | dict(scores.collect())
 
     winners: dict[str, int] = {}
@@ -78,3 +80,44 @@ def tune(
         Trial(model, errors[index], merit.get(index, 0) / sum(merit.values()))
         for index, model in enumerate(candidates)
     ]
+
+
+def blend(
+    calendar: DataFrame,
+    members: Sequence[tuple[ShapeModel, float]],
+    train_end: date,
+    history_end: date,
+) -> DataFrame:
+    """The weighted forecast of revenue and cost for every day after ``train_end``.
+
+    Days through ``history_end`` are the ``validation`` split, forecast from ``train_end``. Later
+    days are the ``test`` split, forecast from ``history_end``. The members, one per family, also
+    show their own revenue forecasts.
+    """
+    spark = calendar.sparkSession
+    is_past = f"{DATE} <= {literal(history_end)}"
+    splits = {train_end: is_past, history_end: f"NOT {is_past}"}
+    views = {key: partial(Outlook.at, calendar, *key) for key in product(TARGETS, splits)}
+    outlooks = run_together(spark, views)
+    fits = {
+        (f"{model.family}_{target}", cut): partial(outlook.forecast, model)
+        for model, _ in members
+        for (target, cut), outlook in outlooks.items()
+    }
+    forecasts = [
+        rows.where(splits[cut]).withColumnRenamed("forecast", name)
+        for (name, cut), rows in run_together(spark, fits).items()
+    ]
+    actuals = calendar.where(f"{DATE} > {literal(train_end)} AND {is_past}").select(DATE, *TARGETS)
+
+    def weighted(target: str) -> str:
+        return " + ".join(f"{weight}D * max({model.family}_{target})" for model, weight in members)
+
+    columns = named(
+        split_name=f"IF({is_past}, 'validation', 'test')",
+        **{f"actual_{target}": f"max({target})" for target in TARGETS},
+        **{f"forecast_{target}": weighted(target) for target in TARGETS},
+        **{f"{model.family}_revenue": f"max({model.family}_revenue)" for model, _ in members},
+    )
+    days = stack([actuals, *forecasts]).groupBy(DATE).agg(*columns)
+    return materialize(days.withColumnRenamed(DATE, "forecast_date"))

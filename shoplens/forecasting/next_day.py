@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.features.daily import DATE, SHOP
 from shoplens.forecasting.fitting import with_feature_vector
-from shoplens.functions.expressions import clipped, named
+from shoplens.functions.expressions import clipped, comparable, named
 from shoplens.functions.frames import constant_rows, long_form, stack
+from shoplens.functions.windows import over
 from shoplens.sources.filesystem import child, read_text, write_text
 
 # The ridge penalty relative to the spread of revenue. The features are many and closely related,
@@ -79,3 +80,22 @@ class NextDayModel:
         return coefficients.join(spreads, "feature", "left").selectExpr(
             "feature", "coefficient", "abs(coefficient) * coalesce(deviation, 0) AS contribution"
         )
+
+
+def rank_contributions(contributions: DataFrame, keep_share: float) -> DataFrame:
+    """Rank features by ``importance``, their share of all contributions.
+
+    The strongest ones that it takes to reach ``keep_share`` are marked ``is_kept``.
+    """
+    share = ratio("contribution", f"sum(contribution) {over()}")
+    strongest_first = over(order=f"{comparable('importance')} DESC, feature")
+    return (
+        contributions.selectExpr("*", f"coalesce({share}, 0) AS importance")
+        .selectExpr(
+            "feature",
+            f"row_number() {strongest_first} AS feature_rank",
+            "coefficient", "contribution", "importance",
+            f"sum(importance) {strongest_first} AS cumulative_importance",
+        )
+        .selectExpr("*", f"cumulative_importance - importance < {keep_share} AS is_kept")
+    )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -11,6 +12,8 @@ from shoplens.functions.expressions import holds, quoted
 from shoplens.functions.sizing import fits_broadcast
 from shoplens.session import shuffle_partitions
 
+logger = logging.getLogger(__name__)
+
 # Hot keys are spotted on this fraction of the key column. It decides only how rows are routed;
 # every row is joined either way.
 PROBE_FRACTION = 0.01
@@ -61,6 +64,7 @@ def salted_join(
     if not hot:
         return facts.join(dimension, key, how)
     salts = shuffle_partitions(facts.sparkSession)
+    logger.info("Splitting %d hot value(s) of %s into %d parts each", len(hot), key, salts)
     is_hot = F.col(key).isin([value for value in hot if value is not None])
     scatter = F.hash(F.spark_partition_id(), *facts.drop(key).columns[:1])
     fact_salt = F.when(is_hot | F.isnull(key), F.pmod(scatter, salts)).otherwise(0)

@@ -128,7 +128,8 @@ def histogram(rows: DataFrame, column: str, bins: int | None = 50, weight: str =
     else:
         last_bin, width = f"IF(high > low, {bins - 1}, 0)", f"double(high - low) / {bins}"
         if isinstance(values.schema["value"].dataType, DoubleType | FloatType):
-            step = f"floor((value - low) / (high - low) * {bins})"
+            # The nudge keeps a value that lies on an edge on paper from falling just short of it.
+            step = f"floor((value - low) / (high - low) * {bins} + 5e-12)"
         else:
             step = f"((value - low) * {bins}L) div (high - low)"
         position = f"IF(high > low, least({step}, {bins - 1}), 0)"

@@ -26,13 +26,7 @@ REPORT_SCHEMA = "check_id string, description string, value bigint, passed boole
 PROFIT_TOLERANCE = 0.01
 
 # What a missing table, a missing column and an unreadable file raise.
-CHECK_ERRORS = (
-    MissingTableError,
-    MissingColumnError,
-    AttributeError,
-    PySparkException,
-    Py4JJavaError,
-)
+CHECK_ERRORS = (KeyError, MissingTableError, MissingColumnError, PySparkException, Py4JJavaError)
 
 Subject = Callable[[Dataset, Dataset], DataFrame]
 
@@ -198,7 +192,7 @@ def validation_report(
 def _run(checks: Sequence[Check], layer: Dataset, raw: Dataset) -> list[tuple]:
     subject = checks[0].subject
     try:
-        rows = getattr(layer, subject) if isinstance(subject, str) else subject(layer, raw)
+        rows = layer[subject] if isinstance(subject, str) else subject(layer, raw)
         conditions = [check.condition(rows) for check in checks]
         # The filter changes no count, but lets Spark drop innocent rows ahead of the joins.
         suspects = rows.where(reduce(operator.or_, conditions))

@@ -4,26 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date, timedelta
-from functools import partial
-from itertools import product
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.features.daily import DATE, drop_warmup, feature_table, predictor_columns
 from shoplens.forecasting import ensemble, horizon
 from shoplens.forecasting.fitting import forecast_errors
-from shoplens.forecasting.horizon import TARGETS, Outlook, ShapeModel
 from shoplens.forecasting.monthly import seasonal_forecast
-from shoplens.forecasting.next_day import NextDayModel
+from shoplens.forecasting.next_day import NextDayModel, rank_contributions
 from shoplens.functions.calendar import day_range
-from shoplens.functions.expressions import comparable, literal, named, ratio
-from shoplens.functions.frames import constant_rows, side_by_side, stack
+from shoplens.functions.expressions import literal, named
+from shoplens.functions.frames import constant_rows, side_by_side
 from shoplens.functions.joins import lookup, with_totals
-from shoplens.functions.windows import over
 from shoplens.operators.sales import daily_sales, dated_through, delivered_orders, sales_lines
 from shoplens.periods import FORECAST_DAYS, HISTORY_END, TRAIN_END
 from shoplens.plans.outputs import output_folder
-from shoplens.session import run_together
 from shoplens.sources.dataset import load_dataset
 from shoplens.sources.files import store_table, table_path, write_csv
 from shoplens.sources.filesystem import child
@@ -49,7 +44,7 @@ def revenue_forecast(
     """
     folder = output_folder(spark, raw_dir, output_dir, "forecast")
     calendar = _planning_calendar(spark, raw_dir, train_end, history_end + timedelta(days))
-    forecasts = _blend(calendar, [(horizon.seasonal_model(), 1.0)], train_end, history_end)
+    forecasts = ensemble.blend(calendar, [(horizon.seasonal_model(), 1.0)], train_end, history_end)
     _publish(forecasts, folder, ["forecast_revenue"])
     return forecasts.drop("seasonal_revenue")
 
@@ -78,7 +73,7 @@ def tuned_forecast_ensemble(
     )
     store_table(scores.coalesce(1), table_path(folder, "tuning"))
     members = [(model, weight) for model, _, weight in trials if weight]
-    forecasts = _blend(calendar, members, train_end, history_end)
+    forecasts = ensemble.blend(calendar, members, train_end, history_end)
     _publish(forecasts, folder, ["forecast_revenue", *(f"{m.family}_revenue" for m, _ in members)])
     return forecasts
 
@@ -130,19 +125,7 @@ def forecast_feature_importance(
     folder = output_folder(spark, raw_dir, output_dir, "importance")
     training, validation = _feature_split(spark, raw_dir, train_end, history_end)
     full = NextDayModel.fit(training, predictor_columns(training))
-    share = f"coalesce({ratio('contribution', f'sum(contribution) {over()}')}, 0)"
-    strongest_first = over(order=f"{comparable('importance')} DESC, feature")
-    ranked = materialize(
-        full.contributions(training)
-        .selectExpr("*", f"{share} AS importance")
-        .selectExpr(
-            "feature",
-            f"row_number() {strongest_first} AS feature_rank",
-            "coefficient", "contribution", "importance",
-            f"sum(importance) {strongest_first} AS cumulative_importance",
-        )
-        .selectExpr("*", f"cumulative_importance - importance < {keep_share} AS is_kept")
-    )
+    ranked = materialize(rank_contributions(full.contributions(training), keep_share))
     kept = [row.feature for row in ranked.where("is_kept").select("feature").collect()]
     pruned = NextDayModel.fit(training, sorted(kept))
     pruned.save(spark, child(folder, "model"))
@@ -181,40 +164,6 @@ def _planning_calendar(spark: SparkSession, raw_dir: str, train_end: date, last:
     return horizon.planning_calendar(daily_sales(data), data.promotions, train_end + ONE_DAY, last)
 
 
-def _blend(
-    calendar: DataFrame,
-    members: Sequence[tuple[ShapeModel, float]],
-    train_end: date,
-    history_end: date,
-) -> DataFrame:
-    """Fit every weighted member for both targets and both splits, and return a row per day."""
-    spark = calendar.sparkSession
-    setups = list(product(TARGETS, (train_end, history_end)))
-    outlooks = run_together(spark, {key: partial(Outlook.at, calendar, *key) for key in setups})
-    fits = {
-        (f"{model.family}_{target}", cut): partial(outlooks[target, cut].forecast, model)
-        for (model, _), (target, cut) in product(members, setups)
-    }
-    is_past = f"{DATE} <= {literal(history_end)}"
-    forecasts = [
-        rows.where(is_past if cut < history_end else "true").withColumnRenamed("forecast", name)
-        for (name, cut), rows in run_together(spark, fits).items()
-    ]
-    actuals = calendar.where(f"{DATE} > {literal(train_end)} AND {is_past}").select(DATE, *TARGETS)
-
-    def blended(target: str) -> str:
-        return " + ".join(f"{weight}D * max({model.family}_{target})" for model, weight in members)
-
-    days = stack([actuals, *forecasts]).groupBy(DATE)
-    columns = named(
-        split_name=f"IF({is_past}, 'validation', 'test')",
-        **{f"actual_{target}": f"max({target})" for target in TARGETS},
-        **{f"forecast_{target}": blended(target) for target in TARGETS},
-        **{f"{model.family}_revenue": f"max({model.family}_revenue)" for model, _ in members},
-    )
-    return materialize(days.agg(*columns).withColumnRenamed(DATE, "forecast_date"))
-
-
 def _publish(forecasts: DataFrame, folder: str, revenue_columns: Sequence[str]) -> None:
     actuals = dict.fromkeys(revenue_columns, "actual_revenue") | {"forecast_cogs": "actual_cogs"}
     future = forecasts.where("split_name = 'test'").select(

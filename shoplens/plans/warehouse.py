@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Sequence
 from functools import partial
 
@@ -19,6 +20,8 @@ from shoplens.sources.dataset import Dataset, load_dataset
 from shoplens.sources.files import load_stored_table, store_table, table_path
 from shoplens.sources.schemas import CLEANED_SCHEMAS
 
+logger = logging.getLogger(__name__)
+
 MARTS: dict[str, Callable[[Dataset], DataFrame]] = {
     "transaction_master": marts.transaction_master,
     "returns_enriched": marts.returns_enriched,
@@ -146,14 +149,19 @@ def _run_stages(
     The note is claimed before anything is written, so an older run cannot be resumed on top of a
     newer one's tables.
     """
-    finished = 0
+
+    def note(finished: int) -> None:
+        filesystem.write_text(spark, progress_file, f"{finished} stages of {run_id or ''}")
+
+    skipped = 0
     if run_id and filesystem.exists(spark, progress_file):
         count, _, owner = filesystem.read_text(spark, progress_file).partition(" stages of ")
-        finished = int(count) if owner == run_id else 0
-    for done in range(finished, len(stages) + 1):
-        filesystem.write_text(spark, progress_file, f"{done} stages of {run_id or ''}")
-        if done < len(stages):
-            stages[done]()
+        skipped = int(count) if owner == run_id else 0
+    note(skipped)
+    for number, stage in enumerate(stages[skipped:], start=skipped + 1):
+        logger.info("Stage %d of %d: %s", number, len(stages), stage.__name__)
+        stage()
+        note(number)
 
 
 def _output_row(stage: str, name: str, rows: DataFrame) -> DataFrame:

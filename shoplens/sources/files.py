@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Mapping, Sequence
 from functools import lru_cache, partial
 
@@ -13,6 +14,8 @@ from shoplens.functions.expressions import quoted
 from shoplens.session import run_together
 from shoplens.sources import filesystem
 
+logger = logging.getLogger(__name__)
+
 # RFC 4180 quoting, with outer white space and microseconds preserved.
 CSV_DIALECT = {
     "header": "true",
@@ -74,6 +77,7 @@ def write_csv(rows: DataFrame, path: str) -> None:
         timestampNTZFormat=CSV_TIMESTAMP_FORMAT,
         maxRecordsPerFile=CSV_ROWS_PER_FILE,
     ).csv(path)
+    logger.info("Exported %s", path)
 
 
 def read_parquet(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
@@ -106,6 +110,7 @@ def store_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) ->
     writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
     writer.parquet(path, partitionBy=list(partition_by) or None, compression="zstd")
     filesystem.create_text(spark, filesystem.child(path, SCHEMA_FILE), rows.schema.json())
+    logger.info("Stored %s", path)
     return _read_as(spark, path, rows.schema)
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import logging
 import re
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
@@ -15,6 +16,8 @@ from shoplens.sources import filesystem
 from shoplens.sources.files import MissingTableError
 from shoplens.sources.filesystem import NewFolder, child
 
+logger = logging.getLogger(__name__)
+
 PARTITION = "part"
 
 Combine = Callable[[DataFrame, DataFrame], DataFrame]
@@ -69,6 +72,7 @@ class MergeTable:
             # A stateful stream needs its batch consumed even when the batch is then skipped.
             touched = {row[0] for row in changes.selectExpr(partition).distinct().collect()}
             if batch in self.applied_batches:
+                logger.info("Batch %s is already in %s", batch, self.path)
                 return
             merged = combine(self._scan(before, touched), changes)
             rewritten = self._write(merged.selectExpr("*", partition)) if touched else {}
@@ -79,6 +83,7 @@ class MergeTable:
         commit = self._commit_file(len(self.applied_batches), batch)
         filesystem.create_text(self.spark, commit, json.dumps(vars(after)))
         self.applied_batches.append(batch)
+        logger.info("Merged batch %s into %d partition(s) of %s", batch, len(touched), self.path)
         self._discard_unused({*before.folders.values(), *after.folders.values()})
 
     def _commit_file(self, number: int, batch: str) -> str:
