@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.features.daily import DATE, SHOP
 from shoplens.forecasting.fitting import with_feature_vector
-from shoplens.functions.expressions import clipped, comparable, named
+from shoplens.functions.expressions import clipped, comparable, named, ratio
 from shoplens.functions.frames import constant_rows, long_form, stack
 from shoplens.functions.windows import over
 from shoplens.sources.filesystem import child, read_text, write_text

@@ -42,10 +42,12 @@ def side_by_side(*totals: DataFrame) -> DataFrame:
 def by_dimension(rows: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """Repeat rows per label column, as ``dimension`` and ``label``, leaving out null labels.
 
-    One aggregation then serves all the dimensions in a single pass.
+    One aggregation then serves all the dimensions in a single pass. Unlike ``unpivot``, this keeps
+    the rows' partitioning known, which can save that aggregation a shuffle.
     """
-    others = [name for name in rows.columns if name not in dimensions]
-    return rows.unpivot(others, list(dimensions), "dimension", "label").where("label IS NOT NULL")
+    pairs = ", ".join(f"{literal(name)}, {name}" for name in dimensions)
+    repeated = rows.selectExpr("*", f"stack({len(dimensions)}, {pairs}) AS (dimension, label)")
+    return repeated.drop(*dimensions).where("label IS NOT NULL")
 
 
 def long_form(

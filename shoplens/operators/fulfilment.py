@@ -78,13 +78,13 @@ def rating_by_delivery_time(
 ) -> DataFrame:
     """The mean rating per number of delivery days, where there are enough ratings.
 
-    Every shipment row of an order counts with every rating of it. Both sides are counted per order
-    first, so repeats multiply numbers, not rows.
+    Every copy of an order's shipment counts with every rating of it. Both sides are counted per
+    order first, so repeats multiply numbers, not rows.
     """
     parcels = (
         shipments.where(f"{DELIVERY_DAYS} BETWEEN 0 AND {max_days}")
-        .groupBy("order_id", *named(delivery_days=DELIVERY_DAYS))
-        .agg(*named(parcels="count(*)"))
+        .groupBy("order_id")
+        .agg(*named(delivery_days=f"max({DELIVERY_DAYS})", parcels="count(*)"))
     )
     opinions = (
         reviews.where("rating IS NOT NULL")

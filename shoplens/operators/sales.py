@@ -45,22 +45,29 @@ def sales_lines(
     orders: DataFrame | None = None,
     products: DataFrame | None = None,
     carry: Sequence[str] = (),
+    joined_last: str = "order_id",
 ) -> DataFrame:
     """Order lines with their gross ``revenue``.
 
     With ``products`` they gain ``category``, ``segment``, ``unit_cost``, ``cogs`` and ``profit``,
     which are null for an unknown product. With ``orders`` only the lines of those orders remain,
-    with ``order_date``, ``customer_id`` and the columns in ``carry``. Orders are joined last, so
-    that totals per order can reuse the partitioning.
+    with ``order_date``, ``customer_id`` and the columns in ``carry``.
+
+    Large inputs stay partitioned by the key that is ``joined_last``, ``order_id`` or
+    ``product_id``, so totals or distinct counts on that key need no further shuffle.
     """
-    lines, amounts = items, {"revenue": GROSS_REVENUE}
+    joins, amounts = {}, {"revenue": GROSS_REVENUE}
     if products is not None:
         catalogue = products.selectExpr("product_id", "category", "segment", "cogs AS unit_cost")
-        lines = lookup(lines, catalogue, "product_id", keys_from=items)
+        joins["product_id"] = (catalogue, "left")
         amounts |= {"cogs": "quantity * unit_cost", "profit": "quantity * (unit_price - unit_cost)"}
     if orders is not None:
         headers = orders.selectExpr("order_id", "order_date", "customer_id", *carry)
-        lines = lookup(lines, headers, "order_id", "inner", keys_from=items)
+        joins["order_id"] = (headers, "inner")
+    lines = items
+    for key in sorted(joins, key=lambda key: key == joined_last):
+        dimension, how = joins[key]
+        lines = lookup(lines, dimension, key, how, keys_from=items)
     # The amounts are twice as wide as their factors, so they are derived after the shuffles.
     return lines.select("*", *named(**amounts))
 
@@ -76,7 +83,8 @@ def delivered_lines(
 def booked_lines(data: Dataset, with_products: bool = False) -> DataFrame:
     """The lines of all dated orders, whatever their status."""
     orders = data.shop_orders.where("order_date IS NOT NULL")
-    return sales_lines(data.order_items, orders, data.products if with_products else None)
+    products = data.products if with_products else None
+    return sales_lines(data.order_items, orders, products, joined_last="product_id")
 
 
 def paid_orders(orders: DataFrame, payments: DataFrame, keep_unpaid: bool = False) -> DataFrame:

@@ -8,7 +8,6 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.expressions import literal, named
-from shoplens.functions.joins import lookup
 from shoplens.operators.sales import sales_lines
 from shoplens.sources.files import store_table
 from shoplens.sources.filesystem import child
@@ -23,8 +22,8 @@ def sales_per_buyer(
 ) -> DataFrame:
     """Gross revenue, units and orders per day, category and customer, and any order columns."""
     # A batch holds few of the orders, so they narrow the lines before products are looked up.
-    lines = sales_lines(items, orders.where("order_date IS NOT NULL"), carry=by)
-    lines = lookup(lines, products.select("product_id", "category"), "product_id", keys_from=items)
+    dated = orders.where("order_date IS NOT NULL")
+    lines = sales_lines(items, dated, products, carry=by, joined_last="product_id")
     keys = named(sales_date="order_date", category="coalesce(category, 'Unknown')")
     return lines.groupBy(*keys, "customer_id", *by).agg(
         *named(revenue="sum(revenue)", units="sum(quantity)", n_orders="count(DISTINCT order_id)")

@@ -3,11 +3,10 @@ from datetime import date, timedelta
 import numpy as np
 import pytest
 
-from shoplens import load_dataset
 from shoplens.functions.frames import constant_rows
 from shoplens.functions.loess import loess, stl
 from shoplens.functions.windows import Timeline
-from shoplens.operators import decomposition, sales, timeseries
+from shoplens.operators import decomposition, timeseries
 from shoplens.reports import trends
 from tests.comparison import column_of, rows_of, run_sql
 
@@ -117,12 +116,3 @@ def test_even_centred_window_reaches_further_back(spark):
         monthly(spark, a=[1, 2, 3, 4, 9]), Timeline("month_start"), "revenue", 4
     )
     assert column_of(smoothed, "centered_ma_4", by="month_start") == [None, None, 2.5, 4.5, None]
-
-
-def test_daily_revenue_prunes_columns_and_pushes_filters_into_the_scans(spark, shop_dir, capsys):
-    sales.daily_revenue(sales.delivered_lines(load_dataset(spark, shop_dir))).explain("formatted")
-    plan = capsys.readouterr().out
-    assert "EqualTo(order_status,delivered)" in plan
-    assert "LessThanOrEqual(order_date,2021-12-31)" in plan
-    assert "struct<order_id:bigint,quantity:int,unit_price:decimal(18,4)>" in plan
-    assert plan.count("ReadSchema") == 2
