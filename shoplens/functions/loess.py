@@ -11,7 +11,7 @@ import math
 import numpy as np
 
 INNER_PASSES = 2
-ROBUSTNESS_PASSES = 10
+ROBUSTNESS_PASSES = 15
 
 
 def stl(

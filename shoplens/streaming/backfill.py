@@ -11,6 +11,7 @@ from shoplens.functions.expressions import literal
 from shoplens.functions.frames import presented
 from shoplens.functions.sizing import estimated_bytes
 from shoplens.operators.cleaning import without_cart_positions
+from shoplens.operators.sales import dated_through
 from shoplens.plans.outputs import output_folder
 from shoplens.sources.dataset import load_dataset
 from shoplens.sources.files import store_table, table_path
@@ -31,19 +32,21 @@ def incremental_sales_upsert(
     raw_dir: str,
     table_dir: str | None = None,
     monthly_from: date = MONTHLY_BATCHES_FROM,
+    last_batch: date = date.max,
 ) -> DataFrame:
     """Bring the stored daily sales per category up to date, and return the table.
 
     Orders are batched by the month in which they were loaded, so late orders change earlier days.
     All that were loaded before ``monthly_from`` form the first batch. Batches already in the table
-    are not read again, so run this once a month has closed.
+    are not read again, so while a month is still loading, make the one before the ``last_batch``.
     """
     raw = load_dataset(spark, raw_dir)
     sales = CategorySales(spark, output_folder(spark, raw_dir, table_dir, "category-sales"))
     applied = [date.fromisoformat(batch) for batch in sales.table.applied_batches]
     first_batch = (monthly_from - timedelta(days=1)).replace(day=1)
     batch = f"greatest(trunc(date(loaded_at), 'month'), {literal(first_batch)}) AS batch"
-    pending = raw.shop_orders.selectExpr("*", batch).where(~F.col("batch").isin(applied))
+    closed = dated_through(raw.shop_orders.selectExpr("*", batch), "batch", last_batch)
+    pending = closed.where(~F.col("batch").isin(applied))
 
     # One pass over the lines prepares every pending batch.
     prepared = store_table(

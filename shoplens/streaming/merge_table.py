@@ -61,6 +61,16 @@ class MergeTable:
             raise MissingTableError(f"No batch has been merged into {self.path} yet")
         return self._scan(version, version.folders)
 
+    def superseded_folders(self) -> list[str]:
+        """Data folders that the table no longer reads, for a retention policy to remove.
+
+        A writer clears away only its own, so those of earlier runs remain. Ask while none runs.
+        """
+        version = self._version_after(self._committed_batches())
+        in_use = set(version.folders.values()) if version else set()
+        names = filesystem.list_names(self.spark, child(self.path, "data"))
+        return [child(self.path, "data", name) for name in names if name not in in_use]
+
     def merge(self, batch: str, changes: DataFrame, combine: Combine) -> None:
         """Replace each partition that ``changes`` touch by ``combine(its rows, changes)``."""
         before = self._version_after(self.applied_batches) or _Version(

@@ -1,5 +1,6 @@
 from datetime import date
 from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -57,6 +58,9 @@ def test_merge_rewrites_only_touched_partitions_and_skips_repeats(spark, tmp_pat
     assert counters.applied_batches == ["a", "b", "c", "d", "e", "idle"]
     assert untouched in counters.read().inputFiles()
     assert len(list((tmp_path / "data").iterdir())) == 2
+    assert counters.superseded_folders() == []
+    merge("f", (25, 1))
+    assert counters.superseded_folders() == [str(Path(urlparse(untouched).path).parents[1])]
 
 
 def test_daily_orders_survive_a_stop_and_count_late_customers_once(
@@ -160,6 +164,8 @@ def test_category_sales_resume_and_count_a_returning_customer_once(
     stop_at_next_commit()
     with pytest.raises(OSError, match="made-up outage"):
         backfill.incremental_sales_upsert(spark, raw_dir, target)
+    so_far = backfill.incremental_sales_upsert(spark, raw_dir, target, last_batch=date(2022, 11, 1))
+    assert rows_of(so_far, "n_orders", "n_customers") == [(2, 1)]
     for _ in range(2):
         stored = backfill.incremental_sales_upsert(spark, raw_dir, target)
         assert rows_of(stored) == [(date(2022, 3, 1), "Unknown", 60, 6, 3, 2, date(2022, 12, 1))]
