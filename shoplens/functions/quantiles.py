@@ -39,21 +39,18 @@ def quantiles_of(distribution: SortedRows, **fractions: float) -> DataFrame:
     A quantile p lies at position p * (n - 1) among the sorted values, interpolated linearly. For
     decimal or integer values the interpolation stays in decimals. p may have up to four decimals.
     """
-    needed, quantiles = [], {}
+    places, quantiles = [], {}
     for name, fraction in fractions.items():
         parts, whole = Decimal(str(fraction)).as_integer_ratio()
         if not 0 <= parts <= whole or 10_000 % whole:
             raise ValueError(f"{name} must lie between 0 and 1, with at most four decimals")
-        at_lower, at_upper = (
-            _fills(f"({parts} * (seen_end - 1) + {slack}) div {whole}") for slack in (0, whole - 1)
-        )
-        lower, upper = (f"min(IF({test}, value, NULL))" for test in (at_lower, at_upper))
+        around = [f"({parts} * (seen_end - 1) + {slack}) div {whole}" for slack in (0, whole - 1)]
+        lower, upper = (f"min(IF(seen > {place}, value, NULL))" for place in around)
         between = f"int({parts} * (max(seen_end) - 1) % {whole}) * {1 / Decimal(whole):f}"
         quantiles[name] = f"{lower} + ({upper} - {lower}) * ({between})"
-        needed += [at_lower, at_upper]
+        places += around
     return (
-        distribution.running_totals(seen="weight")
-        .where(" OR ".join(needed))
+        distribution.at_places(places, "weight")
         .groupBy(*distribution.by)
         .agg(*named(n="coalesce(max(seen_end), 0)", **quantiles))
     )
@@ -64,8 +61,3 @@ def exact_quantiles(
 ) -> DataFrame:
     """Per group, the count ``n`` of non-null values and one exact quantile per keyword."""
     return quantiles_of(value_distribution(rows, value, by), **fractions)
-
-
-def _fills(place: str) -> str:
-    """Whether a value's run of copies covers a place in the sorted order, counted from 0."""
-    return f"(seen - weight <= {place} AND {place} < seen)"

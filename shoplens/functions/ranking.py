@@ -6,7 +6,7 @@ own, and then shifted by the totals of the slices before it.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
@@ -38,30 +38,45 @@ class SortedRows:
 
         An amount of ``"1"`` gives the rank and the number of rows. Amounts must not be null.
         """
-        place = [*self.by, SLICE]
-        slice_order = Timeline(SLICE, self.by)
-        sums = {name: f"sum({amount})" for name, amount in amounts.items()}
-        earlier = {
-            f"_before_{name}": f"coalesce(sum({name}) {slice_order.rows(None, -1)}, 0)"
-            for name in amounts
-        }
-        overall = {f"{name}_end": f"sum({name}) {slice_order.whole}" for name in amounts}
-        offsets = (
-            self.slices.groupBy(*place)
-            .agg(*named(**sums))
-            .select(*place, *named(**earlier, **overall))
-        )
+        return self._accumulate(amounts, self._offsets(amounts))
+
+    def at_places(self, places: Sequence[str], weight: str = "1") -> DataFrame:
+        """The rows that fill some places of the order, counted from 0, with ``seen`` and its end.
+
+        A row fills as many places as its weight, and ``seen`` is the running sum of the weights.
+        Places are expressions over ``seen_end``. Only the few slices that hold one are sorted.
+        """
+        amounts = {"seen": weight}
+
+        def holds_any(first: str, end: str) -> str:
+            return " OR ".join(f"({first} <= {place} AND {place} < {end})" for place in places)
+
+        slices = self._offsets(amounts).where(holds_any("_before_seen", "_before_seen + _own_seen"))
+        return self._accumulate(amounts, slices).where(holds_any(f"seen - {weight}", "seen"))
+
+    def _offsets(self, amounts: Mapping[str, str]) -> DataFrame:
+        """Per group and slice, the sums of the slice itself, of those before it and of all."""
+        slice_order, shifts = Timeline(SLICE, self.by), {}
+        for name in amounts:
+            earlier = f"sum(_own_{name}) {slice_order.rows(None, -1)}"
+            shifts[f"_before_{name}"] = f"coalesce({earlier}, 0)"
+            shifts[f"{name}_end"] = f"sum(_own_{name}) {slice_order.whole}"
+        sums = {f"_own_{name}": f"sum({amount})" for name, amount in amounts.items()}
+        per_slice = self.slices.groupBy(*self.by, SLICE).agg(*named(**sums))
+        return per_slice.select("*", *named(**shifts))
+
+    def _accumulate(self, amounts: Mapping[str, str], offsets: DataFrame) -> DataFrame:
         within_slice = (
-            Window.partitionBy(*place)
+            Window.partitionBy(*self.by, SLICE)
             .orderBy(*self.order_by)
             .rowsBetween(Window.unboundedPreceding, Window.currentRow)
         )
-        running = {
-            name: F.expr(sums[name]).over(within_slice) + F.expr(f"_before_{name}")
-            for name in amounts
-        }
-        shifted = with_totals(self.slices, materialize(offsets), place)
-        return shifted.withColumns(running).drop(SLICE, *earlier)
+        running = [
+            (F.expr(f"sum({amount})").over(within_slice) + F.col(f"_before_{name}")).alias(name)
+            for name, amount in amounts.items()
+        ]
+        shifted = with_totals(self.slices, materialize(offsets), [*self.by, SLICE])
+        return shifted.select(*self.rows.columns, *running, *(f"{name}_end" for name in amounts))
 
 
 def sort_rows(

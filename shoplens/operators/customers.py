@@ -74,23 +74,33 @@ def rfm_scores(orders: DataFrame, items: DataFrame, as_of: date = TRAIN_END) ->
     """Score each buyer of delivered orders from 1 to 4 on recency, frequency and gross spend.
 
     Recency is scored by value. Frequency and spend are scored by rank, ties going by customer id,
-    so their bands are equally filled even when most buyers ordered once.
+    so their bands are equally filled even when most buyers ordered once. No buyer needs a rank for
+    that: it is enough to find the three buyers at the quartiles, and to compare with them.
     """
-    profile = ["customer_id", "recency", "frequency", "monetary"]
-    measures = rfm_measures(orders, items, as_of).selectExpr(
-        *profile, "explode(map('f', frequency, 'm', monetary)) AS (measure, value)"
-    )
-    ordered = sort_rows(measures, ["value", "customer_id"], by=["measure"])
-    band = "int(greatest(1, (4 * (rank - 1) + rank_end - 2) div greatest(rank_end - 1, 1)))"
-    scores = {f"{name}_score": f"max(IF(measure = '{name}', {band}, NULL))" for name in "fm"}
-    scored = ordered.running_totals(rank="1").groupBy(*profile).agg(*named(**scores))
-    recency_edges = _recency_edges(ordered.rows.where("measure = 'f'"))
-    return with_totals(scored, recency_edges).selectExpr(
-        *profile,
-        f"{_quartile_score('recency', reverse=True)} AS r_score",
-        *scores,
-        "r_score + f_score + m_score AS rfm_score",
-        f"{first_match(SCORE_SEGMENTS, 'Lost')} AS segment",
+    measures = rfm_measures(orders, items, as_of)
+    both = "explode(map('frequency', frequency, 'monetary', monetary)) AS (measure, value)"
+    ordered = sort_rows(measures.selectExpr("*", both), ["value", "customer_id"], by=["measure"])
+    places = [f"{quarter} * (seen_end - 1) div 4" for quarter in (1, 2, 3)]
+    cuts, scores = {}, {}
+    for measure, score in (("frequency", "f_score"), ("monetary", "m_score")):
+        standing = f"struct({measure}, customer_id)"
+        at_quartiles = (
+            f"min(IF(measure = '{measure}' AND seen > {place}, {standing}, NULL))"
+            for place in places
+        )
+        cuts[f"{measure}_cuts"] = f"array({', '.join(at_quartiles)})"
+        passed = (flag(f"{measure}_cuts[{index}] < {standing}") for index in range(3))
+        scores[score] = f"1 + {' + '.join(passed)}"
+    buyers = ordered.rows.where("measure = 'frequency'")
+    limits = side_by_side(ordered.at_places(places).agg(*named(**cuts)), _recency_edges(buyers))
+    return with_totals(buyers, limits).select(
+        *measures.columns,
+        *named(
+            r_score=_quartile_score("recency", reverse=True),
+            **scores,
+            rfm_score="r_score + f_score + m_score",
+            segment=first_match(SCORE_SEGMENTS, "Lost"),
+        ),
     )
 
 

@@ -53,7 +53,7 @@ def catalogue_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
 def order_measure_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary statistics and skewness of delivered training orders, with advice on a logarithm."""
     measures = ["revenue", "units", "cogs", "profit", "margin_pct"]
-    orders = materialize(_training_orders(load_dataset(spark, data_dir)).select(*measures))
+    orders = materialize(presented(_training_orders(load_dataset(spark, data_dir)), *measures))
     described = statistics.describe_numeric(orders, measures)
     return described.join(statistics.skew_profile(orders, measures), "measure")
 
