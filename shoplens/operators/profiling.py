@@ -88,8 +88,9 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _column_facts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Everything known about each column, from one count of every distinct cell.
 
-    The cells of one data type share a shuffle, whichever table they are from. They are counted
-    before it, so neither a frequent value nor a large table lands on one task.
+    The cells of one data type share a shuffle, whichever table they are from, and each column
+    of a columnar table is read once. Cells are counted before the shuffle, so neither a frequent
+    value nor a large table lands on one task.
     """
     catalogue, cells = [], defaultdict(list)
     for table, rows in tables.items():

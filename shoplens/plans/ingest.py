@@ -12,6 +12,7 @@ from shoplens.session import run_together
 from shoplens.sources.dataset import export_csv, load_dataset
 from shoplens.sources.files import store_tables
 from shoplens.sources.flat_export import load_flat_export
+from shoplens.sources.scratch import materialize
 
 
 def import_flat_export(spark: SparkSession, export_dir: str, raw_dir: str) -> DataFrame:
@@ -23,10 +24,15 @@ def import_flat_export(spark: SparkSession, export_dir: str, raw_dir: str) -> Da
 def csv_control_totals(spark: SparkSession, csv_dir: str, layer: str = "raw") -> DataFrame:
     """Load a folder of CSV tables under their declared schemas, and total every column.
 
-    All headers are checked up front, so a missing table or column stops the job at once.
+    A missing table or column, or a value that does not parse, stops the job. The totals are taken
+    type by type, so each table is parsed once into columnar form first.
     """
     data = load_dataset(spark, csv_dir, layer, file_format="csv")
-    return control_totals(run_together(spark, {name: partial(data.get, name) for name in data}))
+
+    def load(name: str) -> DataFrame:
+        return materialize(data[name])
+
+    return control_totals(run_together(spark, {name: partial(load, name) for name in data}))
 
 
 def load_csv_dataset(spark: SparkSession, raw_dir: str, csv_dir: str | None = None) -> DataFrame:
