@@ -7,21 +7,19 @@ from pyspark.sql import SparkSession
 from shoplens.sources import filesystem
 from shoplens.sources.scratch import scratch_folder
 
-OWNER_MARK = "_shoplens_output"
-
 
 def output_folder(spark: SparkSession, source_dir: str, chosen: str | None, purpose: str) -> str:
     """The caller's output folder, or a scratch folder if none is given.
 
-    A folder is accepted only if it does not hold the input, and is new, empty or marked as the
-    output of an earlier job.
+    A folder is accepted only if it does not hold the input, and is new, empty or marked as earlier
+    output for the same purpose.
     """
     if chosen is None:
         return scratch_folder(spark, purpose)
     filesystem.require_separate(spark, source_dir, chosen)
-    entries = filesystem.list_names(spark, chosen)
+    entries, mark = filesystem.list_names(spark, chosen), f"_shoplens-{purpose}"
     if not entries:
-        filesystem.write_text(spark, filesystem.child(chosen, OWNER_MARK), purpose)
-    elif OWNER_MARK not in entries:
+        filesystem.write_text(spark, filesystem.child(chosen, mark), "")
+    elif mark not in entries:
         raise ValueError(f"The output folder {chosen} holds other data; choose a new or empty one")
     return str(chosen)

@@ -139,7 +139,7 @@ def _read_as(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
 
 
 def _stored_schema(spark: SparkSession, path: str) -> StructType:
-    if filesystem.exists(spark, filesystem.child(path, "_temporary")):
+    if filesystem.is_being_written(spark, path):
         raise MissingTableError(f"Table {path} is being written, or was not written to the end")
     return spark.read.parquet(path).schema
 

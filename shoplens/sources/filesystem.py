@@ -19,6 +19,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_being_written(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a folder that a Spark write has begun and not committed."""
+    system, location = _resolve(spark, path)
+    is_folder = system.getFileStatus(location).isDirectory()
+    return is_folder and exists(spark, child(path, "_temporary"))
+
+
 def version_of(spark: SparkSession, path: str) -> tuple[int, int] | None:
     """The time of the last change and the length of a file or folder; None if it is missing."""
     system, location = _resolve(spark, path)

@@ -87,6 +87,11 @@ def test_folder_with_other_data_is_refused_as_output(spark, raw_dir, tmp_path):
         layers.clean_dataset(spark, raw_dir, str(tmp_path))
 
 
+def test_one_job_cannot_replace_the_output_of_another(spark, raw_dir, refreshed):
+    with pytest.raises(ValueError, match="holds other data"):
+        dashboard.prepare_dashboard_data(spark, raw_dir, str(refreshed[0] / "cleaned"))
+
+
 def test_cleaning_refuses_to_write_over_the_raw_layer(spark, raw_dir):
     with pytest.raises(ValueError, match="overwrite the input"):
         layers.clean_dataset(spark, raw_dir, raw_dir)

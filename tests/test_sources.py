@@ -99,6 +99,12 @@ def test_table_that_was_not_written_to_the_end_is_refused(spark, tmp_path):
         load_stored_table(spark, str(tmp_path / "t"))
 
 
+def test_table_with_an_uncommitted_write_is_refused(spark, tmp_path):
+    (tmp_path / "payments.parquet" / "_temporary").mkdir(parents=True)
+    with pytest.raises(MissingTableError, match="being written"):
+        load_dataset(spark, str(tmp_path))["payments"]
+
+
 def test_output_may_not_cover_the_input(spark, tmp_path):
     raw = f"{tmp_path}/raw"
     for target in (raw, f"file:{raw}/", str(tmp_path), f"{tmp_path}/x/../raw"):
