@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Hashable, Mapping, Sequence
+from math import ceil
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,12 @@ PROBE_FRACTION = 0.01
 # Milder skew is left to adaptive execution.
 MIN_HOT_SHARE = 0.001
 
+# A hot key is cut into parts that each fill this much of an average shuffle partition.
+PART_SIZE = 0.5
+
+# The shares found in each table, per key column, for as long as a job holds on to the table.
+_probed: WeakKeyDictionary[DataFrame, dict[str, dict[Hashable, float]]] = WeakKeyDictionary()
+
 
 def lookup(
     facts: DataFrame,
@@ -30,13 +38,14 @@ def lookup(
     how: str = "left",
     keys_from: DataFrame | None = None,
 ) -> DataFrame:
-    """Join many fact rows to the one dimension row of their key.
+    """Join many fact rows to the one or few dimension rows of their key.
 
     While either side is under the session's broadcast limit this is a plain join. Beyond it the
-    join shuffles, and each hot key, null included, is salted across all shuffle partitions.
+    join shuffles, and each hot key, null included, is salted in proportion to its share. The
+    dimension is sized as it is given, so select only the columns that are needed.
 
     ``keys_from`` is the stored table that the facts took their key from. Passing it lets the
-    search for hot keys scan one column instead of recomputing the facts.
+    search for hot keys scan one column, once, instead of recomputing the facts.
     """
     key_source = facts if keys_from is None else keys_from
     if fits_broadcast(dimension) or fits_broadcast(key_source):
@@ -44,18 +53,20 @@ def lookup(
     return salted_join(facts, dimension, key, hot_keys(key_source, key), how)
 
 
-def hot_keys(rows: DataFrame, key: str) -> list:
-    """The values of a key that would each fill half a shuffle partition or more."""
-    share = max(0.5 / shuffle_partitions(rows.sparkSession), MIN_HOT_SHARE)
-    counts = rows.select(key).sample(fraction=PROBE_FRACTION, seed=0).groupBy(key).count()
-    probed = with_totals(counts, counts.selectExpr("sum(count) AS probed"))
-    return [row[key] for row in probed.where(f"count >= {share} * probed").collect()]
+def hot_keys(rows: DataFrame, key: str) -> dict[Hashable, int]:
+    """The values of a key that are too frequent for one part, and how many parts each needs."""
+    known = _probed.setdefault(rows, {})
+    if key not in known:
+        known[key] = _large_shares(rows, key)
+    all_parts = shuffle_partitions(rows.sparkSession) / PART_SIZE
+    needed = {value: ceil(share * all_parts) for value, share in known[key].items()}
+    return {value: parts for value, parts in needed.items() if parts > 1}
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, key: str, hot: Sequence, how: str = "left"
+    facts: DataFrame, dimension: DataFrame, key: str, hot: Mapping[Hashable, int], how: str = "left"
 ) -> DataFrame:
-    """Join with the facts of the ``hot`` keys spread out, and their dimension rows copied.
+    """Join with the facts of each ``hot`` key spread over its parts, and its dimension row copied.
 
     The salt mixes the fact's first other column with the number of the partition it comes from.
     That separates even identical rows, and unlike a random or running number it sends each row to
@@ -63,14 +74,18 @@ def salted_join(
     """
     if not hot:
         return facts.join(dimension, key, how)
-    salts = shuffle_partitions(facts.sparkSession)
-    logger.info("Splitting %d hot value(s) of %s into %d parts each", len(hot), key, salts)
-    is_hot = F.col(key).isin([value for value in hot if value is not None])
+    logger.info("Splitting %d hot value(s) of %s into %d parts", len(hot), key, sum(hot.values()))
+    values = [value for value in hot if value is not None]
+    parts = F.when(F.isnull(key), hot.get(None, 1))
+    if values:
+        place = F.array_position(F.lit(values), F.col(key)) - 1
+        parts = parts.when(F.col(key).isin(values), F.lit([hot[v] for v in values])[place])
+    parts = parts.otherwise(1)
     scatter = F.hash(F.spark_partition_id(), *facts.drop(key).columns[:1])
-    fact_salt = F.when(is_hot | F.isnull(key), F.pmod(scatter, salts)).otherwise(0)
-    last_salt = F.when(is_hot, salts - 1).otherwise(0)
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return facts.withColumn("_salt", fact_salt).join(copies, [key, "_salt"], how).drop("_salt")
+    salted = facts.withColumn("_salt", F.pmod(scatter, parts))
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    # Spark's size estimate overlooks the copies, so it must not be free to broadcast them.
+    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
 
 def with_match_flag(rows: DataFrame, other: DataFrame, key: str, name: str) -> DataFrame:
@@ -96,3 +111,12 @@ def with_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> D
     group = f"struct({', '.join(by)}) AS _group"
     keyed_totals = totals.selectExpr("*", group).drop(*by)
     return rows.selectExpr("*", group).join(keyed_totals, "_group").drop("_group")
+
+
+def _large_shares(rows: DataFrame, key: str) -> dict[Hashable, float]:
+    """The estimated shares of a key's frequent values, the largest first."""
+    counts = rows.select(key).sample(fraction=PROBE_FRACTION, seed=0).groupBy(key).count()
+    probed = with_totals(counts, counts.selectExpr("sum(count) AS probed"))
+    frequent = probed.where(f"count > 1 AND count >= {MIN_HOT_SHARE} * probed")
+    shares = frequent.selectExpr(key, "count / probed AS share").collect()
+    return dict(sorted(map(tuple, shares), key=lambda pair: -pair[1]))
