@@ -2,43 +2,86 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
+from functools import wraps
+from typing import ParamSpec
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.sources.filesystem import NewFolder
 
+Arguments = ParamSpec("Arguments")
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The scratch tables of the innermost open scope.
+_scoped_tables: ContextVar[list[NewFolder] | None] = ContextVar("scoped_tables", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named in ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out, and then uses the temporary folder.
+    Only a single-process session may leave the setting out, and then uses the temporary folder.
     """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
     return f"file:{tempfile.gettempdir()}"
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """A new folder on shared storage that lasts until the application ends."""
-    folder = NewFolder(spark, shared_folder(spark), f"shoplens-{purpose}")
-    folder.discard_on_exit()
-    return folder.path
+    return _new_folder(spark, purpose).path
 
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once into a scratch table, which cuts their lineage.
 
     Unlike a checkpoint, a table lets each later pass read only the columns it needs, and tells the
-    optimizer its true size, so that it is broadcast exactly when it is small.
+    optimizer its true size, so that it is broadcast exactly when it is small. It lasts until the
+    surrounding ``scratch_scope`` ends, or else the application.
     """
     spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
-    rows.write.mode("append").parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    folder = _new_folder(spark, "rows")
+    if (tables := _scoped_tables.get()) is not None:
+        tables.append(folder)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Discard, on leaving the block, the tables that ``materialize`` made within it."""
+    tables: list[NewFolder] = []
+    token = _scoped_tables.set(tables)
+    try:
+        yield
+    finally:
+        _scoped_tables.reset(token)
+        for table in tables:
+            table.discard()
+
+
+def keeps_only_result(build: Callable[Arguments, DataFrame]) -> Callable[Arguments, DataFrame]:
+    """Make a function compute its result at once, and then discard its other scratch tables."""
+
+    @wraps(build)
+    def run(*args: Arguments.args, **kwargs: Arguments.kwargs) -> DataFrame:
+        caller = copy_context()
+        with scratch_scope():
+            return caller.run(materialize, build(*args, **kwargs))
+
+    return run
+
+
+def _new_folder(spark: SparkSession, purpose: str) -> NewFolder:
+    folder = NewFolder(spark, shared_folder(spark), f"shoplens-{purpose}")
+    folder.discard_on_exit()
+    return folder
