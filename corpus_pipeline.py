@@ -8,7 +8,6 @@ repeated rows in the second, long texts are read whole, and no documents give no
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shoplens.llm import decontamination, language, pii, simhash
 from shoplens.llm.corpus import read_table
@@ -38,13 +37,12 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row's ``token_ids``, none for a null text, and whether they decode to the text."""
-    tokenizer = default_tokenizer(spark)
-    encoded = docs.select("doc_id", "text", tokenizer.encode("text").alias("token_ids"))
-    return encoded.select(
+    tokens = default_tokenizer(spark).round_trip("text")
+    return docs.select("doc_id", "text", tokens.alias("tokens")).selectExpr(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        "token_ids",
-        (tokenizer.decode("token_ids") == F.coalesce("text", F.lit(""))).alias("lossless"),
+        "bigint(size(tokens.ids)) AS n_tokens",
+        "tokens.ids AS token_ids",
+        "tokens.decoded = ifnull(text, '') AS lossless",
     )
 
 

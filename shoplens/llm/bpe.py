@@ -9,8 +9,8 @@ from __future__ import annotations
 
 import json
 import re
+import struct
 import sys
-from array import array
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cache, cached_property, lru_cache
@@ -25,7 +25,7 @@ from tokenizers.pre_tokenizers import Split
 from shoplens.llm import arrays
 from shoplens.llm.bpe_codec import BacktrackingEncoder, OffsetDecoder
 from shoplens.llm.corpus import whole_text
-from shoplens.llm.words import code_points
+from shoplens.llm.words import LETTER_PLANES_END, code_points
 from shoplens.llm.workers import prepare_workers, size_cuts
 from shoplens.sources.filesystem import read_text
 
@@ -35,14 +35,16 @@ CLASS_PATTERNS = {LETTER: r"\p{L}+", NUMBER: r"\p{N}+", SPACE: r"\s+"}
 # The English endings that are pieces of their own.
 CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 
-# A worker remembers the ids of this many pieces, if they are no longer than this.
-KNOWN_PIECES = 1 << 17
+# A worker remembers the ids of this many pieces, if they are no longer than this: about 100 MB.
+KNOWN_PIECES = 1 << 19
 KNOWN_PIECE_BYTES = 64
 
 # How much a task encodes or decodes at a time.
 ENCODE_BYTES = 2 << 20
 DECODE_IDS = 1 << 18
 
+ID_BYTES = 4
+
 
 @dataclass
 class Vocabulary:
@@ -55,17 +57,8 @@ class Vocabulary:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        data, offsets = arrays.flat_bytes(texts)
-        edges = self._piece_edges(data, offsets)
-        pieces = arrays.binary_array(data, edges).dictionary_encode()
-        known, encode = self._known_pieces, self._encode_piece
-        encoded = [
-            known(piece) if len(piece) <= KNOWN_PIECE_BYTES else encode(piece)
-            for piece in pieces.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids, id_offsets = arrays.flat_bytes(pa.array(encoded, pa.binary()).take(pieces.indices))
-        text_offsets = id_offsets[np.searchsorted(edges, offsets)] // 4
-        return pa.ListArray.from_arrays(text_offsets, ids.view(np.int32))
+        cuts = size_cuts(texts, ENCODE_BYTES)
+        return pa.concat_arrays([self._encode_texts(texts[cut]) for cut in cuts])
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
@@ -88,9 +81,22 @@ class Vocabulary:
     def _known_pieces(self) -> Callable[[bytes], bytes]:
         return lru_cache(KNOWN_PIECES)(self._encode_piece)
 
+    def _encode_texts(self, texts: pa.Array) -> pa.Array:
+        data, offsets = arrays.flat_bytes(texts)
+        edges = self._piece_edges(data, offsets)
+        pieces = arrays.binary_array(data, edges).dictionary_encode()
+        known, encode = self._known_pieces, self._encode_piece
+        encoded = [
+            known(piece) if len(piece) <= KNOWN_PIECE_BYTES else encode(piece)
+            for piece in pieces.dictionary.to_numpy(zero_copy_only=False)
+        ]
+        ids, id_offsets = arrays.flat_bytes(pa.array(encoded, pa.binary()).take(pieces.indices))
+        text_offsets = id_offsets[np.searchsorted(edges, offsets)] // ID_BYTES
+        return pa.ListArray.from_arrays(text_offsets, ids.view("<i4"))
+
     def _encode_piece(self, piece: bytes) -> bytes:
         ids = [self.added[piece]] if piece in self.added else self._encoder.encode(piece)
-        return array("i", ids).tobytes()
+        return struct.pack(f"<{len(ids)}i", *ids)
 
     def _piece_edges(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where the pieces begin and end that no token crosses.
@@ -146,8 +152,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def bpe_encode(texts: pa.Array) -> pa.Array:
-            cuts = size_cuts(texts, ENCODE_BYTES)
-            return pa.concat_arrays([vocabulary.value.encode(texts[cut]) for cut in cuts])
+            return vocabulary.value.encode(texts)
 
         return bpe_encode(whole_text(text))
 
@@ -164,6 +169,24 @@ class Tokenizer:
 
         return bpe_decode(ids)
 
+    def round_trip(self, text: str, packed: bool = False) -> Column:
+        """A struct of a text's ``ids`` and the text ``decoded`` from them, made by one worker.
+
+        ``packed`` ids are little-endian 32-bit integers in a binary value, as in a training file.
+        """
+        vocabulary = self._vocabulary
+
+        @F.arrow_udf(f"ids {'binary' if packed else 'array<int>'}, decoded string")
+        def bpe_round_trip(texts: pa.Array) -> pa.Array:
+            id_lists = vocabulary.value.encode(texts)
+            decoded = vocabulary.value.decode(id_lists)
+            if packed:
+                ids, offsets = arrays.flat_lists(id_lists)
+                id_lists = arrays.binary_array(ids.astype("<u4", copy=False), ID_BYTES * offsets)
+            return pa.StructArray.from_arrays([id_lists, decoded], ["ids", "decoded"])
+
+        return bpe_round_trip(whole_text(text))
+
 
 def parse_vocabulary(description: str) -> Vocabulary:
     """Read the JSON of a byte-level BPE tokenizer, refusing options that would change its ids."""
@@ -199,7 +222,7 @@ def _printable_to_bytes() -> dict[int, int]:
 @cache
 def _character_classes() -> np.ndarray:
     """The class of every code point, by the Unicode version that ``tokenizers`` itself uses."""
-    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)]))
+    characters = "".join(map(chr, [*range(0xD800), *range(0xE000, LETTER_PLANES_END)]))
     classes = np.full(sys.maxunicode + 1, OTHER, np.uint8)
     for kind, pattern in CLASS_PATTERNS.items():
         for run, _ in Split(Regex(pattern), "removed", invert=True).pre_tokenize_str(characters):

@@ -8,10 +8,8 @@ from __future__ import annotations
 
 import logging
 import os
-from hashlib import sha256
 from pathlib import Path
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -121,13 +119,13 @@ def repeated_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's token count, with digests of its ids and of the text they decode to."""
-    tokenizer = default_tokenizer(spark)
+    tokens = default_tokenizer(spark).round_trip("text", packed=True)
     docs = read_table(spark, data_dir, "documents")
-    return docs.select("doc_id", tokenizer.encode("text").alias("ids")).select(
+    return docs.select("doc_id", tokens.alias("tokens")).selectExpr(
         "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_ids_sha256, "string")("ids").alias("ids_sha256"),
-        F.sha2(tokenizer.decode("ids"), 256).alias("decoded_sha256"),
+        f"length(tokens.ids) DIV {bpe.ID_BYTES} AS n_tokens",
+        "sha2(tokens.ids, 256) AS ids_sha256",
+        "sha2(tokens.decoded, 256) AS decoded_sha256",
     )
 
 
@@ -153,8 +151,3 @@ def pseudonym_secret(spark: SparkSession) -> str:
 
 def _listed(labels: str) -> str:
     return f"array_join(array_sort(array_distinct({labels})), ',')"
-
-
-def _ids_sha256(id_lists: pa.Array) -> pa.Array:
-    packed = (ids.values.to_numpy().astype("<u4") for ids in id_lists)
-    return pa.array([sha256(ids).hexdigest() for ids in packed], pa.string())
