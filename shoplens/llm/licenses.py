@@ -10,7 +10,6 @@ from __future__ import annotations
 from collections import defaultdict, deque
 from collections.abc import Iterable, Iterator, Sequence
 from functools import partial
-from itertools import zip_longest
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -119,16 +118,17 @@ class LicenseScanner:
 
     def _long_matches(self, statistics: Sequence[tuple[int, int, int]]) -> dict[int, list[_Chain]]:
         """By template, the matches that the next word does not extend, as chains of one link."""
-        matches = defaultdict(list)
-        for (stop, state, length), after in zip_longest(statistics, statistics[1:]):
-            if length < MIN_MATCH_WORDS and not self.automaton.completed[state]:
-                continue
-            extended = after and (after[0], after[2]) == (stop + 1, length + 1)
-            going_on = set(self.automaton.ends[after[1]]) if extended else ()
-            for template, end in self.automaton.ends[state]:
+        by_start = {}
+        for stop, state, longest in statistics:
+            places = self.automaton.places(state, longest, self.shortest)
+            for (template, end), length in places.items():
                 is_long = length >= min(MIN_MATCH_WORDS, self.sizes[template])
-                if template >= self.n_phrases and is_long and (template, end + 1) not in going_on:
-                    matches[template].append(_Chain(length, stop - length, stop, end))
+                if is_long and template >= self.n_phrases:
+                    match = _Chain(length, stop - length, stop, end)
+                    by_start[template, match.start, end - length] = match
+        matches = defaultdict(list)
+        for (template, _, _), match in sorted(by_start.items(), key=lambda entry: entry[1].stop):
+            matches[template].append(match)
         return matches
 
 

@@ -57,6 +57,16 @@ class SuffixAutomaton:
             if length >= at_least:
                 yield stop, state, length
 
+    def places(self, state: int, length: int, at_least: int) -> dict[tuple[int, int], int]:
+        """For a match, the length of its longest ending at each template and stop that has one."""
+        lengths: dict[tuple[int, int], int] = {}
+        for ending in self._chain(state):
+            if self.longest[ending] < at_least:
+                break
+            for place in self.ends[ending]:
+                lengths.setdefault(place, min(length, self.longest[ending]))
+        return lengths
+
     def _extend(self, last: int, word: bytes) -> int:
         if word in self.edges[last]:
             return self._exact_successor(last, word)
