@@ -78,10 +78,10 @@ def filter_urls(
     ``block_above`` allows. Other columns are ignored, and an empty table gives no rows.
     """
     url = F.coalesce("url", F.lit("")).alias("url")
-    ruled = apply_rules(pages.select("page_id", url), rules)
+    ruled = apply_rules(pages.select("page_id", url), rules).withColumn("url_key", _url_key())
     distinct = store(ruled.select("url", "verdict").distinct())
     model = train_url_model(distinct.where("verdict IS NOT NULL"), order, max_grams)
-    scored = lookup(ruled, score_urls(distinct.select("url"), model), "url")
+    scored = lookup(ruled, store(score_urls(distinct.select("url"), model)), "url_key")
     by_model = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", by_model)).select(
         "page_id", "url", "host", "path", "rule", "verdict", "score", "block_probability"
@@ -134,10 +134,14 @@ def train_url_model(examples: DataFrame, order: int, max_grams: int) -> UrlModel
 
 
 def score_urls(urls: DataFrame, model: UrlModel) -> DataFrame:
-    """Add ``score`` and ``block_probability`` to distinct rows with a ``url``."""
+    """Distinct rows with their ``score`` and ``block_probability``, and ``url_key`` for ``url``.
+
+    The key is a digest. The URL itself would be copied into the row of each of its characters.
+    """
     ratio = F.log(BLOCK) - F.log(ALLOW)
-    characters = character_probabilities(urls, model)
-    scores = characters.groupBy(urls.columns).agg(F.avg(ratio).alias("score"))
+    keyed = urls.withColumn("url_key", _url_key())
+    characters = character_probabilities(keyed, model)
+    scores = characters.groupBy(keyed.drop("url").columns).agg(F.avg(ratio).alias("score"))
     log_odds = model.slope * (F.col("score") - model.midpoint)
     return scores.withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
 
@@ -154,14 +158,15 @@ def character_probabilities(urls: DataFrame, model: UrlModel) -> DataFrame:
         F.struct(*(F.count_if(F.col(name) > 0).alias(name) for name in VERDICTS)).alias("kinds"),
     )
     uniform = dict.fromkeys(VERDICTS, F.lit(1 / ALPHABET_SIZE))
-    rows = _windows(urls, model.order).withColumns(uniform)
+    windows = _windows(urls, model.order)
+    rows = windows.withColumns(uniform)
     for size in range(model.order + 1):
         rows = (
             rows.withColumn("gram", F.right("window", F.lit(size + 1)))
             .withColumn("context", F.left("gram", F.lit(size)))
             .join(F.broadcast(grams), "gram", "left")
             .join(F.broadcast(contexts), "context", "left")
-            .select(*urls.columns, "window", *map(_interpolated, VERDICTS))
+            .select(*windows.columns, *map(_interpolated, VERDICTS))
         )
     return rows
 
@@ -177,7 +182,11 @@ def _windows(urls: DataFrame, order: int) -> DataFrame:
     """One row per character and for the end, with the ``order`` characters before it."""
     marked = F.concat(F.lit(START_MARK * order), F.lower("url"), F.lit(END_MARK))
     windows = F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)
-    return urls.withColumn("window", F.explode_outer(windows))
+    return urls.withColumn("window", F.explode_outer(windows)).drop("url")
+
+
+def _url_key() -> Column:
+    return F.sha2("url", 224)
 
 
 def _fits(rule: UrlRule) -> Column:
