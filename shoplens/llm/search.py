@@ -219,16 +219,19 @@ def _visit(
 def open_annuli(
     query: np.ndarray, to_beat: int | None, sphere: Sphere, directory: Directory
 ) -> np.ndarray:
-    """The annuli in which a vector could reach the score ``to_beat``, the most promising first."""
-    norm = np.linalg.norm(query)
+    """The annuli in which a vector could reach the score ``to_beat``, the most promising first.
+
+    Every step must find the same order, so this avoids matrix routines, which round by machine.
+    """
+    norm = np.sqrt(np.square(query).sum())
     if not norm:
         return np.arange(len(directory.keys))
-    to_pivot = sphere.distances(np.append(query / norm, 0))[directory.keys // ANNULI_PER_PIVOT]
+    cosines = (sphere.pivots[:, :-1] * (query / norm)).sum(axis=1)
+    to_pivot = _chord(cosines)[directory.keys // ANNULI_PER_PIVOT]
     bounds = np.maximum(to_pivot - directory.outer, directory.inner - to_pivot)
-    # Rounding makes the order the same in every step, whichever machine works it out.
-    order = np.argsort(bounds.astype(np.float32), kind="stable")
     limit = np.inf if to_beat is None else _chord(to_beat / norm / sphere.radius)
-    return order[: np.count_nonzero(bounds <= limit + ROUNDING_SLACK)]
+    promising = np.flatnonzero(bounds <= limit + ROUNDING_SLACK)
+    return promising[np.argsort(bounds[promising], kind="stable")]
 
 
 def _scan(batches: Batches, dimensions: int, k: int, skip_own: bool) -> Iterator[Columns]:
