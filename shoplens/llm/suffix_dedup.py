@@ -222,7 +222,8 @@ def _merge_shards(batches: Batches, length: int) -> Iterator[Columns]:
         names = ("route", "doc_order", "doc_key", "start")
         windows = {name: batch[name].to_numpy()[runs] for name in names}
         windows["start"] += suffixes
-        windows |= {"run": runs, "text": sliding_window_view(data, length)[offsets[runs] + suffixes]}
+        windows["run"] = runs
+        windows["text"] = sliding_window_view(data, length)[offsets[runs] + suffixes]
         if carried:
             windows = {name: np.concatenate([carried[name], windows[name]]) for name in windows}
 

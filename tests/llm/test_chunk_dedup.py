@@ -63,10 +63,8 @@ def test_chunks_depend_on_neither_neighbours_nor_blocks(monkeypatch):
 
 def test_shifted_passages_go_from_all_but_their_first_document(shuffling_spark):
     passages = [prose(("passage", key), 51, "south") for key in range(10)]
-    rows = [
-        (key, f"{prose(key, 20 + key % 7)} {passages[key % 10] * (key < 200)} {prose(-key - 1, 20)}")
-        for key in range(300)
-    ]
+    middles = enumerate(passages * 20 + [""] * 100)
+    rows = [(key, f"{prose(key, 20)} {middle} {prose(-key - 1, 20)}") for key, middle in middles]
     found = rows_of(remove_repeated_chunks(documents(shuffling_spark, rows)), "doc_id", "text")
     assert dict(found) == brute_force(rows)
     assert [key for key, text in found if text != rows[key][1]] == list(range(10, 200))

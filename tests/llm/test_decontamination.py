@@ -74,8 +74,9 @@ def test_boilerplate_that_many_items_share_loses_no_match(shuffling_spark):
 
 def test_odd_documents_and_items(spark):
     item, nameless = f"Straße {prose('item', 3)}", prose("nameless", 10)
-    items = [(2, item), (1, item), (1, item), (3, None), (4, ""), (5, "too short"), (None, nameless)]
-    rows = [(0, None), (1, ""), (2, "too short"), (3, f"{prose(1, 150_000, 'east')} {item.upper()}")]
+    short, long_text = "too few words", f"{prose(1, 150_000, 'east')} {item.upper()}"
+    items = [(2, item), (1, item), (1, item), (3, None), (4, ""), (5, short), (None, nameless)]
+    rows = [(0, None), (1, ""), (2, short), (3, long_text)]
     rows += [(4, nameless), (4, nameless), (4, "clean"), (None, item), (None, "clean")]
     docs, benchmark = documents(spark, rows), table(spark, items, ITEMS)
     clean = (False, 0, None, 0)

@@ -34,7 +34,7 @@ def test_every_stage_takes_effect_and_only_the_result_is_left(spark, corpus_dir)
     before = scratch_tables()
     result = corpus_pipeline.run(spark, corpus_dir)
     assert len(scratch_tables() - before) == 1
-    assert set(rows_of(result.selectExpr("lossless", "n_tokens = size(token_ids)"))) == {(True, True)}
+    assert all(row.lossless and row.n_tokens == len(row.token_ids) for row in result.collect())
     *clean, (last_id, last_text) = rows_of(
         result.select("doc_id", default_tokenizer(spark).decode("token_ids"))
     )

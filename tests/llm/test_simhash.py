@@ -34,13 +34,10 @@ def brute_force_components(prints, radius=4):
     return roots
 
 
-@pytest.mark.parametrize(
-    "text",
-    ["", " \t\n", "One", "ÉA b\u00a0c\x1cd", "a b c d", "a\vb\fc\rd  E", "a b " * 9, prose(1, 70_000)],
-    ids=range(8),
-)
-def test_fingerprints(text):
-    assert simhash.fingerprint(text.encode()) == plain_fingerprint(text)
+def test_fingerprints():
+    short = ["", " \t\n", "One", "ÉA b\u00a0c\x1cd", "a b c d", "a\vb\fc\rd  E", "a b " * 9]
+    for text in (*short, prose(1, 70_000)):
+        assert simhash.fingerprint(text.encode()) == plain_fingerprint(text)
 
 
 def test_some_mask_leaves_out_any_four_bits_at_every_level():

@@ -14,7 +14,8 @@ from shoplens.llm.suffix_dedup import remove_repeats
 from tests.comparison import rows_of
 from tests.llm.made_up_corpus import documents, prose, stored_rows
 
-few_letters = st.lists(st.sampled_from([b"\0", b"a", b"ab" * 9, b"\xff"]), max_size=90).map(b"".join)
+fragments = st.sampled_from([b"\0", b"a", b"ab" * 9, b"\xff"])
+few_letters = st.lists(fragments, max_size=90).map(b"".join)
 
 
 def brute_force(rows, length):
@@ -76,7 +77,8 @@ def test_merging_keeps_the_earliest_of_equal_strings(runs_by_group):
 def test_texts_full_of_chance_repeats(shuffling_spark, length, hot_count):
     chance = random.Random(length)
     parts = ["a", "b", "é", "ab" * 12, "\0" * 9]
-    rows = [(key, "".join(chance.choices(parts, k=chance.randrange(120)))) for key in range(-5, 300)]
+    texts = ("".join(chance.choices(parts, k=chance.randrange(120))) for _ in range(305))
+    rows = list(enumerate(texts, -5))
     small_batches = shuffling_spark.newSession()
     small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "23")
     assert_like_brute_force(small_batches, rows, length, hot_count=hot_count)

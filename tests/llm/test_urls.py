@@ -80,7 +80,7 @@ def test_urls_without_a_rule_go_with_those_they_resemble(shuffling_spark):
 
 def test_odd_pages_without_examples_of_both_verdicts(spark):
     long_url = "http://new.test/" + "é" * 100_000
-    rows = [(0, None), (1, ""), (2, long_url), (None, "http://bad.test/"), (None, "http://bad.test/")]
+    rows = [(0, None), (1, ""), (2, long_url), *[(None, "http://bad.test/")] * 2]
     judged = urls.filter_urls(table(spark, rows, SCHEMA), RULES)
     assert rows_of(judged, "page_id", "verdict", "block_probability") == [
         *[(key, ALLOW, 0.5) for key in range(3)],
@@ -91,7 +91,7 @@ def test_odd_pages_without_examples_of_both_verdicts(spark):
 
 def test_the_query_judges_every_page_and_its_model_agrees_with_the_rules(spark, shop_dir):
     found = queries.url_verdicts(spark, shop_dir).collect()
-    assert sorted((row.page_id,) for row in found) == sorted(stored_rows(shop_dir, "pages", "page_id"))
+    assert sorted(row[:1] for row in found) == sorted(stored_rows(shop_dir, "pages", "page_id"))
     agrees = [(row.block_probability > 0.5) == (row.verdict == BLOCK) for row in found if row.rule]
     assert sum(agrees) > 0.85 * len(agrees)
     assert {row.verdict for row in found if not row.rule} == {ALLOW, BLOCK}
