@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterable
-from datetime import date
+from datetime import date, datetime
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
@@ -34,6 +34,8 @@ def literal(value: str | date | float) -> str:
     if isinstance(value, str):
         # An escaped brace also keeps Spark from expanding ${...} as a variable.
         return "'" + re.sub(r"[\\'{]", r"\\\g<0>", value) + "'"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ '{value.isoformat()}'"
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
     return repr(value)

@@ -135,7 +135,7 @@ def load_stored_table(spark: SparkSession, path: str) -> DataFrame:
 
 def _read_as(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     # The projection moves partition columns back from the end to their declared place.
-    return spark.read.schema(schema).parquet(path).selectExpr(*map(quoted, schema.names))
+    return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
 
 
 def _stored_schema(spark: SparkSession, path: str) -> StructType:

@@ -41,18 +41,18 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return _new_folder(spark, purpose).path
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once into a scratch table, which cuts their lineage.
 
     Unlike a checkpoint, a table lets each later pass read only the columns it needs, and tells the
     optimizer its true size, so that it is broadcast exactly when it is small. It lasts until the
-    surrounding ``scratch_scope`` ends, or else the application.
+    surrounding ``scratch_scope`` ends, or else the application. A partition column moves last.
     """
     spark = rows.sparkSession
     folder = _new_folder(spark, "rows")
     if (tables := _scoped_tables.get()) is not None:
         tables.append(folder)
-    rows.write.mode("append").parquet(folder.path)
+    rows.write.mode("append").parquet(folder.path, partitionBy=partition_by)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
