@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
+from itertools import pairwise
+from statistics import median_low
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,11 +16,10 @@ from shoplens.operators.cleaning import without_cart_positions
 from shoplens.operators.sales import dated_through
 from shoplens.plans.outputs import output_folder
 from shoplens.sources.dataset import load_dataset
-from shoplens.sources.files import store_table, table_path
-from shoplens.sources.scratch import scratch_folder
+from shoplens.sources.scratch import materialize, scratch_scope
 from shoplens.streaming import live_tables
-from shoplens.streaming.category_sales import CategorySales, sales_per_buyer
-from shoplens.streaming.feeds import replay_table
+from shoplens.streaming.category_sales import Batch, CategorySales, sales_per_buyer
+from shoplens.streaming.feeds import BATCH_BYTES, replay_table
 from shoplens.streaming.merge_table import MergeTable
 
 MONTHLY_BATCHES_FROM = date(2022, 10, 1)
@@ -26,7 +27,11 @@ MONTHLY_BATCHES_FROM = date(2022, 10, 1)
 MIN_PARTITIONS = 8
 PARTITION_BYTES = 1 << 30
 
+# The density of order ids is judged between this many quantiles.
+ID_QUANTILES = 16
 
+
+@scratch_scope()
 def incremental_sales_upsert(
     spark: SparkSession,
     raw_dir: str,
@@ -37,68 +42,92 @@ def incremental_sales_upsert(
     """Bring the stored daily sales per category up to date, and return the table.
 
     Orders are batched by the month in which they were loaded, so late orders change earlier days.
-    All that were loaded before ``monthly_from`` form the first batch. Batches already in the table
-    are not read again, so while a month is still loading, make the one before the ``last_batch``.
+    All that were loaded before ``monthly_from`` form the first batch. Orders already in the table
+    are not read again, and a month that was still loading is continued where it stopped.
     """
     raw = load_dataset(spark, raw_dir)
     sales = CategorySales(spark, output_folder(spark, raw_dir, table_dir, "category-sales"))
-    applied = [date.fromisoformat(batch) for batch in sales.table.applied_batches]
-    first_batch = (monthly_from - timedelta(days=1)).replace(day=1)
-    batch = f"greatest(trunc(date(loaded_at), 'month'), {literal(first_batch)}) AS batch"
-    closed = dated_through(raw.shop_orders.selectExpr("*", batch), "batch", last_batch)
-    pending = closed.where(~F.col("batch").isin(applied))
-
-    # One pass over the lines prepares every pending batch.
-    prepared = store_table(
-        sales_per_buyer(pending, raw.order_items, raw.products, by=["batch"]),
-        table_path(scratch_folder(spark, "batches"), "sales_per_buyer"),
-        partition_by=["batch"],
+    first_month = (monthly_from - timedelta(days=1)).replace(day=1)
+    month = f"greatest(trunc(date(loaded_at), 'month'), {literal(first_month)}) AS month"
+    pending = dated_through(
+        sales.unmerged(raw.shop_orders).selectExpr("*", month), "month", last_batch
     )
-    months = {row.batch for row in prepared.select("batch").distinct().collect()}
-    for month in sorted(months | {first_batch}):
-        sales.apply(month, prepared.where(f"batch = {literal(month)}").drop("batch"))
+    months = pending.groupBy("month").agg(F.max("loaded_at"), F.min("order_id"), F.max("order_id"))
+    batches = sorted(Batch(*row) for row in months.collect())
+    if not batches and not sales.table.applied_batches:
+        batches = [Batch(first_month, datetime.min, 0, 0)]
+    if batches:
+        # One pass over the lines prepares every pending batch.
+        items = lines_of(batches, raw.order_items)
+        prepared = materialize(sales_per_buyer(pending, items, raw.products, ["month"]), "month")
+        for batch in batches:
+            own = prepared.where(f"month = {literal(batch.month)}").drop("month")
+            sales.apply(batch, pending, own)
     return presented(sales.table.read())
 
 
-def stream_daily_orders(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Stream all orders into a new table of daily order counts, and return it."""
-    table_dir = scratch_folder(spark, "daily-orders")
-    orders = replay_table(spark, raw_dir, "shop_orders")
-    live_tables.maintain_daily_orders(orders, table_dir).awaitTermination()
-    return MergeTable(spark, table_dir).read()
+def stream_daily_orders(
+    spark: SparkSession, raw_dir: str, table_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream all orders into a table of daily order counts, and return it; a rerun resumes."""
+    folder = output_folder(spark, raw_dir, table_dir, "daily-orders")
+    orders = replay_table(spark, raw_dir, "shop_orders", folder, batch_bytes)
+    live_tables.maintain_daily_orders(orders, folder).awaitTermination()
+    return MergeTable(spark, folder).read()
 
 
-def stream_daily_returns(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Stream all returns into a new table of daily returns per category, and return it."""
-    table_dir = scratch_folder(spark, "daily-returns")
-    returns = replay_table(spark, raw_dir, "order_returns")
+def stream_daily_returns(
+    spark: SparkSession, raw_dir: str, table_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream all returns into a table per day and category, and return it; a rerun resumes."""
+    folder = output_folder(spark, raw_dir, table_dir, "daily-returns")
+    returns = replay_table(spark, raw_dir, "order_returns", folder, batch_bytes)
     products = load_dataset(spark, raw_dir).products
-    live_tables.maintain_daily_returns(returns, products, table_dir).awaitTermination()
-    return presented(MergeTable(spark, table_dir).read())
+    live_tables.maintain_daily_returns(returns, products, folder).awaitTermination()
+    return presented(MergeTable(spark, folder).read())
 
 
-def stream_cart_merge(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Stream all order lines into a new table of merged lines, and return it."""
-    table_dir = scratch_folder(spark, "merged-carts")
-    items = replay_table(spark, raw_dir, "order_items")
+def stream_cart_merge(
+    spark: SparkSession, raw_dir: str, table_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream all order lines into a table of merged lines, and return it; a rerun resumes."""
+    folder = output_folder(spark, raw_dir, table_dir, "merged-carts")
+    items = replay_table(spark, raw_dir, "order_items", folder, batch_bytes)
     width = ids_per_partition(load_dataset(spark, raw_dir).order_items)
-    live_tables.maintain_merged_carts(items, table_dir, width).awaitTermination()
-    return presented(without_cart_positions(MergeTable(spark, table_dir).read()))
+    live_tables.maintain_merged_carts(items, folder, width).awaitTermination()
+    return presented(without_cart_positions(MergeTable(spark, folder).read()))
 
 
-def stream_ghost_shipments(spark: SparkSession, raw_dir: str) -> DataFrame:
-    """Stream all orders and shipments into a new list of open anomalies, and return it."""
-    table_dir = scratch_folder(spark, "anomalies")
-    feeds = [replay_table(spark, raw_dir, name) for name in ("shop_orders", "shipments")]
+def stream_ghost_shipments(
+    spark: SparkSession, raw_dir: str, table_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream orders and shipments into a list of open anomalies, and return it; a rerun resumes."""
+    folder = output_folder(spark, raw_dir, table_dir, "anomalies")
+    feeds = [
+        replay_table(spark, raw_dir, name, folder, batch_bytes)
+        for name in ("shop_orders", "shipments")
+    ]
     width = ids_per_partition(load_dataset(spark, raw_dir).shop_orders)
-    live_tables.maintain_fulfilment_anomalies(*feeds, table_dir, width).awaitTermination()
-    return MergeTable(spark, table_dir).read()
+    live_tables.maintain_fulfilment_anomalies(*feeds, folder, width).awaitTermination()
+    return MergeTable(spark, folder).read()
+
+
+def lines_of(batches: list[Batch], items: DataFrame) -> DataFrame:
+    """The lines within the batches' range of order ids, so that the scan skips older files."""
+    first = min(batch.first_order_id for batch in batches)
+    last = max(batch.last_order_id for batch in batches)
+    return items.where(F.col("order_id").between(first, last))
 
 
 def ids_per_partition(table: DataFrame) -> int:
-    """The length of the order id runs that cut a stored table into partitions of a handy size."""
-    first, last = table.selectExpr("min(order_id)", "max(order_id)").first()
-    if first is None:
+    """The length of the order id runs that cut a stored table into partitions of a handy size.
+
+    It follows the typical distance between quantiles of the ids, which stray ids do not move.
+    """
+    fractions = [step / ID_QUANTILES for step in range(ID_QUANTILES + 1)]
+    quantiles = table.select(F.percentile_approx("order_id", fractions)).first()[0]
+    if quantiles is None:
         return live_tables.IDS_PER_PARTITION
+    span = ID_QUANTILES * median_low(high - low for low, high in pairwise(quantiles))
     wanted = max(MIN_PARTITIONS, estimated_bytes(table) // PARTITION_BYTES)
-    return max(1024, (last - first) // min(wanted, live_tables.MAX_PARTITIONS) + 1)
+    return max(1024, span // min(wanted, live_tables.MAX_PARTITIONS) + 1)

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date
+from datetime import date, datetime
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,29 +31,62 @@ def sales_per_buyer(
     )
 
 
+class Batch(NamedTuple):
+    """Orders loaded within one month: all of them, or those that an earlier run had not seen."""
+
+    month: date
+    loaded_through: datetime
+    first_order_id: int
+    last_order_id: int
+
+    @property
+    def name(self) -> str:
+        """What the table records of the batch, in characters that any file system accepts."""
+        instant = self.loaded_through.isoformat().replace(":", "_")
+        return f"{self.month}_from_{self.first_order_id}_through_{instant}"
+
+
 class CategorySales:
     """The stored table of revenue, units, orders and distinct customers per day and category.
 
     An order belongs to one batch, so most measures simply add up. A customer can recur, so each
     batch also notes the customers it was first to bring for a day and category, and adds only
     those to the count.
+
+    Every commit records the latest ``loaded_at`` of its batch, and the orders of that instant, so a
+    later run takes up exactly the orders that are left, even in the middle of a month.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = MergeTable(spark, path, "year(sales_date)")
 
-    def apply(self, batch: date, sales: DataFrame) -> None:
-        """Merge one batch of ``sales_per_buyer``; a batch that is already in changes nothing.
+    def unmerged(self, orders: DataFrame) -> DataFrame:
+        """The orders that no batch has brought yet, given that load times never go backwards."""
+        instants = {
+            name: datetime.fromisoformat(name.partition("_through_")[2].replace("_", ":"))
+            for name in self.table.applied_batches
+        }
+        if not instants:
+            return orders
+        latest = max(instants.values())
+        paths = [self._last_orders(name) for name in instants if instants[name] == latest]
+        merged = self.table.spark.read.schema("order_id bigint").parquet(*paths)
+        return orders.where(f"loaded_at >= {literal(latest)}").join(merged, "order_id", "left_anti")
+
+    def apply(self, batch: Batch, orders: DataFrame, sales: DataFrame) -> None:
+        """Merge the ``sales_per_buyer`` of a batch; one that is already in changes nothing.
 
         ``sales`` is read more than once, so it should be a stored or checkpointed table.
         """
-        name, applied = batch.isoformat(), self.table.applied_batches
+        name, applied = batch.name, self.table.applied_batches
         if name in applied:
             return
+        last_orders = orders.where(f"loaded_at = {literal(batch.loaded_through)}")
+        store_table(last_orders.select("order_id"), self._last_orders(name))
         newcomers = store_table(self._unseen_buyers(sales, applied), self._buyers(name))
         add_up = adding_up(*KEY, last_batch="max(last_batch)")
         changes = add_up(sales.drop("customer_id"), newcomers.selectExpr(*KEY, "1 AS n_customers"))
-        dated = changes.select("*", *named(last_batch=literal(batch)))
+        dated = changes.select("*", *named(last_batch=literal(batch.month)))
         self.table.merge(name, dated, add_up)
 
     def _unseen_buyers(self, sales: DataFrame, applied: Sequence[str]) -> DataFrame:
@@ -67,3 +101,6 @@ class CategorySales:
 
     def _buyers(self, batch: str) -> str:
         return child(self.table.path, "buyers", batch)
+
+    def _last_orders(self, batch: str) -> str:
+        return child(self.table.path, "last_orders", batch)

@@ -2,19 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import math
 import threading
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable, Mapping
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from shoplens.session import fill_in_settings
-from shoplens.sources.files import read_parquet, table_path
-from shoplens.sources.filesystem import child
+from shoplens.functions.sizing import estimated_bytes
+from shoplens.session import default_settings
+from shoplens.sources import filesystem
+from shoplens.sources.files import conform, read_parquet, table_path
+from shoplens.sources.filesystem import NewFolder, child
 from shoplens.sources.schemas import RAW_SCHEMAS
-from shoplens.sources.scratch import scratch_folder
 from shoplens.streaming.merge_table import Combine, MergeTable
 
 Trigger = Mapping[str, object]
@@ -31,32 +33,54 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+# A batch takes whole files up to this size, which bounds the work that a failure repeats.
+BATCH_BYTES = 64 << 30
+
+# A replay has at least this many batches, from files of at most this many rows.
+REPLAY_BATCHES = 3
+REPLAY_FILE_ROWS = 5_000_000
+
 _settings_lock = threading.Lock()
 
 
 def read_feed(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
-    """Stream the Parquet files that land in a folder, under the declared schema of a raw table."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(str(folder))
+    """Stream the Parquet files that land in a folder, cast to the declared schema of a raw table.
 
+    The files must agree with each other in their types, which are taken from those already there.
+    """
+    declared, folder = RAW_SCHEMAS[table], str(folder)
+    has_files = any(name[0] not in "._" for name in filesystem.list_names(spark, folder))
+    stored = spark.read.parquet(folder).schema if has_files else declared
+    reader = spark.readStream.schema(stored).option("maxBytesPerTrigger", batch_bytes)
+    return conform(reader.parquet(folder), declared)
 
-def replay_table(spark: SparkSession, raw_dir: str, table: str, batches: int = 3) -> DataFrame:
-    """Stream a finished raw table in about that many batches, as a backfill does.
 
-    A table with enough files is streamed where it lies. Otherwise it is first split into files in
-    a scratch folder.
+def replay_table(
+    spark: SparkSession, raw_dir: str, table: str, work_dir: str, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
+    """Stream a finished raw table in several batches of bounded size, as a backfill does.
+
+    A stream cannot split a file, so the table is first copied to short files in ``work_dir``. A
+    later call finds the same files there and can resume, and refuses if the table has changed.
     """
-    folder = table_path(raw_dir, table)
-    rows = read_parquet(spark, folder, RAW_SCHEMAS[table])
-    if len(rows.inputFiles()) < max(batches, 2):
-        folder = child(scratch_folder(spark, "replay"), table)
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return read_feed(spark, folder, table, math.ceil(len(rows.inputFiles()) / batches))
+    path, note = table_path(raw_dir, table), child(work_dir, "replay", f"{table}.json")
+    as_stored = read_parquet(spark, path)
+    listing = repr((sorted(as_stored.inputFiles()), estimated_bytes(as_stored)))
+    source = sha256(listing.encode()).hexdigest()
+    if not filesystem.exists(spark, note):
+        rows = read_parquet(spark, path, RAW_SCHEMAS[table])
+        copy = NewFolder(spark, child(work_dir, "replay"), table)
+        file_rows = min(math.ceil(rows.count() / REPLAY_BATCHES), REPLAY_FILE_ROWS)
+        rows.write.mode("append").option("maxRecordsPerFile", file_rows).parquet(copy.path)
+        filesystem.create_text(spark, note, json.dumps({"source": source, "folder": copy.name}))
+    noted = json.loads(filesystem.read_text(spark, note))
+    if noted["source"] != source:
+        raise ValueError(f"{path} has changed since its replay into {work_dir} began")
+    folder = child(work_dir, "replay", noted["folder"])
+    size = estimated_bytes(spark.read.schema(RAW_SCHEMAS[table]).parquet(folder))
+    return read_feed(spark, folder, table, min(size // REPLAY_BATCHES + 1, batch_bytes))
 
 
 def merge_stream(
@@ -75,7 +99,8 @@ def merge_stream(
     def merge_batch(batch: DataFrame, batch_id: int) -> None:
         table.merge(str(batch_id), reduce_batch(batch), combine)
 
-    with _state_on_disk(table.spark):
+    # The state settings are needed only while the query copies them.
+    with _settings_lock, default_settings(table.spark, STATE_SETTINGS):
         return (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", child(table.path, "checkpoint"))
@@ -83,15 +108,3 @@ def merge_stream(
             .trigger(**trigger)
             .start()
         )
-
-
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Fill in the state settings that the session leaves open, just while a query copies them."""
-    with _settings_lock:
-        filled_in = fill_in_settings(spark, STATE_SETTINGS)
-        try:
-            yield
-        finally:
-            for key in filled_in:
-                spark.conf.unset(key)

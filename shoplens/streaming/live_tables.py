@@ -112,7 +112,7 @@ def maintain_merged_carts(
     return merge_stream(
         items,
         MergeTable(items.sparkSession, table_dir, order_ranges(ids_per_partition)),
-        cart_fragments,
+        lambda batch: combine_cart_fragments(cart_fragments(batch)),
         lambda stored, changes: combine_cart_fragments(stack([stored, changes])),
         trigger,
     )

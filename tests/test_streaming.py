@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -6,10 +6,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from shoplens import load_dataset
 from shoplens.functions.frames import constant_rows
 from shoplens.sources import filesystem
 from shoplens.streaming import backfill, live_tables
-from shoplens.streaming.category_sales import CategorySales
+from shoplens.streaming.category_sales import Batch, CategorySales
 from shoplens.streaming.feeds import CATCH_UP, STATE_SETTINGS, read_feed
 from shoplens.streaming.merge_table import MergeTable
 from tests.comparison import rows_of
@@ -170,4 +171,63 @@ def test_category_sales_resume_and_count_a_returning_customer_once(
         stored = backfill.incremental_sales_upsert(spark, raw_dir, target)
         assert rows_of(stored) == [(date(2022, 3, 1), "Unknown", 60, 6, 3, 2, date(2022, 12, 1))]
     applied = CategorySales(spark, target).table.applied_batches
-    assert applied == ["2022-09-01", "2022-10-01", "2022-12-01"]
+    assert [name[:10] for name in applied] == ["2022-09-01", "2022-10-01", "2022-12-01"]
+
+
+def test_a_month_that_was_still_loading_is_completed_by_the_next_run(spark, tmp_path):
+    loads = [(1, 7, "03"), (2, 8, "14"), (3, 9, "14"), (4, 7, "20"), (5, None, "31")]
+    orders = [(key, buyer, f"2022-12-{day} 08:00:00", "2022-12-01") for key, buyer, day in loads]
+    lines = records("order_id quantity unit_price", *((key, key, 10) for key in range(1, 6)))
+    for n_loaded, expected in ((2, (30, 3, 2, 2)), (3, (60, 6, 3, 3)), (5, (150, 15, 5, 3))):
+        loaded = records("order_id customer_id loaded_at order_date", *orders[:n_loaded])
+        shop = {"shop_orders": loaded, "order_items": lines}
+        raw_dir = write_shop(tmp_path / str(n_loaded), shop)
+        stored = rows_of(backfill.incremental_sales_upsert(spark, raw_dir, str(tmp_path / "table")))
+        assert stored == [(date(2022, 12, 1), "Unknown", *expected, date(2022, 12, 1))]
+    assert stored == rows_of(backfill.incremental_sales_upsert(spark, raw_dir))
+
+
+def test_only_the_lines_of_pending_orders_are_scanned(spark, shop_dir, capsys):
+    batch = Batch(date(2022, 12, 1), datetime(2022, 12, 9), 15_000, 15_900)
+    backfill.lines_of([batch], load_dataset(spark, shop_dir).order_items).explain("formatted")
+    pushed = capsys.readouterr().out.partition("PushedFilters")[2]
+    assert "GreaterThanOrEqual(order_id,15000), LessThanOrEqual(order_id,15900)" in pushed
+
+
+@pytest.mark.parametrize("files", [1, 3])
+def test_a_replay_casts_and_batches_alike_from_any_number_of_files(spark, tmp_path, files):
+    lines = [(number % 2, 1, number, 2, 10) for number in range(12)]
+    shop = {"order_items": records("order_id product_id line_no quantity unit_price", *lines)}
+    raw_dir, target = write_shop(tmp_path / "raw", shop, files), str(tmp_path / "table")
+    for file in Path(raw_dir, "order_items.parquet").iterdir():
+        rows = pq.read_table(file)
+        pq.write_table(rows.set_column(3, "quantity", rows["quantity"].cast("int64")), file)
+    merged = backfill.stream_cart_merge(spark, raw_dir, target)
+    assert rows_of(merged, "order_id", "source_rows", "quantity") == [(0, 6, 12), (1, 6, 12)]
+    assert MergeTable(spark, target).applied_batches == ["0", "1", "2"]
+
+
+def test_a_stopped_replay_resumes_but_not_on_other_data(spark, tmp_path, stop_at_next_commit):
+    orders = records("order_id order_date", *((key, "2020-01-01") for key in range(2)))
+    raw_dir, other_dir = (write_shop(tmp_path / name, {"shop_orders": orders}) for name in "ab")
+    stop_at_next_commit()
+    with pytest.raises(StreamingQueryException, match="made-up outage"):
+        backfill.stream_daily_orders(spark, raw_dir, str(tmp_path / "table"))
+    resumed = backfill.stream_daily_orders(spark, raw_dir, str(tmp_path / "table"))
+    assert rows_of(resumed, "total_orders") == [(2,)]
+    with pytest.raises(ValueError, match="has changed"):
+        backfill.stream_daily_orders(spark, other_dir, str(tmp_path / "table"))
+
+
+def test_batches_are_bounded_in_bytes(spark, tmp_path):
+    for key in range(4):
+        land(tmp_path, "shipments", "order_id", (key,))
+    feed = read_feed(spark, f"{tmp_path}/shipments", "shipments", batch_bytes=1)
+    query = feed.writeStream.format("noop").trigger(**CATCH_UP).start()
+    query.awaitTermination()
+    assert [batch.numInputRows for batch in query.recentProgress] == [1] * 4
+
+
+def test_one_stray_id_does_not_collapse_the_partitions(spark):
+    ids = spark.range(80_000).union(spark.range(10**12, 10**12 + 1)).toDF("order_id")
+    assert backfill.ids_per_partition(ids) == pytest.approx(10_000, rel=0.01)
