@@ -2,7 +2,8 @@
 
 A forecast is a level times a shape. The level is the mean of the last training year, carried on
 with damped growth. The shape is a day's sales relative to the level of its year, and is learned
-from what is known ahead: the calendar, the promotion schedule and earlier years.
+from what is known ahead: the calendar, the promotion schedule and earlier years. Every day of the
+history is trained on, and sales and forecasts are limited only by a floor at zero.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from shoplens.features.daily import DATE, SHOP, promotion_levels
 from shoplens.features.dates import fourier_features
 from shoplens.forecasting.fitting import with_feature_vector
 from shoplens.functions.calendar import as_of_join, day_range, fill_gaps
-from shoplens.functions.expressions import clipped, flag, literal, named, ratio, total
+from shoplens.functions.expressions import clipped, literal, named, ratio, total
 from shoplens.functions.frames import stack
 from shoplens.functions.joins import with_totals
 from shoplens.functions.windows import Timeline, over
@@ -40,6 +41,9 @@ CYCLES = {
 }
 EVENT_FLAGS = {f"is_event_{month}_{day}": (month, day) for month, day in EVENT_DAYS}
 
+# A flag of this size on one day a year has unit variance. At 1, the penalty would flatten its peak.
+EVENT_FLAG_SIZE = 19
+
 # What the schedule says about a day: running promotions, and their summed shop-wide percentages.
 PROMOTION_SIGNALS = {
     "running_promotions": "1",
@@ -49,15 +53,11 @@ PROMOTION_SIGNALS = {
     ),
 }
 
-# A freak day teaches the model no more than a day at this multiple of the level.
-MAX_SHAPE = 5
-
-# A year below this fraction of the best one holds only stray orders, and teaches no shape.
-MIN_LEVEL = 0.02
-
-# The level grows by this part of the median yearly growth, and by at most this much per year.
+# The level grows by this part of the median yearly growth.
 GROWTH_DAMPING = 0.5
-MAX_GROWTH = 0.1
+
+# A day counts in proportion to the level of its year, as if sales were fitted instead of shapes.
+WEIGHT = "exposure"
 
 
 @dataclass(frozen=True)
@@ -78,7 +78,9 @@ def seasonal_model(harmonics: int = 5, penalty: float = 0.01) -> ShapeModel:
         for k in range(1, min(harmonics, available) + 1)
         for wave in ("sin", "cos")
     ]
-    estimator = GeneralizedLinearRegression(family="poisson", regParam=penalty, tol=1e-3)
+    estimator = GeneralizedLinearRegression(
+        family="poisson", regParam=penalty, tol=1e-3, weightCol=WEIGHT
+    )
     predictors = [*waves, *EVENT_FLAGS, *PROMOTION_SIGNALS]
     return ShapeModel("seasonal", f"harmonics={harmonics}", estimator, predictors)
 
@@ -87,14 +89,14 @@ def tree_model(depth: int = 6, trees: int = 30) -> ShapeModel:
     """A random forest, which finds steps and interactions that smooth waves miss."""
     estimator = RandomForestRegressor(
         numTrees=trees, maxDepth=depth, minInstancesPerNode=3, featureSubsetStrategy="0.6", seed=0
-    )
+    ).setWeightCol(WEIGHT)
     predictors = ["day_of_year", "day_of_month", "day_of_week", *EVENT_FLAGS, *PROMOTION_SIGNALS]
     return ShapeModel("tree", f"depth={depth}", estimator, predictors)
 
 
 def autoregressive_model(penalty: float = 0.1) -> ShapeModel:
     """A ridge regression on the shape at the same time of earlier years."""
-    estimator = LinearRegression(regParam=penalty, solver="normal")
+    estimator = LinearRegression(regParam=penalty, solver="normal", weightCol=WEIGHT)
     predictors = ["same_weekday", "same_date", "same_fortnight", "usual_weekday"]
     return ShapeModel("autoregressive", f"penalty={penalty}", estimator, predictors)
 
@@ -105,7 +107,8 @@ def planning_calendar(
     """Every day from the first sale to the last forecast, with its sales and all known ahead.
 
     Days without sales hold 0. Years for which no promotion is scheduled yet are assumed to get the
-    promotions that were usual on their dates.
+    promotions that were usual on their dates. The promotion signals are on a logarithmic scale,
+    since each further campaign or percent adds less than the one before.
     """
     anchor = day_range(sales.sparkSession, first_forecast, first_forecast, DATE)
     history = dated_through(sales.withColumnRenamed("sales_date", DATE), DATE, last_forecast)
@@ -119,11 +122,11 @@ def planning_calendar(
     days = with_totals(days, promotions.selectExpr("year(max(start_date)) AS planned_year"))
 
     def planned_or_usual(name: str) -> str:
-        planned = f"IF(year({DATE}) <= planned_year, coalesce({name}, 0), NULL)"
+        planned = f"IF(year({DATE}) <= planned_year, asinh(coalesce({name}, 0)), NULL)"
         return f"coalesce({planned}, avg({planned}) {over([f'month({DATE})', f'day({DATE})'])}, 0)"
 
     events = {
-        name: flag(f"month({DATE}) = {month} AND day({DATE}) = {day}")
+        name: f"IF(month({DATE}) = {month} AND day({DATE}) = {day}, {EVENT_FLAG_SIZE}, 0)"
         for name, (month, day) in EVENT_FLAGS.items()
     }
     known_ahead = named(
@@ -151,15 +154,19 @@ class Outlook:
         """Split the target's history into yearly levels and a daily shape."""
         years_back = f"floor(datediff({literal(train_end)}, {DATE}) / 365)"
         known = calendar.selectExpr(
-            "*", f"{years_back} AS age", f"IF(age >= 0, {target}, NULL) AS known"
+            "*", f"{years_back} AS age", f"IF(age >= 0, {clipped(target, 0)}, NULL) AS known"
         ).drop(*TARGETS)
-        # The stub of a year at the start of the history would mistake its season for its level.
-        year = over(["age"])
-        level = f"IF(age = 0 OR count(known) {year} = 365, avg(known) {year}, NULL)"
-        trading = f"level > 0 AND level >= {MIN_LEVEL} * max(level) {SHOP.whole}"
-        shape = f"IF({trading}, {clipped('known / level', 0, MAX_SHAPE)}, NULL)"
-        shaped = known.selectExpr("*", f"{level} AS level").selectExpr("*", f"{shape} AS label")
-        days = _with_earlier_years(_with_future_level(_within_experience(shaped), train_end))
+        # The stub of a year at the start of the history would mistake its season for its level,
+        # so it takes the level of the first 365 days.
+        first_year = f"avg(IF(day_number <= 365, known, NULL)) {SHOP.whole}"
+        level = f"IF(age = max(age) {SHOP.whole}, {first_year}, avg(known) {over(['age'])})"
+        numbered = known.selectExpr("*", f"row_number() {SHOP.ordered} AS day_number")
+        shaped = numbered.selectExpr("*", f"{level} AS level").selectExpr(
+            "*",
+            f"{ratio('known', 'level')} AS label",
+            f"{ratio('level', f'avg(level) {SHOP.whole}')} AS {WEIGHT}",
+        )
+        days = _with_earlier_years(_with_future_level(shaped, train_end))
         return cls(materialize(days.coalesce(1).sortWithinPartitions(DATE)), train_end)
 
     def forecast(self, model: ShapeModel) -> DataFrame:
@@ -168,26 +175,19 @@ class Outlook:
         training, future = rows.where("label IS NOT NULL"), rows.where("age < 0")
         if training.isEmpty():
             return future.selectExpr(DATE, "0D AS forecast")
-        shape = clipped("nanvl(prediction, 1)", 0, MAX_SHAPE)
+        shape = clipped("nanvl(prediction, 1)", 0)
         predicted = model.estimator.fit(training).transform(future)
         return predicted.selectExpr(DATE, f"{shape} * future_level AS forecast")
 
 
-def _within_experience(days: DataFrame) -> DataFrame:
-    """Limit the promotion signals to what training has seen, beyond which a fit says nothing."""
-    limited = {
-        name: f"least({name}, max(IF(label IS NULL, NULL, {name})) {SHOP.whole})"
-        for name in PROMOTION_SIGNALS
-    }
-    return days.select(*(name for name in days.columns if name not in limited), *named(**limited))
-
-
 def _with_future_level(days: DataFrame, train_end: date) -> DataFrame:
-    yearly = f"{ratio('level', SHOP.lag('level', 365))} - 1"
+    """Growth is measured against the mean of two years, which is defined even after an idle one."""
+    before = SHOP.lag("level", 365)
+    yearly = ratio(f"2 * (level - {before})", f"level + {before}")
     typical = f"{GROWTH_DAMPING} * coalesce(percentile(growth, 0.5) {SHOP.whole}, 0)"
-    last_level = f"greatest(max(IF(age = 0, level, NULL)) {SHOP.whole}, 0)"
+    last_level = f"max(IF(age = 0, level, 0)) {SHOP.whole}"
     years_on = f"(datediff({DATE}, {literal(train_end)}) / 365 + 0.5)"
-    future = f"{last_level} * pow(1 + {clipped(typical, -MAX_GROWTH, MAX_GROWTH)}, {years_on})"
+    future = f"{last_level} * pow(1 + {typical}, {years_on})"
     return days.selectExpr("*", f"{yearly} AS growth").selectExpr("*", f"{future} AS future_level")
 
 

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.features.daily import DATE, SHOP
+from shoplens.features.daily import DATE
 from shoplens.forecasting.fitting import with_feature_vector
 from shoplens.functions.expressions import clipped, comparable, named, ratio
 from shoplens.functions.frames import constant_rows, long_form, stack
@@ -20,49 +20,42 @@ from shoplens.sources.filesystem import child, read_text, write_text
 # so it has to be strong.
 PENALTY = 0.5
 
-# Training revenue is limited to this quantile, so that one freak order cannot bend the fit, and
-# predictions to this multiple of the limit, so that it cannot echo through the lags either.
-FREAK_QUANTILE = 0.998
-HEADROOM = 3
-
 
 @dataclass(frozen=True)
 class NextDayModel:
-    """A fitted ridge regression, the feature columns it reads, and its highest prediction."""
+    """A fitted ridge regression, and the feature columns it reads."""
 
     regression: LinearRegressionModel
     predictors: Sequence[str]
-    ceiling: float
 
     @classmethod
     def fit(cls, training: DataFrame, predictors: Sequence[str]) -> NextDayModel:
         """Fit on rows of the feature table. Without rows, the model predicts 0."""
-        tamed = f"least(revenue, percentile(revenue, {FREAK_QUANTILE}) {SHOP.whole}) AS label"
         # A fixed row order makes the sums, and so the model, the same on every run.
-        days = training.selectExpr("*", tamed).sortWithinPartitions(DATE)
-        limit, deviation = days.selectExpr("max(label)", "float(stddev_pop(label))").first()
-        if limit is None:
-            days, limit = stack([days, days.selectExpr("double(count(*)) AS label")]), 0.0
+        days = training.selectExpr("*", "revenue AS label").coalesce(1).sortWithinPartitions(DATE)
+        deviation = days.selectExpr("float(stddev_pop(label))").first()[0]
+        if deviation is None:
+            days = stack([days, days.selectExpr("double(count(*)) AS label")])
         estimator = LinearRegression(regParam=PENALTY * (deviation or 1), solver="normal")
         regression = estimator.fit(with_feature_vector(days, predictors))
-        return cls(regression, list(predictors), HEADROOM * max(limit, 0.0))
+        return cls(regression, list(predictors))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> NextDayModel:
         """Read a model stored by ``save``."""
         inputs = json.loads(read_text(spark, child(path, "predictors.json")))
-        return cls(LinearRegressionModel.load(child(path, "regression")), **inputs)
+        return cls(LinearRegressionModel.load(child(path, "regression")), inputs["predictors"])
 
     def save(self, spark: SparkSession, path: str) -> None:
         """Store the model and its predictors, in place of an earlier one."""
         self.regression.write().overwrite().save(child(path, "regression"))
-        inputs = {"predictors": self.predictors, "ceiling": self.ceiling}
+        inputs = {"predictors": self.predictors}
         write_text(spark, child(path, "predictors.json"), json.dumps(inputs))
 
     def predict(self, table: DataFrame) -> DataFrame:
         """Add the non-negative ``predicted_revenue`` to rows of the feature table."""
         scored = self.regression.transform(with_feature_vector(table, self.predictors))
-        predicted = named(predicted_revenue=clipped("prediction", 0, self.ceiling))
+        predicted = named(predicted_revenue=clipped("prediction", 0))
         return scored.select("*", *predicted).drop("features", "prediction")
 
     def contributions(self, table: DataFrame) -> DataFrame:

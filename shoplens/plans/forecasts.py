@@ -7,7 +7,7 @@ from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.features.daily import DATE, drop_warmup, feature_table, predictor_columns
+from shoplens.features.daily import DATE, feature_table, predictor_columns
 from shoplens.forecasting import ensemble, horizon
 from shoplens.forecasting.fitting import forecast_errors
 from shoplens.forecasting.monthly import seasonal_forecast
@@ -22,12 +22,13 @@ from shoplens.plans.outputs import output_folder
 from shoplens.sources.dataset import load_dataset
 from shoplens.sources.files import store_table, table_path, write_csv
 from shoplens.sources.filesystem import child
-from shoplens.sources.scratch import materialize
+from shoplens.sources.scratch import materialize, scratch_scope
 
 ERRORS = "validation_errors"
 ONE_DAY = timedelta(days=1)
 
 
+@scratch_scope()
 def revenue_forecast(
     spark: SparkSession,
     raw_dir: str,
@@ -45,10 +46,10 @@ def revenue_forecast(
     folder = output_folder(spark, raw_dir, output_dir, "forecast")
     calendar = _planning_calendar(spark, raw_dir, train_end, history_end + timedelta(days))
     forecasts = ensemble.blend(calendar, [(horizon.seasonal_model(), 1.0)], train_end, history_end)
-    _publish(forecasts, folder, ["forecast_revenue"])
-    return forecasts.drop("seasonal_revenue")
+    return _publish(forecasts, folder, ["forecast_revenue"]).drop("seasonal_revenue")
 
 
+@scratch_scope()
 def tuned_forecast_ensemble(
     spark: SparkSession,
     raw_dir: str,
@@ -74,10 +75,11 @@ def tuned_forecast_ensemble(
     store_table(scores.coalesce(1), table_path(folder, "tuning"))
     members = [(model, weight) for model, _, weight in trials if weight]
     forecasts = ensemble.blend(calendar, members, train_end, history_end)
-    _publish(forecasts, folder, ["forecast_revenue", *(f"{m.family}_revenue" for m, _ in members)])
-    return forecasts
+    own_forecasts = [f"{model.family}_revenue" for model, _ in members]
+    return _publish(forecasts, folder, ["forecast_revenue", *own_forecasts])
 
 
+@scratch_scope()
 def next_day_revenue_model(
     spark: SparkSession,
     raw_dir: str,
@@ -94,21 +96,21 @@ def next_day_revenue_model(
     NextDayModel.fit(training, predictor_columns(training)).save(spark, child(folder, "model"))
     predicted = NextDayModel.load(spark, child(folder, "model")).predict(validation)
     every_day = day_range(spark, train_end + ONE_DAY, history_end, DATE)
-    result = materialize(
-        every_day.join(predicted, DATE, "left").select(
-            *named(
-                forecast_date=DATE,
-                actual_revenue="coalesce(revenue, 0)",
-                baseline_revenue="coalesce(revenue_lag_7, 0)",
-                predicted_revenue="coalesce(predicted_revenue, 0)",
-            )
+    days = every_day.join(predicted, DATE, "left").select(
+        *named(
+            forecast_date=DATE,
+            actual_revenue="coalesce(revenue, 0)",
+            baseline_revenue="coalesce(revenue_lag_7, 0)",
+            predicted_revenue="coalesce(predicted_revenue, 0)",
         )
     )
+    result = store_table(days, table_path(folder, "predictions"))
     actuals = dict.fromkeys(("predicted_revenue", "baseline_revenue"), "actual_revenue")
     store_table(forecast_errors(result, **actuals), table_path(folder, ERRORS))
     return result
 
 
+@scratch_scope()
 def forecast_feature_importance(
     spark: SparkSession,
     raw_dir: str,
@@ -164,7 +166,8 @@ def _planning_calendar(spark: SparkSession, raw_dir: str, train_end: date, last:
     return horizon.planning_calendar(daily_sales(data), data.promotions, train_end + ONE_DAY, last)
 
 
-def _publish(forecasts: DataFrame, folder: str, revenue_columns: Sequence[str]) -> None:
+def _publish(forecasts: DataFrame, folder: str, revenue_columns: Sequence[str]) -> DataFrame:
+    forecasts = store_table(forecasts, table_path(folder, "predictions"))
     actuals = dict.fromkeys(revenue_columns, "actual_revenue") | {"forecast_cogs": "actual_cogs"}
     future = forecasts.where("split_name = 'test'").select(
         *named(Date="forecast_date", Revenue="forecast_revenue", COGS="forecast_cogs")
@@ -172,16 +175,12 @@ def _publish(forecasts: DataFrame, folder: str, revenue_columns: Sequence[str])
     store_table(forecast_errors(forecasts, **actuals), table_path(folder, ERRORS))
     in_date_order = future.coalesce(1).sortWithinPartitions("Date")
     write_csv(in_date_order, table_path(folder, "forecast", "csv"))
+    return forecasts
 
 
 def _feature_split(
     spark: SparkSession, raw_dir: str, train_end: date, history_end: date
 ) -> tuple[DataFrame, DataFrame]:
-    """The training and validation rows of the feature table.
-
-    A history no longer than the warm-up is used whole, since nothing would be left of it.
-    """
+    """The feature table's days through ``train_end``, all of them, and those after it."""
     table = feature_table(load_dataset(spark, raw_dir), history_end, prolong=True)
-    past = dated_through(table, DATE, train_end)
-    warmed_up = drop_warmup(past)
-    return past if warmed_up.isEmpty() else warmed_up, table.where(f"{DATE} > {literal(train_end)}")
+    return dated_through(table, DATE, train_end), table.where(f"{DATE} > {literal(train_end)}")

@@ -9,13 +9,16 @@ import pandas as pd
 import pyarrow.parquet as pq
 import pytest
 
+from shoplens.forecasting import horizon
 from shoplens.forecasting.monthly import seasonal_forecast
 from shoplens.forecasting.next_day import NextDayModel
 from shoplens.functions.frames import constant_rows
+from shoplens.periods import HISTORY_END, TRAIN_END, VALIDATION_START
 from shoplens.plans import forecasts
 from shoplens.session import run_together
 from shoplens.sources.schemas import RAW_SCHEMAS
 from tests.comparison import rows_of, run_sql
+from tests.made_up_shop import records, table, write_shop
 
 CHANGED_FROM = date(2022, 6, 15)
 YEAR_2022 = pd.date_range("2022-01-01", "2022-12-31").date
@@ -163,3 +166,39 @@ def test_series_of_one_month_repeats_its_total_over_a_full_year(spark):
     years = forecast.toPandas().groupby("name").forecast_revenue.agg(["size", "sum", "min"])
     assert years.to_dict("split")["data"] == [[12, 30, 0], [12, 0, 0]]
     assert list(years.index) == ["new", "owed"]
+
+
+def made_up_sales(history_days: int) -> pd.Series:
+    """Daily revenue through 2022 with a weekly rhythm, noise, and a peak every 11 November."""
+    days = pd.date_range(end=HISTORY_END, periods=history_days + 365)
+    usual = 100 + 30 * (days.weekday >= 5) + np.random.default_rng(0).integers(-20, 21, len(days))
+    return pd.Series(usual * np.where((days.month == 11) & (days.day == 11), 9, 1), days.date)
+
+
+@pytest.mark.parametrize("history_days", [360, 370, 729, 730])
+def test_every_day_is_trained_on_and_a_high_recurring_peak_is_forecast(spark, history_days):
+    revenue = made_up_sales(history_days)
+    sales = constant_rows(
+        spark, zip(revenue.index, revenue, revenue), "sales_date date, revenue long, cogs long"
+    )
+    no_promotions = table(spark, "promotions", "promo_id")
+    calendar = horizon.planning_calendar(sales, no_promotions, VALIDATION_START, HISTORY_END)
+    outlook = horizon.Outlook.at(calendar, "revenue", TRAIN_END)
+    assert outlook.days.where("label IS NOT NULL").count() == history_days
+    forecast = pd.Series(dict(rows_of(outlook.forecast(horizon.seasonal_model()))))
+    assert forecast[date(2022, 11, 11)] > 7 * forecast.mean()
+    assert rmse(revenue[YEAR_2022], forecast) < 0.5 * revenue[YEAR_2022].std()
+
+
+@pytest.mark.parametrize("history_days", [360, 370])
+def test_next_day_model_learns_from_a_history_of_about_one_year(spark, tmp_path, history_days):
+    revenue = made_up_sales(history_days)
+    orders = ((key, day, "delivered") for key, day in enumerate(revenue.index))
+    lines = ((key, amount, 1) for key, amount in enumerate(revenue))
+    shop = {
+        "shop_orders": records("order_id order_date order_status", *orders),
+        "order_items": records("order_id unit_price quantity", *lines),
+    }
+    forecasts.next_day_revenue_model(spark, write_shop(tmp_path / "raw", shop), f"{tmp_path}/model")
+    errors = stored_errors(tmp_path / "model")
+    assert errors["predicted_revenue"] <= 0.9 * errors["baseline_revenue"]
