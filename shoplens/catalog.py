@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from shoplens.plans import dashboard, forecasts, ingest, layers, training, warehouse
+from shoplens.plans import dashboard, forecasts, layers, publishing, training, warehouse
 from shoplens.reports import (
     customers,
     distributions,
@@ -39,9 +39,9 @@ REPORT_AREAS = (
 )
 
 JOBS = (
-    ingest.load_csv_dataset,
     layers.audit_dataset,
     layers.clean_dataset,
+    layers.export_cleaned_csv,
     layers.validate_dataset,
     warehouse.transaction_master,
     warehouse.returns_enriched,
@@ -49,8 +49,11 @@ JOBS = (
     warehouse.daily_summary,
     warehouse.build_marts,
     warehouse.refresh_warehouse,
+    warehouse.after_sales_scorecard,
     dashboard.prepare_dashboard_data,
     dashboard.approx_active_customers,
+    publishing.publish_dashboard,
+    publishing.analyse_as_of,
     training.temporal_split,
     training.forecast_feature_table,
     forecasts.revenue_forecast,
@@ -67,7 +70,7 @@ JOBS = (
 
 
 def available_reports() -> dict[str, Runnable]:
-    """Every report by name. Reports only read."""
+    """Every report by name. Reports write nothing but scratch tables."""
     return {
         name: report
         for area in REPORT_AREAS

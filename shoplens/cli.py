@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame
 from shoplens.catalog import Runnable, available_jobs, available_reports
 from shoplens.plans.ingest import csv_control_totals, import_flat_export
 from shoplens.plans.layers import validate_layer
+from shoplens.plans.publishing import load_report
+from shoplens.plans.warehouse import scorecard_from_marts
 from shoplens.session import build_session
 from shoplens.sources import filesystem
 from shoplens.sources.files import MissingTableError, store_table, write_csv
@@ -21,10 +23,19 @@ from shoplens.sources.files import MissingTableError, store_table, write_csv
 CHECKS_FAILED = 1
 BAD_INPUT = 2
 
+# Commands whose input is something other than a raw layer.
+OTHER_COMMANDS = (
+    import_flat_export,
+    csv_control_totals,
+    validate_layer,
+    scorecard_from_marts,
+    load_report,
+)
 
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command, and return its exit status."""
-    arguments = vars(build_parser().parse_args(argv))
+
+def main(argv: Sequence[str] | None = None, functions: Sequence[Runnable] = ()) -> int:
+    """Run one command, of the shop's unless ``functions`` are given, and return its exit status."""
+    arguments = vars(build_parser(functions).parse_args(argv))
     command, save_to, rows = (arguments.pop(name) for name in ("command", "save_to", "rows"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("shoplens").setLevel(logging.INFO)
@@ -42,12 +53,12 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(functions: Sequence[Runnable] = ()) -> argparse.ArgumentParser:
     """The parser for all commands."""
     parser = argparse.ArgumentParser(prog="shoplens", description="Shop analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     runnables = available_jobs() | available_reports()
-    for function in (import_flat_export, csv_control_totals, validate_layer, *runnables.values()):
+    for function in functions or (*OTHER_COMMANDS, *runnables.values()):
         description = inspect.getdoc(function)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(function.__name__, help=summary, description=description)
@@ -63,6 +74,8 @@ def _add_arguments(command: argparse.ArgumentParser, function: Runnable) -> None
             command.add_argument(parameter.name)
         elif default is None:
             command.add_argument(option)
+        elif isinstance(default, bool):
+            command.add_argument(option, action=argparse.BooleanOptionalAction, default=default)
         elif isinstance(default, tuple):
             command.add_argument(option, nargs="+", default=default, help="default: %(default)s")
         else:

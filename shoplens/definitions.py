@@ -16,9 +16,12 @@ PACKAGES = ("reports", "plans", "streaming")
 def sql_definition(name: str) -> str | None:
     """A self-contained statement for a report or job, or None if SQL cannot state its result."""
     body = _statement(name)
-    if body is None:
-        return None
-    inputs = ",\n".join(f"{used} AS (\n{_statement(used)})" for used in _inputs(name))
+    return None if body is None else with_inputs(body)
+
+
+def with_inputs(body: str) -> str:
+    """A statement together with all those that it builds on."""
+    inputs = ",\n".join(f"{used} AS (\n{_statement(used)})" for used in _inputs(body))
     return f"WITH {inputs}\nSELECT * FROM (\n{body})" if inputs else body
 
 
@@ -30,8 +33,9 @@ def _statement(name: str) -> str | None:
     return None
 
 
-def _inputs(name: str) -> list[str]:
+def _inputs(body: str) -> list[str]:
     """The statements that one builds on, each once and after its own inputs."""
-    lines = re.findall(r"^-- uses: (.+)$", _statement(name), flags=re.MULTILINE)
+    lines = re.findall(r"^-- uses: (.+)$", body, flags=re.MULTILINE)
     direct = [used for line in lines for used in line.split(", ")]
-    return list(dict.fromkeys(each for used in direct for each in (*_inputs(used), used)))
+    nested = (each for used in direct for each in (*_inputs(_statement(used)), used))
+    return list(dict.fromkeys(nested))

@@ -7,21 +7,20 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
-from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplens.features import history
 from shoplens.features.dates import calendar_features, event_features, fourier_features
 from shoplens.functions.calendar import as_of_join, fill_gaps
 from shoplens.functions.expressions import literal, lowered, named, ratio, total
-from shoplens.functions.frames import by_dimension, presented
+from shoplens.functions.frames import by_dimension, long_form, presented
 from shoplens.functions.joins import with_totals
 from shoplens.functions.windows import Timeline, over
 from shoplens.operators.sales import daily_revenue, delivered_lines, money_totals
 from shoplens.operators.timeseries import daily_visits
 from shoplens.periods import TRAIN_END
-from shoplens.session import run_together
 from shoplens.sources.dataset import Dataset
 from shoplens.sources.scratch import materialize
 
@@ -187,27 +186,35 @@ def mix_share_features(mix: DataFrame, through: date | None = None) -> DataFrame
     )
 
 
-def feature_table(data: Dataset, train_end: date = TRAIN_END, prolong: bool = False) -> DataFrame:
-    """Every daily feature of delivered sales through ``train_end``, as one stored wide table.
+def daily_features(data: Dataset, train_end: date = TRAIN_END, prolong: bool = False) -> DataFrame:
+    """Every daily feature of delivered sales through ``train_end``, in one wide table.
 
     It has a column for each category and segment that sold. With ``prolong`` it reaches
-    ``train_end`` even if sales stop earlier.
+    ``train_end`` even if sales stop earlier. The lines are reduced to days once; the other inputs
+    join while the rows are still narrow, and the long families then share one window.
     """
     through = train_end if prolong else None
     measures, mix = _base_and_mix(delivered_lines(data, train_end, with_products=True))
-    base = materialize(fill_gaps(presented(measures), SHOP, through=through))
-    inputs = (*BASE_MEASURES, *DEMAND_MEASURES)
-    families = {
-        "sales": sales_lag_features(date_features(base.drop(*DEMAND_MEASURES))),
-        "rolling": sales_rolling_features(base).drop(*inputs),
-        "shares": mix_share_features(mix, through),
-        "demand": demand_features(base, data.customers).drop(*inputs),
-        "signals": external_signal_features(base.select(DATE), data),
-    }
-    passes = {name: partial(materialize, rows) for name, rows in families.items()}
-    stored = run_together(base.sparkSession, passes)
-    stored["shares"] = stored["shares"].groupBy(DATE).pivot("feature").max("value")
-    return materialize(reduce(lambda wide, more: wide.join(more, DATE, "left"), stored.values()))
+    base = fill_gaps(presented(measures), SHOP, through=through)
+    shares = mix_share_features(mix, through).groupBy(DATE).pivot("feature").max("value")
+    signals = external_signal_features(demand_features(base, data.customers), data)
+    narrow = signals.drop(*DEMAND_MEASURES)
+    wide = sales_rolling_features(sales_lag_features(narrow))
+    return date_features(wide).join(shares, DATE, "left")
+
+
+def feature_table(data: Dataset, train_end: date = TRAIN_END, prolong: bool = False) -> DataFrame:
+    """The ``daily_features`` as a stored table, for uses that read them more than once."""
+    return materialize(daily_features(data, train_end, prolong))
+
+
+def feature_rows(table: DataFrame) -> DataFrame:
+    """A wide feature table as one row per day and feature, which has a fixed schema."""
+    features = [name for name in table.columns if name != DATE]
+    numeric = table.withColumns({"_season": F.col("season"), "season": F.expr("double(NULL)")})
+    return long_form(numeric, features, "feature", keep=[DATE, "_season"]).selectExpr(
+        DATE, "feature", "value", "IF(feature = 'season', _season, NULL) AS text_value"
+    )
 
 
 def drop_warmup(table: DataFrame, warmup_days: int = WARMUP_DAYS) -> DataFrame:

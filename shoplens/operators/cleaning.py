@@ -17,6 +17,9 @@ from shoplens.sources.schemas import CLEANED_SCHEMAS
 DISPATCHED_STATUSES = ("shipped", "delivered", "returned")
 CATEGORY_DEFAULTS = {"applicable_category": "All Categories"}
 
+UNREFUNDED = flag("order_status = 'cancelled' AND _paid AND NOT _returned")
+MISSING_RETURN = flag("order_status = 'returned' AND NOT _returned")
+
 CART_KEY = ("order_id", "product_id")
 CART_ATTRIBUTES = ("unit_price", "promo_id", "promo_id_2")
 
@@ -33,18 +36,13 @@ SUPPLY_SCORE = """
 
 def flag_unrefunded(orders: DataFrame, payments: DataFrame, returns: DataFrame) -> DataFrame:
     """Add ``is_unrefunded``: cancelled and paid, with no return on record."""
-    paid = with_match_flag(orders, payments, "order_id", "_paid")
-    rule = flag("order_status = 'cancelled' AND _paid AND NOT _returned")
-    return with_match_flag(paid, returns, "order_id", "_returned").selectExpr(
-        *orders.columns, f"{rule} AS is_unrefunded"
-    )
+    return _flag_absent_returns(orders, payments, returns).drop("missing_return_data")
 
 
 def flag_missing_returns(orders: DataFrame, returns: DataFrame) -> DataFrame:
     """Add ``missing_return_data``: marked as returned, with no return on record."""
-    rule = flag("order_status = 'returned' AND NOT _returned")
     return with_match_flag(orders, returns, "order_id", "_returned").selectExpr(
-        *orders.columns, f"{rule} AS missing_return_data"
+        *orders.columns, f"{MISSING_RETURN} AS missing_return_data"
     )
 
 
@@ -60,8 +58,7 @@ def flag_ghost_shipments(
 
 def flag_order_anomalies(data: Dataset, statuses: Sequence[str] = DISPATCHED_STATUSES) -> DataFrame:
     """Orders with all three anomaly flags. The joins share one partitioning by order."""
-    orders = flag_unrefunded(data.shop_orders, data.payments, data.order_returns)
-    orders = flag_missing_returns(orders, data.order_returns)
+    orders = _flag_absent_returns(data.shop_orders, data.payments, data.order_returns)
     return flag_ghost_shipments(orders, data.shipments, statuses)
 
 
@@ -90,8 +87,10 @@ def flag_dual_stock(inventory: DataFrame) -> DataFrame:
 def with_first_order(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Add ``first_order_date`` and ``true_signup_date``, which is never after the first order.
 
-    An unknown signup date stays unknown.
+    An unknown signup date stays unknown. Prepared customers that have both are left as they are.
     """
+    if "true_signup_date" in customers.columns:
+        return customers
     first_orders = orders.groupBy("customer_id").agg(*named(first_order_date="min(order_date)"))
     earlier = "IF(first_order_date < signup_date, first_order_date, signup_date)"
     return customers.join(first_orders, "customer_id", "left").select(
@@ -189,3 +188,11 @@ def cleaning_report(raw: Dataset, cleaned: Dataset) -> DataFrame:
         tally(raw.promotions, applicable_category=flag("applicable_category IS NULL")),
     ]
     return stack(tallies).select("rule_name", "rows_seen", "rows_touched")
+
+
+def _flag_absent_returns(orders: DataFrame, payments: DataFrame, returns: DataFrame) -> DataFrame:
+    """Both flags that look for a return, from one join to the returns."""
+    paid = with_match_flag(orders, payments, "order_id", "_paid")
+    return with_match_flag(paid, returns, "order_id", "_returned").select(
+        *orders.columns, *named(is_unrefunded=UNREFUNDED, missing_return_data=MISSING_RETURN)
+    )

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from shoplens.functions.expressions import mean, named, ratio, total
-from shoplens.functions.frames import constant_rows, stack
+from shoplens.functions.frames import by_dimension, constant_rows, stack
 from shoplens.functions.joins import lookup
 from shoplens.operators.sales import (
     DELIVERY_DAYS,
@@ -143,6 +145,45 @@ def shipping_fee_by_speed(data: Dataset) -> DataFrame:
     )
 
 
+def after_sales_scorecard(
+    lines: DataFrame,
+    returns: DataFrame,
+    reviews: DataFrame,
+    dimensions: Sequence[str] = ("product_id", "region", "age_group"),
+) -> DataFrame:
+    """Sales, returns, the usual reason and the mean rating per label, from the three row marts.
+
+    The marts are stacked rather than joined, so they cannot multiply each other, and one
+    aggregation serves all dimensions. Of equally frequent reasons the first in order wins.
+    """
+    labels = [f"string({name}) AS {name}" for name in dimensions]
+    events = [
+        lines.selectExpr(*labels, "1 AS n_lines", "quantity AS units_sold"),
+        returns.selectExpr(
+            *labels, "return_reason",
+            "1 AS n_returns", "return_quantity AS returned_units", "refund_amount AS refunds",
+        ),
+        reviews.selectExpr(*labels, "1 AS n_reviews", "rating"),
+    ]
+    counters = ("n_lines", "units_sold", "n_returns", "returned_units", "refunds", "n_reviews")
+    sums = {name: total(name) for name in counters}
+    frequency = "IF(return_reason IS NULL, NULL, struct(-n_returns, return_reason))"
+    return (
+        by_dimension(stack(events), dimensions)
+        .groupBy("dimension", "label", "return_reason")
+        .agg(*named(**sums, stars="sum(rating)", ratings="count(rating)"))
+        .groupBy("dimension", "label")
+        .agg(
+            *named(
+                **sums,
+                return_rate=ratio(sums["n_returns"], sums["n_lines"]),
+                top_return_reason=f"min_by(return_reason, {frequency})",
+                avg_rating=ratio("sum(stars)", "sum(ratings)"),
+            )
+        )
+    )
+
+
 def _orders_with_region(data: Dataset) -> DataFrame:
     regions = data.postal_areas.where("region IS NOT NULL").select("zip", "region")
     return lookup(data.shop_orders, regions, "zip", "inner")

@@ -81,7 +81,7 @@ def product_kpis(data: Dataset) -> DataFrame:
     """Products, categories, net revenue and the mean unit margin over all lines."""
     return side_by_side(
         data.products.agg(*named(n_products="count(*)", n_categories="count(DISTINCT category)")),
-        sales_lines(data.order_items, products=data.products).agg(
+        sales_lines(data.order_items, products=data.products, labels=()).agg(
             *named(net_revenue=total(NET_REVENUE), avg_unit_margin_pct=f"avg({UNIT_MARGIN_PCT})")
         ),
     )

@@ -67,9 +67,11 @@ def transaction_master(data: Dataset) -> DataFrame:
     must not be summed here. ``order_dow`` has Sunday as 0.
 
     All that describes an order is joined at order grain first. The lines are then shuffled at
-    most twice, by product and by order.
+    most twice, by product and by order, and the few promotions are attached after that.
     """
-    lines = items = data.order_items
+    items = data.order_items
+    lines = lookup(items, _catalogue(data), "product_id")
+    lines = lookup(lines, _order_details(data), "order_id", keys_from=items)
     for prefix, key in (("promo1", "promo_id"), ("promo2", "promo_id_2")):
         campaigns = data.promotions.selectExpr(
             f"promo_id AS {key}",
@@ -78,8 +80,6 @@ def transaction_master(data: Dataset) -> DataFrame:
             f"discount_value AS {prefix}_discount_value",
         )
         lines = lookup(lines, campaigns, key, keys_from=items)
-    lines = lookup(lines, _catalogue(data), "product_id", keys_from=items)
-    lines = lookup(lines, _order_details(data), "order_id", keys_from=items)
     return lines.selectExpr(
         *(name for name in items.columns if name != "source_rows"),
         "order_date", "customer_id", "zip", "order_status", "order_payment_method",
@@ -232,7 +232,7 @@ def daily_summary(data: Dataset) -> DataFrame:
     Each fact table is reduced to days before any join, so the joins move only calendar-sized
     data. ``day_of_week`` has Sunday as 0, and weeks are ISO weeks.
     """
-    items = daily_items(booked_lines(data, with_products=True))
+    items = daily_items(booked_lines(data))
     if "daily_sales" in data:
         days = daily_sales(data).join(items, "sales_date", "left")
     else:

@@ -71,7 +71,7 @@ def product_group_performance(
 def category_mix(items: DataFrame, products: DataFrame) -> DataFrame:
     """Net revenue share against mean unit margin per category, over all lines."""
     categories = (
-        sales_lines(items, products=products)
+        sales_lines(items, products=products, labels=["category"])
         .where("category IS NOT NULL")
         .groupBy("category")
         .agg(

@@ -85,6 +85,18 @@ def control_totals(tables: Mapping[str, DataFrame]) -> DataFrame:
     return _column_facts(tables).withColumn("number_sum", amount).drop("data_type", "sample_value")
 
 
+def number_totals(rows: DataFrame) -> DataFrame:
+    """Rows, nulls and the sum of absolute values per numeric column, even of an empty table."""
+    numeric = [field.name for field in rows.schema if isinstance(field.dataType, NumericType)]
+    totals = ", ".join(
+        f"struct({literal(name)} AS column_name, count(*) AS row_count, "
+        f"count(*) - count({quoted(name)}) AS null_count, "
+        f"{total(f'abs(double({quoted(name)}))')} AS abs_sum)"
+        for name in numeric
+    )
+    return rows.selectExpr(f"array({totals}) AS totals").selectExpr("inline(totals)")
+
+
 def _column_facts(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Everything known about each column, from one count of every distinct cell.
 

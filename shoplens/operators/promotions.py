@@ -49,7 +49,8 @@ def promo_usage(lines: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def promo_usage_by_scope(items: DataFrame, delivered: DataFrame, products: DataFrame) -> DataFrame:
     """Promotion use for two scopes in one pass: ``all`` lines net, ``delivered`` lines gross."""
     marks = delivered.selectExpr("order_id", "'delivered' AS narrow_scope")
-    lines = lookup(sales_lines(items, products=products), marks, "order_id", keys_from=items)
+    costed = sales_lines(items, products=products, labels=())
+    lines = lookup(costed, marks, "order_id", keys_from=items)
     scoped = lines.drop("revenue").selectExpr("*", "stack(2, 'all', narrow_scope) AS scope")
     revenue = f"IF(scope = 'all', {NET_REVENUE}, {GROSS_REVENUE}) AS revenue"
     return promo_usage(scoped.where("scope IS NOT NULL").selectExpr("*", revenue), ["scope"])
@@ -100,7 +101,8 @@ def discount_response(
     levels = promotions.where("promo_type = 'percentage'").selectExpr(
         "promo_id", "coalesce(discount_value, 0) AS promo_level"
     )
-    lines = sales_lines(items, orders.where("order_date IS NOT NULL"), products)
+    dated = orders.where("order_date IS NOT NULL")
+    lines = sales_lines(items, dated, products, labels=["category"])
     cells = (
         lookup(lines, levels, "promo_id", keys_from=items)
         .where("category IS NOT NULL AND (promo_id IS NULL OR promo_level IS NOT NULL)")

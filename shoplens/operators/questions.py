@@ -15,7 +15,7 @@ from shoplens.functions.expressions import mean, named, one_of, percent, ratio
 from shoplens.functions.frames import stack, stack_by, top_groups
 from shoplens.functions.joins import lookup
 from shoplens.operators.customers import order_gaps
-from shoplens.operators.sales import NET_REVENUE, sales_lines
+from shoplens.operators.sales import NET_REVENUE, order_totals
 
 STANDARD_SIZES = ("S", "M", "L", "XL")
 
@@ -61,9 +61,10 @@ def top_revenue_region(
 ) -> DataFrame:
     """The delivery region with the highest net revenue, leaving out cancelled orders."""
     per_zip = (
-        sales_lines(items, orders.where("order_status <> 'cancelled'"), carry=["zip"])
+        order_totals(items, net_revenue=NET_REVENUE)
+        .join(orders.where("order_status <> 'cancelled'"), "order_id")
         .groupBy("zip")
-        .agg(*named(net_revenue=f"sum({NET_REVENUE})"))
+        .agg(*named(net_revenue="sum(net_revenue)"))
     )
     return _best(per_zip.join(postal_areas, "zip"), "region", "sum(net_revenue)", k)
 

@@ -17,7 +17,8 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from shoplens.functions.calendar import fill_gaps
-from shoplens.functions.expressions import flag, literal, named, percent, ratio, total
+from shoplens.functions.expressions import first_match, flag, literal, named, percent, ratio, total
+from shoplens.functions.frames import stack
 from shoplens.functions.joins import lookup
 from shoplens.functions.windows import Timeline
 from shoplens.periods import TRAIN_END, VALIDATION_START
@@ -28,6 +29,11 @@ NET_REVENUE = "(quantity * unit_price - coalesce(discount_amount, 0))"
 UNIT_MARGIN_PCT = percent("unit_price - unit_cost", "unit_price")
 DELIVERY_DAYS = "datediff(delivery_date, ship_date)"
 
+PRODUCT_GROUPS = ("category", "segment")
+
+# Reported and summed amounts that are at most this far apart agree.
+MONEY_TOLERANCE = 0.01
+
 
 def delivered_orders(orders: DataFrame, through: date | None = TRAIN_END) -> DataFrame:
     """Delivered orders dated on or before ``through``; with None, all of them, dated or not."""
@@ -46,20 +52,23 @@ def sales_lines(
     products: DataFrame | None = None,
     carry: Sequence[str] = (),
     joined_last: str = "order_id",
+    labels: Sequence[str] = PRODUCT_GROUPS,
 ) -> DataFrame:
     """Order lines with their gross ``revenue``.
 
-    With ``products`` they gain ``category``, ``segment``, ``unit_cost``, ``cogs`` and ``profit``,
-    which are null for an unknown product. With ``orders`` only the lines of those orders remain,
-    with ``order_date``, ``customer_id`` and the columns in ``carry``.
+    With ``products`` they gain the ``labels``, ``unit_cost``, ``cogs`` and ``profit``, which are
+    null for an unknown product; prepared lines that have their cost are not joined again. With
+    ``orders`` only the lines of those orders remain, with ``order_date``, ``customer_id`` and the
+    columns in ``carry``.
 
     Large inputs stay partitioned by the key that is ``joined_last``, ``order_id`` or
     ``product_id``, so totals or distinct counts on that key need no further shuffle.
     """
     joins, amounts = {}, {"revenue": GROSS_REVENUE}
     if products is not None:
-        catalogue = products.selectExpr("product_id", "category", "segment", "cogs AS unit_cost")
-        joins["product_id"] = (catalogue, "left")
+        if "unit_cost" not in items.columns:
+            catalogue = products.selectExpr("product_id", *labels, "cogs AS unit_cost")
+            joins["product_id"] = (catalogue, "left")
         amounts |= {"cogs": "quantity * unit_cost", "profit": "quantity * (unit_price - unit_cost)"}
     if orders is not None:
         headers = orders.selectExpr("order_id", "order_date", "customer_id", *carry)
@@ -73,26 +82,47 @@ def sales_lines(
 
 
 def delivered_lines(
-    data: Dataset, train_end: date | None = TRAIN_END, with_products: bool = False
+    data: Dataset,
+    train_end: date | None = TRAIN_END,
+    with_products: bool = False,
+    labels: Sequence[str] = PRODUCT_GROUPS,
 ) -> DataFrame:
     """The lines of delivered orders up to the end of the training period."""
     orders = delivered_orders(data.shop_orders, train_end)
-    return sales_lines(data.order_items, orders, data.products if with_products else None)
+    products = data.products if with_products else None
+    return sales_lines(data.order_items, orders, products, labels=labels)
+
+
+def costed_lines(data: Dataset, train_end: date | None = TRAIN_END) -> DataFrame:
+    """Delivered lines with cost and profit but no product labels, which makes the join lighter."""
+    return delivered_lines(data, train_end, with_products=True, labels=())
 
 
-def booked_lines(data: Dataset, with_products: bool = False) -> DataFrame:
-    """The lines of all dated orders, whatever their status."""
+def booked_lines(data: Dataset, labels: Sequence[str] = ()) -> DataFrame:
+    """The costed lines of all dated orders, whatever their status."""
     orders = data.shop_orders.where("order_date IS NOT NULL")
-    products = data.products if with_products else None
-    return sales_lines(data.order_items, orders, products, joined_last="product_id")
+    return sales_lines(
+        data.order_items, orders, data.products, joined_last="product_id", labels=labels
+    )
 
 
 def paid_orders(orders: DataFrame, payments: DataFrame, keep_unpaid: bool = False) -> DataFrame:
-    """Orders with what was paid for them, as ``total_amount``, which is null when unpaid."""
+    """Orders with what was paid for them, as ``total_amount``, which is null when unpaid.
+
+    Prepared orders that have the amount are not joined again.
+    """
+    if "total_amount" in orders.columns:
+        return orders if keep_unpaid else orders.where("total_amount IS NOT NULL")
     amounts = payments.selectExpr("order_id", "payment_value AS total_amount")
     return orders.join(amounts, "order_id", "left" if keep_unpaid else "inner")
 
 
+def order_totals(lines: DataFrame, **amounts: str) -> DataFrame:
+    """Amounts summed per order, which leaves a join to the orders fewer rows and no skew."""
+    sums = {name: total(amount) for name, amount in amounts.items()}
+    return lines.groupBy("order_id").agg(*named(**sums))
+
+
 def distinct_shipments(shipments: DataFrame) -> DataFrame:
     """One row per shipped order; further rows of an order are copies."""
     return shipments.dropDuplicates(["order_id"])
@@ -112,13 +142,50 @@ def daily_sales(data: Dataset, with_cost: bool = True) -> DataFrame:
     measures = ["revenue", "cogs"] if with_cost else ["revenue"]
     if "daily_sales" in data:
         return data.daily_sales.select("sales_date", *measures)
+    lines = sales_lines(data.order_items, products=data.products if with_cost else None, labels=())
     return (
-        booked_lines(data, with_products=with_cost)
+        order_totals(lines, **{name: name for name in measures})
+        .join(data.shop_orders.where("order_date IS NOT NULL"), "order_id")
         .groupBy(*named(sales_date="order_date"))
         .agg(*named(**{name: total(name) for name in measures}))
     )
 
 
+def reconcile_daily_sales(data: Dataset, reported: DataFrame) -> DataFrame:
+    """Each day's reported revenue and cost beside the gross, net and paid revenue of its orders.
+
+    A day is ``unreported`` if the books lack either figure, ``matched`` if both are within a cent
+    of the lines' gross revenue and cost, and otherwise ``differs``.
+    """
+    lines = sales_lines(data.order_items, products=data.products, labels=())
+    sold = order_totals(lines, gross_revenue="revenue", net_revenue=NET_REVENUE, line_cogs="cogs")
+    dated = data.shop_orders.where("order_date IS NOT NULL")
+    orders = paid_orders(dated, data.payments, keep_unpaid=True).join(sold, "order_id", "left")
+    entries = [orders.withColumnRenamed("order_date", "sales_date"), reported]
+    agrees = f"greatest(abs(revenue_gap), abs(cogs_gap)) <= {MONEY_TOLERANCE}"
+    verdicts = [("unreported", "revenue_gap IS NULL OR cogs_gap IS NULL"), ("matched", agrees)]
+    return (
+        stack(entries)
+        .groupBy("sales_date")
+        .agg(
+            *named(
+                reported_revenue="max(revenue)",
+                reported_cogs="max(cogs)",
+                **{name: total(name) for name in sold.columns[1:]},
+                paid_revenue=total("total_amount"),
+            )
+        )
+        .select(
+            "*",
+            *named(
+                revenue_gap="reported_revenue - gross_revenue",
+                cogs_gap="reported_cogs - line_cogs",
+                status=first_match(verdicts, "differs"),
+            ),
+        )
+    )
+
+
 def sales_margins(sales: DataFrame) -> DataFrame:
     """Daily sales with their month, gross profit and margin, which is null at zero revenue."""
     return sales.selectExpr(
@@ -213,14 +280,14 @@ def temporal_split(
 ) -> dict[str, Dataset]:
     """Cut the data by time into a ``train`` and a ``validation`` set of tables.
 
-    Lines, payments, shipments and customers follow their training orders, while traffic and
-    inventory are cut on their own dates. Validation holds orders only. Undated orders are in
-    neither set.
+    Lines, payments and shipments follow their training orders and gain their ``order_date``.
+    Customers follow too, while traffic and inventory are cut on their own dates. Validation holds
+    orders only. Undated orders are in neither set.
     """
     orders = dated_through(data.shop_orders, "order_date", train_end)
-    order_ids = orders.select("order_id")
+    order_dates = orders.select("order_id", "order_date")
     following = {
-        name: lookup(data[name], order_ids, "order_id", "left_semi")
+        name: lookup(data[name], order_dates, "order_id", "inner")
         for name in ("order_items", "payments", "shipments")
     }
     train = {

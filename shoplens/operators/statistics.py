@@ -133,13 +133,14 @@ def histogram(rows: DataFrame, column: str, bins: int | None = 50, weight: str =
         else:
             step = f"((value - low) * {bins}L) div (high - low)"
         position = f"IF(high > low, least({step}, {bins - 1}), 0)"
-    placed = with_totals(values, bounds).selectExpr(f"int({position}) AS bin", "weight")
+    bin_type = "bigint" if bins is None else "int"
+    placed = with_totals(values, bounds).selectExpr(f"{bin_type}({position}) AS bin", "weight")
     empty_bins = (
         bounds.where("low IS NOT NULL")
         .selectExpr(f"bigint({last_bin}) AS last")
         .selectExpr("last", f"explode(sequence(0, last, {BINS_PER_RUN})) AS first")
         .selectExpr(f"explode(sequence(first, least(first + {BINS_PER_RUN - 1}, last))) AS bin")
-        .selectExpr("int(bin) AS bin", "0 AS weight")
+        .selectExpr(f"{bin_type}(bin) AS bin", "0 AS weight")
     )
     counts = stack([placed, empty_bins]).groupBy("bin").agg(*named(n="sum(weight)"))
     return with_totals(counts, bounds).selectExpr(

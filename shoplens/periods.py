@@ -6,3 +6,6 @@ TRAIN_END = date(2021, 12, 31)
 VALIDATION_START = date(2022, 1, 1)
 HISTORY_END = date(2022, 12, 31)
 FORECAST_DAYS = 548
+
+# The cut date of the mid-year analysis.
+REVIEW_DATE = date(2022, 6, 30)

@@ -2,41 +2,60 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.functions.expressions import named
+from shoplens.functions.frames import long_form, stack_by
 from shoplens.operators.profiling import control_totals
 from shoplens.plans.outputs import output_folder
 from shoplens.session import run_together
-from shoplens.sources.dataset import export_csv, load_dataset
+from shoplens.sources.dataset import Dataset, load_dataset
 from shoplens.sources.files import store_tables
 from shoplens.sources.flat_export import load_flat_export
-from shoplens.sources.scratch import materialize
+from shoplens.sources.scratch import keeps_only_result, materialize, scratch_scope
 
+LINE_AMOUNTS = ("quantity", "unit_price", "discount_amount")
 
-def import_flat_export(spark: SparkSession, export_dir: str, raw_dir: str) -> DataFrame:
-    """Turn the shop system's flat CSV export into a raw layer, and total every stored column."""
-    folder = output_folder(spark, export_dir, raw_dir, "raw")
-    return control_totals(store_tables(spark, load_flat_export(spark, export_dir), folder))
 
+@scratch_scope()
+def import_flat_export(
+    spark: SparkSession, export_dir: str, raw_dir: str, line_breaks: bool = True
+) -> DataFrame:
+    """Turn the shop system's flat CSV export into a raw layer, and total every stored column.
 
-def csv_control_totals(spark: SparkSession, csv_dir: str, layer: str = "raw") -> DataFrame:
+    ``position_sum`` weighs the lines' amounts by their new numbers, so it changes if lines are
+    numbered out of order. A missing file or column stops the job before any table is replaced.
+    """
+    tables = load_flat_export(spark, export_dir, line_breaks)
+    stored = store_tables(spark, tables, output_folder(spark, export_dir, raw_dir, "raw"))
+    weighted = {name: f"sum(decimal(line_no) * {name})" for name in LINE_AMOUNTS}
+    sums = long_form(stored["order_items"].agg(*named(**weighted)), LINE_AMOUNTS, "column_name")
+    positions = stack_by("table_name", {"order_items": sums.toDF("column_name", "position_sum")})
+    totals = control_totals({name: rows.drop("loaded_at") for name, rows in stored.items()})
+    return totals.join(positions, ["table_name", "column_name"], "left")
+
+
+def csv_control_totals(
+    spark: SparkSession, csv_dir: str, layer: str = "raw", line_breaks: bool = True
+) -> DataFrame:
     """Load a folder of CSV tables under their declared schemas, and total every column.
 
-    A missing table or column, or a value that does not parse, stops the job. The totals are taken
-    type by type, so each table is parsed once into columnar form first.
+    A missing table or column, or a value that does not parse, stops the job.
     """
-    data = load_dataset(spark, csv_dir, layer, file_format="csv")
+    data = load_dataset(spark, csv_dir, layer, "csv", line_breaks=line_breaks)
+    return parsed_control_totals(spark, data)
 
-    def load(name: str) -> DataFrame:
-        return materialize(data[name])
 
-    return control_totals(run_together(spark, {name: partial(load, name) for name in data}))
+@keeps_only_result
+def parsed_control_totals(
+    spark: SparkSession, data: Dataset, skip: Sequence[str] = ()
+) -> DataFrame:
+    """Control totals of CSV tables. They are taken type by type, so each is first parsed once."""
 
+    def parse(name: str) -> DataFrame:
+        return materialize(data[name].drop(*skip))
 
-def load_csv_dataset(spark: SparkSession, raw_dir: str, csv_dir: str | None = None) -> DataFrame:
-    """Export the raw tables as CSV, load them back, and return the loaded control totals."""
-    csv_dir = output_folder(spark, raw_dir, csv_dir, "csv")
-    export_csv(spark, load_dataset(spark, raw_dir), csv_dir)
-    return csv_control_totals(spark, csv_dir)
+    return control_totals(run_together(spark, {name: partial(parse, name) for name in data}))

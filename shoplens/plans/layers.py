@@ -11,14 +11,21 @@ from shoplens.functions.frames import stack_by
 from shoplens.operators import audit, profiling
 from shoplens.operators.cleaning import clean_tables, cleaning_report
 from shoplens.operators.validation import validation_report
+from shoplens.plans.ingest import parsed_control_totals
 from shoplens.plans.outputs import output_folder
 from shoplens.session import run_together
-from shoplens.sources.dataset import Dataset, load_dataset
+from shoplens.sources.dataset import Dataset, export_csv, load_dataset
 from shoplens.sources.files import store_table, store_tables, table_path
 from shoplens.sources.filesystem import child
 
 VALIDATION_REPORT = "validation_report"
 
+# A folder holds the cleaned layer in one format only, so a stale copy can never hide a fresh one.
+CLEANED_PURPOSES = {"parquet": "cleaned", "csv": "cleaned-csv"}
+
+# Bookkeeping columns, and those that follow from others in their row.
+UNCONTROLLED_COLUMNS = ("loaded_at", "source_rows", "month_start", "gross_margin")
+
 
 def audit_dataset(spark: SparkSession, raw_dir: str, report_dir: str | None = None) -> DataFrame:
     """Store the five audits of the raw tables, and list all their findings in one report.
@@ -52,19 +59,36 @@ def audit_dataset(spark: SparkSession, raw_dir: str, report_dir: str | None = No
     return stack_by("section", sections)
 
 
-def write_cleaned_layer(spark: SparkSession, raw: Dataset, cleaned_dir: str) -> Dataset:
+def write_cleaned_layer(
+    spark: SparkSession, raw: Dataset, cleaned_dir: str, file_format: str = "parquet"
+) -> Dataset:
     """Write all thirteen tables of the cleaned layer, and return them as stored."""
+    if file_format == "csv":
+        export_csv(spark, clean_tables(raw), cleaned_dir)
+        return load_dataset(spark, cleaned_dir, "cleaned", file_format)
     return Dataset(store_tables(spark, clean_tables(raw), cleaned_dir))
 
 
-def clean_dataset(spark: SparkSession, raw_dir: str, cleaned_dir: str | None = None) -> DataFrame:
+def clean_dataset(
+    spark: SparkSession, raw_dir: str, cleaned_dir: str | None = None, file_format: str = "parquet"
+) -> DataFrame:
     """Write a self-contained cleaned layer, and report the rows that each rule touched.
 
-    The raw layer is only read, and a rerun replaces the cleaned tables with the same rows.
+    The layer is Parquet or CSV. The raw layer is only read, and a rerun replaces the cleaned
+    tables with the same rows.
     """
+    if file_format not in CLEANED_PURPOSES:
+        raise ValueError(f"Unknown format {file_format!r}; choose parquet or csv")
     raw = load_dataset(spark, raw_dir)
-    cleaned = write_cleaned_layer(spark, raw, output_folder(spark, raw_dir, cleaned_dir, "cleaned"))
-    return cleaning_report(raw, cleaned)
+    folder = output_folder(spark, raw_dir, cleaned_dir, CLEANED_PURPOSES[file_format])
+    return cleaning_report(raw, write_cleaned_layer(spark, raw, folder, file_format))
+
+
+def export_cleaned_csv(spark: SparkSession, raw_dir: str, csv_dir: str | None = None) -> DataFrame:
+    """Deliver the cleaned layer as CSV, and return control totals of the files as read back."""
+    folder = output_folder(spark, raw_dir, csv_dir, CLEANED_PURPOSES["csv"])
+    cleaned = write_cleaned_layer(spark, load_dataset(spark, raw_dir), folder, "csv")
+    return parsed_control_totals(spark, cleaned, skip=UNCONTROLLED_COLUMNS)
 
 
 def validate_layer(spark: SparkSession, layer_dir: str, raw_dir: str) -> DataFrame:

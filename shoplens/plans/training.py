@@ -6,20 +6,19 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from shoplens.features.daily import DATE, WARMUP_DAYS, drop_warmup, feature_table
+from shoplens.features.catalogue import feature_catalogue
+from shoplens.features.daily import DATE, WARMUP_DAYS, daily_features, drop_warmup, feature_rows
 from shoplens.functions.expressions import literal, named
-from shoplens.functions.frames import long_form, stack
-from shoplens.functions.joins import lookup
+from shoplens.functions.frames import stack
 from shoplens.operators import sales
-from shoplens.operators.profiling import null_counts
 from shoplens.periods import TRAIN_END, VALIDATION_START
 from shoplens.plans.outputs import output_folder
 from shoplens.session import run_together
 from shoplens.sources.dataset import load_dataset
 from shoplens.sources.files import store_table, store_tables, table_path, write_csv
 from shoplens.sources.filesystem import child
+from shoplens.sources.scratch import scratch_scope
 
 # The column that dates a table's rows; the other tables go by the date of their order.
 OWN_DATES = {
@@ -45,12 +44,13 @@ def temporal_split(
         for split, tables in splits.items()
     }
     return stack(
-        _split_summary(split, name, tables)
+        _split_summary(split, name, rows)
         for split, tables in run_together(spark, writes).items()
-        for name in tables
+        for name, rows in tables.items()
     )
 
 
+@scratch_scope()
 def export_feature_table(
     spark: SparkSession,
     raw_dir: str,
@@ -60,16 +60,18 @@ def export_feature_table(
 ) -> DataFrame:
     """Export the wide training table as ``daily_features.csv``, and return it.
 
-    The warm-up days are dropped only after lags and windows have seen them. The nulls of each
-    feature before that are reported in ``feature_nulls.parquet``.
+    The warm-up days are dropped only after lags and windows have seen them. The table before that
+    is stored as ``all_days.parquet``, and each feature's family and nulls as ``features.parquet``.
     """
     folder = output_folder(spark, raw_dir, output_dir, "features")
-    table = feature_table(load_dataset(spark, raw_dir), train_end)
+    features = daily_features(load_dataset(spark, raw_dir), train_end)
+    table = store_table(features, table_path(folder, "all_days"))
     kept = drop_warmup(table, warmup_days)
     in_date_order = kept.coalesce(1).sortWithinPartitions(DATE)
+    catalogue = feature_catalogue(table, warmup_days)
     writes = {
         "export": partial(write_csv, in_date_order, table_path(folder, "daily_features", "csv")),
-        "nulls": partial(store_table, null_counts(table), table_path(folder, "feature_nulls")),
+        "catalogue": partial(store_table, catalogue, table_path(folder, "features")),
     }
     run_together(spark, writes)
     return kept
@@ -86,18 +88,11 @@ def forecast_feature_table(
 
     The wide table has a column per category and segment, whereas this form has a fixed schema.
     """
-    wide = export_feature_table(spark, raw_dir, output_dir, train_end, warmup_days)
-    features = [name for name in wide.columns if name != DATE]
-    numeric = wide.withColumns({"_season": F.col("season"), "season": F.expr("double(NULL)")})
-    return long_form(numeric, features, "feature", keep=[DATE, "_season"]).selectExpr(
-        DATE, "feature", "value", "IF(feature = 'season', _season, NULL) AS text_value"
-    )
+    return feature_rows(export_feature_table(spark, raw_dir, output_dir, train_end, warmup_days))
 
 
-def _split_summary(split: str, name: str, tables: dict[str, DataFrame]) -> DataFrame:
-    rows, day = tables[name], OWN_DATES.get(name, "order_date")
-    if name not in OWN_DATES:
-        rows = lookup(rows, tables["shop_orders"].select("order_id", "order_date"), "order_id")
+def _split_summary(split: str, name: str, rows: DataFrame) -> DataFrame:
+    day = OWN_DATES.get(name, "order_date")
     return rows.select(
         *named(
             table_name=literal(name),

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.expressions import literal, named
 from shoplens.functions.frames import presented, stack
-from shoplens.operators import marts
+from shoplens.operators import fulfilment, marts
 from shoplens.operators.sales import GROSS_REVENUE
 from shoplens.plans.layers import VALIDATION_REPORT, validate_layer, write_cleaned_layer
 from shoplens.plans.outputs import output_folder
@@ -28,6 +28,7 @@ MARTS: dict[str, Callable[[Dataset], DataFrame]] = {
     "reviews_enriched": marts.reviews_enriched,
     "daily_summary": marts.daily_summary,
 }
+ROW_MARTS = ("transaction_master", "returns_enriched", "reviews_enriched")
 
 # How each output that carries revenue states it, for reconciling the stages.
 REVENUE_OF = {
@@ -41,13 +42,16 @@ REVENUE_OF = {
 def store_mart(data: Dataset, name: str, marts_dir: str) -> DataFrame:
     """Build one mart in place of its earlier build, and return it as stored.
 
-    The line mart is partitioned by order year, so that queries on recent years skip the rest. The
-    daily mart is one small file in date order.
+    The line mart is partitioned by order year and sorted by date, so that queries on recent days
+    skip the rest. The daily mart is one small file in date order.
     """
     rows, path = MARTS[name](data), table_path(marts_dir, name)
     if name == "daily_summary":
         rows = rows.repartition(1).sortWithinPartitions("sales_date")
-    return store_table(rows, path, ["order_year"] if name == "transaction_master" else [])
+    if name == "transaction_master":
+        by_date = rows.sortWithinPartitions("order_year", "order_date")
+        return store_table(by_date, path, ["order_year"])
+    return store_table(rows, path)
 
 
 def store_marts(
@@ -99,6 +103,21 @@ def daily_summary(spark: SparkSession, raw_dir: str, marts_dir: str | None = Non
     return _build_one(spark, raw_dir, marts_dir, "daily_summary")
 
 
+def after_sales_scorecard(
+    spark: SparkSession, raw_dir: str, marts_dir: str | None = None
+) -> DataFrame:
+    """Build the three row marts, and show returns and ratings per product, region and age group."""
+    folder = output_folder(spark, raw_dir, marts_dir, "marts")
+    store_marts(spark, load_dataset(spark, raw_dir), folder, ROW_MARTS)
+    return scorecard_from_marts(spark, folder)
+
+
+def scorecard_from_marts(spark: SparkSession, marts_dir: str) -> DataFrame:
+    """From stored marts: which products, regions and age groups return most, why, and ratings."""
+    stored = (load_mart(spark, marts_dir, name) for name in ROW_MARTS)
+    return presented(fulfilment.after_sales_scorecard(*stored))
+
+
 def refresh_warehouse(
     spark: SparkSession, raw_dir: str, warehouse_dir: str | None = None, run_id: str | None = None
 ) -> DataFrame:

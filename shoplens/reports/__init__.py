@@ -1,4 +1,6 @@
-"""Ready-made reports. Each takes a session and a folder of raw tables, and returns a DataFrame.
+"""Ready-made reports. Each takes a session and a folder of tables, and returns a DataFrame.
 
-A report only chooses the inputs and presents money as doubles; the logic is in the operators.
+The folder is a raw ``layer`` unless it is said to be a cleaned one, and reports on the training
+period take its last day as ``train_end``. A report only chooses the inputs and presents money as
+doubles; the logic is in the operators.
 """

@@ -1,87 +1,95 @@
 """Who buys, how they were won, and whether they come back."""
 
+from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from shoplens.functions.frames import presented, stack_by
 from shoplens.operators import customers, sales, statistics
+from shoplens.periods import TRAIN_END
+from shoplens.reports.inputs import report
 from shoplens.session import run_together
-from shoplens.sources.dataset import load_dataset
+from shoplens.sources.dataset import Dataset
 from shoplens.sources.scratch import materialize
 
 
-def rfm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def rfm_scores(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Training-period buyers scored on recency, frequency and spend, and segmented by the sum."""
-    data = load_dataset(spark, data_dir)
-    return presented(customers.rfm_scores(data.shop_orders, data.order_items))
+    return presented(customers.rfm_scores(data.shop_orders, data.order_items, train_end))
 
 
-def rfm_rule_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def rfm_rule_segments(data: Dataset) -> DataFrame:
     """Every buyer's three-digit recency, frequency and spend code, and marketing segment."""
-    data = load_dataset(spark, data_dir)
     return presented(customers.rfm_rule_segments(data.shop_orders, data.payments))
 
 
-def rfm_segment_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def rfm_segment_summary(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Size, behaviour and revenue share of each segment under both segmentations."""
-    data = load_dataset(spark, data_dir)
     schemes = {
-        "score": partial(customers.rfm_scores, data.shop_orders, data.order_items),
+        "score": partial(customers.rfm_scores, data.shop_orders, data.order_items, train_end),
         "rule": partial(customers.rfm_rule_segments, data.shop_orders, data.payments),
     }
-    segmented = run_together(spark, schemes)
+    segmented = run_together(data.shop_orders.sparkSession, schemes)
     summaries = {scheme: customers.rfm_summary(rows) for scheme, rows in segmented.items()}
     return presented(stack_by("scheme", summaries))
 
 
-def rfm_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def rfm_statistics(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Summary statistics of the recency, frequency and spend of training-period buyers."""
-    data = load_dataset(spark, data_dir)
-    profiles = materialize(customers.rfm_measures(data.shop_orders, data.order_items))
+    profiles = materialize(customers.rfm_measures(data.shop_orders, data.order_items, train_end))
     return statistics.describe_numeric(profiles, ["recency", "frequency", "monetary"])
 
 
-def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def cohort_retention(data: Dataset) -> DataFrame:
     """Which share of each monthly cohort of paying buyers orders again in each later month."""
-    data = load_dataset(spark, data_dir)
     return customers.cohort_retention(sales.paid_orders(data.shop_orders, data.payments))
 
 
-def delivered_cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def delivered_cohort_retention(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """The retention matrix of delivered training orders, from which the curve is averaged."""
-    orders = sales.delivered_orders(load_dataset(spark, data_dir).shop_orders)
+    orders = sales.delivered_orders(data.shop_orders, train_end)
     return customers.cohort_retention(orders)
 
 
-def retention_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def retention_curve(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """The average retention of delivered-order cohorts over their first year."""
-    return customers.retention_curve(delivered_cohort_retention(spark, data_dir))
+    return customers.retention_curve(delivered_cohort_retention.on(data, train_end))
 
 
-def repurchase_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def repurchase_intervals(data: Dataset) -> DataFrame:
     """How long customers wait until their next order, and the share that waits 90 days at most."""
-    return customers.repurchase_intervals(load_dataset(spark, data_dir).shop_orders)
+    return customers.repurchase_intervals(data.shop_orders)
 
 
-def customer_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def customer_profile(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Training-period buyers and their revenue by gender, age group, channel and home region."""
-    return presented(customers.customer_profile(load_dataset(spark, data_dir)))
+    return presented(customers.customer_profile(data, train_end))
 
 
-def demographic_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def demographic_revenue(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Delivered training revenue and its share per stated gender and age group."""
-    data = load_dataset(spark, data_dir)
-    return presented(customers.demographic_revenue(sales.delivered_lines(data), data.customers))
+    lines = sales.delivered_lines(data, train_end)
+    return presented(customers.demographic_revenue(lines, data.customers))
 
 
-def channel_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def channel_scorecard(data: Dataset) -> DataFrame:
     """Acquisition channels by the buyers they bring, and what those buyers order and pay."""
-    data = load_dataset(spark, data_dir)
     return presented(customers.channel_scorecard(data.customers, data.shop_orders, data.payments))
 
 
-def source_device_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def source_device_scorecard(data: Dataset) -> DataFrame:
     """Orders, order value and revenue share per source and device, with a quadrant for sources."""
-    data = load_dataset(spark, data_dir)
     return presented(customers.source_device_scorecard(data.shop_orders, data.payments))

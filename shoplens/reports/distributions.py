@@ -1,6 +1,8 @@
 """Frequencies, distributions, outliers and correlations."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame
 
 from shoplens.features.daily import DATE, daily_base
 from shoplens.functions.expressions import flag, named, percent
@@ -9,15 +11,17 @@ from shoplens.operators import sales, sketches, statistics
 from shoplens.operators.cleaning import fill_categories
 from shoplens.operators.products import product_margins
 from shoplens.operators.timeseries import daily_visits
-from shoplens.sources.dataset import Dataset, load_dataset
+from shoplens.periods import TRAIN_END
+from shoplens.reports.inputs import report
+from shoplens.sources.dataset import Dataset
 from shoplens.sources.scratch import materialize
 
 TOP_CITIES = 10
 
 
-def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def value_counts(data: Dataset) -> DataFrame:
     """Frequency and share of each label in the main categorical columns, and the top ten cities."""
-    data = load_dataset(spark, data_dir)
     count = statistics.value_counts
     order_labels = ["order_status", "payment_method", "device_type", "order_source"]
     customers = fill_categories(data.customers, {"age_group": "Unknown"})
@@ -31,38 +35,42 @@ def value_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_by("table_name", counts)
 
 
-def age_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def age_groups(data: Dataset) -> DataFrame:
     """The age groups in use among customers, the blank one included."""
-    return statistics.distinct_values(load_dataset(spark, data_dir).customers, "age_group")
+    return statistics.distinct_values(data.customers, "age_group")
 
 
-def catalogue_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def catalogue_statistics(data: Dataset) -> DataFrame:
     """Summary statistics of the products' list price, cost and margin."""
-    products = product_margins(load_dataset(spark, data_dir).products)
+    products = product_margins(data.products)
     return statistics.describe_numeric(products, ["price", "cogs", "margin", "margin_pct"])
 
 
-def catalogue_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def catalogue_histograms(data: Dataset) -> DataFrame:
     """Histograms of the products' list price, cost and margin percentage."""
-    products = product_margins(load_dataset(spark, data_dir).products)
+    products = product_margins(data.products)
     measures = ("price", "cogs", "margin_pct")
     histograms = {name: statistics.histogram(products, name, bins=30) for name in measures}
     return stack_by("measure", histograms).withColumnRenamed("n", "n_products")
 
 
-def order_measure_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def order_measure_statistics(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Summary statistics and skewness of delivered training orders, with advice on a logarithm."""
     measures = ["revenue", "units", "cogs", "profit", "margin_pct"]
-    orders = materialize(presented(_training_orders(load_dataset(spark, data_dir)), *measures))
+    orders = materialize(presented(_training_orders(data, train_end), *measures))
     described = statistics.describe_numeric(orders, measures)
     return described.join(statistics.skew_profile(orders, measures), "measure")
 
 
-def order_value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def order_value_histograms(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Histograms of delivered order revenue, its logarithm and units, and of all paid amounts."""
-    data = load_dataset(spark, data_dir)
     orders = materialize(
-        sales.delivered_lines(data)
+        sales.delivered_lines(data, train_end)
         .groupBy("order_id")
         .agg(*named(revenue="sum(revenue)", units="sum(quantity)"))
         .selectExpr("revenue", "log1p(revenue) AS log_revenue", "units")
@@ -77,35 +85,52 @@ def order_value_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_by("measure", histograms).withColumnRenamed("n", "n_orders")
 
 
-def order_margin_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def order_margin_histogram(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """A histogram of the margin percentage of delivered training orders."""
-    margins = materialize(_training_orders(load_dataset(spark, data_dir)).select("margin_pct"))
+    margins = materialize(_training_orders(data, train_end).select("margin_pct"))
     return statistics.histogram(margins, "margin_pct").withColumnRenamed("n", "n_orders")
 
 
-def paid_amount_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def paid_amount_box_stats(data: Dataset) -> DataFrame:
     """Quartiles, whiskers and outlier counts of paid order amounts, overall and per year."""
-    data = load_dataset(spark, data_dir)
     amounts = _by_period(sales.paid_orders(data.shop_orders, data.payments))
     boxes = statistics.box_stats(amounts, "total_amount", ["period"])
     # The overall row is there even if nothing was paid.
-    complete = boxes.join(constant_rows(spark, [("all",)], "period string"), "period", "full")
+    overall = constant_rows(boxes.sparkSession, [("all",)], "period string")
+    complete = boxes.join(overall, "period", "full")
     counted = complete.fillna(0, ["n", "low_outliers", "high_outliers"])
     return presented(counted.withColumnRenamed("n", "n_orders"))
 
 
-def approx_paid_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def paid_amount_outliers(data: Dataset) -> DataFrame:
+    """Every paid order whose amount lies beyond the whiskers of the overall box plot."""
+    shown = ["order_id", "order_date", "customer_id", "order_status", "total_amount"]
+    orders = materialize(sales.paid_orders(data.shop_orders, data.payments).select(shown))
+    outliers = statistics.iqr_outliers(orders, "total_amount").where("is_iqr_outlier")
+    fences = named(
+        side="IF(total_amount < lower_bound, 'low', 'high')",
+        lower_fence="lower_bound",
+        upper_fence="upper_bound",
+    )
+    return presented(outliers.select(*shown, *fences))
+
+
+@report
+def approx_paid_quantiles(data: Dataset) -> DataFrame:
     """One-pass quartiles and 99th percentile of paid order amounts, overall and per year."""
-    data = load_dataset(spark, data_dir)
     amounts = _by_period(sales.paid_orders(data.shop_orders, data.payments))
     quantiles = sketches.approx_quantiles(amounts, "total_amount", by=["period"])
     return quantiles.selectExpr("period", "percentile", "n AS n_orders", "value AS amount")
 
 
-def top_outlier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def top_outlier_orders(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """The ten highest-revenue delivered training orders among those outside the quartile fences."""
     measures = ["revenue", "units", "total_discount", "margin_pct"]
-    orders = _training_orders(load_dataset(spark, data_dir)).select("order_id", *measures)
+    orders = _training_orders(data, train_end).select("order_id", *measures)
     top = statistics.top_outliers(materialize(orders), "revenue", "order_id")
     return presented(
         top.withColumnRenamed("rank", "revenue_rank"),
@@ -113,9 +138,10 @@ def top_outlier_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def daily_revenue_outliers(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Training days with delivered revenue, flagged by the quartile rule and by z-score."""
-    days = materialize(_selling_days(load_dataset(spark, data_dir)).select("order_date", "revenue"))
+    days = materialize(_selling_days(data, train_end).select("order_date", "revenue"))
     return presented(
         statistics.iqr_outliers(statistics.zscore_outliers(days, "revenue"), "revenue"),
         "order_date", "revenue", "lower_bound", "upper_bound", "is_iqr_outlier",
@@ -123,24 +149,26 @@ def daily_revenue_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def daily_revenue_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def daily_revenue_box_stats(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Box plots of daily delivered revenue: of all days with sales, and of each whole year."""
-    days = _by_period(sales.daily_revenue(sales.delivered_lines(load_dataset(spark, data_dir))))
+    days = _by_period(sales.daily_revenue(sales.delivered_lines(data, train_end)))
     counted = days.where("period <> 'all' OR revenue > 0")
     boxes = statistics.box_stats(counted, "revenue", ["period"])
     return presented(boxes.withColumnRenamed("n", "n_days"))
 
 
-def daily_revenue_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def daily_revenue_histogram(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """A histogram of delivered revenue over the training days that had any."""
-    days = materialize(_selling_days(load_dataset(spark, data_dir)).select("revenue"))
+    days = materialize(_selling_days(data, train_end).select("revenue"))
     return statistics.histogram(days, "revenue").withColumnRenamed("n", "n_days")
 
 
-def daily_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def daily_correlation_matrix(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Pairwise correlations of thirteen daily sales, traffic and calendar measures."""
-    data = load_dataset(spark, data_dir)
-    days = daily_base(sales.delivered_lines(data, with_products=True))
+    days = daily_base(sales.costed_lines(data, train_end))
     measures = days.join(daily_visits(data.web_traffic, DATE), DATE, "left").select(
         "revenue", "cogs", "profit", "items_sold", "n_orders",
         "avg_discount", "promo_rate", "aov",
@@ -155,19 +183,21 @@ def daily_correlation_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return statistics.correlation_matrix(measures, measures.columns)
 
 
-def revenue_linear_fits(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def revenue_linear_fits(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Straight lines of daily delivered revenue on daily orders and on daily units."""
-    days = _selling_days(load_dataset(spark, data_dir))
+    days = _selling_days(data, train_end)
     fits = statistics.linear_fit(days, ["n_orders", "items_sold"], "revenue")
     return fits.withColumnRenamed("n", "n_days")
 
 
-def _training_orders(data: Dataset) -> DataFrame:
-    return sales.order_economics(sales.delivered_lines(data, with_products=True))
+def _training_orders(data: Dataset, train_end: date) -> DataFrame:
+    return sales.order_economics(sales.costed_lines(data, train_end))
 
 
-def _selling_days(data: Dataset) -> DataFrame:
-    return sales.daily_revenue(sales.delivered_lines(data), dense=False).where("revenue > 0")
+def _selling_days(data: Dataset, train_end: date) -> DataFrame:
+    lines = sales.delivered_lines(data, train_end)
+    return sales.daily_revenue(lines, dense=False).where("revenue > 0")
 
 
 def _by_period(rows: DataFrame) -> DataFrame:

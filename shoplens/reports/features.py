@@ -1,68 +1,91 @@
 """The forecast features of delivered training sales, one family at a time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
 
-from shoplens.features import daily, per_product
+from pyspark.sql import DataFrame
+
+from shoplens.features import catalogue, daily, per_product
 from shoplens.features.daily import DATE
 from shoplens.functions.frames import presented
-from shoplens.operators.sales import delivered_lines
+from shoplens.operators.sales import costed_lines, delivered_lines
 from shoplens.operators.statistics import target_correlations
-from shoplens.sources.dataset import load_dataset
+from shoplens.periods import TRAIN_END
+from shoplens.reports.inputs import report
+from shoplens.sources.dataset import Dataset
 from shoplens.sources.scratch import materialize
 
 
-def daily_base_features(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def daily_base_features(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """The gap-free daily series of sales measures on which the other features are built."""
-    lines = delivered_lines(load_dataset(spark, data_dir), with_products=True)
+    lines = costed_lines(data, train_end)
     return presented(daily.daily_base(lines), DATE, *daily.BASE_MEASURES)
 
 
-def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def calendar_features(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Calendar, shopping-event and cyclic features for every training day."""
-    return daily.date_features(daily.selling_days(delivered_lines(load_dataset(spark, data_dir))))
+    return daily.date_features(daily.selling_days(delivered_lines(data, train_end)))
 
 
-def lag_features(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def lag_features(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Lagged values and changes of the daily sales measures."""
-    days = daily.daily_volume(delivered_lines(load_dataset(spark, data_dir)))
+    days = daily.daily_volume(delivered_lines(data, train_end))
     return _added_to(days, daily.sales_lag_features(days))
 
 
-def rolling_features(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def rolling_features(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Rolling, expanding and exponentially weighted statistics of past daily sales."""
-    days = daily.daily_volume(delivered_lines(load_dataset(spark, data_dir)))
+    days = daily.daily_volume(delivered_lines(data, train_end))
     return _added_to(days, daily.sales_rolling_features(days))
 
 
-def mix_share_features(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def mix_share_features(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Each category's and segment's share of revenue over the past week, for every day."""
-    lines = delivered_lines(load_dataset(spark, data_dir), with_products=True)
+    lines = delivered_lines(data, train_end, with_products=True)
     return daily.mix_share_features(materialize(daily.daily_mix(lines)))
 
 
-def demand_features(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def demand_features(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Recent selling price, promotion use, active buyers, signups and first purchases."""
-    data = load_dataset(spark, data_dir)
-    days = daily.daily_base(delivered_lines(data))
+    days = daily.daily_base(delivered_lines(data, train_end))
     return _added_to(days, daily.demand_features(days, data.customers))
 
 
-def external_signal_features(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def external_signal_features(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Web traffic, running promotions and carried-forward stock for every training day."""
-    data = load_dataset(spark, data_dir)
-    return daily.external_signal_features(daily.selling_days(delivered_lines(data)), data)
+    days = daily.selling_days(delivered_lines(data, train_end))
+    return daily.external_signal_features(days, data)
 
 
-def feature_target_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def feature_target_correlations(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """The thirty features most correlated with daily revenue, after the warm-up year."""
-    table = daily.feature_table(load_dataset(spark, data_dir))
+    table = daily.feature_table(data, train_end)
     return target_correlations(daily.drop_warmup(table), "revenue")
 
 
-def product_series_features(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def feature_catalogue(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
+    """Every column of the feature table with its family, the family's size and its nulls."""
+    return catalogue.feature_catalogue(daily.daily_features(data, train_end))
+
+
+@report
+def feature_families(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
+    """The number of features in each family, and their total."""
+    return catalogue.family_sizes(feature_catalogue.on(data, train_end))
+
+
+@report
+def product_series_features(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Lag, rolling, weighted and stock features for every product's own daily series."""
-    data = load_dataset(spark, data_dir)
-    return per_product.product_series_features(delivered_lines(data), data.inventory)
+    return per_product.product_series_features(delivered_lines(data, train_end), data.inventory)
 
 
 def _added_to(days: DataFrame, featured: DataFrame) -> DataFrame:

@@ -1,37 +1,40 @@
 """Returns and delivery."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from shoplens.functions.frames import presented
 from shoplens.operators import fulfilment
-from shoplens.sources.dataset import load_dataset
+from shoplens.reports.inputs import report
+from shoplens.sources.dataset import Dataset
 
 
-def returns_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def returns_by_category(data: Dataset) -> DataFrame:
     """Returns and the sales value they put at stake per category, with quantity and refund."""
-    data = load_dataset(spark, data_dir)
     return presented(
         fulfilment.returns_by_category(data.order_returns, data.order_items, data.products)
     )
 
 
-def wrong_size_returns(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def wrong_size_returns(data: Dataset) -> DataFrame:
     """Units returned for size reasons, by product size."""
-    data = load_dataset(spark, data_dir)
     return fulfilment.wrong_size_returns(data.order_returns, data.products)
 
 
-def rating_by_delivery_time(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def rating_by_delivery_time(data: Dataset) -> DataFrame:
     """How review ratings change with delivery time."""
-    data = load_dataset(spark, data_dir)
     return fulfilment.rating_by_delivery_time(data.shipments, data.reviews)
 
 
-def region_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def region_performance(data: Dataset) -> DataFrame:
     """Orders, paid revenue and delivery time by region."""
-    return presented(fulfilment.region_performance(load_dataset(spark, data_dir)))
+    return presented(fulfilment.region_performance(data))
 
 
-def shipping_fee_by_speed(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def shipping_fee_by_speed(data: Dataset) -> DataFrame:
     """Whether slower deliveries cost customers more: orders and mean fee per speed band."""
-    return fulfilment.shipping_fee_by_speed(load_dataset(spark, data_dir))
+    return fulfilment.shipping_fee_by_speed(data)

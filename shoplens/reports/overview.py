@@ -1,45 +1,50 @@
 """Headline figures, standing questions and priorities for management."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
 from shoplens.functions.frames import presented, side_by_side
 from shoplens.operators import initiatives, kpis, questions
 from shoplens.operators.customers import customer_value_kpis
-from shoplens.sources.dataset import load_dataset
+from shoplens.reports.inputs import report
+from shoplens.sources.dataset import Dataset
 from shoplens.sources.scratch import materialize
 
 
-def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def executive_kpis(data: Dataset) -> DataFrame:
     """The headline figures of the business, and five health scores derived from them."""
-    return presented(kpis.health_scorecard(kpis.executive_kpis(load_dataset(spark, data_dir))))
+    return presented(kpis.health_scorecard(kpis.executive_kpis(data)))
 
 
-def dashboard_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def dashboard_kpis(data: Dataset) -> DataFrame:
     """The headline figures on acquisition, products, operations and retention."""
-    data = load_dataset(spark, data_dir)
     retention = customer_value_kpis(data.customers, data.shop_orders, data.payments)
     pages = (kpis.acquisition_kpis(data), kpis.product_kpis(data), kpis.operations_kpis(data))
     return presented(side_by_side(*pages, retention))
 
 
-def profit_waterfall(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def profit_waterfall(data: Dataset) -> DataFrame:
     """Gross revenue traced down to net profit through cost of goods, discounts and shipping."""
-    return presented(kpis.profit_waterfall(load_dataset(spark, data_dir)))
+    return presented(kpis.profit_waterfall(data))
 
 
-def initiative_sizing(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def initiative_sizing(data: Dataset) -> DataFrame:
     """The reach and the money at stake of ten improvement initiatives."""
-    return initiatives.initiative_sizing(load_dataset(spark, data_dir))
+    return initiatives.initiative_sizing(data)
 
 
-def rice_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def rice_ranking(data: Dataset) -> DataFrame:
     """The ten initiatives ranked by reach times impact times confidence over effort."""
-    return initiatives.rice_ranking(materialize(initiative_sizing(spark, data_dir)))
+    return initiatives.rice_ranking(materialize(initiative_sizing.on(data)))
 
 
-def order_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def order_questions(data: Dataset) -> DataFrame:
     """Answers to the five standing questions on orders, buyers and payments."""
-    data = load_dataset(spark, data_dir)
     orders, items = data.shop_orders, data.order_items
     return questions.answer_sheet(
         {
@@ -52,9 +57,9 @@ def order_questions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def catalogue_questions(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def catalogue_questions(data: Dataset) -> DataFrame:
     """Answers to the five standing questions on margins, returns, promotions and traffic."""
-    data = load_dataset(spark, data_dir)
     returns, items, products = data.order_returns, data.order_items, data.products
     return questions.answer_sheet(
         {

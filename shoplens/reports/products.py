@@ -1,82 +1,96 @@
 """What sells, at what margin, and how well it is stocked."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.frames import presented
 from shoplens.operators import baskets, marts, products, sales
-from shoplens.sources.dataset import load_dataset
+from shoplens.periods import TRAIN_END
+from shoplens.reports.inputs import report
+from shoplens.sources.dataset import Dataset
+from shoplens.sources.scratch import keeps_only_result
 
 
-def product_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def product_margins(data: Dataset) -> DataFrame:
     """The list margin of every product, per unit and in percent."""
     return presented(
-        products.product_margins(load_dataset(spark, data_dir).products),
+        products.product_margins(data.products),
         "product_id", "category", "segment", "price", "cogs", "margin", "margin_pct",
     )
 
 
-def segment_pricing(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def segment_pricing(data: Dataset) -> DataFrame:
     """List price, cost and margin of the catalogue by segment."""
-    return products.segment_pricing(load_dataset(spark, data_dir).products)
+    return products.segment_pricing(data.products)
 
 
-def product_group_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def product_group_performance(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Revenue, volume, profit and margin of delivered training sales by category and segment."""
-    lines = sales.delivered_lines(load_dataset(spark, data_dir), with_products=True)
+    lines = sales.delivered_lines(data, train_end, with_products=True)
     return presented(products.product_group_performance(lines))
 
 
-def category_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def category_trend(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Smoothed monthly training revenue of the five best-selling categories."""
-    lines = sales.delivered_lines(load_dataset(spark, data_dir), with_products=True)
+    lines = sales.delivered_lines(data, train_end, with_products=True)
     return presented(products.category_trend(lines))
 
 
-def category_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def category_mix(data: Dataset) -> DataFrame:
     """Net revenue share against unit margin for each category, over all lines."""
-    data = load_dataset(spark, data_dir)
     return presented(products.category_mix(data.order_items, data.products))
 
 
-def pareto_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def pareto_concentration(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """How few products bring 80% of delivered training revenue."""
-    lines = sales.delivered_lines(load_dataset(spark, data_dir))
+    lines = sales.delivered_lines(data, train_end)
     return presented(products.pareto_concentration(lines))
 
 
-def abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def abc_classes(data: Dataset) -> DataFrame:
     """Sold products ranked by net revenue and classed A, B or C, with their class's shares."""
-    data = load_dataset(spark, data_dir)
     classed = products.abc_classes(data.order_items, data.products)
     shares = ["class_product_pct", "class_revenue_pct"]
     three_classes = F.broadcast(products.abc_summary(classed).select("abc_class", *shares))
     return presented(classed.join(three_classes, "abc_class"), *classed.columns, *shares)
 
 
-def abc_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def abc_summary(data: Dataset) -> DataFrame:
     """Products, net revenue and the share of both in each of the classes A, B and C."""
-    data = load_dataset(spark, data_dir)
     return presented(products.abc_summary(products.abc_classes(data.order_items, data.products)))
 
 
-def market_basket_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+@keeps_only_result
+def market_basket_pairs(data: Dataset) -> DataFrame:
     """Products bought together in at least three delivered orders, for cross-selling."""
-    lines = sales.delivered_lines(load_dataset(spark, data_dir), train_end=None)
+    lines = sales.delivered_lines(data, train_end=None)
     return baskets.basket_pairs(lines)
 
 
-def size_color_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def size_color_gaps(data: Dataset) -> DataFrame:
     """Sell-through and stockout rate for every combination of size and colour."""
-    data = load_dataset(spark, data_dir)
     return products.size_color_gaps(data.inventory, data.products)
 
 
-def inventory_bullwhip(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def inventory_bullwhip(data: Dataset) -> DataFrame:
     """Product-months that had both a stockout and an overstock, and the reorder alerts raised."""
-    return products.inventory_bullwhip(load_dataset(spark, data_dir).inventory)
+    return products.inventory_bullwhip(data.inventory)
 
 
-def inventory_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def inventory_snapshots(data: Dataset) -> DataFrame:
     """Total stock, movements, flagged products and mean rates at every stock count."""
-    return marts.inventory_snapshots(load_dataset(spark, data_dir).inventory)
+    return marts.inventory_snapshots(data.inventory)

@@ -1,40 +1,47 @@
 """The effect of promotions and discounts, and the use of payment methods."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame
 
 from shoplens.functions.frames import presented
 from shoplens.operators import promotions, sales
-from shoplens.sources.dataset import Dataset, load_dataset
+from shoplens.periods import TRAIN_END
+from shoplens.reports.inputs import report
+from shoplens.sources.dataset import Dataset
 
 
-def promo_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def promo_usage(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Lines with and without a promotion: gross for delivered training sales, net for all lines."""
-    data = load_dataset(spark, data_dir)
-    delivered = sales.delivered_orders(data.shop_orders)
+    delivered = sales.delivered_orders(data.shop_orders, train_end)
     return presented(promotions.promo_usage_by_scope(data.order_items, delivered, data.products))
 
 
-def promotion_performance(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def promotion_performance(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Training revenue, discount and profit per promotion type and for the ten best campaigns."""
-    data = load_dataset(spark, data_dir)
     promoted = data.replace(order_items=data.order_items.where("promo_id IS NOT NULL"))
-    lines = sales.delivered_lines(promoted, with_products=True)
+    lines = sales.costed_lines(promoted, train_end)
     return presented(promotions.promotion_performance(lines, data.promotions))
 
 
-def price_elasticity(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def price_elasticity(data: Dataset) -> DataFrame:
     """How demand, margin and profit respond to each percentage discount in each category."""
-    return promotions.price_elasticity(_discount_response(load_dataset(spark, data_dir)))
+    return promotions.price_elasticity(_discount_response(data))
 
 
-def discount_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def discount_scenarios(data: Dataset) -> DataFrame:
     """Projected revenue and profit of four discount levels per category, with a verdict."""
-    return promotions.discount_scenarios(_discount_response(load_dataset(spark, data_dir)))
+    return promotions.discount_scenarios(_discount_response(data))
 
 
-def payment_method_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def payment_method_summary(data: Dataset) -> DataFrame:
     """Use, mean value and mean instalments of each payment method."""
-    return promotions.payment_method_summary(load_dataset(spark, data_dir).payments)
+    return promotions.payment_method_summary(data.payments)
 
 
 def _discount_response(data: Dataset) -> DataFrame:

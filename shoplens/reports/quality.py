@@ -2,41 +2,62 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoplens.operators import audit, profiling
-from shoplens.sources.dataset import load_dataset
+from shoplens.functions.frames import presented
+from shoplens.operators import audit, profiling, sales
+from shoplens.reports.inputs import layer_report, report
+from shoplens.sources.dataset import Dataset, load_dataset
+from shoplens.sources.files import read_parquet, table_path
+from shoplens.sources.schemas import REPORTED_SALES_SCHEMA
 
 
-def table_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+@layer_report
+def table_overview(data: Dataset) -> DataFrame:
     """Size, missing cells and fully repeated rows of every table, with totals."""
-    return profiling.table_overview(load_dataset(spark, data_dir))
+    return profiling.table_overview(data)
 
 
-def column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+@layer_report
+def column_profile(data: Dataset) -> DataFrame:
     """Type, missing and distinct values, cardinality class and an example of every column."""
-    return profiling.column_profile(load_dataset(spark, data_dir))
+    return profiling.column_profile(data)
 
 
-def missing_values(spark: SparkSession, data_dir: str) -> DataFrame:
+@layer_report
+def missing_values(data: Dataset) -> DataFrame:
     """The columns that hold nulls, from a single cheap pass over each table."""
-    return profiling.missing_values(load_dataset(spark, data_dir))
+    return profiling.missing_values(data)
 
 
-def key_integrity_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def key_integrity_audit(data: Dataset) -> DataFrame:
     """Repeated primary keys and orphaned foreign keys."""
-    return audit.key_integrity_audit(load_dataset(spark, data_dir))
+    return audit.key_integrity_audit(data)
 
 
-def business_rule_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def business_rule_audit(data: Dataset) -> DataFrame:
     """Breaches of the business and range rules."""
-    return audit.business_rule_audit(load_dataset(spark, data_dir))
+    return audit.business_rule_audit(data)
 
 
-def chronology_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def chronology_audit(data: Dataset) -> DataFrame:
     """Events dated before their cause, and lead times to shipment, delivery, return and review."""
-    return audit.chronology_audit(load_dataset(spark, data_dir))
+    return audit.chronology_audit(data)
 
 
-def signup_anomaly_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def signup_anomaly_profile(data: Dataset) -> DataFrame:
     """How many customers ordered before signing up, and how long first orders take."""
-    data = load_dataset(spark, data_dir)
     return audit.signup_anomaly_profile(data.customers, data.shop_orders)
+
+
+def reconcile_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bookkeepers' daily sales beside the gross, net and paid revenue of each day's orders."""
+    data = load_dataset(spark, data_dir)
+    if "daily_sales" in data:
+        reported = data.daily_sales
+    else:
+        path = table_path(data_dir, "reported_sales")
+        reported = read_parquet(spark, path, REPORTED_SALES_SCHEMA)
+    return presented(sales.reconcile_daily_sales(data, reported))

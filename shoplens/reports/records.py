@@ -1,49 +1,57 @@
 """Records with their repairs, flags and derived measures, one row per record."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame
 
 from shoplens.functions.frames import presented
 from shoplens.operators import cleaning, sales
-from shoplens.sources.dataset import load_dataset
+from shoplens.periods import TRAIN_END
+from shoplens.reports.inputs import report
+from shoplens.sources.dataset import Dataset
 
 
-def flag_order_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def flag_order_anomalies(data: Dataset) -> DataFrame:
     """Orders flagged as never refunded, returned without a record, or shipped without a parcel."""
-    return cleaning.flag_order_anomalies(load_dataset(spark, data_dir)).drop("loaded_at")
+    return cleaning.flag_order_anomalies(data).drop("loaded_at")
 
 
-def repair_signup_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def repair_signup_dates(data: Dataset) -> DataFrame:
     """Customers with signups moved back to their first order, and the original date for audit."""
-    data = load_dataset(spark, data_dir)
     return cleaning.repair_signup_dates(data.customers, data.shop_orders)
 
 
-def merge_cart_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def merge_cart_lines(data: Dataset) -> DataFrame:
     """Order lines merged to one per order and product."""
-    merged = cleaning.merge_cart_lines(load_dataset(spark, data_dir).order_items)
+    merged = cleaning.merge_cart_lines(data.order_items)
     return presented(merged.drop("source_rows"))
 
 
-def inventory_health(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def inventory_health(data: Dataset) -> DataFrame:
     """Stock counts scored from 0 to 100, and flagged when out of stock and overstocked at once."""
-    inventory = load_dataset(spark, data_dir).inventory
-    return cleaning.flag_dual_stock(cleaning.inventory_health(inventory))
+    return cleaning.flag_dual_stock(cleaning.inventory_health(data.inventory))
 
 
-def daily_sales_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def daily_sales_ledger(data: Dataset) -> DataFrame:
     """The shop's revenue, cost, profit and margin per day, with loss-making days flagged."""
-    return presented(cleaning.flag_loss_days(sales.daily_sales(load_dataset(spark, data_dir))))
+    return presented(cleaning.flag_loss_days(sales.daily_sales(data)))
 
 
-def enrich_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def enrich_orders(data: Dataset) -> DataFrame:
     """Orders with their paid amount, calendar fields, region and delivery time."""
     unreported = ("zip", "payment_method", "device_type", "order_source", "loaded_at")
-    return presented(sales.enrich_orders(load_dataset(spark, data_dir)).drop(*unreported))
+    return presented(sales.enrich_orders(data).drop(*unreported))
 
 
-def line_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def line_economics(data: Dataset) -> DataFrame:
     """Net revenue, profit and discount rate of every order line."""
-    data = load_dataset(spark, data_dir)
     return presented(
         sales.line_economics(data.order_items, data.products),
         "order_id", "line_no", "product_id",
@@ -51,16 +59,18 @@ def line_economics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def delivered_lines(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """The lines of delivered training orders with gross revenue, cost and profit."""
     return presented(
-        sales.delivered_lines(load_dataset(spark, data_dir), with_products=True),
+        sales.delivered_lines(data, train_end, with_products=True),
         "order_id", "line_no", "product_id", "order_date", "customer_id", "category", "segment",
         "quantity", "revenue", "cogs", "profit",
     )
 
 
-def order_economics(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def order_economics(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Revenue, cost, profit, units and margin of every delivered training order."""
-    lines = sales.delivered_lines(load_dataset(spark, data_dir), with_products=True)
+    lines = sales.costed_lines(data, train_end)
     return presented(sales.order_economics(lines))

@@ -1,96 +1,121 @@
 """How sales, orders, signups and traffic move over time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame
 
 from shoplens.functions.frames import presented
 from shoplens.functions.joins import lookup
 from shoplens.functions.windows import Timeline
 from shoplens.operators import decomposition, sales, timeseries
-from shoplens.sources.dataset import load_dataset
+from shoplens.operators.autocorrelation import autocorrelation
+from shoplens.periods import TRAIN_END
+from shoplens.reports.inputs import report
+from shoplens.sources.dataset import Dataset
 from shoplens.sources.scratch import materialize
 
 
-def revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def revenue_trend(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Delivered training sales by day, month and year, with moving averages and annual growth."""
-    lines = sales.delivered_lines(load_dataset(spark, data_dir), with_products=True)
+    lines = sales.costed_lines(data, train_end)
     return presented(timeseries.revenue_trend(sales.daily_revenue(lines)))
 
 
-def revenue_by_year_and_month(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def revenue_by_year_and_month(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Delivered training revenue with a row per year and a column per month, for a heat map."""
-    lines = sales.delivered_lines(load_dataset(spark, data_dir))
+    lines = sales.delivered_lines(data, train_end)
     return presented(timeseries.year_by_month(sales.daily_revenue(lines), "revenue"))
 
 
-def monthly_profit_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def monthly_profit_growth(data: Dataset) -> DataFrame:
     """The shop's monthly revenue, cost, profit and margin, with monthly and yearly growth."""
-    months = timeseries.monthly_profit(sales.daily_sales(load_dataset(spark, data_dir)))
+    months = timeseries.monthly_profit(sales.daily_sales(data))
     return presented(timeseries.monthly_growth(months))
 
 
-def classical_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def classical_decomposition(data: Dataset) -> DataFrame:
     """Multiplicative trend, season and residual of monthly revenue, in total and per category."""
-    lines = sales.booked_lines(load_dataset(spark, data_dir), with_products=True)
+    lines = sales.booked_lines(data, labels=["category"])
     months = decomposition.monthly_series(lines, ["category"])
     return presented(decomposition.classical_decomposition(months))
 
 
-def stl_decomposition(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def stl_decomposition(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Robust additive components of monthly training revenue: in total, per category and city."""
-    data = load_dataset(spark, data_dir)
-    cities = data.postal_areas.select("zip", "city")
-    orders = lookup(sales.delivered_orders(data.shop_orders), cities, "zip")
-    lines = sales.sales_lines(data.order_items, orders, data.products, carry=["city"])
-    months = decomposition.monthly_series(lines, ["category", "city"])
-    return decomposition.stl_decomposition(months)
+    return decomposition.stl_decomposition(_training_series(data, train_end))
+
+
+@report
+def revenue_autocorrelation(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
+    """Plain and partial autocorrelation of the monthly series, for choosing forecast orders."""
+    return autocorrelation(_training_series(data, train_end))
 
 
-def seasonality_strength(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def seasonality_strength(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """The strength of trend and season in each decomposed series, and its peak and trough."""
-    parts = materialize(stl_decomposition(spark, data_dir))
+    parts = materialize(stl_decomposition.on(data, train_end))
     strength = decomposition.decomposition_strength(parts)
     return decomposition.seasonal_profile(parts).join(strength, "series")
 
 
-def calendar_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def calendar_profile(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Mean daily training revenue by weekday, day of month and week of month."""
-    lines = sales.delivered_lines(load_dataset(spark, data_dir))
+    lines = sales.delivered_lines(data, train_end)
     return timeseries.calendar_profile(sales.daily_revenue(lines))
 
 
-def revenue_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def revenue_spikes(data: Dataset) -> DataFrame:
     """The shop's top revenue days, and the lift of the 11 November and 12 December sales."""
-    days = sales.daily_sales(load_dataset(spark, data_dir), with_cost=False)
+    days = sales.daily_sales(data, with_cost=False)
     smoothed = timeseries.moving_average(days, Timeline("sales_date"), "revenue", 30)
     return presented(timeseries.event_day_lift(timeseries.revenue_spikes(smoothed)))
 
 
-def traffic_cross_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def traffic_cross_correlation(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """By how many days web traffic runs ahead of delivered revenue (a negative lag), or behind."""
-    data = load_dataset(spark, data_dir)
-    revenue = sales.daily_revenue(sales.delivered_lines(data), dense=False)
+    revenue = sales.daily_revenue(sales.delivered_lines(data, train_end), dense=False)
     days = revenue.join(timeseries.daily_visits(data.web_traffic, "order_date"), "order_date")
     return timeseries.cross_correlation(days, Timeline("order_date"), "visits", "revenue")
 
 
-def volume_vs_aov(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def volume_vs_aov(data: Dataset) -> DataFrame:
     """Monthly order volume against paid revenue per order, with a fitted line."""
-    data = load_dataset(spark, data_dir)
     return presented(timeseries.volume_vs_aov(data.shop_orders, data.payments))
 
 
-def monthly_order_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def monthly_order_rates(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Monthly cancellation, return and promotion rates in the training period."""
-    data = load_dataset(spark, data_dir)
-    return timeseries.monthly_order_rates(data.shop_orders, data.order_items)
+    return timeseries.monthly_order_rates(data.shop_orders, data.order_items, train_end)
 
 
-def monthly_signups(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def monthly_signups(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Monthly signups of training-period buyers, with a three-month mean."""
-    data = load_dataset(spark, data_dir)
-    return timeseries.monthly_signups(data.customers, data.shop_orders)
+    return timeseries.monthly_signups(data.customers, data.shop_orders, train_end)
 
 
-def monthly_traffic(spark: SparkSession, data_dir: str) -> DataFrame:
+@report
+def monthly_traffic(data: Dataset) -> DataFrame:
     """Monthly web sessions and bounce rate, against the long-run mean."""
-    return timeseries.monthly_traffic(load_dataset(spark, data_dir).web_traffic)
+    return timeseries.monthly_traffic(data.web_traffic)
+
+
+def _training_series(data: Dataset, train_end: date) -> DataFrame:
+    """Monthly delivered revenue in total, per category and per city."""
+    cities = data.postal_areas.select("zip", "city")
+    orders = lookup(sales.delivered_orders(data.shop_orders, train_end), cities, "zip")
+    lines = sales.sales_lines(
+        data.order_items, orders, data.products, carry=["city"], labels=["category"]
+    )
+    return decomposition.monthly_series(lines, ["category", "city"])

@@ -61,12 +61,14 @@ def load_dataset(
     layer: str = "raw",
     file_format: str | None = None,
     strict: bool = True,
+    line_breaks: bool = True,
 ) -> Dataset:
     """Open a folder of ``<table>.parquet`` or ``<table>.csv`` under the layer's declared schemas.
 
     The format is that of the orders table unless it is given. A missing table or column raises an
     error that names it when the table is first used. With ``strict=False`` the tables keep
-    whatever columns they have.
+    whatever columns they have. If no CSV value holds ``line_breaks``, say so: only then can many
+    tasks share one large file.
     """
     if layer not in LAYER_SCHEMAS:
         raise ValueError(f"Unknown layer {layer!r}; choose from {', '.join(LAYER_SCHEMAS)}")
@@ -81,7 +83,8 @@ def load_dataset(
 
     def read(name: str) -> DataFrame:
         path = table_path(folder, name, file_format)
-        return READERS[file_format](spark, path, schemas[name] if strict else None)
+        options = {"line_breaks": line_breaks} if file_format == "csv" else {}
+        return READERS[file_format](spark, path, schemas[name] if strict else None, **options)
 
     return Dataset({name: partial(read, name) for name in schemas})
 

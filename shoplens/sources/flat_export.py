@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shoplens.functions.ranking import sort_rows
-from shoplens.sources import filesystem
 from shoplens.sources.dataset import Dataset
 from shoplens.sources.files import conform, read_csv, table_path
 from shoplens.sources.schemas import RAW_SCHEMAS, REPORTED_SALES_SCHEMA, schema_of
@@ -24,31 +23,35 @@ COLUMN_NAMES = {
 }
 ADDED_ON_LOAD = ("line_no", "loaded_at")
 
-# Only these hold text that may span lines. The others are read in parallel however large a file is.
+# These hold free text, which may always span lines.
 FREE_TEXT_TABLES = ("products", "promotions", "order_returns", "reviews")
 
 
-def load_flat_export(spark: SparkSession, folder: str) -> Dataset:
-    """The export as raw tables, with the reported daily sales if it includes them.
+def load_flat_export(spark: SparkSession, folder: str, line_breaks: bool = True) -> Dataset:
+    """The export as the raw tables and the reported daily sales.
 
     Lines are numbered within their order as they stand in the files, and orders are stamped with
-    the time of loading.
+    the time of loading. If no label or code holds ``line_breaks``, say so: the tables without free
+    text are then read in parallel however large a file is.
     """
-    schemas = dict(RAW_SCHEMAS)
-    if filesystem.exists(spark, table_path(folder, FILE_NAMES["daily_sales"], "csv")):
-        schemas["daily_sales"] = REPORTED_SALES_SCHEMA
-    tables = {name: _read(spark, folder, name, schema) for name, schema in schemas.items()}
+    schemas = {**RAW_SCHEMAS, "daily_sales": REPORTED_SALES_SCHEMA}
+    tables = {
+        name: _read(spark, folder, name, schema, line_breaks or name in FREE_TEXT_TABLES)
+        for name, schema in schemas.items()
+    }
     tables["order_items"] = _with_line_numbers(tables["order_items"])
     tables["shop_orders"] = tables["shop_orders"].selectExpr("*", "localtimestamp() AS loaded_at")
     return Dataset({name: conform(rows, schemas[name]) for name, rows in tables.items()})
 
 
-def _read(spark: SparkSession, folder: str, name: str, schema: StructType) -> DataFrame:
+def _read(
+    spark: SparkSession, folder: str, name: str, schema: StructType, line_breaks: bool
+) -> DataFrame:
     columns = [column for column in schema.names if column not in ADDED_ON_LOAD]
     renames = COLUMN_NAMES.get(name, {})
     exported = {renames.get(column, column): schema[column].dataType for column in columns}
     path = table_path(folder, FILE_NAMES.get(name, name), "csv")
-    return read_csv(spark, path, schema_of(**exported), name in FREE_TEXT_TABLES).toDF(*columns)
+    return read_csv(spark, path, schema_of(**exported), line_breaks).toDF(*columns)
 
 
 def _with_line_numbers(items: DataFrame) -> DataFrame:

@@ -9,13 +9,16 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from shoplens.sources.schemas import RAW_SCHEMAS
+from tests.made_up_shop import STORED_SCHEMAS
+
+# Plan steps that pair all rows with all rows, or run Python once per row.
+FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run a statement over the raw tables in a folder."""
     with duckdb.connect() as connection:
-        for name in RAW_SCHEMAS:
+        for name in STORED_SCHEMAS:
             path = Path(data_dir) / f"{name}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")

@@ -14,10 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from shoplens import Dataset
-from shoplens.sources.schemas import RAW_SCHEMAS
+from shoplens.sources.schemas import RAW_SCHEMAS, REPORTED_SALES_SCHEMA
 
 Records = Sequence[Mapping[str, object]]
 
+STORED_SCHEMAS = {**RAW_SCHEMAS, "reported_sales": REPORTED_SALES_SCHEMA}
+
 
 def records(columns: str, *rows: Sequence) -> list[dict]:
     """Rows as records, from a space-separated list of the columns that they fill."""
@@ -26,7 +28,7 @@ def records(columns: str, *rows: Sequence) -> list[dict]:
 
 def arrow_table(name: str, rows: Records) -> pa.Table:
     """A raw table. Dates may be ISO text and money any number; unnamed columns are null."""
-    schema = to_arrow_schema(RAW_SCHEMAS[name])
+    schema = to_arrow_schema(STORED_SCHEMAS[name])
 
     def column(field: pa.Field) -> pa.Array:
         values = [row.get(field.name) for row in rows]
@@ -55,7 +57,7 @@ def dataset(spark: SparkSession, **tables: Records) -> Dataset:
 
 def write_shop(folder: Path, tables: Mapping[str, Records], files: int = 1) -> str:
     """Store a raw layer, each table dealt out over that many files; the rest are empty."""
-    for name in RAW_SCHEMAS:
+    for name in STORED_SCHEMAS:
         path = folder / f"{name}.parquet"
         path.mkdir(parents=True)
         for part in range(files):
@@ -283,4 +285,8 @@ def unruly_shop(seed: int = 7, n_orders: int = 2500) -> dict[str, Records]:
         "reviews": with_copies(reviews),
         "inventory": with_copies(inventory),
         "web_traffic": with_copies(traffic),
+        "reported_sales": [
+            {"sales_date": booked, "revenue": pick("0.01", *prices), "cogs": pick("0", "-0.0101")}
+            for booked in sorted({day(span=1500) for _ in range(n_orders)})
+        ],
     }

@@ -10,16 +10,14 @@ from pyspark.sql import SparkSession
 
 from shoplens.catalog import available_jobs, available_reports
 from shoplens.definitions import sql_definition
-from tests.comparison import assert_same_rows, plan_of, run_sql
+from tests.comparison import FORBIDDEN_STEPS, assert_same_rows, plan_of, run_sql
 from tests.made_up_shop import write_shop
 
 CATALOG = available_jobs() | available_reports()
 
-# Plan steps that pair all rows with all rows, or run Python once per row.
-FORBIDDEN_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
-
 # Results that list a fixed set of rows, and so have them even when the shop has no data.
 FIXED_ROW_COUNTS = {
+    "analyse_as_of": 63,
     "audit_dataset": 37,
     "build_marts": 4,
     "business_rule_audit": 8,
@@ -30,11 +28,13 @@ FIXED_ROW_COUNTS = {
     "column_profile": 86,
     "dashboard_kpis": 1,
     "executive_kpis": 1,
+    "export_cleaned_csv": 95,
+    "feature_catalogue": 164,
+    "feature_families": 9,
     "forecast_feature_importance": 147,
     "initiative_sizing": 10,
     "inventory_bullwhip": 1,
     "key_integrity_audit": 13,
-    "load_csv_dataset": 86,
     "next_day_revenue_model": 365,
     "order_measure_statistics": 5,
     "order_questions": 5,
@@ -42,6 +42,7 @@ FIXED_ROW_COUNTS = {
     "pareto_concentration": 1,
     "prepare_dashboard_data": 6,
     "profit_waterfall": 5,
+    "publish_dashboard": 161,
     "refresh_warehouse": 18,
     "returns_by_category": 1,
     "revenue_forecast": 913,
@@ -111,13 +112,16 @@ def test_runs_on_empty_tables(name, on_empty_shop):
     assert on_empty_shop[name].result().rows.num_rows == FIXED_ROW_COUNTS.get(name, 0)
 
 
-def test_only_estimates_and_models_lack_a_sql_definition():
+def test_only_estimates_models_and_bundles_of_reports_lack_a_sql_definition():
     assert {name for name in CATALOG if sql_definition(name) is None} == {
+        "analyse_as_of",
         "approx_active_customers",
         "approx_paid_quantiles",
         "category_region_forecast",
         "forecast_feature_importance",
         "next_day_revenue_model",
+        "publish_dashboard",
+        "revenue_autocorrelation",
         "revenue_forecast",
         "seasonality_strength",
         "stl_decomposition",

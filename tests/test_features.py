@@ -81,7 +81,7 @@ def test_export_holds_the_wide_table_and_nulls_before_the_warmup(exported):
     assert list(written.columns) == wide.columns
     assert list(written[DATE]) == [str(day) for (day,) in rows_of(wide, DATE)]
     assert written["revenue_lag_365"].isna().sum() == 365 - 31
-    nulls = pd.read_parquet(folder / "feature_nulls.parquet").set_index("column_name")
+    nulls = pd.read_parquet(folder / "features.parquet").set_index("feature")
     assert nulls.null_count["revenue_lag_365"] == 365
 
 

@@ -42,6 +42,12 @@ def test_hot_keys_include_null(wide_spark):
     assert set(hot_keys(facts, "key")) == {7, None}
 
 
+def test_hot_keys_are_split_in_proportion_to_their_share(wide_spark):
+    key = "CASE WHEN id % 2 = 0 THEN -1 WHEN id % 10 = 1 THEN -2 ELSE id END AS key"
+    parts = hot_keys(wide_spark.range(10 * FACT_ROWS).selectExpr(key), "key")
+    assert parts == {-1: pytest.approx(32, abs=1), -2: 7}
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi", "left_anti"])
 def test_salted_lookup_equals_the_plain_join(shuffling_spark, how):
     facts, dimension = skewed_tables(shuffling_spark)

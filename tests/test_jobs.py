@@ -1,11 +1,14 @@
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pandas as pd
 import pytest
 
 from shoplens import cli, load_dataset
-from shoplens.plans import dashboard, layers, training, warehouse
+from shoplens.plans import dashboard, forecasts, layers, publishing, training, warehouse
+from shoplens.sources import scratch
+from shoplens.streaming.backfill import incremental_sales_upsert
 from tests.comparison import plan_of, rows_of
 from tests.made_up_shop import FLAWED_SHOP, write_shop
 
@@ -115,6 +118,39 @@ def test_split_follows_its_dates_and_keeps_all_columns(spark, raw_dir, tmp_path)
     assert train.inventory.isEmpty()
 
 
+def test_the_cleaned_layer_in_csv_serves_validation_and_marts(spark, raw_dir, tmp_path):
+    csv_dir = str(tmp_path / "csv")
+    report = rows_of(layers.clean_dataset(spark, raw_dir, csv_dir, file_format="csv"))
+    assert report == rows_of(layers.clean_dataset(spark, raw_dir))
+    layers.export_cleaned_csv(spark, raw_dir, csv_dir)
+    assert len(list(Path(csv_dir).glob("*.csv"))) == 13
+    assert layers.validate_layer(spark, csv_dir, raw_dir).where("NOT passed").isEmpty()
+    totals = warehouse.build_marts(spark, csv_dir, names=["daily_summary"], layer="cleaned")
+    assert rows_of(totals, "row_count", "total_revenue") == [(2, 27)]
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        training.forecast_feature_table,
+        forecasts.revenue_forecast,
+        incremental_sales_upsert,
+        partial(publishing.publish_dashboard, names=["abc_classes"]),
+    ],
+)
+def test_a_job_leaves_no_scratch_tables_behind(spark, raw_dir, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(scratch, "shared_folder", lambda spark: str(tmp_path / "shared"))
+    job(spark, raw_dir, str(tmp_path / "output")).collect()
+    assert list((tmp_path / "shared").iterdir()) == []
+
+
+def test_a_report_command_takes_a_layer_and_a_cut_date(refreshed, tmp_path):
+    options = ["--layer", "cleaned", "--train-end", "2020-02-29", "--save-to", f"{tmp_path}/t.csv"]
+    assert cli.main(["monthly_signups", str(refreshed[0] / "cleaned"), *options]) == 0
+    [saved] = (tmp_path / "t.csv").glob("*.csv")
+    assert pd.read_csv(saved).iloc[:, :2].values.tolist() == [["2020-01-01", 1]]
+
+
 def test_validation_command_reports_through_its_exit_status(raw_dir, refreshed, capsys):
     assert cli.main(["validate_layer", str(refreshed[0] / "cleaned"), raw_dir]) == 0
     assert cli.main(["validate_layer", raw_dir, raw_dir]) == cli.CHECKS_FAILED

@@ -7,14 +7,21 @@ import pytest
 from shoplens import load_dataset
 from shoplens.functions import joins
 from shoplens.operators import cleaning, marts, products, sales
-from tests.comparison import plan_of
+from shoplens.plans.warehouse import MARTS
+from tests.comparison import FORBIDDEN_STEPS, plan_of
 
 
-@pytest.fixture
-def data(shuffling_spark, shop_dir, monkeypatch):
-    """The ordinary shop, planned as if it had no hot key."""
-    monkeypatch.setattr(joins, "hot_keys", lambda rows, key: [])
-    return load_dataset(shuffling_spark, shop_dir)
+def wide_session(spark, broadcast_limit=-1):
+    """So many partitions that the best-selling product is a hot key."""
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast_limit)
+    session.conf.set("spark.sql.shuffle.partitions", 24)
+    return session
+
+
+@pytest.fixture(scope="module")
+def data(spark, shop_dir):
+    return load_dataset(wide_session(spark), shop_dir)
 
 
 def shuffle_keys(frame) -> list[str]:
@@ -32,13 +39,13 @@ def test_daily_revenue_prunes_columns_and_pushes_filters_into_the_scans(data, ca
 
 
 def test_order_flags_shuffle_the_orders_once(data):
-    # One shuffle is of the orders, and the others are of the four key sets.
-    assert shuffle_keys(cleaning.flag_order_anomalies(data)) == ["order_id"] * 5
+    # One shuffle is of the orders, and the others are of the three key sets.
+    assert shuffle_keys(cleaning.flag_order_anomalies(data)) == ["order_id"] * 4
 
 
 def test_order_totals_reuse_the_partitioning_of_the_join(data):
     totals = sales.order_economics(sales.delivered_lines(data, with_products=True))
-    assert shuffle_keys(totals) == ["order_id", "order_id", "product_id", "product_id"]
+    assert shuffle_keys(totals) == ["order_id"] * 2 + ["product_id, _salt"] * 2
 
 
 def test_distinct_orders_per_label_need_no_shuffle_of_their_own(data):
@@ -46,6 +53,51 @@ def test_distinct_orders_per_label_need_no_shuffle_of_their_own(data):
     assert [keys for keys in shuffle_keys(groups) if "order_id" in keys] == ["order_id"] * 2
 
 
-def test_distinct_products_per_day_need_no_shuffle_of_their_own(data):
-    keys = shuffle_keys(marts.daily_summary(data))
-    assert [each for each in keys if "product_id" in each] == ["product_id"] * 2
+def test_distinct_products_per_day_are_summed_before_a_hot_product_is_reunited(data):
+    summary = marts.daily_summary(data)
+    by_product = [keys for keys in shuffle_keys(summary) if "product_id" in keys]
+    assert by_product == ["order_date, product_id"] + ["product_id, _salt"] * 2
+    below = re.search(r"hashpartitioning\(order_date\S+, product_id.*\n(.*)", plan_of(summary))[1]
+    assert "partial_sum" in below
+
+
+def test_daily_sales_are_summed_per_order_before_they_meet_the_orders(data):
+    keys = shuffle_keys(sales.daily_sales(data))
+    assert keys == ["order_date"] + ["order_id"] * 2 + ["product_id, _salt"] * 2
+    assert "category" not in plan_of(sales.daily_sales(data))
+
+
+def test_each_training_table_is_joined_to_the_orders_once(data):
+    lines = sales.temporal_split(data)["train"].order_items
+    assert shuffle_keys(lines) == ["order_id"] * 2 and "order_date" in lines.columns
+
+
+def test_promotions_are_attached_after_the_last_shuffle(spark, shop_dir):
+    plan = plan_of(marts.transaction_master(load_dataset(wide_session(spark, 5000), shop_dir)))
+    joins_on_top = re.findall(r"\w+Join \[([a-z_0-9]+)#", plan)[:3]
+    assert joins_on_top == ["promo_id_2", "promo_id", "order_id"]
+
+
+@pytest.mark.parametrize("broadcast_limit", [1000, 2000, 3000, 4000, 6000, 12_000])
+def test_salted_copies_are_never_broadcast(spark, shop_dir, broadcast_limit):
+    shop = load_dataset(wide_session(spark, broadcast_limit), shop_dir)
+    plan = plan_of(sales.delivered_lines(shop, with_products=True).select("cogs"))
+    assert not re.search(r"BroadcastHashJoin.*_salt", plan)
+    assert "_salt" in plan or broadcast_limit > 4000
+
+
+def test_hot_keys_of_a_table_are_looked_for_once_per_job(spark, shop_dir, monkeypatch):
+    probes, large_shares = [], joins._large_shares
+    monkeypatch.setattr(
+        joins, "_large_shares", lambda rows, key: probes.append(key) or large_shares(rows, key)
+    )
+    shop = load_dataset(wide_session(spark), shop_dir)
+    for build in (marts.daily_summary, sales.daily_sales, sales.costed_lines):
+        build(shop)
+    assert sorted(probes) == ["order_id", "product_id"]
+
+
+def test_the_plans_that_jobs_store_never_pair_all_rows(data):
+    builds = [*(build(data) for build in MARTS.values()), *cleaning.clean_tables(data).values()]
+    builds += sales.temporal_split(data)["train"].values()
+    assert [step for rows in builds for step in FORBIDDEN_STEPS if step in plan_of(rows)] == []

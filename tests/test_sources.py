@@ -148,3 +148,28 @@ def test_flat_export_becomes_a_raw_layer(shuffling_spark, tmp_path):
     numbered = rows_of(raw.order_items, "order_id", "line_no", "product_id")
     assert numbered == [(1, 1, 30), (1, 2, 20), (2, 1, 10)]
     assert rows_of(daily_sales(raw)) == [(date(2022, 1, 1), Decimal("100.5"), 60)]
+
+    (export / "sales.csv").unlink()
+    with pytest.raises(MissingTableError, match="sales.csv"):
+        import_flat_export(shuffling_spark, str(export), str(tmp_path / "raw"))
+
+
+def test_a_csv_file_without_line_breaks_is_shared_by_many_tasks(spark, tmp_path):
+    lines = [f"{key},card,9.5,1" for key in range(2000)]
+    header = ",".join(RAW_SCHEMAS["payments"].names)
+    (tmp_path / "payments.csv").write_text("\n".join([header, *lines]))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    whole, split = (
+        load_dataset(session, str(tmp_path), file_format="csv", line_breaks=line_breaks).payments
+        for line_breaks in (True, False)
+    )
+    tasks = [rows.selectExpr("spark_partition_id()").distinct().count() for rows in (whole, split)]
+    assert tasks == [1, 4] and rows_of(split) == rows_of(whole)
+
+
+def test_a_scope_discards_its_own_tables_and_only_those(spark):
+    outer = scratch.materialize(spark.range(2))
+    with scratch.scratch_scope():
+        [inner] = scratch.materialize(spark.range(1).coalesce(1)).inputFiles()
+    assert not filesystem.exists(spark, inner) and outer.count() == 2
