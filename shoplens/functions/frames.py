@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import DecimalType, StructType
 
-from shoplens.functions.expressions import literal, quoted
+from shoplens.functions.expressions import comparable, literal, quoted
 
 
 def constant_rows(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
@@ -66,7 +66,8 @@ def top_groups(
     groups: DataFrame, group: str, measure: str, k: int, lowest: bool = False
 ) -> DataFrame:
     """The ``k`` groups with the highest or lowest measure; ties go to the smallest group."""
-    order = F.asc(measure) if lowest else F.desc(measure)
+    rounded = F.expr(comparable(measure))
+    order = rounded.asc() if lowest else rounded.desc()
     return groups.where(f"{measure} IS NOT NULL").orderBy(order, F.asc_nulls_last(group)).limit(k)
 
 
