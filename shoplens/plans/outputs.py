@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection, Sequence
+
 from pyspark.sql import SparkSession
 
 from shoplens.sources import filesystem
@@ -23,3 +25,10 @@ def output_folder(spark: SparkSession, source_dir: str, chosen: str | None, purp
     elif mark not in entries:
         raise ValueError(f"The output folder {chosen} holds other data; choose a new or empty one")
     return str(chosen)
+
+
+def require_known(kind: str, names: Sequence[str], known: Collection[str]) -> None:
+    """Refuse a choice of outputs that is empty or names one that the job does not have."""
+    unknown = [name for name in names if name not in known]
+    if unknown or not names:
+        raise ValueError(f"Unknown {kind} {', '.join(unknown)}; choose from {', '.join(known)}")

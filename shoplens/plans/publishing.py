@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
 
@@ -14,7 +14,7 @@ from shoplens.operators.profiling import number_totals
 from shoplens.periods import REVIEW_DATE
 from shoplens.plans.dashboard import load_dashboard_data, prepare_dashboard_data, with_shared_tables
 from shoplens.plans.layers import write_cleaned_layer
-from shoplens.plans.outputs import output_folder
+from shoplens.plans.outputs import output_folder, require_known
 from shoplens.reports import (
     customers,
     distributions,
@@ -117,7 +117,7 @@ def publish_dashboard(
     The shared tables are derived once and the reports read them. Without ``prepare``, they read
     those that an earlier run left in the folder.
     """
-    _require_known("report", names, DASHBOARD_REPORTS)
+    require_known("report", names, DASHBOARD_REPORTS)
     folder = output_folder(spark, raw_dir, dashboard_dir, "dashboard")
     if prepare:
         prepare_dashboard_data(spark, raw_dir, folder)
@@ -137,8 +137,8 @@ def analyse_as_of(
 
     For the cleaned ``layer``, the raw tables are first cleaned into the output folder.
     """
-    _require_known("report", names, ANALYSIS_REPORTS)
-    _require_known("layer", [layer], LAYER_SCHEMAS)
+    require_known("report", names, ANALYSIS_REPORTS)
+    require_known("layer", [layer], LAYER_SCHEMAS)
     folder = output_folder(spark, raw_dir, output_dir, "analysis")
     data = load_dataset(spark, raw_dir)
     if layer == "cleaned":
@@ -164,9 +164,3 @@ def _publish(
 
 def _report_path(folder: str, name: str) -> str:
     return table_path(child(folder, "reports"), name)
-
-
-def _require_known(kind: str, names: Sequence[str], known: Collection[str]) -> None:
-    unknown = [name for name in names if name not in known]
-    if unknown or not names:
-        raise ValueError(f"Unknown {kind} {', '.join(unknown)}; choose from {', '.join(known)}")

@@ -13,7 +13,7 @@ from shoplens.functions.frames import presented, stack
 from shoplens.operators import fulfilment, marts
 from shoplens.operators.sales import GROSS_REVENUE
 from shoplens.plans.layers import VALIDATION_REPORT, validate_layer, write_cleaned_layer
-from shoplens.plans.outputs import output_folder
+from shoplens.plans.outputs import output_folder, require_known
 from shoplens.session import run_together
 from shoplens.sources import filesystem
 from shoplens.sources.dataset import Dataset, load_dataset
@@ -63,7 +63,7 @@ def store_marts(
 
 def load_mart(spark: SparkSession, marts_dir: str, name: str) -> DataFrame:
     """Read a stored mart by name."""
-    _require_known([name])
+    require_known("mart", [name], MARTS)
     return load_stored_table(spark, table_path(marts_dir, name))
 
 
@@ -75,7 +75,7 @@ def build_marts(
     layer: str = "raw",
 ) -> DataFrame:
     """Build all marts or the named ones from a layer, and return their control totals."""
-    _require_known(names)
+    require_known("mart", names, MARTS)
     data = load_dataset(spark, data_dir, layer)
     folder = output_folder(spark, data_dir, marts_dir, "marts")
     return marts.mart_summaries(store_marts(spark, data, folder, names))
@@ -198,9 +198,3 @@ def _output_row(stage: str, name: str, rows: DataFrame) -> DataFrame:
 def _build_one(spark: SparkSession, raw_dir: str, marts_dir: str | None, name: str) -> DataFrame:
     raw = load_dataset(spark, raw_dir)
     return presented(store_mart(raw, name, output_folder(spark, raw_dir, marts_dir, "marts")))
-
-
-def _require_known(names: Sequence[str]) -> None:
-    unknown = [name for name in names if name not in MARTS]
-    if unknown:
-        raise ValueError(f"Unknown mart {', '.join(unknown)}; choose from {', '.join(MARTS)}")

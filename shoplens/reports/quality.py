@@ -53,7 +53,10 @@ def signup_anomaly_profile(data: Dataset) -> DataFrame:
 
 
 def reconcile_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bookkeepers' daily sales beside the gross, net and paid revenue of each day's orders."""
+    """The bookkeepers' daily sales beside the gross, net and paid revenue of each day's orders.
+
+    The books are a raw layer's ``daily_sales`` table, or else its ``reported_sales``.
+    """
     data = load_dataset(spark, data_dir)
     if "daily_sales" in data:
         reported = data.daily_sales
