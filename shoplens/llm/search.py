@@ -159,7 +159,9 @@ def top_k(index: PivotIndex, queries: DataFrame, k: int = 5, skip_own: bool = Tr
             partial(_visit, sphere=index.sphere, directory=index.directory, rows=(reached, reach)),
             "block long, vec_id long, vector array<long>, to_beat long",
         )
-        meetings = members.unionByName(visits.withColumn("is_query", F.lit(True)))
+        # Blocks that no query visits in this step are not shuffled.
+        visited = members.join(store(visits.select("block").distinct()), "block", "left_semi")
+        meetings = visited.unionByName(visits.withColumn("is_query", F.lit(True)))
         hits = map_batches(
             meetings.repartition("block").sortWithinPartitions("block", "is_query", "vec_id"),
             partial(_scan, dimensions=index.sphere.value.dimensions, k=k, skip_own=skip_own),
