@@ -11,12 +11,13 @@ import json
 import re
 import struct
 import sys
-from collections.abc import Callable
-from dataclasses import dataclass
-from functools import cache, cached_property, lru_cache
+from dataclasses import dataclass, field
+from functools import cache, lru_cache
+from hashlib import sha256
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Regex
@@ -35,9 +36,8 @@ CLASS_PATTERNS = {LETTER: r"\p{L}+", NUMBER: r"\p{N}+", SPACE: r"\s+"}
 # The English endings that are pieces of their own.
 CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 
-# A worker remembers the ids of this many pieces, if they are no longer than this: about 100 MB.
-KNOWN_PIECES = 1 << 19
-KNOWN_PIECE_BYTES = 64
+# A worker remembers the ids of the pieces that it saw last, up to this many bytes of them.
+KNOWN_PIECE_BYTES = 8 << 20
 
 # How much a task encodes or decodes at a time.
 ENCODE_BYTES = 2 << 20
@@ -46,14 +46,26 @@ DECODE_IDS = 1 << 18
 ID_BYTES = 4
 
 
-@dataclass
+@dataclass(frozen=True)
 class Vocabulary:
-    """A tokenizer's tables. Each worker builds the encoder and decoder from them on first use."""
+    """A tokenizer's tables, which the digest of its file identifies."""
 
-    tokens: dict[int, bytes]
-    merges: list[tuple[int, int]]
-    added: dict[bytes, int]
-    classes: np.ndarray
+    digest: str
+    tokens: dict[int, bytes] = field(compare=False)
+    merges: list[tuple[int, int]] = field(compare=False)
+    added: dict[bytes, int] = field(compare=False)
+    classes: np.ndarray = field(compare=False)
+
+
+class BatchCodec:
+    """Encodes and decodes Arrow arrays within one worker."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self._added, self._classes = vocabulary.added, vocabulary.classes
+        added_texts = {token: text for text, token in vocabulary.added.items()}
+        self._encoder = BacktrackingEncoder(vocabulary.tokens, vocabulary.merges)
+        self._decoder = OffsetDecoder(vocabulary.tokens | added_texts)
+        self._known = self._encode_new(pa.array([], pa.binary()))
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
@@ -69,34 +81,31 @@ class Vocabulary:
             texts += [content.decode(errors="replace") for content in decoded.to_pylist()]
         return pa.array(texts, pa.string())
 
-    @cached_property
-    def _encoder(self) -> BacktrackingEncoder:
-        return BacktrackingEncoder(self.tokens, self.merges)
-
-    @cached_property
-    def _decoder(self) -> OffsetDecoder:
-        return OffsetDecoder(self.tokens | {token: text for text, token in self.added.items()})
-
-    @cached_property
-    def _known_pieces(self) -> Callable[[bytes], bytes]:
-        return lru_cache(KNOWN_PIECES)(self._encode_piece)
-
     def _encode_texts(self, texts: pa.Array) -> pa.Array:
         data, offsets = arrays.flat_bytes(texts)
         edges = self._piece_edges(data, offsets)
         pieces = arrays.binary_array(data, edges).dictionary_encode()
-        known, encode = self._known_pieces, self._encode_piece
-        encoded = [
-            known(piece) if len(piece) <= KNOWN_PIECE_BYTES else encode(piece)
-            for piece in pieces.dictionary.to_numpy(zero_copy_only=False)
-        ]
-        ids, id_offsets = arrays.flat_bytes(pa.array(encoded, pa.binary()).take(pieces.indices))
+        encoded = self._encode_distinct(pieces.dictionary).take(pieces.indices)
+        ids, id_offsets = arrays.flat_bytes(encoded)
         text_offsets = id_offsets[np.searchsorted(edges, offsets)] // ID_BYTES
         return pa.ListArray.from_arrays(text_offsets, ids.view("<i4"))
 
-    def _encode_piece(self, piece: bytes) -> bytes:
-        ids = [self.added[piece]] if piece in self.added else self._encoder.encode(piece)
-        return struct.pack(f"<{len(ids)}i", *ids)
+    def _encode_distinct(self, pieces: pa.Array) -> pa.Array:
+        """The packed ids of distinct pieces, which then come first among the known ones."""
+        places = pc.index_in(self._known["piece"], pieces).fill_null(-1).to_numpy()
+        recurs = places >= 0
+        unknown = np.delete(np.arange(len(pieces)), places[recurs])
+        new = self._encode_new(pieces.take(unknown))
+        known = pa.concat_batches([self._known.filter(recurs), new, self._known.filter(~recurs)])
+        self._known = known[next(size_cuts(known["piece"], KNOWN_PIECE_BYTES), slice(0))]
+        return known["ids"].take(np.argsort(np.append(places[recurs], unknown)))
+
+    def _encode_new(self, pieces: pa.Array) -> pa.RecordBatch:
+        packed = []
+        for piece in pieces.to_numpy(zero_copy_only=False):
+            ids = [self._added[piece]] if piece in self._added else self._encoder.encode(piece)
+            packed.append(struct.pack(f"<{len(ids)}i", *ids))
+        return pa.record_batch({"piece": pieces, "ids": pa.array(packed, pa.binary())})
 
     def _piece_edges(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """Where the pieces begin and end that no token crosses.
@@ -112,7 +121,7 @@ class Vocabulary:
 
         places = np.flatnonzero(data & 0xC0 != 0x80)
         points = code_points(content.decode())
-        kinds, starts_piece = self.classes.take(points), is_wall[places]
+        kinds, starts_piece = self._classes.take(points), is_wall[places]
         last_spaces = np.flatnonzero((kinds[:-1] == SPACE) & (kinds[1:] != SPACE))
         last_spaces = last_spaces[~starts_piece[last_spaces + 1]]
         starts_piece |= arrays.run_heads(kinds)
@@ -129,7 +138,7 @@ class Vocabulary:
 
     def _added_spans(self, content: bytes, offsets: np.ndarray) -> np.ndarray:
         """The start and stop of every added token, such as the end-of-text mark, within a text."""
-        longest_first = sorted(self.added, key=len, reverse=True)
+        longest_first = sorted(self._added, key=len, reverse=True)
         pattern = re.compile(b"|".join(map(re.escape, longest_first)) or b"(?!)")
         texts = zip(offsets[:-1].tolist(), offsets[1:].tolist())
         spans = [found.span() for text in texts for found in pattern.finditer(content, *text)]
@@ -152,7 +161,7 @@ class Tokenizer:
 
         @F.arrow_udf("array<int>")
         def bpe_encode(texts: pa.Array) -> pa.Array:
-            return vocabulary.value.encode(texts)
+            return _worker_codec(vocabulary.value).encode(texts)
 
         return bpe_encode(whole_text(text))
 
@@ -165,7 +174,7 @@ class Tokenizer:
 
         @F.arrow_udf("string")
         def bpe_decode(id_lists: pa.Array) -> pa.Array:
-            return vocabulary.value.decode(id_lists)
+            return _worker_codec(vocabulary.value).decode(id_lists)
 
         return bpe_decode(ids)
 
@@ -178,8 +187,9 @@ class Tokenizer:
 
         @F.arrow_udf(f"ids {'binary' if packed else 'array<int>'}, decoded string")
         def bpe_round_trip(texts: pa.Array) -> pa.Array:
-            id_lists = vocabulary.value.encode(texts)
-            decoded = vocabulary.value.decode(id_lists)
+            codec = _worker_codec(vocabulary.value)
+            id_lists = codec.encode(texts)
+            decoded = codec.decode(id_lists)
             if packed:
                 ids, offsets = arrays.flat_lists(id_lists)
                 id_lists = arrays.binary_array(ids.astype("<u4", copy=False), ID_BYTES * offsets)
@@ -206,6 +216,7 @@ def parse_vocabulary(description: str) -> Vocabulary:
     ids, to_bytes = model["vocab"], _printable_to_bytes()
     pairs = (merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"])
     return Vocabulary(
+        digest=sha256(description.encode()).hexdigest(),
         tokens={token: text.translate(to_bytes).encode("latin-1") for text, token in ids.items()},
         merges=[(ids[left], ids[right]) for left, right in pairs],
         added={token["content"].encode(): token["id"] for token in added},
@@ -213,6 +224,12 @@ def parse_vocabulary(description: str) -> Vocabulary:
     )
 
 
+@lru_cache(maxsize=2)
+def _worker_codec(vocabulary: Vocabulary) -> BatchCodec:
+    """One codec per worker and tokenizer file, however many queries have sent its tables."""
+    return BatchCodec(vocabulary)
+
+
 def _printable_to_bytes() -> dict[int, int]:
     """Vocabulary files write the blank and the unprintable bytes as the characters from U+0100."""
     hidden = [byte for byte in range(256) if byte == ord(" ") or not chr(byte).isprintable()]

@@ -26,8 +26,8 @@ def description():
 
 
 @pytest.fixture(scope="module")
-def vocabulary(description):
-    return bpe.parse_vocabulary(description)
+def codec(description):
+    return bpe.BatchCodec(bpe.parse_vocabulary(description))
 
 
 @pytest.fixture(scope="module")
@@ -41,17 +41,24 @@ def library_ids(library, texts):
 
 @settings(deadline=None, max_examples=600)
 @given(st.lists(awkward_text | st.text(), min_size=1, max_size=5))
-def test_ids_are_those_of_the_library_and_decode_to_the_text(vocabulary, library, texts):
-    ids = vocabulary.encode(pa.array(texts))
+def test_ids_are_those_of_the_library_and_decode_to_the_text(codec, library, texts):
+    ids = codec.encode(pa.array(texts))
     assert ids.to_pylist() == library_ids(library, texts)
-    assert vocabulary.decode(ids).to_pylist() == texts
+    assert codec.decode(ids).to_pylist() == texts
 
 
-def test_characters_from_all_over_unicode_and_very_long_pieces(vocabulary, library):
+def test_characters_from_all_over_unicode_and_very_long_pieces(codec, library):
     points = (point for point in range(0, sys.maxunicode, 37) if not 0xD800 <= point < 0xE000)
     texts = ["".join(f"{chr(point)}'s" for point in points), "a" * 50_001, "=" * 9999, " " * 777]
     texts.append(prose(1, 9000).replace(" ", ""))
-    assert vocabulary.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
+    assert codec.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
+
+
+def test_forgetting_pieces_changes_no_ids(codec, library, monkeypatch):
+    monkeypatch.setattr(bpe, "KNOWN_PIECE_BYTES", 500)
+    monkeypatch.setattr(bpe, "ENCODE_BYTES", 300)
+    texts = [prose(seed % 7, 20 + seed) for seed in range(60)]
+    assert codec.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
 
 
 @settings(deadline=None, max_examples=300)
