@@ -37,10 +37,10 @@ CLASS_PATTERNS = {LETTER: r"\p{L}+", NUMBER: r"\p{N}+", SPACE: r"\s+"}
 CONTRACTION = re.compile(rb"'(?:s|t|re|ve|m|ll|d)")
 
 # A worker remembers the ids of the pieces that it saw last, up to this many bytes of them.
-KNOWN_PIECE_BYTES = 8 << 20
+KNOWN_PIECE_BYTES = 6 << 20
 
 # How much a task encodes or decodes at a time.
-ENCODE_BYTES = 2 << 20
+ENCODE_BYTES = 1 << 20
 DECODE_IDS = 1 << 18
 
 ID_BYTES = 4
@@ -75,13 +75,15 @@ class BatchCodec:
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
         sizes = id_lists.value_lengths().fill_null(0).to_numpy()
-        texts = []
+        texts = [pa.array([], pa.string())]
         for cut in map(slice, *arrays.runs(arrays.offsets_of(sizes)[:-1] // DECODE_IDS)):
             decoded = arrays.binary_array(*self._decoder.decode(*arrays.flat_lists(id_lists[cut])))
-            texts += [content.decode(errors="replace") for content in decoded.to_pylist()]
-        return pa.array(texts, pa.string())
+            texts.append(pa.array([text.decode(errors="replace") for text in decoded.to_pylist()]))
+        return pa.concat_arrays(texts)
 
     def _encode_texts(self, texts: pa.Array) -> pa.Array:
+        # Arrow would otherwise hold on to the memory of earlier tables of known pieces.
+        pa.default_memory_pool().release_unused()
         data, offsets = arrays.flat_bytes(texts)
         edges = self._piece_edges(data, offsets)
         pieces = arrays.binary_array(data, edges).dictionary_encode()
@@ -96,9 +98,11 @@ class BatchCodec:
         recurs = places >= 0
         unknown = np.delete(np.arange(len(pieces)), places[recurs])
         new = self._encode_new(pieces.take(unknown))
-        known = pa.concat_batches([self._known.filter(recurs), new, self._known.filter(~recurs)])
+        recent = pa.concat_batches([self._known.filter(recurs), new])
+        self._known = self._known.filter(~recurs)
+        known = pa.concat_batches([recent, self._known])
         self._known = known[next(size_cuts(known["piece"], KNOWN_PIECE_BYTES), slice(0))]
-        return known["ids"].take(np.argsort(np.append(places[recurs], unknown)))
+        return recent["ids"].take(np.argsort(np.append(places[recurs], unknown)))
 
     def _encode_new(self, pieces: pa.Array) -> pa.RecordBatch:
         packed = []
