@@ -25,7 +25,9 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 def byte_ranges(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> pa.Array:
     """Ranges of ``data``, which may overlap, as a binary column."""
-    return binary_array(data[ranges(starts, stops)], offsets_of(stops - starts))
+    content = data.tobytes()
+    cuts = map(slice, starts.tolist(), stops.tolist())
+    return pa.array([content[cut] for cut in cuts], pa.binary())
 
 
 def flat_lists(lists: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -13,8 +13,9 @@ MAX_SHARD_BYTES = (1 << RANK_BITS) - 1
 # The first sort looks at this many bytes, nine bits each so that the end of the text is smallest.
 FIRST_DEPTH = 4
 
-# Kasai's scan is sequential, so it runs on many stretches of this length side by side.
-LANE_BYTES = 128
+# Kasai's scan is sequential, so it runs on many stretches of this length side by side. It is
+# odd because lanes a power of two apart would compete for the same lines of the cache.
+LANE_BYTES = 151
 
 
 def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
@@ -34,7 +35,9 @@ def suffix_array(text: np.ndarray, depth: int) -> np.ndarray:
     slots = suffixes = np.arange(size)
     sorted_depth = FIRST_DEPTH
     while True:
-        packed = np.sort(keys << RANK_BITS | suffixes)
+        # Once groups are small the keys are almost in order, which only the stable sort exploits.
+        packed = keys << RANK_BITS | suffixes
+        packed.sort(stable=sorted_depth > 2 * FIRST_DEPTH)
         order[slots] = suffixes = packed & MAX_SHARD_BYTES
         heads = run_heads(packed >> RANK_BITS)
         if sorted_depth >= depth or heads.all():
@@ -55,27 +58,27 @@ def common_prefixes(text: np.ndarray, order: np.ndarray, limit: int) -> np.ndarr
     size = len(text)
     words = eight_bytes_at(np.pad(text, (0, 8)))
     slot_of = np.full(size + 2, -1, np.int32)
-    slot_of[order] = np.arange(size)
-    previous = np.append(size, order)
-    lengths = np.zeros(size, np.int32)
+    slot_of[order] = np.arange(size, dtype=np.int32)
+    neighbours = np.append(size, order).take(slot_of[:size])
+    # Suffixes that tie to the sorted depth may swap places one byte on, and then start afresh.
+    stay_in_order = slot_of.take(neighbours + 1) < slot_of[1:-1]
+    lengths = np.zeros(size, np.min_scalar_type(limit))
     carried = np.zeros(size // LANE_BYTES + 1, np.int64)
     for step in range(min(LANE_BYTES, size)):
-        here = np.arange(step, size, LANE_BYTES)
-        slots = slot_of[here]
-        there = previous[slots]
+        lanes = slice(step, size, LANE_BYTES)
+        here, there = np.arange(step, size, LANE_BYTES), neighbours[lanes].copy()
         room = np.minimum(limit, size - np.maximum(here, there))
         shared = carried[: len(here)]
         growing = np.flatnonzero(shared < room)
         while len(growing):
             known = shared[growing]
-            difference = words[here[growing] + known] ^ words[there[growing] + known]
+            difference = words.take(here[growing] + known) ^ words.take(there[growing] + known)
             known += np.bitwise_count((difference - np.uint64(1)) & ~difference) >> 3
             shared[growing] = known
             growing = growing[(difference == 0) & (known < room[growing])]
-        lengths[slots] = shared = np.minimum(shared, room)
-        # Suffixes that tie to the sorted depth may swap places one byte on, and then start afresh.
-        carried = np.maximum(shared - 1, 0) * (slot_of[there + 1] < slot_of[here + 1])
-    return lengths
+        lengths[lanes] = shared = np.minimum(shared, room)
+        carried = np.maximum(shared - 1, 0) * stay_in_order[lanes]
+    return lengths.take(order)
 
 
 def merge_runs(

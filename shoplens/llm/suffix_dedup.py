@@ -215,7 +215,7 @@ def _merge_shards(batches: Batches, length: int) -> Iterator[Columns]:
     from any number of shards is held once.
     """
     carried = None
-    for batch in sliced(batches, "text", MERGE_BYTES):
+    for batch in sliced(map(_contested, batches), "text", MERGE_BYTES):
         data, offsets = arrays.flat_bytes(batch["text"])
         suffixes, run_offsets = arrays.flat_lists(batch["suffixes"])
         runs = np.repeat(np.arange(batch.num_rows), np.diff(run_offsets))
@@ -242,6 +242,13 @@ def _merge_shards(batches: Batches, length: int) -> Iterator[Columns]:
         }
 
 
+def _contested(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """The runs that share their route with another, or may do so with one in another batch."""
+    route_changes = np.diff(batch["route"].to_numpy()) != 0
+    is_alone = np.append(False, route_changes) & np.append(route_changes, False)
+    return batch.filter(~is_alone)
+
+
 def _anchor_windows(data: np.ndarray, offsets: np.ndarray, length: int) -> _Anchored:
     """The anchors of all windows that lie within one of the texts between ``offsets``."""
     n_windows = len(data) - length + 1
