@@ -53,7 +53,7 @@ def incremental_sales_upsert(
         sales.unmerged(raw.shop_orders).selectExpr("*", month), "month", last_batch
     )
     months = pending.groupBy("month").agg(F.max("loaded_at"), F.min("order_id"), F.max("order_id"))
-    batches = sorted(Batch(*row) for row in months.collect())
+    batches = sorted(Batch(start, at or datetime.min, *ids) for start, at, *ids in months.collect())
     if not batches and not sales.table.applied_batches:
         batches = [Batch(first_month, datetime.min, 0, 0)]
     if batches:

@@ -186,7 +186,9 @@ def test_every_day_is_trained_on_and_a_high_recurring_peak_is_forecast(spark, hi
     outlook = horizon.Outlook.at(calendar, "revenue", TRAIN_END)
     assert outlook.days.where("label IS NOT NULL").count() == history_days
     forecast = pd.Series(dict(rows_of(outlook.forecast(horizon.seasonal_model()))))
-    assert forecast[date(2022, 11, 11)] > 7 * forecast.mean()
+    earlier = revenue[:history_days]
+    peaks = earlier[earlier > 5 * earlier.mean()]
+    assert forecast[date(2022, 11, 11)] == pytest.approx(peaks.mean(), rel=0.05)
     assert rmse(revenue[YEAR_2022], forecast) < 0.5 * revenue[YEAR_2022].std()
 
 
