@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.joins import lookup
 from shoplens.llm.corpus import store
+from shoplens.session import shuffle_partitions
 
 ALLOW, BLOCK = "allow", "block"
 VERDICTS = (ALLOW, BLOCK)
@@ -182,7 +183,9 @@ def _windows(urls: DataFrame, order: int) -> DataFrame:
     """One row per character and for the end, with the ``order`` characters before it."""
     marked = F.concat(F.lit(START_MARK * order), F.lower("url"), F.lit(END_MARK))
     windows = F.regexp_extract_all(marked, F.lit(f"(?s)(?=(.{{{order + 1}}}))."), 1)
-    return urls.withColumn("window", F.explode_outer(windows)).drop("url")
+    # A few bytes of URLs make many rows, so they are spread out and the partitions never merged.
+    spread = urls.repartition(shuffle_partitions(urls.sparkSession), "url")
+    return spread.withColumn("window", F.explode_outer(windows)).drop("url")
 
 
 def _url_key() -> Column:
