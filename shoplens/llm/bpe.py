@@ -27,7 +27,7 @@ from shoplens.llm import arrays
 from shoplens.llm.bpe_codec import BacktrackingEncoder, OffsetDecoder
 from shoplens.llm.corpus import whole_text
 from shoplens.llm.words import LETTER_PLANES_END, code_points
-from shoplens.llm.workers import prepare_workers, size_cuts
+from shoplens.llm.workers import prepare_workers, release_memory, size_cuts
 from shoplens.sources.filesystem import read_text
 
 OTHER, LETTER, NUMBER, SPACE = range(4)
@@ -82,8 +82,7 @@ class BatchCodec:
         return pa.concat_arrays(texts)
 
     def _encode_texts(self, texts: pa.Array) -> pa.Array:
-        # Arrow would otherwise hold on to the memory of earlier tables of known pieces.
-        pa.default_memory_pool().release_unused()
+        release_memory()
         data, offsets = arrays.flat_bytes(texts)
         edges = self._piece_edges(data, offsets)
         pieces = arrays.binary_array(data, edges).dictionary_encode()

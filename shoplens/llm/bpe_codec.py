@@ -18,7 +18,7 @@ import numpy as np
 from shoplens.llm import arrays
 
 # The table of compatible pairs is filled as pairs come up, and keeps this many.
-PAIR_TABLE_SIZE = 1 << 17
+PAIR_TABLE_SIZE = 1 << 16
 
 
 class BacktrackingEncoder:

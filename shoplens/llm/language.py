@@ -21,7 +21,14 @@ from pyspark.sql import functions as F
 from shoplens.llm import arrays
 from shoplens.llm.corpus import doc_key, whole_text
 from shoplens.llm.words import IDEOGRAPHS, Words, major_categories, split_words
-from shoplens.llm.workers import Batches, Columns, map_batches, prepare_workers, size_cuts
+from shoplens.llm.workers import (
+    Batches,
+    Columns,
+    map_batches,
+    prepare_workers,
+    release_memory,
+    size_cuts,
+)
 
 UNDETERMINED = "und"
 
@@ -75,7 +82,7 @@ WRONG_SCRIPT_SCORE = -1000.0
 SWITCH_PENALTY = 12.0
 
 # Bytes of text times languages that a task labels at a time.
-TRELLIS_BUDGET = 32 << 20
+TRELLIS_BUDGET = 16 << 20
 
 RESULT_TYPE = (
     "struct<lang: string, score: double, n_words: long, "
@@ -223,6 +230,7 @@ def _language_of(spark: SparkSession, model: LanguageModel, switch_penalty: floa
 
     @F.arrow_udf(RESULT_TYPE)
     def language_of(texts: pa.Array) -> pa.Array:
+        release_memory()
         parts = (texts[cut].to_pylist() for cut in size_cuts(texts, max_bytes))
         return pa.concat_arrays([label_texts(part, shared.value, switch_penalty) for part in parts])
 

@@ -53,12 +53,19 @@ def map_batches(
     arrow_schema = to_arrow_schema(fields)
 
     def run(batches: Batches) -> Iterator[pa.RecordBatch]:
+        release_memory()
         for columns in work(batch for batch in batches if batch.num_rows):
             yield pa.RecordBatch.from_pydict(columns, schema=arrow_schema)
 
     return rows.mapInArrow(run, fields)
 
 
+def release_memory() -> None:
+    """Give back what earlier work freed. Arrow and NumPy cannot reuse each other's leftovers."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def numbers(batch: pa.RecordBatch, *names: str) -> list[np.ndarray]:
     """Columns without nulls as NumPy arrays."""
     return [batch[name].to_numpy(zero_copy_only=False) for name in names]
