@@ -21,6 +21,7 @@ from shoplens.functions.windows import Timeline, over
 from shoplens.operators.sales import daily_revenue, delivered_lines, money_totals
 from shoplens.operators.timeseries import daily_visits
 from shoplens.periods import TRAIN_END
+from shoplens.session import run_together
 from shoplens.sources.dataset import Dataset
 from shoplens.sources.scratch import materialize
 
@@ -195,12 +196,19 @@ def daily_features(data: Dataset, train_end: date = TRAIN_END, prolong: bool = F
     """
     through = train_end if prolong else None
     measures, mix = _base_and_mix(delivered_lines(data, train_end, with_products=True))
-    base = fill_gaps(presented(measures), SHOP, through=through)
-    shares = mix_share_features(mix, through).groupBy(DATE).pivot("feature").max("value")
-    signals = external_signal_features(demand_features(base, data.customers), data)
-    narrow = signals.drop(*DEMAND_MEASURES)
-    wide = sales_rolling_features(sales_lag_features(narrow))
-    return date_features(wide).join(shares, DATE, "left")
+
+    def share_columns() -> DataFrame:
+        shares = materialize(mix_share_features(mix, through))
+        return shares.groupBy(DATE).pivot("feature").max("value")
+
+    def other_columns() -> DataFrame:
+        base = fill_gaps(presented(measures), SHOP, through=through)
+        signals = external_signal_features(demand_features(base, data.customers), data)
+        narrow = signals.drop(*DEMAND_MEASURES)
+        return date_features(sales_rolling_features(sales_lag_features(narrow)))
+
+    parts = run_together(mix.sparkSession, {"shares": share_columns, "others": other_columns})
+    return parts["others"].join(parts["shares"], DATE, "left")
 
 
 def feature_table(data: Dataset, train_end: date = TRAIN_END, prolong: bool = False) -> DataFrame:
