@@ -14,7 +14,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.joins import lookup
+from shoplens.functions.joins import lookup, with_totals
 from shoplens.llm.corpus import store
 from shoplens.session import shuffle_partitions
 
@@ -30,6 +30,10 @@ ALPHABET_SIZE = 128
 # A context is extended only by what was seen this often, which makes the order variable.
 MIN_GRAM_COUNT = 2
 
+# The ratio of a window that makes up over one in so many characters is broadcast, so fewer than
+# this many are. All rarer windows are joined through a shuffle, where none of them can be hot.
+BROADCAST_WINDOWS = 250_000
+
 # One in so many distinct examples is kept from the models, and calibrates their scores.
 CALIBRATION_FOLDS = 4
 
@@ -64,15 +68,14 @@ def filter_urls(
     pages: DataFrame,
     rules: Sequence[UrlRule],
     order: int = 4,
-    max_grams: int = 200_000,
     block_above: float = 0.5,
 ) -> DataFrame:
     """Judge each row's ``url`` by its longest rule, or else by the models.
 
     Returns one row per input row: ``page_id``, ``url``, ``host``, ``path``, ``rule``, ``verdict``,
     ``score`` (the log-likelihood of blocked less that of allowed, per character) and the calibrated
-    ``block_probability``. The models look back up to ``order`` characters. They are counted on all
-    examples and keep the ``max_grams`` most frequent n-grams, which bounds what is broadcast.
+    ``block_probability``. The models look back up to ``order`` characters. They are a table of
+    every n-gram that recurs in the examples, which grows with the input.
 
     A null URL is an empty one, and long ones are read whole. Repeated URLs are one example and get
     one result. With too few examples of either verdict the probability is one half, and a tie with
@@ -81,7 +84,7 @@ def filter_urls(
     url = F.coalesce("url", F.lit("")).alias("url")
     ruled = apply_rules(pages.select("page_id", url), rules).withColumn("url_key", _url_key())
     distinct = store(ruled.select("url", "verdict").distinct())
-    model = train_url_model(distinct.where("verdict IS NOT NULL"), order, max_grams)
+    model = train_url_model(distinct.where("verdict IS NOT NULL"), order)
     scored = lookup(ruled, store(score_urls(distinct.select("url"), model)), "url_key")
     by_model = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", by_model)).select(
@@ -105,23 +108,25 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     return pages.withColumns(parts).withColumns({"rule": winner[0], "verdict": winner[1]})
 
 
-def train_url_model(examples: DataFrame, order: int, max_grams: int) -> UrlModel:
+def train_url_model(examples: DataFrame, order: int) -> UrlModel:
     """Fit the two models on distinct ``url`` and ``verdict``, and calibrate on a held-out part.
 
     The calibration takes each verdict's scores as normal with a common variance, and both verdicts
     as equally likely, since how many URLs the rules block says nothing about the others.
+    Other columns are ignored.
     """
+    examples = examples.select("url", "verdict")
     held_out = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
     endings = F.array(*(F.right("window", F.lit(size)) for size in range(1, order + 2)))
     counts = (
         _windows(examples.where(~held_out), order)
-        .select("verdict", F.explode(endings).alias("gram"))
-        .groupBy("gram")
+        .groupBy("window")
         .agg(*(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS))
+        .select(F.explode(endings).alias("gram"), *VERDICTS)
+        .groupBy("gram")
+        .agg(*(F.sum(verdict).alias(verdict) for verdict in VERDICTS))
     )
-    seen = F.col(ALLOW) + F.col(BLOCK)
-    frequent = counts.where(seen >= MIN_GRAM_COUNT)
-    grams = store(frequent.orderBy(seen.desc(), F.length("gram"), "gram").limit(max_grams))
+    grams = store(counts.where(F.col(ALLOW) + F.col(BLOCK) >= MIN_GRAM_COUNT))
 
     scores = score_urls(examples.where(held_out), UrlModel(grams, order)).groupBy("verdict")
     summary = scores.agg(F.avg("score").alias("mean"), F.var_pop("score").alias("variance"))
@@ -134,42 +139,57 @@ def train_url_model(examples: DataFrame, order: int, max_grams: int) -> UrlModel
     return UrlModel(grams, order, slope, (allowed.mean + blocked.mean) / 2)
 
 
-def score_urls(urls: DataFrame, model: UrlModel) -> DataFrame:
+def score_urls(
+    urls: DataFrame, model: UrlModel, broadcast_windows: int = BROADCAST_WINDOWS
+) -> DataFrame:
     """Distinct rows with their ``score`` and ``block_probability``, and ``url_key`` for ``url``.
 
     The key is a digest. The URL itself would be copied into the row of each of its characters.
+    ``broadcast_windows`` only affects how the work is spread.
     """
-    ratio = F.log(BLOCK) - F.log(ALLOW)
-    keyed = urls.withColumn("url_key", _url_key())
-    characters = character_probabilities(keyed, model)
-    scores = characters.groupBy(keyed.drop("url").columns).agg(F.avg(ratio).alias("score"))
+    windows = _windows(urls.withColumn("url_key", _url_key()), model.order)
+    counts = store(windows.groupBy("window").count())
+    ratios = store(window_ratios(counts.select("window"), model)).hint("merge")
+    shares = with_totals(counts, counts.agg(F.sum("count").alias("total")))
+    frequent = shares.where(F.col("count") / F.col("total") * broadcast_windows > 1)
+    common = F.broadcast(store(frequent.select("window").join(ratios, "window")))
+
+    rare = windows.join(common, "window", "left_anti").join(ratios, "window")
+    characters = windows.join(common, "window").unionByName(rare)
+    scores = characters.groupBy(windows.drop("window").columns).agg(F.avg("ratio").alias("score"))
     log_odds = model.slope * (F.col("score") - model.midpoint)
     return scores.withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
 
 
-def character_probabilities(urls: DataFrame, model: UrlModel) -> DataFrame:
-    """One row per character of each URL, with its probability under ``allow`` and ``block``.
+def window_ratios(windows: DataFrame, model: UrlModel) -> DataFrame:
+    """Per distinct ``window``, the log ``ratio`` of blocked to allowed for its last character.
 
     This is Witten-Bell smoothing: a context passes weight to the next shorter one in proportion to
-    how many different characters followed it, and all of it if it was never seen.
+    how many different characters followed it, and all of it if it was never seen. Distinct endings
+    are worked out from the shortest up, so no join key has more rows than there are characters.
     """
-    grams = model.grams.select("gram", F.struct(*VERDICTS).alias("seen"))
-    contexts = model.grams.groupBy(F.expr("left(gram, length(gram) - 1)").alias("context")).agg(
-        F.struct(*(F.sum(name).alias(name) for name in VERDICTS)).alias("total"),
-        F.struct(*(F.count_if(F.col(name) > 0).alias(name) for name in VERDICTS)).alias("kinds"),
-    )
-    uniform = dict.fromkeys(VERDICTS, F.lit(1 / ALPHABET_SIZE))
-    windows = _windows(urls, model.order)
-    rows = windows.withColumns(uniform)
+    totals = [F.sum(name).alias(name) for name in VERDICTS]
+    kinds = [F.count_if(F.col(name) > 0).alias(name) for name in VERDICTS]
+    chances = None
     for size in range(model.order + 1):
+        context = F.left("gram", F.lit(size)).alias("context")
+        grams = model.grams.where(F.length("gram") == size + 1)
+        contexts = grams.groupBy(context).agg(
+            F.struct(*totals).alias("total"), F.struct(*kinds).alias("kinds")
+        )
+        endings = windows.select(F.right("window", F.lit(size + 1)).alias("gram")).distinct()
         rows = (
-            rows.withColumn("gram", F.right("window", F.lit(size + 1)))
-            .withColumn("context", F.left("gram", F.lit(size)))
-            .join(F.broadcast(grams), "gram", "left")
-            .join(F.broadcast(contexts), "context", "left")
-            .select(*windows.columns, *map(_interpolated, VERDICTS))
+            endings.join(grams.select("gram", F.struct(*VERDICTS).alias("seen")), "gram", "left")
+            .select("*", context, F.right("gram", F.lit(size)).alias("ending"))
+            .join(contexts, "context", "left")
         )
-    return rows
+        if chances is None:
+            rows = rows.withColumns(dict.fromkeys(VERDICTS, F.lit(1 / ALPHABET_SIZE)))
+        else:
+            rows = rows.join(chances, "ending")
+        chances = rows.select(F.col("gram").alias("ending"), *map(_interpolated, VERDICTS))
+    ratio = F.log(BLOCK) - F.log(ALLOW)
+    return chances.select(F.col("ending").alias("window"), ratio.alias("ratio"))
 
 
 def _interpolated(verdict: str) -> Column:

@@ -42,11 +42,26 @@ def test_the_longest_fitting_rule_wins(spark):
     assert [row[1:] for row in found] == cases
 
 
-def test_scores_match_witten_bell_worked_out_in_python(spark):
+@pytest.fixture(scope="module")
+def model(spark):
+    return urls.train_url_model(table(spark, examples(), "url string, verdict string"), order=2)
+
+
+def test_the_model_holds_every_gram_that_recurs(spark, model):
     labelled = spark.createDataFrame(examples(), "url string, verdict string")
-    model = urls.train_url_model(labelled, order=2, max_grams=250)
+    seen = {ALLOW: Counter(), BLOCK: Counter()}
+    for url, verdict in labelled.where(f"xxhash64(url) % {urls.CALIBRATION_FOLDS} != 0").collect():
+        marked = f"\x02\x02{url.lower()}\x03"
+        ends = range(3, len(marked) + 1)
+        seen[verdict].update(marked[end - size : end] for end in ends for size in (1, 2, 3))
+    recurring = [gram for gram, count in (seen[ALLOW] + seen[BLOCK]).items() if count > 1]
+    expected = [(gram, seen[ALLOW][gram], seen[BLOCK][gram]) for gram in recurring]
+    assert sorted(map(tuple, model.grams.collect())) == sorted(expected)
+
+
+@pytest.mark.parametrize("broadcast_windows", [0, 30, urls.BROADCAST_WINDOWS])
+def test_scores_match_witten_bell_worked_out_in_python(spark, model, broadcast_windows):
     grams = model.grams.collect()
-    assert len(grams) == 250
 
     def log_likelihood(url, verdict):
         marked, total = f"\x02\x02{url.lower()}\x03", 0
@@ -60,8 +75,11 @@ def test_scores_match_witten_bell_worked_out_in_python(spark):
         return total / (len(url) + 1)
 
     trials = [("",), ("HTTP://Kalvin.test/😀",), (made_up_url(1, "new.test", BLOCK),)]
-    unseen = spark.createDataFrame(trials, "url string").selectExpr("url", "url AS trial")
-    for row in urls.score_urls(unseen, model).collect():
+    trials += [("https://new.test/" + "ab" * 20,)]
+    unseen = table(spark, trials, "url string").selectExpr("url", "url AS trial")
+    scored = urls.score_urls(unseen, model, broadcast_windows).collect()
+    assert len(scored) == len(trials)
+    for row in scored:
         expected = log_likelihood(row.trial, BLOCK) - log_likelihood(row.trial, ALLOW)
         assert row.score == pytest.approx(expected)
 
