@@ -9,6 +9,8 @@ from pyspark.sql import DataFrame
 from shoplens.functions.expressions import mean, named, ratio, total
 from shoplens.functions.frames import by_dimension, constant_rows, stack
 from shoplens.functions.joins import lookup
+from shoplens.functions.quantiles import quantiles_of
+from shoplens.functions.ranking import sort_rows
 from shoplens.operators.sales import (
     DELIVERY_DAYS,
     NET_REVENUE,
@@ -18,6 +20,7 @@ from shoplens.operators.sales import (
     sales_lines,
 )
 from shoplens.sources.dataset import Dataset
+from shoplens.sources.scratch import materialize
 
 SIZE_RELATED = "return_reason RLIKE '(?i)size'"
 
@@ -29,8 +32,7 @@ def returns_by_category(returns: DataFrame, items: DataFrame, products: DataFram
     """Returns and the net value of the lines they touch, per category and in ``total``.
 
     A return counts once for every line of its order and product, or once if there is none. The
-    pairs are counted by multiplying the two sides' row counts, and never listed. Returned
-    quantities are small whole numbers, so the built-in percentile holds few distinct values.
+    pairs are counted by multiplying the two sides' row counts, and never listed.
     """
     sold = (
         sales_lines(items)
@@ -42,21 +44,33 @@ def returns_by_category(returns: DataFrame, items: DataFrame, products: DataFram
         .groupBy("order_id", "product_id", "category", "return_quantity")
         .agg(*named(n="count(*)", refunded="sum(refund_amount)", refunds="count(refund_amount)"))
     )
-    scoped = (
+    per_quantity = materialize(
         returned.join(sold, ["order_id", "product_id"], "left")
         .selectExpr("*", "explode(array('total', concat('category:', category))) AS scope")
         .where("scope IS NOT NULL")
+        .groupBy("scope", "return_quantity")
+        .agg(
+            *named(
+                pairs="sum(n * coalesce(lines, 1))",
+                lost="sum(n * value)",
+                weight="sum(n)",
+                refunded="sum(refunded)",
+                refunds="sum(refunds)",
+            )
+        )
     )
-    empty_total = constant_rows(returns.sparkSession, [("total", 0)], "scope string, n bigint")
+    quantities = per_quantity.selectExpr("scope", "bigint(return_quantity) AS value", "weight")
+    medians = quantiles_of(sort_rows(quantities.dropna(), ["value"], ["scope"]), median=0.5)
+    empty_total = constant_rows(returns.sparkSession, [("total",)], "scope string")
     return (
-        stack([scoped, empty_total])
+        stack([per_quantity, medians, empty_total])
         .groupBy("scope")
         .agg(
             *named(
-                return_count="sum(n * coalesce(lines, 1))",
-                value_lost=total("n * value"),
-                return_rows="sum(n)",
-                median_quantity="percentile(return_quantity, 0.5, n)",
+                return_count=total("pairs"),
+                value_lost=total("lost"),
+                return_rows=total("weight"),
+                median_quantity="double(max(median))",
                 avg_refund=ratio("sum(refunded)", "sum(refunds)"),
             )
         )

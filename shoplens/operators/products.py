@@ -19,6 +19,9 @@ from shoplens.sources.scratch import materialize
 # The cumulative revenue percentage up to which a product is in each class; the rest are "C".
 ABC_LIMITS = (("A", 80), ("B", 95))
 
+# About the most colours that one row holds while the grid of sizes and colours is laid out.
+PALETTE_COLORS = 1000
+
 
 def product_margins(products: DataFrame) -> DataFrame:
     """Add the list ``margin`` per unit, and ``margin_pct``, which is null at a price of 0."""
@@ -162,9 +165,16 @@ def size_color_gaps(inventory: DataFrame, products: DataFrame) -> DataFrame:
             )
         )
     )
-    palette = cells.selectExpr("collect_set(color) AS palette")
-    grid = with_totals(cells.select("size").distinct(), palette).selectExpr(
-        "size", "explode(palette) AS color"
+    n_palettes = cells.select("color").distinct().count() // PALETTE_COLORS + 1
+    palettes = cells.groupBy(*named(palette=f"pmod(hash(color), {n_palettes})")).agg(
+        *named(colors="collect_set(color)")
+    )
+    grid = (
+        cells.select("size")
+        .distinct()
+        .selectExpr("size", f"explode(sequence(0, {n_palettes - 1})) AS palette")
+        .join(palettes.hint("merge"), "palette")
+        .selectExpr("size", "explode(colors) AS color")
     )
     return grid.join(cells, ["size", "color"], "left").select(
         "size",

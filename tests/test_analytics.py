@@ -119,3 +119,30 @@ def test_copies_on_both_sides_multiply_numbers_not_rows(spark):
 def test_minmax_scale(spark, values, scores):
     rows = constant_rows(spark, [(value,) for value in values], "x int")
     assert column_of(initiatives.minmax_scale(rows, ["x"]), "x_score", by="x") == scores
+
+
+def test_the_grid_of_sizes_and_colours_is_whole_across_palettes(shuffling_spark, monkeypatch):
+    monkeypatch.setattr(products, "PALETTE_COLORS", 2)
+    variants = [(key, "SM"[key % 2], f"shade {key}") for key in range(7)]
+    catalogue = table(shuffling_spark, "products", "product_id size color", *variants)
+    counts = [("2021-01-31", key) for key in range(7)]
+    inventory = table(shuffling_spark, "inventory", "snapshot_date product_id", *counts)
+    grid = rows_of(products.size_color_gaps(inventory, catalogue), "size", "color", "n_snapshots")
+    assert grid == [(size, color, size == own) for size in "MS" for _, own, color in variants]
+
+
+def test_the_median_return_weighs_quantities_across_slices(shuffling_spark):
+    quantities = [*range(1, 101), *[2**31 - 1] * 20, None]
+    sent_back = [(str(key), key, 1, quantity) for key, quantity in enumerate(quantities)]
+    sent_back += [("unstated", 0, 2, None)]
+    columns = "return_id order_id product_id return_quantity"
+    summary = fulfilment.returns_by_category(
+        table(shuffling_spark, "order_returns", columns, *sent_back),
+        table(shuffling_spark, "order_items", LINE),
+        table(shuffling_spark, "products", "product_id category", (1, "A"), (2, "B")),
+    )
+    assert rows_of(summary, "scope", "return_rows", "median_quantity") == [
+        ("category:A", 121, 60.5),
+        ("category:B", 1, None),
+        ("total", 122, 60.5),
+    ]
