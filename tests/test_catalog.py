@@ -63,31 +63,35 @@ class Outcome(NamedTuple):
     plan: str
 
 
-def start_all(spark: SparkSession, data_dir: str) -> Iterator[dict[str, Future]]:
-    """Run the catalog in the background; on small data one query at a time leaves cores idle."""
+def start_all(
+    request: pytest.FixtureRequest, spark: SparkSession, data_dir: str
+) -> Iterator[dict[str, Future]]:
+    """Start the selected tests' queries; on small data one at a time leaves cores idle."""
+    users = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    names = dict.fromkeys(test.callspec.params["name"] for test in users)
 
     def run(name: str) -> Outcome:
         result = CATALOG[name](spark, data_dir)
         return Outcome(result.toArrow(), plan_of(result))
 
     pool = ThreadPoolExecutor(6)
-    yield {name: pool.submit(run, name) for name in CATALOG}
+    yield {name: pool.submit(run, name) for name in names}
     pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="module")
-def on_shop(spark, shop_dir):
-    yield from start_all(spark, shop_dir)
+def on_shop(request, spark, shop_dir):
+    yield from start_all(request, spark, shop_dir)
 
 
 @pytest.fixture(scope="module")
-def on_unruly_shop(shuffling_spark, unruly_dir):
-    yield from start_all(shuffling_spark, unruly_dir)
+def on_unruly_shop(request, shuffling_spark, unruly_dir):
+    yield from start_all(request, shuffling_spark, unruly_dir)
 
 
 @pytest.fixture(scope="module")
-def on_empty_shop(spark, tmp_path_factory):
-    yield from start_all(spark, write_shop(tmp_path_factory.mktemp("empty"), {}))
+def on_empty_shop(request, spark, tmp_path_factory):
+    yield from start_all(request, spark, write_shop(tmp_path_factory.mktemp("empty"), {}))
 
 
 def assert_as_defined(name: str, outcome: Outcome, data_dir: str) -> None:
