@@ -56,12 +56,10 @@ class UrlRule:
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Both models' counts by ``gram``, and the line from score to the log-odds of blocking."""
+    """Both models' counts by ``gram``, and how many characters they look back."""
 
     grams: DataFrame
     order: int
-    slope: float = 0.0
-    midpoint: float = 0.0
 
 
 def filter_urls(
@@ -83,9 +81,12 @@ def filter_urls(
     """
     url = F.coalesce("url", F.lit("")).alias("url")
     ruled = apply_rules(pages.select("page_id", url), rules).withColumn("url_key", _url_key())
-    distinct = store(ruled.select("url", "verdict").distinct())
-    model = train_url_model(distinct.where("verdict IS NOT NULL"), order)
-    scored = lookup(ruled, store(score_urls(distinct.select("url"), model)), "url_key")
+    held_out = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
+    distinct = store(ruled.select("url", "verdict").distinct().withColumn("held_out", held_out))
+    model = train_url_model(distinct.where("verdict IS NOT NULL AND NOT held_out"), order)
+    scores = store(score_urls(distinct, model))
+    probability = block_probability(scores.where("verdict IS NOT NULL AND held_out"))
+    scored = lookup(ruled, scores.select("url_key", "score", probability), "url_key")
     by_model = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", by_model)).select(
         "page_id", "url", "host", "path", "rule", "verdict", "score", "block_probability"
@@ -109,40 +110,40 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
 
 
 def train_url_model(examples: DataFrame, order: int) -> UrlModel:
-    """Fit the two models on distinct ``url`` and ``verdict``, and calibrate on a held-out part.
-
-    The calibration takes each verdict's scores as normal with a common variance, and both verdicts
-    as equally likely, since how many URLs the rules block says nothing about the others.
-    Other columns are ignored.
-    """
-    examples = examples.select("url", "verdict")
-    held_out = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
+    """Fit the two models on distinct ``url`` and ``verdict``; other columns are ignored."""
     endings = F.array(*(F.right("window", F.lit(size)) for size in range(1, order + 2)))
     counts = (
-        _windows(examples.where(~held_out), order)
+        _windows(examples.select("url", "verdict"), order)
         .groupBy("window")
         .agg(*(F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in VERDICTS))
         .select(F.explode(endings).alias("gram"), *VERDICTS)
         .groupBy("gram")
         .agg(*(F.sum(verdict).alias(verdict) for verdict in VERDICTS))
     )
-    grams = store(counts.where(F.col(ALLOW) + F.col(BLOCK) >= MIN_GRAM_COUNT))
+    return UrlModel(store(counts.where(F.col(ALLOW) + F.col(BLOCK) >= MIN_GRAM_COUNT)), order)
 
-    scores = score_urls(examples.where(held_out), UrlModel(grams, order)).groupBy("verdict")
-    summary = scores.agg(F.avg("score").alias("mean"), F.var_pop("score").alias("variance"))
-    by_verdict = {row.verdict: row for row in summary.collect()}
-    if len(by_verdict) < len(VERDICTS):
-        return UrlModel(grams, order)
-    allowed, blocked = by_verdict[ALLOW], by_verdict[BLOCK]
-    variance = (allowed.variance + blocked.variance) / 2 + VARIANCE_FLOOR
-    slope = max(blocked.mean - allowed.mean, 0) / variance
-    return UrlModel(grams, order, slope, (allowed.mean + blocked.mean) / 2)
+
+def block_probability(held_out: DataFrame) -> Column:
+    """The chance that a ``score`` is a blocked URL's, from held-out ``score`` and ``verdict``.
+
+    The calibration takes each verdict's scores as normal with a common variance, and both verdicts
+    as equally likely, since how many URLs the rules block says nothing about the others.
+    """
+    moments = F.avg("score").alias("mean"), F.var_pop("score").alias("variance")
+    by_verdict = {row.verdict: row for row in held_out.groupBy("verdict").agg(*moments).collect()}
+    log_odds = F.lit(0.0)
+    if len(by_verdict) == len(VERDICTS):
+        allowed, blocked = by_verdict[ALLOW], by_verdict[BLOCK]
+        variance = (allowed.variance + blocked.variance) / 2 + VARIANCE_FLOOR
+        slope = max(blocked.mean - allowed.mean, 0) / variance
+        log_odds = slope * (F.col("score") - (allowed.mean + blocked.mean) / 2)
+    return (1 / (1 + F.exp(-log_odds))).alias("block_probability")
 
 
 def score_urls(
     urls: DataFrame, model: UrlModel, broadcast_windows: int = BROADCAST_WINDOWS
 ) -> DataFrame:
-    """Distinct rows with their ``score`` and ``block_probability``, and ``url_key`` for ``url``.
+    """Distinct rows with their ``score``, and ``url_key`` for ``url``.
 
     The key is a digest. The URL itself would be copied into the row of each of its characters.
     ``broadcast_windows`` only affects how the work is spread.
@@ -156,9 +157,7 @@ def score_urls(
 
     rare = windows.join(common, "window", "left_anti").join(ratios, "window")
     characters = windows.join(common, "window").unionByName(rare)
-    scores = characters.groupBy(windows.drop("window").columns).agg(F.avg("ratio").alias("score"))
-    log_odds = model.slope * (F.col("score") - model.midpoint)
-    return scores.withColumn("block_probability", 1 / (1 + F.exp(-log_odds)))
+    return characters.groupBy(windows.drop("window").columns).agg(F.avg("ratio").alias("score"))
 
 
 def window_ratios(windows: DataFrame, model: UrlModel) -> DataFrame:
@@ -179,14 +178,15 @@ def window_ratios(windows: DataFrame, model: UrlModel) -> DataFrame:
         )
         endings = windows.select(F.right("window", F.lit(size + 1)).alias("gram")).distinct()
         rows = (
-            endings.join(grams.select("gram", F.struct(*VERDICTS).alias("seen")), "gram", "left")
+            endings.hint("merge")
+            .join(grams.select("gram", F.struct(*VERDICTS).alias("seen")), "gram", "left")
             .select("*", context, F.right("gram", F.lit(size)).alias("ending"))
-            .join(contexts, "context", "left")
+            .join(contexts.hint("merge"), "context", "left")
         )
         if chances is None:
             rows = rows.withColumns(dict.fromkeys(VERDICTS, F.lit(1 / ALPHABET_SIZE)))
         else:
-            rows = rows.join(chances, "ending")
+            rows = rows.join(chances.hint("merge"), "ending")
         chances = rows.select(F.col("gram").alias("ending"), *map(_interpolated, VERDICTS))
     ratio = F.log(BLOCK) - F.log(ALLOW)
     return chances.select(F.col("ending").alias("window"), ratio.alias("ratio"))

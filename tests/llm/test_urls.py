@@ -47,10 +47,9 @@ def model(spark):
     return urls.train_url_model(table(spark, examples(), "url string, verdict string"), order=2)
 
 
-def test_the_model_holds_every_gram_that_recurs(spark, model):
-    labelled = spark.createDataFrame(examples(), "url string, verdict string")
+def test_the_model_holds_every_gram_that_recurs(model):
     seen = {ALLOW: Counter(), BLOCK: Counter()}
-    for url, verdict in labelled.where(f"xxhash64(url) % {urls.CALIBRATION_FOLDS} != 0").collect():
+    for url, verdict in examples():
         marked = f"\x02\x02{url.lower()}\x03"
         ends = range(3, len(marked) + 1)
         seen[verdict].update(marked[end - size : end] for end in ends for size in (1, 2, 3))
@@ -84,6 +83,14 @@ def test_scores_match_witten_bell_worked_out_in_python(spark, model, broadcast_w
         assert row.score == pytest.approx(expected)
 
 
+def test_calibration_is_even_midway_between_the_means(spark):
+    rows = [(-2.0, ALLOW), (0.0, ALLOW), (1.0, BLOCK), (5.0, BLOCK)]
+    scores = table(spark, rows, "score double, verdict string")
+    chances = dict(scores.select("score", urls.block_probability(scores)).collect())
+    slope = 4 / (2.5 + urls.VARIANCE_FLOOR)
+    assert (chances[1], chances[0]) == pytest.approx((0.5, 1 / (1 + math.exp(slope))))
+
+
 def test_urls_without_a_rule_go_with_those_they_resemble(shuffling_spark):
     kinds = {1000 + key: (BLOCK, ALLOW)[key % 2] for key in range(100)}
     rows = list(enumerate(url for url, _ in examples()))
