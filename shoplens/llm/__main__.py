@@ -16,6 +16,9 @@ COMMANDS = (
     queries.repeated_chunks,
     queries.token_digests,
     queries.benchmark_contamination,
+    queries.shared_lines,
+    queries.infilling_digests,
+    queries.top_collocations,
 )
 
 if __name__ == "__main__":

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from shoplens.llm import (
     bpe,
     chunk_dedup,
+    collocations,
     decontamination,
+    infilling,
     language,
     licenses,
+    line_dedup,
     pii,
     search,
     simhash,
@@ -135,6 +138,33 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     return decontamination.flag_contaminated(docs, benchmark)
 
 
+def shared_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines of each document an earlier one holds too, and a digest of the others."""
+    return line_dedup.remove_shared_lines(read_table(spark, data_dir, "documents")).selectExpr(
+        "doc_id", "n_lines", "n_dropped", "sha2(text, 256) AS kept_sha256"
+    )
+
+
+def infilling_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's cuts for filling in the middle, with digests of it so cut and restored."""
+    return infilling.fill_in_middle(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        F.col("n_tokens").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("text", 256).alias("output_sha256"),
+        F.sha2(infilling.restored(), 256).alias("restored_sha256"),
+    )
+
+
+def top_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases of two to four words."""
+    phrases = collocations.mine_collocations(read_table(spark, data_dir, "documents"))
+    short_names = {"count": "a", "left_count": "l", "right_count": "r", "total_words": "n"}
+    return phrases.withColumnsRenamed(short_names)
+
+
 def default_tokenizer(spark: SparkSession, folder: str | None = None) -> bpe.Tokenizer:
     """The 50k byte-level vocabulary from a local folder, by default that in ``TOKENIZER_DIR``."""
     file = Path(folder or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
