@@ -14,3 +14,10 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the rows are within ``spark.sql.autoBroadcastJoinThreshold``."""
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def split_bytes(spark: SparkSession, total_bytes: int) -> int:
+    """About how much of a file one task reads, in a scan of that many bytes in all."""
+    settings = spark._jsparkSession.sessionState().conf()
+    per_core = total_bytes // spark.sparkContext.defaultParallelism
+    return min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes() + per_core)

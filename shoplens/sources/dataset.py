@@ -67,8 +67,8 @@ def load_dataset(
 
     The format is that of the orders table unless it is given. A missing table or column raises an
     error that names it when the table is first used. With ``strict=False`` the tables keep
-    whatever columns they have. If no CSV value holds ``line_breaks``, say so: only then can many
-    tasks share one large file.
+    whatever columns they have. Saying that no CSV value holds ``line_breaks`` saves a pass over
+    large files.
     """
     if layer not in LAYER_SCHEMAS:
         raise ValueError(f"Unknown layer {layer!r}; choose from {', '.join(LAYER_SCHEMAS)}")

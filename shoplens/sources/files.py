@@ -7,12 +7,14 @@ import logging
 from collections.abc import Mapping, Sequence
 from functools import lru_cache, partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from shoplens.functions.expressions import quoted
+from shoplens.functions.expressions import named, quoted
 from shoplens.session import run_together
 from shoplens.sources import filesystem
+from shoplens.sources.csv_records import SCAN_ORDER, has_line_breaks, is_worth_cutting, read_records
 
 logger = logging.getLogger(__name__)
 
@@ -26,7 +28,7 @@ CSV_DIALECT = {
 }
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
-# A file whose values may hold line breaks is read by one task, so exports bound its length.
+# Short files can be read side by side without a search for line breaks in their values.
 CSV_ROWS_PER_FILE = 2_000_000
 
 # Written into a Parquet table last, so it also marks the table as complete.
@@ -47,26 +49,41 @@ def table_path(folder: str, name: str, file_format: str = "parquet") -> str:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: StructType | None = None, line_breaks: bool = True
+    spark: SparkSession,
+    path: str,
+    schema: StructType | None = None,
+    line_breaks: bool = True,
+    position: str | None = None,
 ) -> DataFrame:
-    """Read headed CSV, in which an empty field is null.
+    """Read headed CSV, in which an empty field is null; many tasks share a large file.
 
     With a schema, columns are matched by name, and a missing column or a value that does not
-    parse is an error. Without one, types are inferred in an extra pass. If no value holds
-    ``line_breaks``, say so: only then can many tasks share one large file.
+    parse is an error. Without one, types are inferred in an extra pass. ``position`` names a
+    further column that sorts the rows as they stand in the files, and the files by name.
+
+    A large file is first searched for values that hold ``line_breaks``, and if it has some, its
+    lines pass through a scratch table. Saying that there are none saves the search.
     """
     if not filesystem.exists(spark, path):
         raise MissingTableError(f"Missing table {path}")
-    reader = spark.read.options(**CSV_DIALECT, mode="FAILFAST")
-    if schema is None:
-        return reader.csv(path, inferSchema=True, multiLine=line_breaks)
-    header = reader.csv(path).columns
-    _require_columns(path, schema, header)
-    declared = {field.name: field.dataType for field in schema}
-    stored = StructType([StructField(name, declared.get(name, StringType())) for name in header])
-    has_text = any(isinstance(field.dataType, StringType) for field in stored)
-    rows = reader.csv(path, schema=stored, multiLine=line_breaks and has_text, enforceSchema=False)
-    return rows.selectExpr(*map(quoted, schema.names))
+    header = _csv_reader(spark).csv(path).columns
+    stored = None
+    if schema is not None:
+        _require_columns(path, schema, header)
+        declared = {field.name: field.dataType for field in schema}
+        types = [declared.get(name, StringType()) for name in header]
+        stored = StructType(list(map(StructField, header, types)))
+        line_breaks = line_breaks and StringType() in types
+    is_cut = not line_breaks or (bool(header) and is_worth_cutting(spark, path, header[-1]))
+    if line_breaks and is_cut and has_line_breaks(spark, path):
+        rows = _parse_records(read_records(spark, path), header, stored)
+    else:
+        options = {"inferSchema": True} if stored is None else {"enforceSchema": False}
+        parsed = _csv_reader(spark).csv(path, stored, multiLine=not is_cut, **options)
+        rows = parsed.select(F.struct("*"), F.struct(*named(**SCAN_ORDER)))
+    wanted = [F.col("fields")[name].alias(name) for name in (schema.names if schema else header)]
+    placed = [F.col("position").alias(position)] if position else []
+    return rows.toDF("fields", "position").select(*wanted, *placed)
 
 
 def write_csv(rows: DataFrame, path: str) -> None:
@@ -133,6 +150,30 @@ def load_stored_table(spark: SparkSession, path: str) -> DataFrame:
     return _read_as(spark, path, schema)
 
 
+def _csv_reader(spark: SparkSession) -> DataFrameReader:
+    return spark.read.options(**CSV_DIALECT, mode="FAILFAST")
+
+
+def _parse_records(
+    records: DataFrame, header: Sequence[str], schema: StructType | None
+) -> DataFrame:
+    """Each record's fields and its line. A file whose header differs is an error."""
+    options = {**CSV_DIALECT, "header": "false", "mode": "FAILFAST"}
+    if schema is None:
+        spark = records.sparkSession
+        texts = records.where("NOT is_header").select("record")._jdf
+        texts = getattr(texts, "as")(getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
+        inferred = spark.read.options(**options, inferSchema=True)._jreader.csv(texts)
+        schema = DataFrame(inferred, spark).toDF(*header).schema
+    as_text = ", ".join(f"{quoted(name)} string" for name in header)
+    expected = F.struct(*(F.lit(name.lower()).alias(name) for name in header))
+    agrees = F.from_csv(F.lower("record"), as_text, options) == expected
+    complaint = F.concat(F.lit("The header differs from that of the other files in "), "file")
+    is_data = F.when(F.col("is_header"), F.assert_true(agrees, complaint).isNotNull())
+    rows = records.where(is_data.otherwise(True))
+    return rows.select(F.from_csv("record", schema.toDDL(), options), "line")
+
+
 def _read_as(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     # The projection moves partition columns back from the end to their declared place.
     return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from shoplens.functions.ranking import sort_rows
+from shoplens.session import run_together
 from shoplens.sources.dataset import Dataset
 from shoplens.sources.files import conform, read_csv, table_path
 from shoplens.sources.schemas import RAW_SCHEMAS, REPORTED_SALES_SCHEMA, schema_of
@@ -23,25 +26,21 @@ COLUMN_NAMES = {
 }
 ADDED_ON_LOAD = ("line_no", "loaded_at")
 
-# These hold free text, which may always span lines.
-FREE_TEXT_TABLES = ("products", "promotions", "order_returns", "reviews")
+POSITION = "_position"
 
 
 def load_flat_export(spark: SparkSession, folder: str, line_breaks: bool = True) -> Dataset:
-    """The export as the raw tables and the reported daily sales.
+    """The export as the raw tables and the reported daily sales; many tasks share a large file.
 
     Lines are numbered within their order as they stand in the files, and orders are stamped with
-    the time of loading. If no label or code holds ``line_breaks``, say so: the tables without free
-    text are then read in parallel however large a file is.
+    the time of loading. Saying that no value holds ``line_breaks`` saves a pass over large files.
     """
     schemas = {**RAW_SCHEMAS, "daily_sales": REPORTED_SALES_SCHEMA}
-    tables = {
-        name: _read(spark, folder, name, schema, line_breaks or name in FREE_TEXT_TABLES)
+    reads = {
+        name: partial(_read, spark, folder, name, schema, line_breaks)
         for name, schema in schemas.items()
     }
-    tables["order_items"] = _with_line_numbers(tables["order_items"])
-    tables["shop_orders"] = tables["shop_orders"].selectExpr("*", "localtimestamp() AS loaded_at")
-    return Dataset({name: conform(rows, schemas[name]) for name, rows in tables.items()})
+    return Dataset(run_together(spark, reads))
 
 
 def _read(
@@ -51,14 +50,8 @@ def _read(
     renames = COLUMN_NAMES.get(name, {})
     exported = {renames.get(column, column): schema[column].dataType for column in columns}
     path = table_path(folder, FILE_NAMES.get(name, name), "csv")
-    return read_csv(spark, path, schema_of(**exported), line_breaks).toDF(*columns)
-
-
-def _with_line_numbers(items: DataFrame) -> DataFrame:
-    position = {
-        "_file": "input_file_name()",
-        "_split": "input_file_block_start()",
-        "_row": "monotonically_increasing_id()",
-    }
-    placed = items.selectExpr("*", *(f"{sql} AS {name}" for name, sql in position.items()))
-    return sort_rows(placed, list(position), by=["order_id"]).running_totals(line_no="1")
+    placed = read_csv(spark, path, schema_of(**exported), line_breaks, POSITION)
+    rows = placed.toDF(*columns, POSITION)
+    if "line_no" in schema.names:
+        rows = sort_rows(rows, [POSITION], by=["order_id"]).running_totals(line_no="1")
+    return conform(rows.selectExpr("*", "localtimestamp() AS loaded_at"), schema)

@@ -20,7 +20,7 @@ from shoplens.sources.files import (
 )
 from shoplens.sources.flat_export import ADDED_ON_LOAD, FILE_NAMES
 from shoplens.sources.schemas import RAW_SCHEMAS
-from tests.comparison import rows_of
+from tests.comparison import plan_of, rows_of
 from tests.made_up_shop import table
 
 # Made-up titles that trip up CSV readers.
@@ -160,12 +160,13 @@ def test_a_csv_file_without_line_breaks_is_shared_by_many_tasks(spark, tmp_path)
     (tmp_path / "payments.csv").write_text("\n".join([header, *lines]))
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "10000")
-    whole, split = (
+    searched, declared = both = [
         load_dataset(session, str(tmp_path), file_format="csv", line_breaks=line_breaks).payments
         for line_breaks in (True, False)
-    )
-    tasks = [rows.selectExpr("spark_partition_id()").distinct().count() for rows in (whole, split)]
-    assert tasks == [1, 4] and rows_of(split) == rows_of(whole)
+    ]
+    tasks = [rows.selectExpr("spark_partition_id()").distinct().count() for rows in both]
+    assert tasks == [4, 4] and "Exchange" not in plan_of(searched)
+    assert rows_of(searched) == rows_of(declared) == [(key, "card", 9.5, 1) for key in range(2000)]
 
 
 def test_a_scope_discards_its_own_tables_and_only_those(spark):
