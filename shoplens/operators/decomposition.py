@@ -13,6 +13,7 @@ from shoplens.functions import loess
 from shoplens.functions.calendar import fill_gaps
 from shoplens.functions.expressions import named, ratio
 from shoplens.functions.windows import Timeline, is_first, month_number, over
+from shoplens.operators.sales import derived
 from shoplens.session import shuffle_partitions
 
 # The small solver travels with each task, so executors need not have this package installed.
@@ -26,7 +27,7 @@ def monthly_series(lines: DataFrame, labels: Sequence[str]) -> DataFrame:
     """Monthly revenue of the series ``total`` and ``<label column>:<value>``, in one pass."""
     names = ", ".join(["'total'", *(f"concat('{label}:', {label})" for label in labels)])
     return (
-        lines.groupBy(*labels, *named(month_start="trunc(order_date, 'month')"))
+        lines.groupBy(*labels, *named(month_start=derived(lines, "order_month")))
         .agg(*named(revenue="sum(revenue)"))
         .selectExpr(f"explode(array({names})) AS series", "month_start", "revenue")
         .where("series IS NOT NULL")

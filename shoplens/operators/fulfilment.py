@@ -11,14 +11,7 @@ from shoplens.functions.frames import by_dimension, constant_rows, stack
 from shoplens.functions.joins import lookup
 from shoplens.functions.quantiles import quantiles_of
 from shoplens.functions.ranking import sort_rows
-from shoplens.operators.sales import (
-    DELIVERY_DAYS,
-    NET_REVENUE,
-    delivery_times,
-    distinct_shipments,
-    paid_orders,
-    sales_lines,
-)
+from shoplens.operators.sales import delivery_times, derived, distinct_shipments, paid_orders
 from shoplens.sources.dataset import Dataset
 from shoplens.sources.scratch import materialize
 
@@ -34,10 +27,8 @@ def returns_by_category(returns: DataFrame, items: DataFrame, products: DataFram
     A return counts once for every line of its order and product, or once if there is none. The
     pairs are counted by multiplying the two sides' row counts, and never listed.
     """
-    sold = (
-        sales_lines(items)
-        .groupBy("order_id", "product_id")
-        .agg(*named(lines="count(*)", value=f"sum({NET_REVENUE})"))
+    sold = items.groupBy("order_id", "product_id").agg(
+        *named(lines="count(*)", value=f"sum({derived(items, 'item_revenue')})")
     )
     returned = (
         lookup(returns, products.select("product_id", "category"), "product_id")
@@ -98,9 +89,10 @@ def rating_by_delivery_time(
     order first, so repeats multiply numbers, not rows.
     """
     parcels = (
-        shipments.where(f"{DELIVERY_DAYS} BETWEEN 0 AND {max_days}")
+        delivery_times(shipments)
+        .where(f"delivery_time BETWEEN 0 AND {max_days}")
         .groupBy("order_id")
-        .agg(*named(delivery_days=f"max({DELIVERY_DAYS})", parcels="count(*)"))
+        .agg(*named(delivery_days="max(delivery_time)", parcels="count(*)"))
     )
     opinions = (
         reviews.where("rating IS NOT NULL")
@@ -122,8 +114,10 @@ def rating_by_delivery_time(
 
 def region_performance(data: Dataset) -> DataFrame:
     """Orders, paid revenue and mean delivery days per region of the delivery address."""
-    transit = data.shipments.groupBy("order_id").agg(
-        *named(days=f"sum({DELIVERY_DAYS})", parcels=f"count({DELIVERY_DAYS})")
+    transit = (
+        delivery_times(data.shipments)
+        .groupBy("order_id")
+        .agg(*named(days="sum(delivery_time)", parcels="count(delivery_time)"))
     )
     return (
         paid_orders(_orders_with_region(data), data.payments, keep_unpaid=True)
@@ -199,5 +193,8 @@ def after_sales_scorecard(
 
 
 def _orders_with_region(data: Dataset) -> DataFrame:
+    """The orders delivered to a known region; prepared ones are not joined again."""
+    if "region" in data.shop_orders.columns:
+        return data.shop_orders.where("region IS NOT NULL")
     regions = data.postal_areas.where("region IS NOT NULL").select("zip", "region")
     return lookup(data.shop_orders, regions, "zip", "inner")

@@ -13,7 +13,7 @@ from shoplens.functions.joins import with_totals
 from shoplens.functions.quantiles import quantiles_of, value_distribution
 from shoplens.functions.windows import over
 from shoplens.operators.fulfilment import SIZE_RELATED
-from shoplens.operators.sales import DELIVERY_DAYS, delivered_orders, paid_orders
+from shoplens.operators.sales import deliveries, delivery_times, paid_orders, product_totals
 from shoplens.sources.dataset import Dataset
 from shoplens.sources.scratch import materialize
 
@@ -74,7 +74,7 @@ def initiative_facts(data: Dataset) -> DataFrame:
                 size_refunds=total(f"IF({SIZE_RELATED}, refund_amount, NULL)"),
             )
         ),
-        _slow_deliveries(data.shipments, orders),
+        _slow_deliveries(delivery_times(data.shipments), orders),
         _target_groups(data, orders),
     )
 
@@ -125,10 +125,10 @@ def rice_ranking(sizing: DataFrame, initiatives: Sequence[Initiative] = INITIATI
 
 def _slow_deliveries(shipments: DataFrame, orders: DataFrame) -> DataFrame:
     """Counts of the shipments slower than the median, and what their orders paid."""
-    pace = shipments.agg(*named(n_shipments="count(*)", median_days=f"median({DELIVERY_DAYS})"))
+    pace = shipments.agg(*named(n_shipments="count(*)", median_days="median(delivery_time)"))
     slow = (
         with_totals(shipments, pace.select("median_days"))
-        .where(f"{DELIVERY_DAYS} > median_days")
+        .where("delivery_time > median_days")
         .groupBy("order_id")
         .count()
         .join(orders.selectExpr("order_id", "total_amount", "true AS known"), "order_id", "left")
@@ -146,18 +146,14 @@ def _slow_deliveries(shipments: DataFrame, orders: DataFrame) -> DataFrame:
 def _target_groups(data: Dataset, orders: DataFrame) -> DataFrame:
     """Size and money at stake of each target group. The three distributions share one sort."""
     spend = (
-        delivered_orders(orders, through=None)
+        paid_orders(deliveries(data, through=None), data.payments, keep_unpaid=True)
         .where("customer_id IS NOT NULL")
         .groupBy("customer_id")
         .agg(*named(value=total("total_amount")))
         .selectExpr("value", "value AS stake")
     )
-    units = (
-        data.order_items.groupBy("product_id")
-        .agg(*named(value="sum(quantity)"))
-        .join(data.products, "product_id", "left")
-        .selectExpr("value", "cogs AS stake")
-    )
+    sold = product_totals(data.order_items, data.products, ["unit_cost"], value="sum(quantity)")
+    units = sold.selectExpr("value", "unit_cost AS stake")
     amount = orders.selectExpr("total_amount AS value", "total_amount AS stake")
     values = stack_by("measure", {"spend": spend, "units": units, "amount": amount})
     distribution = value_distribution(values, "value", ["measure"], stake="sum(stake)")

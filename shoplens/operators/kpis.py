@@ -7,11 +7,13 @@ from pyspark.sql import DataFrame
 from shoplens.functions.expressions import clipped, mean, named, percent, total
 from shoplens.functions.frames import side_by_side
 from shoplens.operators.sales import (
-    DELIVERY_DAYS,
-    NET_REVENUE,
+    GROSS_REVENUE,
     UNIT_MARGIN_PCT,
     daily_sales,
+    delivery_times,
+    derived,
     paid_orders,
+    product_totals,
     sales_lines,
 )
 from shoplens.sources.dataset import Dataset
@@ -37,8 +39,8 @@ def executive_kpis(data: Dataset) -> DataFrame:
     margin = daily_sales(data).agg(
         *named(gross_margin_pct=f"avg({percent('revenue - cogs', 'revenue')})")
     )
-    delivery = data.shipments.selectExpr(f"{DELIVERY_DAYS} AS days").agg(
-        *named(avg_delivery_days=mean("days"), median_delivery_days="median(days)")
+    delivery = delivery_times(data.shipments).agg(
+        *named(avg_delivery_days="avg(delivery_time)", median_delivery_days="median(delivery_time)")
     )
     returns = data.order_returns.selectExpr("count(*) AS n_returns")
     return side_by_side(orders, loyalty, margin, delivery, returns).selectExpr(
@@ -79,10 +81,11 @@ def acquisition_kpis(data: Dataset) -> DataFrame:
 
 def product_kpis(data: Dataset) -> DataFrame:
     """Products, categories, net revenue and the mean unit margin over all lines."""
+    net_revenue = total(derived(data.order_items, "item_revenue"))
     return side_by_side(
         data.products.agg(*named(n_products="count(*)", n_categories="count(DISTINCT category)")),
         sales_lines(data.order_items, products=data.products, labels=()).agg(
-            *named(net_revenue=total(NET_REVENUE), avg_unit_margin_pct=f"avg({UNIT_MARGIN_PCT})")
+            *named(net_revenue=net_revenue, avg_unit_margin_pct=f"avg({UNIT_MARGIN_PCT})")
         ),
     )
 
@@ -92,27 +95,20 @@ def operations_kpis(data: Dataset) -> DataFrame:
     returned = percent("count_if(order_status = 'returned')", "count(*)")
     return side_by_side(
         data.shop_orders.agg(*named(n_orders="count(*)", returned_order_pct=returned)),
-        data.shipments.agg(*named(avg_delivery_days=mean(DELIVERY_DAYS))),
+        delivery_times(data.shipments).agg(*named(avg_delivery_days="avg(delivery_time)")),
         data.reviews.agg(*named(avg_rating=mean("rating"))),
     )
 
 
 def profit_waterfall(data: Dataset) -> DataFrame:
-    """Five signed steps from gross revenue to net profit, over lines of every status.
-
-    Lines are summed per product before costs are looked up, so the join has no skew.
-    """
-    goods = (
-        sales_lines(data.order_items)
-        .groupBy("product_id")
-        .agg(*named(revenue="sum(revenue)", units="sum(quantity)", discount="sum(discount_amount)"))
-        .join(data.products.select("product_id", "cogs"), "product_id", "left")
-        .agg(
-            *named(
-                gross_revenue=total("revenue"),
-                cogs=f"-{total('units * cogs')}",
-                discounts=f"-{total('discount')}",
-            )
+    """Five signed steps from gross revenue to net profit, over lines of every status."""
+    sums = {"revenue": GROSS_REVENUE, "units": "quantity", "discount": "discount_amount"}
+    per_product = {name: f"sum({amount})" for name, amount in sums.items()}
+    goods = product_totals(data.order_items, data.products, ["unit_cost"], **per_product).agg(
+        *named(
+            gross_revenue=total("revenue"),
+            cogs=f"-{total('units * unit_cost')}",
+            discounts=f"-{total('discount')}",
         )
     )
     freight = data.shipments.agg(*named(shipping=f"-{total('shipping_fee')}"))

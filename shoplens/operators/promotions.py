@@ -19,7 +19,7 @@ from shoplens.functions.expressions import (
 from shoplens.functions.frames import by_dimension
 from shoplens.functions.joins import lookup
 from shoplens.functions.windows import over, share_pct
-from shoplens.operators.sales import GROSS_REVENUE, NET_REVENUE, sales_lines
+from shoplens.operators.sales import GROSS_REVENUE, derived, sales_lines
 
 # Profit change in percent above which a discount gets each verdict; below them it is a "loss".
 VERDICT_FLOORS = (("good", 0), ("risky", -20))
@@ -52,7 +52,7 @@ def promo_usage_by_scope(items: DataFrame, delivered: DataFrame, products: DataF
     costed = sales_lines(items, products=products, labels=())
     lines = lookup(costed, marks, "order_id", keys_from=items)
     scoped = lines.drop("revenue").selectExpr("*", "stack(2, 'all', narrow_scope) AS scope")
-    revenue = f"IF(scope = 'all', {NET_REVENUE}, {GROSS_REVENUE}) AS revenue"
+    revenue = f"IF(scope = 'all', {derived(items, 'item_revenue')}, {GROSS_REVENUE}) AS revenue"
     return promo_usage(scoped.where("scope IS NOT NULL").selectExpr("*", revenue), ["scope"])
 
 

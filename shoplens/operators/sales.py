@@ -15,6 +15,7 @@ from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from shoplens.functions.calendar import fill_gaps
 from shoplens.functions.expressions import first_match, flag, literal, named, percent, ratio, total
@@ -31,16 +32,36 @@ DELIVERY_DAYS = "datediff(delivery_date, ship_date)"
 
 PRODUCT_GROUPS = ("category", "segment")
 
+# Columns that prepared tables store, and how each follows from raw rows.
+DERIVATIONS = {
+    "item_revenue": NET_REVENUE,
+    "delivery_time": DELIVERY_DAYS,
+    "order_month": "trunc(order_date, 'month')",
+    "order_year": "year(order_date)",
+}
+
 # Reported and summed amounts that are at most this far apart agree.
 MONEY_TOLERANCE = 0.01
 
 
+def derived(rows: DataFrame, name: str) -> str:
+    """SQL for one of the ``DERIVATIONS``, which is just the column if the rows are prepared."""
+    return name if name in rows.columns else DERIVATIONS[name]
+
+
 def delivered_orders(orders: DataFrame, through: date | None = TRAIN_END) -> DataFrame:
     """Delivered orders dated on or before ``through``; with None, all of them, dated or not."""
-    delivered = orders.where("order_status = 'delivered'")
+    is_prepared = "is_delivered" in orders.columns
+    delivered = orders.where("is_delivered = 1" if is_prepared else "order_status = 'delivered'")
     return dated_through(delivered, "order_date", through) if through else delivered
 
 
+def deliveries(data: Dataset, through: date | None = TRAIN_END) -> DataFrame:
+    """A dataset's ``delivered_orders``, from its own table of them if it has one."""
+    name = "orders_delivered" if "orders_delivered" in data else "shop_orders"
+    return delivered_orders(data[name], through)
+
+
 def dated_through(rows: DataFrame, column: str, last: date) -> DataFrame:
     """The rows dated on or before a day."""
     return rows.where(f"{column} <= {literal(last)}")
@@ -88,9 +109,8 @@ def delivered_lines(
     labels: Sequence[str] = PRODUCT_GROUPS,
 ) -> DataFrame:
     """The lines of delivered orders up to the end of the training period."""
-    orders = delivered_orders(data.shop_orders, train_end)
     products = data.products if with_products else None
-    return sales_lines(data.order_items, orders, products, labels=labels)
+    return sales_lines(data.order_items, deliveries(data, train_end), products, labels=labels)
 
 
 def costed_lines(data: Dataset, train_end: date | None = TRAIN_END) -> DataFrame:
@@ -101,9 +121,8 @@ def costed_lines(data: Dataset, train_end: date | None = TRAIN_END) -> DataFrame
 def booked_lines(data: Dataset, labels: Sequence[str] = ()) -> DataFrame:
     """The costed lines of all dated orders, whatever their status."""
     orders = data.shop_orders.where("order_date IS NOT NULL")
-    return sales_lines(
-        data.order_items, orders, data.products, joined_last="product_id", labels=labels
-    )
+    carry = [name for name in orders.columns if name == "order_month"]
+    return sales_lines(data.order_items, orders, data.products, carry, "product_id", labels)
 
 
 def paid_orders(orders: DataFrame, payments: DataFrame, keep_unpaid: bool = False) -> DataFrame:
@@ -123,6 +142,20 @@ def order_totals(lines: DataFrame, **amounts: str) -> DataFrame:
     return lines.groupBy("order_id").agg(*named(**sums))
 
 
+def product_totals(
+    items: DataFrame, products: DataFrame, carry: Sequence[str], **aggregates: str
+) -> DataFrame:
+    """Lines aggregated per product, with its labels or ``unit_cost`` as named in ``carry``.
+
+    The catalogue is joined to the totals, which have no skew, and not at all to prepared lines.
+    """
+    if "unit_cost" in items.columns:
+        return items.groupBy("product_id", *carry).agg(*named(**aggregates))
+    catalogue = products.withColumnRenamed("cogs", "unit_cost").select("product_id", *carry)
+    totals = items.groupBy("product_id").agg(*named(**aggregates))
+    return totals.join(catalogue, "product_id", "left")
+
+
 def distinct_shipments(shipments: DataFrame) -> DataFrame:
     """One row per shipped order; further rows of an order are copies."""
     return shipments.dropDuplicates(["order_id"])
@@ -249,7 +282,7 @@ def line_economics(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def delivery_times(shipments: DataFrame) -> DataFrame:
     """Shipments with the signed days from dispatch to delivery, as ``delivery_time``."""
-    return shipments.selectExpr("*", f"{DELIVERY_DAYS} AS delivery_time")
+    return shipments.withColumn("delivery_time", F.expr(derived(shipments, "delivery_time")))
 
 
 def enrich_orders(data: Dataset) -> DataFrame:
@@ -262,9 +295,9 @@ def enrich_orders(data: Dataset) -> DataFrame:
         *orders.columns,
         "total_amount",
         *named(
-            order_month="trunc(order_date, 'month')",
+            order_month=DERIVATIONS["order_month"],
             order_quarter="quarter(order_date)",
-            order_year="year(order_date)",
+            order_year=DERIVATIONS["order_year"],
             day_of_week="weekday(order_date)",
             is_weekend=flag("weekday(order_date) >= 5"),
             is_delivered=flag("order_status = 'delivered'"),

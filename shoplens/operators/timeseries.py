@@ -31,6 +31,7 @@ from shoplens.operators.sales import (
     buyers,
     dated_through,
     delivered_orders,
+    derived,
     paid_orders,
     sales_lines,
 )
@@ -287,7 +288,7 @@ def volume_vs_aov(orders: DataFrame, payments: DataFrame, keys: Sequence[str] =
     """Orders, paid revenue and revenue per order by month, with the line of value on volume."""
     months = (
         paid_orders(orders.where("order_date IS NOT NULL"), payments, keep_unpaid=True)
-        .groupBy(*keys, *named(month_start="trunc(order_date, 'month')"))
+        .groupBy(*keys, *named(month_start=derived(orders, "order_month")))
         .agg(
             *named(
                 n_orders="count(*)",

@@ -13,7 +13,6 @@ from shoplens.operators.cleaning import flag_loss_days, with_first_order
 from shoplens.plans.outputs import output_folder
 from shoplens.sources.dataset import Dataset, load_dataset
 from shoplens.sources.files import load_stored_table, store_table, store_tables, table_path
-from shoplens.sources.schemas import RAW_SCHEMAS
 
 # The shared tables, each with the value that is summed as its control total.
 CONTROL_VALUES = {
@@ -58,17 +57,10 @@ def load_dashboard_data(spark: SparkSession, dashboard_dir: str) -> Dataset:
 def with_shared_tables(raw: Dataset, shared: Dataset) -> Dataset:
     """What the dashboard's reports read: the shared tables, and raw ones only for the rest.
 
-    The prepared amounts, costs and first orders spare the reports the joins that made them.
+    Operators use a stored amount, place, period or duration wherever they find its column.
     """
-    return raw.replace(
-        shop_orders=shared.orders.select(*RAW_SCHEMAS["shop_orders"].names, "total_amount"),
-        order_items=shared.order_items.select(
-            *RAW_SCHEMAS["order_items"].names, *sales.PRODUCT_GROUPS, "unit_cost"
-        ),
-        shipments=shared.shipments.select(RAW_SCHEMAS["shipments"].names),
-        customers=shared.customers,
-        daily_sales=shared.daily_sales,
-    )
+    tables = {"shop_orders" if name == "orders" else name: shared[name] for name in shared}
+    return raw.replace(**tables)
 
 
 def approx_active_customers(

@@ -202,5 +202,6 @@ def _selling_days(data: Dataset, train_end: date) -> DataFrame:
 
 def _by_period(rows: DataFrame) -> DataFrame:
     """Each row under the period ``all``, and again under its order year if it has one."""
-    periods = "stack(2, 'all', lpad(string(year(order_date)), 4, '0')) AS period"
+    year = sales.derived(rows, "order_year")
+    periods = f"stack(2, 'all', lpad(string({year}), 4, '0')) AS period"
     return rows.selectExpr("*", periods).where("period IS NOT NULL")

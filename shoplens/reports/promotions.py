@@ -14,7 +14,7 @@ from shoplens.sources.dataset import Dataset
 @report
 def promo_usage(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Lines with and without a promotion: gross for delivered training sales, net for all lines."""
-    delivered = sales.delivered_orders(data.shop_orders, train_end)
+    delivered = sales.deliveries(data, train_end)
     return presented(promotions.promo_usage_by_scope(data.order_items, delivered, data.products))
 
 
@@ -45,5 +45,5 @@ def payment_method_summary(data: Dataset) -> DataFrame:
 
 
 def _discount_response(data: Dataset) -> DataFrame:
-    orders = sales.delivered_orders(data.shop_orders, through=None)
+    orders = sales.deliveries(data, through=None)
     return promotions.discount_response(data.order_items, orders, data.products, data.promotions)

@@ -1,19 +1,27 @@
 """The jobs that store many reports, held against the SQL of each report."""
 
 from datetime import date
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from shoplens import load_dataset
+from shoplens import Dataset, load_dataset
 from shoplens.definitions import sql_definition
+from shoplens.operators import sales
 from shoplens.plans import dashboard, publishing
-from shoplens.reports import customers, overview
+from shoplens.reports import customers, fulfilment, overview
+from shoplens.session import run_together
 from tests.comparison import assert_same_rows, rows_of, run_sql
 from tests.made_up_shop import STORED_SCHEMAS
 
+ON_DELIVERED_ORDERS = (
+    "order_value_histograms", "promo_usage", "price_elasticity", "discount_scenarios",
+    "initiative_sizing", "rice_ranking",
+)
+
 
 @pytest.fixture(scope="module")
 def published(spark, unruly_dir, tmp_path_factory):
@@ -61,12 +69,63 @@ def test_reports_from_the_shared_tables_equal_those_from_raw(spark, unruly_dir,
     assert_stored(spark, *published, name, run_sql(sql_definition(name), unruly_dir))
 
 
-def test_reports_do_not_derive_the_shared_tables_again(spark, unruly_dir, published):
+@pytest.fixture(scope="module")
+def without_sources(spark, unruly_dir, published):
+    """Every report, computed with nothing at hand from which a stored column could be derived."""
+    raw = load_dataset(spark, unruly_dir)
+    lacking = ("promotions", "order_returns", "reviews", "inventory", "web_traffic")
+    remains = Dataset({name: raw[name] for name in lacking}).replace(
+        payments=raw.payments.drop("order_id"),
+        postal_areas=raw.postal_areas.drop("zip"),
+        products=raw.products.drop("cogs"),
+    )
+    shared = dashboard.load_dashboard_data(spark, published[0])
+    shared = shared.replace(
+        orders=shared.orders.drop("is_delivered"),
+        orders_delivered=shared.orders_delivered.drop("order_status"),
+        shipments=shared.shipments.drop("ship_date", "delivery_date"),
+    )
+    data = dashboard.with_shared_tables(remains, shared)
+
+    def compute(report):
+        opened = set()
+
+        def open_table(name):
+            opened.add(name)
+            return data[name]
+
+        watched = Dataset({name: partial(open_table, name) for name in data})
+        return report(watched).toArrow(), opened
+
+    reports = {name: partial(compute, each) for name, each in publishing.DASHBOARD_REPORTS.items()}
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(sales, "DERIVATIONS", {})
+        return run_together(spark, reports)
+
+
+@pytest.mark.parametrize("name", publishing.DASHBOARD_REPORTS)
+def test_reports_do_not_derive_the_shared_tables_again(spark, published, without_sources, name):
+    rows, opened = without_sources[name]
+    assert_same_rows(rows, publishing.load_report(spark, published[0], name).toArrow())
+    assert ("postal_areas" in opened) == (name == "value_counts")
+    assert ("orders_delivered" in opened) == (name in ON_DELIVERED_ORDERS)
+
+
+@pytest.mark.parametrize(
+    ("report", "raw_tables"),
+    [
+        (overview.executive_kpis, {"order_returns.parquet"}),
+        (overview.profit_waterfall, set()),
+        (fulfilment.region_performance, set()),
+        (fulfilment.shipping_fee_by_speed, set()),
+    ],
+)
+def test_reports_scan_raw_files_only_for_what_is_not_stored(
+    spark, unruly_dir, published, report, raw_tables
+):
     shared = dashboard.load_dashboard_data(spark, published[0])
-    data = dashboard.with_shared_tables(load_dataset(spark, unruly_dir), shared)
-    files = overview.executive_kpis.on(data).inputFiles()
-    raw_files = [file for file in files if unruly_dir in file]
-    assert {file.split("/")[-2] for file in raw_files} == {"order_returns.parquet"}
+    rows = report.on(dashboard.with_shared_tables(load_dataset(spark, unruly_dir), shared))
+    assert {file.split("/")[-2] for file in rows.inputFiles() if unruly_dir in file} == raw_tables
 
 
 def test_one_report_can_be_published_again(spark, unruly_dir, published):
