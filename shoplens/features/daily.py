@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from shoplens.features import history
 from shoplens.features.dates import calendar_features, event_features, fourier_features
 from shoplens.functions.calendar import as_of_join, fill_gaps
-from shoplens.functions.expressions import literal, lowered, named, ratio, total
+from shoplens.functions.expressions import flag, literal, lowered, named, ratio, total
 from shoplens.functions.frames import by_dimension, long_form, presented
 from shoplens.functions.joins import with_totals
-from shoplens.functions.windows import Timeline, over
+from shoplens.functions.windows import Timeline, is_first, over
 from shoplens.operators.sales import daily_revenue, delivered_lines, money_totals
 from shoplens.operators.timeseries import daily_visits
 from shoplens.periods import TRAIN_END
@@ -55,7 +55,7 @@ def daily_base(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Cost and profit are included if the lines have them. ``new_customer_ratio`` is the fraction of
     lines bought on their buyer's first day.
     """
-    return fill_gaps(_daily_measures(lines, keys), Timeline(DATE, keys))
+    return fill_gaps(_daily_measures(_daily_sums(lines, keys), keys), Timeline(DATE, keys))
 
 
 def date_features(days: DataFrame) -> DataFrame:
@@ -195,14 +195,15 @@ def daily_features(data: Dataset, train_end: date = TRAIN_END, prolong: bool = F
     join while the rows are still narrow, and the long families then share one window.
     """
     through = train_end if prolong else None
-    measures, mix = _base_and_mix(delivered_lines(data, train_end, with_products=True))
+    lines = delivered_lines(data, train_end, with_products=True)
+    mix = materialize(_daily_sums(lines, (), list(MIX_PREFIXES)))
 
     def share_columns() -> DataFrame:
         shares = materialize(mix_share_features(mix, through))
         return shares.groupBy(DATE).pivot("feature").max("value")
 
     def other_columns() -> DataFrame:
-        base = fill_gaps(presented(measures), SHOP, through=through)
+        base = fill_gaps(presented(_daily_measures(mix)), SHOP, through=through)
         signals = external_signal_features(demand_features(base, data.customers), data)
         narrow = signals.drop(*DEMAND_MEASURES)
         return date_features(sales_rolling_features(sales_lag_features(narrow)))
@@ -237,59 +238,62 @@ def predictor_columns(table: DataFrame) -> list[str]:
     return [name for name in derived if not name.startswith(SAME_DAY_CHANGES)]
 
 
-def _daily_measures(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
-    money = money_totals(lines)
-    first_day = f"min(order_date) {over([*keys, 'customer_id'])}"
-    visits = (
-        lines.groupBy(*keys, "order_date", "customer_id")
-        .agg(
+def ratio_or_zero(numerator: str, denominator: str) -> str:
+    """A quotient that is 0 where it is undefined, since a day's features are never null."""
+    return f"coalesce({ratio(numerator, denominator)}, 0)"
+
+
+def _daily_sums(lines: DataFrame, keys: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
+    """Counts and amounts per day and ``labels``, which add up to those of the whole day.
+
+    For that, an order and a buyer's day are each counted under only the first of their labels.
+    """
+    amounts = {
+        **money_totals(lines),
+        "quantity": "sum(quantity)",
+        "prices": "sum(unit_price)",
+        "discount": "sum(discount_amount)",
+        "lines": "count(*)",
+        "discount_lines": "count(discount_amount)",
+        "promo_lines": "count(promo_id)",
+    }
+    sums = {name: f"sum({name})" for name in (*amounts, "orders")}
+    day = [*keys, "order_date", *labels]
+    opens_order = is_first(", ".join(labels), [*keys, "order_id"]) if labels else "true"
+    by_buyer = over([*keys, "customer_id"], ", ".join(["order_date", *labels]))
+    is_known = "customer_id IS NOT NULL"
+    return (
+        lines.groupBy(*day, "customer_id", "order_id")
+        .agg(*named(**amounts))
+        .select("*", *named(orders=flag(opens_order)))
+        .groupBy(*day, "customer_id")
+        .agg(*named(**sums))
+        .select(
+            "*",
             *named(
-                **money,
-                quantity="sum(quantity)",
-                prices="sum(unit_price)",
-                discount="sum(discount_amount)",
-                orders="count(DISTINCT order_id)",
-                lines="count(*)",
-                discount_lines="count(discount_amount)",
-                promo_lines="count(promo_id)",
-            )
+                opens_visit=f"{is_known} AND NOT lag(order_date) {by_buyer} <=> order_date",
+                is_new=f"{is_known} AND first(order_date) {by_buyer} = order_date",
+            ),
         )
-        .selectExpr("*", f"customer_id IS NOT NULL AND order_date = {first_day} AS is_new")
+        .groupBy(*day)
+        .agg(*named(**sums, buyers="count_if(opens_visit)", new_lines="sum(IF(is_new, lines, 0))"))
+        .withColumnRenamed("order_date", DATE)
     )
-    return visits.groupBy(*keys, *named(**{DATE: "order_date"})).agg(
+
+
+def _daily_measures(sums: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
+    return sums.groupBy(*keys, DATE).agg(
         *named(
-            **money,
+            **money_totals(sums),
             items_sold="sum(quantity)",
             n_orders="sum(orders)",
-            n_customers="count(customer_id)",
-            avg_discount=_ratio_or_zero("sum(discount)", "sum(discount_lines)"),
+            n_customers="sum(buyers)",
+            avg_discount=ratio_or_zero("sum(discount)", "sum(discount_lines)"),
             total_discount=total("discount"),
             promo_rate=ratio("sum(promo_lines)", "sum(lines)"),
             aov=ratio("sum(revenue)", "sum(orders)"),
             items_per_order=ratio("sum(quantity)", "sum(orders)"),
             avg_price_sold=ratio("sum(prices)", "sum(lines)"),
-            new_customer_ratio=ratio("sum(IF(is_new, lines, 0))", "sum(lines)"),
+            new_customer_ratio=ratio("sum(new_lines)", "sum(lines)"),
         )
     )
-
-
-def _base_and_mix(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The daily measures of the whole shop and the revenue per pair of labels, from one pass.
-
-    Each line is counted twice: once in full but without its labels, and once with only its labels
-    and revenue.
-    """
-    shared = ["order_date", "revenue"]
-    masked = {
-        name: f"IF({'NOT ' if name in MIX_PREFIXES else ''}whole_shop, {name}, NULL)"
-        for name in lines.columns
-        if name not in shared
-    }
-    twice = lines.selectExpr("*", "explode(array(true, false)) AS whole_shop")
-    keys = ["whole_shop", *MIX_PREFIXES]
-    days = materialize(_daily_measures(twice.select("whole_shop", *shared, *named(**masked)), keys))
-    return days.where("whole_shop").drop(*keys), days.where("NOT whole_shop")
-
-
-def _ratio_or_zero(numerator: str, denominator: str) -> str:
-    return f"coalesce({ratio(numerator, denominator)}, 0)"
