@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from shoplens.plans import dashboard, forecasts, layers, publishing, training, warehouse
+from shoplens.plans import dashboard, diagnosis, forecasts, layers, publishing, training, warehouse
 from shoplens.reports import (
     customers,
     distributions,
@@ -50,6 +50,7 @@ JOBS = (
     warehouse.build_marts,
     warehouse.refresh_warehouse,
     warehouse.after_sales_scorecard,
+    diagnosis.diagnose_losses,
     dashboard.prepare_dashboard_data,
     dashboard.approx_active_customers,
     publishing.publish_dashboard,

@@ -46,13 +46,27 @@ class SortedRows:
         A row fills as many places as its weight, and ``seen`` is the running sum of the weights.
         Places are expressions over ``seen_end``. Only the few slices that hold one are sorted.
         """
-        amounts = {"seen": weight}
+        sought = self._accumulate({"seen": weight}, self._slices_holding(places, weight))
+        return sought.where(_holds_any(places, f"seen - {weight}", "seen"))
 
-        def holds_any(first: str, end: str) -> str:
-            return " OR ".join(f"({first} <= {place} AND {place} < {end})" for place in places)
+    def at_places_per_period(self, places: Sequence[str], first: str, last: str) -> DataFrame:
+        """Like ``at_places`` for every ``period``, among rows that count from one to another.
 
-        slices = self._offsets(amounts).where(holds_any("_before_seen", "_before_seen + _own_seen"))
-        return self._accumulate(amounts, slices).where(holds_any(f"seen - {weight}", "seen"))
+        Periods are numbered, and ``first`` and ``last`` name the columns that bound a row's. A row
+        is not copied for each: only counts per slice are, and the few slices that hold a place.
+        """
+        by = [*self.by, "period"]
+        spans = self.slices.groupBy(*self.by, SLICE, first, last).count()
+        counts = spans.selectExpr("*", f"explode(sequence({first}, {last})) AS period")
+        slices = materialize(SortedRows(counts, self.order_by, by)._slices_holding(places, "count"))
+        copies = self.slices.join(slices.select(*by, SLICE), [*self.by, SLICE])
+        current = SortedRows(copies.where(f"period BETWEEN {first} AND {last}"), self.order_by, by)
+        sought = current._accumulate({"seen": "1"}, slices)
+        return sought.where(_holds_any(places, "seen - 1", "seen"))
+
+    def _slices_holding(self, places: Sequence[str], weight: str) -> DataFrame:
+        offsets = self._offsets({"seen": weight})
+        return offsets.where(_holds_any(places, "_before_seen", "_before_seen + _own_seen"))
 
     def _offsets(self, amounts: Mapping[str, str]) -> DataFrame:
         """Per group and slice, the sums of the slice itself, of those before it and of all."""
@@ -89,3 +103,7 @@ def sort_rows(
     """
     sliced = rows.repartitionByRange(*by, *order_by).withColumn(SLICE, F.spark_partition_id())
     return SortedRows(materialize(sliced), order_by, by)
+
+
+def _holds_any(places: Sequence[str], first: str, end: str) -> str:
+    return " OR ".join(f"({first} <= {place} AND {place} < {end})" for place in places)

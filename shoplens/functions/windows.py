@@ -87,6 +87,11 @@ def month_number(date: str) -> str:
     return f"(year({date}) * 12 + month({date}))"
 
 
+def month_start(number: str) -> str:
+    """The first day of the month that has this ``month_number``."""
+    return f"add_months(DATE '0001-01-01', {number} - 13)"
+
+
 def _offset(steps: int) -> str:
     if steps == 0:
         return "CURRENT ROW"

@@ -11,19 +11,17 @@ from shoplens.functions.expressions import clipped, mean, named, varies
 from shoplens.functions.windows import Timeline
 
 
-def autocorrelation(
-    months: DataFrame, keys: Sequence[str] = ("series",), max_lag: int = 36, min_months: int = 24
-) -> DataFrame:
-    """The ``acf`` and ``pacf`` of monthly revenue per lag, plain and differenced once and twice.
+def differenced_series(months: DataFrame, keys: Sequence[str], min_months: int) -> DataFrame:
+    """One row per series of monthly revenue and number of ``differences`` from 0 to 2.
 
-    Missing months count as 0, and shorter series are left out. Differences are taken in exact
-    decimals, and a series of equal values has null coefficients. Each series is one short array.
+    It has ``n_values``, whether the series ``varies``, and as short arrays its exact ``amounts`` and
+    their ``deviations`` from the mean. Missing months count as 0, and shorter series are left out.
     """
     timeline = Timeline("month_start", keys)
     one_back, two_back = (timeline.lag("revenue", steps) for steps in (1, 2))
     versions = f"revenue, revenue - {one_back}, revenue - 2 * {one_back} + {two_back}"
-    in_order = "array_sort(collect_list(struct(month_start, value)))"
-    series = (
+    in_order = "array_sort(collect_list(struct(month_start, value))).value"
+    return (
         fill_gaps(months.select(*keys, "month_start", "revenue"), timeline, "month")
         .selectExpr("*", f"array({versions}) AS versions", f"count(*) {timeline.whole} AS length")
         .where(f"length >= {min_months}")
@@ -34,12 +32,25 @@ def autocorrelation(
             *named(
                 n_values="count(*)",
                 varies=varies("value"),
-                deviations=f"transform({in_order}, month -> double(month.value) - {mean('value')})",
+                amounts=in_order,
+                deviations=f"transform({in_order}, amount -> double(amount) - {mean('value')})",
             )
         )
     )
-    apart = _dot("slice(deviations, 1, n_values - lag)", "slice(deviations, lag + 1, n_values)")
-    acf = f"IF(varies, try_divide({apart}, {_dot('deviations', 'deviations')}), NULL)"
+
+
+def lagged_products(lag: str) -> str:
+    """SQL for the sum of the products of the ``deviations`` that lie ``lag`` months apart."""
+    earlier = f"slice(deviations, 1, n_values - {lag})"
+    return _dot(earlier, f"slice(deviations, {lag} + 1, n_values)")
+
+
+def autocorrelation(
+    months: DataFrame, keys: Sequence[str] = ("series",), max_lag: int = 36, min_months: int = 24
+) -> DataFrame:
+    """The ``acf`` and ``pacf`` per lag of the ``differenced_series``; null for equal values."""
+    series = differenced_series(months, keys, min_months)
+    acf = f"IF(varies, try_divide({lagged_products('lag')}, {lagged_products('0')}), NULL)"
     lags = f"sequence(1, int(least({max_lag}, n_values - 1)))"
     return (
         series.selectExpr("*", f"transform({lags}, lag -> {acf}) AS rho")

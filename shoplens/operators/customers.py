@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from shoplens.functions.expressions import (
     first_match,
@@ -24,10 +24,23 @@ from shoplens.functions.expressions import (
 from shoplens.functions.frames import by_dimension, side_by_side
 from shoplens.functions.joins import lookup, with_totals
 from shoplens.functions.quantiles import exact_quantiles
-from shoplens.functions.ranking import sort_rows
-from shoplens.functions.windows import Timeline, at_or_above_mean, month_number, over, share_pct
+from shoplens.functions.ranking import SortedRows, sort_rows
+from shoplens.functions.windows import (
+    Timeline,
+    at_or_above_mean,
+    month_number,
+    month_start,
+    over,
+    share_pct,
+)
 from shoplens.operators.cleaning import fill_categories
-from shoplens.operators.sales import dated_through, delivered_orders, paid_orders, sales_lines
+from shoplens.operators.sales import (
+    dated_through,
+    delivered_orders,
+    derived,
+    paid_orders,
+    sales_lines,
+)
 from shoplens.periods import TRAIN_END
 from shoplens.sources.dataset import Dataset
 from shoplens.sources.scratch import materialize
@@ -37,6 +50,10 @@ DEMOGRAPHICS = ("gender", "age_group", "acquisition_channel")
 # Minimum, quartiles and maximum: the edges of four equally filled bands.
 QUARTILE_EDGES = (0, 0.25, 0.5, 0.75, 1)
 
+# The places of the three quartiles in a ranking, and the measures that are scored by rank.
+QUARTILE_PLACES = tuple(f"{quarter} * (seen_end - 1) div 4" for quarter in (1, 2, 3))
+RANKED_SCORES = {"frequency": "f_score", "monetary": "m_score"}
+
 # Segments by the sum of the three scores; lower sums are "Lost".
 SCORE_SEGMENTS = (
     ("Champions", "rfm_score >= 10"),
@@ -78,30 +95,78 @@ def rfm_scores(orders: DataFrame, items: DataFrame, as_of: date = TRAIN_END) ->
     that: it is enough to find the three buyers at the quartiles, and to compare with them.
     """
     measures = rfm_measures(orders, items, as_of)
-    both = "explode(map('frequency', frequency, 'monetary', monetary)) AS (measure, value)"
-    ordered = sort_rows(measures.selectExpr("*", both), ["value", "customer_id"], by=["measure"])
-    places = [f"{quarter} * (seen_end - 1) div 4" for quarter in (1, 2, 3)]
-    cuts, scores = {}, {}
-    for measure, score in (("frequency", "f_score"), ("monetary", "m_score")):
-        standing = f"struct({measure}, customer_id)"
-        at_quartiles = (
-            f"min(IF(measure = '{measure}' AND seen > {place}, {standing}, NULL))"
-            for place in places
-        )
-        cuts[f"{measure}_cuts"] = f"array({', '.join(at_quartiles)})"
-        passed = (flag(f"{measure}_cuts[{index}] < {standing}") for index in range(3))
-        scores[score] = f"1 + {' + '.join(passed)}"
+    ordered = _by_ranked_measures(measures)
     buyers = ordered.rows.where("measure = 'frequency'")
-    limits = side_by_side(ordered.at_places(places).agg(*named(**cuts)), _recency_edges(buyers))
-    return with_totals(buyers, limits).select(
-        *measures.columns,
-        *named(
-            r_score=_quartile_score("recency", reverse=True),
-            **scores,
-            rfm_score="r_score + f_score + m_score",
-            segment=first_match(SCORE_SEGMENTS, "Lost"),
-        ),
+    cuts = ordered.at_places(QUARTILE_PLACES).agg(*_rank_cuts())
+    limits = side_by_side(cuts, _recency_edges(buyers))
+    return with_totals(buyers, limits).select(*measures.columns, *_rfm_scores())
+
+
+def buying_days(orders: DataFrame, items: DataFrame) -> DataFrame:
+    """Per customer and ``order_date``: gross ``revenue``, null without lines, and the history.
+
+    ``before`` and ``after`` hold the customer's last order, orders and spend when the ``month``
+    begins and ends. ``next_month`` is that of the next order, and ``days_since_purchase`` counts
+    from the last day with lines. Guests form one null customer, who has no history.
+    """
+    by_day = Timeline("order_date", ["customer_id"])
+
+    def standing(last_month: str) -> str:
+        window = over(by_day.keys, "month", f"RANGE BETWEEN UNBOUNDED PRECEDING AND {last_month}")
+        return (
+            f"struct(max(order_date) {window} AS last_order, sum(n_orders) {window} AS frequency,"
+            f" coalesce(sum(revenue) {window}, 0) AS monetary)"
+        )
+
+    last_purchase = f"max(IF(revenue IS NULL, NULL, order_date)) {by_day.rows(None, -1)}"
+    history = {
+        "before": standing("1 PRECEDING"),
+        "after": standing("CURRENT ROW"),
+        "next_month": by_day.lag("month", -1),
+        "days_since_purchase": f"datediff(order_date, {last_purchase})",
+    }
+    known = {name: f"IF(customer_id IS NULL, NULL, {sql})" for name, sql in history.items()}
+    return (
+        _with_gross_revenue(orders, items)
+        .groupBy("customer_id", "order_date")
+        .agg(*named(n_orders="count(*)", revenue="sum(revenue)"))
+        .select("*", *named(month=month_number("order_date")))
+        .select("*", *named(**known))
+    )
+
+
+def with_earlier_rfm_scores(days: DataFrame) -> DataFrame:
+    """Add to stored ``buying_days`` the ``segment`` that ``rfm_scores`` gave as the month began.
+
+    It is null for guests and for customers new in that month. A customer's standing holds from one
+    month with orders to the next, so all months' quartiles come from one sort of these standings,
+    and no customer is copied for every month.
+    """
+    standings = (
+        with_totals(days, days.selectExpr("max(month) AS final_month"))
+        .select("*", *named(first="month + 1", last="coalesce(next_month, final_month)"))
+        .where("customer_id IS NOT NULL AND first <= last")
+        .select("customer_id", "first", "last", "after.*")
+    )
+    at_quartiles = _by_ranked_measures(standings.drop("last_order")).at_places_per_period(
+        QUARTILE_PLACES, "first", "last"
+    )
+    cuts = at_quartiles.groupBy(*named(month="period")).agg(*_rank_cuts())
+    recency = f"datediff({month_start('month')}, last_order) - 1"
+    edges = (
+        standings.groupBy("last_order", "first", "last")
+        .count()
+        .selectExpr("*", "explode(sequence(first, last)) AS month")
+        .groupBy("month")
+        .agg(*named(recency_edges=f"percentile({recency}, array{QUARTILE_EDGES}, count)"))
     )
+    scored = (
+        lookup(days, materialize(cuts.join(edges, "month")), "month")
+        .select("*", "before.*")
+        .select("*", *named(recency=recency))
+        .select("*", *_rfm_scores())
+    )
+    return scored.select(*days.columns, *named(segment="IF(frequency > 0, segment, NULL)"))
 
 
 def rfm_rule_segments(orders: DataFrame, payments: DataFrame) -> DataFrame:
@@ -163,7 +228,7 @@ def cohort_retention(orders: DataFrame, last_n: int = 12) -> DataFrame:
     cohort_size = f"max(active_customers) {over(['cohort_month'])}"
     return (
         _of_known_buyers(orders)
-        .selectExpr("customer_id", "trunc(order_date, 'month') AS month")
+        .selectExpr("customer_id", f"{derived(orders, 'order_month')} AS month")
         .distinct()
         .selectExpr("month", f"min(month) {over(['customer_id'])} AS cohort_month")
         .groupBy("cohort_month", *named(month_offset=offset))
@@ -314,6 +379,39 @@ def _customer_totals(orders: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
+def _by_ranked_measures(buyers: DataFrame) -> SortedRows:
+    both = "explode(map('frequency', frequency, 'monetary', monetary)) AS (measure, value)"
+    return sort_rows(buyers.selectExpr("*", both), ["value", "customer_id"], by=["measure"])
+
+
+def _rank_cuts() -> list[Column]:
+    """Aggregates that list, per ranked measure, the standing of the buyers at its quartiles."""
+    cuts = {}
+    for measure in RANKED_SCORES:
+        standing = f"struct({measure}, customer_id)"
+        at_quartiles = (
+            f"min(IF(measure = '{measure}' AND seen > {place}, {standing}, NULL))"
+            for place in QUARTILE_PLACES
+        )
+        cuts[f"{measure}_cuts"] = f"array({', '.join(at_quartiles)})"
+    return named(**cuts)
+
+
+def _rfm_scores() -> list[Column]:
+    """A buyer's three scores, their sum and the segment, given the cuts and the recency edges."""
+    ranked = {}
+    for measure, score in RANKED_SCORES.items():
+        standing = f"struct({measure}, customer_id)"
+        passed = (flag(f"{measure}_cuts[{index}] < {standing}") for index in range(3))
+        ranked[score] = f"1 + {' + '.join(passed)}"
+    return named(
+        r_score=_quartile_score("recency", reverse=True),
+        **ranked,
+        rfm_score="r_score + f_score + m_score",
+        segment=first_match(SCORE_SEGMENTS, "Lost"),
+    )
+
+
 def _recency_edges(profiles: DataFrame) -> DataFrame:
     # Recency is a number of days, so the built-in percentile holds few distinct values.
     return profiles.selectExpr(f"percentile(recency, array{QUARTILE_EDGES}) AS recency_edges")

@@ -7,12 +7,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.expressions import first_match, mean, named, percent, total
+from shoplens.functions.expressions import first_match, holds, mean, named, percent, total
 from shoplens.functions.frames import by_dimension, top_groups
 from shoplens.functions.joins import lookup, with_totals
 from shoplens.functions.ranking import sort_rows
-from shoplens.functions.windows import Timeline, at_or_above_mean, over, share_pct
-from shoplens.operators.sales import NET_REVENUE, UNIT_MARGIN_PCT, sales_lines
+from shoplens.functions.windows import Timeline, at_or_above_mean, month_number, over, share_pct
+from shoplens.operators.sales import UNIT_MARGIN_PCT, derived, product_totals, sales_lines
 from shoplens.operators.timeseries import moving_average
 from shoplens.sources.scratch import materialize
 
@@ -79,7 +79,7 @@ def category_mix(items: DataFrame, products: DataFrame) -> DataFrame:
         .groupBy("category")
         .agg(
             *named(
-                revenue=f"sum({NET_REVENUE})",
+                revenue=f"sum({derived(items, 'item_revenue')})",
                 units="sum(quantity)",
                 n_products="count(DISTINCT product_id)",
                 avg_margin_pct=f"avg({UNIT_MARGIN_PCT})",
@@ -122,13 +122,37 @@ def pareto_concentration(lines: DataFrame, cutoff: float = 80) -> DataFrame:
     )
 
 
+def with_top_seller_flag(sold: DataFrame, cutoff: float = 80) -> DataFrame:
+    """Add ``is_top_seller`` to stored revenue per ``product_id`` and ``order_date``.
+
+    It holds if the product was among the core of ``pareto_concentration`` as the month began.
+    """
+    dated = sold.select("*", *named(month=month_number("order_date")))
+    history = Timeline("month", ["product_id"])
+    months = dated.groupBy("product_id", "month").agg(*named(own="sum(revenue)"))
+    standings = (
+        with_totals(months, dated.selectExpr("max(month) AS final_month"))
+        .select(
+            "*",
+            *named(
+                revenue=f"sum(own) {history.ordered}",
+                last=f"coalesce({history.lag('month', -1)}, final_month)",
+            ),
+        )
+        .where("month < last")
+        .selectExpr("product_id", "revenue", "last", "explode(sequence(month + 1, last)) AS month")
+    )
+    # Only the month in which a product sells next is ever looked up.
+    ranked = _by_descending_revenue(standings, ["month"]).where("month = last")
+    core = ranked.where(_within_share(cutoff)).selectExpr("product_id", "month", "true AS is_core")
+    flagged = dated.join(core, ["product_id", "month"], "left")
+    return flagged.select(*sold.columns, *named(is_top_seller=holds("is_core")))
+
+
 def abc_classes(items: DataFrame, products: DataFrame) -> DataFrame:
     """Rank every sold product by net revenue, and class it by cumulative share."""
-    revenues = (
-        items.groupBy("product_id")
-        .agg(*named(revenue=f"sum({NET_REVENUE})"))
-        .join(products.select("product_id", "category", "segment"), "product_id", "left")
-    )
+    net_revenue = f"sum({derived(items, 'item_revenue')})"
+    revenues = product_totals(items, products, ["category", "segment"], revenue=net_revenue)
     rules = [(label, _within_share(limit)) for label, limit in ABC_LIMITS]
     return _by_descending_revenue(revenues).select(
         "product_id", "category", "segment", "revenue",
@@ -215,8 +239,8 @@ def _with_standing(groups: DataFrame, margin: str, by: Sequence[str] = ()) -> Da
     return groups.select("*", *standing)
 
 
-def _by_descending_revenue(revenues: DataFrame) -> DataFrame:
-    ordered = sort_rows(revenues, [F.desc("revenue"), "product_id"])
+def _by_descending_revenue(revenues: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    ordered = sort_rows(revenues, [F.desc("revenue"), "product_id"], by)
     return ordered.running_totals(rank="1", cumulative="revenue")
 
 

@@ -4,10 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from shoplens.features import catalogue, daily, per_product
+from shoplens.features import catalogue, concentration, daily, per_product
 from shoplens.features.daily import DATE
 from shoplens.functions.frames import presented
-from shoplens.operators.sales import costed_lines, delivered_lines
+from shoplens.operators.sales import costed_lines, delivered_lines, deliveries
 from shoplens.operators.statistics import target_correlations
 from shoplens.periods import TRAIN_END
 from shoplens.reports.inputs import report
@@ -63,6 +63,12 @@ def external_signal_features(data: Dataset, train_end: date = TRAIN_END) -> Data
     return daily.external_signal_features(days, data)
 
 
+@report
+def concentration_features(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
+    """Each day's reliance on the best customers and products so far, and its buyers' recency."""
+    return concentration.concentration_features(deliveries(data, train_end), data.order_items)
+
+
 @report
 def feature_target_correlations(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """The thirty features most correlated with daily revenue, after the warm-up year."""

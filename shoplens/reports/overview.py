@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from shoplens.functions.frames import presented, side_by_side
-from shoplens.operators import initiatives, kpis, questions
+from shoplens.operators import initiatives, kpis, losses, questions
 from shoplens.operators.customers import customer_value_kpis
 from shoplens.reports.inputs import report
 from shoplens.sources.dataset import Dataset
@@ -30,6 +30,18 @@ def profit_waterfall(data: Dataset) -> DataFrame:
     return presented(kpis.profit_waterfall(data))
 
 
+@report
+def losses_by_cause(data: Dataset) -> DataFrame:
+    """How many dispatched orders lose how much through pricing, promotions, shipping or returns."""
+    return presented(losses.losses_by_cause(losses.order_contributions(data)))
+
+
+@report
+def loss_days(data: Dataset) -> DataFrame:
+    """The days whose dispatched orders lose money together, with their losses per cause."""
+    return presented(losses.loss_days(losses.order_contributions(data)))
+
+
 @report
 def initiative_sizing(data: Dataset) -> DataFrame:
     """The reach and the money at stake of ten improvement initiatives."""

@@ -9,6 +9,7 @@ from shoplens.functions.joins import lookup
 from shoplens.functions.windows import Timeline
 from shoplens.operators import decomposition, sales, timeseries
 from shoplens.operators.autocorrelation import autocorrelation
+from shoplens.operators.stationarity import stationarity
 from shoplens.periods import TRAIN_END
 from shoplens.reports.inputs import report
 from shoplens.sources.dataset import Dataset
@@ -56,6 +57,12 @@ def revenue_autocorrelation(data: Dataset, train_end: date = TRAIN_END) -> DataF
     return autocorrelation(_training_series(data, train_end))
 
 
+@report
+def revenue_stationarity(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
+    """Stationarity tests of the monthly series, and how often to difference each for forecasts."""
+    return stationarity(_training_series(data, train_end))
+
+
 @report
 def seasonality_strength(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """The strength of trend and season in each decomposed series, and its peak and trough."""

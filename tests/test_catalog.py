@@ -35,6 +35,7 @@ FIXED_ROW_COUNTS = {
     "initiative_sizing": 10,
     "inventory_bullwhip": 1,
     "key_integrity_audit": 13,
+    "losses_by_cause": 4,
     "next_day_revenue_model": 365,
     "order_measure_statistics": 5,
     "order_questions": 5,
