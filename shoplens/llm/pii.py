@@ -1,60 +1,43 @@
 """Format-preserving pseudonyms for personal data, in SQL expressions only.
 
-A value is found by its pattern, validated, and read as a list of digits, each with its own radix. A
-keyed Feistel network permutes that list, and the result is written back in the same layout, with
-new check digits. Equal values thus get equal pseudonyms in every document, and different values
-different ones, with no shuffle and no lookup table.
+Equal values get equal pseudonyms in every document, and different values different ones, with no
+shuffle and no lookup table. ``pii_formats`` has the kinds and their permutations.
 
-The functions here build SQL text, in which ``value`` is the matched string.
+A text is cut into *pieces* at every token that starts like some value, and each such start is
+validated by itself. So a match that fails hides no value that lies within it or across it. Only
+then are overlaps settled, among the valid values.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from datetime import date
-from functools import partial
+from collections.abc import Sequence
 from hashlib import sha256
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import quoted
+from shoplens.llm.pii_formats import CERTAIN_KINDS, LIKELY_KINDS, Kind
+from shoplens.llm.sql_arrays import let, running
 
-FEISTEL_PASSES = 10
+KINDS = CERTAIN_KINDS + LIKELY_KINDS
 
-# Dates are permuted among the 17 * 4297 days of these two centuries.
-FIRST_DAY, LAST_DAY = date(1900, 1, 1), date(2099, 12, 31)
-DAY_RADICES = (17, 4297)
+# No letter or digit touches a value, except for a time of day after a date.
+START, END = r"(?<![0-9A-Za-z])", r"(?:(?![0-9A-Za-z])|(?=T\d\d))"
 
-# Social security numbers have an area from 1 to 899 but not 666, a group and a serial from 1.
-SSN_RADICES = (898, 99, 9999)
-UNUSED_SSN_AREA = 666
-
-SYMBOL = r"[\p{L}\p{N}]"
-ADDRESS_CHARACTER = r"[\p{L}\p{N}._%+-]"
-KEY_PREFIX = r"AKIA|gh[pousr]_|sk-"
-
-
-@dataclass(frozen=True)
-class Kind:
-    """One kind of personal data.
-
-    ``pseudonym`` takes the SQL for the key, and gives the SQL for the pseudonym of ``value``, which
-    is null if the value does not pass validation.
-    """
-
-    name: str
-    pattern: str
-    pseudonym: Callable[[str], str]
+# Where one layout matches, no other reads this many characters further.
+SLACK = 70
 
 
 def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     """One row per input row: ``doc_id``, the ``text`` with pseudonyms, and the ``kinds`` replaced.
 
-    It replaces e-mail addresses, IBANs, payment cards, US social security numbers, phone numbers,
-    IPv4 addresses, dates and access keys. Numbers with a wrong checksum or range, and dates that do
-    not exist, stay as they are. Where two patterns overlap, the one that starts first is judged.
+    It replaces e-mail addresses, access keys, IBANs and payment cards, and in between them US social
+    security numbers, phone numbers, IP addresses and dates. Of overlapping values in either group,
+    the first wins. Numbers with a wrong checksum or range, and dates that do not exist, stay.
+
+    A date has a year of four digits, and its month as a number or an English name. One that can be
+    read in two ways has the month first, unless it is written with dots.
 
     Whoever has the ``secret``, or its digest in Spark's query plans and event logs, can undo the
     pseudonyms. A null text stays null and lists no kinds, and long ones are read whole. Rows are
@@ -74,190 +57,64 @@ def with_pseudonyms(docs: DataFrame, secret: str) -> DataFrame:
     return rows.select(*(column.alias(name) for name, column in columns.items()))
 
 
-def feistel(digits: str, radices: str, key: str) -> str:
-    """SQL for a keyed permutation of an array of digits, each below its radix.
-
-    The digits at even and at odd places take turns. One half is shifted by a keyed hash of the
-    other, which can be undone, so no two inputs share an output.
-    """
-    resting = "filter(state, (digit, place) -> (place + pass) % 2 = 1)"
-    seed = f"sha2(concat_ws('|', {key}, size(state), pass, CAST({resting} AS array<string>)), 256)"
-    shifted = "pmod(digit + shiftright(xxhash64(seed, place), 1), radices[place])"
-    one_pass = _let(
-        "seed",
-        seed,
-        f"transform(state, (digit, place) -> if((place + pass) % 2 = 1, digit, {shifted}))",
-    )
-    passes = f"sequence(1, {FEISTEL_PASSES})"
-    start = f"CAST({digits} AS array<bigint>)"
-    return _let("radices", radices, f"aggregate({passes}, {start}, (state, pass) -> {one_pass})")
-
-
-def _email(key: str) -> str:
-    """All but the top-level domain is scrambled."""
-    ending = r"regexp_extract(value, r'\.[^.]+$', 0)"
-    rest = r"regexp_replace(value, r'\.[^.]+$', '')"
-    return f"concat({_scrambled(rest, key)}, {ending})"
-
-
-def _iban(key: str) -> str:
-    """The country stays, and the check digits are worked out anew."""
-    check = "98 - " + _mod_97("concat(account, left(value, 2), '00')")
-    renewed = _let(
-        "account",
-        _scrambled("substr(value, 5)", key),
-        f"concat(left(value, 2), lpad(string({check}), 2, '0'), account)",
-    )
-    return f"if({_mod_97('concat(substr(value, 5), left(value, 4))')} = 1, {renewed}, NULL)"
-
-
-def _card(key: str) -> str:
-    """The first digit, which names the network, stays, and the Luhn digit is worked out anew."""
-    middle = _scrambled("substr(value, 2, length(value) - 2)", key)
-    check = "pmod(-" + _luhn_sum("concat(body, '0')") + ", 10)"
-    renewed = _let("body", f"concat(left(value, 1), {middle})", f"concat(body, string({check}))")
-    return f"if({_luhn_sum('value')} % 10 = 0, {renewed}, NULL)"
-
-
-def _ssn(key: str) -> str:
-    """Valid numbers are permuted among themselves."""
-    valid = f"array_min(part) > 0 AND part[0] < 900 AND part[0] != {UNUSED_SSN_AREA}"
-    digits = f"array(part[0] - if(part[0] > {UNUSED_SSN_AREA}, 2, 1), part[1] - 1, part[2] - 1)"
-    area = f"new[0] + if(new[0] + 1 >= {UNUSED_SSN_AREA}, 2, 1)"
-    renewed = _let(
-        "new",
-        feistel(digits, f"array{SSN_RADICES}", key),
-        f"format_string('%03d-%02d-%04d', {area}, new[1] + 1, new[2] + 1)",
-    )
-    return _let("part", "CAST(split(value, '-') AS array<int>)", f"if({valid}, {renewed}, NULL)")
-
-
-def _ipv4(key: str) -> str:
-    """Each of the four numbers stays below 256, though it may change its length."""
-    renewed = feistel("octets", "array_repeat(256, 4)", key)
-    dotted = f"if(array_max(octets) < 256, array_join(CAST({renewed} AS array<string>), '.'), NULL)"
-    return _let("octets", "CAST(split(value, '[.]') AS array<int>)", dotted)
-
-
-def _date(key: str, fields: str, separator: str) -> str:
-    """A day gets the same pseudonym in every layout; ``fields`` is the order of y, m and d."""
-    parts = (f"split_part(value, '{separator}', {fields.index(field) + 1})" for field in "ymd")
-    layout = separator.join({"y": "%1$04d", "m": "%2$02d", "d": "%3$02d"}[f] for f in fields)
-    first, low = f"DATE'{FIRST_DAY}'", DAY_RADICES[1]
-    permuted = feistel(f"array(nth DIV {low}, nth % {low})", f"array{DAY_RADICES}", key)
-    renewed = _let(
-        "moved",
-        _let("new", permuted, f"date_add({first}, int(new[0] * {low} + new[1]))"),
-        f"format_string('{layout}', year(moved), month(moved), day(moved))",
-    )
-    return _let(
-        "nth",
-        f"datediff(try_cast(concat_ws('-', {', '.join(parts)}) AS date), {first})",
-        f"if(nth >= 0 AND nth <= {(LAST_DAY - FIRST_DAY).days}, {renewed}, NULL)",
-    )
-
-
-def _hex_key(key: str) -> str:
-    """Long hexadecimal strings with both digits and letters, such as tokens."""
-    digits = "transform(split(value, ''), symbol -> int(conv(symbol, 16, 10)))"
-    permuted = feistel(digits, "array_repeat(16, length(value))", key)
-    renewed = _let(
-        "new",
-        f"array_join(transform({permuted}, digit -> hex(digit)), '')",
-        "if(value = upper(value), new, lower(new))",
-    )
-    return f"if(value RLIKE '[0-9]' AND value RLIKE '[A-Fa-f]', {renewed}, NULL)"
-
-
-def _after_prefix(key: str, prefix: str) -> str:
-    """A leading country code or key type stays, and the rest is scrambled."""
-    rest = f"regexp_replace(value, r'^(?:{prefix})', '')"
-    return f"concat(regexp_extract(value, r'^(?:{prefix})', 0), {_scrambled(rest, key)})"
-
-
-# Tried in this order at every place where no letter or digit comes before.
-KINDS = (
-    Kind(
-        "email",
-        rf"(?<!{ADDRESS_CHARACTER}){ADDRESS_CHARACTER}++@(?:[\p{{L}}\p{{N}}-]++\.){{1,8}}"
-        r"[A-Za-z]{2,}+",
-        _email,
-    ),
-    Kind("key", r"[0-9A-Fa-f]{32,}+", _hex_key),
-    Kind("key", rf"(?:{KEY_PREFIX})[0-9A-Za-z]{{16,}}+", partial(_after_prefix, prefix=KEY_PREFIX)),
-    Kind("iban", r"[A-Z]{2}\d\d(?:[0-9A-Z]{11,30}|(?: [0-9A-Z]{4}){2,7}(?: \d{1,3})?)", _iban),
-    Kind("card", r"(?<!\d\.)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3}|\d{4}[ -]\d{6}[ -]\d{4,5})", _card),
-    Kind("ssn", r"\d{3}-\d\d-\d{4}", _ssn),
-    Kind(
-        "phone",
-        r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}"
-        r"|\+[1-9](?:[ -]?\(?\d\)?){7,14}(?!\.\d)",
-        partial(_after_prefix, prefix=r"\+[17]|\+\d\d"),
-    ),
-    Kind("ip", r"(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\.\d)", _ipv4),
-    Kind("date", r"\d{4}-\d\d-\d\d", partial(_date, fields="ymd", separator="-")),
-    Kind("date", r"(?:0\d|1[0-2])/\d\d/\d{4}", partial(_date, fields="mdy", separator="/")),
-    Kind("date", r"\d\d\.\d\d\.\d{4}", partial(_date, fields="dmy", separator=".")),
-)
-ANY_KIND = rf"(?<![0-9A-Za-z])(?:{'|'.join(kind.pattern for kind in KINDS)})(?![0-9A-Za-z])"
-
-
 def _rewritten(secret: str) -> Column:
     """A struct of the new ``text`` and the ``kinds`` of the values replaced in it, in order."""
     if not secret:
         raise ValueError("The secret must not be empty")
-    cases = []
-    for kind in KINDS:
-        key = sha256(f"{kind.name}|{secret}".encode()).hexdigest()
-        outcome = f"named_struct('kind', '{kind.name}', 'new', {kind.pseudonym(repr(key))})"
-        cases.append(f"WHEN value RLIKE r'^(?:{kind.pattern})$' THEN {outcome}")
-    replacements = "zip_with(judged, found, (verdict, old) -> coalesce(verdict.new, old))"
-    text = f"if(size(found) = 0, text, {_refilled('text', ANY_KIND, replacements)})"
-    kinds = "filter(judged, verdict -> verdict.new IS NOT NULL).kind"
-    result = _let(
-        "judged",
-        f"transform(found, value -> CASE {' '.join(cases)} END)",
-        f"named_struct('text', {text}, 'kinds', {kinds})",
+    any_layout = f"(?:{'|'.join(layout for kind in KINDS for layout in kind.layouts)}){END}"
+    window = f"{START}(?=({any_layout}(?s:.){{0,{SLACK}}}))"
+    untouched = "named_struct('text', text, 'kinds', CAST(array() AS array<string>))"
+    rewritten = let(_replaced(secret), pieces=f"split(padded, r'{START}(?={any_layout})', -1)")
+    # With a blank in front there is always a piece before the first start.
+    return F.expr(
+        let(
+            f"if(size(windows) = 0, {untouched}, {rewritten})",
+            padded="concat(' ', ifnull(text, ''))",
+            windows=f"regexp_extract_all(padded, r'{window}', 1)",
+        )
     )
-    return F.expr(_let("found", f"regexp_extract_all(ifnull(text, ''), r'{ANY_KIND}', 0)", result))
 
 
-def _scrambled(text: str, key: str) -> str:
-    """SQL that permutes digits among digits and letters among letters, keeping case and layout.
+def _replaced(secret: str) -> str:
+    """SQL for the result, given the ``windows`` of text from each start and the ``pieces``.
 
-    Case and separators have no influence. Letters beyond a-z come out as a-z; they go into the key
-    instead, so values that differ only in them stay apart but for chance.
+    Going backwards, each start learns its room before the next certain value. Going forwards, it
+    learns how many of its characters an earlier value has taken.
     """
-    foreign = r"regexp_replace(lower(plain), r'[\x00-\x7F]', '')"
-    digit = "if(symbol <= '9', ascii(symbol) - 48, pmod(ascii(lower(symbol)) - 97, 26))"
-    permuted = feistel(
-        f"transform(symbols, symbol -> {digit})",
-        "transform(symbols, symbol -> if(symbol <= '9', 10, 26))",
-        f"concat({key}, {foreign})",
+    own_piece = "length(pieces[item + 1])"
+    to_certain = f"{own_piece} + if(get(certain, item + 1) IS NULL, so_far, 0)"
+    rooms = let(running("starts", str(SLACK), to_certain), starts="sequence(size(windows) - 1, 0)")
+    likely = _first_valid(LIKELY_KINDS, "left(windows[at], rooms[at])")
+    covered = "if(so_far > 0, so_far, zeroifnull(length(valid[item].value)))"
+    taken = running("starts", "0", f"greatest({covered} - {own_piece}, 0)")
+
+    pseudonyms = []
+    for number, kind in enumerate(KINDS):
+        key = sha256(f"{kind.name}|{secret}".encode()).hexdigest()
+        pseudonyms.append(f"WHEN {number} THEN {kind.pseudonym(repr(key))}")
+    pseudonym = let(f"CASE found.kind {' '.join(pseudonyms)} ELSE '' END", value="found.value")
+    rest = "substr(pieces[at + 1], coalesce(length(found.value), taken[at]) + 1)"
+    parts = f"transform(chosen, (found, at) -> concat({pseudonym}, {rest}))"
+    names = f"array{tuple(kind.name for kind in KINDS)}"
+    kinds = f"transform(filter(chosen.kind, kind -> kind IS NOT NULL), kind -> {names}[kind])"
+    return let(
+        f"named_struct('text', concat_ws('', substr(pieces[0], 2), {parts}), 'kinds', {kinds})",
+        certain=f"transform(windows, (ahead, at) -> {_first_valid(CERTAIN_KINDS, 'ahead')})",
+        rooms=f"reverse({rooms})",
+        valid=f"transform(certain, (found, at) -> coalesce(found, {likely}))",
+        taken=let(taken, starts="sequence(0, size(windows) - 1)"),
+        chosen="transform(valid, (found, at) -> if(taken[at] = 0, found, NULL))",
     )
-    zero = "CASE WHEN symbol <= '9' THEN 48 WHEN symbol = lower(symbol) THEN 97 ELSE 65 END"
-    written = f"zip_with(symbols, {permuted}, (symbol, digit) -> chr(digit + {zero}))"
-    symbols = f"regexp_extract_all(plain, r'{SYMBOL}', 0)"
-    return _let("plain", text, _let("symbols", symbols, _refilled("plain", SYMBOL, written)))
-
-
-def _luhn_sum(text: str) -> str:
-    digits = f"CAST(regexp_extract_all(reverse({text}), '[0-9]', 0) AS array<int>)"
-    weighted = "if(place % 2 = 0, digit, 2 * digit % 10 + if(digit < 5, 0, 1))"
-    return f"aggregate(transform({digits}, (digit, place) -> {weighted}), 0, (a, b) -> a + b)"
-
-
-def _mod_97(text: str) -> str:
-    step = "(rest * if(symbol <= '9', 10, 100) + int(conv(symbol, 36, 10))) % 97"
-    return f"aggregate(regexp_extract_all({text}, '[0-9A-Z]', 0), 0, (rest, symbol) -> {step})"
-
-
-def _refilled(text: str, pattern: str, fillings: str) -> str:
-    """SQL for a text with the matches of a pattern replaced by an array of strings, in order."""
-    gaps = f"split({text}, r'{pattern}', -1)"
-    return f"array_join(zip_with({gaps}, {fillings}, (gap, fill) -> concat_ws('', gap, fill)), '')"
 
 
-def _let(name: str, definition: str, body: str) -> str:
-    """SQL that evaluates ``definition`` once, and ``body`` with it under a name."""
-    return f"transform(array({definition}), {name} -> {body})[0]"
+def _first_valid(kinds: Sequence[Kind], window: str) -> str:
+    """SQL for the number of the ``kind`` and the ``value`` at the start ``at``, or for null."""
+    trials = []
+    for kind in kinds:
+        matches = (f"regexp_extract(around, r'^(?s:..)({each}){END}', 1)" for each in kind.layouts)
+        is_valid = f"if(value = '', false, {kind.is_valid})"
+        valid = f"filter(array({', '.join(matches)}), value -> {is_valid})"
+        found = f"named_struct('kind', {KINDS.index(kind)}, 'value', value)"
+        trials.append(f"get(transform({valid}, value -> {found}), 0)")
+    around = f"concat(lpad(substr(pieces[at], -2), 2), {window})"
+    return let(f"coalesce({', '.join(trials)})", around=around)
