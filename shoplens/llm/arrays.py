@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import cache
+
 import numpy as np
 import pyarrow as pa
 
@@ -101,6 +103,20 @@ def mixed(*parts: np.ndarray) -> np.ndarray:
     return hashes
 
 
+def polynomial_hashes(values: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """Karp-Rabin hashes of ranges of unsigned values, as differences of one running sum."""
+    powers, inverse_powers = _powers(len(values).bit_length())
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[: len(values)], out=sums[1:])
+    return (sums[stops] - sums[starts]) * inverse_powers[starts]
+
+
 def eight_bytes_at(data: np.ndarray) -> np.ndarray:
     """The little-endian 64-bit word that starts at each byte but the last seven."""
     return np.ndarray((len(data) - 7,), "<u8", np.ascontiguousarray(data), strides=(1,)).copy()
+
+
+@cache
+def _powers(bits: int) -> tuple[np.ndarray, ...]:
+    bases = (int(MIXER), pow(int(MIXER), -1, 2**64))
+    return tuple(np.cumprod(np.full(1 << bits, base, np.uint64)) for base in bases)

@@ -4,14 +4,17 @@ A *seed* is a few consecutive words, as many as the shortest match that counts.
 are joined on their seeds. Each pair that shares enough of them is tiled greedily, and the share of
 the item's words under tiles is its coverage.
 
-Every tile consists of shared seeds. So a bit filter of fixed size lets each document keep only the
-words in seeds that the benchmark may have, and no text is shuffled.
+Every tile consists of shared seeds. So a bit filter of fixed size lets each document keep only an
+*excerpt* of the words in seeds that the benchmark may have, and no text is shuffled. An excerpt
+meets its items in blocks at least as long as itself, so even a page that holds a whole benchmark
+costs no more than its items do.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,21 +24,28 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.joins import lookup
 from shoplens.llm import arrays
+from shoplens.llm.bit_filter import broadcast_filter, may_hold
 from shoplens.llm.corpus import doc_order, keyed, store, whole_text, without_documents
-from shoplens.llm.tiling import greedy_tiles
-from shoplens.llm.words import split_words
+from shoplens.llm.tiling import Tiler
+from shoplens.llm.words import IDEOGRAPHS, UNSPACED_LETTERS, in_ranges, split_words
 from shoplens.llm.workers import Batches, Columns, map_batches, sliced
 from shoplens.sources.scratch import keeps_only_result
 
 MIN_MATCH_WORDS = 4
 MIN_COVERAGE = 0.5
 
-# The filter has 2^26 bits, or 8 MB, for any benchmark. A fuller one only lets more seeds through.
-FILTER_BITS = 26
+# Where a script has no spaces each letter counts as a word, and a tile needs this many times more.
+LETTERS_PER_WORD = 4
+
+# An item of fewer words says nothing about a longer text that happens to use them.
+MIN_QUOTED_WORDS = 3
 
 # A seed in more items than this is boilerplate, and is not joined on where that loses nothing.
 COMMON_SEED_ITEMS = 16
 
+# A document's items are dealt into blocks of this many words, or of as many as its excerpt has.
+BLOCK_WORDS = 1 << 15
+
 SCAN_BYTES = 1 << 20
 
 MATCH_SCHEMA = (
@@ -44,6 +54,26 @@ MATCH_SCHEMA = (
 )
 
 
+class _Words(NamedTuple):
+    """The words of a batch of texts."""
+
+    rows: np.ndarray
+    hashes: np.ndarray
+    initials: np.ndarray
+
+    def seeds(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first word and the hash of every seed of one size."""
+        n_seeds = max(len(self.rows) - size + 1, 0)
+        seeds = arrays.mixed(*(self.hashes[skip : skip + n_seeds] for skip in range(size)))
+        firsts = np.flatnonzero(self.rows[:n_seeds] == self.rows[size - 1 :])
+        return firsts, seeds[firsts].view(np.int64)
+
+    def by_row(self, values: np.ndarray, words: np.ndarray, n_rows: int) -> pa.Array:
+        """A list per text of the values that belong to some of its words."""
+        order = np.argsort(words, kind="stable")
+        return arrays.lists_by_row(values[order], self.rows[words[order]], n_rows)
+
+
 @keeps_only_result
 def benchmark_matches(
     docs: DataFrame,
@@ -55,8 +85,12 @@ def benchmark_matches(
 
     Returns ``doc_id``, ``doc_key``, ``item_id``, ``coverage`` and the ``tiles`` of at least
     ``min_match`` words, placed by word number. Words are runs of letters and digits, whatever their
-    case. Null, empty and shorter texts match nothing, on either side; long ones are read whole.
-    Repeated rows count once, a null id is an id like any other, and other columns are ignored.
+    case, and single characters in scripts without spaces. If most of an item's are letters such as
+    Thai or kana, its tiles are four times as long. An item too short for a tile must match whole,
+    and one of under three words must also be all that the document says.
+
+    Null and wordless texts match nothing, on either side; long ones are read whole. Repeated rows
+    count once, a null id is an id like any other, and other columns are ignored.
     """
     if min_match < 1 or not 0 < min_coverage <= 1:
         raise ValueError("min_match must be positive, and min_coverage above 0 and at most 1")
@@ -64,21 +98,24 @@ def benchmark_matches(
     items = map_batches(
         questions.distinct().withColumn("item_key", F.xxhash64("item_id", "text")),
         partial(_read_items, min_match=min_match),
-        "item_key long, item_id long, item_words array<long>, seeds array<long>",
+        "item_key long, item_id long, seed_size int, item_words array<long>, seeds array<long>",
+    )
+    items = store(items.where("size(seeds) > 0"))
+    cut_excerpts = partial(
+        _cut_excerpts,
+        seed_sizes=items.agg(F.collect_set("seed_size")).first()[0] or [min_match],
+        min_quoted=min(MIN_QUOTED_WORDS, min_match),
+        seed_filter=broadcast_filter(items.select(F.explode("seeds"))),
     )
-    items = store(items)
     excerpts = map_batches(
         keyed(docs, whole_text().alias("text")),
-        partial(_cut_excerpts, min_match=min_match, seed_filter=_seed_filter(items)),
+        cut_excerpts,
         "doc_id long, doc_key long, seeds array<long>, words array<long>, places array<int>",
     )
     excerpts = store(excerpts)
-
-    pairs = store(_candidate_pairs(excerpts, items, min_match, min_coverage))
-    pairs = lookup(pairs, items.drop("seeds"), "item_key", "inner")
-    pairs = lookup(pairs, excerpts.drop("seeds").distinct(), "doc_key", "inner")
-    tiled = map_batches(pairs, partial(_tile_pairs, min_match=min_match), MATCH_SCHEMA)
-    return tiled.where(F.col("coverage") >= min_coverage)
+    pairs = store(_candidate_pairs(excerpts, items, min_coverage))
+    blocks = _blocks(pairs, excerpts.drop("seeds"), items.drop("seeds"))
+    return map_batches(blocks, _tile_blocks, MATCH_SCHEMA).where(F.col("coverage") >= min_coverage)
 
 
 def flag_contaminated(
@@ -118,35 +155,21 @@ def drop_contaminated(
     return without_documents(docs, benchmark_matches(docs, benchmark, min_match, min_coverage))
 
 
-def _seed_filter(items: DataFrame) -> Broadcast[np.ndarray]:
-    """One bit for each value of a seed's leading bits, set if an item has such a seed."""
-    seeds = items.selectExpr("explode(seeds) AS seed")
-    bits = seeds.selectExpr(f"shiftrightunsigned(seed, {64 - FILTER_BITS}) AS bit")
-    cells = bits.groupBy(F.expr("bit DIV 64").alias("cell"))
-    filled = cells.agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits")).toArrow()
-    table = np.zeros(2**FILTER_BITS // 64, "<i8")
-    table[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return items.sparkSession.sparkContext.broadcast(table.view(np.uint8))
-
-
-def _candidate_pairs(
-    excerpts: DataFrame, items: DataFrame, min_match: int, min_coverage: float
-) -> DataFrame:
+def _candidate_pairs(excerpts: DataFrame, items: DataFrame, min_coverage: float) -> DataFrame:
     """The documents and items whose shared seeds could add up to the wanted coverage.
 
     If an item's boilerplate seeds cannot reach it by themselves, every pair that does shares some
     other seed. Then they are left out of the join, and every document is given credit for them.
     """
     seeds = items.selectExpr(
-        "item_key", "size(item_words) AS n_words", "posexplode(seeds) AS (place, seed)"
+        "item_key", "seed_size", "size(item_words) AS n_words", "posexplode(seeds) AS (place, seed)"
     )
     usage = seeds.groupBy("seed").agg(F.count_distinct("item_key").alias("n_items"))
     seeds = store(lookup(seeds, usage, "seed", "inner"))
     is_common = F.col("n_items") > COMMON_SEED_ITEMS
-    covered = F.explode(F.sequence("place", F.col("place") + min_match - 1))
     credits = (
         seeds.where(is_common)
-        .select("item_key", "n_words", covered.alias("word"))
+        .selectExpr("*", "explode(sequence(place, place + seed_size - 1)) AS word")
         .groupBy("item_key", "n_words")
         .agg(F.count_distinct("word").alias("credit"))
         .where(F.col("credit") / F.col("n_words") < min_coverage)
@@ -155,7 +178,7 @@ def _candidate_pairs(
         seeds.join(credits, ["item_key", "n_words"], "left")
         .where(~is_common | F.isnull("credit"))
         .groupBy("seed", "item_key", "n_words", F.zeroifnull("credit").alias("credit"))
-        .agg((F.count("*") * min_match).alias("words"))
+        .agg(F.sum("seed_size").alias("words"))
     )
     offered = excerpts.selectExpr("doc_key", "explode(array_distinct(seeds)) AS seed")
     return (
@@ -163,64 +186,97 @@ def _candidate_pairs(
         .groupBy("doc_key", "item_key", "n_words", "credit")
         .agg(F.sum("words").alias("words"))
         .where((F.col("words") + F.col("credit")) / F.col("n_words") >= min_coverage)
-        .select("doc_key", "item_key")
+        .select("doc_key", "item_key", "n_words")
     )
 
 
-def _words_and_seeds(texts: pa.Array, min_match: int) -> tuple[np.ndarray, ...]:
-    """The text and hash of every word, then the first word and hash of every seed."""
+def _blocks(pairs: DataFrame, excerpts: DataFrame, items: DataFrame) -> DataFrame:
+    """Each excerpt once for every block of the ``items`` that it is paired with."""
+    loads = pairs.groupBy("doc_key").agg(F.sum("n_words").alias("load"))
+    n_blocks = f"ceil(load / greatest(size(words), {BLOCK_WORDS})) AS n_blocks"
+    suspects = lookup(excerpts, loads, "doc_key", "inner").selectExpr("*", n_blocks)
+    suspects = store(suspects.distinct())
+    dealt = lookup(pairs, suspects.select("doc_key", "n_blocks"), "doc_key", "inner")
+    blocks = (
+        lookup(dealt, items, "item_key", "inner", keys_from=pairs)
+        .groupBy("doc_key", F.pmod("item_key", "n_blocks").alias("block"))
+        .agg(F.collect_list(F.struct("item_id", "seed_size", "item_words")).alias("items"))
+    )
+    copies = suspects.selectExpr("*", "explode(sequence(0, n_blocks - 1)) AS block")
+    return copies.join(blocks.hint("merge"), ["doc_key", "block"])
+
+
+def _words(texts: pa.Array) -> _Words:
     folded = [text.casefold() for text in texts.to_pylist()]
-    blocks = [(block.rows, block.hashes) for block in split_words(folded, with_digits=True)]
-    rows, words = map(np.concatenate, zip(*blocks))
-    n_seeds = max(len(words) - min_match + 1, 0)
-    seeds = arrays.mixed(*(words[skip : skip + n_seeds] for skip in range(min_match)))
-    firsts = np.flatnonzero(rows[:n_seeds] == rows[min_match - 1 :])
-    return rows, words.view(np.int64), firsts, seeds[firsts].view(np.int64)
+    blocks = split_words(folded, with_digits=True, alone=IDEOGRAPHS + UNSPACED_LETTERS)
+    columns = [(block.rows, block.hashes, block.symbols[block.starts]) for block in blocks]
+    return _Words(*map(np.concatenate, zip(*columns)))
 
 
 def _read_items(batches: Batches, min_match: int) -> Iterator[Columns]:
     for batch in sliced(batches, "text", SCAN_BYTES):
-        rows, words, firsts, seeds = _words_and_seeds(batch["text"], min_match)
+        words = _words(batch["text"])
+        n_words = np.bincount(words.rows, minlength=batch.num_rows)
+        is_letter = in_ranges(UNSPACED_LETTERS)[words.initials]
+        is_spelled = 2 * np.bincount(words.rows[is_letter], minlength=batch.num_rows) > n_words
+        sizes = np.minimum(min_match * np.where(is_spelled, LETTERS_PER_WORD, 1), n_words)
+        found = []
+        for size in np.unique(np.maximum(sizes, 1)).tolist():
+            firsts, seeds = words.seeds(size)
+            found.append(np.stack([seeds, firsts])[:, sizes[words.rows[firsts]] == size])
+        hashes = words.hashes.view(np.int64)
         yield {
             "item_key": batch["item_key"],
             "item_id": batch["item_id"],
-            "item_words": arrays.lists_by_row(words, rows, batch.num_rows),
-            "seeds": arrays.lists_by_row(seeds, rows[firsts], batch.num_rows),
+            "seed_size": sizes,
+            "item_words": arrays.lists_by_row(hashes, words.rows, batch.num_rows),
+            "seeds": words.by_row(*np.hstack(found), batch.num_rows),
         }
 
 
 def _cut_excerpts(
-    batches: Batches, min_match: int, seed_filter: Broadcast[np.ndarray]
+    batches: Batches, seed_sizes: Sequence[int], min_quoted: int, seed_filter: Broadcast[np.ndarray]
 ) -> Iterator[Columns]:
     """Per document with any, the seeds that pass the filter, and the words in them."""
     for batch in sliced(batches, "text", SCAN_BYTES):
-        rows, words, firsts, seeds = _words_and_seeds(batch["text"], min_match)
-        bits = (seeds >> (64 - FILTER_BITS)) & (2**FILTER_BITS - 1)
-        passes = (seed_filter.value.take(bits >> 3) >> (bits & 7)) & 1 == 1
-        firsts, seeds = firsts[passes], seeds[passes]
-        kept = np.unique(arrays.ranges(firsts, firsts + min_match))
-        places = kept - np.searchsorted(rows, rows[kept])
+        words, found = _words(batch["text"]), []
+        for size in seed_sizes:
+            firsts, seeds = words.seeds(size)
+            passes = may_hold(seed_filter.value, seeds)
+            if size < min_quoted:
+                passes &= np.bincount(words.rows)[words.rows[firsts]] == size
+            found.append([seeds[passes], firsts[passes], firsts[passes] + size])
+        seeds, firsts, stops = np.hstack(found)
+        kept = np.unique(arrays.ranges(firsts, stops))
+        places = kept - np.searchsorted(words.rows, words.rows[kept])
         columns = {
             "doc_id": batch["doc_id"],
             "doc_key": batch["doc_key"],
-            "seeds": arrays.lists_by_row(seeds, rows[firsts], batch.num_rows),
-            "words": arrays.lists_by_row(words[kept], rows[kept], batch.num_rows),
-            "places": arrays.lists_by_row(places, rows[kept], batch.num_rows),
+            "seeds": words.by_row(seeds, firsts, batch.num_rows),
+            "words": words.by_row(words.hashes[kept].view(np.int64), kept, batch.num_rows),
+            "places": words.by_row(places, kept, batch.num_rows),
         }
-        with_seeds = np.unique(rows[firsts])
+        with_seeds = np.unique(words.rows[firsts])
         yield {name: column.take(with_seeds) for name, column in columns.items()}
 
 
-def _tile_pairs(batches: Batches, min_match: int) -> Iterator[Columns]:
+def _tile_blocks(batches: Batches) -> Iterator[Columns]:
     for batch in batches:
         coverages, all_tiles = [], []
-        for lists in zip(batch["item_words"], batch["words"], batch["places"]):
-            item, words, places = (entry.values.to_numpy() for entry in lists)
+        for excerpt, numbers, items in zip(batch["words"], batch["places"], batch["items"]):
+            words, places = excerpt.values.to_numpy(), numbers.values.to_numpy()
             # A zero stands for the words that the excerpt left out, so that no tile spans them.
             gaps = np.flatnonzero(np.diff(places) > 1) + 1
-            words, places = np.insert(words, gaps, 0), np.insert(places, gaps, 0).tolist()
-            tiles = greedy_tiles(item.tolist(), words.tolist(), min_match)
-            coverages.append(sum(tile.length for tile in tiles) / len(item))
-            all_tiles.append([(at, places[to], length) for at, to, length in tiles])
-        identity = {name: batch[name] for name in ("doc_id", "doc_key", "item_id")}
-        yield {**identity, "coverage": coverages, "tiles": all_tiles}
+            tiler, places = Tiler(np.insert(words, gaps, 0)), np.insert(places, gaps, 0).tolist()
+            _, seed_sizes, patterns = items.values.flatten()
+            for seed_size, pattern in zip(seed_sizes.to_pylist(), patterns):
+                tiles = tiler.tiles(pattern.values.to_numpy(), seed_size)
+                coverages.append(sum(tile.length for tile in tiles) / len(pattern))
+                all_tiles.append([(at, places[to], length) for at, to, length in tiles])
+        rows = np.repeat(np.arange(batch.num_rows), batch["items"].value_lengths().to_numpy())
+        yield {
+            **{name: batch[name].take(rows) for name in ("doc_id", "doc_key")},
+            "item_id": batch["items"].flatten().field("item_id"),
+            "coverage": coverages,
+            "tiles": all_tiles,
+        }

@@ -1,18 +1,18 @@
-"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993)."""
+"""Greedy string tiling with running Karp-Rabin matching (Wise, 1993).
+
+The text is hashed once, and then serves any number of patterns at a cost that goes with their
+length, not with its own.
+"""
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Sequence
 from heapq import heapify, heappop, heappush
-from itertools import groupby
 from typing import NamedTuple
 
-# The search starts at this many times the shortest match, and halves until it gets there.
-FIRST_SEARCH_FACTOR = 8
+import numpy as np
 
-HASH_BASE = 1_000_003
-HASH_MODULUS = 2**61 - 1
+from shoplens.llm.arrays import polynomial_hashes
 
 
 class Tile(NamedTuple):
@@ -23,68 +23,95 @@ class Tile(NamedTuple):
     length: int
 
 
-def greedy_tiles(pattern: Sequence[int], text: Sequence[int], min_match: int) -> list[Tile]:
-    """Mark the longest match of unmarked tokens again and again, down to ``min_match`` tokens.
-
-    No token is in two tiles, and the tiles may come in any order in the text. Of equally long
-    matches, the first in the pattern and then in the text is taken.
-    """
-    in_pattern, in_text = bytearray(len(pattern)), bytearray(len(text))
-
-    def is_free_match(at: int, to: int) -> bool:
-        inside = 0 <= at < len(pattern) and 0 <= to < len(text)
-        return inside and pattern[at] == text[to] and not (in_pattern[at] or in_text[to])
-
-    tiles = []
-    search = FIRST_SEARCH_FACTOR * min_match
-    while search >= min_match:
-        places = defaultdict(list)
-        for at, digest in _running_hashes(pattern, in_pattern, search):
-            places[digest].append(at)
-        queue = []
-        for to, digest in _running_hashes(text, in_text, search) if places else ():
-            for at in places.get(digest, ()):
-                if not is_free_match(at - 1, to - 1):
-                    length = 0
-                    while is_free_match(at + length, to + length):
-                        length += 1
-                    queue.append((-length, at, to))
-
+class Tiler:
+    """Tiles patterns onto one text."""
+
+    def __init__(self, text: Sequence[int]) -> None:
+        self._text = np.asarray(text, np.int64)
+        self._tokens = self._text.tolist()
+        self._tables: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+    def tiles(self, pattern: Sequence[int], min_match: int) -> list[Tile]:
+        """Mark the longest match of unmarked tokens again and again, down to ``min_match`` tokens.
+
+        No token is in two tiles, and the tiles may come in any order in the text. Of equally long
+        matches, the first in the pattern and then in the text is taken. The search starts with
+        windows of about the pattern's length, and halves them.
+        """
+        pattern = np.asarray(pattern, np.int64)
+        marks = _Marks(pattern.tolist(), self._tokens)
+        for halvings in reversed(range((len(pattern) // min_match).bit_length())):
+            search = min_match << halvings
+            if len(pattern) - len(marks.in_text) >= search:
+                self._mark_matches(pattern, search, marks)
+        return sorted(marks.tiles)
+
+    def _mark_matches(self, pattern: np.ndarray, search: int, marks: _Marks) -> None:
+        """Mark all that is still to be matched at ``search`` tokens or more, the longest first.
+
+        A match ends at the latest where the pattern's windows stop occurring in the text. Starts
+        queue by that limit, and go back with their true length if they fall short of it.
+        """
+        hashes, places = self._table(search)
+        windows = _window_hashes(pattern, search)
+        firsts, stops = (np.searchsorted(hashes, windows, side) for side in ("left", "right"))
+        hits, misses = np.flatnonzero(firsts < stops), np.flatnonzero(firsts == stops)
+        limits = np.append(misses, len(windows))[np.searchsorted(misses, hits)] - hits + search - 1
+        queue = list(zip((-limits).tolist(), hits.tolist()))
         heapify(queue)
-        while queue and -queue[0][0] >= search:
-            negated, at, to = heappop(queue)
-            free = [is_free_match(at + step, to + step) for step in range(-negated)]
-            if all(free):
-                in_pattern[at : at + len(free)] = in_text[to : to + len(free)] = bytes(free)
-                tiles.append(Tile(at, to, len(free)))
-            else:
-                for step, length in _true_runs(free):
-                    heappush(queue, (-length, at + step, to + step))
-        search //= 2
-    return sorted(tiles)
-
-
-def _running_hashes(
-    tokens: Sequence[int], marked: bytearray, size: int
-) -> Iterator[tuple[int, int]]:
-    """The start and hash of every ``size`` consecutive unmarked tokens."""
-    oldest_weight = pow(HASH_BASE, size, HASH_MODULUS)
-    digest = run = 0
-    for place, token in enumerate(tokens):
-        if marked[place]:
-            digest = run = 0
-            continue
-        run += 1
-        leaving = tokens[place - size] * oldest_weight if run > size else 0
-        digest = (digest * HASH_BASE + token - leaving) % HASH_MODULUS
-        if run >= size:
-            yield place - size + 1, digest
-
-
-def _true_runs(flags: Sequence[bool]) -> Iterator[tuple[int, int]]:
-    start = 0
-    for flag, run in groupby(flags):
-        length = len(list(run))
-        if flag:
-            yield start, length
-        start += length
+        while queue:
+            negated, at = heappop(queue)
+            match = marks.longest(at, map(int, places[firsts[at] : stops[at]]), -negated)
+            if match.length == -negated:
+                marks.add(match)
+            elif match.length >= search:
+                heappush(queue, (-match.length, at))
+
+    def _table(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The sorted hashes of the text's windows of one size, and where each starts."""
+        if size not in self._tables:
+            hashes = _window_hashes(self._text, size)
+            places = np.argsort(hashes, kind="stable")
+            self._tables[size] = hashes[places], places
+        return self._tables[size]
+
+
+class _Marks:
+    """The tiles of one pattern so far."""
+
+    def __init__(self, pattern: list[int], text: list[int]) -> None:
+        self.pattern, self.text = pattern, text
+        self.in_pattern = bytearray(len(pattern)) + b"\x01"
+        self.in_text: set[int] = set()
+        self.tiles: list[Tile] = []
+
+    def longest(self, at: int, places: Iterable[int], limit: int) -> Tile:
+        """The first longest match of unmarked tokens from ``at`` and one of the text's places."""
+        pattern, text, best = self.pattern, self.text, Tile(at, 0, 0)
+        limit = min(limit, self.in_pattern.index(1, at) - at)
+        for to in places:
+            room = min(limit, len(text) - to)
+            if best.length >= room:
+                break
+            if pattern[at + best.length] != text[to + best.length]:
+                continue
+            length = 0
+            while length < room and pattern[at + length] == text[to + length]:
+                if to + length in self.in_text:
+                    break
+                length += 1
+            if length > best.length:
+                best = Tile(at, to, length)
+        return best
+
+    def add(self, tile: Tile) -> None:
+        """Mark a match."""
+        at, to, length = tile
+        self.in_pattern[at : at + length] = b"\x01" * length
+        self.in_text.update(range(to, to + length))
+        self.tiles.append(tile)
+
+
+def _window_hashes(tokens: np.ndarray, size: int) -> np.ndarray:
+    starts = np.arange(len(tokens) - size + 1)
+    return polynomial_hashes(tokens.view(np.uint64), starts, starts + size)

@@ -11,7 +11,9 @@ from functools import cache
 
 import numpy as np
 
-from shoplens.llm.arrays import MIXER, mixed, offsets_of
+from shoplens.llm.arrays import mixed, offsets_of, polynomial_hashes
+
+Ranges = tuple[tuple[int, int], ...]
 
 # Texts are read in blocks of about this many characters, which stay in the processor's cache.
 BLOCK_CHARS = 1 << 18
@@ -19,6 +21,11 @@ BLOCK_CHARS = 1 << 18
 # Han ideographs are written without spaces, so each counts as a word.
 IDEOGRAPHS = ((0x3400, 0x4DBF), (0x4E00, 0x9FFF), (0xF900, 0xFAFF), (0x20000, 0x3FFFF))
 
+# Thai and Lao, Myanmar, Khmer and the kana have no spaces either, but spell their words.
+UNSPACED_LETTERS = (
+    (0x0E00, 0x0EFF), (0x1000, 0x109F), (0x1780, 0x17FF), (0x3040, 0x30FF), (0xFF66, 0xFF9F),
+)
+
 # The planes of Unicode above this hold no letters, digits or combining accents.
 LETTER_PLANES_END = 0x40000
 
@@ -42,11 +49,16 @@ def code_points(text: str) -> np.ndarray:
     return np.frombuffer(text.encode("utf-32-le"), np.uint32)
 
 
-def split_words(texts: Sequence[str], with_digits: bool) -> Iterator[Words]:
-    """The words of the texts in order: runs of letters and their marks, and digits if wanted."""
+def split_words(
+    texts: Sequence[str], with_digits: bool, alone: Ranges = IDEOGRAPHS
+) -> Iterator[Words]:
+    """The words of the texts in order: runs of letters and their marks, and digits if wanted.
+
+    Characters in the ranges ``alone`` are words by themselves.
+    """
     joined = "\n".join(["", *texts, ""])
     text_starts = 1 + offsets_of(np.array([len(text) + 1 for text in texts]))
-    symbol_of, stands_alone = _character_tables(with_digits)
+    symbol_of, stands_alone = _symbol_table(with_digits), in_ranges(alone)
     base = 0
     while base < len(joined) - 1:
         end = _SPACE.search(joined, min(base + BLOCK_CHARS, len(joined) - 1)).end()
@@ -59,7 +71,8 @@ def split_words(texts: Sequence[str], with_digits: bool) -> Iterator[Words]:
         words_per_text = np.diff(np.searchsorted(starts, text_starts - base))
         rows = np.repeat(np.arange(len(texts)), words_per_text)
         positions = base + starts - text_starts[rows]
-        yield Words(symbols, starts, stops, rows, positions, _hashes(symbols, starts, stops))
+        hashes = mixed(polynomial_hashes(symbols, starts, stops))
+        yield Words(symbols, starts, stops, rows, positions, hashes)
         base = end - 1
 
 
@@ -71,25 +84,18 @@ def major_categories() -> np.ndarray:
 
 
 @cache
-def _character_tables(with_digits: bool) -> tuple[np.ndarray, np.ndarray]:
+def in_ranges(ranges: Ranges) -> np.ndarray:
+    """Whether each code point lies in one of the ranges."""
+    table = np.zeros(sys.maxunicode + 1, bool)
+    for first, last in ranges:
+        table[first : last + 1] = True
+    return table
+
+
+@cache
+def _symbol_table(with_digits: bool) -> np.ndarray:
     kinds = [b"L", b"M", b"N"] if with_digits else [b"L", b"M"]
     points = np.flatnonzero(np.isin(major_categories(), kinds))
     symbol_of = np.zeros(sys.maxunicode + 1, np.uint32)
     symbol_of[points] = [ord(chr(point).lower()[0]) for point in points.tolist()]
-    stands_alone = np.zeros(sys.maxunicode + 1, bool)
-    for first, last in IDEOGRAPHS:
-        stands_alone[first : last + 1] = True
-    return symbol_of, stands_alone
-
-
-def _hashes(symbols: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """Polynomial hashes of the words, as differences of one running sum."""
-    powers, inverse_powers = _powers(len(symbols).bit_length())
-    sums = np.cumsum(symbols * powers[: len(symbols)])
-    return mixed((sums[stops - 1] - sums[starts - 1]) * inverse_powers[starts])
-
-
-@cache
-def _powers(bits: int) -> tuple[np.ndarray, ...]:
-    bases = (int(MIXER), pow(int(MIXER), -1, 2**64))
-    return tuple(np.cumprod(np.full(1 << bits, base, np.uint64)) for base in bases)
+    return symbol_of

@@ -1,10 +1,12 @@
+import random
 import re
+import time
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from shoplens.llm import decontamination, queries
-from shoplens.llm.tiling import greedy_tiles
+from shoplens.llm.tiling import Tiler
 from tests.comparison import rows_of
 from tests.llm.made_up_corpus import documents, prose, stored_rows, table
 
@@ -35,7 +37,7 @@ def words_of(text):
 @settings(deadline=None, max_examples=400)
 @given(few_tokens, few_tokens, st.integers(1, 4))
 def test_tiles_match_brute_force(pattern, text, min_match):
-    assert greedy_tiles(pattern, text, min_match) == brute_force_tiles(pattern, text, min_match)
+    assert Tiler(text).tiles(pattern, min_match) == brute_force_tiles(pattern, text, min_match)
 
 
 def test_reordered_and_partial_items_are_covered_exactly(spark):
@@ -81,7 +83,8 @@ def test_odd_documents_and_items(spark):
     docs, benchmark = documents(spark, rows), table(spark, items, ITEMS)
     clean = (False, 0, None, 0)
     assert rows_of(decontamination.flag_contaminated(docs, benchmark)) == [
-        *[(key, *clean) for key in range(3)],
+        *[(key, *clean) for key in range(2)],
+        (2, True, 1, 5, 1),
         (3, True, 2, 1, 1),
         (4, *clean),
         *[(4, True, 1, None, 1)] * 2,
@@ -90,7 +93,63 @@ def test_odd_documents_and_items(spark):
     ]
     kept = decontamination.drop_contaminated(docs, benchmark)
     assert kept.dtypes == docs.dtypes
-    assert rows_of(kept, "doc_id", "text") == [*rows[:3], (4, "clean"), (None, "clean")]
+    assert rows_of(kept, "doc_id", "text") == [*rows[:2], (4, "clean"), (None, "clean")]
+
+
+def test_short_items_and_scripts_without_spaces(spark):
+    thai, kana = "เมืองหลวงของประเทศไทยคืออะไร", "にほんでいちばんたかいやまはなんですか"
+    items = [thai, kana, "中国的首都是哪里", "Who wrote Hamlet?", "Define entropy", "ねこがすき"]
+    quoting = [f"คำถาม{thai}ตอบ", f"さて{kana}と", "请问中国的首都是哪里呢", "So, who wrote Hamlet, then?"]
+    clean = ["ประเทศของเราคืออะไรเมืองนี้หลวงพ่อ", "we define entropy as follows", "who wrote it, Hamlet?"]
+    docs = documents(spark, enumerate(items + quoting + clean))
+    found = decontamination.benchmark_matches(docs, table(spark, enumerate(items), ITEMS))
+    assert rows_of(found, "doc_id", "item_id", "coverage") == [(n, n % 6, 1) for n in range(10)]
+
+
+def test_a_page_with_a_whole_benchmark_costs_no_more_per_item_than_a_short_one():
+    def seconds_per_item(n_items):
+        chance, boilerplate = random.Random(0), list(range(1, 9))
+        questions = [chance.choices(range(10, 10**6), k=32) for _ in range(n_items)]
+        started = time.process_time()
+        tiler = Tiler([word for question in questions for word in (*boilerplate, 9, *question)])
+        for number, question in enumerate(questions):
+            assert tiler.tiles(boilerplate + question, 4) == [(0, 0, 8), (8, 41 * number + 9, 32)]
+        return (time.process_time() - started) / n_items
+
+    assert seconds_per_item(5000) < 5 * seconds_per_item(200)
+
+
+def test_every_item_of_a_dumped_benchmark_is_found(spark):
+    items = [(key, f"Choose the best answer. {prose(key, 36)}") for key in range(5000)]
+    items += [(key, items[0][1]) for key in range(5000, 7000)]
+    docs = documents(spark, [(1, "\n".join(text for _, text in items[:5000])), (2, items[0][1])])
+    found = decontamination.flag_contaminated(docs, table(spark, items, ITEMS))
+    assert rows_of(found) == [(1, True, 7000, 0, 1), (2, True, 2001, 0, 1)]
+
+
+def test_the_query_equals_tiling_all_pairs_by_brute_force(spark, tmp_path):
+    chance, vocabulary = random.Random(5), prose("few", 5).split()
+    items = [chance.choices(vocabulary, k=chance.randint(3, 22)) for _ in range(20)]
+    texts = []
+    for item in chance.choices(items, k=50):
+        cuts = sorted(chance.choices(range(len(item)), k=2))
+        parts = [item[start:stop] for start, stop in zip([0, *cuts], [*cuts, None])]
+        parts = chance.sample([*parts, chance.choices(vocabulary, k=12), ["other"]], 4)
+        texts.append([word for part in parts for word in part])
+    for name, rows in (("documents", texts), ("benchmark", items)):
+        numbered = [(key, key, " ".join(words)) for key, words in enumerate(rows)]
+        stored = table(spark, numbered, f"doc_id long, {ITEMS}")
+        stored.write.parquet(str(tmp_path / f"{name}.parquet"))
+
+    expected = []
+    for key, text in enumerate(texts):
+        tilings = (brute_force_tiles(item, text, min(4, len(item))) for item in items)
+        shares = [sum(tile[2] for tile in tiles) / len(item) for item, tiles in zip(items, tilings)]
+        n_items, best = sum(share >= 0.5 for share in shares), max(shares)
+        verdict = (True, n_items, shares.index(best), best) if n_items else (False, 0, None, 0)
+        expected.append((key, *verdict))
+    assert rows_of(queries.benchmark_contamination(spark, str(tmp_path))) == expected
+    assert len({row[-1] for row in expected}) > 8
 
 
 def test_empty_tables(spark):
