@@ -1,4 +1,13 @@
-"""The wording by which licences are recognised, each with its label."""
+"""The wording by which licences are recognised, as pairs of a label and its words."""
+
+from __future__ import annotations
+
+from collections.abc import Iterator
+from functools import cache
+from importlib.resources import files
+from itertools import permutations, product
+
+Wordings = tuple[tuple[str, str], ...]
 
 # Phrases that are counted wherever they stand.
 PHRASES = (
@@ -7,67 +16,80 @@ PHRASES = (
     ("reserved", "all rights reserved"),
 )
 
+# Licences with versions, by their short name: their full names and those versions.
+FAMILIES = {
+    "agpl": (("Affero General Public License", "Affero GPL", "GNU AGPL"), ("3.0",)),
+    "apache": (("Apache License", "Apache Software License"), ("1.1", "2.0")),
+    "artistic": (("Perl Artistic License", "under the Artistic License"), ("1.0", "2.0")),
+    "epl": (("Eclipse Public License",), ("1.0", "2.0")),
+    "gfdl": (("Free Documentation License", "GNU FDL"), ("1.1", "1.2", "1.3")),
+    "gpl": (("General Public License", "GNU GPL"), ("1.0", "2.0", "3.0")),
+    "lgpl": (
+        ("Lesser General Public License", "Library General Public License", "GNU LGPL"),
+        ("2.0", "2.1", "3.0"),
+    ),
+    "mpl": (("Mozilla Public License",), ("1.0", "1.1", "2.0")),
+}
+VERSION_LEADS = (" ", "v", " v", " v. ", " version ")
+
+OTHER_NAMES = {
+    "bsd": ("BSD License",),
+    "bsd-2-clause": ("BSD 2-Clause", "2-Clause BSD", "Simplified BSD License"),
+    "bsd-3-clause": ("BSD 3-Clause", "3-Clause BSD", "New BSD License", "Modified BSD License"),
+    "cc0": ("CC0 1.0", "CC0 License", "Creative Commons Zero"),
+    "isc": ("ISC License", "SPDX-License-Identifier: ISC"),
+    "mit": ("MIT License", "MIT licensed", "SPDX-License-Identifier: MIT"),
+    "unlicense": ("The Unlicense", "SPDX-License-Identifier: Unlicense"),
+}
+
+# How a Creative Commons licence begins, and the spellings of the restrictions that may follow.
+ATTRIBUTIONS = (
+    "CC BY",
+    "CC Attribution",
+    "Creative Commons BY",
+    "Creative Commons Attribution",
+    "creativecommons.org/licenses/by",
+)
+RESTRICTIONS = {
+    "nc": ("NC", "NonCommercial", "Non-Commercial"),
+    "sa": ("SA", "ShareAlike", "Share-Alike"),
+    "nd": ("ND", "NoDerivatives", "No Derivatives", "NoDerivs", "No Derivs", "No Derivative Works"),
+}
+
 _GNU_NOTICE = (
-    "is free software: you can redistribute it and/or modify it under the terms of the GNU {} "
-    "General Public License as published by the Free Software Foundation"
+    "is free software: you can redistribute it and/or modify it under the terms of the GNU {0} "
+    "General Public License as published by the Free Software Foundation, either version {1} of "
+    "the License, or (at your option) any later version."
 )
-_BSD_CLAUSES = (
-    "Redistribution and use in source and binary forms, with or without modification, are "
-    "permitted provided that the following conditions are met: Redistributions of source code "
-    "must retain the above copyright notice, this list of conditions and the following "
-    "disclaimer. Redistributions in binary form must reproduce the above copyright notice, this "
-    "list of conditions and the following disclaimer in the documentation and/or other materials "
-    "provided with the distribution."
+_GNU_WARRANTY = (
+    " This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; "
+    "without even the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See "
+    "the GNU {0} General Public License for more details. You should have received a copy of the "
+    "GNU {0} General Public License along with this program"
 )
+_GNU_VERSIONS = {
+    "agpl-3.0": ("Affero", "3"),
+    "gpl-2.0": ("", "2"),
+    "gpl-3.0": ("", "3"),
+    "lgpl-2.0": ("Library", "2"),
+    "lgpl-2.1": ("Lesser", "2.1"),
+    "lgpl-3.0": ("Lesser", "3"),
+    "gpl": ("", ""),
+    "lgpl": ("Lesser", ""),
+}
 
-# The names of common public licences, and the opening of their standard notices.
-TEMPLATES = (
-    ("agpl", "GNU Affero General Public License"),
-    ("agpl", _GNU_NOTICE.format("Affero")),
-    ("apache-2.0", "Apache License 2.0"),
-    ("apache-2.0", "Apache License, Version 2.0"),
-    ("apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+# What a work says about itself in place of the whole licence.
+NOTICES = (
+    *(
+        (label, wording.format(*version))
+        for label, version in _GNU_VERSIONS.items()
+        for wording in (_GNU_NOTICE, _GNU_NOTICE + _GNU_WARRANTY)
+    ),
     (
         "apache-2.0",
         'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this '
         "file except in compliance with the License. You may obtain a copy of the License at",
     ),
-    ("bsd-2-clause", "BSD 2-Clause"),
-    ("bsd-2-clause", _BSD_CLAUSES),
-    ("bsd-3-clause", "BSD 3-Clause"),
-    (
-        "bsd-3-clause",
-        f"{_BSD_CLAUSES} Neither the name of the copyright holder nor the names of its "
-        "contributors may be used to endorse or promote products derived from this software "
-        "without specific prior written permission.",
-    ),
-    ("cc-by", "Creative Commons Attribution"),
-    ("cc-by-nc", "CC BY-NC"),
-    ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
-    ("cc-by-nc-nd", "CC BY-NC-ND"),
-    ("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivatives"),
-    ("cc-by-nc-sa", "CC BY-NC-SA"),
-    ("cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike"),
-    ("cc-by-nd", "CC BY-ND"),
-    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
-    ("cc-by-sa", "CC BY-SA"),
-    ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
-    ("cc0", "CC0 1.0"),
-    ("gpl", _GNU_NOTICE.format("")),
-    ("gpl-2.0", "GNU General Public License, version 2"),
-    ("gpl-2.0", "SPDX-License-Identifier: GPL-2.0"),
-    ("gpl-3.0", "GNU General Public License, version 3"),
-    ("gpl-3.0", "SPDX-License-Identifier: GPL-3.0"),
-    (
-        "isc",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with "
-        "or without fee is hereby granted, provided that the above copyright notice and this "
-        "permission notice appear in all copies.",
-    ),
-    ("lgpl", "GNU Lesser General Public License"),
-    ("lgpl", _GNU_NOTICE.format("Lesser")),
-    ("mit", "the MIT License"),
-    ("mit", "SPDX-License-Identifier: MIT"),
     (
         "mit",
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
@@ -77,8 +99,6 @@ TEMPLATES = (
         "permit persons to whom the Software is furnished to do so, subject to the following "
         "conditions:",
     ),
-    ("mpl-2.0", "Mozilla Public License 2.0"),
-    ("mpl-2.0", "Mozilla Public License Version 2.0"),
     (
         "mpl-2.0",
         "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If "
@@ -90,3 +110,37 @@ TEMPLATES = (
         "to copy, modify, publish, use, compile, sell, or distribute this software",
     ),
 )
+
+
+@cache
+def license_names() -> Wordings:
+    """The names of common public licences in their usual spellings, with and without versions."""
+    named = [*_versioned_names(), *_commons_names()]
+    named += [(label, name) for label, names in OTHER_NAMES.items() for name in names]
+    british = [(label, name.replace("License", "Licence")) for label, name in named]
+    return tuple(dict.fromkeys(named + british))
+
+
+@cache
+def whole_licenses() -> Wordings:
+    """The full texts that come with the package."""
+    stored = sorted((files(__package__) / "license_data").iterdir(), key=lambda file: file.name)
+    texts = (file for file in stored if file.name.endswith(".txt"))
+    return tuple((file.name.removesuffix(".txt"), file.read_text("utf-8")) for file in texts)
+
+
+def _versioned_names() -> Iterator[tuple[str, str]]:
+    for family, (names, versions) in FAMILIES.items():
+        yield from ((family, name) for name in names)
+        for name, lead, version in product((family, *names), VERSION_LEADS, versions):
+            yield f"{family}-{version}", name + lead + version
+            if lead.strip() or name.lower().endswith("gpl"):
+                yield f"{family}-{version}", name + lead + version.removesuffix(".0")
+
+
+def _commons_names() -> Iterator[tuple[str, str]]:
+    for terms in ((), ("nc",), ("sa",), ("nd",), ("nc", "sa"), ("nc", "nd")):
+        openings = (*ATTRIBUTIONS, "Attribution") if terms else ATTRIBUTIONS
+        for order in permutations(terms):
+            for words in product(openings, *(RESTRICTIONS[term] for term in order)):
+                yield "-".join(["cc-by", *terms]), " ".join(words)

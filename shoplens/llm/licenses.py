@@ -1,4 +1,4 @@
-"""Finding licence statements, even reworded ones, in a single pass over each text.
+"""Finding licence texts, even reworded ones, and the names of licences, with no shuffle.
 
 The words of a text stream through a suffix automaton of all templates, which gives the longest
 template match that ends at every word. Long matches that follow each other in both the text and a
@@ -7,43 +7,67 @@ template are chained, and a chain that covers enough of its template is a findin
 
 from __future__ import annotations
 
-from collections import defaultdict, deque
+import re
+from bisect import bisect_left
+from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
+from functools import lru_cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from shoplens.llm.corpus import text_bytes
-from shoplens.llm.license_texts import PHRASES, TEMPLATES
+from shoplens.llm.license_texts import NOTICES, PHRASES, Wordings, license_names, whole_licenses
 from shoplens.llm.suffix_automaton import SuffixAutomaton
 from shoplens.llm.workers import Batches, Columns, map_batches
 
 # Shorter matches are common words that meet by chance.
 MIN_MATCH_WORDS = 3
 
-# A chain bridges up to this many words of the text, such as a name and a year.
-MAX_GAP_WORDS = 12
+# A chain bridges up to this many words of the text, such as a holder's name and a year.
+MAX_GAP_WORDS = 20
 
-# A template that is not matched in full needs this many matching words, so names count only whole.
-MIN_PARTIAL_WORDS = 12
+# A part of a long licence counts from this many words on, if they fill this much of their span.
+EXCERPT_WORDS, EXCERPT_DENSITY = 200, 0.9
+
+# A name of this many words scores a quarter. No name reaches the half at which texts begin.
+TYPICAL_NAME_WORDS = 4
 
 # Lower-cases A-Z, and turns all ASCII but letters and digits into spaces.
 _WORD_BYTES = bytes(b if b > 0x7F or chr(b).isalnum() else 0x20 for b in range(256)).lower()
 
-FINDINGS_TYPE = "array<struct<label: string, start: long, stop: long, coverage: double>>"
+# The no-break space, and the spaces, dashes and quotation marks from U+2000 to U+203F.
+_TYPOGRAPHY = re.compile(rb"\xc2\xa0|\xe2\x80[\x80-\xbf]")
+
+FINDINGS_TYPE = (
+    "array<struct<label: string, start: long, stop: long, covered: long, coverage: double>>"
+)
+
+Statistics = Sequence[tuple[int, int, int]]
 
 
 class Finding(NamedTuple):
-    """A range of words in a text, and the share of its template that it covers."""
+    """A range of words in a text, how many of them match, and what share of the template that is."""
 
     label: str
     start: int
     stop: int
+    covered: int
     coverage: float
 
 
-class _Chain(NamedTuple):
+class Scan(NamedTuple):
+    """All that is found in one text."""
+
+    n_words: int
+    phrases: list[Finding]
+    texts: list[Finding]
+    mentions: list[Finding]
+    best_label: str | None
+    score: float
+
+
+class Chain(NamedTuple):
     """Matches in the order of both a text and a template."""
 
     covered: int
@@ -54,25 +78,35 @@ class _Chain(NamedTuple):
 
 def scan_licenses(
     docs: DataFrame,
-    phrases: Sequence[tuple[str, str]] = PHRASES,
-    templates: Sequence[tuple[str, str]] = TEMPLATES,
+    phrases: Wordings = PHRASES,
+    names: Wordings | None = None,
+    templates: Wordings | None = None,
     min_coverage: float = 0.6,
 ) -> DataFrame:
-    """One row per input row: ``doc_id``, ``n_words``, and the ``phrases`` and ``notices`` found.
+    """Each row's ``doc_id``, ``n_words``, three lists of findings, ``best_label`` and ``score``.
+
+    Every place of the ``phrases`` is listed. ``texts`` cover ``min_coverage`` of a template, by
+    default a whole licence or its standard notice, or are a long excerpt of one. ``mentions`` are
+    ``names`` outside those texts, since licences name each other. Of overlapping findings the one
+    with the most covered words times coverage wins, then the first by place and label. So an
+    excerpt that two licences share word for word goes to the shorter.
 
-    Both lists are given as pairs of label and wording. Every place of a phrase is reported. A
-    notice covers ``min_coverage`` of a template or more; where notices overlap, the one with the
-    most matching words wins, then the more complete one, then the first by place and label.
+    The best label is by the same rule that of a text, else of a mention, else of a phrase. A text
+    scores from one half to 1 with its coverage, and the others below one half, by their length.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, counted from 0, with A-Z
-    lower-cased. Null and empty texts have no words or findings, and long ones are read whole. Rows
-    are handled one by one, whatever their id; other columns are ignored; no rows give no rows.
+    lower-cased. For texts and mentions, typographic spaces, dashes and quotes part words too. Null
+    and empty texts have no findings, no label and score 0, and long ones are read whole. Rows are
+    handled one by one, whatever their id; other columns are ignored; no rows give no rows.
     """
-    scanner = LicenseScanner(phrases, templates, min_coverage)
+    names = license_names() if names is None else names
+    templates = whole_licenses() + NOTICES if templates is None else templates
+    settings = (tuple(phrases), tuple(names), tuple(templates), min_coverage)
+    lists = ", ".join(f"{name} {FINDINGS_TYPE}" for name in ("phrases", "texts", "mentions"))
     return map_batches(
         docs.select("doc_id", text_bytes().alias("text")),
-        partial(_scan_batches, scanner=scanner),
-        f"doc_id long, n_words long, phrases {FINDINGS_TYPE}, notices {FINDINGS_TYPE}",
+        partial(_scan_batches, settings=settings),
+        f"doc_id long, n_words long, {lists}, best_label string, score double",
     )
 
 
@@ -82,89 +116,127 @@ def license_words(text: bytes) -> list[bytes]:
 
 
 class LicenseScanner:
-    """One automaton for the phrases and the templates, which are numbered in that order."""
+    """One automaton for the phrases, the names and the templates, numbered in that order."""
 
     def __init__(
-        self,
-        phrases: Sequence[tuple[str, str]],
-        templates: Sequence[tuple[str, str]],
-        min_coverage: float,
+        self, phrases: Wordings, names: Wordings, templates: Wordings, min_coverage: float
     ) -> None:
-        wordings = [license_words(wording.encode()) for _, wording in (*phrases, *templates)]
+        entries = (*phrases, *names, *templates)
+        wordings = [license_words(wording.encode()) for _, wording in entries]
         self.automaton = SuffixAutomaton(wordings)
-        self.labels = [label for label, _ in (*phrases, *templates)]
+        self.labels = [label for label, _ in entries]
         self.sizes = [len(words) for words in wordings]
-        self.n_phrases = len(phrases)
+        self.phrases = range(len(phrases))
+        self.names = range(len(phrases), len(phrases) + len(names))
         self.shortest = min([MIN_MATCH_WORDS, *self.sizes])
         self.min_coverage = min_coverage
-
-    def scan(self, words: Sequence[bytes]) -> tuple[list[Finding], list[Finding]]:
-        """The phrases and the notices among some words."""
-        statistics = list(self.automaton.matching_statistics(words, self.shortest))
-        phrases = [
-            Finding(self.labels[phrase], stop - self.sizes[phrase], stop, 1.0)
+        enough = (min_coverage * size for size in self.sizes[self.names.stop :])
+        self.min_span = int(min([EXCERPT_WORDS, *enough]))
+
+    def scan(self, text: bytes) -> Scan:
+        """The findings in a UTF-8 text."""
+        words = plain_words = license_words(text)
+        statistics = self._statistics(words)
+        phrases = self._whole_matches(statistics, self.phrases)
+        if _TYPOGRAPHY.search(text):
+            plain_words = license_words(_TYPOGRAPHY.sub(b" ", text))
+            statistics = self._statistics(plain_words)
+        taken = bytearray(len(plain_words))
+        texts = _without_overlaps(self._covered_templates(statistics), taken)
+        mentions = _without_overlaps(self._whole_matches(statistics, self.names), taken)
+        best = min(texts or mentions or phrases, key=_demerit, default=Finding(None, 0, 0, 0, 0))
+        score = 1 + best.coverage if texts else best.covered / (best.covered + TYPICAL_NAME_WORDS)
+        return Scan(len(words), phrases, texts, mentions, best.label, score / 2)
+
+    def _statistics(self, words: Sequence[bytes]) -> Statistics:
+        """The matching statistics where they are long, or could end a phrase or a name."""
+        completed = self.automaton.completed
+        found = self.automaton.matching_statistics(words, self.shortest)
+        return [each for each in found if each[2] >= MIN_MATCH_WORDS or completed[each[1]]]
+
+    def _whole_matches(self, statistics: Statistics, wanted: range) -> list[Finding]:
+        return [
+            Finding(self.labels[entry], stop - size, stop, size, 1.0)
             for stop, state, length in statistics
-            for phrase in self.automaton.completed[state]
-            if phrase < self.n_phrases and self.sizes[phrase] <= length
-        ]
-        candidates = [
-            (chain.covered, Finding(self.labels[template], chain.start, chain.stop, coverage))
-            for template, matches in self._long_matches(statistics).items()
-            for chain in _chains(matches)
-            if (coverage := chain.covered / self.sizes[template]) >= self.min_coverage
-            and (coverage == 1 or chain.covered >= MIN_PARTIAL_WORDS)
+            for entry in self.automaton.completed[state]
+            if entry in wanted and (size := self.sizes[entry]) <= length
         ]
-        return phrases, _without_overlaps(candidates, len(words))
 
-    def _long_matches(self, statistics: Sequence[tuple[int, int, int]]) -> dict[int, list[_Chain]]:
+    def _covered_templates(self, statistics: Statistics) -> Iterator[Finding]:
+        for cluster in _clusters(statistics, self.min_span):
+            for template, matches in self._long_matches(cluster).items():
+                for covered, start, stop, _ in best_chains(matches):
+                    coverage = covered / self.sizes[template]
+                    is_excerpt = covered >= max(EXCERPT_WORDS, EXCERPT_DENSITY * (stop - start))
+                    if coverage >= self.min_coverage or is_excerpt:
+                        yield Finding(self.labels[template], start, stop, covered, coverage)
+
+    def _long_matches(self, statistics: Statistics) -> dict[int, list[Chain]]:
         """By template, the matches that the next word does not extend, as chains of one link."""
-        by_start = {}
+        stops = {}
         for stop, state, longest in statistics:
-            places = self.automaton.places(state, longest, self.shortest)
+            places = self.automaton.places(state, longest, MIN_MATCH_WORDS)
             for (template, end), length in places.items():
-                is_long = length >= min(MIN_MATCH_WORDS, self.sizes[template])
-                if is_long and template >= self.n_phrases:
-                    match = _Chain(length, stop - length, stop, end)
-                    by_start[template, match.start, end - length] = match
+                if length >= MIN_MATCH_WORDS and template >= self.names.stop:
+                    stops[template, stop - length, end - stop] = stop
         matches = defaultdict(list)
-        for (template, _, _), match in sorted(by_start.items(), key=lambda entry: entry[1].stop):
-            matches[template].append(match)
+        for (template, start, shift), stop in stops.items():
+            matches[template].append(Chain(stop - start, start, stop, stop + shift))
         return matches
 
 
-def _chains(matches: Iterable[_Chain]) -> Iterator[_Chain]:
-    """For each match of one template, in text order, the best chain that ends with it."""
-    recent: deque[_Chain] = deque()
-    for match in matches:
-        while recent and recent[0].stop < match.start - MAX_GAP_WORDS:
-            recent.popleft()
-        best = match
-        for chain in recent:
-            advance = min(match.stop - chain.stop, match.template_stop - chain.template_stop)
-            covered = chain.covered + min(match.covered, advance)
-            if advance > 0 and covered > best.covered:
-                best = match._replace(covered=covered, start=chain.start)
-        recent.append(best)
-        yield best
-
-
-def _without_overlaps(candidates: list[tuple[int, Finding]], n_words: int) -> list[Finding]:
-    """The best findings that share no word, in text order."""
-
-    def merit(candidate: tuple[int, Finding]) -> tuple:
-        covered, finding = candidate
-        return -covered, -finding.coverage, finding.start, finding.label
+def best_chains(matches: Iterable[Chain]) -> list[Chain]:
+    """For each match of one template, the chain that ends with it and covers the most words.
 
-    taken, chosen = bytearray(n_words), []
-    for _, finding in sorted(candidates, key=merit):
-        if not any(taken[finding.start : finding.stop]):
+    A match adds only the words by which it advances in both the text and the template. Of equally
+    good chains the tightest is taken.
+    """
+    chains: list[Chain] = []
+    for match in sorted(matches, key=lambda match: match.stop):
+        best = (match.covered, match.start)
+        nearest = bisect_left(chains, match.start - MAX_GAP_WORDS, key=lambda chain: chain.stop)
+        for chain in chains[nearest:]:
+            advance = min(match.stop - chain.stop, match.template_stop - chain.template_stop)
+            if advance > 0:
+                start = min(chain.start, match.start)
+                best = max(best, (chain.covered + min(match.covered, advance), start))
+        chains.append(Chain(*best, match.stop, match.template_stop))
+    return chains
+
+
+def _clusters(statistics: Statistics, min_span: int) -> Iterator[Statistics]:
+    """The runs of matches that a chain could bridge, if they span enough words for a finding."""
+    first = 0
+    for last, (stop, _, _) in enumerate(statistics):
+        following = statistics[last + 1 : last + 2]
+        if all(later - length - stop > MAX_GAP_WORDS for later, _, length in following):
+            first_stop, _, first_length = statistics[first]
+            if stop - first_stop + first_length >= min_span:
+                yield statistics[first : last + 1]
+            first = last + 1
+
+
+def _demerit(finding: Finding) -> tuple:
+    return -finding.covered * finding.coverage, finding.start, finding.label
+
+
+def _without_overlaps(candidates: Iterable[Finding], taken: bytearray) -> list[Finding]:
+    """The best findings on words that are not ``taken`` yet, in text order; they take theirs."""
+    chosen = []
+    for finding in sorted(candidates, key=_demerit):
+        if taken.find(1, finding.start, finding.stop) < 0:
             taken[finding.start : finding.stop] = b"\x01" * (finding.stop - finding.start)
             chosen.append(finding)
     return sorted(chosen, key=lambda finding: finding.start)
 
 
-def _scan_batches(batches: Batches, scanner: LicenseScanner) -> Iterator[Columns]:
+@lru_cache(maxsize=1)
+def _worker_scanner(settings: tuple) -> LicenseScanner:
+    return LicenseScanner(*settings)
+
+
+def _scan_batches(batches: Batches, settings: tuple) -> Iterator[Columns]:
     for batch in batches:
-        texts = (license_words(text.as_py()) for text in batch["text"])
-        results = zip(*((len(words), *scanner.scan(words)) for words in texts))
-        yield {"doc_id": batch["doc_id"], **dict(zip(("n_words", "phrases", "notices"), results))}
+        scanner = _worker_scanner(settings)
+        scans = (scanner.scan(text.as_py()) for text in batch["text"])
+        yield {"doc_id": batch["doc_id"], **dict(zip(Scan._fields, zip(*scans)))}

@@ -48,7 +48,7 @@ TRIAL_SECRET = "for trial runs only"
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth id, the five other vectors with the highest integer inner product."""
     vectors = search.quantize(read_table(spark, data_dir, "embeddings"))
-    return search.top_k(search.build_index(vectors), vectors.where("vec_id % 50 = 0"), k=5)
+    return search.top_k(search.build_index(vectors, max_k=5), vectors.where("vec_id % 50 = 0"), k=5)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +100,7 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The licence phrases in each document, all its labels, and the best coverage among them."""
+    """The licence phrases in each document, all its labels, and the best supported one."""
     return licenses.scan_licenses(read_table(spark, data_dir, "documents")).selectExpr(
         "doc_id",
         "n_words",
@@ -108,8 +108,9 @@ def license_findings(spark: SparkSession, data_dir: str) -> DataFrame:
         "array_min(phrases.start) AS first_word",
         "array_max(phrases.start) AS last_word",
         f"{_listed('phrases.label')} AS base_labels",
-        f"{_listed('concat(phrases.label, notices.label)')} AS labels",
-        "zeroifnull(array_max(concat(phrases.coverage, notices.coverage))) AS score",
+        f"{_listed('concat(phrases.label, texts.label, mentions.label)')} AS labels",
+        "score",
+        "best_label",
     )
 
 
@@ -179,5 +180,11 @@ def pseudonym_secret(spark: SparkSession) -> str:
     return secret or TRIAL_SECRET
 
 
+def require_secret(spark: SparkSession) -> None:
+    """Refuse a session that would fall back on the public secret."""
+    if not spark.conf.get(SECRET_SETTING, None):
+        raise ValueError(f"Set {SECRET_SETTING}, or anyone could undo the pseudonyms")
+
+
 def _listed(labels: str) -> str:
     return f"array_join(array_sort(array_distinct({labels})), ',')"

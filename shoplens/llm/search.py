@@ -7,6 +7,10 @@ vector is keyed by its nearest pivot and its distance from it, which sorts it in
 The triangle inequality bounds how close to a query anything in an annulus can be. A query expands
 through the annuli in the order of these bounds, and stops where they pass its k-th best distance.
 Vectors without cluster structure prune little; the search is then a blocked scan, and still exact.
+
+Neighbouring annuli are packed into *blocks* of equal size, and the queries that visit a block are
+dealt into *tiles* of that size too. A task meets one tile with one block, so its input grows with
+neither table, and each vector that is copied to it serves a whole block's worth of products.
 """
 
 from __future__ import annotations
@@ -14,8 +18,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
-from itertools import groupby
-from math import isqrt
+from itertools import groupby, pairwise
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
@@ -23,9 +27,12 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoplens.functions.frames import stack
+from shoplens.functions.joins import lookup
 from shoplens.llm import arrays
 from shoplens.llm.corpus import store
 from shoplens.llm.workers import Batches, Columns, map_batches, numbers
+from shoplens.session import shuffle_partitions
 from shoplens.sources.scratch import keeps_only_result
 
 # These two bound what is sent to every task: the pivots, and one directory entry per annulus.
@@ -44,8 +51,11 @@ ROUNDING_SLACK = 1e-6
 EXACT_IN_DOUBLES = 2.0**52
 LONG_LIMIT = 2**63 - 1
 
-QUERIES_AT_ONCE = 256
+# The most components in a block, and the most scores or visits that a task holds at a time.
+MAX_BLOCK_CELLS = 1 << 22
+CELLS_AT_ONCE = 1 << 20
 
+MEETING_ORDER = ("block", "tile", "is_query")
 HIT_SCHEMA = "query_id long, vec_id long, score long"
 
 
@@ -57,9 +67,9 @@ class Sphere:
     radius: float
     pivots: np.ndarray
 
-    def lift(self, vectors: pa.Array) -> np.ndarray:
+    def lift(self, vectors: np.ndarray) -> np.ndarray:
         """Indexed vectors, all scaled alike and raised to the sphere by the added coordinate."""
-        scaled = _matrix(vectors, self.dimensions) / self.radius
+        scaled = vectors / self.radius
         height = np.sqrt(np.maximum(1 - np.square(scaled).sum(axis=1), 0))
         return np.column_stack([scaled, height])
 
@@ -76,17 +86,16 @@ class Directory:
     sizes: np.ndarray
     inner: np.ndarray
     outer: np.ndarray
-    first_blocks: np.ndarray  # with the end of the last annulus' blocks after them
 
 
 @dataclass(frozen=True)
 class PivotIndex:
-    """The stored vectors, each with the ``block`` of its annulus, and how to find the blocks."""
+    """The stored vectors, packed, each with a ``place`` within its annulus' range of places."""
 
     rows: DataFrame
     sphere: Broadcast[Sphere]
     directory: Broadcast[Directory]
-    block_rows: int
+    max_k: int
 
 
 def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
@@ -103,76 +112,113 @@ def quantize(embeddings: DataFrame, scale: int = 256) -> DataFrame:
     return store(vectors.groupBy("vec_id").agg(F.max("vector").alias("vector")))
 
 
-def build_index(
-    vectors: DataFrame, sample_rows: int = 10_000, block_rows: int = 2048
-) -> PivotIndex:
-    """Index every row of unique ``vec_id`` and integer ``vector``, as ``quantize`` gives them.
+def build_index(vectors: DataFrame, max_k: int = 100, sample_rows: int = 10_000) -> PivotIndex:
+    """Index rows of unique ``vec_id`` and integer ``vector``, as ``quantize`` gives them.
 
-    The pivots are fitted on at most ``sample_rows`` vectors, which affects speed but no result. An
-    annulus is split by id into blocks of about ``block_rows``, even if its vectors are all equal.
+    Equal vectors are represented by their ``max_k`` + 1 smallest ids, since no other can be among
+    anyone's best ``max_k``. The pivots are fitted on at most ``sample_rows`` vectors, which affects
+    speed but no result.
     """
-    context = vectors.sparkSession.sparkContext
-    n_rows, dimensions, radius = vectors.selectExpr(
-        "count(*)",
-        "greatest(max(size(vector)), 1)",
-        "greatest(sqrt(max(aggregate(vector, 0D, (total, x) -> total + double(x) * x))), 1D)",
-    ).first()
+    spark = vectors.sparkSession
+    n_rows, dimensions, radius = _extent(vectors)
     ticket = F.pmod(F.xxhash64("vec_id"), F.lit(max(n_rows, 1)))
     sample = vectors.where(ticket < sample_rows).orderBy("vec_id").limit(sample_rows).toArrow()
     pole = Sphere(dimensions, radius, np.eye(1, dimensions + 1, dimensions))
-    points = np.vstack([pole.lift(sample["vector"].combine_chunks()), pole.pivots])
-    pivots = _fit_pivots(points, min(isqrt(n_rows) // 4 + 1, MAX_PIVOTS))
-    sphere = context.broadcast(Sphere(dimensions, radius, pivots))
-
-    schema = "vec_id long, vector array<long>, annulus long, distance double"
-    placed = store(map_batches(vectors, partial(_place, sphere=sphere), schema))
+    lifted = pole.lift(_matrix(sample["vector"].combine_chunks(), dimensions))
+    pivots = _fit_pivots(np.vstack([lifted, pole.pivots]), min(isqrt(n_rows) // 4 + 1, MAX_PIVOTS))
+    sphere = spark.sparkContext.broadcast(Sphere(dimensions, radius, pivots))
+
+    schema = "vec_id long, vector binary, annulus long, distance double"
+    copy = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
+    placed = map_batches(vectors, partial(_place, sphere=sphere), schema).withColumn("copy", copy)
+    placed = store(placed.where(F.col("copy") <= max_k + 1))
     annuli = placed.groupBy("annulus").agg(F.count("*"), F.min("distance"), F.max("distance"))
-    listed = annuli.toArrow().sort_by("annulus")
-    keys, sizes, inner, outer = (column.to_numpy() for column in listed.columns)
-    first_blocks = arrays.offsets_of(-(-sizes // block_rows))
-    directory = context.broadcast(Directory(keys, sizes, inner, outer, first_blocks))
+    listed = Directory(*(column.to_numpy() for column in annuli.toArrow().sort_by("annulus")))
 
-    blocks = pa.table({"annulus": keys, "first": first_blocks[:-1], "end": first_blocks[1:]})
-    rows = placed.join(F.broadcast(vectors.sparkSession.createDataFrame(blocks)), "annulus")
-    block = "first + pmod(xxhash64(vec_id), end - first) AS block"
-    return PivotIndex(rows.selectExpr(block, "vec_id", "vector"), sphere, directory, block_rows)
+    firsts = arrays.offsets_of(listed.sizes)[:-1]
+    ranges = pa.table({"annulus": listed.keys, "first": firsts, "size": listed.sizes})
+    rows = placed.join(F.broadcast(spark.createDataFrame(ranges)), "annulus")
+    rows = rows.selectExpr("first + pmod(xxhash64(vec_id), size) AS place", "vec_id", "vector")
+    return PivotIndex(rows, sphere, spark.sparkContext.broadcast(listed), max_k)
 
 
 @keeps_only_result
-def top_k(index: PivotIndex, queries: DataFrame, k: int = 5, skip_own: bool = True) -> DataFrame:
+def top_k(
+    index: PivotIndex,
+    queries: DataFrame,
+    k: int = 5,
+    skip_own: bool = True,
+    block_rows: int | None = None,
+) -> DataFrame:
     """Each query's ``k`` highest inner products: ``query_id``, ``rank``, ``vec_id``, ``score``.
 
     ``queries`` has unique ``vec_id`` and ``vector``, and may be of any size. With ``skip_own`` a
     query never finds the row of its own id. Ties go to the smaller id, and with fewer than ``k``
     candidates all are returned, so an empty table gives no rows. Shorter vectors count as padded
     with zeros, and a score beyond the range of a long as the nearest end of it.
+
+    ``block_rows`` only affects how the work is spread. By default blocks are as large as memory
+    allows while every shuffle partition still gets a tile.
     """
-    spark = queries.sparkSession
-    members = index.rows.selectExpr("*", "false AS is_query", "bigint(NULL) AS to_beat")
+    if not 0 < k <= index.max_k:
+        raise ValueError(f"This index serves k from 1 to {index.max_k}")
+    spark, dimensions = queries.sparkSession, index.sphere.value.dimensions
+    n_rows, (n_queries, _, radius) = int(index.directory.value.sizes.sum()), _extent(queries)
+    even_share = isqrt(n_rows * n_queries // shuffle_partitions(spark))
+    block_rows = block_rows or max(min(even_share, MAX_BLOCK_CELLS // dimensions), k + 1)
+    members = index.rows.selectExpr(f"place DIV {block_rows} AS block", "vec_id", "vector")
+    visit = partial(
+        _visit, sphere=index.sphere, directory=index.directory, block_rows=block_rows, radius=radius
+    )
+    scan = partial(_scan, dimensions=dimensions, k=k, skip_own=skip_own)
     ranking = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     best = spark.createDataFrame([], f"{HIT_SCHEMA}, rank int").limit(0)
-    reached, reach = 0, max(index.block_rows, k + 1)
-    while reached < index.directory.value.sizes.sum():
+    for step in _steps(ceil(n_rows / block_rows)):
         kth = best.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "score AS to_beat")
         visits = map_batches(
             queries.select("vec_id", "vector").join(kth, "vec_id", "left"),
-            partial(_visit, sphere=index.sphere, directory=index.directory, rows=(reached, reach)),
-            "block long, vec_id long, vector array<long>, to_beat long",
-        )
-        # Blocks that no query visits in this step are not shuffled.
-        visited = members.join(store(visits.select("block").distinct()), "block", "left_semi")
-        meetings = visited.unionByName(visits.withColumn("is_query", F.lit(True)))
-        hits = map_batches(
-            meetings.repartition("block").sortWithinPartitions("block", "is_query", "vec_id"),
-            partial(_scan, dimensions=index.sphere.value.dimensions, k=k, skip_own=skip_own),
-            HIT_SCHEMA,
+            partial(visit, step=step),
+            "block long, vec_id long, vector binary, to_beat long",
         )
+        hits = map_batches(meetings(members, visits, block_rows), scan, HIT_SCHEMA)
         ranked = hits.union(best.drop("rank")).withColumn("rank", F.row_number().over(ranking))
         best = store(ranked.where(F.col("rank") <= k))
-        reached, reach = reach, reach * EXPANSION
     return best.select("query_id", "rank", "vec_id", "score")
 
 
+def meetings(members: DataFrame, visits: DataFrame, tile_rows: int) -> DataFrame:
+    """For each ``block`` and ``tile`` of its visitors in turn: its members, and then the tile.
+
+    Blocks that no query visits are not shuffled.
+    """
+    tilings = store(visits.groupBy("block").agg(F.ceil(F.count("*") / tile_rows).alias("n_tiles")))
+    hosts = members.join(tilings, "block").selectExpr(
+        "*", "explode(sequence(0, n_tiles - 1)) AS tile", "false AS is_query"
+    )
+    guests = lookup(visits, tilings, "block").selectExpr(
+        "*", "pmod(xxhash64(vec_id), n_tiles) AS tile", "true AS is_query"
+    )
+    together = stack([hosts, guests]).drop("n_tiles").repartition("block", "tile")
+    return together.sortWithinPartitions(*MEETING_ORDER, "vec_id")
+
+
+def _extent(vectors: DataFrame) -> tuple[int, int, float]:
+    """The number of vectors, and their greatest size and length."""
+    return vectors.selectExpr(
+        "count(*)",
+        "greatest(max(size(vector)), 1)",
+        "greatest(sqrt(max(aggregate(vector, 0D, (total, x) -> total + double(x) * x))), 1D)",
+    ).first()
+
+
+def _steps(n_blocks: int) -> Iterator[slice]:
+    """Ever longer parts of a query's sorted list of blocks; the first only sets a score to beat."""
+    ends = [n_blocks]
+    while ends[-1] > isqrt(EXPANSION):
+        ends.append(ceil(ends[-1] / EXPANSION))
+    return (slice(start, stop) for start, stop in pairwise([0, *reversed(ends)]) if stop)
+
+
 def _fit_pivots(points: np.ndarray, n_pivots: int) -> np.ndarray:
     """Spherical k-means, started from evenly spaced points."""
     pivots = np.unique(points[np.linspace(0, len(points) - 1, n_pivots).astype(int)], axis=0)
@@ -186,12 +232,13 @@ def _fit_pivots(points: np.ndarray, n_pivots: int) -> np.ndarray:
 
 def _place(batches: Batches, sphere: Broadcast[Sphere]) -> Iterator[Columns]:
     for batch in batches:
-        distances = sphere.value.distances(sphere.value.lift(batch["vector"]))
+        vectors = _matrix(batch["vector"], sphere.value.dimensions)
+        distances = sphere.value.distances(sphere.value.lift(vectors))
         pivots, nearest = distances.argmin(axis=1), distances.min(axis=1)
         rings = np.minimum(nearest / 2 * ANNULI_PER_PIVOT, ANNULI_PER_PIVOT - 1).astype(np.int64)
         yield {
             "vec_id": batch["vec_id"],
-            "vector": batch["vector"],
+            "vector": _packed(vectors, sphere.value.radius),
             "annulus": pivots * ANNULI_PER_PIVOT + rings,
             "distance": nearest,
         }
@@ -201,39 +248,45 @@ def _visit(
     batches: Batches,
     sphere: Broadcast[Sphere],
     directory: Broadcast[Directory],
-    rows: tuple[int, int],
+    block_rows: int,
+    radius: float,
+    step: slice,
 ) -> Iterator[Columns]:
-    """Send each query to its next annuli: those that begin within ``rows`` of its sorted list."""
-    first_blocks = directory.value.first_blocks
-    for batch in batches:
-        vectors = _matrix(batch["vector"], sphere.value.dimensions).astype(float)
-        for row, to_beat in enumerate(batch["to_beat"].to_pylist()):
-            promising = open_annuli(vectors[row], to_beat, sphere.value, directory.value)
-            rows_before = arrays.offsets_of(directory.value.sizes[promising])[:-1]
-            due = promising[slice(*np.searchsorted(rows_before, rows))]
-            blocks = arrays.ranges(first_blocks[due], first_blocks[due + 1])
-            for start in range(0, len(blocks), QUERIES_AT_ONCE):
-                some = blocks[start : start + QUERIES_AT_ONCE]
-                copies = batch.take(np.full(len(some), row))
-                yield {"block": some, **dict(zip(copies.schema.names, copies.columns))}
-
-
-def open_annuli(
+    """Send each query to one step's part of its open blocks, sorted by their nearest annulus."""
+    ends = np.cumsum(directory.value.sizes)
+    starts = np.arange(0, ends[-1], block_rows)
+    firsts = np.searchsorted(ends, starts, "right")
+    lasts = np.searchsorted(ends[:-1], starts + block_rows)
+    at_once = ceil(CELLS_AT_ONCE / len(starts[step]) / sphere.value.dimensions)
+    for batch in _cut(batches, at_once):
+        vectors, due = _matrix(batch["vector"], sphere.value.dimensions), []
+        for query, to_beat in zip(vectors.astype(float), batch["to_beat"].to_pylist()):
+            bounds = annulus_bounds(query, to_beat, sphere.value, directory.value)
+            bounds = np.minimum(np.minimum.reduceat(bounds, firsts), bounds[lasts])
+            due.append(np.argsort(bounds, kind="stable")[: np.isfinite(bounds).sum()][step])
+        rows = np.repeat(np.arange(batch.num_rows), list(map(len, due)))
+        yield {
+            "block": np.concatenate(due),
+            "vector": _packed(vectors, radius).take(rows),
+            **{name: batch[name].take(rows) for name in ("vec_id", "to_beat")},
+        }
+
+
+def annulus_bounds(
     query: np.ndarray, to_beat: int | None, sphere: Sphere, directory: Directory
 ) -> np.ndarray:
-    """The annuli in which a vector could reach the score ``to_beat``, the most promising first.
+    """How near to a query each annulus can be; infinite where it cannot reach ``to_beat``.
 
     Every step must find the same order, so this avoids matrix routines, which round by machine.
     """
     norm = np.sqrt(np.square(query).sum())
     if not norm:
-        return np.arange(len(directory.keys))
+        return np.zeros(len(directory.keys))
     cosines = (sphere.pivots[:, :-1] * (query / norm)).sum(axis=1)
     to_pivot = _chord(cosines)[directory.keys // ANNULI_PER_PIVOT]
     bounds = np.maximum(to_pivot - directory.outer, directory.inner - to_pivot)
     limit = np.inf if to_beat is None else _chord(to_beat / norm / sphere.radius)
-    promising = np.flatnonzero(bounds <= limit + ROUNDING_SLACK)
-    return promising[np.argsort(bounds[promising], kind="stable")]
+    return np.where(bounds <= limit + ROUNDING_SLACK, bounds, np.inf)
 
 
 def _scan(batches: Batches, dimensions: int, k: int, skip_own: bool) -> Iterator[Columns]:
@@ -241,20 +294,24 @@ def _scan(batches: Batches, dimensions: int, k: int, skip_own: bool) -> Iterator
     pieces = (
         batch[start:stop]
         for batch in batches
-        for start, stop in zip(*arrays.runs(*numbers(batch, "block", "is_query")))
+        for start, stop in zip(*arrays.runs(*numbers(batch, *MEETING_ORDER)))
     )
-    for (_, is_query), group in groupby(pieces, _block_and_role):
+    held = None
+    for (block, _, is_query), group in groupby(pieces, _meeting_and_role):
         if not is_query:
-            members = pa.concat_batches(list(group))
-            continue
-        ids, vectors = members["vec_id"].to_numpy(), _matrix(members["vector"], dimensions)
-        for piece in group:
-            for start in range(0, piece.num_rows, QUERIES_AT_ONCE):
-                yield _best_hits(piece[start : start + QUERIES_AT_ONCE], ids, vectors, k, skip_own)
+            held, members = block, pa.concat_batches(list(group))
+            ids, vectors = members["vec_id"].to_numpy(), _unpacked(members["vector"], dimensions)
+        elif block == held:
+            for queries in _cut(group, max(CELLS_AT_ONCE // len(ids), dimensions)):
+                yield _best_hits(queries, ids, vectors, k, skip_own)
+
+
+def _cut(batches: Batches, n_rows: int) -> Batches:
+    return (batch[at : at + n_rows] for batch in batches for at in range(0, len(batch), n_rows))
 
 
-def _block_and_role(piece: pa.RecordBatch) -> tuple[int, bool]:
-    return piece["block"][0].as_py(), piece["is_query"][0].as_py()
+def _meeting_and_role(piece: pa.RecordBatch) -> list:
+    return [piece[name][0].as_py() for name in MEETING_ORDER]
 
 
 def _best_hits(
@@ -262,7 +319,7 @@ def _best_hits(
 ) -> Columns:
     """The best ``k`` of a block for each query; ids ascend, so the first maximum wins a tie."""
     query_ids = queries["vec_id"].to_numpy()
-    scores = _inner_products(_matrix(queries["vector"], vectors.shape[1]), vectors)
+    scores = _inner_products(_unpacked(queries["vector"], vectors.shape[1]), vectors)
     taken = -LONG_LIMIT - 1
     if skip_own:
         scores[query_ids[:, None] == ids] = taken
@@ -294,5 +351,17 @@ def _matrix(vectors: pa.Array, dimensions: int) -> np.ndarray:
     return matrix[:, :dimensions]
 
 
+def _packed(vectors: np.ndarray, radius: float) -> pa.Array:
+    """Vectors of at most that length as bytes, in the narrowest integers that are sure to do."""
+    width = next((width for width in (1, 2, 4) if radius < 2 ** (8 * width - 1)), 8)
+    offsets = np.arange(len(vectors) + 1) * vectors.shape[1] * width
+    return arrays.binary_array(vectors.astype(f"<i{width}").ravel(), offsets)
+
+
+def _unpacked(packed: pa.Array, dimensions: int) -> np.ndarray:
+    data, offsets = arrays.flat_bytes(packed)
+    return data.view(f"<i{offsets[1] // dimensions}").reshape(-1, dimensions)
+
+
 def _chord(cosines: np.ndarray | float) -> np.ndarray:
     return np.sqrt(np.maximum(2 - 2 * cosines, 0))

@@ -1,24 +1,32 @@
 import re
+import textwrap
+from itertools import combinations, pairwise
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from shoplens.llm import queries
-from shoplens.llm.license_texts import PHRASES, TEMPLATES
-from shoplens.llm.licenses import LicenseScanner, license_words, scan_licenses
+from shoplens.llm import licenses, queries
+from shoplens.llm.license_texts import NOTICES, PHRASES, license_names, whole_licenses
+from shoplens.llm.licenses import Chain, LicenseScanner, license_words, scan_licenses
 from shoplens.llm.suffix_automaton import SuffixAutomaton
 from tests.comparison import rows_of
 from tests.llm.made_up_corpus import documents, prose, stored_rows
 
-SCANNER = LicenseScanner(PHRASES, TEMPLATES, 0.6)
-MIT_NOTICE = max((wording for label, wording in TEMPLATES if label == "mit"), key=len)
+WHOLE = dict(whole_licenses())
+SCANNER = LicenseScanner(PHRASES, license_names(), whole_licenses() + NOTICES, 0.6)
+MIT_NOTICE = dict(NOTICES)["mit"]
 
 few_words = st.lists(st.sampled_from([b"a", b"b", b"c"]), min_size=1, max_size=9)
 
 
+def scan(text):
+    return SCANNER.scan(text.encode())
+
+
 def notices(text):
-    return SCANNER.scan(license_words(text.encode()))[1]
+    found = scan(text)
+    return found.texts + found.mentions
 
 
 def ends_of(stretch, templates):
@@ -43,16 +51,80 @@ def test_matching_statistics_and_phrases_match_brute_force(templates, words):
     assert [(stop, automaton.ends[state], length) for stop, state, length in found] == expected
 
     phrases = [(str(n), b" ".join(template).decode()) for n, template in enumerate(templates)]
-    places, _ = LicenseScanner(phrases, [], 1).scan(words)
+    places = LicenseScanner(phrases, [], [], 1).scan(b" ".join(words)).phrases
     assert sorted((int(place.label), place.stop) for place in places) == [
         (n, stop) for n, template in enumerate(templates) for _, stop in ends_of(template, [words])
     ]
 
 
 def test_every_template_is_found_whole_under_its_own_label():
-    for label, wording in TEMPLATES:
+    for label, wording in license_names() + whole_licenses() + NOTICES:
         size = len(license_words(wording.encode()))
-        assert notices(f"{prose(1, 9)} {wording} {prose(2, 9)}") == [(label, 9, 9 + size, 1)]
+        assert notices(f"{prose(1, 9)} {wording} {prose(2, 9)}") == [(label, 9, 9 + size, size, 1)]
+
+
+@pytest.mark.parametrize("label", WHOLE)
+def test_a_rewrapped_licence_with_another_holder_keeps_its_label(label):
+    holder = "Made-Up Widgets Incorporated of Nowhere and its many friends"
+    changed = re.sub("COPYRIGHT HOLDERS?|THE AUTHOR|Free Software Foundation", holder, WHOLE[label])
+    comment = textwrap.fill(re.sub(r'"(\w+)"', r"“\1”", changed), 50, subsequent_indent=" * ")
+    found = scan(f"Copyright 2020 {holder}. All rights reserved.\n{comment}")
+    assert [text.label for text in found.texts + found.mentions] == [found.best_label] == [label]
+    assert found.score > 0.95
+
+
+@pytest.mark.parametrize(
+    ("wording", "label"),
+    [
+        ("Creative Commons Attribution Non-Commercial 4.0", "cc-by-nc"),
+        ("Creative Commons Attribution – NonCommercial – ShareAlike", "cc-by-nc-sa"),
+        ("Creative Commons Attribution-Noncommercial-No Derivative Works 3.0", "cc-by-nc-nd"),
+        ("creative commons attribution share alike", "cc-by-sa"),
+        ("CC\u00a0BY\u2011NC", "cc-by-nc"),
+        ("https://creativecommons.org/licenses/by-nc-sa/4.0/", "cc-by-nc-sa"),
+        ("GNU Library General Public Licence, version 2", "lgpl-2.0"),
+        ("LGPLv2.1", "lgpl-2.1"),
+        ("SPDX-License-Identifier: AGPL-3.0-or-later", "agpl-3.0"),
+    ],
+)
+def test_spellings_keep_their_restrictions_and_versions(wording, label):
+    assert [found.label for found in notices(f"See {wording} here")] == [label]
+
+
+def test_scores_rise_from_a_stray_phrase_to_a_whole_licence():
+    name, excerpt = "the GNU General Public License, version 3", WHOLE["gpl-3.0"][500:3500]
+    texts = ["nothing", "please send it cc by monday", name, excerpt, WHOLE["gpl-3.0"]]
+    labels, scores = zip(*(scan(text)[-2:] for text in texts))
+    assert labels == (None, "cc-by", "gpl-3.0", "gpl-3.0", "gpl-3.0")
+    assert scores == (0, 1 / 6, 5 / 18, pytest.approx(0.54, abs=0.01), 1)
+
+
+def test_licences_in_a_row_are_all_found_and_ties_go_to_the_first():
+    labels = ["bsd-2-clause", "bsd-3-clause", "mit", "mit", "lgpl-3.0", "gpl-3.0"]
+    assert [found.label for found in notices("\n".join(map(WHOLE.get, labels)))] == labels
+    assert scan("MIT License or ISC License").best_label == "mit"
+    twins = LicenseScanner([], [], [("later", MIT_NOTICE), ("earlier", MIT_NOTICE)], 0.6)
+    assert [found.label for found in twins.scan(MIT_NOTICE.encode()).texts] == ["earlier"]
+
+
+@settings(deadline=None, max_examples=300)
+@given(st.lists(st.tuples(st.integers(3, 40), st.integers(0, 90), st.integers(0, 90)), max_size=7))
+def test_chains_cover_as_much_as_the_best_of_all_selections(places):
+    matches = [Chain(size, at, at + size, to + size) for size, at, to in places]
+    matches.sort(key=lambda match: match.stop)
+
+    def covered(selection):
+        total = selection[0].covered
+        for before, match in pairwise(selection):
+            advance = min(match.stop - before.stop, match.template_stop - before.template_stop)
+            if advance <= 0 or match.start - before.stop > licenses.MAX_GAP_WORDS:
+                return 0
+            total += min(advance, match.covered)
+        return total
+
+    for end, chain in enumerate(licenses.best_chains(matches)):
+        selections = (some for n in range(end + 1) for some in combinations(matches[:end], n))
+        assert chain.covered == max(covered([*some, matches[end]]) for some in selections)
 
 
 def test_a_name_is_found_within_the_opening_of_a_longer_notice():
@@ -60,7 +132,7 @@ def test_a_name_is_found_within_the_opening_of_a_longer_notice():
         "Licensed under the Apache License, Version 2.0.",
         "Licensed under the Apache License, Version 2.0. The end.",
     ):
-        assert notices(text) == [("apache-2.0", 3, 8, 1)]
+        assert notices(text) == [("apache-2.0", 3, 8, 5, 1)]
 
 
 def test_a_reworded_notice_is_chained_across_its_gaps():
@@ -82,12 +154,12 @@ def test_odd_documents(spark):
     long_text = f"{prose(1, 100_000)} ALL rights\nreserved"
     rows = [(0, None), (1, ""), (2, "écc by cc_by cc byé"), (3, long_text)]
     found = scan_licenses(documents(spark, [*rows, *[(None, "CC BY-SA, cc by")] * 2]))
-    assert rows_of(found.selectExpr("doc_id", "n_words", "phrases.start", "notices.label")) == [
+    assert rows_of(found.selectExpr("doc_id", "n_words", "phrases.start", "mentions.label")) == [
         (0, 0, [], []),
         (1, 0, [], []),
-        (2, 6, [2], []),
+        (2, 6, [2], ["cc-by"]),
         (3, 100_003, [100_000], []),
-        *[(None, 5, [0, 3], ["cc-by-sa"])] * 2,
+        *[(None, 5, [0, 3], ["cc-by-sa", "cc-by"])] * 2,
     ]
     assert scan_licenses(documents(spark, [])).collect() == []
 

@@ -36,24 +36,36 @@ def clustered(n_rows):
 def test_clustered_vectors_are_searched_exactly_and_most_are_never_visited(spark):
     rows = clustered(1500)
     vectors = search.quantize(table(spark, rows, SCHEMA))
-    index = search.build_index(vectors, sample_rows=300, block_rows=20)
-    found = rows_of(search.top_k(index, vectors.where("vec_id % 50 = 0")))
+    index = search.build_index(vectors, sample_rows=300)
+    found = rows_of(search.top_k(index, vectors.where("vec_id % 50 = 0"), block_rows=20))
     assert found == brute_force(rows, lambda key: key % 50 == 0, 5)
 
     query, fifth_score = np.floor(256 * np.array(rows[0][1])), found[4][3]
     directory = index.directory.value
-    still_open = search.open_annuli(query, fifth_score, index.sphere.value, directory)
+    still_open = search.annulus_bounds(query, fifth_score, index.sphere.value, directory) < np.inf
     assert directory.sizes.sum() == len(rows)
     assert directory.sizes[still_open].sum() < len(rows) / 3
 
 
-def test_a_vector_repeated_many_times_is_split_and_ties_go_to_the_smaller_id(shuffling_spark):
-    rows = [(key, vector if key % 3 else [0.5] * 8) for key, vector in clustered(600)]
+@pytest.mark.parametrize("block_rows", [1, 40])
+def test_repeated_and_zero_vectors_shrink_and_ties_go_to_the_smaller_id(shuffling_spark, block_rows):
+    usual = {0: [0.5] * 8, 1: [0.0] * 8}
+    rows = [(key, usual.get(key % 3, vector)) for key, vector in clustered(300)]
     vectors = search.quantize(table(shuffling_spark, rows, SCHEMA))
-    index = search.build_index(vectors, block_rows=40)
-    assert max(size for _, size in index.rows.groupBy("block").count().collect()) < 80
-    found = search.top_k(index, vectors.where("vec_id % 50 = 0"))
-    assert rows_of(found) == brute_force(rows, lambda key: key % 50 == 0, 5)
+    index = search.build_index(vectors, max_k=5)
+    assert index.rows.count() == 100 + 6 + 6
+    found = search.top_k(index, vectors.where("vec_id % 2 = 0"), block_rows=block_rows)
+    assert rows_of(found) == brute_force(rows, lambda key: key % 2 == 0, 5)
+    with pytest.raises(ValueError, match="1 to 5"):
+        search.top_k(index, vectors, k=6)
+
+
+def test_the_visitors_of_one_block_are_dealt_into_tiles(spark):
+    members = spark.range(100).selectExpr("id DIV 50 AS block", "id AS vec_id")
+    visits = spark.range(5000).selectExpr("0L AS block", "id AS vec_id")
+    sizes = search.meetings(members, visits, 50).groupBy("block", "tile").count().collect()
+    assert {row.block for row in sizes} == {0} and len(sizes) == 100
+    assert max(row["count"] for row in sizes) < 3 * 50
 
 
 def test_odd_vectors(spark):
