@@ -8,16 +8,17 @@ words, at a fixed cost for every switch of language.
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import cache, partial
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.functions.expressions import quoted
 from shoplens.llm import arrays
 from shoplens.llm.corpus import doc_key, whole_text
 from shoplens.llm.words import IDEOGRAPHS, Words, major_categories, split_words
@@ -82,7 +83,10 @@ WRONG_SCRIPT_SCORE = -1000.0
 SWITCH_PENALTY = 12.0
 
 # Bytes of text times languages that a task labels at a time.
-TRELLIS_BUDGET = 16 << 20
+TRELLIS_BUDGET = 6 << 20
+
+# The Viterbi algorithm takes at most this many words of a text in a row.
+LANE_WORDS = 256
 
 RESULT_TYPE = (
     "struct<lang: string, score: double, n_words: long, "
@@ -142,18 +146,26 @@ def identify_languages(
     Only the text is looked at, and all of it. Null texts, texts without a letter and a model
     without languages give ``und``, score 0 and no spans. An empty table gives no rows.
     """
-    found = _language_of(docs.sparkSession, model, switch_penalty)
+    found = _language_of(docs.sparkSession, model, switch_penalty)(whole_text())
     return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.3) -> DataFrame:
-    """The rows, as they are, whose text has a letter and reaches ``min_score``.
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.3, languages: Sequence[str] = ()
+) -> DataFrame:
+    """The rows whose text has a letter, reaches ``min_score``, and is in any given ``languages``.
 
-    The default lets an even mix of up to three known languages pass. A model without languages has
-    no ground to reject any text that has a letter.
+    They keep their columns, but ``lang``, if they have it, becomes the prediction. The default
+    score lets an even mix of up to three known languages pass. A model without languages has no
+    ground to reject any text that has a letter.
     """
-    found = _language_of(docs.sparkSession, model, SWITCH_PENALTY)
-    return docs.where((found.n_words > 0) & (found.score >= (min_score if model.languages else 0)))
+    # Marked so, the prediction is made once, and not again for the filter below it.
+    found = _language_of(docs.sparkSession, model, SWITCH_PENALTY).asNondeterministic()
+    rows = docs.select(F.struct("*").alias("row"), found(whole_text()).alias("found"))
+    rows = rows.where(f"found.n_words > 0 AND found.score >= {min_score if model.languages else 0}")
+    wanted = rows.where(F.col("found.lang").isin(list(languages))) if languages else rows
+    sources = (f"{'found' if name == 'lang' else 'row'}.{quoted(name)}" for name in docs.columns)
+    return wanted.select(*sources)
 
 
 def label_texts(texts: Sequence[str], model: LanguageModel, switch_penalty: float) -> pa.Array:
@@ -196,34 +208,55 @@ def label_texts(texts: Sequence[str], model: LanguageModel, switch_penalty: floa
 def viterbi(scores: np.ndarray, n_words: np.ndarray, switch_penalty: float) -> np.ndarray:
     """The labels with the highest total score less the penalties, for texts laid end to end.
 
-    All texts advance together, a word at a time. They are taken longest first, so that those
-    still running are always the leading ones.
+    On a tie a word keeps the language of the next, or else takes the first.
+    """
+
+    def advance(lag: np.ndarray, words: np.ndarray) -> np.ndarray:
+        lag = np.minimum(lag, switch_penalty) - scores.take(words, axis=0)
+        return lag - np.minimum.reduce(lag, axis=1, keepdims=True)
+
+    # How far the best path that ends in each language lags behind the best of all; last word first.
+    lags = _unrolled(advance, np.zeros(scores.shape[1], scores.dtype), n_words)[::-1]
+    leaders, worth_staying = lags.argmin(axis=1), lags <= switch_penalty
+
+    def retreat(following: np.ndarray, words: np.ndarray) -> np.ndarray:
+        stays = (following >= 0) & worth_staying[words, following]
+        return np.where(stays, following, leaders[words])
+
+    return _unrolled(retreat, np.array(-1), n_words[::-1])[::-1]
+
+
+def _unrolled(
+    step: Callable[[np.ndarray, np.ndarray], np.ndarray], start: np.ndarray, n_words: np.ndarray
+) -> np.ndarray:
+    """The state at every word, where ``step`` takes the states before some words to theirs.
+
+    Texts are cut into lanes, which all advance together, a word at a time. At first each lane
+    begins as if it were a text. It is run again until it begins as the one before it ends, which
+    is mostly at once, because best paths soon forget where they came from.
     """
-    longest_first = np.argsort(-n_words, kind="stable")
-    firsts = arrays.offsets_of(n_words)[longest_first]
-    steps = np.arange(n_words.max(initial=0))
-    n_running = np.searchsorted(-n_words[longest_first], -steps).tolist()
-
-    # How far the best path that ends in each language lags behind the best path of all.
-    lags = np.empty_like(scores)
-    lag = np.zeros((len(firsts), scores.shape[1]), scores.dtype)
-    for step, running in enumerate(n_running):
-        words = firsts[:running] + step
-        lag = np.minimum(lag[:running], switch_penalty) - scores.take(words, axis=0)
-        lag -= np.minimum.reduce(lag, axis=1, keepdims=True)
-        lags[words] = lag
-
-    labels = lags.argmin(axis=1)
-    worth_staying = lags <= switch_penalty
-    for step in range(len(n_running) - 1, 0, -1):
-        words = firsts[: n_running[step]] + (step - 1)
-        following = labels[words + 1]
-        stays = worth_staying[words, following]
-        labels[words[stays]] = following[stays]
-    return labels
-
-
-def _language_of(spark: SparkSession, model: LanguageModel, switch_penalty: float) -> Column:
+    n_lanes = -(-n_words // LANE_WORDS)
+    done = LANE_WORDS * arrays.ranges(np.zeros_like(n_lanes), n_lanes)
+    firsts = np.repeat(arrays.offsets_of(n_words)[:-1], n_lanes) + done
+    sizes = np.minimum(np.repeat(n_words, n_lanes) - done, LANE_WORDS)
+    states = np.empty((n_words.sum(), *start.shape), start.dtype)
+    entries = np.repeat(start[None], len(firsts), axis=0)
+    due, sequels = np.arange(len(firsts)), np.flatnonzero(done)
+    while len(due):
+        # With the longest lanes first, those still running are always the leading ones.
+        due = due[np.argsort(-sizes[due], kind="stable")]
+        state, words = entries[due], firsts[due]
+        for running in np.searchsorted(-sizes[due], -np.arange(sizes[due[0]])).tolist():
+            words = words[:running]
+            states[words] = state = step(state[:running], words)
+            words += 1
+        handed = states[firsts[sequels] - 1]
+        due = np.unique(sequels[np.nonzero(handed != entries[sequels])[0]])
+        entries[sequels] = handed
+    return states
+
+
+def _language_of(spark: SparkSession, model: LanguageModel, switch_penalty: float) -> Callable:
     prepare_workers(spark)
     shared = spark.sparkContext.broadcast(model)
     max_bytes = TRELLIS_BUDGET // max(len(model.languages), 1)
@@ -234,7 +267,7 @@ def _language_of(spark: SparkSession, model: LanguageModel, switch_penalty: floa
         parts = (texts[cut].to_pylist() for cut in size_cuts(texts, max_bytes))
         return pa.concat_arrays([label_texts(part, shared.value, switch_penalty) for part in parts])
 
-    return language_of(whole_text())
+    return language_of
 
 
 def _count_features(batches: Batches, n_languages: int) -> Iterator[Columns]:

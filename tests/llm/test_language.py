@@ -1,5 +1,9 @@
+import math
+import re
+import time
 import zlib
-from itertools import pairwise, product
+from collections import Counter
+from itertools import groupby, pairwise, product
 
 import numpy as np
 import pytest
@@ -23,7 +27,9 @@ def label(model, *texts):
     return language.label_texts(texts, model, language.SWITCH_PENALTY).to_pylist()
 
 
-def test_viterbi_finds_the_best_of_all_labellings():
+@pytest.mark.parametrize("lane_words", [1, 2, language.LANE_WORDS])
+def test_viterbi_finds_the_best_of_all_labellings(monkeypatch, lane_words):
+    monkeypatch.setattr(language, "LANE_WORDS", lane_words)
     chance = np.random.default_rng(0)
     n_words = chance.integers(0, 7, size=60)
     scores = chance.normal(0, 2, (n_words.sum(), 3)).astype(np.float32)
@@ -40,6 +46,69 @@ def test_viterbi_finds_the_best_of_all_labellings():
         assert total(own, path) == pytest.approx(best, abs=1e-4)
 
 
+def test_one_long_text_takes_about_as_long_as_many_short_ones():
+    scores = -np.random.default_rng(0).exponential([1, 3, 3, 3], (600_000, 4)).astype(np.float32)
+
+    def seconds(n_texts):
+        started = time.process_time()
+        language.viterbi(scores, np.full(n_texts, len(scores) // n_texts), 12.0)
+        return time.process_time() - started
+
+    assert min(seconds(1), seconds(1)) < 3 * seconds(1000)
+
+
+def test_ties_go_to_the_first_language_by_name(model):
+    north, east = "kalsko vintor " * 5, "домари кожила " * 5
+    assert [found["lang"] for found in label(model, north + east, east + north)] == ["east"] * 2
+    assert language.viterbi(np.zeros((3, 2)), np.array([3]), 1.0).tolist() == [0, 0, 0]
+
+
+def test_the_query_equals_plain_naive_bayes_and_viterbi(spark, tmp_path):
+    names = ["north", "south"]
+    rows = [(key, prose(key, 30, names[key % 2]), names[key % 2]) for key in range(12)]
+    rows += [(20 + n, f"{prose(n, n, 'south')} {prose(-n, 9 - n)} Xy", None) for n in range(9)]
+    rows += [(40, "rima dal", None), (41, "ka", None)]
+    table(spark, rows, LABELLED).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def features(word):
+        """The letters alone, with the one before and with both neighbours; then the word."""
+        padded = f" {word} "
+        around = [(padded[at], padded[at - 1], padded[at + 1]) for at in range(1, len(word) + 1)]
+        return [letters[:size] for letters in around for size in (1, 2, 3)] + [word]
+
+    seen = {name: Counter() for name in names}
+    for key, text, name in rows:
+        if name and zlib.crc32(str(key).encode()) % 4 != 2:
+            seen[name].update(feature for word in text.split() for feature in features(word))
+
+    def word_scores(word):
+        totals = np.zeros(2)
+        for feature in features(word):
+            shares = np.array([seen[name][feature] / seen[name].total() for name in names])
+            smoothed = 0.9 * shares + 0.1 * (shares.sum() + 2**-18) / 3
+            totals += np.log(smoothed) / (1 if feature == word else 3)
+        return np.maximum(totals - totals.max(), -8)
+
+    def predict(text):
+        scored = [(len(word), word_scores(word)) for word in re.findall(r"\w+", text.lower())]
+        paths = [(0, []), (0, [])]
+        for _, scores in scored:
+            options = [[paths[own], (paths[1 - own][0] - 12, paths[1 - own][1])] for own in (0, 1)]
+            best = map(max, options)
+            paths = [(total + scores[own], [*path, own]) for own, (total, path) in enumerate(best)]
+        letters, credit, n_spans = [0, 0], [0, 0], 0
+        for own, span in groupby(zip(max(paths)[1], scored), key=lambda pair: pair[0]):
+            sizes, evidence = map(sum, zip(*(word for _, word in span)))
+            letters[own] += sizes
+            credit[own] += sizes / (1 + math.exp(evidence[1 - own] - evidence[own]))
+            n_spans += 1
+        winner = letters.index(max(letters))
+        return names[winner], pytest.approx(credit[winner] / sum(letters), abs=1e-4), n_spans
+
+    found = queries.document_languages(spark, str(tmp_path)).drop("held_out")
+    assert rows_of(found) == [(key, *predict(text)) for key, text, _ in rows]
+
+
 def test_mixed_text_is_split_into_spans(model):
     parts = [prose(1, 30, "south"), prose(2, 90, "north"), prose(3, 20, "east")]
     text = ". ".join(parts)
