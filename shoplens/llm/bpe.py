@@ -14,6 +14,7 @@ import sys
 from dataclasses import dataclass, field
 from functools import cache, lru_cache
 from hashlib import sha256
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +45,7 @@ ENCODE_BYTES = 1 << 20
 DECODE_IDS = 1 << 18
 
 ID_BYTES = 4
+MAX_CHARACTER_BYTES = 4
 
 
 @dataclass(frozen=True)
@@ -69,27 +71,49 @@ class BatchCodec:
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """The list of ids of each text."""
-        cuts = size_cuts(texts, ENCODE_BYTES)
-        return pa.concat_arrays([self._encode_texts(texts[cut]) for cut in cuts])
+        data, offsets = arrays.flat_bytes(texts)
+        packed, ends = bytearray(), np.zeros_like(offsets)
+        for edges in self._slices(data, offsets):
+            release_memory()
+            pieces = arrays.binary_array(data, edges).dictionary_encode()
+            encoded = self._encode_distinct(pieces.dictionary).take(pieces.indices)
+            ids, id_offsets = arrays.flat_bytes(encoded)
+            packed += ids.data
+            ends += id_offsets[np.searchsorted(edges[:-1], offsets)]
+        return pa.ListArray.from_arrays(ends // ID_BYTES, np.frombuffer(packed, "<i4"))
 
     def decode(self, id_lists: pa.Array) -> pa.Array:
         """The text of each list of ids."""
-        sizes = id_lists.value_lengths().fill_null(0).to_numpy()
-        texts = [pa.array([], pa.string())]
-        for cut in map(slice, *arrays.runs(arrays.offsets_of(sizes)[:-1] // DECODE_IDS)):
-            decoded = arrays.binary_array(*self._decoder.decode(*arrays.flat_lists(id_lists[cut])))
-            texts.append(pa.array([text.decode(errors="replace") for text in decoded.to_pylist()]))
-        return pa.concat_arrays(texts)
-
-    def _encode_texts(self, texts: pa.Array) -> pa.Array:
-        release_memory()
-        data, offsets = arrays.flat_bytes(texts)
-        edges = self._piece_edges(data, offsets)
-        pieces = arrays.binary_array(data, edges).dictionary_encode()
-        encoded = self._encode_distinct(pieces.dictionary).take(pieces.indices)
-        ids, id_offsets = arrays.flat_bytes(encoded)
-        text_offsets = id_offsets[np.searchsorted(edges, offsets)] // ID_BYTES
-        return pa.ListArray.from_arrays(text_offsets, ids.view("<i4"))
+        ids, offsets = arrays.flat_lists(id_lists)
+        content, ends = bytearray(), np.zeros_like(offsets)
+        for start in range(0, len(ids), DECODE_IDS):
+            some = ids[start : start + DECODE_IDS]
+            data, data_ends = self._decoder.decode(some, np.clip(offsets - start, 0, len(some)))
+            content += data.data
+            ends += data_ends
+        texts = (content[start:stop] for start, stop in pairwise(ends.tolist()))
+        return pa.array([text.decode(errors="replace") for text in texts], pa.string())
+
+    def _slices(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """The edges of the pieces, for a bounded number of bytes at a time, even within a text.
+
+        An edge depends on nothing before the last one, and on at most two characters and an added
+        token after it. So those near the end of a slice are left to the next.
+        """
+        unsure = 2 * MAX_CHARACTER_BYTES + max(map(len, self._added), default=0)
+        start, size = 0, ENCODE_BYTES
+        while start < len(data):
+            stop = min(start + size, len(data))
+            while stop < len(data) and data[stop] & 0xC0 == 0x80:
+                stop += 1
+            walls = np.unique(np.clip(offsets, start, stop)) - start
+            edges = start + self._piece_edges(data[start:stop], walls)
+            edges = edges if stop == len(data) else edges[edges <= stop - unsure]
+            if len(edges) > 1:
+                yield edges
+                start, size = edges[-1], ENCODE_BYTES
+            else:
+                size *= 2
 
     def _encode_distinct(self, pieces: pa.Array) -> pa.Array:
         """The packed ids of distinct pieces, which then come first among the known ones."""

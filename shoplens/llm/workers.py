@@ -27,7 +27,7 @@ Batches = Iterable[pa.RecordBatch]
 Columns = Mapping[str, Any]
 
 # Texts grow many times over as arrays of words and hashes, so they arrive in small batches.
-BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
+BATCH_SETTINGS = {"spark.sql.execution.arrow.maxBytesPerBatch": "4m"}
 
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = threading.Lock()

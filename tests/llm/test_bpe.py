@@ -54,6 +54,17 @@ def test_characters_from_all_over_unicode_and_very_long_pieces(codec, library):
     assert codec.encode(pa.array(texts)).to_pylist() == library_ids(library, texts)
 
 
+@settings(deadline=None, max_examples=150)
+@given(st.lists(st.lists(awkward_text, max_size=6).map("".join), max_size=3), st.integers(1, 40))
+def test_slices_within_a_text_change_no_ids(codec, library, texts, size):
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(bpe, "ENCODE_BYTES", size)
+        patch.setattr(bpe, "DECODE_IDS", size)
+        ids = codec.encode(pa.array(texts, pa.string()))
+        assert ids.to_pylist() == library_ids(library, texts)
+        assert codec.decode(ids).to_pylist() == texts
+
+
 def test_forgetting_pieces_changes_no_ids(codec, library, monkeypatch):
     monkeypatch.setattr(bpe, "KNOWN_PIECE_BYTES", 500)
     monkeypatch.setattr(bpe, "ENCODE_BYTES", 300)
