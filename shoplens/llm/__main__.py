@@ -2,15 +2,24 @@
 
 import sys
 
+from pyspark.sql import DataFrame, SparkSession
+
 from shoplens.cli import main
 from shoplens.llm import queries
 
+
+def pseudonymized_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every text with pseudonyms for its personal data, keyed by the session's secret."""
+    queries.require_secret(spark)
+    return queries.pseudonymized_documents(spark, data_dir)
+
+
 COMMANDS = (
     queries.nearest_embeddings,
     queries.document_languages,
     queries.repeated_strings,
     queries.url_verdicts,
-    queries.pseudonymized_documents,
+    pseudonymized_documents,
     queries.near_duplicate_groups,
     queries.license_findings,
     queries.repeated_chunks,

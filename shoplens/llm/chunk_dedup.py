@@ -2,7 +2,8 @@
 
 Texts are cut wherever a gear rolling hash has a local minimum. A cut depends only on the bytes
 around it, so a passage falls into the same chunks wherever it stands, and an insertion changes only
-the chunks next to it. Only the chunks' digests are shuffled.
+the chunks next to it. Chunks are matched by their digests alone; the texts are shuffled once, to
+meet the ranges that they lose.
 """
 
 from __future__ import annotations

@@ -74,15 +74,24 @@ def near_duplicates(
 def drop_near_duplicates(
     docs: DataFrame, shingle_words: int = SHINGLE_WORDS, radius: int = RADIUS
 ) -> DataFrame:
-    """Keep exactly one row, with all its columns, of each group's first document."""
-    firsts = near_duplicates(docs, shingle_words, radius).where("is_first")
+    """Keep exactly one row, with all its columns, of each group's first document.
+
+    Only the keys of the documents that go or repeat are joined to the texts, and only the rows of
+    those that repeat are sorted.
+    """
+    members = near_duplicates(docs, shingle_words, radius).where("component_size > 1")
+    listed = members.groupBy("doc_id", "doc_key", "is_first").count()
+    listed = store(listed.where("NOT is_first OR count > 1"))
+    kept, repeated = without_documents(docs, listed), listed.where("is_first")
+    if repeated.isEmpty():
+        return kept
     keys = ["doc_key", "doc_order"]
     rows = keyed(docs, doc_order(), F.struct("*").alias("row"))
-    kept = rows.join(firsts.select("doc_key", doc_order()), keys, "left_semi")
+    copies = rows.join(store(repeated.select("doc_key", doc_order())), keys, "left_semi")
     # Rows that repeat an id and its text can still differ elsewhere, which then decides.
-    rest = F.to_json(F.col("row").dropFields("text"))
-    numbered = kept.withColumn("copy", F.row_number().over(Window.partitionBy(keys).orderBy(rest)))
-    return numbered.where("copy = 1").select(*(f"row.{quoted(name)}" for name in docs.columns))
+    ranking = Window.partitionBy(keys).orderBy(F.to_json(F.col("row").dropFields("text")))
+    firsts = copies.withColumn("copy", F.row_number().over(ranking)).where("copy = 1")
+    return kept.union(firsts.select(*(f"row.{quoted(name)}" for name in docs.columns)))
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
