@@ -7,17 +7,27 @@ repeated rows in the second, long texts are read whole, and no documents give no
 
 from __future__ import annotations
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.cli import main
 from shoplens.llm import decontamination, language, pii, simhash
 from shoplens.llm.corpus import read_table
-from shoplens.llm.queries import default_tokenizer, pseudonym_secret
+from shoplens.llm.queries import default_tokenizer, pseudonym_secret, require_secret
 from shoplens.sources.scratch import keeps_only_result
 
+# The languages to keep, separated by commas. Without it, all that are known stay.
+LANGUAGES_SETTING = "spark.shoplens.languages"
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without letters, or in none of the languages that the labelled ones teach."""
-    return language.keep_identified(docs, language.train_language_model(docs))
+    """Set ``lang`` to the prediction, and drop texts without letters or in no wanted language.
+
+    The known languages are those that the labelled documents teach.
+    """
+    wanted = spark.conf.get(LANGUAGES_SETTING, "").replace(",", " ").split()
+    return language.keep_identified(docs, language.train_language_model(docs), languages=wanted)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,10 +46,11 @@ def pseudonymize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every row's ``token_ids``, none for a null text, and whether they decode to the text."""
+    """Every row's ``lang``, its ``token_ids``, none for a null text, and if they decode to it."""
     tokens = default_tokenizer(spark).round_trip("text")
-    return docs.select("doc_id", "text", tokens.alias("tokens")).selectExpr(
+    return docs.select("doc_id", "lang", "text", tokens.alias("tokens")).selectExpr(
         "doc_id",
+        "lang",
         "bigint(size(tokens.ids)) AS n_tokens",
         "tokens.ids AS token_ids",
         "tokens.decoded = ifnull(text, '') AS lossless",
@@ -63,3 +74,13 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for stage in filters:
         docs = keeps_only_result(stage)(spark, docs, sf_dir)
     return last(spark, docs, sf_dir)
+
+
+def prepare_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn a folder's documents into training tokens; this needs a secret for the pseudonyms."""
+    require_secret(spark)
+    return run(spark, data_dir)
+
+
+if __name__ == "__main__":
+    sys.exit(main(functions=[prepare_corpus]))
