@@ -1,10 +1,11 @@
 import pytest
 
 import corpus_pipeline
+from shoplens.llm.__main__ import pseudonymized_documents
 from shoplens.llm.queries import default_tokenizer
 from shoplens.sources import filesystem
-from shoplens.sources.scratch import shared_folder
-from tests.comparison import rows_of
+from shoplens.sources.scratch import materialize, shared_folder
+from tests.comparison import plan_of, rows_of
 from tests.llm.made_up_corpus import prose, table
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
@@ -51,3 +52,36 @@ def test_each_stage_on_nulls_and_on_no_rows(spark, corpus_dir, name):
     assert len(result.collect()) == {"language_id": 0, "simhash_near_dedup": 1}.get(name, 3)
     assert name == "bpe" or result.dtypes == docs.dtypes
     assert stage(spark, docs.limit(0), corpus_dir).collect() == []
+
+
+def test_predictions_replace_labels_and_only_wanted_languages_stay(spark, corpus_dir):
+    names = ("north", "south")
+    rows = [(key, prose(key, 60, names[key % 2]), names[key % 2], None, 0) for key in range(8)]
+    rows += [(8, prose(8, 30, "south"), "north", None, 0), (9, prose(9, 30, "south"), None, None, 0)]
+    session = spark.newSession()
+    session.conf.set(corpus_pipeline.LANGUAGES_SETTING, "south, east")
+    kept = corpus_pipeline.keep_known_languages(session, table(session, rows, SCHEMA), corpus_dir)
+    assert plan_of(kept).count("ArrowEvalPython") == 1
+    assert rows_of(kept, "doc_id", "lang") == [(key, "south") for key in (1, 3, 5, 7, 8, 9)]
+
+
+def test_each_stage_reads_very_long_texts_to_their_end(spark, corpus_dir):
+    body, other = prose("long", 150_000), prose("other", 150_000)
+    # The address is made up for the test.
+    texts = [f"{body} kim@mail.example.com", f"{body} more", f"{other} {QUESTION}"]
+    texts.append(f"{prose(1, 2000)} {'αβγ δεζ ' * 150_000}")
+    rows = [(key, text, "north" if key < 3 else None, "web", 0) for key, text in enumerate(texts)]
+    docs, kept = table(spark, rows, SCHEMA), []
+    for _, stage in corpus_pipeline.STAGES:
+        docs = materialize(stage(spark, docs, corpus_dir))
+        kept.append([key for (key,) in rows_of(docs, "doc_id")])
+    assert kept == [[0, 1, 2], [0, 2], [0], [0], [0]]
+    [(lang, text)] = docs.select("lang", default_tokenizer(spark).decode("token_ids")).collect()
+    assert lang == "north" and text.startswith(body) and "kim@" not in text
+    assert len(text) == len(texts[0])
+
+
+def test_the_commands_refuse_the_public_secret(spark, corpus_dir):
+    for command in (corpus_pipeline.prepare_corpus, pseudonymized_documents):
+        with pytest.raises(ValueError, match="pseudonym.secret"):
+            command(spark, corpus_dir)
