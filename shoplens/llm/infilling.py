@@ -130,7 +130,7 @@ def restored(text: str = "text", form: str = "form", sentinels: Sentinels = SENT
 
 
 def locate_cuts(texts: pa.Array, one_draw: pa.Array, other_draw: pa.Array) -> pa.Array:
-    """Per text its tokens, and the bytes of prefix and middle for the boundaries that were drawn."""
+    """Per text its tokens, and the bytes of prefix and middle for the drawn boundaries."""
     data, offsets = flat_bytes(texts)
     index = fit_rank_index(token_boundaries(data, offsets))
     text_ranks = index.rank(offsets)

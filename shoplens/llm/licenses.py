@@ -47,7 +47,7 @@ Statistics = Sequence[tuple[int, int, int]]
 
 
 class Finding(NamedTuple):
-    """A range of words in a text, how many of them match, and what share of the template that is."""
+    """A range of words in a text, how many of them match, and their share of the template."""
 
     label: str
     start: int

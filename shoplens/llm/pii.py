@@ -32,7 +32,7 @@ SLACK = 70
 def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
     """One row per input row: ``doc_id``, the ``text`` with pseudonyms, and the ``kinds`` replaced.
 
-    It replaces e-mail addresses, access keys, IBANs and payment cards, and in between them US social
+    It replaces e-mail addresses, access keys, IBANs and payment cards, and between them US social
     security numbers, phone numbers, IP addresses and dates. Of overlapping values in either group,
     the first wins. Numbers with a wrong checksum or range, and dates that do not exist, stay.
 

@@ -194,9 +194,8 @@ def _ipv6(key: str) -> str:
 def _date_layouts() -> tuple[str, ...]:
     names = "|".join(dict.fromkeys([*MONTHS, "Sept", *(month[:3] for month in MONTHS)]))
     month, day = rf"(?=[A-Za-z]++\.?,?[ -]\d)(?i:{names})\.?", r"\d\d?(?:st|nd|rd|th)?"
-    numeric = "|".join(
-        rf"\d{{4}}{mark}\d\d?{mark}\d\d?|\d\d?{mark}\d\d?{mark}\d{{4}}" for mark in ("-", "/", r"\.")
-    )
+    orders = ((r"\d{4}", r"\d\d?", r"\d\d?"), (r"\d\d?", r"\d\d?", r"\d{4}"))
+    numeric = "|".join(mark.join(fields) for mark in ("-", "/", r"\.") for fields in orders)
     return rf"(?=\d)(?:{numeric}|{day}[ -]{month},?[ -]\d{{4}})", rf"{month} {day},? \d{{4}}"
 
 
@@ -209,8 +208,8 @@ def _with_date(body: str) -> str:
     short_names = f"array{tuple(month[:3].lower() for month in MONTHS)}"
     year, month, day = (f"fields[instr(roles, '{role}') - 1]" for role in "ymd")
     by_name = f"string(array_position({short_names}, lower(left({month}, 3))))"
-    numbers = (year, f"if({month} < 'A', {month}, {by_name})", f"regexp_extract({day}, '[0-9]*', 0)")
-    as_day = f"try_cast(concat_ws('-', {', '.join(numbers)}) AS date)"
+    month, day = f"if({month} < 'A', {month}, {by_name})", f"regexp_extract({day}, '[0-9]*', 0)"
+    as_day = f"try_cast(concat_ws('-', {year}, {month}, {day}) AS date)"
     orders = (
         "CASE WHEN value RLIKE '^[0-9]{4}' THEN array('ymd')"
         " WHEN contains(value, '.') THEN array('dmy', 'mdy') ELSE array('mdy', 'dmy') END"
@@ -233,13 +232,13 @@ def _date(key: str) -> str:
         era = f"struct(DATE'{first}' AS first, {high} AS high, {n_days // high} AS low)"
         eras.append(f"WHEN year(reading.day) <= {last_year} THEN {era}")
     is_padded = r"startswith(field, '0') OR NOT value RLIKE r'(?<!\d)\d(?!\d)| '"
-    number = f"format_string(if({is_padded}, '%02d', '%d'), if(role = 'm', month(moved), day(moved)))"
+    number = "if(role = 'm', month(moved), day(moved))"
     name = f"left(array{MONTHS}[month(moved) - 1], if(field RLIKE '(?i)^(...|sept)$', 3, 9))"
     cased = "CASE field WHEN upper(field) THEN upper(name) WHEN lower(field) THEN lower(name)"
     ending = "if(day(moved) DIV 10 = 1, 0, least(day(moved) % 10, 4))"
     written = (
         "CASE WHEN role = 'y' THEN format_string('%04d', year(moved))"
-        f" WHEN field RLIKE '[0-9]$' THEN {number}"
+        f" WHEN field RLIKE '[0-9]$' THEN format_string(if({is_padded}, '%02d', '%d'), {number})"
         f" WHEN role = 'm' THEN {let(f'{cased} ELSE name END', name=name)}"
         f" ELSE concat(string(day(moved)), array('th', 'st', 'nd', 'rd', 'th')[{ending}]) END"
     )
@@ -265,7 +264,9 @@ CERTAIN_KINDS = (
         _email,
     ),
     Kind("key", (f"{HEX}{{32,}}+",), _hex_key, "value RLIKE '[0-9]' AND value RLIKE '[A-Fa-f]'"),
-    Kind("key", (f"(?:{KEY_PREFIX})[0-9A-Za-z]{{16,}}+",), partial(_after_prefix, prefix=KEY_PREFIX)),
+    Kind(
+        "key", (f"(?:{KEY_PREFIX})[0-9A-Za-z]{{16,}}+",), partial(_after_prefix, prefix=KEY_PREFIX)
+    ),
     Kind(
         "iban",
         (_iban_layout(), r"[A-Z]{2}\d\d[0-9A-Z]{11,30}"),
@@ -310,7 +311,8 @@ LIKELY_KINDS = (
         "ip",
         (rf"{HEX}{{4}}(?:::?{HEX}{{1,4}}){{1,7}}(?:::)?(?!\.\d)",),
         _ipv6,
-        f"value RLIKE '[0-9]' AND regexp_count(value, '::') = int(regexp_count(value, '{HEX}+') < 8)",
+        "value RLIKE '[0-9]'"
+        f" AND regexp_count(value, '::') = int(regexp_count(value, '{HEX}+') < 8)",
     ),
     Kind("date", _date_layouts(), _date, _with_date("reading IS NOT NULL")),
 )

@@ -10,7 +10,8 @@ WITH pieces AS (
 ), counts AS (
     SELECT lang, words, count(*) AS f
     FROM (
-        SELECT lang, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+        SELECT lang,
+               unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
         FROM (SELECT *, unnest([1, 2, 3, 4]) AS size FROM pieces)
     )
     GROUP BY lang, words

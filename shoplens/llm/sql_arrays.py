@@ -7,7 +7,7 @@ RUNNING_BLOCK = 64
 
 
 def let(body: str, **definitions: str) -> str:
-    """SQL that evaluates each definition once, in order, and ``body`` with them under their names."""
+    """SQL that evaluates each definition once, in order, and then ``body`` with their names."""
     for name, definition in reversed(definitions.items()):
         body = f"transform(array({definition}), {name} -> {body})[0]"
     return body

@@ -5,10 +5,14 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable, Sequence
 
+import duckdb
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.definitions import sql_definition
+
 SYLLABLES = {
     "north": ["kal", "sko", "vin", "tor", "bjø", "hus", "fje", "gri", "dal", "ska"],
     "south": ["ma", "lo", "que", "ri", "ña", "pe", "cia", "mo", "za", "bu"],
@@ -18,7 +22,8 @@ SYLLABLES = {
 # Names that the operators give to columns of their own.
 CLASHING_NAMES = (
     "doc_key doc_order row count start stop score rank found new old value kinds label root "
-    "fingerprint tokens spans vector host path rule verdict window gram item_id words copy"
+    "fingerprint tokens spans vector host path rule verdict window gram item_id words copy "
+    "lines line hash position keep n_lines form cuts prefix phrase key bound"
 ).split()
 
 
@@ -45,3 +50,11 @@ def stored_rows(data_dir: str, name: str, *columns: str) -> list[tuple]:
     """Columns of a table in a folder, read without Spark."""
     stored = pq.read_table(f"{data_dir}/{name}.parquet")
     return list(zip(*(stored[column].to_pylist() for column in columns)))
+
+
+def by_sql(query: str, documents_path: str) -> pa.Table:
+    """What the plain SQL of a query gives for the documents in some Parquet files."""
+    with duckdb.connect() as connection:
+        columns = "doc_id, text, lang"
+        connection.execute(f"CREATE VIEW documents AS SELECT {columns} FROM '{documents_path}'")
+        return connection.sql(sql_definition(query)).to_arrow_table()

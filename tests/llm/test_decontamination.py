@@ -100,7 +100,7 @@ def test_short_items_and_scripts_without_spaces(spark):
     thai, kana = "เมืองหลวงของประเทศไทยคืออะไร", "にほんでいちばんたかいやまはなんですか"
     items = [thai, kana, "中国的首都是哪里", "Who wrote Hamlet?", "Define entropy", "ねこがすき"]
     quoting = [f"คำถาม{thai}ตอบ", f"さて{kana}と", "请问中国的首都是哪里呢", "So, who wrote Hamlet, then?"]
-    clean = ["ประเทศของเราคืออะไรเมืองนี้หลวงพ่อ", "we define entropy as follows", "who wrote it, Hamlet?"]
+    clean = ["ประเทศของเราคืออะไรเมืองนี้หลวงพ่อ", "we define entropy so", "who wrote it, Hamlet?"]
     docs = documents(spark, enumerate(items + quoting + clean))
     found = decontamination.benchmark_matches(docs, table(spark, enumerate(items), ITEMS))
     assert rows_of(found, "doc_id", "item_id", "coverage") == [(n, n % 6, 1) for n in range(10)]

@@ -10,6 +10,7 @@ from tests.llm.made_up_corpus import prose, table
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long"
 QUESTION = prose("question", 25)
+MISLABELLED = {8: "north", 9: None}
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +58,7 @@ def test_each_stage_on_nulls_and_on_no_rows(spark, corpus_dir, name):
 def test_predictions_replace_labels_and_only_wanted_languages_stay(spark, corpus_dir):
     names = ("north", "south")
     rows = [(key, prose(key, 60, names[key % 2]), names[key % 2], None, 0) for key in range(8)]
-    rows += [(8, prose(8, 30, "south"), "north", None, 0), (9, prose(9, 30, "south"), None, None, 0)]
+    rows += [(key, prose(key, 30, "south"), lang, None, 0) for key, lang in MISLABELLED.items()]
     session = spark.newSession()
     session.conf.set(corpus_pipeline.LANGUAGES_SETTING, "south, east")
     kept = corpus_pipeline.keep_known_languages(session, table(session, rows, SCHEMA), corpus_dir)

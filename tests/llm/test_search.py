@@ -48,7 +48,7 @@ def test_clustered_vectors_are_searched_exactly_and_most_are_never_visited(spark
 
 
 @pytest.mark.parametrize("block_rows", [1, 40])
-def test_repeated_and_zero_vectors_shrink_and_ties_go_to_the_smaller_id(shuffling_spark, block_rows):
+def test_repeated_and_zero_vectors_shrink_and_ties_go_by_id(shuffling_spark, block_rows):
     usual = {0: [0.5] * 8, 1: [0.0] * 8}
     rows = [(key, usual.get(key % 3, vector)) for key, vector in clustered(300)]
     vectors = search.quantize(table(shuffling_spark, rows, SCHEMA))

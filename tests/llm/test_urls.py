@@ -1,11 +1,14 @@
 import math
-from collections import Counter
+import re
+from collections import Counter, defaultdict
+from statistics import fmean, pvariance
 
 import pytest
+from xxhash import xxh64_intdigest
 
 from shoplens.llm import queries, urls
 from shoplens.llm.urls import ALLOW, BLOCK, UrlRule
-from tests.comparison import plan_of, rows_of
+from tests.comparison import assert_rows, plan_of, rows_of
 from tests.llm.made_up_corpus import prose, stored_rows, table
 
 SCHEMA = "page_id long, url string"
@@ -120,3 +123,53 @@ def test_the_query_judges_every_page_and_its_model_agrees_with_the_rules(spark,
     agrees = [(row.block_probability > 0.5) == (row.verdict == BLOCK) for row in found if row.rule]
     assert sum(agrees) > 0.85 * len(agrees)
     assert {row.verdict for row in found if not row.rule} == {ALLOW, BLOCK}
+
+
+def test_the_query_equals_plain_python_at_its_own_settings(spark, shop_dir):
+    pages = dict(stored_rows(shop_dir, "pages", "page_id", "url"))
+
+    def ruled(url):
+        host, slash, path = re.split("[?#]", url.partition("://")[2])[0].partition("/")
+        host, path = host.lower(), slash + path
+        fitting = [
+            (rule.host + rule.path, rule.verdict)
+            for rule in queries.URL_RULES
+            if f".{host}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        return host, path, *max(fitting, key=lambda rule: len(rule[0]), default=(None, None))
+
+    def grams(url):
+        marked = f"\x02\x02\x02\x02{url.lower()}\x03"
+        return [[marked[end - n : end + 1] for n in range(5)] for end in range(4, len(marked))]
+
+    seen, held_out = {ALLOW: Counter(), BLOCK: Counter()}, {ALLOW: [], BLOCK: []}
+    for url in set(pages.values()):
+        if (verdict := ruled(url)[3]) and xxh64_intdigest(url.encode(), 42) % 4:
+            seen[verdict].update(gram for endings in grams(url) for gram in endings)
+        elif verdict:
+            held_out[verdict].append(url)
+    followers = defaultdict(Counter)
+    for verdict, counts in seen.items():
+        for gram, count in counts.items():
+            if seen[ALLOW][gram] + seen[BLOCK][gram] > 1:
+                followers[verdict, gram[:-1]][gram] = count
+
+    def log_chance(endings, verdict):
+        chance = 1 / 128
+        for gram in endings:
+            if known := followers[verdict, gram[:-1]]:
+                chance = (known[gram] + len(known) * chance) / (known.total() + len(known))
+        return math.log(chance)
+
+    def score(url):
+        return fmean(log_chance(each, BLOCK) - log_chance(each, ALLOW) for each in grams(url))
+
+    allowed, blocked = ([score(url) for url in held_out[verdict]] for verdict in (ALLOW, BLOCK))
+    slope = (fmean(blocked) - fmean(allowed)) / (fmean(map(pvariance, (allowed, blocked))) + 1e-3)
+    expected = []
+    for key, url in sorted(pages.items()):
+        *parts, verdict = ruled(url)
+        chance = 1 / (1 + math.exp(slope * ((fmean(allowed) + fmean(blocked)) / 2 - score(url))))
+        verdict = verdict or (BLOCK if chance > 0.5 else ALLOW)
+        expected.append((key, *parts, verdict, score(url), chance))
+    assert_rows(queries.url_verdicts(spark, shop_dir), *expected)
