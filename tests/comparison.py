@@ -8,6 +8,7 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pytest import approx
 
 from tests.made_up_shop import STORED_SCHEMAS
 
@@ -60,6 +61,11 @@ def rows_of(frame: DataFrame, *columns: str) -> list[tuple]:
     return sorted(map(tuple, chosen.collect()), key=lambda row: [(v is None, v) for v in row])
 
 
+def assert_rows(frame: DataFrame, *expected: tuple) -> None:
+    """Exactly these rows in sorted order, with doubles equal to six digits."""
+    assert rows_of(frame) == list(map(approx, expected))
+
+
 def column_of(frame: DataFrame, column: str, by: str) -> list:
     """One column's values in the order of another."""
     return [value for _, value in rows_of(frame, by, column)]
