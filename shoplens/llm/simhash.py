@@ -19,7 +19,7 @@ from xxhash import xxh64_intdigest
 from shoplens.functions.expressions import quoted
 from shoplens.functions.joins import lookup
 from shoplens.llm.components import component_roots, unite
-from shoplens.llm.corpus import doc_order, keyed, store, text_bytes
+from shoplens.llm.corpus import doc_order, keyed, store, text_bytes, without_documents
 from shoplens.llm.workers import Batches, Columns, map_batches, numbers, whole_groups
 from shoplens.sources.scratch import keeps_only_result
 
