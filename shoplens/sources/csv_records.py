@@ -10,11 +10,13 @@ are brought together. As for Spark's own parser, a quote within an unquoted valu
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from shoplens.functions.expressions import named
+from shoplens.functions.expressions import lowered, named, quoted
 from shoplens.functions.ranking import sort_rows
 from shoplens.functions.sizing import estimated_bytes, split_bytes
 from shoplens.functions.windows import Timeline, over
@@ -32,28 +34,31 @@ SCAN_ORDER = {
 _WITHIN_QUOTES = r'(?:[^"]++|"")*+'
 _ENDS_OPEN = rf'^(?:(?:"{_WITHIN_QUOTES}"|(?!"))[^,]*+,)*+"{_WITHIN_QUOTES}\z'
 
+# A plain file starts with a line that has no control characters, and ends within so many bytes.
+_PLAIN_LINE = re.compile(rb"[^\x00-\x08\n-\x1f]*\r?\n")
 HEADER_BYTES = 1 << 16
 
+# ``from_csv`` takes the non-character U+FFFF for the end of a record, so that is hidden from it.
+_ESCAPES = (("\ufffe", "\ufffe0"), ("\uffff", "\ufffe1"))
+
 
 class UnclosedQuoteError(ValueError):
     """A CSV file ends within a quoted value."""
 
 
-def is_worth_cutting(spark: SparkSession, path: str, last_column: str) -> bool:
+def is_worth_cutting(spark: SparkSession, path: str) -> bool:
     """Whether Spark would share some file among tasks, if it could read it line by line.
 
-    Compressed files, and those whose lines end in a bare carriage return, are always read whole.
-    They show by not starting with a header that ends in a line feed.
+    That rules out compressed files, and those whose lines end in a bare carriage return.
     """
     total = estimated_bytes(spark.read.text(path))
-    if total <= split_bytes(spark, total):
+    per_task = split_bytes(spark, total)
+    if total <= per_task:
         return False
     files = spark.read.format("binaryFile").load(path)
     length, largest = files.selectExpr("max(length)", "max_by(path, length)").first()
-    header = rb'[^\r\n]*%b"?\r?\n' % re.escape(last_column.encode())
-    return length > split_bytes(spark, total) and bool(
-        re.match(header, filesystem.read_start(spark, largest, HEADER_BYTES))
-    )
+    start = filesystem.read_start(spark, largest, HEADER_BYTES)
+    return length > per_task and bool(_PLAIN_LINE.match(start))
 
 
 def has_line_breaks(spark: SparkSession, path: str) -> bool:
@@ -65,7 +70,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Every ``record`` as text with its ``file``, its first ``line`` and whether it ``is_header``.
 
     Lines are numbered through all files in name order, and empty ones between records are skipped.
-    In a file whose lines end in CR LF, that pair reads as a line feed, as it does in Spark's parser.
+    In a file whose lines end in CR LF, that pair reads as a line feed, as in Spark's own reader.
     """
     lines = _numbered_lines(spark, path)
     spanned = _spanned_lines(lines)
@@ -86,6 +91,44 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def parse_records(
+    records: DataFrame, header: Sequence[str], schema: StructType | None, dialect: Mapping[str, str]
+) -> DataFrame:
+    """The ``fields`` and ``line`` of each record but the headers; types are inferred if need be.
+
+    A record that does not parse is an error, and so is a file with another header.
+    """
+    options = {**dialect, "header": "false", "mode": "FAILFAST"}
+    schema = schema or _inferred_rows(records.where("NOT is_header"), options).toDF(*header).schema
+    as_text = ", ".join(f"{quoted(name)} string" for name in header)
+    expected = F.struct(*(F.lit(name.lower()).alias(name) for name in header))
+    agrees = F.from_csv(F.expr(lowered("record")), as_text, options) == expected
+    complaint = F.concat(F.lit("The header differs from that of the other files in "), "file")
+    is_data = F.when(F.col("is_header"), F.assert_true(agrees, complaint).isNotNull())
+    fields = F.from_csv(_replaced(F.col("record"), _ESCAPES), schema.toDDL(), options)
+    parsed = records.where(is_data.otherwise(True)).select(fields.alias("fields"), "line")
+
+    def unescaped(field: StructField) -> Column:
+        undo = [pair[::-1] for pair in reversed(_ESCAPES) if field.dataType == StringType()]
+        return _replaced(F.col("fields")[field.name], undo).alias(field.name)
+
+    return parsed.withColumn("fields", F.struct(*map(unescaped, schema)))
+
+
+def _replaced(text: Column, pairs: Iterable[tuple[str, str]]) -> Column:
+    for old, new in pairs:
+        text = F.replace(text, F.lit(old), F.lit(new))
+    return text
+
+
+def _inferred_rows(records: DataFrame, options: Mapping[str, str]) -> DataFrame:
+    """Only Spark's JVM reader infers types from a table of texts with no detour through Python."""
+    spark = records.sparkSession
+    strings = getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING()
+    texts = getattr(records.select("record")._jdf, "as")(strings)
+    return DataFrame(spark.read.options(**options, inferSchema=True)._jreader.csv(texts), spark)
+
+
 def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines with their ``split``, their number ``line``, and their file's ``header`` line.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Mapping
+from contextvars import copy_context
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -86,7 +87,9 @@ def load_dataset(
         options = {"line_breaks": line_breaks} if file_format == "csv" else {}
         return READERS[file_format](spark, path, schemas[name] if strict else None, **options)
 
-    return Dataset({name: partial(read, name) for name in schemas})
+    # Scratch tables behind a CSV table must last as long as the dataset, not just its first use.
+    opener = copy_context()
+    return Dataset({name: lambda name=name: opener.copy().run(read, name) for name in schemas})
 
 
 def export_csv(spark: SparkSession, tables: Mapping[str, DataFrame], folder: str) -> None:

@@ -14,7 +14,13 @@ from pyspark.sql.types import StringType, StructField, StructType
 from shoplens.functions.expressions import named, quoted
 from shoplens.session import run_together
 from shoplens.sources import filesystem
-from shoplens.sources.csv_records import SCAN_ORDER, has_line_breaks, is_worth_cutting, read_records
+from shoplens.sources.csv_records import (
+    SCAN_ORDER,
+    has_line_breaks,
+    is_worth_cutting,
+    parse_records,
+    read_records,
+)
 
 logger = logging.getLogger(__name__)
 
@@ -74,9 +80,9 @@ def read_csv(
         types = [declared.get(name, StringType()) for name in header]
         stored = StructType(list(map(StructField, header, types)))
         line_breaks = line_breaks and StringType() in types
-    is_cut = not line_breaks or (bool(header) and is_worth_cutting(spark, path, header[-1]))
+    is_cut = not line_breaks or is_worth_cutting(spark, path)
     if line_breaks and is_cut and has_line_breaks(spark, path):
-        rows = _parse_records(read_records(spark, path), header, stored)
+        rows = parse_records(read_records(spark, path), header, stored, CSV_DIALECT)
     else:
         options = {"inferSchema": True} if stored is None else {"enforceSchema": False}
         parsed = _csv_reader(spark).csv(path, stored, multiLine=not is_cut, **options)
@@ -154,26 +160,6 @@ def _csv_reader(spark: SparkSession) -> DataFrameReader:
     return spark.read.options(**CSV_DIALECT, mode="FAILFAST")
 
 
-def _parse_records(
-    records: DataFrame, header: Sequence[str], schema: StructType | None
-) -> DataFrame:
-    """Each record's fields and its line. A file whose header differs is an error."""
-    options = {**CSV_DIALECT, "header": "false", "mode": "FAILFAST"}
-    if schema is None:
-        spark = records.sparkSession
-        texts = records.where("NOT is_header").select("record")._jdf
-        texts = getattr(texts, "as")(getattr(spark._jvm, "org.apache.spark.sql.Encoders").STRING())
-        inferred = spark.read.options(**options, inferSchema=True)._jreader.csv(texts)
-        schema = DataFrame(inferred, spark).toDF(*header).schema
-    as_text = ", ".join(f"{quoted(name)} string" for name in header)
-    expected = F.struct(*(F.lit(name.lower()).alias(name) for name in header))
-    agrees = F.from_csv(F.lower("record"), as_text, options) == expected
-    complaint = F.concat(F.lit("The header differs from that of the other files in "), "file")
-    is_data = F.when(F.col("is_header"), F.assert_true(agrees, complaint).isNotNull())
-    rows = records.where(is_data.otherwise(True))
-    return rows.select(F.from_csv("record", schema.toDDL(), options), "line")
-
-
 def _read_as(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     # The projection moves partition columns back from the end to their declared place.
     return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))

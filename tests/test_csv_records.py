@@ -16,6 +16,7 @@ from shoplens.sources.csv_records import UnclosedQuoteError, is_worth_cutting
 from shoplens.sources.files import read_csv
 from shoplens.sources.flat_export import ADDED_ON_LOAD, FILE_NAMES
 from shoplens.sources.schemas import RAW_SCHEMAS
+from shoplens.sources.scratch import scratch_scope
 from tests.comparison import rows_of
 
 SPLIT_BYTES = 256
@@ -68,10 +69,10 @@ def test_line_breaks_before_on_and_after_a_split_boundary(cutting_spark, tmp_pat
 @pytest.mark.parametrize("ending", ["\n", "\r\n"])
 def test_random_texts_read_as_in_one_piece(spark, cutting_spark, tmp_path, ending):
     chance = random.Random(ending)
-    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "a", "é😀", '",', ',"', "#"]
+    pieces = ['"', '""', ",", "\n", "\r\n", "\r", "\\", " ", "a", "é😀", '",', ',"', "#", "\uffff"]
     texts = ["".join(chance.choices(pieces, k=chance.randrange(7))) or None for _ in range(300)]
     rows = list(zip(range(150), texts, texts[150:]))
-    path = written(tmp_path, "﻿" + as_csv([NOTES.names, *rows], ending))
+    path = written(tmp_path, "\ufeff" + as_csv([NOTES.names, *rows], ending))
     found = in_file_order(cutting_spark, path)
     assert found == in_file_order(spark, path)
     assert ending == "\r\n" or found == rows
@@ -115,14 +116,23 @@ def test_broken_files_are_errors(cutting_spark, tmp_path):
 def test_only_large_plain_files_are_cut(spark, cutting_spark, tmp_path):
     rows = [(key, "a\nb", "t") for key in range(300)]
     text = as_csv([NOTES.names, *rows])
-    assert is_worth_cutting(cutting_spark, written(tmp_path, text), "tag")
-    assert not is_worth_cutting(spark, written(tmp_path, text), "tag")
+    assert is_worth_cutting(cutting_spark, written(tmp_path, text))
+    assert not is_worth_cutting(spark, written(tmp_path, text))
     (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(text.encode()))
     old_style = written(tmp_path, as_csv([NOTES.names, *rows], "\r"), "old.csv")
     for path in (str(tmp_path / "packed.csv.gz"), old_style):
         assert in_file_order(cutting_spark, path) == rows
 
 
+def test_a_table_outlives_the_scope_in_which_it_is_first_used(cutting_spark, tmp_path):
+    rows = [(key, "Two\nlines", "West", "D1") for key in range(30)]
+    written(tmp_path, as_csv([RAW_SCHEMAS["postal_areas"].names, *rows]), "postal_areas.csv")
+    data = load_dataset(cutting_spark, str(tmp_path), file_format="csv")
+    with scratch_scope():
+        assert data.postal_areas.columns == RAW_SCHEMAS["postal_areas"].names
+    assert rows_of(data.postal_areas) == rows
+
+
 def test_a_flat_export_of_single_large_files_is_read_by_many_tasks(spark, tmp_path):
     lines = [(key % 7, key, 1, 9.5, 0, "P" if key % 5 else "P\nQ", None) for key in range(900)]
     titles = ["Fine", '"Good",\nI say', "So, so"] * 300
