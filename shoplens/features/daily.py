@@ -46,7 +46,7 @@ def selling_days(lines: DataFrame) -> DataFrame:
 def daily_volume(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The gap-free series of revenue, units, orders and order value: a cheaper ``daily_base``."""
     days = daily_revenue(lines, keys).withColumnRenamed("order_date", DATE)
-    return days.select("*", *named(aov=_ratio_or_zero("revenue", "n_orders")))
+    return days.select("*", *named(aov=ratio_or_zero("revenue", "n_orders")))
 
 
 def daily_base(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:

@@ -4,7 +4,6 @@ import csv
 import gzip
 import io
 import random
-from collections import Counter
 from datetime import date
 
 import pytest
