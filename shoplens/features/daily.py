@@ -8,16 +8,16 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.features import history
 from shoplens.features.dates import calendar_features, event_features, fourier_features
 from shoplens.functions.calendar import as_of_join, fill_gaps
-from shoplens.functions.expressions import flag, literal, lowered, named, ratio, total
+from shoplens.functions.expressions import literal, lowered, named, ratio, total
 from shoplens.functions.frames import by_dimension, long_form, presented
 from shoplens.functions.joins import with_totals
-from shoplens.functions.windows import Timeline, is_first, over
+from shoplens.functions.windows import Timeline, over
 from shoplens.operators.sales import daily_revenue, delivered_lines, money_totals
 from shoplens.operators.timeseries import daily_visits
 from shoplens.periods import TRAIN_END
@@ -55,7 +55,8 @@ def daily_base(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     Cost and profit are included if the lines have them. ``new_customer_ratio`` is the fraction of
     lines bought on their buyer's first day.
     """
-    return fill_gaps(_daily_measures(_daily_sums(lines, keys), keys), Timeline(DATE, keys))
+    days = _daily_counts(lines, keys, **_line_sums(lines))
+    return fill_gaps(days.select(*keys, DATE, *_measures(days)), Timeline(DATE, keys))
 
 
 def date_features(days: DataFrame) -> DataFrame:
@@ -152,10 +153,10 @@ def external_signal_features(days: DataFrame, data: Dataset) -> DataFrame:
     return stock_features(days, data.inventory)
 
 
-def daily_mix(lines: DataFrame) -> DataFrame:
-    """Revenue per day, category and segment."""
+def daily_mix(lines: DataFrame, **sums: str) -> DataFrame:
+    """Revenue and any further ``sums`` per day, category and segment."""
     days = lines.groupBy(*named(**{DATE: "order_date"}), *MIX_PREFIXES)
-    return days.agg(*named(revenue="sum(revenue)"))
+    return days.agg(*named(**{"revenue": "sum(revenue)", **sums}))
 
 
 def mix_share_features(mix: DataFrame, through: date | None = None) -> DataFrame:
@@ -191,25 +192,31 @@ def daily_features(data: Dataset, train_end: date = TRAIN_END, prolong: bool = F
     """Every daily feature of delivered sales through ``train_end``, in one wide table.
 
     It has a column for each category and segment that sold. With ``prolong`` it reaches
-    ``train_end`` even if sales stop earlier. The lines are reduced to days once; the other inputs
-    join while the rows are still narrow, and the long families then share one window.
+    ``train_end`` even if sales stop earlier. Money is summed straight to days and labels, so only
+    counts are shuffled by customer. The long families are added last, to the joined days.
     """
     through = train_end if prolong else None
     lines = delivered_lines(data, train_end, with_products=True)
-    mix = materialize(_daily_sums(lines, (), list(MIX_PREFIXES)))
+    sums = _line_sums(lines)
 
-    def share_columns() -> DataFrame:
+    def money_and_shares() -> tuple[DataFrame, DataFrame]:
+        mix = materialize(daily_mix(lines, **sums))
+        money = mix.groupBy(DATE).agg(*named(**{name: f"sum({name})" for name in sums}))
         shares = materialize(mix_share_features(mix, through))
-        return shares.groupBy(DATE).pivot("feature").max("value")
+        return presented(money), shares.groupBy(DATE).pivot("feature").max("value")
 
-    def other_columns() -> DataFrame:
-        base = fill_gaps(presented(_daily_measures(mix)), SHOP, through=through)
-        signals = external_signal_features(demand_features(base, data.customers), data)
-        narrow = signals.drop(*DEMAND_MEASURES)
-        return date_features(sales_rolling_features(sales_lag_features(narrow)))
+    def counts_and_signals() -> tuple[DataFrame, list[str]]:
+        counts = fill_gaps(_daily_counts(delivered_lines(data, train_end)), SHOP, through=through)
+        signals = materialize(external_signal_features(counts, data))
+        return signals, signals.columns[len(counts.columns) :]
 
-    parts = run_together(mix.sparkSession, {"shares": share_columns, "others": other_columns})
-    return parts["others"].join(parts["shares"], DATE, "left")
+    halves = {"mix": money_and_shares, "days": counts_and_signals}
+    (money, shares), (days, signals) = run_together(lines.sparkSession, halves).values()
+    days = days.join(money, DATE, "left")
+    demand = demand_features(days.select(DATE, *_measures(days), *signals), data.customers)
+    narrow = demand.select(*demand.drop(*DEMAND_MEASURES, *signals).columns, *signals)
+    wide = date_features(sales_rolling_features(sales_lag_features(narrow)))
+    return wide.join(shares, DATE, "left")
 
 
 def feature_table(data: Dataset, train_end: date = TRAIN_END, prolong: bool = False) -> DataFrame:
@@ -243,57 +250,46 @@ def ratio_or_zero(numerator: str, denominator: str) -> str:
     return f"coalesce({ratio(numerator, denominator)}, 0)"
 
 
-def _daily_sums(lines: DataFrame, keys: Sequence[str], labels: Sequence[str] = ()) -> DataFrame:
-    """Counts and amounts per day and ``labels``, which add up to those of the whole day.
-
-    For that, an order and a buyer's day are each counted under only the first of their labels.
-    """
-    amounts = {
+def _line_sums(lines: DataFrame) -> dict[str, str]:
+    """The aggregates that simply add up, however the lines of a day are grouped."""
+    return {
         **money_totals(lines),
         "quantity": "sum(quantity)",
         "prices": "sum(unit_price)",
         "discount": "sum(discount_amount)",
-        "lines": "count(*)",
         "discount_lines": "count(discount_amount)",
         "promo_lines": "count(promo_id)",
     }
-    sums = {name: f"sum({name})" for name in (*amounts, "orders")}
-    day = [*keys, "order_date", *labels]
-    opens_order = is_first(", ".join(labels), [*keys, "order_id"]) if labels else "true"
-    by_buyer = over([*keys, "customer_id"], ", ".join(["order_date", *labels]))
-    is_known = "customer_id IS NOT NULL"
+
+
+def _daily_counts(lines: DataFrame, keys: Sequence[str] = (), **sums: str) -> DataFrame:
+    """Each day's orders, lines, buyers and first buyers' lines, and any further ``sums``."""
+    counts = {**sums, "orders": "count(DISTINCT order_id)", "lines": "count(*)"}
+    first_day = f"min(order_date) {over([*keys, 'customer_id'])}"
     return (
-        lines.groupBy(*day, "customer_id", "order_id")
-        .agg(*named(**amounts))
-        .select("*", *named(orders=flag(opens_order)))
-        .groupBy(*day, "customer_id")
-        .agg(*named(**sums))
-        .select(
-            "*",
-            *named(
-                opens_visit=f"{is_known} AND NOT lag(order_date) {by_buyer} <=> order_date",
-                is_new=f"{is_known} AND first(order_date) {by_buyer} = order_date",
-            ),
+        lines.groupBy(*keys, "order_date", "customer_id")
+        .agg(*named(**counts))
+        .selectExpr("*", f"customer_id IS NOT NULL AND order_date = {first_day} AS is_new")
+        .groupBy(*keys, *named(**{DATE: "order_date"}))
+        .agg(
+            *named(**{name: f"sum({name})" for name in counts}),
+            *named(buyers="count(customer_id)", new_lines="sum(IF(is_new, lines, 0))"),
         )
-        .groupBy(*day)
-        .agg(*named(**sums, buyers="count_if(opens_visit)", new_lines="sum(IF(is_new, lines, 0))"))
-        .withColumnRenamed("order_date", DATE)
     )
 
 
-def _daily_measures(sums: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
-    return sums.groupBy(*keys, DATE).agg(
-        *named(
-            **money_totals(sums),
-            items_sold="sum(quantity)",
-            n_orders="sum(orders)",
-            n_customers="sum(buyers)",
-            avg_discount=ratio_or_zero("sum(discount)", "sum(discount_lines)"),
-            total_discount=total("discount"),
-            promo_rate=ratio("sum(promo_lines)", "sum(lines)"),
-            aov=ratio("sum(revenue)", "sum(orders)"),
-            items_per_order=ratio("sum(quantity)", "sum(orders)"),
-            avg_price_sold=ratio("sum(prices)", "sum(lines)"),
-            new_customer_ratio=ratio("sum(new_lines)", "sum(lines)"),
-        )
+def _measures(days: DataFrame) -> list[Column]:
+    """The base and demand measures, from a day's ``_line_sums`` and ``_daily_counts``."""
+    return named(
+        **{name: f"coalesce({name}, 0)" for name in money_totals(days)},
+        items_sold="coalesce(quantity, 0)",
+        n_orders="orders",
+        n_customers="buyers",
+        avg_discount=ratio_or_zero("discount", "discount_lines"),
+        total_discount="coalesce(discount, 0)",
+        promo_rate=ratio_or_zero("promo_lines", "lines"),
+        aov=ratio_or_zero("revenue", "orders"),
+        items_per_order=ratio_or_zero("quantity", "orders"),
+        avg_price_sold=ratio_or_zero("prices", "lines"),
+        new_customer_ratio=ratio_or_zero("new_lines", "lines"),
     )

@@ -161,8 +161,9 @@ def _csv_reader(spark: SparkSession) -> DataFrameReader:
 
 
 def _read_as(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    rows = spark.read.schema(schema).parquet(path)
     # The projection moves partition columns back from the end to their declared place.
-    return spark.read.schema(schema).parquet(path).select(*map(quoted, schema.names))
+    return rows if rows.columns == schema.names else rows.select(*map(quoted, schema.names))
 
 
 def _stored_schema(spark: SparkSession, path: str) -> StructType:
