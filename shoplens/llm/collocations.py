@@ -23,7 +23,7 @@ from shoplens.functions.joins import lookup
 from shoplens.functions.ranking import sort_rows
 from shoplens.llm.corpus import store, whole_text
 from shoplens.llm.language import UNDETERMINED
-from shoplens.llm.phrase_counts import count_extensions, count_words
+from shoplens.llm.phrase_counts import count_extensions, count_words, phrase_filter
 from shoplens.sources.scratch import keeps_only_result
 
 logger = logging.getLogger(__name__)
@@ -31,9 +31,9 @@ logger = logging.getLogger(__name__)
 # The score of a phrase whose parts never occur without each other.
 FULL_SCORE = 1_000_000
 
-# Absorbed phrases make room for lower ones, so each pass looks this many times as far down the
-# ranking as the one before. That keeps the number of passes logarithmic.
-WIDENING = 4
+# Absorbed phrases make room for lower ones, so the first pass looks this many times as far down the
+# ranking as is wanted. Each later one doubles that, which keeps their number logarithmic.
+FIRST_REACH = 4
 
 
 @keeps_only_result
@@ -63,17 +63,18 @@ def mine_collocations(
     texts = docs.select(lang.alias("lang"), whole_text().alias("text"))
     words = count_words(texts, min_count)
     roots = words.where("phrase != ''").withColumn("prefix_counts", F.array().cast("array<long>"))
-    pairs = count_extensions(texts, roots.selectExpr("lang", "phrase AS text"), min_count)
-    short = words.union(pairs)
+    frequent_words = phrase_filter(roots)
+    pairs = count_extensions(texts, frequent_words, frequent_words, min_count)
+    short, frequent_pairs = words.union(pairs), phrase_filter(pairs)
 
-    reach = top * WIDENING
+    reach = top * FIRST_REACH
     tree = _ranked(_children(roots, pairs, words, max_words), top, reach)
     while n_due := (due := tree.where("is_due")).count():
         logger.info("Expanding %d prefixes", n_due)
-        longer = count_extensions(texts, _endings(due), min_count)
+        longer = count_extensions(texts, phrase_filter(_endings(due)), frequent_pairs, min_count)
         children = _children(due, longer, short.union(longer), max_words)
         others = tree.where("NOT is_due").unionByName(_unabsorbed(due, longer, absorbed_pct))
-        reach *= WIDENING
+        reach *= 2
         tree = _ranked(children.union(others.select(children.columns)), top, reach)
 
     totals = store(words.where("phrase = ''").selectExpr("lang", "count AS total_words"))
@@ -112,9 +113,9 @@ def _children(parents: DataFrame, longer: DataFrame, rests: DataFrame, max_words
 
 
 def _endings(prefixes: DataFrame) -> DataFrame:
-    """The prefixes and their endings of two or more words, which grow into their children's rests."""
+    """The prefixes and their endings of two or more words, which grow into the children's rests."""
     starts = prefixes.selectExpr("*", "explode(sequence(1, size(prefix_counts))) AS start")
-    return starts.selectExpr("lang", f"{_part('start', '0')} AS text")
+    return starts.selectExpr("lang", f"{_part('start', '0')} AS phrase")
 
 
 def _unabsorbed(expanded: DataFrame, longer: DataFrame, absorbed_pct: int) -> DataFrame:

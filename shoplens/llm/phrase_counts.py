@@ -21,7 +21,7 @@ from xxhash import xxh64_intdigest
 from shoplens.llm import arrays
 from shoplens.llm.bit_filter import broadcast_filter, may_hold
 from shoplens.llm.corpus import store
-from shoplens.llm.workers import Batches, Columns, map_batches, sliced
+from shoplens.llm.workers import Batches, Columns, map_batches, release_memory, sliced
 
 # Words end at any of these bytes, and phrases at the breaks.
 SPACES, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
@@ -30,8 +30,16 @@ SCAN_BYTES = 4 << 20
 
 COUNT_SCHEMA = "lang string, phrase string, count long"
 
-_IN_WORD = ~np.isin(np.arange(256), list(SPACES + BREAKS))
-_IS_BREAK = np.isin(np.arange(256), list(BREAKS))
+IN_WORD, SPACE, BREAK = range(3)
+_KINDS = bytes(BREAK if b in BREAKS else SPACE if b in SPACES else IN_WORD for b in range(256))
+
+
+@dataclass(frozen=True)
+class PhraseFilter:
+    """Phrases as a bit filter of fixed size, and the numbers of words that they have."""
+
+    bits: Broadcast[np.ndarray]
+    sizes: Collection[int]
 
 
 @dataclass(frozen=True)
@@ -60,30 +68,36 @@ class _Words:
         parts = [self.words.take(starts + skip) for skip in range(size)]
         phrases = pc.binary_join_element_wise(*parts, " ") if size else pa.repeat("", len(starts))
         found = pa.table({"lang": self.langs.indices.take(starts), "phrase": phrases})
-        counts = found.group_by(found.column_names, use_threads=False).aggregate([([], "count_all")])
+        groups = found.group_by(found.column_names, use_threads=False)
+        counts = groups.aggregate([([], "count_all")])
         lang, phrase, count = (column.combine_chunks() for column in counts.columns)
         return {"lang": self.langs.dictionary.take(lang), "phrase": phrase, "count": count}
 
 
 def count_words(texts: DataFrame, min_count: int) -> DataFrame:
-    """The ``lang``, ``phrase`` and ``count`` of frequent words; the empty phrase counts them all."""
+    """The ``lang``, ``phrase`` and ``count`` of frequent words; the empty phrase counts all."""
     return _frequent(map_batches(_closed(texts), _count_words, COUNT_SCHEMA), min_count)
 
 
-def count_extensions(texts: DataFrame, stems: DataFrame, min_count: int) -> DataFrame:
-    """The frequent phrases that put a word before or after a stem, given as ``lang`` and ``text``.
+def phrase_filter(phrases: DataFrame) -> PhraseFilter:
+    """A filter that lets at least every ``lang`` and ``phrase`` of a table pass."""
+    texts = _closed(phrases.selectExpr("lang", "phrase AS text"))
+    hashed = store(map_batches(texts, _hash_phrases, "size int, hash long"))
+    sizes = hashed.agg(F.collect_set("size")).first()[0]
+    return PhraseFilter(broadcast_filter(hashed.select("hash")), sizes)
+
 
-    Single words are only extended by each other. The stems reach the tasks as a bit filter, so some
-    further phrases may be listed. The filter treats all places of a phrase alike, so every count
-    is exact.
+def count_extensions(
+    texts: DataFrame, stems: PhraseFilter, parts: PhraseFilter, min_count: int
+) -> DataFrame:
+    """The frequent phrases that put a word before or after one of the ``stems``.
+
+    ``parts`` are all frequent phrases of one size; no other can begin or end a frequent phrase.
+    The filters may let some further phrases through. They treat all places of a phrase alike, so
+    every count is exact.
     """
-    hashed = store(map_batches(_closed(stems), _hash_stems, "size int, hash long"))
-    sizes = hashed.agg(F.collect_set("size")).first()[0]
-    stem_filter = broadcast_filter(hashed.select("hash"))
-    work = partial(_count_extensions, stem_filter=stem_filter, stem_sizes=sizes)
-    counts = _frequent(map_batches(_closed(texts), work, COUNT_SCHEMA), min_count)
-    stem_filter.unpersist()
-    return counts
+    work = partial(_count_extensions, stems=stems, parts=parts)
+    return _frequent(map_batches(_closed(texts), work, COUNT_SCHEMA), min_count)
 
 
 def _closed(texts: DataFrame) -> DataFrame:
@@ -98,11 +112,13 @@ def _frequent(counts: DataFrame, min_count: int) -> DataFrame:
 
 def _split(batches: Batches) -> Iterator[_Words]:
     for batch in sliced(batches, "text", SCAN_BYTES):
+        release_memory()
         data, offsets = arrays.flat_bytes(pc.ascii_lower(batch["text"]))
-        inside = _IN_WORD[data]
+        kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+        inside = kinds == IN_WORD
         starts, stops = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()
         words = arrays.binary_array(data[inside], arrays.offsets_of(stops - starts))
-        after_breaks = np.searchsorted(starts, np.flatnonzero(_IS_BREAK[data]))
+        after_breaks = np.searchsorted(starts, np.flatnonzero(kinds == BREAK))
         pieces = np.cumsum(np.bincount(after_breaks)[:-1])
         rows = np.repeat(np.arange(batch.num_rows), np.diff(np.searchsorted(starts, offsets)))
         yield _Words(words.view(pa.string()), pieces, batch["lang"].dictionary_encode().take(rows))
@@ -119,7 +135,7 @@ def _count_words(batches: Batches) -> Iterator[Columns]:
             yield batch.counted(np.arange(len(batch.words)), size)
 
 
-def _hash_stems(batches: Batches) -> Iterator[Columns]:
+def _hash_phrases(batches: Batches) -> Iterator[Columns]:
     for batch in _split(batches):
         starts, stops = arrays.runs(batch.pieces)
         for size, hashes in batch.hashes((stops - starts).max(initial=0)):
@@ -128,12 +144,14 @@ def _hash_stems(batches: Batches) -> Iterator[Columns]:
 
 
 def _count_extensions(
-    batches: Batches, stem_filter: Broadcast[np.ndarray], stem_sizes: Collection[int]
+    batches: Batches, stems: PhraseFilter, parts: PhraseFilter
 ) -> Iterator[Columns]:
     for batch in _split(batches):
-        for size, hashes in batch.hashes(max(stem_sizes, default=0)):
-            if size in stem_sizes:
-                is_stem = may_hold(stem_filter.value, hashes)
-                leads, ends = is_stem[:-1], is_stem[1:]
-                wanted = leads & ends if size == 1 else leads | ends
-                yield batch.counted(np.flatnonzero(wanted & batch.places(size + 1)), size + 1)
+        for size, hashes in batch.hashes(max(stems.sizes, default=0)):
+            if size in parts.sizes:
+                is_part = may_hold(parts.bits.value, hashes)
+            if size in stems.sizes:
+                is_stem = may_hold(stems.bits.value, hashes)
+                wanted = (is_stem[:-1] | is_stem[1:]) & batch.places(size + 1)
+                wanted &= is_part[: len(wanted)] & is_part[len(is_part) - len(wanted) :]
+                yield batch.counted(np.flatnonzero(wanted), size + 1)
