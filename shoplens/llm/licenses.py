@@ -11,7 +11,7 @@ import re
 from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
-from functools import lru_cache, partial
+from functools import cache, lru_cache, partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -124,6 +124,7 @@ class LicenseScanner:
         entries = (*phrases, *names, *templates)
         wordings = [license_words(wording.encode()) for _, wording in entries]
         self.automaton = SuffixAutomaton(wordings)
+        self._anchors = cache(partial(self.automaton.anchors, at_least=MIN_MATCH_WORDS))
         self.labels = [label for label, _ in entries]
         self.sizes = [len(words) for words in wordings]
         self.phrases = range(len(phrases))
@@ -172,13 +173,16 @@ class LicenseScanner:
                         yield Finding(self.labels[template], start, stop, covered, coverage)
 
     def _long_matches(self, statistics: Statistics) -> dict[int, list[Chain]]:
-        """By template, the matches that the next word does not extend, as chains of one link."""
+        """By template, the matches that the next word does not extend, as chains of one link.
+
+        A match is long enough once it stands only once in its template. Stock wording such as "of
+        this License" does not tell where in a licence a text is.
+        """
         stops = {}
-        for stop, state, longest in statistics:
-            places = self.automaton.places(state, longest, MIN_MATCH_WORDS)
-            for (template, end), length in places.items():
-                if length >= MIN_MATCH_WORDS and template >= self.names.stop:
-                    stops[template, stop - length, end - stop] = stop
+        for stop, state, matched in statistics:
+            for template, end, length in self._anchors(state) if matched >= MIN_MATCH_WORDS else ():
+                if template >= self.names.stop:
+                    stops[template, stop - min(length, matched), end - stop] = stop
         matches = defaultdict(list)
         for (template, start, shift), stop in stops.items():
             matches[template].append(Chain(stop - start, start, stop, stop + shift))

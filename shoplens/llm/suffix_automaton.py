@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby, takewhile
+from operator import itemgetter
 
 ROOT = 0
 
@@ -57,15 +59,17 @@ class SuffixAutomaton:
             if length >= at_least:
                 yield stop, state, length
 
-    def places(self, state: int, length: int, at_least: int) -> dict[tuple[int, int], int]:
-        """For a match, the length of its longest ending at each template and stop that has one."""
-        lengths: dict[tuple[int, int], int] = {}
-        for ending in self._chain(state):
-            if self.longest[ending] < at_least:
-                break
-            for place in self.ends[ending]:
-                lengths.setdefault(place, min(length, self.longest[ending]))
-        return lengths
+    def anchors(self, state: int, at_least: int) -> list[tuple[int, int, int]]:
+        """Per template, the longest ending of a state that it holds, if it holds it just once.
+
+        Each is given by the template, its stop there and its length, which is ``at_least`` or more.
+        """
+        longest: dict[int, list[tuple[int, int, int]]] = {}
+        for ending in takewhile(lambda each: self.longest[each] >= at_least, self._chain(state)):
+            for template, places in groupby(self.ends[ending], key=itemgetter(0)):
+                if template not in longest:
+                    longest[template] = [(*place, self.longest[ending]) for place in places]
+        return [place for place, *others in longest.values() if not others]
 
     def _extend(self, last: int, word: bytes) -> int:
         if word in self.edges[last]:
