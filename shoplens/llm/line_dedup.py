@@ -66,7 +66,7 @@ def apply_bitmaps(docs: DataFrame, bitmaps: DataFrame) -> DataFrame:
     The kept lines are joined by line feeds, and a document without a bitmap stays whole.
     """
     changed = store(bitmaps.where("n_dropped > 0").select("doc_key", "n_dropped", "keep"))
-    rows = lookup(keyed(docs, whole_text().alias("text")), changed, "doc_key", keys_from=bitmaps)
+    rows = lookup(keyed(docs, whole_text().alias("text")), changed, "doc_key")
     kept = "flatten(transform(keep, run -> slice(lines, run.start + 1, run.length)))"
     return rows.withColumn("lines", _lines(F.col("text"))).selectExpr(
         "doc_id",
@@ -117,5 +117,6 @@ def _thinned(lines: DataFrame) -> DataFrame:
     hot = probed.where(f"count > 1 AND count >= {share} * probed").select("hash")
     leaders = lines.join(F.broadcast(hot), "hash").groupBy("hash")
     leaders = store(leaders.agg(F.min(doc_order()).alias("leader")))
-    marked = lines.join(F.broadcast(leaders), "hash", "left")
-    return marked.where(F.isnull("leader") | (doc_order() == F.col("leader"))).drop("leader")
+    leading = lines.join(F.broadcast(leaders), "hash").where(doc_order() == F.col("leader"))
+    others = lines.join(F.broadcast(leaders), "hash", "left_anti")
+    return others.unionByName(store(leading.drop("leader").distinct()))

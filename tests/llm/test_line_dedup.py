@@ -65,6 +65,7 @@ def test_a_line_in_every_document_reaches_the_sort_once(shuffling_spark, monkeyp
 
     monkeypatch.setattr(line_dedup, "_thinned", watched)
     rows = [(key, f"Accept all cookies\n{prose(key, 5)}") for key in range(5000)]
+    rows += rows[:1] * 5000
     found = line_dedup.remove_shared_lines(documents(shuffling_spark, rows))
     assert rows_of(found) == brute_force(rows) and sorted_lines == [5001]
 
