@@ -6,6 +6,8 @@ phrase that fills a third of the corpus leaves it as one row.
 
 from __future__ import annotations
 
+import re
+import sys
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -21,7 +23,7 @@ from xxhash import xxh64_intdigest
 from shoplens.llm import arrays
 from shoplens.llm.bit_filter import broadcast_filter, may_hold
 from shoplens.llm.corpus import store
-from shoplens.llm.workers import Batches, Columns, map_batches, release_memory, sliced
+from shoplens.llm.workers import Batches, Columns, map_batches, release_memory
 
 # Words end at any of these bytes, and phrases at the breaks.
 SPACES, BREAKS = b" \t", b".,;:!?\n\x0b\x0c\r"
@@ -30,6 +32,8 @@ SCAN_BYTES = 4 << 20
 
 COUNT_SCHEMA = "lang string, phrase string, count long"
 
+_SEPARATOR = re.compile(b"[%b]" % (SPACES + BREAKS))
+
 IN_WORD, SPACE, BREAK = range(3)
 _KINDS = bytes(BREAK if b in BREAKS else SPACE if b in SPACES else IN_WORD for b in range(256))
 
@@ -44,11 +48,12 @@ class PhraseFilter:
 
 @dataclass(frozen=True)
 class _Words:
-    """The lower-cased words of a batch of texts, each with its piece and its language."""
+    """Consecutive lower-cased words of some texts, each with its piece and its language."""
 
     words: pa.Array
     pieces: np.ndarray
     langs: pa.DictionaryArray
+    n_old: int  # the phrases within this many leading words have been counted already
 
     def places(self, size: int) -> np.ndarray:
         """Whether a phrase of ``size`` words starts at each word that has as many left."""
@@ -65,6 +70,7 @@ class _Words:
 
     def counted(self, starts: np.ndarray, size: int) -> Columns:
         """How often each phrase of ``size`` words occurs at these places."""
+        starts = starts[starts + max(size, 1) > self.n_old]
         parts = [self.words.take(starts + skip) for skip in range(size)]
         phrases = pc.binary_join_element_wise(*parts, " ") if size else pa.repeat("", len(starts))
         found = pa.table({"lang": self.langs.indices.take(starts), "phrase": phrases})
@@ -110,18 +116,31 @@ def _frequent(counts: DataFrame, min_count: int) -> DataFrame:
     return store(totals.where(F.col("count") >= min_count))
 
 
-def _split(batches: Batches) -> Iterator[_Words]:
-    for batch in sliced(batches, "text", SCAN_BYTES):
-        release_memory()
+def _split(batches: Batches, n_bytes: int, context: int = 0) -> Iterator[_Words]:
+    """The words of about ``n_bytes`` at a time, even within a text, after ``context`` old ones."""
+    for batch in batches:
         data, offsets = arrays.flat_bytes(pc.ascii_lower(batch["text"]))
-        kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
-        inside = kinds == IN_WORD
-        starts, stops = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()
-        words = arrays.binary_array(data[inside], arrays.offsets_of(stops - starts))
-        after_breaks = np.searchsorted(starts, np.flatnonzero(kinds == BREAK))
-        pieces = np.cumsum(np.bincount(after_breaks)[:-1])
-        rows = np.repeat(np.arange(batch.num_rows), np.diff(np.searchsorted(starts, offsets)))
-        yield _Words(words.view(pa.string()), pieces, batch["lang"].dictionary_encode().take(rows))
+        langs = batch["lang"].dictionary_encode()
+        start = stop = n_old = 0
+        while stop < len(data):
+            release_memory()
+            stop = _SEPARATOR.search(data, min(stop + n_bytes, len(data) - 1)).end()
+            starts, words, pieces = _words_and_pieces(data[start:stop])
+            per_text = np.diff(np.searchsorted(starts, offsets - start))
+            yield _Words(words, pieces, langs.take(np.repeat(range(len(langs)), per_text)), n_old)
+            n_old = min(context, len(starts))
+            start = start + starts[-n_old] if n_old else stop
+
+
+def _words_and_pieces(data: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """Where each word starts, the word, and how many breaks come before it."""
+    kinds = np.frombuffer(data.tobytes().translate(_KINDS), np.uint8)
+    inside = kinds == IN_WORD
+    starts, stops = np.flatnonzero(np.diff(inside, prepend=False)).reshape(-1, 2).T.copy()
+    words = arrays.binary_array(data[inside], arrays.offsets_of(stops - starts))
+    after_breaks = np.searchsorted(starts, np.flatnonzero(kinds == BREAK))
+    pieces = np.cumsum(np.bincount(after_breaks, minlength=len(starts) + 1)[:-1])
+    return starts, words.view(pa.string()), pieces
 
 
 def _hashed(texts: pa.DictionaryArray) -> np.ndarray:
@@ -130,13 +149,13 @@ def _hashed(texts: pa.DictionaryArray) -> np.ndarray:
 
 
 def _count_words(batches: Batches) -> Iterator[Columns]:
-    for batch in _split(batches):
+    for batch in _split(batches, SCAN_BYTES):
         for size in (0, 1):
             yield batch.counted(np.arange(len(batch.words)), size)
 
 
 def _hash_phrases(batches: Batches) -> Iterator[Columns]:
-    for batch in _split(batches):
+    for batch in _split(batches, sys.maxsize):
         starts, stops = arrays.runs(batch.pieces)
         for size, hashes in batch.hashes((stops - starts).max(initial=0)):
             whole = hashes[starts[stops - starts == size]]
@@ -146,8 +165,9 @@ def _hash_phrases(batches: Batches) -> Iterator[Columns]:
 def _count_extensions(
     batches: Batches, stems: PhraseFilter, parts: PhraseFilter
 ) -> Iterator[Columns]:
-    for batch in _split(batches):
-        for size, hashes in batch.hashes(max(stems.sizes, default=0)):
+    longest = max(stems.sizes, default=0)
+    for batch in _split(batches, SCAN_BYTES, longest):
+        for size, hashes in batch.hashes(longest):
             if size in parts.sizes:
                 is_part = may_hold(parts.bits.value, hashes)
             if size in stems.sizes:

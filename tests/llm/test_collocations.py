@@ -2,14 +2,21 @@ import logging
 import random
 import re
 from collections import Counter, defaultdict
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from shoplens.llm import bit_filter, collocations, phrase_counts, queries
+from shoplens.llm.phrase_counts import PhraseFilter
 from tests.comparison import assert_same_rows, rows_of
 from tests.llm.made_up_corpus import by_sql, prose, table
 
 LABELLED = "text string, lang string"
+ALL_BITS = np.full(2**bit_filter.FILTER_BITS // 8, 0xFF, np.uint8)
 
 
 def all_counts(rows, max_words):
@@ -93,13 +100,29 @@ def test_ties_absorption_and_odd_rows(spark):
 
 
 def test_longer_phrases_are_exact_even_if_the_filters_pass_everything(spark, monkeypatch):
-    full = spark.sparkContext.broadcast(np.full(2**bit_filter.FILTER_BITS // 8, 0xFF, np.uint8))
+    full = spark.sparkContext.broadcast(ALL_BITS)
     monkeypatch.setattr(phrase_counts, "broadcast_filter", lambda hashes: full)
     rows = [(text, "north") for text in chatter(1, 60)]
     found = collocations.mine_collocations(table(spark, rows, LABELLED), 9, 4, max_words=5)
     assert rows_of(found) == brute_force(rows, 9, 4, max_words=5)
 
 
+@settings(deadline=None, max_examples=60)
+@given(st.lists(st.tuples(st.text("aBé  \t.\r", max_size=40), st.sampled_from("xy")), min_size=1))
+def test_counts_are_the_same_wherever_a_text_is_cut(rows):
+    texts = {"text": [f"{text}\n" for text, _ in rows], "lang": [lang for _, lang in rows]}
+    stems, parts = (PhraseFilter(SimpleNamespace(value=ALL_BITS), n) for n in ([1, 2, 3], [1]))
+    found = defaultdict(Counter)
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(phrase_counts, "SCAN_BYTES", 5)
+        batches = [pa.record_batch(texts)]
+        longer = phrase_counts._count_extensions(batches, stems, parts)
+        for columns in (*phrase_counts._count_words(batches), *longer):
+            for row in pa.table(columns).to_pylist():
+                found[row["lang"]][tuple(row["phrase"].split())] += row["count"]
+    assert found == {lang: counts for lang, counts in all_counts(rows, 4).items() if counts[()]}
+
+
 def test_scores_are_exact_beyond_64_bits(spark):
     count, left, right = 2**62 - 1, 2**63 - 1, 2**63 - 1
     score = collocations.dice(f"{count}L", f"{left}L", f"{right}L")
