@@ -143,7 +143,8 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     shifts = splits.selectExpr("*", f"sum(n_lines) {over(order='file, split')} - last_row AS shift")
     headed = shifts.selectExpr("*", f"min({top_line}) {over(['file'])} AS header")
     numbered = lines.join(materialize(headed), ["file", "split"])
-    return numbered.selectExpr("file", "split", "header", "row + shift AS line", "value")
+    # A key that cannot be null gets no extra filter in a join, so two joins can share one shuffle.
+    return numbered.selectExpr("file", "split", "header", "nvl(row + shift, 0) AS line", "value")
 
 
 def _spanned_lines(lines: DataFrame) -> DataFrame:
