@@ -81,7 +81,11 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
         .agg(*named(value=rf"array_join({in_order}, '\n')"))
         .withColumnRenamed("opened_at", "line")
     )
-    records = lines.drop("split").join(spanned, "line", "left_anti").unionByName(rejoined)
+    # Unlike an anti-join, this keeps later filters above it, so both joins can share one shuffle.
+    whole = lines.join(spanned, "line", "left").selectExpr(
+        "file", "header", "line", "IF(opened_at IS NULL, value, NULL) AS value"
+    )
+    records = whole.unionByName(rejoined)
     bare = r"IF(endswith(value, '\r'), left(value, length(value) - 1), value)"
     return records.where(r"value NOT IN ('', '\r')").selectExpr(
         "file",
@@ -116,9 +120,11 @@ def parse_records(
 
 
 def _replaced(text: Column, pairs: Iterable[tuple[str, str]]) -> Column:
+    new_text, is_affected = text, F.lit(False)
     for old, new in pairs:
-        text = F.replace(text, F.lit(old), F.lit(new))
-    return text
+        new_text = F.replace(new_text, F.lit(old), F.lit(new))
+        is_affected |= text.contains(old)
+    return F.when(is_affected, new_text).otherwise(text)
 
 
 def _inferred_rows(records: DataFrame, options: Mapping[str, str]) -> DataFrame:
@@ -143,7 +149,7 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     shifts = splits.selectExpr("*", f"sum(n_lines) {over(order='file, split')} - last_row AS shift")
     headed = shifts.selectExpr("*", f"min({top_line}) {over(['file'])} AS header")
     numbered = lines.join(materialize(headed), ["file", "split"])
-    # A key that cannot be null gets no extra filter in a join, so two joins can share one shuffle.
+    # A number that cannot be null gets no filter of its own in an inner join.
     return numbered.selectExpr("file", "split", "header", "nvl(row + shift, 0) AS line", "value")
 
 
