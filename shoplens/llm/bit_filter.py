@@ -7,25 +7,42 @@ an exact step follows, and stays safe to broadcast however large the table grows
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoplens.sources.scratch import materialize
+
 # The filter has 2^26 bits, or 8 MB.
 FILTER_BITS = 26
 
 
 def broadcast_filter(hashes: DataFrame) -> Broadcast[np.ndarray]:
-    """One bit for each value of a hash's leading bits, set if the single column has such a hash."""
-    bits = hashes.toDF("hash").selectExpr(f"shiftrightunsigned(hash, {64 - FILTER_BITS}) AS bit")
-    cells = bits.groupBy(F.expr("bit DIV 64").alias("cell"))
-    filled = cells.agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits")).toArrow()
-    table = np.zeros(2**FILTER_BITS // 64, "<i8")
-    table[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
-    return hashes.sparkSession.sparkContext.broadcast(table.view(np.uint8))
+    """The filter of a table's single column, for ``may_hold`` in Python tasks."""
+    return hashes.sparkSession.sparkContext.broadcast(_cells(hashes).view(np.uint8))
+
+
+def passes_filter(hashes: DataFrame, tested: Column) -> Column:
+    """Whether a hash passes the filter of a table's single column, decided without Python."""
+    table = pa.table({"bytes": [_cells(hashes).tobytes()]})
+    packed = materialize(hashes.sparkSession.createDataFrame(table)).scalar()
+    bit = F.shiftrightunsigned(tested, 64 - FILTER_BITS).cast("int")
+    byte = F.conv(F.hex(F.substring(packed, F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
+    return F.getbit(byte, bit % 8) == 1
 
 
 def may_hold(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     """Whether each hash passes the filter."""
     bits = (hashes.view(np.int64) >> (64 - FILTER_BITS)) & (2**FILTER_BITS - 1)
     return (table.take(bits >> 3) >> (bits & 7).astype(np.uint8)) & 1 == 1
+
+
+def _cells(hashes: DataFrame) -> np.ndarray:
+    """One bit for each value of a hash's leading bits, set if the table has such a hash."""
+    bits = hashes.toDF("hash").selectExpr(f"shiftrightunsigned(hash, {64 - FILTER_BITS}) AS bit")
+    cells = bits.groupBy(F.expr("bit DIV 64").alias("cell"))
+    filled = cells.agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits")).toArrow()
+    table = np.zeros(2**FILTER_BITS // 64, "<i8")
+    table[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
+    return table

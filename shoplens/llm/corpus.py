@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoplens.llm.bit_filter import passes_filter
 from shoplens.session import default_settings
 from shoplens.sources.files import read_parquet, table_path
 from shoplens.sources.scratch import materialize
@@ -58,7 +59,12 @@ def doc_order() -> Column:
 
 
 def without_documents(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
-    """The rows of ``docs``, as they are, but for those whose id and key ``unwanted`` lists."""
+    """The rows of ``docs``, as they are, but for those whose id and key ``unwanted`` lists.
+
+    Only the rows whose key passes a bit filter of the list are shuffled to be compared with it.
+    """
     listed = store(unwanted.select("doc_id", "doc_key").distinct())
+    is_suspect = passes_filter(listed.select("doc_key"), doc_key(docs))
     same = (doc_key(docs) == listed["doc_key"]) & docs["doc_id"].eqNullSafe(listed["doc_id"])
-    return docs.join(listed, same, "left_anti")
+    cleared = docs.where(is_suspect).join(listed.hint("merge"), same, "left_anti")
+    return docs.where(~is_suspect).union(cleared)

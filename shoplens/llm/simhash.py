@@ -76,8 +76,7 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep exactly one row, with all its columns, of each group's first document.
 
-    Only the keys of the documents that go or repeat are joined to the texts, and only the rows of
-    those that repeat are sorted.
+    Documents go by their keys, and only the rows of those that repeat are sorted.
     """
     members = near_duplicates(docs, shingle_words, radius).where("component_size > 1")
     listed = members.groupBy("doc_id", "doc_key", "is_first").count()
