@@ -15,17 +15,22 @@ from shoplens.cli import main
 from shoplens.llm import decontamination, language, pii, simhash
 from shoplens.llm.corpus import read_table
 from shoplens.llm.queries import default_tokenizer, pseudonym_secret, require_secret
+from shoplens.session import fill_in_settings
 from shoplens.sources.scratch import keeps_only_result
 
 # The languages to keep, separated by commas. Without it, all that are known stay.
 LANGUAGES_SETTING = "spark.shoplens.languages"
 
+# The same workers hold the tables of all stages, which leaves less room for text than in one alone.
+SMALL_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": "1m"}
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Set ``lang`` to the prediction, and drop texts without letters or in no wanted language.
 
     The known languages are those that the labelled documents teach.
     """
+    fill_in_settings(spark, SMALL_BATCHES)
     wanted = spark.conf.get(LANGUAGES_SETTING, "").replace(",", " ").split()
     return language.keep_identified(docs, language.train_language_model(docs), languages=wanted)
 
