@@ -1,4 +1,4 @@
-"""A filter of fixed size that tells tasks which 64-bit hashes a table may hold.
+"""A filter of bounded size that tells tasks which 64-bit hashes a table may hold.
 
 It never misses one. A fuller filter only lets more of the others through, so it saves work where
 an exact step follows, and stays safe to broadcast however large the table grows.
@@ -14,9 +14,11 @@ from pyspark.sql import functions as F
 
 from shoplens.sources.scratch import materialize
 
-# The filter has 2^26 bits, or 8 MB.
+# A filter has at most 2^26 bits, or 8 MB.
 FILTER_BITS = 26
 
+BITS_PER_HASH = 32
+
 
 def broadcast_filter(hashes: DataFrame) -> Broadcast[np.ndarray]:
     """The filter of a table's single column, for ``may_hold`` in Python tasks."""
@@ -24,10 +26,14 @@ def broadcast_filter(hashes: DataFrame) -> Broadcast[np.ndarray]:
 
 
 def passes_filter(hashes: DataFrame, tested: Column) -> Column:
-    """Whether a hash passes the filter of a table's single column, decided without Python."""
-    table = pa.table({"bytes": [_cells(hashes).tobytes()]})
+    """Whether a hash passes the filter of a table's single column, decided without Python.
+
+    This filter travels with the plan, so it is no larger than the stored table needs.
+    """
+    n_bits = min((BITS_PER_HASH * (hashes.count() + 1)).bit_length(), FILTER_BITS)
+    table = pa.table({"bytes": [_cells(hashes, n_bits).tobytes()]})
     packed = materialize(hashes.sparkSession.createDataFrame(table)).scalar()
-    bit = F.shiftrightunsigned(tested, 64 - FILTER_BITS).cast("int")
+    bit = F.shiftrightunsigned(tested, 64 - n_bits).cast("int")
     byte = F.conv(F.hex(F.substring(packed, F.shiftright(bit, 3) + 1, 1)), 16, 10).cast("int")
     return F.getbit(byte, bit % 8) == 1
 
@@ -38,11 +44,11 @@ def may_hold(table: np.ndarray, hashes: np.ndarray) -> np.ndarray:
     return (table.take(bits >> 3) >> (bits & 7).astype(np.uint8)) & 1 == 1
 
 
-def _cells(hashes: DataFrame) -> np.ndarray:
+def _cells(hashes: DataFrame, n_bits: int = FILTER_BITS) -> np.ndarray:
     """One bit for each value of a hash's leading bits, set if the table has such a hash."""
-    bits = hashes.toDF("hash").selectExpr(f"shiftrightunsigned(hash, {64 - FILTER_BITS}) AS bit")
+    bits = hashes.toDF("hash").selectExpr(f"shiftrightunsigned(hash, {64 - n_bits}) AS bit")
     cells = bits.groupBy(F.expr("bit DIV 64").alias("cell"))
     filled = cells.agg(F.expr("bit_or(shiftleft(1L, int(bit % 64)))").alias("bits")).toArrow()
-    table = np.zeros(2**FILTER_BITS // 64, "<i8")
+    table = np.zeros(2**n_bits // 64, "<i8")
     table[filled["cell"].to_numpy()] = filled["bits"].to_numpy()
     return table
