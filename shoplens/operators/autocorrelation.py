@@ -14,8 +14,8 @@ from shoplens.functions.windows import Timeline
 def differenced_series(months: DataFrame, keys: Sequence[str], min_months: int) -> DataFrame:
     """One row per series of monthly revenue and number of ``differences`` from 0 to 2.
 
-    It has ``n_values``, whether the series ``varies``, and as short arrays its exact ``amounts`` and
-    their ``deviations`` from the mean. Missing months count as 0, and shorter series are left out.
+    It has ``n_values``, whether it ``varies``, and as short arrays its exact ``amounts`` and their
+    ``deviations`` from the mean. Missing months count as 0, and shorter series are left out.
     """
     timeline = Timeline("month_start", keys)
     one_back, two_back = (timeline.lag("revenue", steps) for steps in (1, 2))

@@ -36,7 +36,8 @@ WITH lines AS (
     FROM earned
 ), shares AS (
     SELECT order_date,
-           count(DISTINCT customer_id) FILTER (is_vip) / nullif(count(DISTINCT customer_id), 0) AS buyers,
+           count(DISTINCT customer_id) FILTER (is_vip)
+               / nullif(count(DISTINCT customer_id), 0) AS buyers,
            (sum(revenue) FILTER (is_vip))::DOUBLE / nullif(sum(revenue), 0) AS by_vips,
            (sum(revenue) FILTER (is_top))::DOUBLE / nullif(sum(revenue), 0) AS by_sellers
     FROM lines LEFT JOIN vips USING (month, customer_id) LEFT JOIN sellers USING (month, product_id)

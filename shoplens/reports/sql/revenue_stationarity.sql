@@ -20,8 +20,10 @@ WITH RECURSIVE sold AS (
     SELECT series, differences, count(*) AS n, floor(4 * (n / 100) ^ 0.25)::INT AS lags,
            min(value) < max(value) AS varies, list(value::DOUBLE ORDER BY month) AS y
     FROM (
-        SELECT series, month, unnest([0, 1, 2]) AS differences, unnest([plain, once, twice]) AS value
-        FROM (SELECT *, once - lag(once) OVER (PARTITION BY series ORDER BY month) AS twice FROM months)
+        SELECT series, month, unnest([0, 1, 2]) AS differences,
+               unnest([plain, once, twice]) AS value
+        FROM (SELECT *, once - lag(once) OVER (PARTITION BY series ORDER BY month) AS twice
+              FROM months)
     )
     WHERE value IS NOT NULL
     GROUP BY series, differences
@@ -30,7 +32,8 @@ WITH RECURSIVE sold AS (
     -- first of them out of the others; next to nothing is left of one that depends on those before.
     SELECT series, differences, 1e-18 * list_dot_product(y, y) AS noise, true AS independent,
            [[1.0::DOUBLE FOR t IN range(lags + 2, n + 1)]]
-           || [[y[t - k] - y[t - k - 1] FOR t IN range(lags + 2, n + 1)] FOR k IN range(1, lags + 1)]
+           || [[y[t - k] - y[t - k - 1] FOR t IN range(lags + 2, n + 1)]
+               FOR k IN range(1, lags + 1)]
            || [y[lags + 1:n - 1], [y[t] - y[t - 1] FOR t IN range(lags + 2, n + 1)]] AS v
     FROM versions
     UNION ALL

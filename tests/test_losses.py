@@ -32,7 +32,9 @@ SHOP = {
         (7, 1, 3, 1, 0.3, 0),
         (8, 1, 1, 1, 1, 0), (9, 1, 1, 1, 1, 0),
     ),
-    "shipments": records("order_id shipping_fee", (3, 3), (3, 3), (4, 10), (5, -1), (7, 0.2), (10, 9)),
+    "shipments": records(
+        "order_id shipping_fee", (3, 3), (3, 3), (4, 10), (5, -1), (7, 0.2), (10, 9)
+    ),
     "order_returns": records(
         "return_id order_id product_id refund_amount",
         ("R1", 4, 1, 4), ("R1", 4, 1, 4), ("R2", 4, 77, 4), ("R3", 5, 99, None),
