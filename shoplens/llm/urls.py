@@ -1,8 +1,8 @@
 """URL filtering by rules, and by character language models for the URLs that no rule fits.
 
-The URLs that rules decide are the examples. One Markov model learns the allowed ones and another
-the blocked ones, and any other URL is judged by which of them predicts its characters better.
-Everything here is DataFrame code.
+The examples are the URLs that rules decide, and any that come with a label. One Markov model learns
+the allowed ones and another the blocked ones, and any other URL is judged by which of them predicts
+its characters better. Everything here is DataFrame code.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ MIN_GRAM_COUNT = 2
 # this many are. All rarer windows are joined through a shuffle, where none of them can be hot.
 BROADCAST_WINDOWS = 250_000
 
-# One in so many distinct examples is kept from the models, and calibrates their scores.
+# One in so many hosts is kept from the models, and its examples calibrate their scores.
 CALIBRATION_FOLDS = 4
 
 # Added to the variance of the scores, so that a few equal ones do not look certain.
@@ -67,26 +67,32 @@ def filter_urls(
     rules: Sequence[UrlRule],
     order: int = 4,
     block_above: float = 0.5,
+    labelled: DataFrame | None = None,
 ) -> DataFrame:
-    """Judge each row's ``url`` by its longest rule, or else by the models.
+    """Judge each row's ``url`` by its longest rule, or else by its label, or else by the models.
 
     Returns one row per input row: ``page_id``, ``url``, ``host``, ``path``, ``rule``, ``verdict``,
     ``score`` (the log-likelihood of blocked less that of allowed, per character) and the calibrated
     ``block_probability``. The models look back up to ``order`` characters. They are a table of
-    every n-gram that recurs in the examples, which grows with the input.
+    every n-gram that recurs in the examples, which grows with the input. Their scores are
+    calibrated on hosts that they have not seen; with too few hosts for that, on unseen URLs.
+
+    ``labelled`` holds further examples as ``url`` and ``verdict``, which need not be among the
+    pages. A URL labelled both ways is blocked, and null or unknown verdicts are ignored.
 
     A null URL is an empty one, and long ones are read whole. Repeated URLs are one example and get
     one result. With too few examples of either verdict the probability is one half, and a tie with
     ``block_above`` allows. Other columns are ignored, and an empty table gives no rows.
     """
-    url = F.coalesce("url", F.lit("")).alias("url")
-    ruled = apply_rules(pages.select("page_id", url), rules).withColumn("url_key", _url_key())
-    held_out = F.pmod(F.xxhash64("url"), F.lit(CALIBRATION_FOLDS)) == 0
-    distinct = store(ruled.select("url", "verdict").distinct().withColumn("held_out", held_out))
-    model = train_url_model(distinct.where("verdict IS NOT NULL AND NOT held_out"), order)
-    scores = store(score_urls(distinct, model))
+    distinct = store(_known_verdicts(pages, rules, labelled))
+    held_out = _calibration_share(distinct.where("verdict IS NOT NULL"))
+    split = distinct.select("url", "verdict", held_out.alias("held_out"))
+    model = train_url_model(split.where("verdict IS NOT NULL AND NOT held_out"), order)
+    scores = store(score_urls(split, model))
     probability = block_probability(scores.where("verdict IS NOT NULL AND held_out"))
-    scored = lookup(ruled, scores.select("url_key", "score", probability), "url_key")
+    ruled = apply_rules(pages.select("page_id", _whole_url()), rules).drop("verdict")
+    judged = scores.select("url_key", "verdict", "score", probability)
+    scored = lookup(ruled.withColumn("url_key", _url_key()), judged, "url_key")
     by_model = F.when(F.col("block_probability") > block_above, BLOCK).otherwise(ALLOW)
     return scored.withColumn("verdict", F.coalesce("verdict", by_model)).select(
         "page_id", "url", "host", "path", "rule", "verdict", "score", "block_probability"
@@ -99,7 +105,7 @@ def apply_rules(pages: DataFrame, rules: Sequence[UrlRule]) -> DataFrame:
     The host follows the first ``://`` and has A-Z lower-cased. Without one, host and path are both
     empty. Of equally long rules the first listed wins.
     """
-    host, path = (F.regexp_extract(F.coalesce("url", F.lit("")), HOST_AND_PATH, n) for n in (1, 2))
+    host, path = (F.regexp_extract(_whole_url(), HOST_AND_PATH, n) for n in (1, 2))
     parts = {"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path}
     fitting = [
         F.when(_fits(rule), F.array(F.lit(rule.name), F.lit(rule.verdict)))
@@ -192,6 +198,27 @@ def window_ratios(windows: DataFrame, model: UrlModel) -> DataFrame:
     return chances.select(F.col("ending").alias("window"), ratio.alias("ratio"))
 
 
+def _known_verdicts(
+    pages: DataFrame, rules: Sequence[UrlRule], labelled: DataFrame | None
+) -> DataFrame:
+    """Each distinct ``url`` with its ``host``, and the ``verdict`` of its rule or else label."""
+    listed = pages.select(_whole_url(), F.lit(None).cast("boolean").alias("is_blocked"))
+    if labelled is not None:
+        usable = labelled.where(F.col("verdict").isin(*VERDICTS))
+        listed = listed.union(usable.select(_whole_url(), F.col("verdict") == BLOCK))
+    distinct = listed.groupBy("url").agg(F.bool_or("is_blocked").alias("is_blocked"))
+    label = F.when(F.col("is_blocked"), BLOCK).when(~F.col("is_blocked"), ALLOW)
+    verdict = F.coalesce("verdict", label).alias("verdict")
+    return apply_rules(distinct, rules).select("url", "host", verdict)
+
+
+def _calibration_share(examples: DataFrame) -> Column:
+    """Which examples to hold out: whole hosts, if that leaves both verdicts on both sides."""
+    by_host, by_url = (F.xxhash64(name) % CALIBRATION_FOLDS == 0 for name in ("host", "url"))
+    n_groups = examples.select(by_host, "verdict").distinct().count()
+    return by_host if n_groups == 2 * len(VERDICTS) else by_url
+
+
 def _interpolated(verdict: str) -> Column:
     seen, total, kinds = (F.col(name)[verdict] for name in ("seen", "total", "kinds"))
     escape = F.greatest(kinds, F.lit(1))
@@ -208,6 +235,10 @@ def _windows(urls: DataFrame, order: int) -> DataFrame:
     return spread.withColumn("window", F.explode_outer(windows)).drop("url")
 
 
+def _whole_url() -> Column:
+    return F.coalesce("url", F.lit("")).alias("url")
+
+
 def _url_key() -> Column:
     return F.sha2("url", 224)
 

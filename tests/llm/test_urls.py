@@ -12,6 +12,7 @@ from tests.comparison import assert_rows, plan_of, rows_of
 from tests.llm.made_up_corpus import prose, stored_rows, table
 
 SCHEMA = "page_id long, url string"
+LABELS = "url string, verdict string"
 RULES = [UrlRule(BLOCK, "bad.test", "/"), UrlRule(ALLOW, "good.test", "/")]
 
 
@@ -47,7 +48,7 @@ def test_the_longest_fitting_rule_wins(spark):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return urls.train_url_model(table(spark, examples(), "url string, verdict string"), order=2)
+    return urls.train_url_model(table(spark, examples(), LABELS), order=2)
 
 
 def test_the_model_holds_every_gram_that_recurs(model):
@@ -106,6 +107,38 @@ def test_urls_without_a_rule_go_with_those_they_resemble(shuffling_spark):
     assert not any(name in plan_of(judged) for name in ("Python", "Arrow", "Pandas"))
 
 
+def test_labels_teach_the_models_and_yield_to_rules(spark):
+    kinds = {key: (BLOCK, ALLOW)[key % 2] for key in range(1000, 1100)}
+    harmless = [made_up_url(-key, "new.test", ALLOW) for key in (1, 2, 3)]
+    on_good_host = made_up_url(-4, "good.test", ALLOW)
+    labels = [*examples(), (harmless[0], ALLOW), (harmless[0], BLOCK), (harmless[1], None)]
+    labels += [(harmless[2], "unsure"), (on_good_host, BLOCK), (None, BLOCK)]
+    rows = [*enumerate([*harmless, on_good_host, ""])]
+    rows += [(key, made_up_url(key, "new.test", kind)) for key, kind in kinds.items()]
+    pages, labelled = table(spark, rows, SCHEMA), table(spark, labels, LABELS)
+    found = rows_of(urls.filter_urls(pages, RULES[1:], labelled=labelled), "page_id", "verdict")
+    assert len(found) == len(rows)
+    assert found[:5] == [*enumerate([BLOCK, ALLOW, ALLOW, ALLOW, BLOCK])]
+    assert sum(kinds[key] == verdict for key, verdict in found[5:]) >= 97
+
+
+def test_models_that_only_know_hosts_by_heart_are_unsure_of_new_ones(spark):
+    def site(key):
+        return [f"https://{prose(key, 2).replace(' ', '')}.test/{page}" for page in range(8)]
+
+    labels = [(url, (BLOCK, ALLOW)[key % 2]) for key in range(400) for url in site(key)]
+    pages = table(spark, [(key, site(key)[0]) for key in range(400, 500)], SCHEMA)
+    judged = urls.filter_urls(pages, [], labelled=table(spark, labels, LABELS))
+    assert fmean(abs(row.block_probability - 0.5) for row in judged.collect()) < 0.1
+
+
+def test_two_hosts_are_enough_to_calibrate_on(spark):
+    rows = [(key, re.sub(r"//[^.]+\.", "//", url)) for key, (url, _) in enumerate(examples())]
+    rows += [(-1, made_up_url(-1, "new.test", BLOCK)), (-2, made_up_url(-2, "new.test", ALLOW))]
+    judged = urls.filter_urls(table(spark, rows, SCHEMA), RULES).where("rule IS NULL")
+    assert rows_of(judged, "page_id", "verdict") == [(-2, ALLOW), (-1, BLOCK)]
+
+
 def test_odd_pages_without_examples_of_both_verdicts(spark):
     long_url = "http://new.test/" + "é" * 100_000
     rows = [(0, None), (1, ""), (2, long_url), *[(None, "http://bad.test/")] * 2]
@@ -144,7 +177,8 @@ def test_the_query_equals_plain_python_at_its_own_settings(spark, shop_dir):
 
     seen, held_out = {ALLOW: Counter(), BLOCK: Counter()}, {ALLOW: [], BLOCK: []}
     for url in set(pages.values()):
-        if (verdict := ruled(url)[3]) and xxh64_intdigest(url.encode(), 42) % 4:
+        host, _, _, verdict = ruled(url)
+        if verdict and xxh64_intdigest(host.encode(), 42) % 4:
             seen[verdict].update(gram for endings in grams(url) for gram in endings)
         elif verdict:
             held_out[verdict].append(url)
