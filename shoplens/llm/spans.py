@@ -11,38 +11,64 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.llm.arrays import binary_array, flat_bytes, lists_by_row, offsets_of
-from shoplens.llm.corpus import doc_order
+from shoplens.llm.bit_filter import FILTER_BITS, passes_filter
+from shoplens.llm.corpus import doc_order, store
 from shoplens.llm.workers import Batches, Columns, map_batches
 
-CUT_SCHEMA = (
-    "doc_id long, n_bytes long, n_removed long, "
-    "removed array<struct<start: long, stop: long>>, kept binary"
-)
+RANGES = "array<struct<start: long, stop: long>>"
+LOSS_SCHEMA = f"doc_key long, doc_order long, removed {RANGES}"
+CUT_SCHEMA = f"doc_id long, n_bytes long, n_removed long, removed {RANGES}, kept binary"
+
+# With more texts to cut, the filter of their keys is too full to be worth a second scan.
+MAX_FILTERED_TEXTS = 2**FILTER_BITS
 
 
 def remove_spans(texts: DataFrame, spans: DataFrame, min_bytes: int = 1) -> DataFrame:
     """Cut from each text the maximal runs of bytes that its spans cover, if long enough.
 
     ``texts`` has ``doc_id``, ``doc_key`` and binary ``text``. ``spans`` has ``doc_order``,
-    ``doc_key``, ``start`` and ``stop``, and its ranges may overlap or repeat.
+    ``doc_key``, ``start`` and ``stop``, and its ranges may overlap or repeat. The runs are settled
+    first, so that the texts which a bit filter shows to have none need not be shuffled.
     """
     per_text = spans.groupBy("doc_key", "doc_order").agg(
         F.collect_set(F.struct("start", "stop")).alias("spans")
     )
+    merged = map_batches(per_text, partial(_long_runs, min_bytes=min_bytes), LOSS_SCHEMA)
+    losses = store(merged.where("size(removed) > 0"))
+    may_lose = F.lit(True)
+    if losses.count() <= MAX_FILTERED_TEXTS:
+        may_lose = passes_filter(losses.select("doc_key"), F.col("doc_key"))
+
+    suspects = texts.where(may_lose).select("*", doc_order())
     # A few rows of long lists can look small to the optimizer, so they are never broadcast.
-    marked = texts.select("*", doc_order()).join(
-        per_text.hint("merge"), ["doc_key", "doc_order"], "left"
+    marked = suspects.join(losses.hint("merge"), ["doc_key", "doc_order"], "left")
+    cut = map_batches(marked.select("doc_id", "text", "removed"), _cut, CUT_SCHEMA)
+    whole = texts.where(~may_lose).selectExpr(
+        "doc_id",
+        "bigint(length(text)) AS n_bytes",
+        "0L AS n_removed",
+        f"CAST(array() AS {RANGES}) AS removed",
+        "text AS kept",
     )
-    cut = partial(_cut, min_bytes=min_bytes)
-    return map_batches(marked.select("doc_id", "text", "spans"), cut, CUT_SCHEMA)
+    return cut.unionByName(whole)
 
 
-def _cut(batches: Batches, min_bytes: int) -> Iterator[Columns]:
+def _long_runs(batches: Batches, min_bytes: int) -> Iterator[Columns]:
     for batch in batches:
-        data, offsets = flat_bytes(batch["text"])
         rows, starts, stops = _maximal_runs(batch["spans"])
         long_enough = stops - starts >= min_bytes
-        rows, starts, stops = rows[long_enough], starts[long_enough], stops[long_enough]
+        runs = pa.StructArray.from_arrays([starts, stops], ["start", "stop"]).filter(long_enough)
+        yield {
+            "doc_key": batch["doc_key"],
+            "doc_order": batch["doc_order"],
+            "removed": lists_by_row(runs, rows[long_enough], batch.num_rows),
+        }
+
+
+def _cut(batches: Batches) -> Iterator[Columns]:
+    for batch in batches:
+        data, offsets = flat_bytes(batch["text"])
+        rows, starts, stops = _maximal_runs(batch["removed"])
         edges = (offsets[rows, None] + np.column_stack([starts, stops])).ravel()
         stretches = np.diff(edges, prepend=0, append=len(data))
         stays = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
