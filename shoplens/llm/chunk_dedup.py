@@ -2,8 +2,8 @@
 
 Texts are cut wherever a gear rolling hash has a local minimum. A cut depends only on the bytes
 around it, so a passage falls into the same chunks wherever it stands, and an insertion changes only
-the chunks next to it. Chunks are matched by their digests alone; the texts are shuffled once, to
-meet the ranges that they lose.
+the chunks next to it. Chunks are matched by their digests alone, which are shuffled once. Only the
+texts that may lose something are shuffled too, to meet their ranges.
 """
 
 from __future__ import annotations
@@ -13,14 +13,14 @@ from functools import partial
 from hashlib import shake_128
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.joins import lookup
 from shoplens.llm import arrays
 from shoplens.llm.corpus import doc_order, keyed, store, text_bytes
 from shoplens.llm.spans import remove_spans
-from shoplens.llm.workers import Batches, Columns, map_batches, sliced
+from shoplens.llm.workers import Batches, Columns, map_batches, numbers, sliced
 from shoplens.sources.scratch import keeps_only_result
 
 # A fixed pseudo-random number per byte value. The hash doubles and adds one of them for each byte,
@@ -33,6 +33,14 @@ LONGEST_CHUNK_REACHES = 16
 
 SCAN_BYTES = 1 << 18
 
+# What tells one chunk from another, and what orders the occurrences of one.
+CONTENT = ("digest", "digest_tail", "size")
+PLACE = ("doc_order", "doc_key", "start")
+MARKED_SCHEMA = (
+    "digest long, digest_tail int, size int, "
+    "doc_order long, doc_key long, start int, is_later boolean"
+)
+
 
 def remove_repeated_chunks(docs: DataFrame, reach: int = 16, min_bytes: int = 100) -> DataFrame:
     """Remove runs of at least ``min_bytes`` of chunks that all occurred earlier.
@@ -87,20 +95,36 @@ def chunk_edges(data: np.ndarray, offsets: np.ndarray, reach: int) -> np.ndarray
 
 @keeps_only_result
 def _later_copies(texts: DataFrame, reach: int) -> DataFrame:
-    """The chunks whose digest also occurs at an earlier place."""
-    chunks = store(chunk_digests(texts, reach))
-    repeated = store(chunks.groupBy("digest").count().where("count > 1").select("digest"))
-    copies = store(lookup(chunks, repeated, "digest", "left_semi"))
-    occurrence = F.struct("doc_order", "doc_key", "start", "size", "digest_tail")
-    originals = copies.groupBy("digest").agg(F.min(occurrence).alias("original"))
-    later = (
-        lookup(copies, originals, "digest", "inner")
-        .where(occurrence > F.col("original"))
-        .where("size = original.size AND digest_tail = original.digest_tail")
-    )
+    """The chunks whose digest also occurs at an earlier place.
+
+    Each partition first settles its own chunks and passes on only the earliest of each digest. So
+    however common a chunk is, the shuffle gets at most one row of it from every partition.
+    """
+    within = store(_marked(chunk_digests(texts, reach), keep_earliest=True))
+    across = _marked(within.where("NOT is_later").repartition("digest"), keep_earliest=False)
+    later = within.where("is_later").unionByName(across)
     return later.selectExpr("doc_order", "doc_key", "start", "start + size AS stop")
 
 
+def _marked(chunks: DataFrame, keep_earliest: bool) -> DataFrame:
+    """Each partition's distinct rows, and whether one ``is_later`` than an equal chunk there."""
+    ordered = chunks.select(*CONTENT, *PLACE).sortWithinPartitions(*CONTENT, *PLACE)
+    return map_batches(ordered, partial(_mark_later, keep_earliest=keep_earliest), MARKED_SCHEMA)
+
+
+def _mark_later(batches: Batches, keep_earliest: bool) -> Iterator[Columns]:
+    """Compare sorted chunks with their neighbours; only one row is carried to the next batch."""
+    carried = []
+    for batch in batches:
+        rows = pa.concat_batches([*carried, batch])
+        is_earliest = arrays.run_heads(*numbers(rows, *CONTENT))[len(carried) :]
+        is_later = ~is_earliest & arrays.run_heads(*numbers(rows, *PLACE))[len(carried) :]
+        wanted = is_later | is_earliest if keep_earliest else is_later
+        columns = {name: batch[name].filter(wanted) for name in CONTENT + PLACE}
+        yield {**columns, "is_later": is_later[wanted]}
+        carried = [batch[-1:]]
+
+
 def _cut_chunks(batches: Batches, reach: int) -> Iterator[Columns]:
     for batch in sliced(batches, "text", SCAN_BYTES):
         data, offsets = arrays.flat_bytes(batch["text"])

@@ -70,6 +70,18 @@ def test_shifted_passages_go_from_all_but_their_first_document(shuffling_spark):
     assert [key for key, text in found if text != rows[key][1]] == list(range(10, 200))
 
 
+def test_copies_and_repeated_rows_are_told_apart_across_batches(shuffling_spark):
+    small_batches = shuffling_spark.newSession()
+    small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    common = prose("common", 60)
+    rows = [(key, common if key % 3 == 1 else prose(key, 30)) for key in range(90)]
+    rows += [(1, common)] * 30
+    found = rows_of(remove_repeated_chunks(documents(small_batches, rows)), "doc_id", "text")
+    expected = brute_force(rows)
+    assert found == sorted((key, expected[key]) for key, _ in rows)
+    assert (expected[1], expected[4]) == (common, "")
+
+
 def test_odd_documents(spark):
     text, long_text = prose(1, 100), prose(2, 60_000, "east")
     rows = [(0, None), (1, ""), (2, text), (2, text), (None, text), (3, "tiny"), (4, "tiny")]
