@@ -16,8 +16,13 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def max_split_bytes(spark: SparkSession) -> int:
+    """The most of a file that one task should read: ``spark.sql.files.maxPartitionBytes``."""
+    return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+
+
 def split_bytes(spark: SparkSession, total_bytes: int) -> int:
     """About how much of a file one task reads, in a scan of that many bytes in all."""
     settings = spark._jsparkSession.sessionState().conf()
     per_core = total_bytes // spark.sparkContext.defaultParallelism
-    return min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes() + per_core)
+    return min(max_split_bytes(spark), settings.filesOpenCostInBytes() + per_core)

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from shoplens.functions.expressions import lowered, named, quoted
-from shoplens.functions.ranking import sort_rows
-from shoplens.functions.sizing import estimated_bytes, split_bytes
+from shoplens.functions.sizing import estimated_bytes, max_split_bytes, split_bytes
 from shoplens.functions.windows import Timeline, over
 from shoplens.sources import filesystem
 from shoplens.sources.scratch import materialize
@@ -55,12 +54,19 @@ def is_worth_cutting(spark: SparkSession, path: str) -> bool:
     per_task = split_bytes(spark, total)
     if total <= per_task:
         return False
-    files = spark.read.format("binaryFile").load(path)
-    length, largest = files.selectExpr("max(length)", "max_by(path, length)").first()
+    length, largest = _largest_file(spark, path)
     start = filesystem.read_start(spark, largest, HEADER_BYTES)
     return length > per_task and bool(_PLAIN_LINE.match(start))
 
 
+def is_worth_rejoining(spark: SparkSession, path: str) -> bool:
+    """Whether some file is more than one task should read.
+
+    Finding records takes several passes, so one task is done with a smaller file sooner than many.
+    """
+    return _largest_file(spark, path)[0] > max_split_bytes(spark)
+
+
 def has_line_breaks(spark: SparkSession, path: str) -> bool:
     """Whether some quoted value spans lines. The scan stops at the first that does."""
     return not spark.read.text(path).where(_ends_open(F.col("value"))).isEmpty()
@@ -119,6 +125,11 @@ def parse_records(
     return parsed.withColumn("fields", F.struct(*map(unescaped, schema)))
 
 
+def _largest_file(spark: SparkSession, path: str) -> tuple[int, str]:
+    files = spark.read.format("binaryFile").load(path)
+    return files.selectExpr("max(length)", "max_by(path, length)").first()
+
+
 def _replaced(text: Column, pairs: Iterable[tuple[str, str]]) -> Column:
     new_text, is_affected = text, F.lit(False)
     for old, new in pairs:
@@ -155,18 +166,21 @@ def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def _spanned_lines(lines: DataFrame) -> DataFrame:
     """Each ``line`` of a record that has several, with the line that the record ``opened_at``."""
-    edges = sort_rows(_quote_edges(lines), ["line"], by=["file"]).running_totals(edge="1")
-    spans = edges.groupBy("file", *named(span="(edge + 1) div 2"))
-    spans = materialize(spans.agg(*named(opened_at="min(line)", closed_at="max(line)")))
-    if unclosed := spans.where("opened_at = closed_at").first():
+    turns = materialize(_possible_turns(lines))
+    entries = materialize(_split_entries(turns))
+    if unclosed := entries.where("is_unclosed").first():
         raise UnclosedQuoteError(f"The file {unclosed.file} ends within a quoted value")
-    every_line = "explode(sequence(opened_at, closed_at)) AS line"
-    return materialize(spans.selectExpr("opened_at", every_line))
+    closing = turns.where("NOT is_open").join(entries, ["file", "split", "starts_inside"])
+    spans = closing.selectExpr("coalesce(turn_before, earlier_turn) AS opened_at", "line")
+    return materialize(spans.selectExpr("opened_at", "explode(sequence(opened_at, line)) AS line"))
 
 
-def _quote_edges(lines: DataFrame) -> DataFrame:
-    """The lines that start outside quotes and end inside, or the other way round."""
-    by_line, by_split = Timeline("line", ["file", "split"]), Timeline("split", ["file"])
+def _possible_turns(lines: DataFrame) -> DataFrame:
+    """The lines that open or close a record, if their split ``starts_inside`` quotes and if not.
+
+    Each says whether it leaves the record open, and has the ``turn_before`` it in its split.
+    """
+    by_line = Timeline("line", ["file", "split"])
     effects = lines.where(F.col("value").contains('"')).select(
         "file",
         "split",
@@ -175,19 +189,39 @@ def _quote_edges(lines: DataFrame) -> DataFrame:
         _ends_open(F.concat(F.lit('"'), "value")).alias("from_inside"),
     )
     changes = named(
-        turns_from_outside=f"from_outside != coalesce({by_line.lag('from_outside', 1)}, false)",
-        turns_from_inside=f"from_inside != coalesce({by_line.lag('from_inside', 1)}, true)",
+        if_outside=f"nullif(from_outside, coalesce({by_line.lag('from_outside', 1)}, false))",
+        if_inside=f"nullif(from_inside, coalesce({by_line.lag('from_inside', 1)}, true))",
     )
-    turns = _chained(effects, by_line).select("*", *changes)
-    turns = materialize(turns.where("turns_from_outside OR turns_from_inside"))
-    splits = turns.groupBy(*by_line.keys).agg(
-        *named(from_outside="max_by(from_outside, line)", from_inside="max_by(from_inside, line)")
+    either_way = "stack(2, false, if_outside, true, if_inside) AS (starts_inside, is_open)"
+    changed = _chained(effects, by_line).select("*", *changes)
+    turns = changed.selectExpr("file", "split", "line", either_way).where("is_open IS NOT NULL")
+    by_turn = Timeline("line", ["file", "split", "starts_inside"])
+    return turns.select("*", *named(turn_before=by_turn.lag("line", 1)))
+
+
+def _split_entries(turns: DataFrame) -> DataFrame:
+    """Whether each split really ``starts_inside`` quotes, and its file's last ``earlier_turn``.
+
+    A file's last split ``is_unclosed`` if it ends inside them.
+    """
+    by_split = Timeline("split", ["file"])
+    outside, inside = "IF(starts_inside, NULL, line)", "IF(starts_inside, line, NULL)"
+    effects = turns.groupBy("file", "split").agg(
+        *named(
+            from_outside=f"coalesce(max_by(is_open, {outside}), false)",
+            from_inside=f"coalesce(max_by(is_open, {inside}), true)",
+            last_if_outside=f"max({outside})",
+            last_if_inside=f"max({inside})",
+        )
     )
-    entries = _chained(splits, by_split).select(
-        *by_line.keys, *named(starts_inside=by_split.lag("from_outside", 1))
+    starts = named(starts_inside=f"coalesce({by_split.lag('from_outside', 1)}, false)")
+    entered = _chained(effects, by_split).select("*", *starts)
+    last_turn = "IF(starts_inside, last_if_inside, last_if_outside)"
+    carried = named(
+        earlier_turn=f"max({last_turn}) {by_split.rows(None, -1)}",
+        is_unclosed=f"from_outside AND split = max(split) {by_split.whole}",
     )
-    is_edge = "IF(starts_inside, turns_from_inside, turns_from_outside)"
-    return turns.join(entries, by_line.keys).where(is_edge).select("file", "line")
+    return entered.select("file", "split", "starts_inside", *carried)
 
 
 def _chained(effects: DataFrame, order: Timeline) -> DataFrame:
@@ -199,12 +233,11 @@ def _chained(effects: DataFrame, order: Timeline) -> DataFrame:
     so_far = order.rows(None, 0)
     flips = f"count_if(from_outside AND NOT from_inside) {so_far}"
     last_set = f"last(IF(from_outside = from_inside, from_inside != flipped, NULL), true) {so_far}"
-    return effects.selectExpr("*", f"{flips} % 2 = 1 AS flipped").selectExpr(
-        *order.keys,
-        order.date,
-        f"coalesce({last_set}, false) != flipped AS from_outside",
-        f"coalesce({last_set}, true) != flipped AS from_inside",
-    )
+    chained = {
+        "from_outside": F.expr(f"coalesce({last_set}, false) != flipped"),
+        "from_inside": F.expr(f"coalesce({last_set}, true) != flipped"),
+    }
+    return effects.selectExpr("*", f"{flips} % 2 = 1 AS flipped").withColumns(chained)
 
 
 def _ends_open(line: Column) -> Column:

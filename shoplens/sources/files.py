@@ -18,6 +18,7 @@ from shoplens.sources.csv_records import (
     SCAN_ORDER,
     has_line_breaks,
     is_worth_cutting,
+    is_worth_rejoining,
     parse_records,
     read_records,
 )
@@ -67,8 +68,9 @@ def read_csv(
     parse is an error. Without one, types are inferred in an extra pass. ``position`` names a
     further column that sorts the rows as they stand in the files, and the files by name.
 
-    A large file is first searched for values that hold ``line_breaks``, and if it has some, its
-    lines pass through a scratch table. Saying that there are none saves the search.
+    A large file is first searched for values that hold ``line_breaks``. If it has some, and is more
+    than one task should read, its lines pass through a scratch table. Saying that there are none
+    saves the search.
     """
     if not filesystem.exists(spark, path):
         raise MissingTableError(f"Missing table {path}")
@@ -81,11 +83,12 @@ def read_csv(
         stored = StructType(list(map(StructField, header, types)))
         line_breaks = line_breaks and StringType() in types
     is_cut = not line_breaks or is_worth_cutting(spark, path)
-    if line_breaks and is_cut and has_line_breaks(spark, path):
+    spans_lines = line_breaks and (not is_cut or has_line_breaks(spark, path))
+    if spans_lines and is_cut and is_worth_rejoining(spark, path):
         rows = parse_records(read_records(spark, path), header, stored, CSV_DIALECT)
     else:
         options = {"inferSchema": True} if stored is None else {"enforceSchema": False}
-        parsed = _csv_reader(spark).csv(path, stored, multiLine=not is_cut, **options)
+        parsed = _csv_reader(spark).csv(path, stored, multiLine=spans_lines, **options)
         rows = parsed.select(F.struct("*"), F.struct(*named(**SCAN_ORDER)))
     wanted = [F.col("fields")[name].alias(name) for name in (schema.names if schema else header)]
     placed = [F.col("position").alias(position)] if position else []

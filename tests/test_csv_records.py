@@ -87,6 +87,35 @@ def test_quotes_within_unquoted_values_open_nothing(spark, tmp_path):
     assert in_file_order(session, path) == in_file_order(spark, path) == rows * 15
 
 
+def test_random_files_with_stray_quotes_read_as_in_plain_python(cutting_spark, tmp_path):
+    """Such lines mean one thing inside quotes and another outside, so every split's start counts."""
+    chance = random.Random(0)
+    inner = ['""', ",", "\n", "\n\n", 'a,""b', '\n7,""x"",""y""\n', "z" * 90]
+
+    def field():
+        within = "".join(chance.choices(inner, k=chance.choice([1, 2, 3, 25])))
+        return chance.choice([f'"{within}"', f'"{within}"', '5" heel', 'a""b"', "plain"])
+
+    expected = []
+    for number in range(6):
+        records = "".join(f"{key},{field()},{field()}\n" for key in range(12))
+        written(tmp_path, f"id,note,tag\n{records}", f"part-{number}.csv")
+        expected += [(int(key), *texts) for key, *texts in csv.reader(io.StringIO(records))]
+    assert in_file_order(cutting_spark, str(tmp_path)) == expected
+
+
+def test_a_file_that_fits_one_task_is_cut_only_if_no_value_spans_lines(spark, tmp_path):
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.openCostInBytes", SPLIT_BYTES)
+    for name, note in (("flat.csv", "one line"), ("broken.csv", "two\nlines")):
+        rows = [(key, note, "t") for key in range(300)]
+        path = written(tmp_path, as_csv([NOTES.names, *rows]), name)
+        found = read_csv(session, path, NOTES)
+        assert [file.rpartition("/")[2] for file in found.inputFiles()] == [name]
+        assert (n_tasks(found) == 1) == ("\n" in note)
+        assert rows_of(found) == rows
+
+
 def test_parts_follow_in_name_order_and_must_share_their_header(cutting_spark, tmp_path):
     rows = [(key, f"part of\nrow {key}", "t") for key in range(40)]
     written(tmp_path, "\n" + as_csv([("ID", "note", "tag"), *rows[25:]]), "b.csv")
@@ -112,6 +141,14 @@ def test_broken_files_are_errors(cutting_spark, tmp_path):
         in_file_order(cutting_spark, written(tmp_path, sound + 'two,"a\nb",t\n'))
 
 
+def test_an_open_quote_does_not_run_on_into_the_next_file(cutting_spark, tmp_path):
+    sound = "id,note,tag\n" + '1,"a\nb",t\n' * 40
+    written(tmp_path, sound + '2,t,"never closed\n' + "3,no,quotes\n" * 60, "a.csv")
+    written(tmp_path, sound + '4,t,5" heel\n', "b.csv")
+    with pytest.raises(UnclosedQuoteError, match="a.csv"):
+        read_csv(cutting_spark, str(tmp_path), NOTES)
+
+
 def test_only_large_plain_files_are_cut(spark, cutting_spark, tmp_path):
     rows = [(key, "a\nb", "t") for key in range(300)]
     text = as_csv([NOTES.names, *rows])
