@@ -5,7 +5,8 @@ shuffle and no lookup table. ``pii_formats`` has the kinds and their permutation
 
 A text is cut into *pieces* at every token that starts like some value, and each such start is
 validated by itself. So a match that fails hides no value that lies within it or across it. Only
-then are overlaps settled, among the valid values.
+then are overlaps settled, among the valid values. A checksum can hold by chance, so the value that
+loses may be the real one: what the winners leave of it is permuted too.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import quoted
-from shoplens.llm.pii_formats import CERTAIN_KINDS, LIKELY_KINDS, Kind
+from shoplens.llm.pii_formats import CERTAIN_KINDS, LIKELY_KINDS, Kind, scrambled_tokens
 from shoplens.llm.sql_arrays import let, running
 
 KINDS = CERTAIN_KINDS + LIKELY_KINDS
@@ -34,7 +35,9 @@ def pseudonymize(docs: DataFrame, secret: str) -> DataFrame:
 
     It replaces e-mail addresses, access keys, IBANs and payment cards, and between them US social
     security numbers, phone numbers, IP addresses and dates. Of overlapping values in either group,
-    the first wins. Numbers with a wrong checksum or range, and dates that do not exist, stay.
+    the first wins. In the first group no part of a loser stays in clear either: its remains are
+    permuted token by token, but it is not listed or linked. Numbers with a wrong checksum or range,
+    and dates that do not exist, stay.
 
     A date has a year of four digits, and its month as a number or an English name. One that can be
     read in two ways has the month first, unless it is written with dots.
@@ -79,7 +82,8 @@ def _replaced(secret: str) -> str:
     """SQL for the result, given the ``windows`` of text from each start and the ``pieces``.
 
     Going backwards, each start learns its room before the next certain value. Going forwards, it
-    learns how many of its characters an earlier value has taken.
+    learns how many of its characters an earlier value has taken, and how many belong to any certain
+    value, even to one that lost.
     """
     own_piece = "length(pieces[item + 1])"
     to_certain = f"{own_piece} + if(get(certain, item + 1) IS NULL, so_far, 0)"
@@ -87,13 +91,21 @@ def _replaced(secret: str) -> str:
     likely = _first_valid(LIKELY_KINDS, "left(windows[at], rooms[at])")
     covered = "if(so_far > 0, so_far, zeroifnull(length(valid[item].value)))"
     taken = running("starts", "0", f"greatest({covered} - {own_piece}, 0)")
+    own_reach = "zeroifnull(length(certain[item].value))"
+    reaches = running("starts", "0", f"greatest(so_far - length(pieces[item]), {own_reach})")
 
-    pseudonyms = []
-    for number, kind in enumerate(KINDS):
-        key = sha256(f"{kind.name}|{secret}".encode()).hexdigest()
-        pseudonyms.append(f"WHEN {number} THEN {kind.pseudonym(repr(key))}")
+    pseudonyms = [
+        f"WHEN {number} THEN {kind.pseudonym(_key(kind.name, secret))}"
+        for number, kind in enumerate(KINDS)
+    ]
     pseudonym = let(f"CASE found.kind {' '.join(pseudonyms)} ELSE '' END", value="found.value")
-    rest = "substr(pieces[at + 1], coalesce(length(found.value), taken[at]) + 1)"
+    remains = scrambled_tokens("substr(piece, done + 1, reach - done)", _key("remains", secret))
+    rest = let(
+        f"if(reach > done, concat({remains}, substr(piece, reach + 1)), substr(piece, done + 1))",
+        piece="pieces[at + 1]",
+        done="coalesce(length(found.value), taken[at])",
+        reach="reaches[at + 1]",
+    )
     parts = f"transform(chosen, (found, at) -> concat({pseudonym}, {rest}))"
     names = f"array{tuple(kind.name for kind in KINDS)}"
     kinds = f"transform(filter(chosen.kind, kind -> kind IS NOT NULL), kind -> {names}[kind])"
@@ -103,10 +115,16 @@ def _replaced(secret: str) -> str:
         rooms=f"reverse({rooms})",
         valid=f"transform(certain, (found, at) -> coalesce(found, {likely}))",
         taken=let(taken, starts="sequence(0, size(windows) - 1)"),
+        reaches=let(reaches, starts="sequence(0, size(windows) - 1)"),
         chosen="transform(valid, (found, at) -> if(taken[at] = 0, found, NULL))",
     )
 
 
+def _key(purpose: str, secret: str) -> str:
+    """SQL for a key of its own for each kind of value."""
+    return repr(sha256(f"{purpose}|{secret}".encode()).hexdigest())
+
+
 def _first_valid(kinds: Sequence[Kind], window: str) -> str:
     """SQL for the number of the ``kind`` and the ``value`` at the start ``at``, or for null."""
     trials = []

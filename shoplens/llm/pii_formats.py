@@ -52,6 +52,7 @@ IBAN_LENGTHS = {
 }
 
 SYMBOL = r"[\p{L}\p{N}]"
+TOKEN = f"[0-9A-Za-z]+|{SYMBOL}"
 ADDRESS_CHARACTER = r"[\p{L}\p{N}._%+-]"
 KEY_PREFIX = r"AKIA|gh[pousr]_|sk-"
 HEX = "[0-9A-Fa-f]"
@@ -87,6 +88,13 @@ def feistel(digits: str, radices: str, key: str) -> str:
     return let(f"aggregate(sequence(1, {FEISTEL_PASSES}), {start}, {one_pass})", radices=radices)
 
 
+def scrambled_tokens(text: str, key: str) -> str:
+    """SQL that permutes each run of letters and digits by itself, for text of no known format."""
+    tokens = f"regexp_extract_all(remains, r'{TOKEN}', 0)"
+    permuted = f"transform({tokens}, token -> {_scrambled('token', key)})"
+    return let(refilled("remains", TOKEN, permuted), remains=text)
+
+
 def _scrambled(text: str, key: str) -> str:
     """SQL that permutes digits among digits and letters among letters, keeping case and layout.
 

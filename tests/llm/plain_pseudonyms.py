@@ -22,12 +22,28 @@ def with_plain_pseudonyms(text, secret):
         found += [*scan(text, start, certain[0], LIKELY_KINDS, secret), certain]
         start = certain[1]
     found += scan(text, start, len(text), LIKELY_KINDS, secret)
+    text = with_remains_scrambled(text, found, secret)
     for start, stop, _, new in reversed(found):
         text = text[:start] + new + text[stop:]
     return text, [kind for _, _, kind, _ in found]
 
 
-def scan(text, start, stop, kinds, secret):
+def with_remains_scrambled(text, winners, secret):
+    """Permute the characters that lie in some certain value but in none of the winners."""
+
+    def places(values):
+        return {place for start, stop, *_ in values for place in range(start, stop)}
+
+    certain = scan(text, 0, len(text), CERTAIN_KINDS, secret, overlapping=True)
+    exposed = places(certain) - places(winners)
+    remains = "".join(symbol if place in exposed else " " for place, symbol in enumerate(text))
+    key = sha256(f"remains|{secret}".encode()).hexdigest()
+    for token in regex.finditer(r"[0-9A-Za-z]+|[\p{L}\p{N}]", remains):
+        text = text[: token.start()] + scrambled(token[0], key) + text[token.end() :]
+    return text
+
+
+def scan(text, start, stop, kinds, secret, overlapping=False):
     layouts = [
         (kind.name, regex.compile(f"{pii.START}(?:{layout}){pii.END}"))
         for kind in kinds
@@ -39,7 +55,7 @@ def scan(text, start, stop, kinds, secret):
                 key = sha256(f"{kind}|{secret}".encode()).hexdigest()
                 if new := PSEUDONYMS[kind](match[0], key):
                     yield start, match.end(), kind, new
-                    start = match.end() - 1
+                    start = start if overlapping else match.end() - 1
                     break
         start += 1
 
