@@ -26,6 +26,9 @@ KINDS = CERTAIN_KINDS + LIKELY_KINDS
 # No letter or digit touches a value, except for a time of day after a date.
 START, END = r"(?<![0-9A-Za-z])", r"(?:(?![0-9A-Za-z])|(?=T\d\d))"
 
+# No valid value starts with a plain word that another follows, so no layout is tried there.
+PROSE = r"[A-Z]?+[a-z]*+[,.]?+ [A-Za-z]"
+
 # Where one layout matches, no other reads this many characters further.
 SLACK = 70
 
@@ -64,7 +67,8 @@ def _rewritten(secret: str) -> Column:
     """A struct of the new ``text`` and the ``kinds`` of the values replaced in it, in order."""
     if not secret:
         raise ValueError("The secret must not be empty")
-    any_layout = f"(?:{'|'.join(layout for kind in KINDS for layout in kind.layouts)}){END}"
+    layouts = "|".join(layout for kind in KINDS for layout in kind.layouts)
+    any_layout = f"(?!{PROSE})(?:{layouts}){END}"
     window = f"{START}(?=({any_layout}(?s:.){{0,{SLACK}}}))"
     untouched = "named_struct('text', text, 'kinds', CAST(array() AS array<string>))"
     rewritten = let(_replaced(secret), pieces=f"split(padded, r'{START}(?={any_layout})', -1)")
