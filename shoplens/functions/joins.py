@@ -1,4 +1,4 @@
-"""Joins that hold up when one key owns a large share of the rows."""
+"""Joins and shuffles that hold up when tables are large or one key owns many of the rows."""
 
 from __future__ import annotations
 
@@ -7,11 +7,11 @@ from collections.abc import Hashable, Mapping, Sequence
 from math import ceil
 from weakref import WeakKeyDictionary
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import holds, quoted
-from shoplens.functions.sizing import fits_broadcast
+from shoplens.functions.sizing import fits_broadcast, partitions_for
 from shoplens.session import shuffle_partitions
 
 logger = logging.getLogger(__name__)
@@ -37,6 +37,7 @@ def lookup(
     key: str,
     how: str = "left",
     keys_from: DataFrame | None = None,
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join many fact rows to the one or few dimension rows of their key.
 
@@ -46,25 +47,54 @@ def lookup(
 
     ``keys_from`` is the stored table that the facts took their key from. Passing it lets the
     search for hot keys scan one column, once, instead of recomputing the facts.
+
+    With ``partitions`` the facts are always shuffled, into that many, which bounds what a task
+    holds if the result is then sorted or grouped by the key.
     """
     key_source = facts if keys_from is None else keys_from
-    if fits_broadcast(dimension) or fits_broadcast(key_source):
+    if not partitions and (fits_broadcast(dimension) or fits_broadcast(key_source)):
         return facts.join(dimension, key, how)
-    return salted_join(facts, dimension, key, hot_keys(key_source, key), how)
+    hot = hot_keys(key_source, key, partitions)
+    return salted_join(facts, dimension, key, hot, how, partitions)
+
+
+def partitioned(rows: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
+    """The rows shuffled by keys into that many partitions; with None, as they are."""
+    return rows.repartition(partitions, *keys) if partitions else rows
+
+
+def spread(
+    rows: DataFrame, *keys: str, keys_from: DataFrame | None = None, partitions: int | None = None
+) -> DataFrame:
+    """Shuffle many rows by keys into partitions that fit in memory; leave few as they are.
+
+    Grouping on the keys and any further columns then needs no shuffle of its own. Hot values of
+    the first key are salted as in ``lookup``; grouping reunites their parts after reducing each.
+    """
+    partitions = partitions or partitions_for(rows)
+    hot = partitions and hot_keys(rows if keys_from is None else keys_from, keys[0], partitions)
+    if not hot:
+        return partitioned(rows, partitions, *keys)
+    return _salted(rows, keys[0], hot).repartition(partitions, *keys, "_salt").drop("_salt")
 
 
-def hot_keys(rows: DataFrame, key: str) -> dict[Hashable, int]:
+def hot_keys(rows: DataFrame, key: str, partitions: int | None = None) -> dict[Hashable, int]:
     """The values of a key that are too frequent for one part, and how many parts each needs."""
     known = _probed.setdefault(rows, {})
     if key not in known:
         known[key] = _large_shares(rows, key)
-    all_parts = shuffle_partitions(rows.sparkSession) / PART_SIZE
+    all_parts = (partitions or shuffle_partitions(rows.sparkSession)) / PART_SIZE
     needed = {value: ceil(share * all_parts) for value, share in known[key].items()}
     return {value: parts for value, parts in needed.items() if parts > 1}
 
 
 def salted_join(
-    facts: DataFrame, dimension: DataFrame, key: str, hot: Mapping[Hashable, int], how: str = "left"
+    facts: DataFrame,
+    dimension: DataFrame,
+    key: str,
+    hot: Mapping[Hashable, int],
+    how: str = "left",
+    partitions: int | None = None,
 ) -> DataFrame:
     """Join with the facts of each ``hot`` key spread over its parts, and its dimension row copied.
 
@@ -73,17 +103,10 @@ def salted_join(
     the same place when a lost task is run again.
     """
     if not hot:
-        return facts.join(dimension, key, how)
+        return partitioned(facts, partitions, key).join(dimension, key, how)
     logger.info("Splitting %d hot value(s) of %s into %d parts", len(hot), key, sum(hot.values()))
-    values = [value for value in hot if value is not None]
-    parts = F.when(F.isnull(key), hot.get(None, 1))
-    if values:
-        place = F.array_position(F.lit(values), F.col(key)) - 1
-        parts = parts.when(F.col(key).isin(values), F.lit([hot[v] for v in values])[place])
-    parts = parts.otherwise(1)
-    scatter = F.hash(F.spark_partition_id(), *facts.drop(key).columns[:1])
-    salted = facts.withColumn("_salt", F.pmod(scatter, parts))
-    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1)))
+    salted = partitioned(_salted(facts, key, hot), partitions, key, "_salt")
+    copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), _parts(key, hot) - 1)))
     # Spark's size estimate overlooks the copies, so it must not be free to broadcast them.
     return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
 
@@ -113,6 +136,21 @@ def with_totals(rows: DataFrame, totals: DataFrame, by: Sequence[str] = ()) -> D
     return rows.selectExpr("*", group).join(keyed_totals, "_group").drop("_group")
 
 
+def _parts(key: str, hot: Mapping[Hashable, int]) -> Column:
+    """The number of parts into which a row's key is cut."""
+    values = [value for value in hot if value is not None]
+    parts = F.when(F.isnull(key), hot.get(None, 1))
+    if values:
+        place = F.array_position(F.lit(values), F.col(key)) - 1
+        parts = parts.when(F.col(key).isin(values), F.lit([hot[v] for v in values])[place])
+    return parts.otherwise(1)
+
+
+def _salted(rows: DataFrame, key: str, hot: Mapping[Hashable, int]) -> DataFrame:
+    scatter = F.hash(F.spark_partition_id(), *rows.drop(key).columns[:1])
+    return rows.withColumn("_salt", F.pmod(scatter, _parts(key, hot)))
+
+
 def _large_shares(rows: DataFrame, key: str) -> dict[Hashable, float]:
     """The estimated shares of a key's frequent values, the largest first."""
     counts = rows.select(key).sample(fraction=PROBE_FRACTION, seed=0).groupBy(key).count()

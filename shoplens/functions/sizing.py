@@ -4,6 +4,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.session import shuffle_partitions
+
+# Rows take at least this many times more room in a task's sorts and hash tables than in Parquet.
+MEMORY_EXPANSION = 64
+
+# Beyond this many partitions, tracking a shuffle's blocks costs more than letting its tasks spill.
+MAX_PARTITIONS = 50_000
+
 
 def estimated_bytes(rows: DataFrame) -> int:
     """The optimizer's size estimate: the file size for a scan, and a generous one after joins."""
@@ -16,6 +24,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def partitions_for(*tables: DataFrame) -> int | None:
+    """How many partitions it takes for a task to hold its share of these rows in memory.
+
+    Left alone, Spark cuts scans and merges shuffle partitions by their compressed size, so a task
+    that keeps something per order or line holds ever more as the input grows. This count follows
+    the largest table that is read. It is None while one task per core is small enough.
+    """
+    spark = tables[0].sparkSession
+    needed = max(map(_largest_scan, tables)) * MEMORY_EXPANSION // max_split_bytes(spark)
+    if needed <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
+        return None
+    return min(needed, max(MAX_PARTITIONS, shuffle_partitions(spark)))
+
+
 def max_split_bytes(spark: SparkSession) -> int:
     """The most of a file that one task should read: ``spark.sql.files.maxPartitionBytes``."""
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
@@ -26,3 +48,11 @@ def split_bytes(spark: SparkSession, total_bytes: int) -> int:
     settings = spark._jsparkSession.sessionState().conf()
     per_core = total_bytes // spark.sparkContext.defaultParallelism
     return min(max_split_bytes(spark), settings.filesOpenCostInBytes() + per_core)
+
+
+def _largest_scan(rows: DataFrame) -> int:
+    """The bytes of the largest source of the rows, among those whose size Spark knows."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (sources.apply(place).stats().sizeInBytes() for place in range(sources.size()))
+    return max((size for size in sizes if size < unknown), default=0)

@@ -9,6 +9,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.functions.expressions import literal, named
+from shoplens.functions.joins import partitioned
+from shoplens.functions.sizing import partitions_for
 from shoplens.operators.sales import sales_lines
 from shoplens.sources.files import store_table
 from shoplens.sources.filesystem import child
@@ -26,7 +28,10 @@ def sales_per_buyer(
     dated = orders.where("order_date IS NOT NULL")
     lines = sales_lines(items, dated, products, carry=by, joined_last="product_id")
     keys = named(sales_date="order_date", category="coalesce(category, 'Unknown')")
-    return lines.groupBy(*keys, "customer_id", *by).agg(
+    keyed = lines.select(*keys, "customer_id", *by, "order_id", "revenue", "quantity")
+    # There are nearly as many groups as lines, so summing before the shuffle would save nothing.
+    by_buyer = partitioned(keyed, partitions_for(items), *KEY, "customer_id")
+    return by_buyer.groupBy(*KEY, "customer_id", *by).agg(
         *named(revenue="sum(revenue)", units="sum(quantity)", n_orders="count(DISTINCT order_id)")
     )
 
