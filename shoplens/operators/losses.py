@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from shoplens.functions.expressions import first_match, literal, named, one_of, total
 from shoplens.functions.frames import constant_rows, stack
-from shoplens.functions.joins import lookup
+from shoplens.functions.joins import lookup, spread
 from shoplens.functions.windows import share_pct
 from shoplens.operators.cleaning import DISPATCHED_STATUSES
 from shoplens.operators.sales import GROSS_REVENUE
@@ -34,16 +34,14 @@ def order_contributions(data: Dataset) -> DataFrame:
     costs = data.products.selectExpr("product_id", "cogs AS unit_cost")
     lines = lookup(data.order_items, costs, "product_id").drop("promo_id", "promo_id_2")
     returns = data.order_returns.selectExpr("order_id", "return_id", "refund_amount AS refunds")
-    entries = [
-        lines.distinct().select(
-            "order_id",
-            *named(revenue=GROSS_REVENUE, discounts="discount_amount", cogs="quantity * unit_cost"),
-        ),
-        data.shipments.selectExpr("order_id", "shipping_fee AS shipping").distinct(),
-        returns.distinct(),
-    ]
+    fees = data.shipments.selectExpr("order_id", "shipping_fee AS shipping")
+    # One shuffle by order serves the search for copies, the sums and the join to the orders.
+    records = spread(stack([lines, fees, returns]), "order_id", keys_from=data.order_items)
+    entries = records.distinct().select(
+        "*", *named(revenue=GROSS_REVENUE, discounts="discount_amount", cogs="quantity * unit_cost")
+    )
     sums = {name: total(name) for name in AMOUNTS}
-    accounts = stack(entries).groupBy("order_id").agg(*named(**sums, n_lines="count(revenue)"))
+    accounts = entries.groupBy("order_id").agg(*named(**sums, n_lines="count(revenue)"))
     orders = data.shop_orders.where(one_of("order_status", DISPATCHED_STATUSES))
     return orders.join(accounts.where("n_lines > 0"), "order_id").select(
         "order_id",

@@ -76,3 +76,14 @@ def test_sales_per_buyer_take_more_tasks_for_more_lines(tight, shops, unruly_dir
     sales = [sales_per_buyer(raw.shop_orders, raw.order_items, raw.products) for raw in datasets]
     assert_partitions_grow(sales, "customer_id")
     assert_as_defined(tight, "incremental_sales_upsert", shops[0], unruly_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "loss_days",
+    ],
+)
+def test_work_per_order_takes_more_tasks_for_more_lines(name, tight, shops, unruly_dir):
+    assert_partitions_grow(CATALOG[name](tight, shop) for shop in shops)
+    assert_as_defined(tight, name, shops[1], unruly_dir)
