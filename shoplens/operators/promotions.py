@@ -18,6 +18,7 @@ from shoplens.functions.expressions import (
 )
 from shoplens.functions.frames import by_dimension
 from shoplens.functions.joins import lookup
+from shoplens.functions.sizing import partitions_for
 from shoplens.functions.windows import over, share_pct
 from shoplens.operators.sales import GROSS_REVENUE, derived, sales_lines
 
@@ -50,7 +51,7 @@ def promo_usage_by_scope(items: DataFrame, delivered: DataFrame, products: DataF
     """Promotion use for two scopes in one pass: ``all`` lines net, ``delivered`` lines gross."""
     marks = delivered.selectExpr("order_id", "'delivered' AS narrow_scope")
     costed = sales_lines(items, products=products, labels=())
-    lines = lookup(costed, marks, "order_id", keys_from=items)
+    lines = lookup(costed, marks, "order_id", keys_from=items, partitions=partitions_for(items))
     scoped = lines.drop("revenue").selectExpr("*", "stack(2, 'all', narrow_scope) AS scope")
     revenue = f"IF(scope = 'all', {derived(items, 'item_revenue')}, {GROSS_REVENUE}) AS revenue"
     return promo_usage(scoped.where("scope IS NOT NULL").selectExpr("*", revenue), ["scope"])
