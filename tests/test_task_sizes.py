@@ -91,3 +91,8 @@ def test_sales_per_buyer_take_more_tasks_for_more_lines(tight, shops, unruly_dir
 def test_work_per_order_takes_more_tasks_for_more_lines(name, tight, shops, unruly_dir):
     assert_partitions_grow(CATALOG[name](tight, shop) for shop in shops)
     assert_as_defined(tight, name, shops[1], unruly_dir)
+
+
+def test_stored_losses_are_written_by_more_tasks_for_more_lines(tight, shops):
+    small, large = (len(CATALOG["diagnose_losses"](tight, shop).inputFiles()) for shop in shops)
+    assert small > USUAL_PARTITIONS and large >= 3 * small
