@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoplens.functions.expressions import clipped, flag, named, one_of, round_half_even, total
 from shoplens.functions.frames import stack
-from shoplens.functions.joins import with_match_flag
+from shoplens.functions.joins import spread, with_match_flag
 from shoplens.operators.sales import daily_sales, sales_margins
 from shoplens.sources.dataset import Dataset
 from shoplens.sources.schemas import CLEANED_SCHEMAS
@@ -112,7 +112,7 @@ def merge_cart_lines(items: DataFrame, order_by: str = "line_no") -> DataFrame:
     Quantities and discounts add up. The price and each promotion take their first non-null value
     by ``order_by``, independently of one another.
     """
-    merged = combine_cart_fragments(cart_fragments(items, order_by))
+    merged = combine_cart_fragments(cart_fragments(spread(items, "order_id"), order_by))
     return without_cart_positions(merged)
 
 

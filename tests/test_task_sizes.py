@@ -10,6 +10,7 @@ from shoplens import load_dataset
 from shoplens.catalog import available_jobs, available_reports
 from shoplens.definitions import sql_definition
 from shoplens.functions import joins
+from shoplens.plans.publishing import analyse_as_of, load_report
 from shoplens.streaming.category_sales import sales_per_buyer
 from tests.comparison import assert_same_rows, plan_of, rows_of, run_sql
 from tests.made_up_shop import unruly_shop, write_shop
@@ -96,3 +97,15 @@ def test_work_per_order_takes_more_tasks_for_more_lines(name, tight, shops, unru
 def test_stored_losses_are_written_by_more_tasks_for_more_lines(tight, shops):
     small, large = (len(CATALOG["diagnose_losses"](tight, shop).inputFiles()) for shop in shops)
     assert small > USUAL_PARTITIONS and large >= 3 * small
+
+
+def test_the_analysis_merges_carts_and_sums_orders_in_many_tasks(tight, shops, tmp_path):
+    analyse_as_of(tight, shops[1], str(tmp_path), names=["order_economics"])
+    lines = load_dataset(tight, str(tmp_path / "cleaned"), "cleaned").order_items
+    orders = load_report(tight, str(tmp_path), "order_economics")
+    assert min(len(lines.inputFiles()), len(orders.inputFiles())) > 3 * USUAL_PARTITIONS
+
+
+def test_carts_are_merged_by_more_tasks_for_more_lines(tight, shops, unruly_dir):
+    assert_partitions_grow(CATALOG["merge_cart_lines"](tight, shop) for shop in shops)
+    assert_as_defined(tight, "merge_cart_lines", shops[1], unruly_dir)
