@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 
 from shoplens.functions.expressions import flag, mean, named, percent, ratio, total
 from shoplens.functions.frames import stack_by
-from shoplens.functions.joins import lookup
+from shoplens.functions.joins import lookup, partitioned, spread
+from shoplens.functions.sizing import fits_broadcast, partitions_for
 from shoplens.operators.sales import (
     DELIVERY_DAYS,
     GROSS_REVENUE,
@@ -67,11 +68,14 @@ def transaction_master(data: Dataset) -> DataFrame:
     must not be summed here. ``order_dow`` has Sunday as 0.
 
     All that describes an order is joined at order grain first. The lines are then shuffled at
-    most twice, by product and by order, and the few promotions are attached after that.
+    most twice, by product and by order, and the small tables are attached after that.
     """
     items = data.order_items
-    lines = lookup(items, _catalogue(data), "product_id")
-    lines = lookup(lines, _order_details(data), "order_id", keys_from=items)
+    partitions = partitions_for(items)
+    lines = _lookup_if_large(items, _catalogue(data), "product_id")
+    orders = _order_details(data, partitions)
+    lines = lookup(lines, orders, "order_id", keys_from=items, partitions=partitions)
+    lines = _with_small_tables(lines, data)
     for prefix, key in (("promo1", "promo_id"), ("promo2", "promo_id_2")):
         campaigns = data.promotions.selectExpr(
             f"promo_id AS {key}",
@@ -106,8 +110,11 @@ def transaction_master(data: Dataset) -> DataFrame:
 def returns_enriched(data: Dataset) -> DataFrame:
     """Every return with its order, that order's buyer and delivery place, and its product."""
     returns = data.order_returns
-    rows = lookup(returns, _catalogue(data), "product_id")
-    return lookup(rows, _orders_with_buyer(data), "order_id", keys_from=returns).selectExpr(
+    rows = _lookup_if_large(returns, _catalogue(data), "product_id")
+    rows = lookup(rows, _placed_orders(data), "order_id", keys_from=returns)
+    # Few orders have a return, so buyers are looked up for the returns rather than for the orders.
+    rows = lookup(rows, _people(data), "customer_id", keys_from=data.shop_orders)
+    return _with_small_tables(rows, data).selectExpr(
         *returns.columns,
         "order_date", "customer_id", "order_status", "device_type", "order_source",
         "gender", "age_group", "region", "city",
@@ -119,10 +126,10 @@ def returns_enriched(data: Dataset) -> DataFrame:
 def reviews_enriched(data: Dataset) -> DataFrame:
     """Every review with its order, delivery place, product and author, who may not be the buyer."""
     reviews = data.reviews
-    rows = lookup(reviews, _catalogue(data), "product_id")
+    rows = _lookup_if_large(reviews, _catalogue(data), "product_id")
     rows = lookup(rows, _people(data), "customer_id", keys_from=reviews)
-    orders = lookup(data.shop_orders.drop("customer_id"), data.postal_areas, "zip")
-    return lookup(rows, orders, "order_id", keys_from=reviews).selectExpr(
+    rows = lookup(rows, _placed_orders(data).drop("customer_id"), "order_id", keys_from=reviews)
+    return _with_small_tables(rows, data).selectExpr(
         *reviews.columns,
         "order_date", "device_type", "order_source", "gender", "age_group", "region", "city",
         *PRODUCT_LABELS,
@@ -290,16 +297,30 @@ def _people(data: Dataset) -> DataFrame:
     return data.customers.drop("zip").withColumnRenamed("signup_date", "customer_signup_date")
 
 
-def _orders_with_buyer(data: Dataset) -> DataFrame:
-    placed = lookup(data.shop_orders, data.postal_areas, "zip")
-    return lookup(placed, _people(data), "customer_id", keys_from=data.shop_orders)
+def _lookup_if_large(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+    """Join labels that take a shuffle. Others are left to ``_with_small_tables``."""
+    return rows if fits_broadcast(labels) else lookup(rows, labels, key)
 
 
-def _order_details(data: Dataset) -> DataFrame:
+def _with_small_tables(rows: DataFrame, data: Dataset) -> DataFrame:
+    """Join the places and products that can be broadcast, so no shuffle has to carry their text."""
+    for key, labels in (("zip", data.postal_areas), ("product_id", _catalogue(data))):
+        if fits_broadcast(labels):
+            rows = rows.join(labels, key, "left")
+    return rows
+
+
+def _placed_orders(data: Dataset) -> DataFrame:
+    return _lookup_if_large(data.shop_orders, data.postal_areas, "zip")
+
+
+def _order_details(data: Dataset, partitions: int | None) -> DataFrame:
+    orders = lookup(_placed_orders(data), _people(data), "customer_id", keys_from=data.shop_orders)
+    parcels = distinct_shipments(spread(data.shipments, "order_id", partitions=partitions))
     # Joining by order comes last, which leaves the result partitioned for the join to the lines.
     return (
-        _orders_with_buyer(data)
+        partitioned(orders, partitions, "order_id")
         .withColumnRenamed("payment_method", "order_payment_method")
+        .join(parcels, "order_id", "left")
         .join(data.payments.drop("payment_method"), "order_id", "left")
-        .join(distinct_shipments(data.shipments), "order_id", "left")
     )

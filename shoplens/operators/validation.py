@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoplens.functions.frames import constant_rows, side_by_side
-from shoplens.functions.joins import lookup, with_match_flag
+from shoplens.functions.joins import lookup, spread, with_match_flag
 from shoplens.session import run_together
 from shoplens.sources.dataset import Dataset
 from shoplens.sources.files import MissingColumnError, MissingTableError
@@ -62,7 +62,7 @@ def _orders_with_signup(layer: Dataset, raw: Dataset) -> DataFrame:
 
 
 def _cart_pairs(layer: Dataset, raw: Dataset) -> DataFrame:
-    return layer.order_items.groupBy("order_id", "product_id").count()
+    return spread(layer.order_items, "order_id").groupBy("order_id", "product_id").count()
 
 
 def _line_counts(layer: Dataset, raw: Dataset) -> DataFrame:

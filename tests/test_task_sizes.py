@@ -10,6 +10,7 @@ from shoplens import load_dataset
 from shoplens.catalog import available_jobs, available_reports
 from shoplens.definitions import sql_definition
 from shoplens.functions import joins
+from shoplens.operators import marts
 from shoplens.plans.publishing import analyse_as_of, load_report
 from shoplens.streaming.category_sales import sales_per_buyer
 from tests.comparison import assert_same_rows, plan_of, rows_of, run_sql
@@ -111,3 +112,17 @@ def test_the_analysis_merges_carts_and_sums_orders_in_many_tasks(tight, shops, t
 def test_carts_are_merged_by_more_tasks_for_more_lines(tight, shops, unruly_dir):
     assert_partitions_grow(CATALOG["merge_cart_lines"](tight, shop) for shop in shops)
     assert_as_defined(tight, "merge_cart_lines", shops[1], unruly_dir)
+
+
+def test_the_line_mart_takes_more_tasks_for_more_lines(tight, shops, unruly_dir):
+    assert_partitions_grow(marts.transaction_master(load_dataset(tight, shop)) for shop in shops)
+    assert_as_defined(tight, "transaction_master", shops[0], unruly_dir)
+
+
+def keys_joined_last(rows):
+    return re.findall(r"\w+Join \[([a-z_0-9]+)#", plan_of(rows))
+
+
+def test_small_tables_reach_the_lines_after_their_orders(tight, shops):
+    keys = keys_joined_last(marts.transaction_master(load_dataset(tight, shops[0])))
+    assert keys[:5] == ["promo_id_2", "promo_id", "product_id", "zip", "order_id"]
