@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shoplens.functions.expressions import mean, named, ratio, total
 from shoplens.functions.frames import by_dimension, constant_rows, stack
-from shoplens.functions.joins import lookup
+from shoplens.functions.joins import lookup, spread
 from shoplens.functions.quantiles import quantiles_of
 from shoplens.functions.ranking import sort_rows
 from shoplens.operators.sales import delivery_times, derived, distinct_shipments, paid_orders
@@ -27,7 +27,8 @@ def returns_by_category(returns: DataFrame, items: DataFrame, products: DataFram
     A return counts once for every line of its order and product, or once if there is none. The
     pairs are counted by multiplying the two sides' row counts, and never listed.
     """
-    sold = items.groupBy("order_id", "product_id").agg(
+    carts = spread(items, "order_id", "product_id")
+    sold = carts.groupBy("order_id", "product_id").agg(
         *named(lines="count(*)", value=f"sum({derived(items, 'item_revenue')})")
     )
     returned = (

@@ -10,7 +10,7 @@ from shoplens import load_dataset
 from shoplens.catalog import available_jobs, available_reports
 from shoplens.definitions import sql_definition
 from shoplens.functions import joins
-from shoplens.operators import marts
+from shoplens.operators import fulfilment, marts
 from shoplens.plans.publishing import analyse_as_of, load_report
 from shoplens.streaming.category_sales import sales_per_buyer
 from tests.comparison import assert_same_rows, plan_of, rows_of, run_sql
@@ -126,3 +126,24 @@ def keys_joined_last(rows):
 def test_small_tables_reach_the_lines_after_their_orders(tight, shops):
     keys = keys_joined_last(marts.transaction_master(load_dataset(tight, shops[0])))
     assert keys[:5] == ["promo_id_2", "promo_id", "product_id", "zip", "order_id"]
+
+
+def first_stored(monkeypatch, module, build):
+    """The rows that a module first writes to a scratch table during a build."""
+    stored, materialize = [], module.materialize
+    with monkeypatch.context() as patch:
+        patch.setattr(module, "materialize", lambda rows: stored.append(rows) or materialize(rows))
+        build()
+    return stored[0]
+
+
+def test_returned_lines_take_more_tasks_for_more_lines(tight, shops, unruly_dir, monkeypatch):
+    def pairs(shop):
+        report = CATALOG["returns_by_category"]
+        return first_stored(monkeypatch, fulfilment, lambda: report(tight, shop))
+
+    small, large = (plan_of(pairs(shop)) for shop in shops)
+    sized = r"hashpartitioning\(order_id\S+, product_id\S+, (\d+)\), REPARTITION_BY_NUM"
+    [few], [many] = re.findall(sized, small), re.findall(sized, large)
+    assert int(many) >= 3 * int(few)
+    assert_as_defined(tight, "returns_by_category", shops[1], unruly_dir)
