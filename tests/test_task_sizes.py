@@ -91,6 +91,7 @@ def test_sales_per_buyer_take_more_tasks_for_more_lines(tight, shops, unruly_dir
         "daily_base_features",
         "daily_correlation_matrix",
         "discount_scenarios",
+        "price_elasticity",
     ],
 )
 def test_work_per_order_takes_more_tasks_for_more_lines(name, tight, shops, unruly_dir):
