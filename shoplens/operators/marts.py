@@ -152,7 +152,7 @@ def daily_orders(orders: DataFrame) -> DataFrame:
 def daily_items(lines: DataFrame) -> DataFrame:
     """Per order date of costed lines: units, revenue, cost, discounts, products and promotions."""
     return _per_day(
-        lines,
+        partitioned(lines, partitions_for(lines), "order_date", "product_id"),
         "order_date",
         total_items_sold="sum(quantity)",
         total_item_revenue="sum(revenue)",

@@ -149,3 +149,9 @@ def test_returned_lines_take_more_tasks_for_more_lines(tight, shops, unruly_dir,
     [few], [many] = re.findall(sized, small), re.findall(sized, large)
     assert int(many) >= 3 * int(few)
     assert_as_defined(tight, "returns_by_category", shops[1], unruly_dir)
+
+
+def test_products_per_day_take_more_tasks_for_more_lines(tight, shops, unruly_dir):
+    days = [marts.daily_summary(load_dataset(tight, shop)) for shop in shops]
+    assert_partitions_grow(days, "product_id")
+    assert_as_defined(tight, "daily_summary", shops[0], unruly_dir)
