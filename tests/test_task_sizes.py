@@ -155,3 +155,16 @@ def test_products_per_day_take_more_tasks_for_more_lines(tight, shops, unruly_di
     days = [marts.daily_summary(load_dataset(tight, shop)) for shop in shops]
     assert_partitions_grow(days, "product_id")
     assert_as_defined(tight, "daily_summary", shops[0], unruly_dir)
+
+
+@pytest.mark.parametrize(
+    ("name", "large_tables"),
+    [
+        ("returns_enriched", ["customer_id", "order_id"]),
+        ("reviews_enriched", ["order_id", "customer_id"]),
+    ],
+)
+def test_returns_and_reviews_meet_bare_orders(name, large_tables, tight, shops, unruly_dir):
+    mart = getattr(marts, name)(load_dataset(tight, shops[0]))
+    assert keys_joined_last(mart) == ["product_id", "zip", *large_tables]
+    assert_as_defined(tight, name, shops[0], unruly_dir)
