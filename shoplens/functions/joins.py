@@ -117,7 +117,8 @@ def with_match_flag(rows: DataFrame, other: DataFrame, key: str, name: str) -> D
     ``rows`` should be unique on the key; ``other`` may repeat it any number of times, since it is
     reduced to distinct keys first.
     """
-    present = other.select(key).distinct().selectExpr(key, f"true AS {name}")
+    keys = spread(other.select(key), key, keys_from=other, partitions=partitions_for(rows, other))
+    present = keys.distinct().selectExpr(key, f"true AS {name}")
     return rows.join(present, key, "left").selectExpr(*rows.columns, f"{holds(name)} AS {name}")
 
 

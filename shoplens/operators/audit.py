@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from shoplens.functions.expressions import literal, named, percent, ratio, total
 from shoplens.functions.frames import constant_rows, stack, stack_by
-from shoplens.functions.joins import lookup, with_match_flag, with_totals
+from shoplens.functions.joins import lookup, spread, with_match_flag, with_totals
 from shoplens.operators.cleaning import CART_KEY, flag_order_anomalies, with_first_order
 from shoplens.operators.sales import DELIVERY_DAYS
 from shoplens.operators.statistics import histogram
@@ -30,7 +30,8 @@ def check_unique_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     Null counts as one key value.
     """
     return (
-        rows.groupBy(*keys)
+        spread(rows, *keys)
+        .groupBy(*keys)
         .count()
         .agg(
             *named(

@@ -10,7 +10,7 @@ from shoplens import load_dataset
 from shoplens.catalog import available_jobs, available_reports
 from shoplens.definitions import sql_definition
 from shoplens.functions import joins
-from shoplens.operators import fulfilment, marts
+from shoplens.operators import audit, fulfilment, marts
 from shoplens.plans.publishing import analyse_as_of, load_report
 from shoplens.streaming.category_sales import sales_per_buyer
 from tests.comparison import assert_same_rows, plan_of, rows_of, run_sql
@@ -168,3 +168,15 @@ def test_returns_and_reviews_meet_bare_orders(name, large_tables, tight, shops,
     mart = getattr(marts, name)(load_dataset(tight, shops[0]))
     assert keys_joined_last(mart) == ["product_id", "zip", *large_tables]
     assert_as_defined(tight, name, shops[0], unruly_dir)
+
+
+def test_key_checks_take_more_tasks_for_more_rows(tight, shops, unruly_dir):
+    datasets = [load_dataset(tight, shop) for shop in shops]
+    assert_partitions_grow(
+        audit.check_unique_keys(data.order_items, ["order_id", "product_id"]) for data in datasets
+    )
+    assert_partitions_grow(
+        joins.with_match_flag(data.shop_orders, data.order_items, "order_id", "has_lines")
+        for data in datasets
+    )
+    assert_as_defined(tight, "business_rule_audit", shops[1], unruly_dir)
