@@ -12,6 +12,7 @@ from shoplens.definitions import sql_definition
 from shoplens.functions import joins
 from shoplens.operators import audit, fulfilment, marts
 from shoplens.plans.publishing import analyse_as_of, load_report
+from shoplens.reports import distributions
 from shoplens.streaming.category_sales import sales_per_buyer
 from tests.comparison import assert_same_rows, plan_of, rows_of, run_sql
 from tests.made_up_shop import unruly_shop, write_shop
@@ -180,3 +181,17 @@ def test_key_checks_take_more_tasks_for_more_rows(tight, shops, unruly_dir):
         for data in datasets
     )
     assert_as_defined(tight, "business_rule_audit", shops[1], unruly_dir)
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "top_outlier_orders",
+    ],
+)
+def test_order_measures_are_stored_by_more_tasks(name, tight, shops, unruly_dir, monkeypatch):
+    def orders(shop):
+        return first_stored(monkeypatch, distributions, lambda: CATALOG[name](tight, shop))
+
+    assert_partitions_grow(map(orders, shops))
+    assert_as_defined(tight, name, shops[1], unruly_dir)
