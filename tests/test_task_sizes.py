@@ -187,6 +187,7 @@ def test_key_checks_take_more_tasks_for_more_rows(tight, shops, unruly_dir):
     "name",
     [
         "top_outlier_orders",
+        "order_measure_statistics",
     ],
 )
 def test_order_measures_are_stored_by_more_tasks(name, tight, shops, unruly_dir, monkeypatch):
