@@ -9,6 +9,9 @@ from shoplens.session import shuffle_partitions
 # Rows take at least this many times more room in a task's sorts and hash tables than in Parquet.
 MEMORY_EXPANSION = 64
 
+# The same for CSV, in which rows take about four times the room that they take in Parquet.
+CSV_EXPANSION = MEMORY_EXPANSION // 4
+
 # Beyond this many partitions, tracking a shuffle's blocks costs more than letting its tasks spill.
 MAX_PARTITIONS = 50_000
 
@@ -24,7 +27,7 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def partitions_for(*tables: DataFrame) -> int | None:
+def partitions_for(*tables: DataFrame, expansion: int = MEMORY_EXPANSION) -> int | None:
     """How many partitions it takes for a task to hold its share of these rows in memory.
 
     Left alone, Spark cuts scans and merges shuffle partitions by their compressed size, so a task
@@ -32,7 +35,7 @@ def partitions_for(*tables: DataFrame) -> int | None:
     the largest table that is read. It is None while one task per core is small enough.
     """
     spark = tables[0].sparkSession
-    needed = max(map(_largest_scan, tables)) * MEMORY_EXPANSION // max_split_bytes(spark)
+    needed = max(map(_largest_scan, tables)) * expansion // max_split_bytes(spark)
     if needed <= min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism):
         return None
     return min(needed, max(MAX_PARTITIONS, shuffle_partitions(spark)))

@@ -7,7 +7,10 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shoplens.functions.joins import hot_keys, partitioned
 from shoplens.functions.ranking import sort_rows
+from shoplens.functions.sizing import CSV_EXPANSION, partitions_for
+from shoplens.functions.windows import over
 from shoplens.session import run_together
 from shoplens.sources.dataset import Dataset
 from shoplens.sources.files import conform, read_csv, table_path
@@ -53,5 +56,14 @@ def _read(
     placed = read_csv(spark, path, schema_of(**exported), line_breaks, POSITION)
     rows = placed.toDF(*columns, POSITION)
     if "line_no" in schema.names:
-        rows = sort_rows(rows, [POSITION], by=["order_id"]).running_totals(line_no="1")
+        rows = _numbered(rows)
     return conform(rows.selectExpr("*", "localtimestamp() AS loaded_at"), schema)
+
+
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Add ``line_no`` in one shuffle, or slice by slice if an order is too large for one task."""
+    partitions = partitions_for(lines, expansion=CSV_EXPANSION)
+    if hot_keys(lines, "order_id", partitions):
+        return sort_rows(lines, [POSITION], by=["order_id"]).running_totals(line_no="1")
+    place = f"row_number() {over(['order_id'], POSITION)} AS line_no"
+    return partitioned(lines, partitions, "order_id").selectExpr("*", place)

@@ -13,6 +13,8 @@ from shoplens.functions import joins
 from shoplens.operators import audit, fulfilment, marts
 from shoplens.plans.publishing import analyse_as_of, load_report
 from shoplens.reports import distributions
+from shoplens.sources import flat_export
+from shoplens.sources.schemas import RAW_SCHEMAS
 from shoplens.streaming.category_sales import sales_per_buyer
 from tests.comparison import assert_same_rows, plan_of, rows_of, run_sql
 from tests.made_up_shop import unruly_shop, write_shop
@@ -196,3 +198,15 @@ def test_order_measures_are_stored_by_more_tasks(name, tight, shops, unruly_dir,
 
     assert_partitions_grow(map(orders, shops))
     assert_as_defined(tight, name, shops[1], unruly_dir)
+
+
+@pytest.mark.parametrize("n_orders", [2, 1500])
+def test_exported_lines_need_one_shuffle_unless_an_order_is_giant(n_orders, tight, tmp_path):
+    # The lines are made up; each one's product is its place in the file.
+    header = "order_id,product_id,quantity,unit_price,discount_amount,promo_id,promo_id_2\n"
+    body = "".join(f"{place % n_orders},{place},1,5,0,,\n" for place in range(6000))
+    (tmp_path / "order_items.csv").write_text(header + body)
+    lines = flat_export._read(tight, str(tmp_path), "order_items", RAW_SCHEMAS["order_items"], True)
+    assert (plan_of(lines).count("Exchange") == 1) == (n_orders == 1500)
+    numbers = [(place, place // n_orders + 1) for place in range(6000)]
+    assert rows_of(lines, "product_id", "line_no") == numbers
