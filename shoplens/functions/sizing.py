@@ -41,6 +41,11 @@ def partitions_for(*tables: DataFrame, expansion: int = MEMORY_EXPANSION) -> int
     return min(needed, max(MAX_PARTITIONS, shuffle_partitions(spark)))
 
 
+def join_partitions(facts: DataFrame, dimension: DataFrame) -> int | None:
+    """``partitions_for`` the facts, or None if the dimension can be broadcast to them."""
+    return None if fits_broadcast(dimension) else partitions_for(facts)
+
+
 def max_split_bytes(spark: SparkSession) -> int:
     """The most of a file that one task should read: ``spark.sql.files.maxPartitionBytes``."""
     return spark._jsparkSession.sessionState().conf().filesMaxPartitionBytes()

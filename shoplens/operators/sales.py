@@ -21,7 +21,7 @@ from shoplens.functions.calendar import fill_gaps
 from shoplens.functions.expressions import first_match, flag, literal, named, percent, ratio, total
 from shoplens.functions.frames import stack
 from shoplens.functions.joins import lookup
-from shoplens.functions.sizing import partitions_for
+from shoplens.functions.sizing import join_partitions, partitions_for
 from shoplens.functions.windows import Timeline
 from shoplens.periods import TRAIN_END, VALIDATION_START
 from shoplens.sources.dataset import Dataset
@@ -85,7 +85,7 @@ def sales_lines(
 
     Large inputs stay partitioned by the key that is ``joined_last``, ``order_id`` or
     ``product_id``, so totals or distinct counts on that key need no further shuffle. The
-    partitions by order grow in number with the lines, not in size.
+    partitions of both joins grow in number with the lines, not in size.
     """
     joins, amounts = {}, {"revenue": GROSS_REVENUE}
     if products is not None:
@@ -99,7 +99,8 @@ def sales_lines(
     lines = items
     for key in sorted(joins, key=lambda key: key == joined_last):
         dimension, how = joins[key]
-        partitions = partitions_for(items) if key == "order_id" else None
+        by_order = key == "order_id"
+        partitions = partitions_for(items) if by_order else join_partitions(items, dimension)
         lines = lookup(lines, dimension, key, how, keys_from=items, partitions=partitions)
     # The amounts are twice as wide as their factors, so they are derived after the shuffles.
     return lines.select("*", *named(**amounts))

@@ -210,3 +210,19 @@ def test_exported_lines_need_one_shuffle_unless_an_order_is_giant(n_orders, tigh
     assert (plan_of(lines).count("Exchange") == 1) == (n_orders == 1500)
     numbers = [(place, place // n_orders + 1) for place in range(6000)]
     assert rows_of(lines, "product_id", "line_no") == numbers
+
+
+def assert_product_join_grows(session, name, shops):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    small, large = (CATALOG[name](session, shop) for shop in shops)
+    assert_partitions_grow([small, large], "product_id")
+    assert_same_rows(small.toArrow(), run_sql(sql_definition(name), shops[0]))
+
+
+def test_product_groups_meet_a_large_catalogue_in_more_tasks_for_more_lines(tight, shops):
+    assert_product_join_grows(tight, "product_group_performance", shops)
+
+
+def test_a_small_catalogue_costs_many_lines_no_shuffle(tight, shops):
+    plan = plan_of(CATALOG["product_group_performance"](tight, shops[1]))
+    assert "hashpartitioning(product_id" not in plan
