@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from shoplens.functions.expressions import first_match, literal, named, one_of, total
 from shoplens.functions.frames import constant_rows, stack
 from shoplens.functions.joins import lookup, spread
+from shoplens.functions.sizing import join_partitions
 from shoplens.functions.windows import share_pct
 from shoplens.operators.cleaning import DISPATCHED_STATUSES
 from shoplens.operators.sales import GROSS_REVENUE
@@ -32,7 +33,9 @@ def order_contributions(data: Dataset) -> DataFrame:
     are stacked and summed, not joined, so they cannot multiply each other.
     """
     costs = data.products.selectExpr("product_id", "cogs AS unit_cost")
-    lines = lookup(data.order_items, costs, "product_id").drop("promo_id", "promo_id_2")
+    partitions = join_partitions(data.order_items, costs)
+    costed = lookup(data.order_items, costs, "product_id", partitions=partitions)
+    lines = costed.drop("promo_id", "promo_id_2")
     returns = data.order_returns.selectExpr("order_id", "return_id", "refund_amount AS refunds")
     fees = data.shipments.selectExpr("order_id", "shipping_fee AS shipping")
     # One shuffle by order serves the search for copies, the sums and the join to the orders.

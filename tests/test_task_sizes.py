@@ -226,3 +226,7 @@ def test_product_groups_meet_a_large_catalogue_in_more_tasks_for_more_lines(tigh
 def test_a_small_catalogue_costs_many_lines_no_shuffle(tight, shops):
     plan = plan_of(CATALOG["product_group_performance"](tight, shops[1]))
     assert "hashpartitioning(product_id" not in plan
+
+
+def test_losses_meet_a_large_catalogue_in_more_tasks_for_more_lines(tight, shops):
+    assert_product_join_grows(tight, "losses_by_cause", shops)
