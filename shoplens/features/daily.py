@@ -16,7 +16,8 @@ from shoplens.features.dates import calendar_features, event_features, fourier_f
 from shoplens.functions.calendar import as_of_join, fill_gaps
 from shoplens.functions.expressions import literal, lowered, named, ratio, total
 from shoplens.functions.frames import by_dimension, long_form, presented
-from shoplens.functions.joins import with_totals
+from shoplens.functions.joins import partitioned, with_totals
+from shoplens.functions.sizing import partitions_for
 from shoplens.functions.windows import Timeline, over
 from shoplens.operators.sales import daily_revenue, delivered_lines, money_totals
 from shoplens.operators.timeseries import daily_visits
@@ -263,18 +264,22 @@ def _line_sums(lines: DataFrame) -> dict[str, str]:
 
 
 def _daily_counts(lines: DataFrame, keys: Sequence[str] = (), **sums: str) -> DataFrame:
-    """Each day's orders, lines, buyers and first buyers' lines, and any further ``sums``."""
-    counts = {**sums, "orders": "count(DISTINCT order_id)", "lines": "count(*)"}
+    """Each day's orders, lines, buyers and first buyers' lines, and any further ``sums``.
+
+    Few buyers order twice a day, so their days take as many partitions as the orders do.
+    """
+    buyer_day = [*keys, "order_date", "customer_id"]
+    counts = {**sums, "orders": "least(count(order_id), 1)", "lines": "count(*)"}
+    orders = lines.groupBy(*buyer_day, "order_id").agg(*named(**counts))
+    totals = named(**{name: f"sum({name})" for name in counts})
     first_day = f"min(order_date) {over([*keys, 'customer_id'])}"
     return (
-        lines.groupBy(*keys, "order_date", "customer_id")
-        .agg(*named(**counts))
+        partitioned(orders, partitions_for(lines), *buyer_day)
+        .groupBy(*buyer_day)
+        .agg(*totals)
         .selectExpr("*", f"customer_id IS NOT NULL AND order_date = {first_day} AS is_new")
         .groupBy(*keys, *named(**{DATE: "order_date"}))
-        .agg(
-            *named(**{name: f"sum({name})" for name in counts}),
-            *named(buyers="count(customer_id)", new_lines="sum(IF(is_new, lines, 0))"),
-        )
+        .agg(*totals, *named(buyers="count(customer_id)", new_lines="sum(IF(is_new, lines, 0))"))
     )
 
 
