@@ -235,3 +235,8 @@ def test_losses_meet_a_large_catalogue_in_more_tasks_for_more_lines(tight, shops
 @pytest.mark.parametrize("name", ["daily_base_features", "daily_correlation_matrix"])
 def test_buyers_per_day_take_more_tasks_for_more_lines(name, tight, shops):
     assert_partitions_grow((CATALOG[name](tight, shop) for shop in shops), "customer_id")
+
+
+@pytest.mark.parametrize("name", ["discount_scenarios", "price_elasticity"])
+def test_discounts_meet_a_large_catalogue_in_more_tasks_for_more_lines(name, tight, shops):
+    assert_product_join_grows(tight, name, shops)
