@@ -10,8 +10,8 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoplens.functions.expressions import holds, quoted
-from shoplens.functions.sizing import fits_broadcast, partitions_for
+from shoplens.functions.expressions import holds, named, quoted
+from shoplens.functions.sizing import fits_broadcast, fits_task, partitions_for
 from shoplens.session import shuffle_partitions
 
 logger = logging.getLogger(__name__)
@@ -63,6 +63,17 @@ def partitioned(rows: DataFrame, partitions: int | None, *keys: str) -> DataFram
     return rows.repartition(partitions, *keys) if partitions else rows
 
 
+def bounded(dimension: DataFrame, key: str, partitions: int | None) -> DataFrame:
+    """A table that is to be joined to rows in that many partitions; with None, as it is.
+
+    Spark broadcasts by compressed size, which can hand every task a hash table of millions of
+    orders. Where it might do so with a table too large for a task, the table is shuffled instead.
+    """
+    if partitions and fits_broadcast(dimension.select(key)) and not fits_task(dimension):
+        return dimension.hint("merge")
+    return dimension
+
+
 def spread(
     rows: DataFrame, *keys: str, keys_from: DataFrame | None = None, partitions: int | None = None
 ) -> DataFrame:
@@ -78,6 +89,35 @@ def spread(
     return _salted(rows, keys[0], hot).repartition(partitions, *keys, "_salt").drop("_salt")
 
 
+def key_totals(
+    rows: DataFrame, key: str, partitions: int | None, by: Sequence[str] = (), **sums: str
+) -> DataFrame:
+    """Sums and counts per key and ``by`` columns, of rows that were shuffled by that key.
+
+    Rows that still have their ``_salt`` are reduced where they lie, and a key's parts then meet in
+    that many partitions. Left to Spark, that shuffle would take all keys to a few large tasks.
+    """
+    if "_salt" not in rows.columns:
+        return rows.groupBy(*by, key).agg(*named(**sums))
+    parts = rows.groupBy(*by, key, "_salt").agg(*named(**sums))
+    totals = [F.sum(name).cast(parts.schema[name].dataType).alias(name) for name in sums]
+    return partitioned(parts, partitions, key).groupBy(*by, key).agg(*totals)
+
+
+def distinct_totals(
+    rows: DataFrame, key: str, keys_from: DataFrame | None = None, **sums: str
+) -> DataFrame:
+    """Sums and counts per key, with equal rows counted once, in partitions that fit in memory.
+
+    One shuffle serves both steps. A hot key is salted by its rows' content, so copies share a part.
+    """
+    partitions = partitions_for(rows)
+    hot = partitions and hot_keys(rows if keys_from is None else keys_from, key, partitions)
+    salt = {"_salt": F.pmod(F.hash(*rows.columns), _parts(key, hot))} if hot else {}
+    parts = partitioned(rows.withColumns(salt), partitions, key, *salt)
+    return key_totals(parts.distinct(), key, partitions, **sums)
+
+
 def hot_keys(rows: DataFrame, key: str, partitions: int | None = None) -> dict[Hashable, int]:
     """The values of a key that are too frequent for one part, and how many parts each needs."""
     known = _probed.setdefault(rows, {})

@@ -27,6 +27,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return estimated_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def fits_task(rows: DataFrame) -> bool:
+    """Whether one task has room for a hash table of all the rows."""
+    return estimated_bytes(rows) * MEMORY_EXPANSION <= max_split_bytes(rows.sparkSession)
+
+
 def partitions_for(*tables: DataFrame, expansion: int = MEMORY_EXPANSION) -> int | None:
     """How many partitions it takes for a task to hold its share of these rows in memory.
 

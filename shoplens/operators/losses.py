@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 
 from shoplens.functions.expressions import first_match, literal, named, one_of, total
 from shoplens.functions.frames import constant_rows, stack
-from shoplens.functions.joins import lookup, spread
-from shoplens.functions.sizing import join_partitions
+from shoplens.functions.joins import bounded, distinct_totals, lookup
+from shoplens.functions.sizing import join_partitions, partitions_for
 from shoplens.functions.windows import share_pct
 from shoplens.operators.cleaning import DISPATCHED_STATUSES
 from shoplens.operators.sales import GROSS_REVENUE
@@ -38,14 +38,21 @@ def order_contributions(data: Dataset) -> DataFrame:
     lines = costed.drop("promo_id", "promo_id_2")
     returns = data.order_returns.selectExpr("order_id", "return_id", "refund_amount AS refunds")
     fees = data.shipments.selectExpr("order_id", "shipping_fee AS shipping")
-    # One shuffle by order serves the search for copies, the sums and the join to the orders.
-    records = spread(stack([lines, fees, returns]), "order_id", keys_from=data.order_items)
-    entries = records.distinct().select(
-        "*", *named(revenue=GROSS_REVENUE, discounts="discount_amount", cogs="quantity * unit_cost")
+    # The sums stay partitioned by order, which also bounds the tasks of the join to the orders.
+    accounts = distinct_totals(
+        stack([lines, fees, returns]),
+        "order_id",
+        keys_from=data.order_items,
+        revenue=total(GROSS_REVENUE),
+        discounts=total("discount_amount"),
+        cogs=total("quantity * unit_cost"),
+        shipping=total("shipping"),
+        refunds=total("refunds"),
+        n_lines=f"count({GROSS_REVENUE})",
     )
-    sums = {name: total(name) for name in AMOUNTS}
-    accounts = entries.groupBy("order_id").agg(*named(**sums, n_lines="count(revenue)"))
-    orders = data.shop_orders.where(one_of("order_status", DISPATCHED_STATUSES))
+    dispatched = data.shop_orders.where(one_of("order_status", DISPATCHED_STATUSES))
+    headers = dispatched.select("order_id", "order_date")
+    orders = bounded(headers, "order_id", partitions_for(accounts))
     return orders.join(accounts.where("n_lines > 0"), "order_id").select(
         "order_id",
         "order_date",

@@ -10,7 +10,7 @@ from shoplens import load_dataset
 from shoplens.catalog import available_jobs, available_reports
 from shoplens.definitions import sql_definition
 from shoplens.functions import joins
-from shoplens.operators import audit, fulfilment, marts
+from shoplens.operators import audit, fulfilment, losses, marts
 from shoplens.plans.publishing import analyse_as_of, load_report
 from shoplens.reports import distributions
 from shoplens.sources import flat_export
@@ -39,6 +39,13 @@ def shops(tmp_path_factory):
     return write(2000), write(8000)
 
 
+@pytest.fixture(scope="module")
+def skewed_shops(tmp_path_factory):
+    """The same two shops with their giant orders left in."""
+    shops = (unruly_shop(n_orders=n_orders) for n_orders in (2000, 8000))
+    return [write_shop(tmp_path_factory.mktemp("skewed"), shop) for shop in shops]
+
+
 @pytest.fixture
 def tight(spark, shops):
     """A session whose tasks have room for about a quarter of the smaller shop's lines."""
@@ -240,3 +247,28 @@ def test_buyers_per_day_take_more_tasks_for_more_lines(name, tight, shops):
 @pytest.mark.parametrize("name", ["discount_scenarios", "price_elasticity"])
 def test_discounts_meet_a_large_catalogue_in_more_tasks_for_more_lines(name, tight, shops):
     assert_product_join_grows(tight, name, shops)
+
+
+def test_losses_take_more_tasks_for_more_lines_beside_a_giant_order(tight, skewed_shops):
+    datasets = [load_dataset(tight, shop) for shop in skewed_shops]
+    assert_partitions_grow(map(losses.order_contributions, datasets))
+    assert_as_defined(tight, "diagnose_losses", *skewed_shops)
+
+
+def test_copies_within_a_hot_key_count_once(tight):
+    rows = tight.range(40_000, numPartitions=4).selectExpr(
+        "IF(id % 2 = 0, NULL, id % 20000) AS key", "CAST(id % 20000 AS decimal(9, 2)) AS amount"
+    )
+    totals = joins.distinct_totals(rows, "key", n="count(*)", amount="sum(amount)")
+    assert "_salt" in plan_of(totals)
+    assert totals.dtypes == [("key", "bigint"), ("n", "bigint"), ("amount", "decimal(19,2)")]
+    singles = [(key, 1, key) for key in range(1, 20_000, 2)]
+    assert rows_of(totals) == [*singles, (None, 10_000, sum(range(0, 20_000, 2)))]
+
+
+def assert_orders_are_shuffled(rows):
+    assert re.findall(r"(\w+Join) \[order_id#", plan_of(rows)) == ["SortMergeJoin"]
+
+
+def test_losses_hand_no_task_all_of_many_orders(tight, shops):
+    assert_orders_are_shuffled(losses.order_contributions(load_dataset(tight, shops[1])))
