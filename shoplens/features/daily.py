@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from shoplens.features import history
 from shoplens.features.dates import calendar_features, event_features, fourier_features
 from shoplens.functions.calendar import as_of_join, fill_gaps
-from shoplens.functions.expressions import literal, lowered, named, ratio, total
+from shoplens.functions.expressions import flag, literal, lowered, named, ratio, total
 from shoplens.functions.frames import by_dimension, long_form, presented
-from shoplens.functions.joins import partitioned, with_totals
+from shoplens.functions.joins import key_totals, partitioned, with_totals
 from shoplens.functions.sizing import partitions_for
 from shoplens.functions.windows import Timeline, over
 from shoplens.operators.sales import daily_revenue, delivered_lines, money_totals
@@ -54,7 +54,8 @@ def daily_base(lines: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """The gap-free series of the base and demand measures; none is ever null.
 
     Cost and profit are included if the lines have them. ``new_customer_ratio`` is the fraction of
-    lines bought on their buyer's first day.
+    lines bought on their buyer's first day. Lines made with ``keep_salt`` are summed in bounded
+    tasks even if one order is giant.
     """
     days = _daily_counts(lines, keys, **_line_sums(lines))
     return fill_gaps(days.select(*keys, DATE, *_measures(days)), Timeline(DATE, keys))
@@ -207,7 +208,8 @@ def daily_features(data: Dataset, train_end: date = TRAIN_END, prolong: bool = F
         return presented(money), shares.groupBy(DATE).pivot("feature").max("value")
 
     def counts_and_signals() -> tuple[DataFrame, list[str]]:
-        counts = fill_gaps(_daily_counts(delivered_lines(data, train_end)), SHOP, through=through)
+        sold = delivered_lines(data, train_end, keep_salt=True)
+        counts = fill_gaps(_daily_counts(sold), SHOP, through=through)
         signals = materialize(external_signal_features(counts, data))
         return signals, signals.columns[len(counts.columns) :]
 
@@ -269,12 +271,13 @@ def _daily_counts(lines: DataFrame, keys: Sequence[str] = (), **sums: str) -> Da
     Few buyers order twice a day, so their days take as many partitions as the orders do.
     """
     buyer_day = [*keys, "order_date", "customer_id"]
-    counts = {**sums, "orders": "least(count(order_id), 1)", "lines": "count(*)"}
-    orders = lines.groupBy(*buyer_day, "order_id").agg(*named(**counts))
-    totals = named(**{name: f"sum({name})" for name in counts})
+    partitions = partitions_for(lines)
+    summed = key_totals(lines, "order_id", partitions, buyer_day, **sums, lines="count(*)")
+    orders = summed.select("*", *named(orders=flag("order_id IS NOT NULL")))
+    totals = named(**{name: f"sum({name})" for name in (*sums, "orders", "lines")})
     first_day = f"min(order_date) {over([*keys, 'customer_id'])}"
     return (
-        partitioned(orders, partitions_for(lines), *buyer_day)
+        partitioned(orders, partitions, *buyer_day)
         .groupBy(*buyer_day)
         .agg(*totals)
         .selectExpr("*", f"customer_id IS NOT NULL AND order_date = {first_day} AS is_new")

@@ -38,6 +38,7 @@ def lookup(
     how: str = "left",
     keys_from: DataFrame | None = None,
     partitions: int | None = None,
+    keep_salt: bool = False,
 ) -> DataFrame:
     """Join many fact rows to the one or few dimension rows of their key.
 
@@ -49,13 +50,14 @@ def lookup(
     search for hot keys scan one column, once, instead of recomputing the facts.
 
     With ``partitions`` the facts are always shuffled, into that many, which bounds what a task
-    holds if the result is then sorted or grouped by the key.
+    holds if the result is then sorted or grouped by the key. For that to hold with a hot key too,
+    ``keep_salt`` leaves any ``_salt`` in the result, and ``key_totals`` does the grouping.
     """
     key_source = facts if keys_from is None else keys_from
     if not partitions and (fits_broadcast(dimension) or fits_broadcast(key_source)):
         return facts.join(dimension, key, how)
     hot = hot_keys(key_source, key, partitions)
-    return salted_join(facts, dimension, key, hot, how, partitions)
+    return salted_join(facts, dimension, key, hot, how, partitions, keep_salt)
 
 
 def partitioned(rows: DataFrame, partitions: int | None, *keys: str) -> DataFrame:
@@ -135,6 +137,7 @@ def salted_join(
     hot: Mapping[Hashable, int],
     how: str = "left",
     partitions: int | None = None,
+    keep_salt: bool = False,
 ) -> DataFrame:
     """Join with the facts of each ``hot`` key spread over its parts, and its dimension row copied.
 
@@ -143,12 +146,14 @@ def salted_join(
     the same place when a lost task is run again.
     """
     if not hot:
+        dimension = bounded(dimension, key, partitions)
         return partitioned(facts, partitions, key).join(dimension, key, how)
     logger.info("Splitting %d hot value(s) of %s into %d parts", len(hot), key, sum(hot.values()))
     salted = partitioned(_salted(facts, key, hot), partitions, key, "_salt")
     copies = dimension.withColumn("_salt", F.explode(F.sequence(F.lit(0), _parts(key, hot) - 1)))
     # Spark's size estimate overlooks the copies, so it must not be free to broadcast them.
-    return salted.join(copies.hint("merge"), [key, "_salt"], how).drop("_salt")
+    joined = salted.join(copies.hint("merge"), [key, "_salt"], how)
+    return joined if keep_salt else joined.drop("_salt")
 
 
 def with_match_flag(rows: DataFrame, other: DataFrame, key: str, name: str) -> DataFrame:

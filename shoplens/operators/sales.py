@@ -75,6 +75,7 @@ def sales_lines(
     carry: Sequence[str] = (),
     joined_last: str = "order_id",
     labels: Sequence[str] = PRODUCT_GROUPS,
+    keep_salt: bool = False,
 ) -> DataFrame:
     """Order lines with their gross ``revenue``.
 
@@ -85,7 +86,8 @@ def sales_lines(
 
     Large inputs stay partitioned by the key that is ``joined_last``, ``order_id`` or
     ``product_id``, so totals or distinct counts on that key need no further shuffle. The
-    partitions of both joins grow in number with the lines, not in size.
+    partitions of both joins grow in number with the lines, not in size. With ``keep_salt`` the
+    last join leaves the salt of a hot key in the lines, for ``key_totals``.
     """
     joins, amounts = {}, {"revenue": GROSS_REVENUE}
     if products is not None:
@@ -101,7 +103,8 @@ def sales_lines(
         dimension, how = joins[key]
         by_order = key == "order_id"
         partitions = partitions_for(items) if by_order else join_partitions(items, dimension)
-        lines = lookup(lines, dimension, key, how, keys_from=items, partitions=partitions)
+        is_kept = keep_salt and key == joined_last
+        lines = lookup(lines, dimension, key, how, items, partitions, keep_salt=is_kept)
     # The amounts are twice as wide as their factors, so they are derived after the shuffles.
     return lines.select("*", *named(**amounts))
 
@@ -111,15 +114,19 @@ def delivered_lines(
     train_end: date | None = TRAIN_END,
     with_products: bool = False,
     labels: Sequence[str] = PRODUCT_GROUPS,
+    keep_salt: bool = False,
 ) -> DataFrame:
     """The lines of delivered orders up to the end of the training period."""
     products = data.products if with_products else None
-    return sales_lines(data.order_items, deliveries(data, train_end), products, labels=labels)
+    orders = deliveries(data, train_end)
+    return sales_lines(data.order_items, orders, products, labels=labels, keep_salt=keep_salt)
 
 
-def costed_lines(data: Dataset, train_end: date | None = TRAIN_END) -> DataFrame:
+def costed_lines(
+    data: Dataset, train_end: date | None = TRAIN_END, keep_salt: bool = False
+) -> DataFrame:
     """Delivered lines with cost and profit but no product labels, which makes the join lighter."""
-    return delivered_lines(data, train_end, with_products=True, labels=())
+    return delivered_lines(data, train_end, with_products=True, labels=(), keep_salt=keep_salt)
 
 
 def booked_lines(data: Dataset, labels: Sequence[str] = ()) -> DataFrame:

@@ -168,7 +168,7 @@ def daily_revenue_histogram(data: Dataset, train_end: date = TRAIN_END) -> DataF
 @report
 def daily_correlation_matrix(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Pairwise correlations of thirteen daily sales, traffic and calendar measures."""
-    days = daily_base(sales.costed_lines(data, train_end))
+    days = daily_base(sales.costed_lines(data, train_end, keep_salt=True))
     measures = days.join(daily_visits(data.web_traffic, DATE), DATE, "left").select(
         "revenue", "cogs", "profit", "items_sold", "n_orders",
         "avg_discount", "promo_rate", "aov",

@@ -18,7 +18,7 @@ from shoplens.sources.scratch import materialize
 @report
 def daily_base_features(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """The gap-free daily series of sales measures on which the other features are built."""
-    lines = costed_lines(data, train_end)
+    lines = costed_lines(data, train_end, keep_salt=True)
     return presented(daily.daily_base(lines), DATE, *daily.BASE_MEASURES)
 
 
@@ -52,7 +52,7 @@ def mix_share_features(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
 @report
 def demand_features(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Recent selling price, promotion use, active buyers, signups and first purchases."""
-    days = daily.daily_base(delivered_lines(data, train_end))
+    days = daily.daily_base(delivered_lines(data, train_end, keep_salt=True))
     return _added_to(days, daily.demand_features(days, data.customers))
 
 
