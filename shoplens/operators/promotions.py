@@ -17,7 +17,7 @@ from shoplens.functions.expressions import (
     total,
 )
 from shoplens.functions.frames import by_dimension
-from shoplens.functions.joins import lookup
+from shoplens.functions.joins import key_totals, lookup
 from shoplens.functions.sizing import partitions_for
 from shoplens.functions.windows import over, share_pct
 from shoplens.operators.sales import GROSS_REVENUE, derived, sales_lines
@@ -103,20 +103,23 @@ def discount_response(
         "promo_id", "coalesce(discount_value, 0) AS promo_level"
     )
     dated = orders.where("order_date IS NOT NULL")
-    lines = sales_lines(items, dated, products, labels=["category"])
-    cells = (
-        lookup(lines, levels, "promo_id", keys_from=items)
+    sold = sales_lines(items, dated, products, labels=["category"], keep_salt=True)
+    lines = (
+        lookup(sold, levels, "promo_id", keys_from=items)
         .where("category IS NOT NULL AND (promo_id IS NULL OR promo_level IS NOT NULL)")
-        .groupBy("category", "order_date", *named(discount_level="coalesce(promo_level, 0)"))
-        .agg(
-            *named(
-                orders="count(DISTINCT order_id)",
-                lines="count(*)",
-                costed_lines="count(profit)",
-                revenue="sum(revenue)",
-                profit=total("profit"),
-            )
-        )
+        .select("*", *named(discount_level="coalesce(promo_level, 0)"))
+    )
+    cell_day = ["category", "order_date", "discount_level"]
+    sums = {
+        "lines": "count(*)",
+        "costed_lines": "count(profit)",
+        "revenue": "sum(revenue)",
+        "profit": total("profit"),
+    }
+    cells = (
+        key_totals(lines, "order_id", partitions_for(items), cell_day, **sums)
+        .groupBy(*cell_day)
+        .agg(*named(orders="count(order_id)", **{name: f"sum({name})" for name in sums}))
         .groupBy("category", "discount_level")
         .agg(
             *named(

@@ -284,3 +284,9 @@ def test_days_take_more_tasks_for_more_lines_beside_a_giant_order(name, tight, s
 
 def test_days_hand_no_task_all_of_many_orders(tight, shops):
     assert_orders_are_shuffled(CATALOG["daily_correlation_matrix"](tight, shops[1]))
+
+
+@pytest.mark.parametrize("name", ["discount_scenarios", "price_elasticity"])
+def test_discounts_take_more_tasks_for_more_lines_beside_a_giant_order(name, tight, skewed_shops):
+    assert_partitions_grow(CATALOG[name](tight, shop) for shop in skewed_shops)
+    assert_as_defined(tight, name, *skewed_shops)
