@@ -18,7 +18,7 @@ from shoplens.functions.expressions import (
 )
 from shoplens.functions.frames import by_dimension
 from shoplens.functions.joins import key_totals, lookup
-from shoplens.functions.sizing import partitions_for
+from shoplens.functions.sizing import join_partitions, partitions_for
 from shoplens.functions.windows import over, share_pct
 from shoplens.operators.sales import GROSS_REVENUE, derived, sales_lines
 
@@ -103,10 +103,12 @@ def discount_response(
         "promo_id", "coalesce(discount_value, 0) AS promo_level"
     )
     dated = orders.where("order_date IS NOT NULL")
-    sold = sales_lines(items, dated, products, labels=["category"], keep_salt=True)
+    # Levels come first, as a later shuffle by promotion would scatter each order's lines again.
+    levelled = lookup(items, levels, "promo_id", partitions=join_partitions(items, levels))
+    compared = levelled.where("promo_id IS NULL OR promo_level IS NOT NULL")
     lines = (
-        lookup(sold, levels, "promo_id", keys_from=items)
-        .where("category IS NOT NULL AND (promo_id IS NULL OR promo_level IS NOT NULL)")
+        sales_lines(compared, dated, products, labels=["category"], keep_salt=True, keys_from=items)
+        .where("category IS NOT NULL")
         .select("*", *named(discount_level="coalesce(promo_level, 0)"))
     )
     cell_day = ["category", "order_date", "discount_level"]

@@ -76,6 +76,7 @@ def sales_lines(
     joined_last: str = "order_id",
     labels: Sequence[str] = PRODUCT_GROUPS,
     keep_salt: bool = False,
+    keys_from: DataFrame | None = None,
 ) -> DataFrame:
     """Order lines with their gross ``revenue``.
 
@@ -87,7 +88,8 @@ def sales_lines(
     Large inputs stay partitioned by the key that is ``joined_last``, ``order_id`` or
     ``product_id``, so totals or distinct counts on that key need no further shuffle. The
     partitions of both joins grow in number with the lines, not in size. With ``keep_salt`` the
-    last join leaves the salt of a hot key in the lines, for ``key_totals``.
+    last join leaves the salt of a hot key in the lines, for ``key_totals``. If the items come
+    from a join, ``keys_from`` is their stored table, as in ``lookup``.
     """
     joins, amounts = {}, {"revenue": GROSS_REVENUE}
     if products is not None:
@@ -98,13 +100,13 @@ def sales_lines(
     if orders is not None:
         headers = orders.selectExpr("order_id", "order_date", "customer_id", *carry)
         joins["order_id"] = (headers, "inner")
-    lines = items
+    lines, stored = items, items if keys_from is None else keys_from
     for key in sorted(joins, key=lambda key: key == joined_last):
         dimension, how = joins[key]
         by_order = key == "order_id"
-        partitions = partitions_for(items) if by_order else join_partitions(items, dimension)
+        partitions = partitions_for(stored) if by_order else join_partitions(stored, dimension)
         is_kept = keep_salt and key == joined_last
-        lines = lookup(lines, dimension, key, how, items, partitions, keep_salt=is_kept)
+        lines = lookup(lines, dimension, key, how, stored, partitions, keep_salt=is_kept)
     # The amounts are twice as wide as their factors, so they are derived after the shuffles.
     return lines.select("*", *named(**amounts))
 

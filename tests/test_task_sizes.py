@@ -290,3 +290,14 @@ def test_days_hand_no_task_all_of_many_orders(tight, shops):
 def test_discounts_take_more_tasks_for_more_lines_beside_a_giant_order(name, tight, skewed_shops):
     assert_partitions_grow(CATALOG[name](tight, shop) for shop in skewed_shops)
     assert_as_defined(tight, name, *skewed_shops)
+
+
+def test_elasticities_take_more_tasks_for_more_lines_without_broadcasts(tight, shops):
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    reports = [CATALOG["price_elasticity"](tight, shop) for shop in shops]
+    for key in ("promo_id", "order_id"):
+        assert_partitions_grow(reports, key)
+
+
+def test_elasticities_hand_no_task_all_of_many_orders(tight, shops):
+    assert_orders_are_shuffled(CATALOG["price_elasticity"](tight, shops[1]))
