@@ -169,12 +169,19 @@ def with_earlier_rfm_scores(days: DataFrame) -> DataFrame:
     return scored.select(*days.columns, *named(segment="IF(frequency > 0, segment, NULL)"))
 
 
-def rfm_rule_segments(orders: DataFrame, payments: DataFrame) -> DataFrame:
+def customer_totals(data: Dataset) -> DataFrame:
+    """Each customer's orders, paid spend and last order, to store and pass on as ``totals``."""
+    return _customer_totals(data.shop_orders, data.payments)
+
+
+def rfm_rule_segments(
+    orders: DataFrame, payments: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
     """Give each buyer a three-digit recency, frequency and paid-spend code, and a segment.
 
     Orders of all statuses count, and recency runs up to the latest order of the whole table.
     """
-    customers = materialize(_customer_totals(orders, payments))
+    customers = materialize(_customer_totals(orders, payments)) if totals is None else totals
     profiles = (
         with_totals(customers, customers.selectExpr("max(last_order) AS latest_order"))
         .where("customer_id IS NOT NULL AND last_order IS NOT NULL")
@@ -280,9 +287,12 @@ def repurchase_intervals(orders: DataFrame, within: int = 90, longest: int = 365
     return order_gaps(orders).select("*", *named(**totals)).where(f"gap_days <= {longest}")
 
 
-def customer_value_kpis(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+def customer_value_kpis(
+    customers: DataFrame, orders: DataFrame, payments: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
     """One row: repeat buyers and paid revenue, each relative to all registered customers."""
-    buying = _customer_totals(orders, payments).agg(
+    totals = _customer_totals(orders, payments) if totals is None else totals
+    buying = totals.agg(
         *named(
             repeaters="count_if(customer_id IS NOT NULL AND n_orders > 1)", revenue=total("spend")
         )
@@ -326,11 +336,14 @@ def demographic_revenue(
     )
 
 
-def channel_scorecard(customers: DataFrame, orders: DataFrame, payments: DataFrame) -> DataFrame:
+def channel_scorecard(
+    customers: DataFrame, orders: DataFrame, payments: DataFrame, totals: DataFrame | None = None
+) -> DataFrame:
     """Per acquisition channel: its buyers, what they order and pay, and its share of revenue."""
+    totals = _customer_totals(orders, payments) if totals is None else totals
     return (
         customers.where("acquisition_channel IS NOT NULL")
-        .join(_customer_totals(orders, payments), "customer_id")
+        .join(totals, "customer_id")
         .groupBy("acquisition_channel")
         .agg(
             *named(

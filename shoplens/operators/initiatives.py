@@ -13,7 +13,14 @@ from shoplens.functions.joins import with_totals
 from shoplens.functions.quantiles import quantiles_of, value_distribution
 from shoplens.functions.windows import over
 from shoplens.operators.fulfilment import SIZE_RELATED
-from shoplens.operators.sales import deliveries, delivery_times, paid_orders, product_totals
+from shoplens.operators.sales import (
+    deliveries,
+    delivery_times,
+    paid_orders,
+    product_totals,
+    sold_items,
+    summed,
+)
 from shoplens.sources.dataset import Dataset
 from shoplens.sources.scratch import materialize
 
@@ -56,14 +63,15 @@ TARGET_GROUPS = {
 def initiative_facts(data: Dataset) -> DataFrame:
     """One row with every count and sum that the initiatives are sized on."""
     orders = paid_orders(data.shop_orders, data.payments, keep_unpaid=True)
+    items = sold_items(data)
     return side_by_side(
         data.shop_orders.agg(*named(n_orders="count(*)")),
         data.products.agg(*named(n_products="count(*)")),
         data.web_traffic.agg(*named(bounce_rate="avg(bounce_rate)")),
-        data.order_items.agg(
+        items.agg(
             *named(
-                n_lines="count(*)",
-                promo_lines="count(promo_id)",
+                n_lines=summed(items, "n_lines"),
+                promo_lines=summed(items, "promo_lines"),
                 discounts=total("discount_amount"),
             )
         ),
@@ -152,7 +160,7 @@ def _target_groups(data: Dataset, orders: DataFrame) -> DataFrame:
         .agg(*named(value=total("total_amount")))
         .selectExpr("value", "value AS stake")
     )
-    sold = product_totals(data.order_items, data.products, ["unit_cost"], value="sum(quantity)")
+    sold = product_totals(sold_items(data), data.products, ["unit_cost"], value="sum(quantity)")
     units = sold.selectExpr("value", "unit_cost AS stake")
     amount = orders.selectExpr("total_amount AS value", "total_amount AS stake")
     values = stack_by("measure", {"spend": spend, "units": units, "amount": amount})

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame
 from shoplens.functions.expressions import clipped, mean, named, percent, total
 from shoplens.functions.frames import side_by_side
 from shoplens.operators.sales import (
-    GROSS_REVENUE,
-    UNIT_MARGIN_PCT,
+    costed_items,
     daily_sales,
     delivery_times,
     derived,
+    mean_unit_margin,
     paid_orders,
     product_totals,
-    sales_lines,
+    sold_items,
+    summed,
 )
 from shoplens.sources.dataset import Dataset
 
@@ -30,11 +31,12 @@ def executive_kpis(data: Dataset) -> DataFrame:
     orders = paid_orders(data.shop_orders, data.payments, keep_unpaid=True).agg(
         *named(revenue=total("total_amount"), n_orders="count(*)", aov=mean("total_amount"))
     )
-    loyalty = (
-        data.shop_orders.where("customer_id IS NOT NULL")
-        .groupBy("customer_id")
-        .count()
-        .agg(*named(buyers="count(*)", repeat_rate_pct=percent("count_if(count > 1)", "count(*)")))
+    if "customer_totals" in data:
+        customers = data.customer_totals
+    else:
+        customers = data.shop_orders.groupBy("customer_id").agg(*named(n_orders="count(*)"))
+    loyalty = customers.where("customer_id IS NOT NULL").agg(
+        *named(buyers="count(*)", repeat_rate_pct=percent("count_if(n_orders > 1)", "count(*)"))
     )
     margin = daily_sales(data).agg(
         *named(gross_margin_pct=f"avg({percent('revenue - cogs', 'revenue')})")
@@ -81,12 +83,11 @@ def acquisition_kpis(data: Dataset) -> DataFrame:
 
 def product_kpis(data: Dataset) -> DataFrame:
     """Products, categories, net revenue and the mean unit margin over all lines."""
-    net_revenue = total(derived(data.order_items, "item_revenue"))
+    items = costed_items(sold_items(data), data.products)
+    net_revenue = total(derived(items, "item_revenue"))
     return side_by_side(
         data.products.agg(*named(n_products="count(*)", n_categories="count(DISTINCT category)")),
-        sales_lines(data.order_items, products=data.products, labels=()).agg(
-            *named(net_revenue=net_revenue, avg_unit_margin_pct=f"avg({UNIT_MARGIN_PCT})")
-        ),
+        items.agg(*named(net_revenue=net_revenue, avg_unit_margin_pct=mean_unit_margin(items))),
     )
 
 
@@ -102,9 +103,13 @@ def operations_kpis(data: Dataset) -> DataFrame:
 
 def profit_waterfall(data: Dataset) -> DataFrame:
     """Five signed steps from gross revenue to net profit, over lines of every status."""
-    sums = {"revenue": GROSS_REVENUE, "units": "quantity", "discount": "discount_amount"}
-    per_product = {name: f"sum({amount})" for name, amount in sums.items()}
-    goods = product_totals(data.order_items, data.products, ["unit_cost"], **per_product).agg(
+    items = sold_items(data)
+    per_product = {
+        "revenue": summed(items, "gross_revenue"),
+        "units": "sum(quantity)",
+        "discount": "sum(discount_amount)",
+    }
+    goods = product_totals(items, data.products, ["unit_cost"], **per_product).agg(
         *named(
             gross_revenue=total("revenue"),
             cogs=f"-{total('units * unit_cost')}",

@@ -12,7 +12,7 @@ from shoplens.functions.frames import by_dimension, top_groups
 from shoplens.functions.joins import lookup, with_totals
 from shoplens.functions.ranking import sort_rows
 from shoplens.functions.windows import Timeline, at_or_above_mean, month_number, over, share_pct
-from shoplens.operators.sales import UNIT_MARGIN_PCT, derived, product_totals, sales_lines
+from shoplens.operators.sales import costed_items, derived, mean_unit_margin, product_totals
 from shoplens.operators.timeseries import moving_average
 from shoplens.sources.scratch import materialize
 
@@ -74,7 +74,7 @@ def product_group_performance(
 def category_mix(items: DataFrame, products: DataFrame) -> DataFrame:
     """Net revenue share against mean unit margin per category, over all lines."""
     categories = (
-        sales_lines(items, products=products, labels=["category"])
+        costed_items(items, products, ["category"])
         .where("category IS NOT NULL")
         .groupBy("category")
         .agg(
@@ -82,7 +82,7 @@ def category_mix(items: DataFrame, products: DataFrame) -> DataFrame:
                 revenue=f"sum({derived(items, 'item_revenue')})",
                 units="sum(quantity)",
                 n_products="count(DISTINCT product_id)",
-                avg_margin_pct=f"avg({UNIT_MARGIN_PCT})",
+                avg_margin_pct=mean_unit_margin(items),
             )
         )
         .select("*", *named(revenue_pct=share_pct("revenue")))

@@ -41,6 +41,15 @@ DERIVATIONS = {
     "order_year": "year(order_date)",
 }
 
+# Columns that ``product_sales`` stores, and how each is aggregated from costed lines.
+LINE_SUMS = {
+    "n_lines": "count(*)",
+    "promo_lines": "count(promo_id)",
+    "gross_revenue": total(GROSS_REVENUE),
+    "unit_margins": total(UNIT_MARGIN_PCT),
+    "margin_lines": f"count({UNIT_MARGIN_PCT})",
+}
+
 # Reported and summed amounts that are at most this far apart agree.
 MONEY_TOLERANCE = 0.01
 
@@ -50,6 +59,16 @@ def derived(rows: DataFrame, name: str) -> str:
     return name if name in rows.columns else DERIVATIONS[name]
 
 
+def summed(rows: DataFrame, name: str) -> str:
+    """SQL for one of the ``LINE_SUMS``, over lines or over their ``product_sales``."""
+    return total(name) if name in rows.columns else LINE_SUMS[name]
+
+
+def mean_unit_margin(rows: DataFrame) -> str:
+    """SQL for the mean margin percentage per line, over lines or over their ``product_sales``."""
+    return ratio(summed(rows, "unit_margins"), summed(rows, "margin_lines"))
+
+
 def delivered_orders(orders: DataFrame, through: date | None = TRAIN_END) -> DataFrame:
     """Delivered orders dated on or before ``through``; with None, all of them, dated or not."""
     is_prepared = "is_delivered" in orders.columns
@@ -169,6 +188,28 @@ def product_totals(
     return totals.join(catalogue, "product_id", "left")
 
 
+def product_sales(data: Dataset) -> DataFrame:
+    """Costed lines summed per product, which stand in for them where orders do not matter."""
+    lines = sales_lines(data.order_items, products=data.products)
+    sums = {
+        "quantity": "sum(quantity)",
+        "discount_amount": "sum(discount_amount)",
+        "item_revenue": f"sum({derived(lines, 'item_revenue')})",
+    }
+    return product_totals(lines, data.products, [*PRODUCT_GROUPS, "unit_cost"], **sums, **LINE_SUMS)
+
+
+def sold_items(data: Dataset) -> DataFrame:
+    """A dataset's own table of ``product_sales`` if it has one, and otherwise its lines."""
+    return data["product_sales" if "product_sales" in data else "order_items"]
+
+
+def costed_items(items: DataFrame, products: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+    """``sold_items`` with their cost and labels, which sums per product have already."""
+    is_summed = LINE_SUMS.keys() <= set(items.columns)
+    return items if is_summed else sales_lines(items, products=products, labels=labels)
+
+
 def distinct_shipments(shipments: DataFrame) -> DataFrame:
     """One row per shipped order; further rows of an order are copies."""
     return shipments.dropDuplicates(["order_id"])

@@ -5,12 +5,17 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.features.daily import drop_warmup, feature_rows, feature_table
 from shoplens.functions.frames import stack_by
+from shoplens.operators.customers import customer_totals
+from shoplens.operators.initiatives import initiative_sizing
 from shoplens.operators.profiling import number_totals
+from shoplens.operators.promotions import delivered_discount_response
+from shoplens.operators.sales import product_sales
 from shoplens.periods import REVIEW_DATE
 from shoplens.plans.dashboard import load_dashboard_data, prepare_dashboard_data, with_shared_tables
 from shoplens.plans.layers import write_cleaned_layer
@@ -32,7 +37,15 @@ from shoplens.sources.dataset import Dataset, load_dataset
 from shoplens.sources.files import load_stored_table, store_table, table_path
 from shoplens.sources.filesystem import child
 from shoplens.sources.schemas import LAYER_SCHEMAS
-from shoplens.sources.scratch import scratch_scope
+from shoplens.sources.scratch import materialize, scratch_scope
+
+
+class CommonStep(NamedTuple):
+    """A result that several reports need, and read from the dataset if it holds it by name."""
+
+    build: Callable[[Dataset], DataFrame]
+    readers: set[str]
+
 
 DASHBOARD_PAGES = {
     "data quality": (quality.signup_anomaly_profile, distributions.value_counts),
@@ -82,6 +95,22 @@ DASHBOARD_PAGES = {
 }
 DASHBOARD_REPORTS = {each.__name__: each.on for page in DASHBOARD_PAGES.values() for each in page}
 
+# Steps run in this order, so one may read those before it.
+DASHBOARD_STEPS = {
+    "product_sales": CommonStep(
+        product_sales,
+        {"profit_waterfall", "abc_classes", "category_mix", "dashboard_kpis", "initiative_sizing"},
+    ),
+    "customer_totals": CommonStep(
+        customer_totals,
+        {"channel_scorecard", "rfm_rule_segments", "dashboard_kpis", "executive_kpis"},
+    ),
+    "discount_response": CommonStep(
+        delivered_discount_response, {"price_elasticity", "discount_scenarios"}
+    ),
+    "initiative_sizing": CommonStep(initiative_sizing, {"initiative_sizing", "rice_ranking"}),
+}
+
 
 def _long_feature_table(data: Dataset, train_end: date) -> DataFrame:
     return feature_rows(drop_warmup(feature_table(data, train_end)))
@@ -105,6 +134,7 @@ ANALYSIS_REPORTS = {
 } | {"forecast_feature_table": _long_feature_table}
 
 
+@scratch_scope()
 def publish_dashboard(
     spark: SparkSession,
     raw_dir: str,
@@ -122,6 +152,7 @@ def publish_dashboard(
     if prepare:
         prepare_dashboard_data(spark, raw_dir, folder)
     data = with_shared_tables(load_dataset(spark, raw_dir), load_dashboard_data(spark, folder))
+    data = _with_common_steps(data, DASHBOARD_STEPS, names)
     return _publish(spark, {name: partial(DASHBOARD_REPORTS[name], data) for name in names}, folder)
 
 
@@ -152,6 +183,16 @@ def load_report(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return load_stored_table(spark, _report_path(folder, name))
 
 
+def _with_common_steps(
+    data: Dataset, steps: Mapping[str, CommonStep], names: Sequence[str]
+) -> Dataset:
+    """Add, as scratch tables, the results that more than one of the named reports reads."""
+    for name, step in steps.items():
+        if len(step.readers.intersection(names)) > 1:
+            data = data.replace(**{name: materialize(step.build(data))})
+    return data
+
+
 def _publish(
     spark: SparkSession, reports: Mapping[str, Callable[[], DataFrame]], folder: str
 ) -> DataFrame:

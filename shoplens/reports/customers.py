@@ -23,7 +23,8 @@ def rfm_scores(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
 @report
 def rfm_rule_segments(data: Dataset) -> DataFrame:
     """Every buyer's three-digit recency, frequency and spend code, and marketing segment."""
-    return presented(customers.rfm_rule_segments(data.shop_orders, data.payments))
+    totals = data.get("customer_totals")
+    return presented(customers.rfm_rule_segments(data.shop_orders, data.payments, totals))
 
 
 @report
@@ -86,7 +87,8 @@ def demographic_revenue(data: Dataset, train_end: date = TRAIN_END) -> DataFrame
 @report
 def channel_scorecard(data: Dataset) -> DataFrame:
     """Acquisition channels by the buyers they bring, and what those buyers order and pay."""
-    return presented(customers.channel_scorecard(data.customers, data.shop_orders, data.payments))
+    orders, totals = data.shop_orders, data.get("customer_totals")
+    return presented(customers.channel_scorecard(data.customers, orders, data.payments, totals))
 
 
 @report

@@ -19,7 +19,8 @@ def executive_kpis(data: Dataset) -> DataFrame:
 @report
 def dashboard_kpis(data: Dataset) -> DataFrame:
     """The headline figures on acquisition, products, operations and retention."""
-    retention = customer_value_kpis(data.customers, data.shop_orders, data.payments)
+    totals = data.get("customer_totals")
+    retention = customer_value_kpis(data.customers, data.shop_orders, data.payments, totals)
     pages = (kpis.acquisition_kpis(data), kpis.product_kpis(data), kpis.operations_kpis(data))
     return presented(side_by_side(*pages, retention))
 
@@ -45,6 +46,8 @@ def loss_days(data: Dataset) -> DataFrame:
 @report
 def initiative_sizing(data: Dataset) -> DataFrame:
     """The reach and the money at stake of ten improvement initiatives."""
+    if "initiative_sizing" in data:
+        return data.initiative_sizing
     return initiatives.initiative_sizing(data)
 
 

@@ -45,7 +45,7 @@ def category_trend(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
 @report
 def category_mix(data: Dataset) -> DataFrame:
     """Net revenue share against unit margin for each category, over all lines."""
-    return presented(products.category_mix(data.order_items, data.products))
+    return presented(products.category_mix(sales.sold_items(data), data.products))
 
 
 @report
@@ -58,7 +58,7 @@ def pareto_concentration(data: Dataset, train_end: date = TRAIN_END) -> DataFram
 @report
 def abc_classes(data: Dataset) -> DataFrame:
     """Sold products ranked by net revenue and classed A, B or C, with their class's shares."""
-    classed = products.abc_classes(data.order_items, data.products)
+    classed = products.abc_classes(sales.sold_items(data), data.products)
     shares = ["class_product_pct", "class_revenue_pct"]
     three_classes = F.broadcast(products.abc_summary(classed).select("abc_class", *shares))
     return presented(classed.join(three_classes, "abc_class"), *classed.columns, *shares)

@@ -45,5 +45,6 @@ def payment_method_summary(data: Dataset) -> DataFrame:
 
 
 def _discount_response(data: Dataset) -> DataFrame:
-    orders = sales.deliveries(data, through=None)
-    return promotions.discount_response(data.order_items, orders, data.products, data.promotions)
+    if "discount_response" in data:
+        return data.discount_response
+    return promotions.delivered_discount_response(data)
