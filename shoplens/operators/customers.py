analyse_as_of: join the lines to their orders once for all reports

Symptom: Nine reports each joined all lines to the delivered orders again, and two more each summed every customer's revenue from the lines.
Evidence: On 3.3 M lines the job read 111.5 M rows in 102 scans and 227 stages, shuffled 1172 MB and took 203 CPU seconds.
Fix: The delivered lines are joined once into a scratch table bucketed by order, so sums per order need no new shuffle, and the customers' totals are stored once. Both are discarded when the job ends.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2100 -> 1881 s, shuffle 11.19 -> 5.23 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 4.17 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 10478 -> 7523 s, shuffle 79.48 -> 38.42 GB, spill 0.00 -> 0.00 GB, read 35.14 -> 25.94 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 940 -> 738 MB; with hot keys, at 1 GB of input CPU 2007 -> 1649 s, shuffle 11.02 -> 5.10 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 4.08 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -35,6 +35,7 @@ from shoplens.functions.windows import (
 )
 from shoplens.operators.cleaning import fill_categories
 from shoplens.operators.sales import (
+    cut_name,
     dated_through,
     delivered_orders,
     derived,
@@ -71,30 +72,51 @@ RULE_SEGMENTS = (
 )
 
 
-def rfm_measures(orders: DataFrame, items: DataFrame, as_of: date = TRAIN_END) -> DataFrame:
-    """Per buyer of delivered orders: days since the last, their number and their gross value."""
-    known = delivered_orders(orders, as_of).where("customer_id IS NOT NULL")
+def delivered_totals(orders: DataFrame, items: DataFrame, as_of: date = TRAIN_END) -> DataFrame:
+    """Per customer with any order: the last delivered one, their number and their gross value."""
+    placed = dated_through(orders, "order_date", as_of).select(
+        "order_id", "customer_id", *named(sold="IF(order_status = 'delivered', order_date, NULL)")
+    )
     return (
-        _with_gross_revenue(known, items)
+        _with_gross_revenue(placed, items)
         .groupBy("customer_id")
         .agg(
             *named(
-                recency=f"datediff({literal(as_of)}, max(order_date))",
-                frequency="count(*)",
-                monetary=total("revenue"),
+                last_order="max(sold)",
+                frequency="count(sold)",
+                revenue=total("IF(sold IS NULL, NULL, revenue)"),
             )
         )
     )
 
 
-def rfm_scores(orders: DataFrame, items: DataFrame, as_of: date = TRAIN_END) -> DataFrame:
+def rfm_measures(
+    orders: DataFrame, items: DataFrame, as_of: date = TRAIN_END, totals: DataFrame | None = None
+) -> DataFrame:
+    """Per buyer of delivered orders: days since the last, their number and their gross value.
+
+    Stored ``delivered_totals`` of the same date may be passed as ``totals``.
+    """
+    if totals is None:
+        totals = delivered_totals(delivered_orders(orders, as_of), items, as_of)
+    return totals.where("customer_id IS NOT NULL AND frequency > 0").selectExpr(
+        "customer_id",
+        f"datediff({literal(as_of)}, last_order) AS recency",
+        "frequency",
+        "revenue AS monetary",
+    )
+
+
+def rfm_scores(
+    orders: DataFrame, items: DataFrame, as_of: date = TRAIN_END, totals: DataFrame | None = None
+) -> DataFrame:
     """Score each buyer of delivered orders from 1 to 4 on recency, frequency and gross spend.
 
     Recency is scored by value. Frequency and spend are scored by rank, ties going by customer id,
     so their bands are equally filled even when most buyers ordered once. No buyer needs a rank for
     that: it is enough to find the three buyers at the quartiles, and to compare with them.
     """
-    measures = rfm_measures(orders, items, as_of)
+    measures = rfm_measures(orders, items, as_of, totals)
     ordered = _by_ranked_measures(measures)
     buyers = ordered.rows.where("measure = 'frequency'")
     cuts = ordered.at_places(QUARTILE_PLACES).agg(*_rank_cuts())
@@ -307,12 +329,9 @@ def customer_value_kpis(
 
 def customer_profile(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Training-period buyers and their delivered gross revenue by demographic and home region."""
-    orders = dated_through(data.shop_orders, "order_date", train_end)
-    spend = (
-        _with_gross_revenue(orders, data.order_items)
-        .groupBy("customer_id")
-        .agg(*named(revenue=total("IF(order_status = 'delivered', revenue, NULL)")))
-    )
+    spend = data.get(cut_name("delivered_totals", train_end))
+    if spend is None:
+        spend = delivered_totals(data.shop_orders, data.order_items, train_end)
     regions = data.postal_areas.select("zip", "region")
     people = lookup(data.customers, regions, "zip").join(spend, "customer_id")
     labelled = fill_categories(people, dict.fromkeys(DEMOGRAPHICS, "Unknown"))

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from shoplens.functions.calendar import fill_gaps
 from shoplens.functions.expressions import first_match, flag, literal, named, percent, ratio, total
 from shoplens.functions.frames import stack
-from shoplens.functions.joins import lookup
+from shoplens.functions.joins import lookup, partitioned
 from shoplens.functions.sizing import join_partitions, partitions_for
-from shoplens.functions.windows import Timeline
+from shoplens.functions.windows import Timeline, is_first
 from shoplens.periods import TRAIN_END, VALIDATION_START
 from shoplens.sources.dataset import Dataset
+from shoplens.sources.scratch import materialize_buckets
 
 GROSS_REVENUE = "(quantity * unit_price)"
 NET_REVENUE = "(quantity * unit_price - coalesce(discount_amount, 0))"
@@ -137,10 +138,43 @@ def delivered_lines(
     labels: Sequence[str] = PRODUCT_GROUPS,
     keep_salt: bool = False,
 ) -> DataFrame:
-    """The lines of delivered orders up to the end of the training period."""
+    """The lines of delivered orders up to the end of the training period.
+
+    A dataset that has them from ``store_delivered_lines`` for the same date is not joined again.
+    """
     products = data.products if with_products else None
-    orders = deliveries(data, train_end)
-    return sales_lines(data.order_items, orders, products, labels=labels, keep_salt=keep_salt)
+    stored = data.get(cut_name("delivered_lines", train_end))
+    if stored is None:
+        orders = deliveries(data, train_end)
+        return sales_lines(data.order_items, orders, products, labels=labels, keep_salt=keep_salt)
+    if not with_products:
+        stored = stored.where("_first_match IS NOT FALSE").drop("unit_cost", *PRODUCT_GROUPS)
+    if "_salt" in stored.columns and not keep_salt:
+        # Without the salt Spark ignores the buckets, and a task would hold a whole split's orders.
+        partitions = partitions_for(data.order_items)
+        stored = partitioned(stored, partitions, "order_id", "_salt").drop("_salt")
+    return sales_lines(stored.drop("_first_match"), products=products)
+
+
+def store_delivered_lines(data: Dataset, train_end: date | None = TRAIN_END) -> DataFrame:
+    """Join the ``delivered_lines`` once for many readers, into a scratch table bucketed by order.
+
+    A product that is listed twice doubles its lines. ``_first_match`` marks one of the copies, for
+    readers that do not ask for products. The amounts are left for each reader to derive.
+    """
+    marked = data.products.select("*", *named(_first_match=is_first("cogs", ["product_id"])))
+    labels = [*PRODUCT_GROUPS, "_first_match"]
+    lines = delivered_lines(
+        data.replace(products=marked), train_end, with_products=True, labels=labels, keep_salt=True
+    )
+    keys = [name for name in ("order_id", "_salt") if name in lines.columns]
+    factors = lines.drop(*money_totals(lines), "line_no", "promo_id_2")
+    return materialize_buckets(factors, partitions_for(data.order_items), keys)
+
+
+def cut_name(table: str, through: date | None) -> str:
+    """The name in a dataset of a derived table that holds only for one cut date."""
+    return f"{table}_through_{through}"
 
 
 def costed_lines(

@@ -250,10 +250,15 @@ def monthly_promo_rate(lines: DataFrame) -> DataFrame:
 
 
 def monthly_order_rates(
-    orders: DataFrame, items: DataFrame, train_end: date = TRAIN_END
+    orders: DataFrame, items: DataFrame, train_end: date = TRAIN_END, lines: DataFrame | None = None
 ) -> DataFrame:
-    """Status rates of all orders and the promotion rate of delivered lines, per training month."""
-    promotions = monthly_promo_rate(sales_lines(items, delivered_orders(orders, train_end)))
+    """Status rates of all orders and the promotion rate of delivered lines, per training month.
+
+    Passing those ``lines``, if they are at hand, saves joining them again.
+    """
+    if lines is None:
+        lines = sales_lines(items, delivered_orders(orders, train_end))
+    promotions = monthly_promo_rate(lines)
     statuses = monthly_status_rates(dated_through(orders, "order_date", train_end))
     return statuses.join(promotions, "month_start", "left").select(
         "month_start", "n_orders", "cancelled_pct", "returned_pct",

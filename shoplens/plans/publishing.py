@@ -11,11 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoplens.features.daily import drop_warmup, feature_rows, feature_table
 from shoplens.functions.frames import stack_by
-from shoplens.operators.customers import customer_totals
+from shoplens.operators.customers import customer_totals, delivered_totals
 from shoplens.operators.initiatives import initiative_sizing
 from shoplens.operators.profiling import number_totals
 from shoplens.operators.promotions import delivered_discount_response
-from shoplens.operators.sales import product_sales
+from shoplens.operators.sales import cut_name, product_sales, store_delivered_lines
 from shoplens.periods import REVIEW_DATE
 from shoplens.plans.dashboard import load_dashboard_data, prepare_dashboard_data, with_shared_tables
 from shoplens.plans.layers import write_cleaned_layer
@@ -45,6 +45,7 @@ class CommonStep(NamedTuple):
 
     build: Callable[[Dataset], DataFrame]
     readers: set[str]
+    stores_itself: bool = False
 
 
 DASHBOARD_PAGES = {
@@ -134,6 +135,23 @@ ANALYSIS_REPORTS = {
 } | {"forecast_feature_table": _long_feature_table}
 
 
+def _analysis_steps(train_end: date) -> dict[str, CommonStep]:
+    on_lines = {
+        "revenue_trend", "calendar_profile", "daily_revenue_outliers", "monthly_order_rates",
+        "order_economics", "product_group_performance", "pareto_concentration",
+        "promotion_performance", "forecast_feature_table",
+    }
+    return {
+        cut_name("delivered_lines", train_end): CommonStep(
+            lambda data: store_delivered_lines(data, train_end), on_lines, stores_itself=True
+        ),
+        cut_name("delivered_totals", train_end): CommonStep(
+            lambda data: delivered_totals(data.shop_orders, data.order_items, train_end),
+            {"customer_profile", "rfm_scores"},
+        ),
+    }
+
+
 @scratch_scope()
 def publish_dashboard(
     spark: SparkSession,
@@ -156,6 +174,7 @@ def publish_dashboard(
     return _publish(spark, {name: partial(DASHBOARD_REPORTS[name], data) for name in names}, folder)
 
 
+@scratch_scope()
 def analyse_as_of(
     spark: SparkSession,
     raw_dir: str,
@@ -174,6 +193,7 @@ def analyse_as_of(
     data = load_dataset(spark, raw_dir)
     if layer == "cleaned":
         data = with_raw_columns(write_cleaned_layer(spark, data, child(folder, "cleaned")))
+    data = _with_common_steps(data, _analysis_steps(train_end), names)
     reports = {name: partial(ANALYSIS_REPORTS[name], data, train_end) for name in names}
     return _publish(spark, reports, folder)
 
@@ -189,7 +209,8 @@ def _with_common_steps(
     """Add, as scratch tables, the results that more than one of the named reports reads."""
     for name, step in steps.items():
         if len(step.readers.intersection(names)) > 1:
-            data = data.replace(**{name: materialize(step.build(data))})
+            rows = step.build(data)
+            data = data.replace(**{name: rows if step.stores_itself else materialize(rows)})
     return data
 
 

@@ -17,7 +17,8 @@ from shoplens.sources.scratch import materialize
 @report
 def rfm_scores(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Training-period buyers scored on recency, frequency and spend, and segmented by the sum."""
-    return presented(customers.rfm_scores(data.shop_orders, data.order_items, train_end))
+    totals = data.get(sales.cut_name("delivered_totals", train_end))
+    return presented(customers.rfm_scores(data.shop_orders, data.order_items, train_end, totals))
 
 
 @report

@@ -21,8 +21,9 @@ def promo_usage(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
 @report
 def promotion_performance(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Training revenue, discount and profit per promotion type and for the ten best campaigns."""
-    promoted = data.replace(order_items=data.order_items.where("promo_id IS NOT NULL"))
-    lines = sales.costed_lines(promoted, train_end)
+    has_promo = "promo_id IS NOT NULL"
+    promoted = data.replace(order_items=data.order_items.where(has_promo))
+    lines = sales.costed_lines(promoted, train_end).where(has_promo)
     return presented(promotions.promotion_performance(lines, data.promotions))
 
 

@@ -103,7 +103,8 @@ def volume_vs_aov(data: Dataset) -> DataFrame:
 @report
 def monthly_order_rates(data: Dataset, train_end: date = TRAIN_END) -> DataFrame:
     """Monthly cancellation, return and promotion rates in the training period."""
-    return timeseries.monthly_order_rates(data.shop_orders, data.order_items, train_end)
+    lines = sales.delivered_lines(data, train_end)
+    return timeseries.monthly_order_rates(data.shop_orders, data.order_items, train_end, lines)
 
 
 @report

@@ -4,14 +4,16 @@ from __future__ import annotations
 
 import re
 import tempfile
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import wraps
 from typing import ParamSpec
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoplens.session import shuffle_partitions
 from shoplens.sources.filesystem import NewFolder
 
 Arguments = ParamSpec("Arguments")
@@ -56,6 +58,28 @@ def materialize(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+def materialize_buckets(rows: DataFrame, partitions: int | None, keys: Sequence[str]) -> DataFrame:
+    """Like ``materialize``, in at least that many buckets; with None, without buckets.
+
+    Later joins and groupings on the keys read a bucket per task and need no shuffle. Spark knows
+    buckets only through its catalog, so the table has a name there until it has been opened.
+    """
+    if not partitions:
+        return materialize(rows)
+    spark, name = rows.sparkSession, f"shoplens_rows_{uuid4().hex}"
+    folder = _new_folder(spark, "rows")
+    if (tables := _scoped_tables.get()) is not None:
+        tables.append(folder)
+    # Joins use no fewer than the session's partitions, and rows that already match do not move.
+    buckets = max(partitions, shuffle_partitions(spark))
+    writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
+    try:
+        writer.saveAsTable(name, "parquet", path=folder.path, compression="zstd")
+        return spark.table(name)
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Discard, on leaving the block, the tables that ``materialize`` made within it."""

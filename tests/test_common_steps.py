@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 
 from shoplens import load_dataset
-from shoplens.operators import customers, initiatives, promotions
+from shoplens.operators import customers, initiatives, promotions, sales
+from shoplens.periods import REVIEW_DATE, TRAIN_END
 from shoplens.plans import dashboard, publishing
 from shoplens.session import run_together
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, plan_of
 from tests.made_up_shop import unruly_shop, write_shop
 
 
@@ -87,3 +88,38 @@ def test_the_dashboard_takes_each_common_step_once(spark, repeating_dir, tmp_pat
     data = dashboard.with_shared_tables(load_dataset(spark, repeating_dir), shared)
     reports = {name: publishing.DASHBOARD_REPORTS[name] for name in names}
     assert_stored_as_alone(spark, folder, reports, data)
+
+
+def small_tasks(spark, folder):
+    """A session without broadcasts, whose tasks have room for an eighth of the shop's lines."""
+    line_bytes = sum(file.stat().st_size for file in Path(folder).glob("order_items.parquet/*"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", 8 * line_bytes)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    session.conf.set("spark.sql.shuffle.partitions", 2)
+    return session
+
+
+def test_the_analysis_joins_lines_to_orders_once(spark, repeating_dir, tmp_path, monkeypatch):
+    session, folder = small_tasks(spark, repeating_dir), str(tmp_path)
+    calls = count_calls(monkeypatch, (sales, "lookup"), (customers, "_with_gross_revenue"))
+    earlier = scratch_tables(spark)
+    publishing.analyse_as_of(session, repeating_dir, folder, layer="raw")
+    assert calls == {"lookup": 2, "_with_gross_revenue": 1}
+    assert scratch_tables(spark) == earlier and session.catalog.listTables() == []
+
+    data = load_dataset(spark, repeating_dir)
+    assert_stored_as_alone(spark, folder, publishing.ANALYSIS_REPORTS, data, REVIEW_DATE)
+
+
+def test_stored_lines_are_summed_per_order_in_place_and_serve_one_date(spark, repeating_dir):
+    data = load_dataset(small_tasks(spark, repeating_dir), repeating_dir)
+    sizes = data.order_items.groupBy("order_id").count()
+    giants = [row.order_id for row in sizes.where("count > 50").collect()]
+    data = data.replace(order_items=data.order_items.where(~data.order_items.order_id.isin(giants)))
+    name = sales.cut_name("delivered_lines", TRAIN_END)
+    stored = data.replace(**{name: sales.store_delivered_lines(data, TRAIN_END)})
+    for day in (TRAIN_END, REVIEW_DATE):
+        orders, alone = (sales.order_economics(sales.costed_lines(d, day)) for d in (stored, data))
+        assert ("Exchange" not in plan_of(orders)) == (day == TRAIN_END)
+        assert_same_rows(orders.toArrow(), alone.toArrow())
