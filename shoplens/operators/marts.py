@@ -13,6 +13,7 @@ from shoplens.functions.expressions import flag, mean, named, percent, ratio, to
 from shoplens.functions.frames import stack_by
 from shoplens.functions.joins import lookup, partitioned, spread
 from shoplens.functions.sizing import fits_broadcast, partitions_for
+from shoplens.functions.windows import is_first
 from shoplens.operators.sales import (
     DELIVERY_DAYS,
     GROSS_REVENUE,
@@ -21,6 +22,7 @@ from shoplens.operators.sales import (
     distinct_shipments,
 )
 from shoplens.sources.dataset import Dataset
+from shoplens.sources.scratch import bucket_count, materialize_buckets
 
 ORDER_STATUSES = ("delivered", "cancelled", "returned", "shipped", "pending")
 PRODUCT_LABELS = ("product_name", "category", "segment", "size", "color")
@@ -61,6 +63,22 @@ CONTROL_TOTALS = {
 }
 
 
+def with_stored_orders(data: Dataset) -> Dataset:
+    """Keep the orders as the line mart needs them: with their buyers, and bucketed by order.
+
+    Returns and reviews then come to these ``buyers_orders``, and no mart shuffles all orders again.
+    A customer who is listed twice doubles their orders; ``_first_match`` marks one of the copies.
+    A small shop is left as it is.
+    """
+    partitions = partitions_for(data.order_items)
+    if not partitions:
+        return data
+    first = named(_first_match=is_first("signup_date", ["customer_id"]))
+    orders = _buyers_orders(data.replace(customers=data.customers.select("*", *first)))
+    stored = materialize_buckets(orders.drop("loaded_at"), partitions, ["order_id"])
+    return data.replace(buyers_orders=stored)
+
+
 def transaction_master(data: Dataset) -> DataFrame:
     """Every order line with its order, customer, place, product, payment, parcel and promotions.
 
@@ -72,6 +90,8 @@ def transaction_master(data: Dataset) -> DataFrame:
     """
     items = data.order_items
     partitions = partitions_for(items)
+    if "buyers_orders" in data:
+        partitions = bucket_count(items.sparkSession, partitions)
     lines = _lookup_if_large(items, _catalogue(data), "product_id")
     orders = _order_details(data, partitions)
     lines = lookup(lines, orders, "order_id", keys_from=items, partitions=partitions)
@@ -111,9 +131,12 @@ def returns_enriched(data: Dataset) -> DataFrame:
     """Every return with its order, that order's buyer and delivery place, and its product."""
     returns = data.order_returns
     rows = _lookup_if_large(returns, _catalogue(data), "product_id")
-    rows = lookup(rows, _placed_orders(data), "order_id", keys_from=returns)
-    # Few orders have a return, so buyers are looked up for the returns rather than for the orders.
-    rows = lookup(rows, _people(data), "customer_id", keys_from=data.shop_orders)
+    if "buyers_orders" in data:
+        rows = lookup(rows, data.buyers_orders, "order_id", keys_from=returns)
+    else:
+        rows = lookup(rows, _placed_orders(data), "order_id", keys_from=returns)
+        # Few orders have a return, so buyers are looked up for the returns, not for the orders.
+        rows = lookup(rows, _people(data), "customer_id", keys_from=data.shop_orders)
     return _with_small_tables(rows, data).selectExpr(
         *returns.columns,
         "order_date", "customer_id", "order_status", "device_type", "order_source",
@@ -128,7 +151,11 @@ def reviews_enriched(data: Dataset) -> DataFrame:
     reviews = data.reviews
     rows = _lookup_if_large(reviews, _catalogue(data), "product_id")
     rows = lookup(rows, _people(data), "customer_id", keys_from=reviews)
-    rows = lookup(rows, _placed_orders(data).drop("customer_id"), "order_id", keys_from=reviews)
+    if "buyers_orders" in data:
+        orders = data.buyers_orders.where("_first_match IS NOT FALSE").drop(*_people(data).columns)
+    else:
+        orders = _placed_orders(data).drop("customer_id")
+    rows = lookup(rows, orders, "order_id", keys_from=reviews)
     return _with_small_tables(rows, data).selectExpr(
         *reviews.columns,
         "order_date", "device_type", "order_source", "gender", "age_group", "region", "city",
@@ -314,13 +341,19 @@ def _placed_orders(data: Dataset) -> DataFrame:
     return _lookup_if_large(data.shop_orders, data.postal_areas, "zip")
 
 
+def _buyers_orders(data: Dataset) -> DataFrame:
+    return lookup(_placed_orders(data), _people(data), "customer_id", keys_from=data.shop_orders)
+
+
 def _order_details(data: Dataset, partitions: int | None) -> DataFrame:
-    orders = lookup(_placed_orders(data), _people(data), "customer_id", keys_from=data.shop_orders)
+    if "buyers_orders" in data:
+        orders = data.buyers_orders
+    else:
+        orders = partitioned(_buyers_orders(data), partitions, "order_id")
     parcels = distinct_shipments(spread(data.shipments, "order_id", partitions=partitions))
     # Joining by order comes last, which leaves the result partitioned for the join to the lines.
     return (
-        partitioned(orders, partitions, "order_id")
-        .withColumnRenamed("payment_method", "order_payment_method")
+        orders.withColumnRenamed("payment_method", "order_payment_method")
         .join(parcels, "order_id", "left")
         .join(data.payments.drop("payment_method"), "order_id", "left")
     )

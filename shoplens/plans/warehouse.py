@@ -19,6 +19,7 @@ from shoplens.sources import filesystem
 from shoplens.sources.dataset import Dataset, load_dataset
 from shoplens.sources.files import load_stored_table, store_table, table_path
 from shoplens.sources.schemas import CLEANED_SCHEMAS
+from shoplens.sources.scratch import scratch_scope
 
 logger = logging.getLogger(__name__)
 
@@ -54,10 +55,13 @@ def store_mart(data: Dataset, name: str, marts_dir: str) -> DataFrame:
     return store_table(rows, path)
 
 
+@scratch_scope()
 def store_marts(
     spark: SparkSession, data: Dataset, marts_dir: str, names: Sequence[str] = tuple(MARTS)
 ) -> dict[str, DataFrame]:
-    """Build several marts at the same time."""
+    """Build several marts at the same time; the line mart shares its orders with the row marts."""
+    if "transaction_master" in names and len(set(names).intersection(ROW_MARTS)) > 1:
+        data = marts.with_stored_orders(data)
     return run_together(spark, {name: partial(store_mart, data, name, marts_dir) for name in names})
 
 

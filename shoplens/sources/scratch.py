@@ -70,8 +70,7 @@ def materialize_buckets(rows: DataFrame, partitions: int | None, keys: Sequence[
     folder = _new_folder(spark, "rows")
     if (tables := _scoped_tables.get()) is not None:
         tables.append(folder)
-    # Joins use no fewer than the session's partitions, and rows that already match do not move.
-    buckets = max(partitions, shuffle_partitions(spark))
+    buckets = bucket_count(spark, partitions)
     writer = rows.repartition(buckets, *keys).write.bucketBy(buckets, *keys)
     try:
         writer.saveAsTable(name, "parquet", path=folder.path, compression="zstd")
@@ -80,6 +79,11 @@ def materialize_buckets(rows: DataFrame, partitions: int | None, keys: Sequence[
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def bucket_count(spark: SparkSession, partitions: int) -> int:
+    """No fewer than the session's partitions, as in a join, so joined rows need not move again."""
+    return max(partitions, shuffle_partitions(spark))
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Discard, on leaving the block, the tables that ``materialize`` made within it."""

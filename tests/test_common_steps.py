@@ -1,5 +1,6 @@
 """Jobs compute once what several of their outputs need, and store the same rows for it."""
 
+import re
 from collections import Counter
 from functools import partial
 from pathlib import Path
@@ -9,9 +10,9 @@ import pytest
 from shoplens import load_dataset
 from shoplens.operators import customers, initiatives, promotions, sales
 from shoplens.periods import REVIEW_DATE, TRAIN_END
-from shoplens.plans import dashboard, publishing
+from shoplens.plans import dashboard, publishing, warehouse
 from shoplens.session import run_together
-from tests.comparison import assert_same_rows, plan_of
+from tests.comparison import assert_same_rows, plan_of, rows_of
 from tests.made_up_shop import unruly_shop, write_shop
 
 
@@ -123,3 +124,21 @@ def test_stored_lines_are_summed_per_order_in_place_and_serve_one_date(spark, re
         orders, alone = (sales.order_economics(sales.costed_lines(d, day)) for d in (stored, data))
         assert ("Exchange" not in plan_of(orders)) == (day == TRAIN_END)
         assert_same_rows(orders.toArrow(), alone.toArrow())
+
+
+def test_the_row_marts_share_one_join_of_the_orders(spark, repeating_dir, tmp_path, monkeypatch):
+    plans, store_table = {}, warehouse.store_table
+
+    def store(rows, path, *layout):
+        plans[Path(path).stem] = plan_of(rows)
+        return store_table(rows, path, *layout)
+
+    monkeypatch.setattr(warehouse, "store_table", store)
+    session, earlier = small_tasks(spark, repeating_dir), scratch_tables(spark)
+    warehouse.build_marts(session, repeating_dir, str(tmp_path), warehouse.ROW_MARTS)
+    assert scratch_tables(spark) == earlier
+    for name in warehouse.ROW_MARTS:
+        [scan] = re.findall(r"FileScan .*order_source#.*", plans[name])
+        assert "Bucketed: " in scan
+        alone = warehouse.MARTS[name](load_dataset(spark, repeating_dir))
+        assert rows_of(warehouse.load_mart(spark, str(tmp_path), name)) == rows_of(alone)
