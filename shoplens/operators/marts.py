@@ -149,8 +149,9 @@ def returns_enriched(data: Dataset) -> DataFrame:
 def reviews_enriched(data: Dataset) -> DataFrame:
     """Every review with its order, delivery place, product and author, who may not be the buyer."""
     reviews = data.reviews
-    rows = _lookup_if_large(reviews, _catalogue(data), "product_id")
-    rows = lookup(rows, _people(data), "customer_id", keys_from=reviews)
+    # The author's labels are fewer than the product's, so they take the longer way.
+    rows = lookup(reviews, _people(data), "customer_id")
+    rows = _lookup_if_large(rows, _catalogue(data), "product_id", keys_from=reviews)
     if "buyers_orders" in data:
         orders = data.buyers_orders.where("_first_match IS NOT FALSE").drop(*_people(data).columns)
     else:
@@ -178,18 +179,23 @@ def daily_orders(orders: DataFrame) -> DataFrame:
 
 def daily_items(lines: DataFrame) -> DataFrame:
     """Per order date of costed lines: units, revenue, cost, discounts, products and promotions."""
+    # Amounts are twice as wide as their factors, so they are multiplied out after the shuffle.
+    factors = lines.selectExpr(
+        "order_date", "product_id", "quantity", "unit_price", "unit_cost", "discount_amount",
+        "promo_id IS NOT NULL AS has_promo",
+    )
     return _per_day(
-        partitioned(lines, partitions_for(lines), "order_date", "product_id"),
+        partitioned(factors, partitions_for(lines), "order_date", "product_id"),
         "order_date",
         total_items_sold="sum(quantity)",
-        total_item_revenue="sum(revenue)",
-        total_item_cogs=total("cogs"),
+        total_item_revenue=f"sum({GROSS_REVENUE})",
+        total_item_cogs=total("quantity * unit_cost"),
         total_discount="sum(discount_amount)",
         avg_discount_per_line=mean("discount_amount"),
         unique_products_sold="count(DISTINCT product_id)",
-        promo_lines="count(promo_id)",
+        promo_lines="count_if(has_promo)",
         total_lines="count(*)",
-        promo_pct=percent("count(promo_id)", "count(*)"),
+        promo_pct=percent("count_if(has_promo)", "count(*)"),
     )
 
 
@@ -324,9 +330,11 @@ def _people(data: Dataset) -> DataFrame:
     return data.customers.drop("zip").withColumnRenamed("signup_date", "customer_signup_date")
 
 
-def _lookup_if_large(rows: DataFrame, labels: DataFrame, key: str) -> DataFrame:
+def _lookup_if_large(
+    rows: DataFrame, labels: DataFrame, key: str, keys_from: DataFrame | None = None
+) -> DataFrame:
     """Join labels that take a shuffle. Others are left to ``_with_small_tables``."""
-    return rows if fits_broadcast(labels) else lookup(rows, labels, key)
+    return rows if fits_broadcast(labels) else lookup(rows, labels, key, keys_from=keys_from)
 
 
 def _with_small_tables(rows: DataFrame, data: Dataset) -> DataFrame:

@@ -301,3 +301,15 @@ def test_elasticities_take_more_tasks_for_more_lines_without_broadcasts(tight, s
 
 def test_elasticities_hand_no_task_all_of_many_orders(tight, shops):
     assert_orders_are_shuffled(CATALOG["price_elasticity"](tight, shops[1]))
+
+
+def test_lines_reach_their_days_without_amounts_or_promotion_codes(tight, shops):
+    plan = plan_of(marts.daily_summary(load_dataset(tight, shops[0])))
+    below = re.search(r"hashpartitioning\(order_date\S+, product_id.*\n(.*)", plan)[1]
+    assert "AS has_promo" in below and not re.search(r"\b(revenue|cogs)#", below)
+
+
+def test_reviews_meet_a_large_catalogue_after_their_authors(tight, shops):
+    tight.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    keys = keys_joined_last(marts.reviews_enriched(load_dataset(tight, shops[0])))
+    assert keys[:3] == ["order_id", "product_id", "customer_id"]
